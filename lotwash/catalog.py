@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -41,3 +42,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def sql_for(name: str) -> str | None:
+    """DuckDB SQL for the result of a job, or None if the result is learned or approximate."""
+    return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)

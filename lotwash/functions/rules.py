@@ -59,14 +59,19 @@ class Rule:
             for piece in self._pieces
         )
 
-    def changes(self, text: str) -> bool:
-        """Whether the rule would alter ``text``."""
-        return self._pattern.sub(self._expand, text) != text
+    def apply(self, text: str) -> str:
+        """One Python string with all matches replaced."""
+        return self._pattern.sub(self._expand, text)
 
     def _expand(self, match: re.Match) -> str:
         return "".join((match[p] or "") if isinstance(p, int) else p for p in self._pieces)
 
 
+def rewrite_text(text: str | None, rules: Sequence[Rule]) -> str | None:
+    """What ``rewrite`` gives for one value, such as a dictionary's key or label."""
+    return None if text is None else reduce(lambda text, rule: rule.apply(text), rules, text)
+
+
 def rewrite(text: Column, rules: Sequence[Rule], skipped_rule_no: Column | None = None) -> Column:
     """Apply every rule in turn, each replacing all its matches in the previous result.
 
@@ -78,9 +83,16 @@ def rewrite(text: Column, rules: Sequence[Rule], skipped_rule_no: Column | None
             replacement = F.when(skipped_rule_no == rule_no, "$0").otherwise(replacement)
         return F.regexp_replace(text, regex, replacement)
 
+    def apply_all(text):
+        return reduce(lambda text, step: apply(text, *step), steps, text)
+
     steps = [(rule.rule_no, rule.java_regex, rule.java_replacement) for rule in rules]
+    if not steps:
+        return text
     if len(steps) <= MAX_NESTED_RULES:
-        return reduce(lambda text, step: apply(text, *step), steps, text)
+        # Inside a lambda the rules stay out of the stage's generated method. Inlined, they push it
+        # past the size that the JVM still compiles, and every row takes ten times as long.
+        return F.transform(F.array(text), apply_all)[0]
     table = F.arrays_zip(*(F.lit(list(values)) for values in zip(*steps)))
     return F.aggregate(table, text, lambda text, step: apply(text, step["0"], step["1"], step["2"]))
 

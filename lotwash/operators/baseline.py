@@ -1,48 +1,64 @@
 """The price that any model has to beat, and the check on a finished submission."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted
 from lotwash.listings import HAS_USABLE_PRICE
-from lotwash.operators.imputation import MEDIAN, group_medians
+from lotwash.operators.folds import N_FOLDS
 from lotwash.operators.lookup import lookup
+from lotwash.operators.quantiles import quantiles
 from lotwash.operators.rows import findings
+from lotwash.operators.tally import Tally
+from lotwash.workspace import Measured, measure
 
 # Each basis for a price with the names it is grouped by, the most specific first.
 BASES = {"model": ["brand", "model"], "brand": ["brand"], "all": []}
 
+_GROUPS = ["basis", "brand", "model"]
+
 
-def median_prices(training: DataFrame, listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def median_prices(training: DataFrame, listings: DataFrame) -> DataFrame:
     """Add ``baseline_price``, the median usable training price of like listings, and its ``basis``.
 
     Like listings share brand and model; failing that, the brand; failing that, nothing. A null name
-    matches nothing. Only training rows that agree in ``by`` count.
+    matches nothing.
     """
-    levels = (
+    counts = _price_counts(training, "count(*) AS weight")
+    return _priced(listings, Tally(counts.frame, _GROUPS, counts.n_rows), by=[])
+
+
+def out_of_fold_median_prices(listings: DataFrame) -> DataFrame:
+    """As ``median_prices``, with the listings outside each row's ``fold_no`` as training rows."""
+    outside = ", ".join(f"count_if(fold_no != {fold})" for fold in range(N_FOLDS))
+    counts = _price_counts(listings, f"array({outside}) AS weights")
+    entries = counts.frame.selectExpr(*_GROUPS, "value", "posexplode(weights) AS (fold_no, weight)")
+    prices = Tally(entries.where("weight > 0"), ["fold_no", *_GROUPS], N_FOLDS * counts.n_rows)
+    return _priced(listings, prices, by=["fold_no"])
+
+
+def _price_counts(training: DataFrame, count: str) -> Measured:
+    """The usable prices of the groups of all bases, each with the SQL ``count``, from one scan."""
+    bases = "3, 'model', brand, model, 'brand', brand, '', 'all', '', ''"
+    return measure(
         training.where(HAS_USABLE_PRICE)
-        .selectExpr(
-            *all_quoted(by),
-            "stack(3, 'model', brand, model, 'brand', brand, '', 'all', '', '')"
-            " AS (basis, brand, model)",
-            "price",
-        )
+        .selectExpr(f"stack({bases}) AS (basis, brand, model)", "* EXCEPT (brand, model)")
         .where("brand IS NOT NULL AND model IS NOT NULL")
+        .groupBy(*_GROUPS, F.expr("price AS value"))
+        .agg(F.expr(count))
     )
-    medians = group_medians(levels, "price", [*by, "basis", "brand", "model"])
+
+
+def _priced(listings: DataFrame, prices: Tally, by: list[str]) -> DataFrame:
+    medians = measure(quantiles(prices, {"median": 0.5}), overall="max(if(basis = 'all', median, NULL))")
     priced = listings
     for basis, names in BASES.items():
         on = [*by, *names]
-        table = medians.frame.where(f"basis = '{basis}'").selectExpr(
-            *all_quoted(on), f"{MEDIAN} AS by_{basis}"
-        )
         if on:
+            table = medians.frame.where(f"basis = '{basis}'").selectExpr(*on, f"median AS by_{basis}")
             priced = lookup(priced, medians.viewed(table), on)
         else:
-            (overall,) = table.first() or (None,)
-            priced = priced.withColumn(f"by_{basis}", F.lit(overall).cast("double"))
+            priced = priced.withColumn("by_all", F.lit(medians.metrics["overall"]).cast("double"))
     return priced.selectExpr(
         *all_quoted(listings.columns),
         "coalesce(by_model, by_brand, by_all) AS baseline_price",

@@ -8,18 +8,17 @@ blanks. Such rows are recognised by a set lookup and skip the expressions, with
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted, quoted
-from lotwash.functions.rules import Rule, rewrite
+from lotwash.functions.rules import Rule, rewrite, rewrite_text
 from lotwash.functions.text import KEY_CHARACTERS, normalize_key, normalize_words
 from lotwash.operators.columns import nan_to_null, require_columns
 from lotwash.operators.dictionary import Dictionary, Edition
 from lotwash.operators.lookup import lookup
-from lotwash.workspace import Measured
 
 _PLAIN_WORDS = re.compile("[a-z]+( [a-z]+)*")
 _PLAIN_KEY = re.compile(f"[{KEY_CHARACTERS}]+")
@@ -28,32 +27,24 @@ _PLAIN_KEY = re.compile(f"[{KEY_CHARACTERS}]+")
 def brand_key(column: str, aliases: Dictionary) -> Column:
     """The key under which the spelling in ``column`` is looked up among brand ``aliases``."""
     settled = [key for key in aliases.held_keys if _PLAIN_WORDS.fullmatch(key)]
-    return _shortcut(f"lower({quoted(column)})", settled, normalize_words(quoted(column)))
+    return _shortcut(f"lower({quoted(column)})", settled, normalize_words)
 
 
 def model_key(column: str, aliases: Dictionary, rules: Sequence[Rule]) -> Column:
     """The key, after ``rules``, under which ``column`` is looked up among model ``aliases``."""
-    settled = [
-        key
-        for key in aliases.held_keys
-        if _PLAIN_KEY.fullmatch(key) and not any(rule.changes(key) for rule in rules)
-    ]
-    in_full = rewrite(normalize_key(quoted(column)), rules)
-    return _shortcut(f"replace(lower({quoted(column)}), ' ')", settled, in_full)
+    plain = filter(_PLAIN_KEY.fullmatch, aliases.held_keys)
+    settled = [key for key in plain if rewrite_text(key, rules) == key]
+    guess = f"replace(lower({quoted(column)}), ' ')"
+    return _shortcut(guess, settled, lambda text: rewrite(normalize_key(text), rules))
 
 
-def _shortcut(guess: str, settled_keys: Sequence[str], in_full: Column) -> Column:
-    """``in_full``, except where the SQL ``guess`` is already a key that it would leave as it is."""
+def _shortcut(guess: str, settled_keys: Sequence[str], finish: Callable[[Column], Column]) -> Column:
+    """The SQL ``guess`` after ``finish``, which is skipped for keys that it would leave alone."""
+    text = F.expr(guess)
     if not settled_keys:
-        return in_full
+        return finish(text)
     listed = ", ".join(f"'{key}'" for key in settled_keys)
-    return F.when(F.expr(f"{guess} IN ({listed})"), F.expr(guess)).otherwise(in_full)
-
-
-def model_labels(aliases: Dictionary, rules: Sequence[Rule]) -> Measured:
-    """``key`` and ``label`` of the aliases, with the rules applied to each label."""
-    table = aliases.table
-    return table.viewed(table.frame.withColumn("label", rewrite(F.col("label"), rules)))
+    return F.when(F.expr(f"{guess} IN ({listed})"), text).otherwise(finish(text))
 
 
 def map_column(
@@ -61,7 +52,7 @@ def map_column(
 ) -> DataFrame:
     """Look ``column`` up as it stands. The label goes ``into`` a column, by default in place."""
     require_columns(frame, [column])
-    return _labelled(frame, F.col(quoted(column)), dictionary.table, into or column)
+    return _looked_up(frame, F.expr(quoted(column)), dictionary, {into or column: "_label"})
 
 
 def canonicalize_brand(
@@ -69,7 +60,7 @@ def canonicalize_brand(
 ) -> DataFrame:
     """Map word-like spellings to their labels, in place or ``into`` another column."""
     require_columns(frame, [column])
-    return _labelled(frame, brand_key(column, aliases), aliases.table, into or column)
+    return _looked_up(frame, brand_key(column, aliases), aliases, {into or column: "_label"})
 
 
 def canonicalize_model(
@@ -82,7 +73,7 @@ def canonicalize_model(
     """Map code-like spellings to their labels; ``rules`` rewrite the key and then the label."""
     require_columns(frame, [column])
     key = model_key(column, aliases, rules)
-    return _labelled(frame, key, model_labels(aliases, rules), into or column)
+    return _looked_up(frame, key, aliases.rewritten(rules), {into or column: "_label"})
 
 
 def fill_from_lookup(
@@ -100,7 +91,7 @@ def fill_from_lookup(
     outputs = {column: f"coalesce({quoted(column)}, _label)"}
     if filled_flag:
         outputs[filled_flag] = f"{quoted(column)} IS NULL AND _label IS NOT NULL"
-    return _joined(frame, F.col(quoted(key_column)), dictionary.table, outputs)
+    return _looked_up(frame, F.expr(quoted(key_column)), dictionary, outputs)
 
 
 def clean(
@@ -139,13 +130,11 @@ def count_spellings(frame: DataFrame, columns: Sequence[str] = ("brand", "model"
     return frame.groupBy(*all_quoted(columns)).agg(F.expr("count(*) AS n_rows"))
 
 
-def _labelled(frame: DataFrame, key: Column, table: Measured, into: str) -> DataFrame:
-    return _joined(frame, key, table, {into: "_label"})
-
-
-def _joined(frame: DataFrame, key: Column, table: Measured, outputs: dict[str, str]) -> DataFrame:
+def _looked_up(
+    frame: DataFrame, key: Column, dictionary: Dictionary, outputs: dict[str, str]
+) -> DataFrame:
     """``frame`` with columns replaced or added by SQL that can read the ``_label`` of ``key``."""
-    labels = table.viewed(table.frame.toDF("_key", "_label"))
+    labels = dictionary.named("_key", "_label")
     columns = {name: quoted(name) for name in frame.columns} | outputs
     return lookup(frame.withColumn("_key", key), labels, ["_key"]).selectExpr(
         *(f"{sql} AS {quoted(name)}" for name, sql in columns.items())

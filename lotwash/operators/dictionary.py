@@ -5,7 +5,7 @@ Whether they come from tables or from JSON documents, they travel as *entries*,
 as the key and its replacement as the label.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.functions.rules import Rule
+from lotwash.functions.rules import Rule, rewrite, rewrite_text
 from lotwash.workspace import Measured, measure
 
 BRAND_ALIASES = "brand_aliases"
@@ -60,6 +60,14 @@ class Dictionary:
         held = pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
         return Measured(self._spark.createDataFrame(held), held.num_rows, held.nbytes)
 
+    def rewritten(self, rules: Sequence[Rule]) -> "Dictionary":
+        """The dictionary with ``rules`` applied to every label."""
+        if isinstance(self._labels, DataFrame):
+            labels = self.table.frame.withColumn("label", rewrite(F.col("label"), rules))
+        else:
+            labels = {key: rewrite_text(label, rules) for key, label in self._labels.items()}
+        return Dictionary(self._spark, labels)
+
     def named(self, key: str, label: str) -> Measured:
         """The table under other column names, ready for a lookup."""
         return self.table.viewed(self.table.frame.toDF(key, label))

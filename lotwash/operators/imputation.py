@@ -15,9 +15,11 @@ from lotwash.workspace import Measured, measure
 MEDIAN = "group_median"
 
 
-def group_medians(frame: DataFrame, column: str, by: Sequence[str]) -> Measured:
+def group_medians(
+    frame: DataFrame, column: str, by: Sequence[str], weight: str | None = None
+) -> Measured:
     """The ``group_median`` of every group with values. Null is a group value like any other."""
-    counts = tally(frame, [column], by, finite_only=False)
+    counts = tally(frame, [column], by, finite_only=False, weight=weight)
     return measure(quantiles(counts, {MEDIAN: 0.5}).select(*all_quoted(by), MEDIAN))
 
 

@@ -1,11 +1,11 @@
 """The one way in which many rows meet a table of keys, whatever its size and the rows' skew."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.functions.names import name_list, quoted
+from lotwash.functions.names import all_quoted, name_list, quoted
 from lotwash.workspace import Measured, measure
 
 # A key with more rows than this is kept out of the shuffle.
@@ -14,6 +14,9 @@ HOT_KEY_ROWS = 100_000
 # At most this many are. Any key beyond them holds less than a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
 
+# The number of common values whose results ``with_memo`` works out ahead.
+MEMO_ENTRIES = 20_000
+
 
 def lookup(
     rows: DataFrame,
@@ -48,6 +51,25 @@ def lookup(
     return hot.unionByName(join(rows.where(f"NOT ({is_hot})"), table))
 
 
+def with_memo(frame: DataFrame, column: str, outputs: Mapping[str, Column]) -> DataFrame:
+    """Add costly ``outputs`` that depend only on the text ``column``.
+
+    The commonest values are worked out once and looked up; all others are worked out in place.
+    """
+    common = (
+        frame.groupBy(quoted(column))
+        .agg(F.expr("count(*) AS _uses"))
+        .where("_uses > 1")
+        .orderBy(F.desc("_uses"))
+        .limit(MEMO_ENTRIES)
+    )
+    results = F.struct(*(output.alias(name) for name, output in outputs.items()))
+    looked_up = lookup(frame, common.select(quoted(column), results.alias("_memo")), [column])
+    return looked_up.withColumn("_memo", F.coalesce("_memo", results)).select(
+        *all_quoted(frame.columns), "_memo.*"
+    )
+
+
 def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns are those of ``left``."""
     renamed = {name: f"_right_key_{i}" for i, name in enumerate(on)}

@@ -1,180 +1,184 @@
-"""Learned models of the price of clean listings, built on MLlib.
+"""Learned models of the price of clean listings.
 
-All are linear in the same features. A price falls by a share per year and per mile, not by a sum,
-so the regression is on its logarithm. Fill values are learned too: each number comes with a flag
-for "missing or implausible", whose weight stands in for it.
+All are linear in the same features. A price falls by a share per year and per mile, not by a sum, so
+the regression is on its logarithm. A category enters as its *effect*, the amount by which its
+listings' log price differs from the mean. A missing or implausible number raises a flag, whose
+learned weight is its fill value.
+
+Cross-validation makes one *trial* per fold, which learns from the other folds. The effects of all
+trials come from one aggregation and travel as arrays, and all trials are scored in one pass.
 """
 
-import logging
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.functions.text import normalize_words
-from lotwash.listings import COLLECTION_YEAR, HAS_USABLE_PRICE, KEY
-from lotwash.operators.baseline import median_prices
-from lotwash.operators.columns import union_all
+from lotwash.listings import CATEGORIES, COLLECTION_YEAR, HAS_USABLE_PRICE, KEY
+from lotwash.operators.baseline import out_of_fold_median_prices
+from lotwash.operators.columns import apply_to_columns, local_frame
 from lotwash.operators.folds import N_FOLDS, with_folds
 from lotwash.operators.imputation import overall_median
+from lotwash.operators.linear import LOGISTIC, SQUARED, SQUARED_HINGE, Fit, fit_linear
+from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, measure, run_together
 
-# Each numeric feature, near 0 for an ordinary car and null if its column is implausible.
-_AGE = f"if(reg_year BETWEEN 1980 AND {COLLECTION_YEAR}, {COLLECTION_YEAR} - reg_year, NULL)"
-_MILES = "if(abs(mileage) < 500000, abs(mileage) / 25000, NULL)"
-NUMBER_FEATURES = {
-    "age": f"{_AGE} / 4 - 1",
-    "log_age": f"ln((1 + {_AGE}) / 4)",
-    "miles": f"{_MILES} - 1",
-    "root_miles": f"sqrt({_MILES}) - 1",
+# The plausible numbers of a listing, each near 0 for an ordinary car and null if implausible.
+PLAUSIBLE_NUMBERS = {
+    "age": f"if(reg_year BETWEEN 1980 AND {COLLECTION_YEAR}, {COLLECTION_YEAR - 3} - reg_year, NULL)",
+    "miles": "if(abs(mileage) < 500000, abs(mileage) / 25000 - 1, NULL)",
     "owners": "if(abs(previous_owners) <= 20, abs(previous_owners) - 2, NULL)",
     "litres": "if(engine_size > 0 AND engine_size <= 10, engine_size - 1.6D, NULL)",
     "paint": "if(paint_score BETWEEN 0 AND 100, paint_score / 20 - 3, NULL)",
 }
 
-# The most frequent category values get a weight each; rarer ones lean on their other columns.
-MAX_CATEGORY_VALUES = 1024
-
-CLASSIFIERS = {
-    "logistic": partial(LogisticRegression, maxIter=20, tol=1e-3, regParam=1e-3),
-    "support_vector": partial(LinearSVC, maxIter=20, tol=1e-3, regParam=1e-3),
+# SQL for each feature, with a slot for the number of the trial.
+FEATURES = {
+    **{name: f"coalesce({name}, 0D)" for name in PLAUSIBLE_NUMBERS},
+    **{f"no_{name}": f"double({name} IS NULL)" for name in PLAUSIBLE_NUMBERS},
+    "log_age": "coalesce(ln(1 + age / 4), 0D)",
+    "root_miles": "coalesce(sqrt(miles + 1) - 1, 0D)",
+    **{f"{name}_effect": f"coalesce({name}_effects[{{trial}}], 0D)" for name in CATEGORIES},
 }
 
-log = logging.getLogger(__name__)
+# An effect is shrunk towards 0 as if its category had this many more listings of mean price.
+PRIOR_LISTINGS = 10
 
+CLASSIFIERS = {"logistic": LOGISTIC, "support_vector": SQUARED_HINGE}
 
-def fit_price_model(listings: DataFrame) -> PipelineModel:
-    """Learn prices from the clean ``listings`` that have a usable one."""
-    training = measure(_features(listings.where(HAS_USABLE_PRICE), "price"))
-    return _fit_regression(training.frame, training.n_rows)
 
+@dataclass(frozen=True)
+class PriceModel:
+    """The category ``effects`` and the ``weights``: an intercept and one for each of ``FEATURES``."""
 
-def predict_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """``listing_id`` and a finite, positive ``price`` for every clean listing."""
-    return model.transform(_features(listings, KEY)).selectExpr(KEY, f"{_PRICE} AS price")
+    effects: Measured
+    weights: list[float]
 
+    @classmethod
+    def fit(cls, listings: DataFrame) -> "PriceModel":
+        """Learn from the clean ``listings`` with a usable price. Without any, all prices are 1."""
+        trials = _Trials(listings, held_out_folds=[None])
+        (weights,) = fit_linear(trials.rows, trials.fits(SQUARED, "ln(price)"))
+        return cls(trials.effects, weights)
 
-_PRICE = "exp(greatest(-700, least(700, prediction)))"
+    def predict(self, listings: DataFrame) -> DataFrame:
+        """``listing_id`` and a finite, positive ``price`` for every clean listing."""
+        rows = _with_effects(_inputs(listings, KEY), self.effects)
+        return rows.selectExpr(KEY, f"{_price([self.weights], trial='0')} AS price")
 
+    def save(self, path: str) -> None:
+        """Write the model as the Parquet tables ``effects`` and ``weights`` under ``path``."""
+        spark = self.effects.frame.sparkSession
+        named = list(zip(["intercept", *FEATURES], self.weights))
+        weights = local_frame(spark, named, "feature string, weight double").coalesce(1)
+        tables = {"effects": self.effects.frame, "weights": weights}
+        run_together(
+            spark, [partial(t.write.parquet, f"{path}/{n}", "overwrite") for n, t in tables.items()]
+        )
 
-def cross_validate_prices(listings: DataFrame) -> DataFrame:
-    """Each usable price beside its ``predicted_price`` and ``baseline_price`` from the other folds."""
-    rows = _folded(listings.where(HAS_USABLE_PRICE), ["brand", "model", "price"])
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PriceModel":
+        """Read a saved model."""
+        weights = dict(spark.read.parquet(f"{path}/weights").collect())
+        effects = measure(spark.read.parquet(f"{path}/effects"))
+        return cls(effects, [weights[name] for name in ["intercept", *FEATURES]])
 
-    def predict(training: DataFrame, held_out: DataFrame, fold: int) -> DataFrame:
-        model = _fit_regression(training, rows.metrics[f"n_training_{fold}"])
-        return model.transform(held_out).selectExpr(
-            KEY, "fold_no", "brand", "model", "price", f"{_PRICE} AS predicted_price"
-        )
 
-    other_folds = f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold_no)) AS fold_no"
-    training = rows.frame.selectExpr(other_folds, "brand", "model", "price")
-    return median_prices(training, _out_of_fold(rows.frame, predict), ["fold_no"]).select(
-        KEY, "fold_no", "price", "predicted_price", "baseline_price"
+def cross_validate_prices(listings: DataFrame) -> DataFrame:
+    """Each usable price beside its ``predicted_price`` and ``baseline_price`` from the other folds."""
+    trials = _Trials(listings, range(N_FOLDS))
+    weights, with_baseline = run_together(
+        listings.sparkSession,
+        [
+            lambda: fit_linear(trials.rows, trials.fits(SQUARED, "ln(price)")),
+            lambda: out_of_fold_median_prices(trials.inputs),
+        ],
+    )
+    predicted = f"{_price(weights, trial='fold_no')} AS predicted_price"
+    return _with_effects(with_baseline, trials.effects).selectExpr(
+        KEY, "fold_no", "price", predicted, "baseline_price"
     )
 
 
 def cross_validate_bands(listings: DataFrame) -> DataFrame:
     """Whether each usable price is above the median, and what each ``classifier`` makes of it."""
-    priced = listings.where(HAS_USABLE_PRICE)
-    is_dear = F.col("price") > F.lit(overall_median(priced, "price"))
-    rows = _folded(priced.withColumn("is_dear", is_dear), ["is_dear"], n_dear="is_dear")
-
-    def predict(training: DataFrame, held_out: DataFrame, fold: int) -> DataFrame:
-        n_training, n_dear = rows.metrics[f"n_training_{fold}"], rows.metrics[f"n_dear_{fold}"]
-        if 0 < n_dear < n_training:
-            stages = _fit_classifiers(training)
-        else:
-            stages = [_constant(float(n_dear > 0), name) for name in CLASSIFIERS]
-        verdicts = ", ".join(f"'{name}', {name} = 1" for name in CLASSIFIERS)
-        return PipelineModel(stages).transform(held_out).selectExpr(
-            f"stack({len(CLASSIFIERS)}, {verdicts}) AS (classifier, predicted_dear)",
-            KEY,
-            "fold_no",
-            "is_dear",
+    trials = _Trials(listings, range(N_FOLDS))
+    is_dear = f"price > {overall_median(trials.inputs, 'price') or 0}D"
+    fits = [fit for loss in CLASSIFIERS.values() for fit in trials.fits(loss, is_dear)]
+    weights = fit_linear(trials.rows, fits)
+    verdicts = ", ".join(
+        f"'{name}', {_score(weights[i * N_FOLDS : (i + 1) * N_FOLDS], trial='fold_no')} > 0"
+        for i, name in enumerate(CLASSIFIERS)
+    )
+    return trials.rows.selectExpr(
+        "*", f"stack({len(CLASSIFIERS)}, {verdicts}) AS (classifier, predicted_dear)"
+    ).selectExpr("classifier", KEY, "fold_no", f"{is_dear} AS is_dear", "predicted_dear")
+
+
+class _Trials:
+    """The listings with a usable price, encoded once for one trial per held-out fold."""
+
+    def __init__(self, listings: DataFrame, held_out_folds: Sequence[int | None]):
+        self._is_training = ["true" if k is None else f"fold_no != {k}" for k in held_out_folds]
+        inputs = with_folds(_inputs(listings.where(HAS_USABLE_PRICE), KEY, "price"), KEY)
+        means = {
+            f"mean_{trial}": f"coalesce(avg(if({is_training}, ln(price), NULL)), 0D)"
+            for trial, is_training in enumerate(self._is_training)
+        }
+        measured = measure(inputs, **means)
+        self.inputs = measured.frame
+        self.effects = self._effects([measured.metrics[name] for name in means])
+        self.rows = _with_effects(self.inputs, self.effects)
+
+    def fits(self, loss: str, label: str) -> list[Fit]:
+        """One fit per trial, on that trial's training rows and effects."""
+        return [
+            Fit(loss, label, [sql.format(trial=trial) for sql in FEATURES.values()], is_training)
+            for trial, is_training in enumerate(self._is_training)
+        ]
+
+    def _effects(self, means: Sequence[float]) -> Measured:
+        effects = ", ".join(
+            f"sum(if({is_training}, log_price - {mean}D, 0D))"
+            f" / (count_if({is_training}) + {PRIOR_LISTINGS})"
+            for is_training, mean in zip(self._is_training, means)
+        )
+        return measure(
+            self.inputs.selectExpr("*", "ln(price) AS log_price")
+            .unpivot(["fold_no", "log_price"], CATEGORIES, "column_name", "level")
+            .groupBy("column_name", "level")
+            .agg(F.expr(f"array({effects}) AS effects"))
         )
 
-    return _out_of_fold(rows.frame, predict).select(
-        "classifier", KEY, "fold_no", "is_dear", "predicted_dear"
-    )
 
+def _inputs(listings: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and what a model reads of a listing. Nothing here is learned."""
+    worded = apply_to_columns(listings, ["transmission", "fuel_type"], normalize_words)
+    numbers = (f"{sql} AS {name}" for name, sql in PLAUSIBLE_NUMBERS.items())
+    return worded.selectExpr(*kept, *CATEGORIES, *numbers)
 
-def _features(listings: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns and the model's inputs. Nothing here is learned from other rows."""
-    texts = {
-        "brand": "brand",
-        "model": "model",
-        "transmission": normalize_words("transmission"),
-        "fuel_type": normalize_words("fuel_type"),
-    }
-    categories = F.array(*(F.concat_ws("=", F.lit(name), text) for name, text in texts.items()))
-    return listings.select(
-        *kept,
-        categories.alias("categories"),
-        *(F.expr(f"coalesce({sql}, 0D) AS {name}") for name, sql in NUMBER_FEATURES.items()),
-        *(F.expr(f"({sql}) IS NULL AS no_{name}") for name, sql in NUMBER_FEATURES.items()),
-    )
+
+def _with_effects(inputs: DataFrame, effects: Measured) -> DataFrame:
+    for name in CATEGORIES:
+        own = effects.frame.where(f"column_name = '{name}'").selectExpr(
+            f"level AS {name}", f"effects AS {name}_effects"
+        )
+        table = effects.viewed(own) if effects.fits_broadcast else measure(own)
+        inputs = lookup(inputs, table, [name], null_matches=True)
+    return inputs
 
 
-def _fit_encoder(training: DataFrame) -> list[Transformer]:
-    one_hot = CountVectorizer(
-        inputCol="categories", outputCol="one_hot", vocabSize=MAX_CATEGORY_VALUES, binary=True
-    )
-    inputs = ["one_hot", *NUMBER_FEATURES, *(f"no_{name}" for name in NUMBER_FEATURES)]
-    return [one_hot.fit(training), VectorAssembler(inputCols=inputs, outputCol="features")]
-
-
-def _fit_regression(training: DataFrame, n_rows: int) -> PipelineModel:
-    """Ridge regression in one pass over the rows. The penalty weighs about as much as one row."""
-    if not n_rows:
-        log.warning("There are no usable prices to learn from; every prediction will be 1.")
-        return PipelineModel([_constant(0.0, "prediction")])
-    encoder = _fit_encoder(training)
-    encoded = PipelineModel(encoder).transform(training).selectExpr("features", "ln(price) AS label")
-    return PipelineModel([*encoder, GeneralizedLinearRegression(regParam=1 / n_rows).fit(encoded)])
-
-
-def _fit_classifiers(training: DataFrame) -> list[Transformer]:
-    encoder = _fit_encoder(training)
-    encoded = PipelineModel(encoder).transform(training)
-    encoded = encoded.selectExpr("features", "double(is_dear) AS label")
-    fits = [
-        partial(classifier(predictionCol=name, rawPredictionCol=f"{name}_margin").fit, encoded)
-        for name, classifier in CLASSIFIERS.items()
-    ]
-    return [*encoder, *run_together(training.sparkSession, fits)]
-
-
-def _constant(value: float, column: str) -> Transformer:
-    return SQLTransformer(statement=f"SELECT *, {value}D AS {column} FROM __THIS__")
-
-
-def _folded(listings: DataFrame, kept: list[str], **counted: str) -> Measured:
-    """The features and folds, computed once for all fits.
-
-    For each fold, its metrics count the training rows and those that meet each ``counted`` condition.
-    """
-    return measure(
-        with_folds(_features(listings, KEY, *kept), KEY),
-        **{
-            f"{name}_{fold}": f"count_if(fold_no != {fold} AND {condition})"
-            for name, condition in {"n_training": "true", **counted}.items()
-            for fold in range(N_FOLDS)
-        },
+def _score(weights_by_trial: Sequence[Sequence[float]], trial: str) -> str:
+    """SQL for a row's score under the trial whose number the SQL ``trial`` gives."""
+    features = ["1", *(sql.format(trial=trial) for sql in FEATURES.values())]
+    return " + ".join(
+        f"array({', '.join(f'{weight}D' for weight in weights)})[{trial}] * {feature}"
+        for feature, weights in zip(features, zip(*weights_by_trial))
     )
 
 
-def _out_of_fold(
-    rows: DataFrame, predict: Callable[[DataFrame, DataFrame, int], DataFrame]
-) -> DataFrame:
-    """Call ``predict(training, held_out, fold)`` for all folds side by side, and unite the results."""
-    folds = [
-        partial(predict, rows.where(f"fold_no != {fold}"), rows.where(f"fold_no = {fold}"), fold)
-        for fold in range(N_FOLDS)
-    ]
-    return union_all(run_together(rows.sparkSession, folds))
+def _price(weights_by_trial: Sequence[Sequence[float]], trial: str) -> str:
+    return f"exp(greatest(-700, least(700, {_score(weights_by_trial, trial)})))"

@@ -1,8 +1,9 @@
 """Exact, linearly interpolated quantiles for groups of any size.
 
-Spark's ``percentile`` gathers all values of a group in one task. Here a large tally is narrowed
-first: the number line is cut into cells, and only the cells that hold a wanted rank are cut further,
-until each is small enough to sort. No task ever sees more than a bounded number of entries.
+Spark's ``percentile`` gathers all distinct values of a group in one task, so it is used only on a
+tally that was measured to be small. A large tally is narrowed instead: the number line is cut into
+cells, and only the cells that hold a wanted rank are cut further, until each is small enough to
+sort. Either way, no task sees more than a bounded number of entries of any group.
 """
 
 from collections.abc import Mapping
@@ -32,49 +33,46 @@ def quantiles(tally: Tally, shares: Mapping[str, float] = QUARTILES) -> DataFram
 
     Share p lies at position p * (n - 1) of the sorted values, counted from 0.
     """
+    groups = all_quoted(tally.groups)
     if _is_small(tally):
-        ranked = _ranked(tally).where("value IS NOT NULL")
-    else:
-        ranked = _narrowed(tally, shares)
-    return ranked.groupBy(*all_quoted(tally.groups)).agg(
-        *(F.expr(f"{_quantile(share)} AS {name}") for name, share in shares.items())
-    )
+        found = tally.frame.where("value IS NOT NULL").groupBy(*groups).agg(F.expr(_built_in(shares)))
+        return found.selectExpr(*groups, *_unpacked(shares))
+    interpolated = [F.expr(f"{_quantile(share)} AS {name}") for name, share in shares.items()]
+    return _narrowed(tally, shares).groupBy(*groups).agg(*interpolated)
 
 
 def with_quartiles(tally: Tally) -> DataFrame:
     """Every entry of the tally beside ``q1``, ``q2`` and ``q3`` of its group."""
-    if not _is_small(tally):
-        return lookup(tally.frame, quantiles(tally), tally.groups, null_matches=True)
-    over_group = f"OVER (PARTITION BY {name_list(tally.groups)})"
-    return _ranked(tally).selectExpr(
-        *all_quoted(tally.frame.columns),
-        *(f"{_quantile(share, over_group)} AS {name}" for name, share in QUARTILES.items()),
-    )
+    if _is_small(tally):
+        found = _built_in(QUARTILES, over=f"OVER (PARTITION BY {name_list(tally.groups)})")
+        return tally.frame.selectExpr("*", found).selectExpr(
+            *all_quoted(tally.frame.columns), *_unpacked(QUARTILES)
+        )
+    return lookup(tally.frame, quantiles(tally), tally.groups, null_matches=True)
 
 
 def _is_small(tally: Tally) -> bool:
     return tally.n_entries <= MAX_SORTED_ENTRIES
 
 
-def _quantile(share: float, over: str = "") -> str:
+def _built_in(shares: Mapping[str, float], over: str = "") -> str:
+    listed = ", ".join(f"{share}D" for share in shares.values())
+    return f"percentile(value, array({listed}), weight) {over} AS _found"
+
+
+def _unpacked(shares: Mapping[str, float]) -> list[str]:
+    return [f"_found[{i}] AS {name}" for i, name in enumerate(shares)]
+
+
+def _quantile(share: float) -> str:
     """An SQL aggregate over entries that know ``upto``, their running count, and the ``total``."""
     position = f"{share}D * (total - 1)"
-    lower = f"min(if(upto > floor({position}), value, NULL)) {over}"
-    upper = f"min(if(upto > ceil({position}), value, NULL)) {over}"
-    part = f"min({position} - floor({position})) {over}"
+    lower = f"min(if(upto > floor({position}), value, NULL))"
+    upper = f"min(if(upto > ceil({position}), value, NULL))"
+    part = f"min({position} - floor({position}))"
     return f"if({lower} = {upper}, {lower}, {lower} * (1 - {part}) + {upper} * {part})"
 
 
-def _ranked(tally: Tally) -> DataFrame:
-    """All entries of a small tally, with ``upto`` and ``total``."""
-    count = f"sum(if(value IS NULL, 0, weight)) OVER (PARTITION BY {name_list(tally.groups)}"
-    return tally.frame.selectExpr(
-        "*",
-        f"{count} ORDER BY value ROWS UNBOUNDED PRECEDING) AS upto",
-        f"{count} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
-    )
-
-
 def _narrowed(tally: Tally, shares: Mapping[str, float]) -> DataFrame:
     """Only the entries near the wanted ranks, with ``upto`` and ``total``."""
     groups = all_quoted(tally.groups)

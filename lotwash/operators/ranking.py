@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted, name_list
 from lotwash.operators.lookup import lookup
-from lotwash.workspace import checkpoint
+from lotwash.workspace import checkpoint, measure
 
 # The low 33 bits of this function count the rows of a partition.
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}L"
@@ -43,15 +43,24 @@ def running_totals(
     The first sums the weight along ``order`` up to and including the row, the second over its whole
     group. ``order`` must be unique within each group of ``by``.
     """
-    ranges = checkpoint(
+    columns = all_quoted(frame.columns)
+    ranges = measure(
         frame.repartitionByRange(*all_quoted([*by, order])).selectExpr(
             "*", "spark_partition_id() AS _range"
-        )
+        ),
+        last_range="max(_range)",
     )
-    piece = [*by, "_range"]
     group = f"PARTITION BY {name_list(by)}"
+    so_far = f"{group}, _range ORDER BY {name_list([order])} ROWS UNBOUNDED PRECEDING"
+    if not ranges.metrics["last_range"]:
+        return ranges.frame.selectExpr(
+            *columns,
+            *(f"sum({w}) OVER ({so_far}) AS {w}_upto" for w in weights),
+            *(f"sum({w}) OVER ({group}, _range) AS {w}_total" for w in weights),
+        )
+    piece = [*by, "_range"]
     offsets = (
-        ranges.groupBy(*all_quoted(piece))
+        ranges.frame.groupBy(*all_quoted(piece))
         .agg(*(F.expr(f"sum({w}) AS {w}") for w in weights))
         .selectExpr(
             *all_quoted(piece),
@@ -59,9 +68,8 @@ def running_totals(
             *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
         )
     )
-    so_far = f"{group}, _range ORDER BY {name_list([order])} ROWS UNBOUNDED PRECEDING"
-    return lookup(ranges, offsets, piece, null_matches=True).selectExpr(
-        *all_quoted(frame.columns),
+    return lookup(ranges.frame, offsets, piece, null_matches=True).selectExpr(
+        *columns,
         *(f"{w}_before + sum({w}) OVER ({so_far}) AS {w}_upto" for w in weights),
         *(f"{w}_total" for w in weights),
     )

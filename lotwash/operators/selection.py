@@ -54,7 +54,7 @@ class Moments:
     @property
     def scale(self) -> np.ndarray:
         """Factors that give each feature deviation 1, or 0 if it is constant. The target stays."""
-        deviation = np.sqrt(np.diag(self.covariance))
+        deviation = np.sqrt(np.maximum(np.diag(self.covariance), 0))
         varies = (self.lowest < self.highest) & (deviation > 0)
         deviation[-1] = 1
         return np.divide(1, deviation, out=np.zeros_like(deviation), where=varies)
@@ -72,28 +72,29 @@ class Moments:
 
 
 def fold_moments(frame: DataFrame, columns: Sequence[str], key: str) -> list[Moments]:
-    """The moments of each non-empty fold, over the rows where all ``columns`` are finite."""
+    """The moments of each non-empty fold, over the rows where all ``columns`` are finite.
+
+    Sums are taken around one of the rows, so that large values with a small spread stay precise.
+    """
     require_columns(frame, [key, *columns])
-    names = [f"double({name})" for name in all_quoted(columns)]
-    pairs = combinations_with_replacement(names, 2)
-    folds = (
-        with_folds(frame.where(" AND ".join(map(is_finite, names))), key)
-        .groupBy("fold_no")
-        .agg(
-            F.expr("count(*)"),
-            F.expr(f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})"),
-            *(
-                F.expr(f"array({', '.join(f'{statistic}({name})' for name in names)})")
-                for statistic in ("avg", "min", "max")
-            ),
-        )
+    usable = frame.where(" AND ".join(map(is_finite, all_quoted(columns))))
+    anchor = usable.select(*all_quoted(columns)).first()
+    if anchor is None:
+        return []
+    origin = np.array(anchor, dtype=float)
+    shifted = [f"({name} - {value}D)" for name, value in zip(all_quoted(columns), origin)]
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(shifted, 2)]
+    statistics = [("avg", products), ("avg", shifted), ("min", shifted), ("max", shifted)]
+    folds = with_folds(usable, key).groupBy("fold_no").agg(
+        F.expr("count(*)"),
+        *(F.expr(f"array({', '.join(f'{f}({x})' for x in terms)})") for f, terms in statistics),
     )
     moments = []
     for _, n, triangle, mean, lowest, highest in sorted(folds.collect()):
-        upper = np.zeros((len(names), len(names)))
-        upper[np.triu_indices(len(names))] = triangle
-        covariance = upper + np.triu(upper, 1).T
-        moments.append(Moments(n, np.array(mean), covariance, np.array(lowest), np.array(highest)))
+        upper = np.zeros((len(columns), len(columns)))
+        upper[np.triu_indices(len(columns))] = triangle
+        covariance = upper + np.triu(upper, 1).T - np.outer(mean, mean)
+        moments.append(Moments(n, origin + mean, covariance, origin + lowest, origin + highest))
     return moments
 
 

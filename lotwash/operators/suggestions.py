@@ -9,7 +9,6 @@ from lotwash.operators.cleaning import (
     canonicalize_model,
     count_spellings,
     model_key,
-    model_labels,
 )
 from lotwash.operators.components import connected_components
 from lotwash.operators.dictionary import Edition
@@ -73,7 +72,7 @@ def completions(listings: DataFrame, edition: Edition) -> DataFrame:
     pairs = pairs.groupBy(
         "brand", model_key("model", edition.models, edition.rules).alias("key")
     ).agg(F.expr("sum(n_rows) AS n_rows"))
-    pairs = checkpoint(lookup(pairs, model_labels(edition.models, edition.rules), ["key"]))
+    pairs = checkpoint(lookup(pairs, edition.models.rewritten(edition.rules).table, ["key"]))
     pairs = pairs.where("brand IS NOT NULL AND key != ''")
     candidates = (
         pairs.where("label IS NOT NULL")

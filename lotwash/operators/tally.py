@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.functions.names import all_quoted
+from lotwash.functions.names import all_quoted, quoted
 from lotwash.operators.columns import column_names, stack_numbers
 from lotwash.workspace import measure
 
@@ -29,15 +29,23 @@ class Tally:
 
 
 def tally(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), finite_only: bool = True
+    frame: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    finite_only: bool = True,
+    weight: str | None = None,
 ) -> Tally:
     """Count the values of each of ``columns`` within each group of ``by``.
 
     The tally's groups are ``by`` and ``column_name``. NaN counts as missing, and so do the
-    infinities with ``finite_only``.
+    infinities with ``finite_only``. ``weight`` names a column with the number of rows that each row
+    stands for.
     """
     groups = [*by, "column_name"]
-    values = stack_numbers(frame, columns, by, finite_only).selectExpr("*", "1L AS weight")
+    weighted = frame.withColumn("_weight", F.expr(quoted(weight) if weight else "1L"))
+    values = stack_numbers(weighted, columns, [*by, "_weight"], finite_only).selectExpr(
+        *all_quoted(groups), "value", "_weight AS weight"
+    )
     if not by:
         placeholders = column_names(frame.sparkSession, columns)
         values = values.union(placeholders.selectExpr("*", "double(NULL)", "0L"))

@@ -12,8 +12,9 @@ from lotwash.operators import cleaning, rows
 from lotwash.operators.columns import apply_to_columns, drop_columns, nan_to_null
 from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_BRANDS, MODEL_RULES
 from lotwash.operators.dictionary_audit import cleaning_stages
-from lotwash.plans.common import clean_train, clean_train_names, raw_train
-from lotwash.sources.tables import read_edition, write_table
+from lotwash.operators.lookup import with_memo
+from lotwash.plans.common import clean_train, clean_train_counts, raw_train, train_and_edition
+from lotwash.sources.tables import write_table
 from lotwash.workspace import scratch_folder
 
 
@@ -29,7 +30,7 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def brand_counts_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of listings of each clean brand."""
-    named = clean_train_names(spark, data_dir).where("brand IS NOT NULL")
+    named = clean_train_counts(spark, data_dir).where("brand IS NOT NULL")
     return named.groupBy("brand").agg(F.expr("sum(n_rows) AS n_rows"))
 
 
@@ -47,37 +48,38 @@ def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regex_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model key before and after the rewrite rules. An invalid rule fails the job."""
-    rules = read_edition(spark, data_dir, MODEL_RULES).rules
-    keys = normalize_key(spark, data_dir)
-    return keys.select(KEY, "model_key", rewrite(F.col("model_key"), rules).alias("rewritten_key"))
+    train, edition = train_and_edition(spark, data_dir, MODEL_RULES)
+    key = text.normalize_key("model")
+    keys = {"model_key": key, "rewritten_key": rewrite(key, edition.rules)}
+    return with_memo(train, "model", keys).select(KEY, *keys)
 
 
 def canonicalize_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand as typed, beside its canonical brand; null if the spelling is unknown."""
-    aliases = read_edition(spark, data_dir, BRAND_ALIASES).brands
-    typed = raw_train(spark, data_dir).selectExpr(KEY, "brand AS raw_brand")
-    return cleaning.canonicalize_brand(typed, aliases, "raw_brand", into="brand")
+    train, edition = train_and_edition(spark, data_dir, BRAND_ALIASES)
+    typed = train.selectExpr(KEY, "brand AS raw_brand")
+    return cleaning.canonicalize_brand(typed, edition.brands, "raw_brand", into="brand")
 
 
 def canonicalize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model as typed, beside its canonical model; null if the spelling is unknown."""
-    edition = read_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
-    typed = raw_train(spark, data_dir).selectExpr(KEY, "model AS raw_model")
+    train, edition = train_and_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
+    typed = train.selectExpr(KEY, "model AS raw_model")
     return cleaning.canonicalize_model(typed, edition.models, edition.rules, "raw_model", "model")
 
 
 def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand that each listing's clean model belongs to, whatever brand the listing states."""
-    edition = read_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES, MODEL_BRANDS)
-    typed = raw_train(spark, data_dir).select(KEY, "model")
+    train, edition = train_and_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES, MODEL_BRANDS)
+    typed = train.select(KEY, "model")
     models = cleaning.canonicalize_model(typed, edition.models, edition.rules)
     return cleaning.map_column(models, "model", edition.parents, into="parent_brand")
 
 
 def fill_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand before and after the fill from the model, and where it came from."""
-    edition = read_edition(spark, data_dir)
-    names = raw_train(spark, data_dir).select(KEY, *NAMES)
+    train, edition = train_and_edition(spark, data_dir)
+    names = train.select(KEY, *NAMES)
     return cleaning.clean(names, edition, filled_flag="filled").selectExpr(
         KEY,
         "model",
@@ -100,14 +102,14 @@ def apply_to_column(
 
 def replace_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training table with only the brand made canonical, in its place."""
-    aliases = read_edition(spark, data_dir, BRAND_ALIASES).brands
-    return cleaning.canonicalize_brand(nan_to_null(raw_train(spark, data_dir)), aliases)
+    train, edition = train_and_edition(spark, data_dir, BRAND_ALIASES)
+    return cleaning.canonicalize_brand(nan_to_null(train), edition.brands)
 
 
 def filter_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that the aliases leave without a brand or without a model, before any fill."""
-    edition = read_edition(spark, data_dir, BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
-    shown = nan_to_null(raw_train(spark, data_dir)).selectExpr(
+    train, edition = train_and_edition(spark, data_dir, BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
+    shown = nan_to_null(train).selectExpr(
         KEY, "brand AS raw_brand", "model AS raw_model", "reg_year", "mileage"
     )
     mapped = cleaning.canonicalize_brand(shown, edition.brands, "raw_brand", "brand")
@@ -118,9 +120,9 @@ def filter_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean models, null included, whose listings still lack a brand after the fill."""
-    return cleaning.unresolved_models(clean_train_names(spark, data_dir))
+    return cleaning.unresolved_models(clean_train_counts(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stage of the cleaning does to the missing and distinct counts of both names."""
-    return cleaning_stages(raw_train(spark, data_dir), read_edition(spark, data_dir))
+    return cleaning_stages(*train_and_edition(spark, data_dir))

@@ -6,7 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwash.listings import NAMES
 from lotwash.operators.cleaning import clean, count_spellings
+from lotwash.operators.dictionary import Edition
+from lotwash.operators.rows import drop_missing
 from lotwash.sources.json_objects import write_json_object
 from lotwash.sources.tables import TRAIN, read_edition, read_table, write_table
 from lotwash.workspace import checkpoint, run_together
@@ -17,14 +20,24 @@ def raw_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRAIN)
 
 
+def train_and_edition(spark: SparkSession, data_dir: str, *parts: str) -> tuple[DataFrame, Edition]:
+    """The raw training listings and the edition in force, or only the named ``parts`` of it."""
+    train, edition = run_together(
+        spark, [partial(raw_train, spark, data_dir), partial(read_edition, spark, data_dir, *parts)]
+    )
+    return train, edition
+
+
 def clean_train(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
     """The training listings that meet the SQL condition ``where``, cleaned."""
-    return clean(raw_train(spark, data_dir).where(where), read_edition(spark, data_dir))
+    train, edition = train_and_edition(spark, data_dir)
+    return clean(train.where(where), edition)
 
 
-def clean_train_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean ``brand`` and ``model`` with ``n_rows``, once for each pair of raw spellings."""
-    return clean(count_spellings(raw_train(spark, data_dir)), read_edition(spark, data_dir))
+def clean_train_counts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean names and ``columns`` with ``n_rows``, once for each combination of raw values."""
+    train, edition = train_and_edition(spark, data_dir)
+    return clean(count_spellings(train, [*NAMES, *columns]), edition)
 
 
 def write_tables(
@@ -42,9 +55,9 @@ def write_tables(
     return dict(zip(tables, run_together(spark, [partial(write, name) for name in tables])))
 
 
-def write_model_counts(listings: DataFrame, output_dir: str) -> DataFrame:
-    """Count the raw model spellings and save them as ``model_counts.json``, most frequent first."""
-    counts = checkpoint(count_spellings(listings.where("model IS NOT NULL"), ["model"]))
-    path = f"{output_dir}/model_counts.json"
-    write_json_object(counts, "model", "n_rows", path, [F.desc("n_rows")])
+def write_counts(listings: DataFrame, column: str, output_dir: str) -> DataFrame:
+    """Count a column's raw spellings and save them as ``<column>_counts.json``, commonest first."""
+    counts = checkpoint(count_spellings(drop_missing(listings, [column]), [column]))
+    path = f"{output_dir}/{column}_counts.json"
+    write_json_object(counts, column, "n_rows", path, [F.desc("n_rows")])
     return counts

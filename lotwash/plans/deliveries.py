@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from lotwash.listings import COLUMN_TYPES, IS_FUTURE_YEAR, IS_NEARLY_NEW, KEY, NAMES, NUMBERS, TARGET
 from lotwash.operators import profile
 from lotwash.operators.cleaning import clean_keeping_raw, count_spellings, unresolved_models
-from lotwash.operators.columns import split_target, union_labelled
+from lotwash.operators.columns import local_frame, split_target, union_all
 from lotwash.operators.dictionary import Edition
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.distribution import mark_outliers
 from lotwash.operators.rows import head
 from lotwash.operators.years import YearInspection
-from lotwash.plans.common import write_model_counts, write_tables
+from lotwash.plans.common import write_counts, write_tables
 from lotwash.sources.csv_lines import read_delivery
-from lotwash.sources.csv_records import accepted_records, parse_lines, profile_columns, read_inferred
+from lotwash.sources.csv_records import CsvRecords
 from lotwash.sources.delivery_store import DeliveryStore
 from lotwash.sources.mapping_documents import NEXT_EDITION, edition_entries, read_documents
 from lotwash.workspace import checkpoint, run_together, scratch_folder
@@ -60,7 +60,7 @@ def explore_and_clean_files(
             lambda: mark_outliers(cleaned, "reg_year"),
             lambda: write_tables(spark, output_dir, tables),
             lambda: write_tables(spark, f"{output_dir}/reports", YearInspection(raw).plots()),
-            lambda: write_model_counts(raw, output_dir),
+            lambda: write_counts(raw, "model", output_dir),
         ],
     )
     return marked.selectExpr(
@@ -95,14 +95,15 @@ def _loaded(spark: SparkSession, data_dir: str, output_dir: str) -> DeliveryStor
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line as a typed listing with its file and line number, storing nothing."""
-    records = accepted_records(read_delivery(spark, data_dir), COLUMN_TYPES)
+    records = CsvRecords(read_delivery(spark, data_dir)).accepted(COLUMN_TYPES)
     return records.select("file_name", "line_no", "record.*")
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, how many lines are loaded, skipped or rejected, why, and where the first is."""
     return (
-        parse_lines(read_delivery(spark, data_dir), COLUMN_TYPES)
+        CsvRecords(read_delivery(spark, data_dir))
+        .parse(COLUMN_TYPES)
         .groupBy("file_name", "outcome")
         .agg(F.expr("count(*) AS n_lines"), F.expr("min(line_no) AS first_line_no"))
     )
@@ -113,16 +114,21 @@ def load_and_profile(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes each dataset's ``columns`` in order, and its ``first_rows`` as JSON with those types.
     """
-    lines = read_delivery(spark, data_dir)
-    columns = checkpoint(profile_columns(lines, described=["train"]))
-    tables = {"columns": columns.select("dataset", "column_no", "column_name", "inferred_type")}
-    heads = {
-        dataset: head(records, ["file_name", "line_no"]).withColumn(
-            "record", F.to_json("record", {"ignoreNullFields": "false"})
+    records = CsvRecords(read_delivery(spark, data_dir))
+    report = checkpoint(records.profile(described=["train"]))
+    schemas = records.schemas(report)
+    columns = [
+        (dataset, column_no, name, data_type)
+        for dataset, schema in schemas.items()
+        for column_no, (name, data_type) in enumerate(schema.items(), start=1)
+    ]
+    layout = "dataset string, column_no int, column_name string, inferred_type string"
+    tables = {"columns": local_frame(spark, columns, layout).coalesce(1)}
+    if schemas:
+        as_json = F.to_json("record", {"ignoreNullFields": "false"})
+        tables["first_rows"] = union_all(
+            head(table, ["file_name", "line_no"]).withColumn("record", as_json)
+            for table in records.tables(schemas).values()
         )
-        for dataset, records in read_inferred(lines, columns).items()
-    }
-    if heads:
-        tables["first_rows"] = union_labelled(heads, "dataset")
     write_tables(spark, output_dir or scratch_folder(spark, "load_and_profile"), tables)
-    return columns.drop("column_no")
+    return report

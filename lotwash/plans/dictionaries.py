@@ -1,14 +1,14 @@
 """Jobs for those who keep the dictionaries: what is unused, missing or wrong, and what to add."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwash.operators import dictionary_audit, suggestions
 from lotwash.operators.cleaning import canonicalize_model, count_spellings
-from lotwash.operators.columns import union_labelled
+from lotwash.operators.columns import local_frame, union_labelled
 from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES
-from lotwash.plans.common import raw_train, write_model_counts
-from lotwash.sources.json_objects import write_json_object
+from lotwash.operators.learning import learn_dictionary
+from lotwash.plans.common import raw_train, train_and_edition, write_counts
+from lotwash.sources.json_objects import write_json_object, write_ruleset
 from lotwash.sources.tables import TEST, TRAIN, read_edition, read_entries, read_tables
 from lotwash.workspace import checkpoint, scratch_folder
 
@@ -20,14 +20,22 @@ def export_model_counts(
 ) -> DataFrame:
     """The count of every raw model spelling. Writes ``model_counts.json``, most frequent first."""
     output_dir = output_dir or scratch_folder(spark, "export_model_counts")
-    return write_model_counts(raw_train(spark, data_dir), output_dir)
+    return write_counts(raw_train(spark, data_dir), "model", output_dir)
+
+
+def counts_json_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, column: str = "brand"
+) -> DataFrame:
+    """The same export for any text column, as ``<column>_counts.json``; by default for brands."""
+    output_dir = output_dir or scratch_folder(spark, "counts_json_sink")
+    return write_counts(raw_train(spark, data_dir), column, output_dir)
 
 
 def dictionary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the keys and labels of the model dictionary, and the models left after cleaning."""
-    edition = read_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
+    train, edition = train_and_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
     aliases = edition.models.table.frame
-    spellings = count_spellings(raw_train(spark, data_dir), ["model"])
+    spellings = count_spellings(train, ["model"])
     counted = {
         "n_alias_keys": aliases.selectExpr("key AS model"),
         "n_alias_labels": aliases.selectExpr("label AS model").where("model IS NOT NULL"),
@@ -51,28 +59,28 @@ def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand and model keys that cleaning erases, with the rows that each one costs."""
-    edition = read_edition(spark, data_dir, *_ALIAS_PARTS)
-    return dictionary_audit.unmapped_spellings(raw_train(spark, data_dir), edition)
+    train, edition = train_and_edition(spark, data_dir, *_ALIAS_PARTS)
+    return dictionary_audit.unmapped_spellings(train, edition)
 
 
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rewrite rule does to the listings, which exposes idle and shadowed rules."""
-    edition = read_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
-    return dictionary_audit.rule_impact(raw_train(spark, data_dir), edition)
+    train, edition = train_and_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
+    return dictionary_audit.rule_impact(train, edition)
 
 
 def brand_model_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated brands that contradict their model, told apart from differences in spelling."""
-    edition = read_edition(spark, data_dir)
-    return dictionary_audit.brand_conflicts(raw_train(spark, data_dir), edition)
+    train, edition = train_and_edition(spark, data_dir)
+    return dictionary_audit.brand_conflicts(train, edition)
 
 
 def derive_model_brands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each model's brand by majority of its listings. Writes them as ``parents.json``."""
-    edition = read_edition(spark, data_dir, *_ALIAS_PARTS)
-    brands = checkpoint(suggestions.majority_brands(raw_train(spark, data_dir), edition))
+    train, edition = train_and_edition(spark, data_dir, *_ALIAS_PARTS)
+    brands = checkpoint(suggestions.majority_brands(train, edition))
     output_dir = output_dir or scratch_folder(spark, "derive_model_brands")
     write_json_object(brands, "model", "brand", f"{output_dir}/parents.json")
     return brands
@@ -80,17 +88,37 @@ def derive_model_brands(
 
 def suggest_model_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unknown model key, the labels of the nearest aliases within two edits."""
-    edition = read_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
-    return suggestions.nearest_aliases(raw_train(spark, data_dir), edition)
+    train, edition = train_and_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
+    return suggestions.nearest_aliases(train, edition)
 
 
 def complete_truncated_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut-off model names, completed among the known models of the same brand."""
-    edition = read_edition(spark, data_dir, *_ALIAS_PARTS)
-    return suggestions.completions(raw_train(spark, data_dir), edition)
+    train, edition = train_and_edition(spark, data_dir, *_ALIAS_PARTS)
+    return suggestions.completions(train, edition)
 
 
 def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model keys grouped by chains of single typos, as a start for a new dictionary."""
     clusters = suggestions.spelling_clusters(raw_train(spark, data_dir), "model")
     return clusters.withColumnRenamed("key", "model_key")
+
+
+def learn_alias_dictionary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A whole model dictionary learned from the raw spellings, with the evidence for each entry.
+
+    Writes it as ``models.json``, which can stand in for the hand-kept document.
+    """
+    learned = learn_dictionary(raw_train(spark, data_dir))
+    aliases = checkpoint(learned.aliases)
+    output_dir = output_dir or scratch_folder(spark, "learn_alias_dictionary")
+    write_ruleset(aliases, [rule for rule, *_ in learned.rules], f"{output_dir}/models.json")
+    rules = local_frame(
+        spark,
+        [("regex_rules", r.rule_no, r.regex, r.replacement, *why) for r, *why in learned.rules],
+        "section string, rule_no int, match_text string, result_text string,"
+        " evidence string, n_rows bigint",
+    )
+    return rules.union(aliases.selectExpr("'aliases'", "0", "key", "label", "evidence", "n_rows"))

@@ -18,7 +18,7 @@ from lotwash.operators.sketches import approx_quantiles
 from lotwash.operators.tally import tally
 from lotwash.operators.trimming import trim_until_stable
 from lotwash.operators.years import YearInspection
-from lotwash.plans.common import clean_train, raw_train, write_tables
+from lotwash.plans.common import clean_train, clean_train_counts, raw_train, write_tables
 from lotwash.workspace import scratch_folder
 
 
@@ -62,7 +62,8 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact density curve of the registration year for every clean brand, null included."""
-    years = tally(clean_train(spark, data_dir), ["reg_year"], by=["brand"])
+    counts = clean_train_counts(spark, data_dir, "reg_year")
+    years = tally(counts, ["reg_year"], by=["brand"], weight="n_rows")
     return distribution.density(years).drop("column_name")
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwash.functions.numbers import is_finite
 from lotwash.listings import COLLECTION_YEAR, IS_FUTURE_YEAR, KEY, NAMES, TARGET
-from lotwash.operators.cleaning import clean
+from lotwash.operators.cleaning import clean, count_spellings
 from lotwash.operators.columns import nan_to_null, split_target, union_labelled
+from lotwash.operators.dictionary import Edition
 from lotwash.operators.imputation import group_medians, impute
 from lotwash.operators.rows import drop_missing
-from lotwash.plans.common import clean_train, raw_train, write_tables
-from lotwash.sources.tables import TEST, TRAIN, read_edition, read_tables, write_table
-from lotwash.workspace import scratch_folder
+from lotwash.plans.common import clean_train, raw_train, train_and_edition, write_tables
+from lotwash.sources.tables import TEST, read_table, write_table
+from lotwash.workspace import Measured, scratch_folder
 
 
 def prepare_train_and_test(
@@ -21,11 +22,11 @@ def prepare_train_and_test(
     Training rows with neither brand nor model go; test rows all stay and shape no median. Writes
     ``train``, ``test`` and the ``year_medians``, which ``impute`` can apply to later listings.
     """
-    edition = read_edition(spark, data_dir)
-    train, test = (clean(t, edition) for t in read_tables(spark, data_dir, TRAIN, TEST).values())
-    train = drop_missing(train, NAMES)
+    raw, edition = train_and_edition(spark, data_dir)
     is_valid = f"reg_year <= {COLLECTION_YEAR} AND {is_finite('reg_year')}"
-    medians = group_medians(train.where(is_valid), "reg_year", NAMES)
+    medians = _year_medians(drop_missing(_year_counts(raw.where(is_valid), edition), NAMES))
+    train = drop_missing(clean(raw, edition), NAMES)
+    test = clean(read_table(spark, data_dir, TEST), edition)
     prepared = {
         name: impute(listings, "reg_year", medians, keep=is_valid, flag="year_imputed")
         for name, listings in {"train": train, "test": test}.items()
@@ -42,9 +43,10 @@ def drop_unidentified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings without a future year, missing years filled with the median of their model."""
-    kept = clean_train(spark, data_dir, where=f"{IS_FUTURE_YEAR} IS NOT TRUE")
-    years = kept.select(KEY, *NAMES, "reg_year")
-    medians = group_medians(years, "reg_year", NAMES)
+    train, edition = train_and_edition(spark, data_dir)
+    medians = _year_medians(_year_counts(train.where(f"reg_year <= {COLLECTION_YEAR}"), edition))
+    kept = train.where(f"{IS_FUTURE_YEAR} IS NOT TRUE")
+    years = clean(kept.select(KEY, *NAMES, "reg_year"), edition)
     return impute(years, "reg_year", medians, keep="reg_year IS NOT NULL", flag="year_imputed")
 
 
@@ -55,8 +57,9 @@ def repair_future_years(
 
     Writes all clean listings as ``repaired_listings``; ``old_year`` marks the repaired ones.
     """
-    listings = clean_train(spark, data_dir)
-    medians = group_medians(listings.where(f"reg_year <= {COLLECTION_YEAR}"), "reg_year", NAMES)
+    train, edition = train_and_edition(spark, data_dir)
+    medians = _year_medians(_year_counts(train.where(f"reg_year <= {COLLECTION_YEAR}"), edition))
+    listings = clean(train, edition)
     marked = listings.selectExpr("*", f"if({IS_FUTURE_YEAR}, reg_year, NULL) AS old_year")
     output_dir = output_dir or scratch_folder(spark, "repair_future_years")
     repaired = write_table(
@@ -68,6 +71,15 @@ def repair_future_years(
     )
 
 
+def _year_counts(raw: DataFrame, edition: Edition) -> DataFrame:
+    """Counting before cleaning spares the medians a second cleaning of every row."""
+    return clean(count_spellings(raw, [*NAMES, "reg_year"]), edition)
+
+
+def _year_medians(counts: DataFrame) -> Measured:
+    return group_medians(counts, "reg_year", NAMES, weight="n_rows")
+
+
 def split_features_target(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from lotwash.workspace import checkpoint, run_together, scratch_folder
 def price_median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test listing at the median training price of its model, else its brand, else all."""
     edition = read_edition(spark, data_dir)
-    train, test = (clean(t, edition) for t in read_tables(spark, data_dir, TRAIN, TEST).values())
+    tables = read_tables(spark, data_dir, TRAIN, TEST).values()
+    train, test = (clean(table, edition) for table in tables)
     return baseline.median_prices(train, test.select(KEY, *NAMES)).selectExpr(
         KEY, "baseline_price AS predicted_price", "basis"
     )
@@ -58,22 +59,20 @@ def price_submission(spark: SparkSession, data_dir: str, output_dir: str | None
     """A learned price for every test listing.
 
     Writes the prices as CSV files under ``submission``, laid out like the sample, and the
-    ``model``, which ``PipelineModel.load`` reads back for ``predict_prices``.
+    ``model``, which ``PriceModel.load`` reads back.
     """
     edition = read_edition(spark, data_dir)
     train, test, sample = read_tables(spark, data_dir, TRAIN, TEST, SAMPLE).values()
-    model = price_models.fit_price_model(clean(train, edition))
+    model = price_models.PriceModel.fit(clean(train, edition))
     output_dir = output_dir or scratch_folder(spark, "price_submission")
 
     def submit() -> DataFrame:
-        prices = checkpoint(price_models.predict_prices(model, clean(test, edition)))
+        prices = checkpoint(model.predict(clean(test, edition)))
         laid_out = prices.select(sample.columns)
         laid_out.write.csv(f"{output_dir}/submission", mode="overwrite", header=True)
         return prices
 
-    prices, _ = run_together(
-        spark, [submit, lambda: model.write().overwrite().save(f"{output_dir}/model")]
-    )
+    prices, _ = run_together(spark, [submit, lambda: model.save(f"{output_dir}/model")])
     return prices
 
 

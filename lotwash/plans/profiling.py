@@ -18,8 +18,8 @@ from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_RUL
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.quantiles import QUARTILES
 from lotwash.operators.rows import head
-from lotwash.plans.common import clean_train, raw_train
-from lotwash.sources.tables import SAMPLE, TEST, TRAIN, read_edition, read_tables
+from lotwash.plans.common import clean_train, raw_train, train_and_edition
+from lotwash.sources.tables import SAMPLE, TEST, TRAIN, read_tables
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +52,20 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in the price and in each feature that has any, before and after cleaning."""
-    listings = clean_keeping_raw(raw_train(spark, data_dir), read_edition(spark, data_dir))
+    train, edition = train_and_edition(spark, data_dir)
+    listings = clean_keeping_raw(train, edition)
     return missing_before_and_after(listings.drop(KEY), always=TARGET)
 
 
 def missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the missing prices, and the missing brands before and after the fill."""
+    train, edition = train_and_edition(spark, data_dir)
     pairs = (
-        nan_to_null(raw_train(spark, data_dir))
+        nan_to_null(train)
         .groupBy(*NAMES)
         .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(price IS NULL) AS n_unpriced"))
     )
-    return clean(pairs, read_edition(spark, data_dir), filled_flag="filled").selectExpr(
+    return clean(pairs, edition, filled_flag="filled").selectExpr(
         "coalesce(sum(n_unpriced), 0) AS n_price_missing",
         "coalesce(sum(if(brand IS NULL OR filled, n_rows, 0)), 0) AS n_brand_missing_before",
         "coalesce(sum(if(brand IS NULL, n_rows, 0)), 0) AS n_brand_missing_after",
@@ -77,12 +79,8 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw brands, mapped brands and clean models, each in order of first appearance."""
-    edition = read_edition(spark, data_dir, BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
-    pairs = (
-        raw_train(spark, data_dir)
-        .groupBy(F.expr("brand AS raw_brand"), "model")
-        .agg(F.min(KEY).alias(KEY))
-    )
+    train, edition = train_and_edition(spark, data_dir, BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
+    pairs = train.groupBy(F.expr("brand AS raw_brand"), "model").agg(F.min(KEY).alias(KEY))
     pairs = canonicalize_brand(pairs, edition.brands, "raw_brand", "mapped_brand")
     pairs = canonicalize_model(pairs, edition.models, edition.rules, "model", "clean_model")
     return profile.first_appearances(pairs, ["raw_brand", "mapped_brand", "clean_model"], KEY).toDF(

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Grouped sketches otherwise fall back to sorting a task's rows after only 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JVM never compiles a longer method, so such a stage is faster in separate pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The longer jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

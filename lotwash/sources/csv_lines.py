@@ -17,6 +17,10 @@ from lotwash.workspace import measure, stage
 LINES_TABLE = "csv_lines"
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, dataset STRING, line_no BIGINT, line_text STRING"
 
+# A table of this stored size is worth parsing on several cores, but too small for Spark to split.
+_SPREAD_BYTES = range(1 << 20, 16 << 20)
+_SPREAD_TASKS = 8
+
 
 def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None = None) -> DataFrame:
     """The lines in ``data_dir``: its ``csv_lines`` table if it has one, else its ``*.csv`` files.
@@ -27,7 +31,7 @@ def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None =
     folder = Folder(spark, data_dir)
     is_table = folder.holds(f"{LINES_TABLE}.parquet")
     if is_table:
-        pending = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE))
+        pending = _spread(spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE)))
     else:
         pending = folder.files("*.csv").select("file_name", "path")
     last_line_id = 0
@@ -46,6 +50,12 @@ def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None =
     return _numbered_lines(spark.read.text(paths), folder, last_line_id)
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Deal out a table of a few megabytes. Larger ones come in enough splits and stay as they are."""
+    size = int(str(lines._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return lines.repartition(_SPREAD_TASKS, "line_id") if size in _SPREAD_BYTES else lines
+
+
 def _numbered_lines(text: DataFrame, folder: Folder, last_line_id: int) -> DataFrame:
     """Number the lines without a shuffle, so that one huge file is still read by many tasks.
 

@@ -28,124 +28,135 @@ _OUTCOME = """
          ELSE 'accepted' END"""
 
 
-def parse_lines(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
-    """Every line with its ``outcome`` and, if it is 'accepted', its typed ``record``.
-
-    The other outcomes are 'header', 'empty' and the reasons for rejection, of which the first
-    counts: 'no_header', 'bad_quoting', 'too_many_fields' and 'bad_number'. Columns are found by
-    exact name. One that the header or a short line lacks is null, as is a null token.
-    """
-    positions = [
-        f"int(array_position(names, {literal(name)})) - 1 AS position_{i}"
-        for i, name in enumerate(column_types)
-    ]
-    numbered = list(enumerate(column_types.items()))
-    typed = (
-        _split(lines, _headers(lines), positions)
-        .selectExpr(
-            *LINE_COLUMNS,
-            "outcome",
-            *(f"{without_null_token(f'get(fields, position_{i})')} AS text_{i}" for i, _ in numbered),
+class CsvRecords:
+    """The records in a frame of ``lines``. The headers are read once, for all that is asked."""
+
+    def __init__(self, lines: DataFrame):
+        self._lines = lines
+        names = split_fields(F.col("first.line_text")).alias("names")
+        self._headers = measure(
+            lines.where("line_no = 1 AND line_text != ''")
+            .groupBy("file_name")
+            .agg(F.expr("min_by(struct(dataset, line_text), line_id) AS first"))
+            .select("file_name", "first.dataset", names)
         )
-        .selectExpr("*", *(f"{parsed(f'text_{i}', kind)} AS value_{i}" for i, (_, kind) in numbered))
-    )
-    unreadable = " OR ".join(f"(text_{i} IS NOT NULL AND value_{i} IS NULL)" for i, _ in numbered)
-    record = ", ".join(f"value_{i} AS {quoted(name)}" for i, (name, _) in numbered)
-    return typed.selectExpr(
-        *LINE_COLUMNS,
-        f"if(outcome = 'accepted' AND ({unreadable}), 'bad_number', outcome) AS outcome",
-        f"if(outcome = 'accepted' AND NOT ({unreadable}), struct({record}), NULL) AS record",
-    )
-
-
-def accepted_records(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
-    """``file_name``, ``line_no`` and ``record`` of the accepted lines."""
-    # A generator instead of a filter, which Spark would push down with a copy of all the parsing.
-    return parse_lines(lines, column_types).selectExpr(
-        "file_name", "line_no", "explode(if(record IS NULL, NULL, array(record))) AS record"
-    )
-
-
-def profile_columns(lines: DataFrame, described: Sequence[str] = ()) -> DataFrame:
-    """Per dataset and header name: its place, its counts and the type that all its fields fit.
-
-    The type is bigint, else double, else string; a column without values is double. Numeric columns
-    of the ``described`` datasets also get exact statistics. One scan serves all columns.
-    """
-    headers = _headers(lines)
-    first_uses = "transform(names, (name, i) -> if(array_position(names, name) > i, name, NULL))"
-    fields = (
-        _split(lines, headers, [f"{first_uses} AS names"])
-        .selectExpr("dataset", "posexplode(if(outcome = 'accepted', arrays_zip(names, fields), NULL))")
-        .selectExpr("dataset", "pos", "col.names", without_null_token("col.fields"), "1L")
-        .toDF("dataset", "position", "column_name", "text", "weight")
-        .where("column_name IS NOT NULL")
-        .union(headers.selectExpr("dataset", "posexplode(names)", "string(NULL)", "0L"))
-        .selectExpr("*", f"{parsed('text', 'double')} AS number")
-    )
-    value = F.when(F.col("dataset").isin(list(described)), F.col("number")).alias("value")
-    counts = measure(
-        fields.groupBy("dataset", "column_name", value).agg(
-            F.expr("sum(weight) AS weight"),
-            F.expr("sum(if(position = 0, weight, 0)) AS n_lines"),
-            F.expr("min(position) AS position"),
-            F.expr("count(text) AS n_texts"),
-            F.expr("count(number) AS n_numbers"),
-            F.expr(f"count(if(number = rint(number), {parsed('text', 'bigint')}, NULL)) AS n_wholes"),
+
+    def parse(self, column_types: Mapping[str, str]) -> DataFrame:
+        """Every line with its ``outcome`` and, if that is 'accepted', its typed ``record``.
+
+        The other outcomes are 'header', 'empty' and the reasons for rejection, of which the first
+        counts: 'no_header', 'bad_quoting', 'too_many_fields' and 'bad_number'. Columns are found by
+        exact name. One that the header or a short line lacks is null, as is a null token.
+        """
+        positions, texts, values, faults, record = [], [], [], [], []
+        for i, (name, data_type) in enumerate(column_types.items()):
+            positions.append(f"int(array_position(names, {literal(name)})) - 1 AS position_{i}")
+            texts.append(f"{without_null_token(f'get(fields, position_{i})')} AS text_{i}")
+            values.append(f"{parsed(f'text_{i}', data_type)} AS value_{i}")
+            faults.append(f"(text_{i} IS NOT NULL AND value_{i} IS NULL)")
+            record.append(f"value_{i} AS {quoted(name)}")
+        unreadable = f"({' OR '.join(faults)})"
+        return (
+            self._split(positions)
+            .selectExpr(*LINE_COLUMNS, "outcome", *texts)
+            .selectExpr("*", *values)
+            .selectExpr(
+                *LINE_COLUMNS,
+                f"if(outcome = 'accepted' AND {unreadable}, 'bad_number', outcome) AS outcome",
+                f"if(outcome != 'accepted' OR {unreadable}, NULL, struct({', '.join(record)}))"
+                " AS record",
+            )
+        )
+
+    def accepted(self, column_types: Mapping[str, str]) -> DataFrame:
+        """``dataset``, ``file_name``, ``line_no`` and ``record`` of the accepted lines."""
+        # A generator, as Spark would push a filter down with a second copy of all the parsing.
+        only_accepted = "explode(if(record IS NULL, NULL, array(record))) AS record"
+        return self.parse(column_types).selectExpr("dataset", "file_name", "line_no", only_accepted)
+
+    def profile(self, described: Sequence[str] = ()) -> DataFrame:
+        """Per dataset and header name: its counts and the type that all its fields fit.
+
+        The type is bigint, else double, else string; a column without values is double. Numeric
+        columns of the ``described`` datasets also get exact statistics. One scan serves them all.
+        """
+        value = F.when(F.col("dataset").isin(list(described)), F.col("number")).alias("value")
+        whole = f"if(number = rint(number), {parsed('text', 'bigint')}, NULL)"
+        counts = measure(
+            self._cells()
+            .selectExpr("*", f"{parsed('text', 'double')} AS number")
+            .groupBy("dataset", "column_name", value)
+            .agg(
+                F.expr("sum(weight) AS weight"),
+                F.expr("sum(if(position = 0, weight, 0)) AS n_lines"),
+                F.expr("count(text) AS n_texts"),
+                F.expr("count(number) AS n_numbers"),
+                F.expr(f"count({whole}) AS n_wholes"),
+            )
+        )
+        columns = summarize(
+            Tally(counts.frame, ["dataset", "column_name"], counts.n_rows),
+            n_lines="sum(n_lines)",
+            n_texts="sum(n_texts)",
+            inferred_type="""
+                CASE WHEN sum(n_texts) = 0 THEN 'double'
+                     WHEN sum(n_texts) = sum(n_wholes) THEN 'bigint'
+                     WHEN sum(n_texts) = sum(n_numbers) THEN 'double'
+                     ELSE 'string' END""",
+        )
+        return columns.selectExpr(
+            "dataset",
+            "column_name",
+            "sum(n_lines) OVER (PARTITION BY dataset) AS n_rows",
+            "int(count(*) OVER (PARTITION BY dataset)) AS n_columns",
+            "n_texts AS n_present",
+            "inferred_type",
+            *(f"if(inferred_type = 'string', NULL, {name}) AS {name}" for name in STATISTICS),
+        )
+
+    def schemas(self, profile: DataFrame | None = None) -> dict[str, dict[str, str]]:
+        """Each dataset's inferred column types, in the order in which its files first name them."""
+        types = (self.profile() if profile is None else profile).select(
+            "dataset", "column_name", "inferred_type"
+        )
+        firsts = (
+            self._headers.frame.selectExpr("*", "posexplode(names) AS (position, column_name)")
+            .groupBy("dataset", "column_name")
+            .agg(F.expr("min(struct(file_name, position))"))
+        )
+        place = {(dataset, name): first for dataset, name, first in firsts.collect()}
+        schemas: dict[str, dict[str, str]] = {}
+        for dataset, name, data_type in sorted(types.collect(), key=lambda row: place[row[:2]]):
+            schemas.setdefault(dataset, {})[name] = data_type
+        return schemas
+
+    def tables(self, schemas: Mapping[str, Mapping[str, str]]) -> dict[str, DataFrame]:
+        """The accepted lines of each dataset under its own schema."""
+        return {
+            dataset: self.accepted(column_types).where(f"dataset = {literal(dataset)}")
+            for dataset, column_types in schemas.items()
+        }
+
+    def _split(self, from_header: Sequence[str]) -> DataFrame:
+        """The lines with their ``fields``, their ``outcome`` so far and some SQL over their header."""
+        layouts = self._headers.frame.selectExpr(
+            "file_name", "array_size(names) AS n_names", *from_header
+        )
+        return (
+            lookup(self._lines, self._headers.viewed(layouts), ["file_name"])
+            .withColumn("fields", split_fields(F.col("line_text")))
+            .selectExpr("*", f"{_OUTCOME} AS outcome")
+        )
+
+    def _cells(self) -> DataFrame:
+        """One row of ``weight`` 1 per accepted line and header name, and one of 0 per header name."""
+        first_uses = "transform(names, (name, i) -> if(array_position(names, name) > i, name, NULL))"
+        named_fields = "posexplode(if(outcome = 'accepted', arrays_zip(names, fields), NULL))"
+        return (
+            self._split([f"{first_uses} AS names"])
+            .selectExpr("dataset", named_fields)
+            .selectExpr("dataset", "pos", "col.names", without_null_token("col.fields"), "1L")
+            .union(self._headers.frame.selectExpr("dataset", "posexplode(names)", "NULL", "0L"))
+            .toDF("dataset", "position", "column_name", "text", "weight")
+            .where("column_name IS NOT NULL")
         )
-    )
-    columns = summarize(
-        Tally(counts.frame, ["dataset", "column_name"], counts.n_rows),
-        n_lines="sum(n_lines)",
-        position="min(position)",
-        n_texts="sum(n_texts)",
-        inferred_type="""
-            CASE WHEN sum(n_texts) = 0 THEN 'double'
-                 WHEN sum(n_texts) = sum(n_wholes) THEN 'bigint'
-                 WHEN sum(n_texts) = sum(n_numbers) THEN 'double'
-                 ELSE 'string' END""",
-    )
-    return columns.selectExpr(
-        "dataset",
-        "column_name",
-        "row_number() OVER (PARTITION BY dataset ORDER BY position, column_name) AS column_no",
-        "sum(n_lines) OVER (PARTITION BY dataset) AS n_rows",
-        "int(count(*) OVER (PARTITION BY dataset)) AS n_columns",
-        "n_texts AS n_present",
-        "inferred_type",
-        *(f"if(inferred_type = 'string', NULL, {name}) AS {name}" for name in STATISTICS),
-    )
-
-
-def read_inferred(lines: DataFrame, profile: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The accepted records of each dataset, typed as in ``profile_columns``."""
-    profile = profile_columns(lines) if profile is None else profile
-    columns = profile.select("dataset", "column_no", "column_name", "inferred_type")
-    schemas: dict[str, dict[str, str]] = {}
-    for dataset, _, name, data_type in sorted(columns.collect()):
-        schemas.setdefault(dataset, {})[name] = data_type
-    return {
-        dataset: accepted_records(lines.where(lines.dataset == dataset), column_types)
-        for dataset, column_types in schemas.items()
-    }
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``dataset`` and ``names`` of every file whose first line is a usable header."""
-    return (
-        lines.where("line_no = 1 AND line_text != ''")
-        .groupBy("file_name")
-        .agg(F.expr("min_by(struct(dataset, line_text), line_id) AS first"))
-        .select("file_name", "first.dataset", split_fields(F.col("first.line_text")).alias("names"))
-        .where("names IS NOT NULL")
-    )
-
-
-def _split(lines: DataFrame, headers: DataFrame, from_header: Sequence[str]) -> DataFrame:
-    """The lines with their ``fields``, their ``outcome`` so far and some SQL over their header."""
-    layouts = headers.selectExpr("file_name", "size(names) AS n_names", *from_header)
-    return (
-        lookup(lines, layouts, ["file_name"])
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .selectExpr("*", f"{_OUTCOME} AS outcome")
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwash.functions.names import all_quoted, quoted
 from lotwash.operators.columns import local_frame
 from lotwash.sources.csv_lines import LINES_SCHEMA, read_delivery
-from lotwash.sources.csv_records import parse_lines
+from lotwash.sources.csv_records import CsvRecords
 from lotwash.sources.versions import Versions
 
 
@@ -31,7 +31,7 @@ class DeliveryStore:
         is_data = "line_no != 1 AND line_text != ''"
         if not is_first and lines.where(is_data).isEmpty():
             return
-        rows = parse_lines(lines, self._column_types).where(is_data)
+        rows = CsvRecords(lines).parse(self._column_types).where(is_data)
         self._loads.write(
             rows.selectExpr(
                 "if(outcome = 'accepted', 'accepted', 'quarantined') AS status",

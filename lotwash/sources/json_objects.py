@@ -1,10 +1,12 @@
 """Saving two columns as one JSON object, the format in which dictionary keepers work."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from lotwash.functions.names import quoted
+from lotwash.functions.rules import Rule
 from lotwash.sources.files import StagingFolder
 
 
@@ -38,3 +40,10 @@ def write_json_object(
         pieces = ["opening", *staging.glob("part-*", non_empty=True), "closing"]
         staging.concatenate(pieces, "whole")
         staging.publish("whole", path)
+
+
+def write_ruleset(aliases: DataFrame, rules: Sequence[Rule], path: str) -> None:
+    """Save ``key`` and ``label`` of ``aliases`` and the ``rules`` as a document of kind 'models'."""
+    listed = json.dumps([{"pattern": r.regex, "replace": r.replacement} for r in rules], indent=1)
+    before = f'{{"regex_rules": {listed},\n"aliases": '
+    write_json_object(aliases, "key", "label", path, ["label"], before=before, after="}")
