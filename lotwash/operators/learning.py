@@ -198,7 +198,7 @@ def _rules(variants: DataFrame, models: DataFrame) -> list[tuple[Rule, str, int]
         CASE WHEN evidence = 'leading_words'
                  THEN array('^' || left(key, length(key) - length(base)), '')
              WHEN evidence = 'trailing_words' THEN array({tail_shape} || '.*', '')
-             WHEN evidence = 'look_alike' AND {place} > 0 AND overlay(key, {letter}, {place}) = base
+             WHEN evidence = 'look_alike' AND replace(key, {digit}, {letter}) = base
                  THEN array('([a-z])' || {digit} || '([a-z]|$)', r'\g<1>' || {letter} || r'\2')
         END"""
     proposed = (

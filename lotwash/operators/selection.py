@@ -74,15 +74,15 @@ class Moments:
 def fold_moments(frame: DataFrame, columns: Sequence[str], key: str) -> list[Moments]:
     """The moments of each non-empty fold, over the rows where all ``columns`` are finite.
 
-    Sums are taken around one of the rows, so that large values with a small spread stay precise.
+    All values are taken relative to one of the rows. That changes no slope, and it keeps large
+    values with a small spread precise.
     """
     require_columns(frame, [key, *columns])
     usable = frame.where(" AND ".join(map(is_finite, all_quoted(columns))))
     anchor = usable.select(*all_quoted(columns)).first()
     if anchor is None:
         return []
-    origin = np.array(anchor, dtype=float)
-    shifted = [f"({name} - {value}D)" for name, value in zip(all_quoted(columns), origin)]
+    shifted = [f"({name} - {value}D)" for name, value in zip(all_quoted(columns), anchor)]
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(shifted, 2)]
     statistics = [("avg", products), ("avg", shifted), ("min", shifted), ("max", shifted)]
     folds = with_folds(usable, key).groupBy("fold_no").agg(
@@ -94,7 +94,7 @@ def fold_moments(frame: DataFrame, columns: Sequence[str], key: str) -> list[Mom
         upper = np.zeros((len(columns), len(columns)))
         upper[np.triu_indices(len(columns))] = triangle
         covariance = upper + np.triu(upper, 1).T - np.outer(mean, mean)
-        moments.append(Moments(n, origin + mean, covariance, origin + lowest, origin + highest))
+        moments.append(Moments(n, np.array(mean), covariance, np.array(lowest), np.array(highest)))
     return moments
 
 
@@ -129,7 +129,7 @@ def lasso(
     The objective is half the mean squared error plus ``alpha`` times the absolute coefficients.
     """
     folds = fold_moments(frame, [*features, target], key)
-    fitted, candidates = [], []
+    fitted, candidates = [(name, 0.0, False, 1.0, 0) for name in features], []
     if folds:
         moments = Moments.pooled(folds)
         gram, covariances = moments.normal_equations()

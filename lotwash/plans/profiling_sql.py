@@ -21,7 +21,8 @@ TABLE_SHAPE = union(
 
 SCHEMA_PROFILE = union(
     f"""SELECT '{name}' AS table_name, '{column}' AS column_name, {number} AS column_no,
-               lower(typeof(min({column}))) AS data_type, count({column}) AS n_present FROM {rows}"""
+               replace(lower(typeof(min({column}))), 'varchar', 'string') AS data_type,
+               count({column}) AS n_present FROM {rows}"""
     for name, rows, columns in (
         ("train_listings", RAW_TRAIN, TRAIN_COLUMNS),
         ("test_listings", RAW_TEST, TEST_COLUMNS),
@@ -92,17 +93,18 @@ WHERE x IS NOT NULL GROUP BY column_name, x"""
 
 def _table_profile(name: str) -> str:
     return f"""
-    SELECT '{name}' AS table_name, column_name, count(*) AS n_rows,
-           count(*) - count(cell) AS n_missing, count(DISTINCT [cell]) AS n_distinct, {STATISTICS}
+    SELECT '{name}' AS table_name, column_name, count(is_row) AS n_rows,
+           n_rows - count(cell) AS n_missing, count(DISTINCT cell) + sign(n_missing) AS n_distinct,
+           {STATISTICS}
     FROM (
-        SELECT column_name,
+        SELECT column_name, is_row,
                CASE WHEN column_type != 'DOUBLE' THEN written
                     WHEN written = '-0.0' THEN '0.0'
                     WHEN written NOT LIKE '%nan' THEN written END AS cell,
                if(column_type IN ('INTEGER', 'BIGINT', 'DOUBLE'), cell, NULL)::DOUBLE AS x
-        FROM (SELECT COLUMNS(*)::VARCHAR FROM {name})
-             UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(*)))
-        JOIN (DESCRIBE {name}) USING (column_name))
+        FROM (SELECT true AS is_row, COLUMNS(*)::VARCHAR FROM {name})
+             UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(* EXCLUDE (is_row))))
+        RIGHT JOIN (DESCRIBE {name}) USING (column_name))
     GROUP BY column_name"""
 
 

@@ -29,27 +29,28 @@ def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None =
     are passed over, and new line ids continue after theirs.
     """
     folder = Folder(spark, data_dir)
-    is_table = folder.holds(f"{LINES_TABLE}.parquet")
-    if is_table:
-        pending = _spread(spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE)))
-    else:
-        pending = folder.files("*.csv").select("file_name", "path")
-    last_line_id = 0
-    if loaded is not None:
-        ledger = measure(
-            loaded.groupBy("file_name").agg(F.expr("max(line_id) AS last")), last="max(last)"
-        )
-        pending = lookup(pending, ledger, ["file_name"], how="anti")
-        last_line_id = ledger.metrics["last"] or 0
-    if is_table:
-        return pending
+    if folder.holds(f"{LINES_TABLE}.parquet"):
+        lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE))
+        return _not_yet_loaded(_spread(lines), loaded)[0]
+    files = local_frame(spark, [(name,) for name in folder.find("*.csv")], "file_name string")
+    files, last_line_id = _not_yet_loaded(files, loaded)
     # Only paths are gathered here, as Spark does itself for every read.
-    paths = [glob_escaped(row.path) for row in pending.collect()]
+    paths = [glob_escaped(f"{folder.path}/{row.file_name}") for row in files.collect()]
     if not paths:
         return local_frame(spark, [], LINES_SCHEMA)
     return _numbered_lines(spark.read.text(paths), folder, last_line_id)
 
 
+def _not_yet_loaded(rows: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame, int]:
+    """The rows whose ``file_name`` is new, and the highest line id in use."""
+    if loaded is None:
+        return rows, 0
+    ledger = measure(
+        loaded.groupBy("file_name").agg(F.expr("max(line_id) AS last")), last="max(last)"
+    )
+    return lookup(rows, ledger, ["file_name"], how="anti"), ledger.metrics["last"] or 0
+
+
 def _spread(lines: DataFrame) -> DataFrame:
     """Deal out a table of a few megabytes. Larger ones come in enough splits and stay as they are."""
     size = int(str(lines._jdf.queryExecution().analyzed().stats().sizeInBytes()))

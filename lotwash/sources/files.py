@@ -3,6 +3,8 @@
 import posixpath
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,18 +30,20 @@ class Folder:
         self._system = self._path_class(path).getFileSystem(self._configuration)
         self.path = path.rstrip("/")
 
-    def files(self, pattern: str) -> DataFrame:
-        """``file_name``, full ``path`` and ``content`` of the matching files, at any depth."""
-        found = self._spark.read.load(
-            glob_escaped(self.path), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-        )
-        return found.selectExpr(f"{self.relative_name()} AS file_name", "path", "content")
+    def find(self, pattern: str) -> list[str]:
+        """The sorted names of the matching files at any depth, empty files included."""
+        addresses = self._binary_files(pattern).inputFiles()
+        return sorted(unquote(urlsplit(address).path)[len(self._prefix) :] for address in addresses)
+
+    def contents(self, pattern: str) -> DataFrame:
+        """``file_name`` and binary ``content`` of the matching files that are not empty."""
+        named = f"{self.relative_name()} AS file_name"
+        return self._binary_files(pattern).selectExpr(named, "content")
 
     def relative_name(self) -> str:
-        """SQL for the name, relative to this folder, of the file that a row is read from."""
-        root = self._system.makeQualified(self._path_class(self.path)).toUri().getPath()
+        """SQL for the name of the file in this folder that a row is read from."""
         address = "regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', '')"
-        return f"substring(url_decode(replace({address}, '+', '%2B')), {len(root.rstrip('/')) + 2})"
+        return f"substring(url_decode(replace({address}, '+', '%2B')), {len(self._prefix) + 1})"
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder ``name`` exists."""
@@ -93,6 +97,16 @@ class Folder:
         overwrite = self._array(option, [option.OVERWRITE])
         files.rename(self._file(name), self._path_class(destination), overwrite)
 
+    @cached_property
+    def _prefix(self) -> str:
+        absolute = self._system.makeQualified(self._path_class(self.path)).toUri().getPath()
+        return absolute.rstrip("/") + "/"
+
+    def _binary_files(self, pattern: str) -> DataFrame:
+        return self._spark.read.load(
+            glob_escaped(self.path), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
+        )
+
     def _file(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

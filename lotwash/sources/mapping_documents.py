@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import literal
+from lotwash.operators.columns import local_frame
 from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_BRANDS, MODEL_RULES
 from lotwash.sources.files import Folder
 from lotwash.sources.tables import table_path, write_table
@@ -50,7 +51,8 @@ def read_documents(spark: SparkSession, mapping_dir: str) -> DataFrame:
     folder = Folder(spark, mapping_dir)
     if folder.holds(f"{DOCUMENTS_TABLE}.parquet"):
         return spark.read.schema(DOCUMENTS_SCHEMA).parquet(table_path(mapping_dir, DOCUMENTS_TABLE))
-    return folder.files("*.json").selectExpr(
+    names = local_frame(spark, [(name,) for name in folder.find("*.json")], "file_name string")
+    return names.join(folder.contents("*.json"), "file_name", "left").selectExpr(
         "file_name",
         "regexp_extract(substring_index(file_name, '/', -1), '^[a-z]*', 0) AS kind",
         "try_validate_utf8(CAST(content AS STRING)) AS json_text",

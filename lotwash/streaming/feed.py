@@ -5,7 +5,9 @@ watermark ever drops state; it is kept in RocksDB, off the heap and spread over
 """
 
 import posixpath
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,6 +27,7 @@ FILES_PER_BATCH = 10_000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTING_LOCK = threading.Lock()
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +46,10 @@ def offers(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
-    """Process what has arrived since the last run with this ``output_dir``, then stop.
-
-    A state store that the session names itself is respected.
-    """
+    """Process what has arrived since the last run with this ``output_dir``, then stop."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    use_rocksdb = spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if use_rocksdb:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
+    with _state_in_rocksdb(spark):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        if use_rocksdb:
-            spark.conf.unset(_STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
@@ -76,3 +70,17 @@ def current_rows(table: KeyedTable, like: DataFrame) -> DataFrame:
     if table.exists():
         return table.read().select(like.columns)
     return like.sparkSession.createDataFrame([], like.schema)
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB for the streams started inside, unless the session names a store itself."""
+    with _SETTING_LOCK:
+        if spark.conf.get(_STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE_SETTING)

@@ -22,7 +22,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
@@ -33,7 +33,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
             connection.read_parquet(str(files)).create_view(path.stem)
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types))
+        assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} != {types}"
         assert_same_rows(frame, expected.fetchall())
 
 
@@ -41,6 +41,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(frame: DataFrame) -> None:
+    plan = plan_of(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, (float, int)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))

@@ -113,7 +113,17 @@ def write_tables(folder: Path, **tables: list) -> str:
     """Write a whole data folder. Tables that are not given have no rows."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if not path.is_dir():
+            pq.write_table(arrow_table(name, tables.get(name, [])), path)
+    return str(folder)
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """Write text files under their relative names, exactly as given."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
     return str(folder)
 
 

@@ -1,33 +1,36 @@
-"""Every job with an exact result equals its DuckDB statement, on generated and on awkward tables."""
+"""Every job with an exact result equals its DuckDB statement, on three very different inputs."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lotwash.catalog import JOBS, sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_scalable_plan
 
 EXACT_JOBS = [name for name in JOBS if sql_for(name)]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_for(name), data_dir)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_generated_tables(spark, medium_dir, name):
-    check(spark, name, medium_dir)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_tables(spark, awkward_dir, settings, name):
-    settings({"spark.sql.session.timeZone": "Europe/London"})
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected cases, already under way: small jobs mostly wait, so several run at once."""
 
+    def compare(name: str, data_dir: str) -> None:
+        result = JOBS[name](spark, data_dir)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, sql_for(name), data_dir)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_paths_for_large_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
