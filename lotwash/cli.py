@@ -31,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
                 kind = _OPTION_KINDS[parameter.annotation]
                 command.add_argument(flag, default=parameter.default, **kind)
         command.add_argument("--master", help="a Spark master, unless spark-submit names one")
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as a Parquet table")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser
 

@@ -37,7 +37,7 @@ IS_FUTURE_YEAR = is_above("reg_year", COLLECTION_YEAR)
 IS_NEARLY_NEW = "(mileage < 1000 AND previous_owners = 0)"
 HAS_USABLE_PRICE = f"(price > 0 AND {is_finite('price')})"
 
-# Impossible values: each check's name, the column it blames, and the condition under which it fails.
+# Impossible values: each check's name, the column it blames, and when it fails.
 CHECKS = {
     "future_year": ("reg_year", IS_FUTURE_YEAR),
     "fractional_year": ("reg_year", is_fractional("reg_year")),

@@ -50,12 +50,14 @@ def _price_counts(training: DataFrame, count: str) -> Measured:
 
 
 def _priced(listings: DataFrame, prices: Tally, by: list[str]) -> DataFrame:
-    medians = measure(quantiles(prices, {"median": 0.5}), overall="max(if(basis = 'all', median, NULL))")
+    overall = "max(if(basis = 'all', median, NULL))"
+    medians = measure(quantiles(prices, {"median": 0.5}), overall=overall)
     priced = listings
     for basis, names in BASES.items():
         on = [*by, *names]
         if on:
-            table = medians.frame.where(f"basis = '{basis}'").selectExpr(*on, f"median AS by_{basis}")
+            own = medians.frame.where(f"basis = '{basis}'")
+            table = own.selectExpr(*on, f"median AS by_{basis}")
             priced = lookup(priced, medians.viewed(table), on)
         else:
             priced = priced.withColumn("by_all", F.lit(medians.metrics["overall"]).cast("double"))

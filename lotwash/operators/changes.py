@@ -50,8 +50,8 @@ def unapplied_events(events: Measured, stored: DataFrame) -> DataFrame:
 
 def resolved_entries(entries: DataFrame) -> DataFrame:
     """An edition's entries in the form in which they are stored, unique by ``EDITION_KEY``."""
-    labels = winning_entries(entries).selectExpr("dictionary_name", "0L AS entry_no", "key", "label")
-    return labels.unionByName(entries.where(f"dictionary_name = '{MODEL_RULES}'"))
+    rules = entries.where(f"dictionary_name = '{MODEL_RULES}'")
+    return rules.unionByName(winning_entries(entries).selectExpr("*", "0L AS entry_no"))
 
 
 def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:

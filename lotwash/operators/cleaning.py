@@ -38,7 +38,7 @@ def model_key(column: str, aliases: Dictionary, rules: Sequence[Rule]) -> Column
     return _shortcut(guess, settled, lambda text: rewrite(normalize_key(text), rules))
 
 
-def _shortcut(guess: str, settled_keys: Sequence[str], finish: Callable[[Column], Column]) -> Column:
+def _shortcut(guess: str, settled_keys: list[str], finish: Callable[[Column], Column]) -> Column:
     """The SQL ``guess`` after ``finish``, which is skipped for keys that it would leave alone."""
     text = F.expr(guess)
     if not settled_keys:
@@ -111,8 +111,10 @@ def clean(
     return fill_from_lookup(frame, brand, model, edition.parents, filled_flag)
 
 
-def clean_keeping_raw(frame: DataFrame, edition: Edition, filled_flag: str | None = None) -> DataFrame:
-    """As ``clean``, with the names as typed in two more columns, ``raw_brand`` and ``raw_model``."""
+def clean_keeping_raw(
+    frame: DataFrame, edition: Edition, filled_flag: str | None = None
+) -> DataFrame:
+    """As ``clean``, keeping the names as typed in ``raw_brand`` and ``raw_model``."""
     with_raw = frame.selectExpr("*", "brand AS raw_brand", "model AS raw_model")
     return clean(with_raw, edition, filled_flag=filled_flag)
 

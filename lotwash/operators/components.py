@@ -66,7 +66,7 @@ def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:
 
 
 def _leader_proposals(multiplier: int, batches_at_once: int) -> Callable:
-    """A task that proposes, for each node in a batch of links, the first node connected to it there.
+    """A task that proposes, for each node in a batch of links, the first node it reaches there.
 
     Multiplying by an odd number permutes the 64-bit ids, and that is the random order. The task is
     a closure over numpy and Arrow alone, so executors need no copy of this package.

@@ -43,7 +43,8 @@ def cleaning_stages(listings: DataFrame, edition: Edition) -> DataFrame:
     pairs = _resolved_pairs(listings, edition).selectExpr(
         f"stack({len(stages)}, {stacked}) AS (stage, brand, model)", "n_rows"
     )
-    zeros = local_frame(listings.sparkSession, [(s, 0) for s in stages], "stage string, n_rows long")
+    spark = listings.sparkSession
+    zeros = local_frame(spark, [(stage, 0) for stage in stages], "stage string, n_rows long")
     return (
         union_all([pairs, zeros])
         .groupBy("stage")
@@ -143,9 +144,10 @@ def alias_usage(datasets: dict[str, DataFrame], edition: Edition) -> DataFrame:
 
 
 def _keys_and_aliases(listings: DataFrame, edition: Edition, *counts: str) -> DataFrame:
-    """Each raw ``spelling`` with its lookup ``key`` and ``counts``; then each alias, without any."""
+    """Each raw ``spelling`` with its lookup ``key`` and ``counts``, and each alias without any."""
+    both_names = "stack(2, 'brand', brand, 'model', model) AS (column_name, spelling)"
     spellings = (
-        listings.selectExpr("*", "stack(2, 'brand', brand, 'model', model) AS (column_name, spelling)")
+        listings.selectExpr("*", both_names)
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
         .agg(*map(F.expr, counts))
@@ -192,10 +194,9 @@ def check_entries(entries: DataFrame) -> DataFrame:
         "conflicting_key": "repeated AND NOT unanimous",
         "unnormalised_key": f"{is_alias} AND NOT normalised <=> key",
     }
+    recleaned = f"if(dictionary_name = '{BRAND_ALIASES}', as_brand, as_model)"
     about_labels = {
-        "lost_on_recleaning": (
-            f"{is_alias} AND NOT label <=> if(dictionary_name = '{BRAND_ALIASES}', as_brand, as_model)"
-        ),
+        "lost_on_recleaning": f"{is_alias} AND NOT label <=> {recleaned}",
         "no_parent": f"dictionary_name = '{MODEL_ALIASES}' AND parent IS NULL",
         "foreign_label": f"dictionary_name = '{MODEL_BRANDS}' AND is_brand IS NULL",
     }
@@ -215,7 +216,8 @@ def rule_impact(listings: DataFrame, edition: Edition) -> DataFrame:
     just for those rules, not once per rule.
     """
     rules, aliases = edition.rules, edition.models
-    keys = count_spellings(listings, ["model"]).select(normalize_key("model").alias("key"), "n_rows")
+    spellings = count_spellings(listings, ["model"])
+    keys = spellings.select(normalize_key("model").alias("key"), "n_rows")
     keys = map_column(_trace(keys, "key", rules), "rewritten_key", aliases, "label")
     keys = _trace(keys, "label", rules)
 
@@ -239,9 +241,9 @@ def rule_impact(listings: DataFrame, edition: Edition) -> DataFrame:
 
 
 def _trace(frame: DataFrame, column: str, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``rewritten_<column>`` and ``<column>_rules``, the numbers of the rules that changed it."""
+    """Add ``rewritten_<column>``, and in ``<column>_rules`` the rules that changed it."""
     kept = frame.columns
-    traced = frame.selectExpr("*", f"{column} AS step_0", "CAST(array() AS ARRAY<BIGINT>) AS active")
+    traced = frame.selectExpr("*", f"{column} AS step_0", "CAST(array() AS ARRAY<LONG>) AS active")
     for first in range(0, len(rules), MAX_NESTED_RULES):
         if first:
             traced = checkpoint(traced)

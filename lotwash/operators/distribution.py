@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted, quoted
-from lotwash.functions.numbers import finite
+from lotwash.functions.numbers import finite, without_nan
 from lotwash.operators.columns import stack_numbers
 from lotwash.operators.lookup import lookup
 from lotwash.operators.quantiles import quantiles, with_quartiles
@@ -77,12 +77,16 @@ def box_summary(counts: Tally) -> DataFrame:
     )
 
 
-def mark_outliers(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def mark_outliers(
+    frame: DataFrame, column: str, by: Sequence[str] = (), finite_only: bool = True
+) -> DataFrame:
     """Add the ``fence_lo`` and ``fence_hi`` of each row's group, and the ``side`` it lies beyond.
 
-    ``side`` is 'low' or 'high', and null for values within the fences or not finite.
+    ``side`` is 'low' or 'high', and null for values that are within the fences or missing. With
+    ``finite_only``, the infinities count as missing.
     """
-    fences = quantiles(tally(frame, [column], by), {"q1": 0.25, "q3": 0.75}).selectExpr(
+    counts = tally(frame, [column], by, finite_only)
+    fences = quantiles(counts, {"q1": 0.25, "q3": 0.75}).selectExpr(
         *all_quoted(by), f"{FENCE_LO} AS fence_lo", f"{FENCE_HI} AS fence_hi"
     )
     if by:
@@ -90,10 +94,9 @@ def mark_outliers(frame: DataFrame, column: str, by: Sequence[str] = ()) -> Data
     else:
         bounds = zip(fences.columns, fences.first() or (None, None))
         fenced = frame.withColumns({name: F.lit(bound).cast("double") for name, bound in bounds})
-    value = finite(quoted(column))
-    return fenced.selectExpr(
-        "*", f"CASE WHEN {value} < fence_lo THEN 'low' WHEN {value} > fence_hi THEN 'high' END AS side"
-    )
+    value = (finite if finite_only else without_nan)(quoted(column))
+    side = f"CASE WHEN {value} < fence_lo THEN 'low' WHEN {value} > fence_hi THEN 'high' END"
+    return fenced.selectExpr("*", f"{side} AS side")
 
 
 def bin_ranges(counts: Tally) -> Measured:
@@ -148,7 +151,7 @@ def histogram(counts: Tally, bins: int = BINS) -> DataFrame:
 
 
 def density(counts: Tally, points: int = GRID_POINTS, bins: int = BINS) -> DataFrame:
-    """The exact Gaussian density of each group at ``points`` places from its minimum to its maximum.
+    """The exact Gaussian density of each group, at ``points`` places from minimum to maximum.
 
     ``scaled_count`` is the curve's height on a histogram of ``bins`` bins. Groups with fewer than
     two different values have no curve.
@@ -166,7 +169,9 @@ def density(counts: Tally, points: int = GRID_POINTS, bins: int = BINS) -> DataF
     )
 
 
-def approx_density(frame: DataFrame, columns: Sequence[str], points: int = GRID_POINTS) -> DataFrame:
+def approx_density(
+    frame: DataFrame, columns: Sequence[str], points: int = GRID_POINTS
+) -> DataFrame:
     """Density curves for continuous columns, from two scans that shuffle only pooled values.
 
     Values within a 32nd of the bandwidth stand together at their mean. The first-order errors

@@ -10,4 +10,5 @@ SEED = 42
 
 def with_folds(frame: DataFrame, key: str, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold_no`` from 0. It hashes the key, so no retry or repartitioning can move a row."""
-    return frame.selectExpr("*", f"int(pmod(xxhash64({seed}, {quoted(key)}), {n_folds})) AS fold_no")
+    fold_no = f"int(pmod(xxhash64({seed}, {quoted(key)}), {n_folds}))"
+    return frame.selectExpr("*", f"{fold_no} AS fold_no")

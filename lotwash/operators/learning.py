@@ -52,7 +52,7 @@ MAX_LEARNED_RULES = 20
 
 @dataclass(frozen=True)
 class LearnedDictionary:
-    """``aliases`` has ``key``, ``label``, ``evidence`` and ``n_rows``; each rule has the last two."""
+    """The ``aliases`` (key, label, evidence, n_rows) and each rule with its evidence and rows."""
 
     aliases: DataFrame
     rules: list[tuple[Rule, str, int]]
@@ -61,15 +61,14 @@ class LearnedDictionary:
 def learn_dictionary(listings: DataFrame) -> LearnedDictionary:
     """Aliases and rules for the raw ``model`` column. A model's label is its commonest spelling."""
     measured = measure(_keys(listings), total="coalesce(sum(n_rows), 0)")
-    keys = measured.frame.where("key IS NOT NULL")
     min_rows = max(MIN_MODEL_ROWS, MIN_MODEL_SHARE * measured.metrics["total"])
-    candidates = keys.where(
+    candidates = measured.frame.where(
         f"n_rows >= {min_rows} AND size(words) <= {MAX_MODEL_WORDS}"
         f" AND length(key) <= {MAX_MODEL_LENGTH} AND brand_share >= {MIN_BRAND_SHARE}"
     )
     shares = " ".join(f"WHEN '{slip}' THEN {share}D" for slip, share in SLIP_SHARES.items())
     explained = checkpoint(
-        _variants(keys, candidates)
+        _variants(measured.spread().where("key IS NOT NULL"), candidates)
         .selectExpr("*", f"base_rows * CASE evidence {shares} END AS most_rows")
         .where(f"n_rows < base_rows AND (n_rows <= most_rows OR n_rows < {min_rows})")
     )
@@ -107,7 +106,7 @@ def _keys(listings: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(
             F.expr("sum(n_spelt) AS n_rows"),
-            F.expr("min(struct(-n, spelling)) FILTER (WHERE spelling IS NOT NULL).spelling AS label"),
+            F.expr("min_by(spelling, nvl2(spelling, struct(-n, spelling), NULL)) AS label"),
             F.expr("coalesce(max(n_branded) / sum(n_branded), 1) AS brand_share"),
         )
         .selectExpr("*", "regexp_extract_all(lower(label), '[a-z0-9]+|[+]', 0) AS words")
@@ -115,7 +114,7 @@ def _keys(listings: DataFrame) -> DataFrame:
 
 
 def _variants(keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every way in which a ``key`` could be a slip for a candidate ``base``, found by equi-joins."""
+    """Every way in which a ``key`` could be a slip for a candidate ``base``."""
     bases = candidates.selectExpr("key AS base", "n_rows AS base_rows", "words AS base_words")
     finders = (_cut_off, _with_extra_words, _mistyped, _with_look_alikes, _abbreviated)
     found = run_together(keys.sparkSession, [partial(find, keys, bases) for find in finders])
@@ -131,8 +130,8 @@ def _cut_off(keys: DataFrame, bases: DataFrame) -> DataFrame:
             "base",
             "base_rows",
             "left(base, kept) AS key",
-            f"if(array_contains({whole_words}, left(base, kept)), 'cut_after_word', 'cut_inside_word')"
-            " AS evidence",
+            f"if(array_contains({whole_words}, left(base, kept)),"
+            " 'cut_after_word', 'cut_inside_word') AS evidence",
         )
     )
     return lookup(keys, beginnings, ["key"], how="inner")

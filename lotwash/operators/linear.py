@@ -1,8 +1,8 @@
 """Many linear models from the same few passes over a table.
 
-Cross-validating two classifiers means ten fits. One by one in MLlib, each caches its own copy of the
-rows and reads it dozens of times. With few features, Newton's method needs a handful of passes, and
-one pass can sum the gradients and Hessians of all fits at once.
+Cross-validating two classifiers means ten fits. One by one in MLlib, each caches its own copy of
+the rows and reads it dozens of times. With few features, Newton's method needs a handful of passes,
+and one pass can sum the gradients and Hessians of all fits at once.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -28,7 +28,7 @@ MAX_PASSES = 50
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to learn, in SQL: from the rows ``where`` a condition holds, ``label`` by ``features``.
+    """One model to learn: ``label`` from ``features``, on the rows ``where`` holds; all in SQL.
 
     For a classifier's loss, the label is boolean and a positive score stands for true.
     """
@@ -62,7 +62,8 @@ def fit_linear(frame: DataFrame, fits: Sequence[Fit]) -> list[list[float]]:
             .collect()
         )
         for fit_no in pending:
-            searches[fit_no].step(np.array([total for no, _, total in sorted(sums) if no == fit_no]))
+            cells = sorted((cell, total) for number, cell, total in sums if number == fit_no)
+            searches[fit_no].step(np.array([total for _, total in cells]))
     raise ArithmeticError(f"No convergence in {MAX_PASSES} passes; are all features finite?")
 
 
@@ -79,7 +80,7 @@ class _Search:
         self._ridge = np.r_[0, np.full(n_weights - 1, RIDGE)]
 
     def step(self, sums: np.ndarray) -> None:
-        """Move on, given the row count, loss, gradient and Hessian summed at the current weights."""
+        """Move on, given the row count and the summed loss, gradient and Hessian."""
         if not len(sums) or not sums[0]:
             self.done = True
             return
@@ -124,6 +125,7 @@ def _summing_task(pending: Mapping[int, tuple[str, list[int], np.ndarray]]) -> C
                 totals[fit_no] = totals.get(fit_no, 0) + sums
         for fit_no, sums in totals.items():
             cells = np.arange(len(sums))
-            yield pa.record_batch({"fit_no": np.full_like(cells, fit_no), "cell": cells, "total": sums})
+            owner = np.full_like(cells, fit_no)
+            yield pa.record_batch({"fit_no": owner, "cell": cells, "total": sums})
 
     return add_up

@@ -1,7 +1,7 @@
 """Learned models of the price of clean listings.
 
-All are linear in the same features. A price falls by a share per year and per mile, not by a sum, so
-the regression is on its logarithm. A category enters as its *effect*, the amount by which its
+All are linear in the same features. A price falls by a share per year and per mile, not by a sum,
+so the regression is on its logarithm. A category enters as its *effect*, the amount by which its
 listings' log price differs from the mean. A missing or implausible number raises a flag, whose
 learned weight is its fill value.
 
@@ -26,9 +26,11 @@ from lotwash.operators.linear import LOGISTIC, SQUARED, SQUARED_HINGE, Fit, fit_
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, measure, run_together
 
+ORDINARY_YEAR = COLLECTION_YEAR - 3
+
 # The plausible numbers of a listing, each near 0 for an ordinary car and null if implausible.
 PLAUSIBLE_NUMBERS = {
-    "age": f"if(reg_year BETWEEN 1980 AND {COLLECTION_YEAR}, {COLLECTION_YEAR - 3} - reg_year, NULL)",
+    "age": f"if(reg_year BETWEEN 1980 AND {COLLECTION_YEAR}, {ORDINARY_YEAR} - reg_year, NULL)",
     "miles": "if(abs(mileage) < 500000, abs(mileage) / 25000 - 1, NULL)",
     "owners": "if(abs(previous_owners) <= 20, abs(previous_owners) - 2, NULL)",
     "litres": "if(engine_size > 0 AND engine_size <= 10, engine_size - 1.6D, NULL)",
@@ -52,7 +54,7 @@ CLASSIFIERS = {"logistic": LOGISTIC, "support_vector": SQUARED_HINGE}
 
 @dataclass(frozen=True)
 class PriceModel:
-    """The category ``effects`` and the ``weights``: an intercept and one for each of ``FEATURES``."""
+    """The category ``effects``, and as ``weights`` the intercept and one for each feature."""
 
     effects: Measured
     weights: list[float]
@@ -88,7 +90,7 @@ class PriceModel:
 
 
 def cross_validate_prices(listings: DataFrame) -> DataFrame:
-    """Each usable price beside its ``predicted_price`` and ``baseline_price`` from the other folds."""
+    """Each usable price beside the ``predicted_price`` and ``baseline_price`` of other folds."""
     trials = _Trials(listings, range(N_FOLDS))
     weights, with_baseline = run_together(
         listings.sparkSession,

@@ -21,7 +21,7 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # The most tally entries that one task is given to sort.
 MAX_SORTED_ENTRIES = 200_000
 
-# A crowded cell is cut into this many. A first cell spans under 2^48 doubles, so three cuts suffice.
+# A crowded cell is cut into this many. A first cell spans under 2^48 doubles: three cuts suffice.
 CELL_CUTS = 4096
 
 # First cells are 1.6% wide on a logarithmic scale, which needs no knowledge of the data's range.
@@ -35,8 +35,8 @@ def quantiles(tally: Tally, shares: Mapping[str, float] = QUARTILES) -> DataFram
     """
     groups = all_quoted(tally.groups)
     if _is_small(tally):
-        found = tally.frame.where("value IS NOT NULL").groupBy(*groups).agg(F.expr(_built_in(shares)))
-        return found.selectExpr(*groups, *_unpacked(shares))
+        values = tally.frame.where("value IS NOT NULL").groupBy(*groups)
+        return values.agg(F.expr(_built_in(shares))).selectExpr(*groups, *_unpacked(shares))
     interpolated = [F.expr(f"{_quantile(share)} AS {name}") for name, share in shares.items()]
     return _narrowed(tally, shares).groupBy(*groups).agg(*interpolated)
 

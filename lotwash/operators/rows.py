@@ -46,7 +46,7 @@ def sort_descending(frame: DataFrame, column: str, key: str) -> DataFrame:
 
 
 def findings(frame: DataFrame, conditions: Mapping[str, str], name: str) -> DataFrame:
-    """Each row once for every SQL condition that it meets, with that condition's key in ``name``."""
+    """Each row once for every SQL condition that it meets, whose key goes into ``name``."""
     met = ", ".join(f"if({sql}, {literal(label)}, NULL)" for label, sql in conditions.items())
     listed = frame.selectExpr(f"explode(array({met})) AS {quoted(name)}", "*")
     return listed.where(f"{quoted(name)} IS NOT NULL")
@@ -66,5 +66,5 @@ def split_by_checks(
         f" struct({literal(name)} AS check_name, double({quoted(column)}) AS bad_value), NULL)"
         for name, (column, condition) in checks.items()
     )
-    failing = frame.where(fails).selectExpr("*", f"array_compact(array({failures})) AS failed_checks")
-    return frame.where(f"({fails}) IS NOT TRUE"), failing
+    failed_checks = f"array_compact(array({failures})) AS failed_checks"
+    return frame.where(f"({fails}) IS NOT TRUE"), frame.where(fails).selectExpr("*", failed_checks)

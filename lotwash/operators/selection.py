@@ -98,7 +98,9 @@ def fold_moments(frame: DataFrame, columns: Sequence[str], key: str) -> list[Mom
     return moments
 
 
-def eliminate_features(frame: DataFrame, features: Sequence[str], target: str, key: str) -> DataFrame:
+def eliminate_features(
+    frame: DataFrame, features: Sequence[str], target: str, key: str
+) -> DataFrame:
     """Rank scaled features by refitting least squares and dropping the smallest coefficient.
 
     Rank 1 is the last one left. Ties drop the alphabetically last, and collinear features get the
@@ -148,7 +150,7 @@ def lasso(
             (name, float(value), bool(value != 0), float(alphas[best]), moments.n)
             for name, value in zip(features, path[best])
         ]
-        candidates = [(float(a), float(e), i == best) for i, (a, e) in enumerate(zip(alphas, errors))]
+        candidates = list(zip(alphas.tolist(), errors.tolist(), (alphas == alphas[best]).tolist()))
     spark = frame.sparkSession
     schema = "feature string, coefficient double, selected boolean, alpha double, n_rows bigint"
     return (
@@ -179,7 +181,9 @@ def _lasso_path(moments: Moments, alphas: np.ndarray) -> np.ndarray:
     return np.array(path[1:])
 
 
-def _descend(gram: np.ndarray, covariances: np.ndarray, alpha: float, start: np.ndarray) -> np.ndarray:
+def _descend(
+    gram: np.ndarray, covariances: np.ndarray, alpha: float, start: np.ndarray
+) -> np.ndarray:
     """Coordinate descent, finished by solving exactly once the signs have settled."""
     fit = start.copy()
     slack = _TOLERANCE * np.abs(covariances).max()

@@ -14,7 +14,7 @@ from lotwash.operators.components import connected_components
 from lotwash.operators.dictionary import Edition
 from lotwash.operators.lookup import lookup
 from lotwash.operators.similarity import one_edit_links, within_distance
-from lotwash.workspace import checkpoint
+from lotwash.workspace import checkpoint, measure
 
 
 def majority_brands(listings: DataFrame, edition: Edition) -> DataFrame:
@@ -40,11 +40,11 @@ def nearest_aliases(
 ) -> DataFrame:
     """For each unknown model key, the labels of all its nearest aliases within ``max_distance``."""
     key = model_key("model", edition.models, edition.rules).alias("lookup_key")
-    keys = checkpoint(
-        count_spellings(listings, ["model"]).groupBy(key).agg(F.expr("sum(n_rows) AS n_rows"))
-    )
+    spellings = count_spellings(listings, ["model"])
+    keys = measure(spellings.groupBy(key).agg(F.expr("sum(n_rows) AS n_rows"))).spread()
+    keys = keys.where(f"length(lookup_key) >= {min_length}")
     aliases = edition.models.named("lookup_key", "suggested_model")
-    unknown = lookup(keys.where(f"length(lookup_key) >= {min_length}"), aliases, ["lookup_key"], "anti")
+    unknown = lookup(keys, aliases, ["lookup_key"], how="anti")
     known = aliases.frame.toDF("alias_key", "suggested_model").where("suggested_model IS NOT NULL")
     return (
         within_distance(unknown, "lookup_key", known, "alias_key", max_distance)
@@ -100,15 +100,16 @@ def spelling_clusters(frame: DataFrame, column: str, min_length: int = 5) -> Dat
 
     A cluster is named after its most frequent key; ties go to the first.
     """
-    keys = checkpoint(
+    keys = measure(
         count_spellings(frame, [column])
         .toDF("spelling", "n_rows")
         .groupBy(normalize_key("spelling").alias("key"))
         .agg(F.expr("sum(n_rows) AS n_rows"))
         .selectExpr("monotonically_increasing_id() AS node", "key", "n_rows")
-    ).where("key IS NOT NULL")
-    components = connected_components(one_edit_links(keys.where(f"length(key) >= {min_length}")))
-    members = checkpoint(keys.join(components, "node", "left"))
+    )
+    links = one_edit_links(keys.spread().where(f"length(key) >= {min_length}"))
+    present = keys.frame.where("key IS NOT NULL")
+    members = checkpoint(present.join(connected_components(links), "node", "left"))
     linked = members.where("component IS NOT NULL")
     clusters = linked.groupBy("component").agg(
         F.expr("min_by(key, struct(-n_rows, key)) AS cluster_key"),

@@ -113,7 +113,9 @@ def filter_missing(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, "brand AS raw_brand", "model AS raw_model", "reg_year", "mileage"
     )
     mapped = cleaning.canonicalize_brand(shown, edition.brands, "raw_brand", "brand")
-    mapped = cleaning.canonicalize_model(mapped, edition.models, edition.rules, "raw_model", "model")
+    mapped = cleaning.canonicalize_model(
+        mapped, edition.models, edition.rules, "raw_model", "model"
+    )
     gaps = {"no_brand": "brand IS NULL", "no_model": "model IS NULL"}
     return rows.findings(mapped, gaps, "finding").drop(*NAMES)
 

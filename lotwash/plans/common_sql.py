@@ -9,7 +9,7 @@ TEXTS = ["transmission", "fuel_type", "seller_note"]
 TEST_COLUMNS = ["listing_id", "brand", "model", *NUMERIC_FEATURES, *TEXTS]
 TRAIN_COLUMNS = [*TEST_COLUMNS, "price"]
 
-QUARTILES = "quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3"
+QUARTILES = ", ".join(f"quantile_cont(x, {i / 4}) AS q{i}" for i in (1, 2, 3))
 STATISTICS = f"""
     avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value, {QUARTILES}, max(x) AS max_value"""
 FENCES = "q1 - 1.5 * (q3 - q1) AS fence_lo, q3 + 1.5 * (q3 - q1) AS fence_hi"
@@ -22,7 +22,8 @@ def union(selects) -> str:
 
 def words(text: str) -> str:
     """Lower-case words. DuckDB lacks two of Unicode's special cases, so they are spelt out."""
-    special = rf"regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')"
+    dotted = f"replace({text}, 'İ', 'i' || chr(775))"
+    special = rf"regexp_replace({dotted}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g')"
     separated = f"regexp_replace(lower({special}), '[,-_]', ' ', 'g')"
     return rf"trim(regexp_replace({separated}, '[\pZ\x09-\x0d\x1c-\x1f\x85]+', ' ', 'g'), ' ')"
 
@@ -47,7 +48,8 @@ def without_nan(table: str, numbers=NUMBERS) -> str:
 
 def stacked(table: str, columns, keep: str = "") -> str:
     """A subquery with ``column_name`` and the value ``x`` for each row and column."""
-    return f"({union(f'SELECT {keep} {c!r} AS column_name, {c} AS x FROM {table}' for c in columns)})"
+    selects = (f"SELECT {keep} '{c}' AS column_name, {c} AS x FROM {table}" for c in columns)
+    return f"({union(selects)})"
 
 
 def cleaned(listings: str) -> str:

@@ -9,7 +9,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.listings import COLUMN_TYPES, IS_FUTURE_YEAR, IS_NEARLY_NEW, KEY, NAMES, NUMBERS, TARGET
+from lotwash.listings import (
+    COLUMN_TYPES,
+    IS_FUTURE_YEAR,
+    IS_NEARLY_NEW,
+    KEY,
+    NAMES,
+    NUMBERS,
+    TARGET,
+)
 from lotwash.operators import profile
 from lotwash.operators.cleaning import clean_keeping_raw, count_spellings, unresolved_models
 from lotwash.operators.columns import local_frame, split_target, union_all
@@ -57,7 +65,7 @@ def explore_and_clean_files(
     marked, *_ = run_together(
         spark,
         [
-            lambda: mark_outliers(cleaned, "reg_year"),
+            lambda: mark_outliers(cleaned, "reg_year", finite_only=False),
             lambda: write_tables(spark, output_dir, tables),
             lambda: write_tables(spark, f"{output_dir}/reports", YearInspection(raw).plots()),
             lambda: write_counts(raw, "model", output_dir),
@@ -100,7 +108,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each file, how many lines are loaded, skipped or rejected, why, and where the first is."""
+    """For each file, how many lines are loaded, skipped or rejected, and why."""
     return (
         CsvRecords(read_delivery(spark, data_dir))
         .parse(COLUMN_TYPES)
@@ -109,7 +117,9 @@ def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_and_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_and_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A first look at a delivery without a schema: shapes, inferred types and training statistics.
 
     Writes each dataset's ``columns`` in order, and its ``first_rows`` as JSON with those types.

@@ -33,6 +33,10 @@ def _typed(name: str) -> str:
     return _whole(text) if name == "listing_id" else _number(text) if name in NUMBERS else text
 
 
+_HAS_BAD_NUMBER = " OR ".join(
+    f"({_text(repr(name))} IS NOT NULL AND {name} IS NULL)" for name in ["listing_id", *NUMBERS]
+)
+
 _LINE_TABLES = f"""
 split_lines AS (
     SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN list_transform(
@@ -53,9 +57,7 @@ judged AS (
 typed AS (
     SELECT *, {', '.join(f'{_typed(name)} AS {name}' for name in TRAIN_COLUMNS)} FROM judged),
 records AS (
-    SELECT *, coalesce(fault, if(
-               {' OR '.join(f'({_text(repr(c))} IS NOT NULL AND {c} IS NULL)' for c in TRAIN_COLUMNS)},
-               'bad_number', 'accepted')) AS outcome
+    SELECT *, coalesce(fault, if({_HAS_BAD_NUMBER}, 'bad_number', 'accepted')) AS outcome
     FROM typed)"""
 
 INGEST_LISTING_FILES = f"""WITH {_LINE_TABLES}
@@ -94,6 +96,6 @@ box AS (
 SELECT line_id, listing_id, brand, model, reg_year, price, brand_filled,
        coalesce(reg_year > 2020, false) AS future_year,
        coalesce(mileage < 1000 AND previous_owners = 0, false) AS nearly_new,
-       coalesce(reg_year < (SELECT fence_lo FROM box) OR reg_year > (SELECT fence_hi FROM box), false)
-           AS year_outlier
+       coalesce(reg_year NOT BETWEEN (SELECT fence_lo FROM box) AND (SELECT fence_hi FROM box),
+                false) AS year_outlier
 FROM {cleaned('delivered')}"""

@@ -46,7 +46,7 @@ def dictionary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated, conflicting and unreachable keys and ill-fitting labels, found before a large run."""
+    """Repeated, conflicting and unreachable keys and ill-fitting labels; run it before cleaning."""
     return dictionary_audit.check_entries(read_entries(spark, data_dir))
 
 

@@ -19,7 +19,8 @@ entries AS (
     UNION ALL SELECT 'model_aliases', alias_key, model FROM model_aliases
     UNION ALL SELECT 'model_brands', model, brand FROM model_brands),
 brand_labels AS {cleaned('(SELECT label AS brand, NULL::VARCHAR AS model FROM brands)')},
-model_labels AS {cleaned(f'(SELECT NULL::VARCHAR AS brand, {rewritten("label")} AS model FROM models)')}
+final_labels AS (SELECT NULL::VARCHAR AS brand, {rewritten('label')} AS model FROM models),
+model_labels AS {cleaned('final_labels')}
 SELECT dictionary_name,
        if(count(DISTINCT [label]) = 1, 'repeated_key', 'conflicting_key') AS finding, key AS subject
 FROM entries GROUP BY dictionary_name, key HAVING count(*) > 1

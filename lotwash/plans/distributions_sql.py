@@ -45,7 +45,8 @@ def _density(values: str, group: str) -> str:
 
 def _boxes(values: str, groups: str) -> str:
     """Quartiles and fences for the ``groups`` of the values ``x``."""
-    return f"(SELECT {groups}, {QUARTILES}, {FENCES} FROM {values} WHERE isfinite(x) GROUP BY {groups})"
+    return f"""(
+    SELECT {groups}, {QUARTILES}, {FENCES} FROM {values} WHERE isfinite(x) GROUP BY {groups})"""
 
 
 YEAR_HISTOGRAM = f"SELECT * EXCLUDE (column_name) FROM {_histogram(_YEARS, 'column_name')}"

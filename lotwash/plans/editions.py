@@ -32,7 +32,10 @@ def ruleset_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     parsed = _parsed_documents(spark, data_dir, "kind = 'models'")
     output_dir = output_dir or scratch_folder(spark, "ruleset_scan")
-    tables = {"aliases": documents.document_labels(parsed), "rules": documents.document_rules(parsed)}
+    tables = {
+        "aliases": documents.document_labels(parsed),
+        "rules": documents.document_rules(parsed),
+    }
     saved, _ = run_together(
         spark,
         [
@@ -41,12 +44,19 @@ def ruleset_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
         ],
     )
     aliases = saved["aliases"].selectExpr("file_name", "'aliases'", "0", "key", "label")
-    rules = saved["rules"].selectExpr("file_name", "'regex_rules'", "rule_no", "regex", "replacement")
+    rules = saved["rules"].selectExpr("file_name", "'regex_rules'", "* EXCEPT (file_name)")
     return aliases.union(rules).toDF("file_name", "section", "rule_no", "match_text", "result_text")
 
 
 def _parsed_documents(spark: SparkSession, data_dir: str, where: str) -> DataFrame:
-    return checkpoint(documents.parse_documents(documents.read_documents(spark, data_dir).where(where)))
+    chosen = documents.read_documents(spark, data_dir).where(where)
+    return checkpoint(documents.parse_documents(chosen))
+
+
+def _next_edition(spark: SparkSession, data_dir: str) -> tuple[Edition, DataFrame]:
+    """The next edition and its entries. Raises if a document or a rule is at fault."""
+    entries = documents.edition_entries(documents.read_documents(spark, data_dir))
+    return Edition.from_entries(entries), entries
 
 
 def merge_dictionary_update(
@@ -54,11 +64,10 @@ def merge_dictionary_update(
 ) -> DataFrame:
     """Bring the stored dictionaries to the next edition, and tell what happened to each key.
 
-    The keyed table ``edition`` starts as a copy of the tables in force. Keys and rules change in one
-    merge, and only after every document and rule of the next edition has proved valid.
+    The keyed table ``edition`` starts as a copy of the tables in force. Keys and rules change in
+    one merge, and only after every document and rule of the next edition has proved valid.
     """
-    coming = documents.edition_entries(documents.read_documents(spark, data_dir))
-    Edition.from_entries(coming)
+    _, coming = _next_edition(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "merge_dictionary_update")
     stored = KeyedTable(spark, f"{output_dir}/edition", changes.EDITION_KEY)
     if not stored.exists():
@@ -85,7 +94,7 @@ def reclean_after_update(
     The keyed table ``listings`` starts as the training listings under the edition in force. It
     keeps the raw names, as cleaning a clean name can erase it. Only changed rows are written again.
     """
-    coming = Edition.from_entries(documents.edition_entries(documents.read_documents(spark, data_dir)))
+    coming, _ = _next_edition(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "reclean_after_update")
     stored = KeyedTable(spark, f"{output_dir}/listings", [KEY])
     if not stored.exists():

@@ -51,7 +51,7 @@ WITH_EVENTS = f"""{WITH_CLEAN},
 clean_events AS {cleaned(f'(SELECT DISTINCT * FROM {without_nan("listing_feed", EVENT_NUMBERS)})')},
 deciding AS (
     FROM clean_events WHERE listing_id IS NOT NULL AND event_time IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY event_time DESC, event_id DESC) = 1)"""
+    QUALIFY rank() OVER (PARTITION BY listing_id ORDER BY event_time DESC, event_id DESC) = 1)"""
 
 MERGE_LISTING_CHANGES = f"""{WITH_EVENTS}
 SELECT listing_id, {STATE}, 'kept' AS outcome FROM train

@@ -48,7 +48,8 @@ TRAIN_TEST_CATEGORY_SHIFT = WITH_CLEAN + union(
                count(*) FILTER (in_train) AS n_train, count(*) FILTER (NOT in_train) AS n_test,
                n_train / nullif((SELECT count(*) FROM train), 0) AS train_share,
                n_test / nullif((SELECT count(*) FROM test), 0) AS test_share
-        FROM (SELECT {column}, true AS in_train FROM train UNION ALL SELECT {column}, false FROM test)
+        FROM (SELECT {column}, true AS in_train FROM train
+              UNION ALL SELECT {column}, false FROM test)
         GROUP BY {column}"""
     for column in ("brand", "model")
 )

@@ -1,6 +1,6 @@
 """The results of the preparation jobs, in DuckDB SQL."""
 
-from lotwash.plans.common_sql import RAW_TRAIN, TEST_COLUMNS, TRAIN_COLUMNS, WITH_CLEAN
+from lotwash.plans.common_sql import RAW_TRAIN, TRAIN_COLUMNS, WITH_CLEAN
 
 
 def _year_medians(where: str) -> str:

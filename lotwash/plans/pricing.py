@@ -55,7 +55,9 @@ def price_band_classifiers(
     return verdicts
 
 
-def price_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A learned price for every test listing.
 
     Writes the prices as CSV files under ``submission``, laid out like the sample, and the

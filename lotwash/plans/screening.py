@@ -9,7 +9,9 @@ from lotwash.plans.common import clean_train, raw_train, write_tables
 from lotwash.workspace import scratch_folder
 
 
-def validate_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every impossible number in the raw listings, with the check that it fails.
 
     Writes each listing to exactly one of ``passed`` and ``quarantine``.

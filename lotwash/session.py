@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,4 +30,18 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("lotwash").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, default_shuffle_partitions(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def default_shuffle_partitions(spark: SparkSession) -> int:
+    """One partition per local core; on a cluster, several per core and at least Spark's own 200."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores if is_local(spark) else max(200, 4 * n_cores)

@@ -52,7 +52,7 @@ def _not_yet_loaded(rows: DataFrame, loaded: DataFrame | None) -> tuple[DataFram
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Deal out a table of a few megabytes. Larger ones come in enough splits and stay as they are."""
+    """Deal out a table of a few megabytes. Larger ones come in enough splits as they are."""
     size = int(str(lines._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     return lines.repartition(_SPREAD_TASKS, "line_id") if size in _SPREAD_BYTES else lines
 

@@ -138,7 +138,7 @@ class CsvRecords:
         }
 
     def _split(self, from_header: Sequence[str]) -> DataFrame:
-        """The lines with their ``fields``, their ``outcome`` so far and some SQL over their header."""
+        """The lines with their ``fields``, the ``outcome`` so far, and SQL over their header."""
         layouts = self._headers.frame.selectExpr(
             "file_name", "array_size(names) AS n_names", *from_header
         )
@@ -149,8 +149,8 @@ class CsvRecords:
         )
 
     def _cells(self) -> DataFrame:
-        """One row of ``weight`` 1 per accepted line and header name, and one of 0 per header name."""
-        first_uses = "transform(names, (name, i) -> if(array_position(names, name) > i, name, NULL))"
+        """A row of ``weight`` 1 per accepted line and header name, and one of 0 per header name."""
+        first_uses = "transform(names, (n, i) -> if(array_position(names, n) > i, n, NULL))"
         named_fields = "posexplode(if(outcome = 'accepted', arrays_zip(names, fields), NULL))"
         return (
             self._split([f"{first_uses} AS names"])

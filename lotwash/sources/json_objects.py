@@ -43,7 +43,7 @@ def write_json_object(
 
 
 def write_ruleset(aliases: DataFrame, rules: Sequence[Rule], path: str) -> None:
-    """Save ``key`` and ``label`` of ``aliases`` and the ``rules`` as a document of kind 'models'."""
+    """Save ``key`` and ``label`` of ``aliases`` and the ``rules`` as a 'models' document."""
     listed = json.dumps([{"pattern": r.regex, "replace": r.replacement} for r in rules], indent=1)
     before = f'{{"regex_rules": {listed},\n"aliases": '
     write_json_object(aliases, "key", "label", path, ["label"], before=before, after="}")

@@ -85,6 +85,6 @@ class KeyedTable:
         return join_with_nulls(base, changed_keys, self._key, "anti").unionByName(changes)
 
     def _last_per_key(self, batches: Sequence[DataFrame]) -> DataFrame:
-        numbered = union_all(batch.withColumn("_batch", F.lit(i)) for i, batch in enumerate(batches))
+        numbered = union_all(rows.withColumn("_batch", F.lit(i)) for i, rows in enumerate(batches))
         last = F.expr(f"max_by(struct({name_list(self._schema.names)}), _batch) AS _last")
         return numbered.groupBy(*all_quoted(self._key)).agg(last).select("_last.*")

@@ -31,6 +31,7 @@ NEXT_EDITION = {kind: f"next/{kind}.json" for kind in DICTIONARY_OF_KIND}
 
 _NAMES_LOGGED = 20
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_FLAG_MISSHAPEN = "map('columnNameOfCorruptRecord', 'misshapen')"
 _SHAPE = (
     "aliases MAP<STRING, VARIANT>,"
     " regex_rules ARRAY<STRUCT<pattern: VARIANT, replace: VARIANT>>, misshapen STRING"
@@ -67,14 +68,15 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value. Followed by its own hash in an array, the text
     # leaves that hash in second place only if it is exactly one value.
     seal = "sha2(json_text, 256)"
-    sealed = f"""from_json(concat('[', json_text, ',"', {seal}, '"]'), 'ARRAY<STRING>', {_STRICT})"""
+    in_array = f"""concat('[', json_text, ',"', {seal}, '"]')"""
+    sealed = f"from_json({in_array}, 'ARRAY<STRING>', {_STRICT})"
     as_ruleset = """if(kind = 'models', json_text, concat('{"aliases":', json_text, '}'))"""
     read = documents.selectExpr(
         "file_name",
         "kind",
         f"get({sealed}, 1) = {seal} AS is_json",
         f"json_object_keys({as_ruleset}) AS sections",
-        f"from_json({as_ruleset}, '{_SHAPE}', map('columnNameOfCorruptRecord', 'misshapen')) AS body",
+        f"from_json({as_ruleset}, '{_SHAPE}', {_FLAG_MISSHAPEN}) AS body",
     )
     valid = """
         is_json AND sections IS NOT NULL AND body.misshapen IS NULL

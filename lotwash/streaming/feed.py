@@ -9,9 +9,13 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lotwash.operators.columns import local_frame
+from lotwash.session import SHUFFLE_PARTITIONS, default_shuffle_partitions
 from lotwash.sources.files import glob_escaped
 from lotwash.sources.keyed_table import KeyedTable
 from lotwash.sources.tables import FEED, table_path
@@ -22,16 +26,21 @@ FEED_SCHEMA = (
     " previous_owners DOUBLE, price DOUBLE"
 )
 
-# A backlog is worked off in batches of this many files, so that a failure loses only one of them.
+# A backlog is worked off in batches of this many files, so that a failure repeats only one batch.
 FILES_PER_BATCH = 10_000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SETTING_LOCK = threading.Lock()
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed as a stream. Its table is a single file, or a folder in which files keep arriving."""
+    """The feed as a stream. Its table is one file, or a folder in which files keep arriving."""
     folder, name = posixpath.split(table_path(data_dir, FEED))
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     pattern = f"{glob_escaped(folder)}/{{{name}}}"
@@ -40,15 +49,25 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offers(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``event_id`` and ``columns`` of every event that is no withdrawal, once."""
+    """``event_id`` and ``columns`` of every event that is no withdrawal, once.
+
+    A stream's deduplication shuffles every copy of an event to one task. So each reading task first
+    drops the copies within its own batches, and a flood of redeliveries never reaches the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["event_id"].to_numpy(zero_copy_only=False)
+            yield batch.take(np.unique(ids, return_index=True)[1])
+
     live = feed.where("withdrawn IS NOT TRUE").select("event_id", *columns)
-    return live.dropDuplicates(["event_id"])
+    return live.mapInArrow(thin_out, live.schema).dropDuplicates(["event_id"])
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
     """Process what has arrived since the last run with this ``output_dir``, then stop."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    with _state_in_rocksdb(spark):
+    with _stream_defaults(spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -56,7 +75,9 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) ->
         query.stop()
 
 
-def apply_updates(aggregate: DataFrame, output_dir: str, apply: Callable[[DataFrame], None]) -> None:
+def apply_updates(
+    aggregate: DataFrame, output_dir: str, apply: Callable[[DataFrame], None]
+) -> None:
     """Catch up, handing ``apply`` the rows of a streaming aggregate that each batch changes.
 
     The rows are totals, not increments, so a batch that is replayed after a stop does no harm.
@@ -69,18 +90,19 @@ def current_rows(table: KeyedTable, like: DataFrame) -> DataFrame:
     """The table's rows in the columns of ``like``; none while nothing has arrived."""
     if table.exists():
         return table.read().select(like.columns)
-    return like.sparkSession.createDataFrame([], like.schema)
+    return local_frame(like.sparkSession, [], like.schema.toDDL())
 
 
 @contextmanager
-def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for the streams started inside, unless the session names a store itself."""
-    with _SETTING_LOCK:
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            yield
-            return
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams started inside, as far as the session leaves them open."""
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: default_shuffle_partitions(spark)}
+    with _SETTINGS_LOCK:
+        open_settings = [name for name in defaults if not spark.conf.get(name, None)]
         try:
+            for name in open_settings:
+                spark.conf.set(name, defaults[name])
             yield
         finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+            for name in open_settings:
+                spark.conf.unset(name)

@@ -4,8 +4,6 @@ Each job processes all that has arrived and returns its table. Run it again with
 ``output_dir``, on a schedule or after a stop, and it goes on where it left off.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from lotwash.workspace import scratch_folder
 def stream_model_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the count of every raw model spelling current, in a table and in ``model_counts.json``."""
+    """Keep the count of every raw model spelling in ``model_counts`` and ``model_counts.json``."""
     output_dir = output_dir or scratch_folder(spark, "stream_model_counts")
     events = offers(read_feed(spark, data_dir).where("model IS NOT NULL"), ["model"])
     counts = events.groupBy("model").agg(F.expr("count(*) AS n_events"))
@@ -68,7 +66,7 @@ def stream_daily_quality(
 def stream_unknown_spellings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the model keys that no alias covers in ``unknown_spellings``, with when they were seen."""
+    """Keep the model keys that no alias covers, and when they came, in ``unknown_spellings``."""
     output_dir = output_dir or scratch_folder(spark, "stream_unknown_spellings")
     edition = read_edition(spark, data_dir, MODEL_ALIASES, MODEL_RULES)
     keyed = read_feed(spark, data_dir).withColumn(
@@ -111,7 +109,7 @@ def stream_numeric_profile(
     return _keep_current(statistics, ["brand", "column_name"], output_dir, "numeric_profile")
 
 
-def _keep_current(aggregate: DataFrame, key: Sequence[str], output_dir: str, name: str) -> DataFrame:
+def _keep_current(aggregate: DataFrame, key: list[str], output_dir: str, name: str) -> DataFrame:
     table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", key)
     apply_updates(aggregate, output_dir, table.merge)
     return current_rows(table, like=aggregate)

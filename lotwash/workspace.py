@@ -10,17 +10,19 @@ from dataclasses import dataclass, field
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotwash.functions.names import quoted
+from lotwash.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The largest table that is copied to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_MIN_ROWS_PER_TASK = 10_000
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -36,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoint_dir = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_dir
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lotwash-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -74,8 +76,20 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether a copy on every executor is affordable."""
         return self.n_bytes <= BROADCAST_BYTES
 
+    def spread(self) -> DataFrame:
+        """The frame on enough tasks for costly work per row.
+
+        Spark packs a compact result into few partitions, however much each row is about to cost.
+        """
+        n_cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(n_cores, self.n_rows // _MIN_ROWS_PER_TASK)
+        if n_tasks < 2 or self.frame.rdd.getNumPartitions() >= n_tasks:
+            return self.frame
+        return self.frame.repartition(n_tasks)
+
     def viewed(self, frame: DataFrame) -> "Measured":
         """The same size bound for ``frame``, which only renames, projects or filters this one."""
         return Measured(frame, self.n_rows, self.n_bytes)
@@ -89,11 +103,13 @@ def measure(frame: DataFrame, **metrics: str) -> Measured:
         if not isinstance(column.dataType, _FIXED_WIDTH)
     ]
     aggregates = {"n_rows": "count(*)", "n_bytes": f"sum({' + '.join(widths)})", **metrics}
-    observation = Observation()
-    stored = checkpoint(
-        frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    )
-    seen = dict(observation.get)
+    name = f"measure-{uuid.uuid4().hex}"
+    observed = frame.observe(name, *map(F.expr, aggregates.values()))
+    stored = checkpoint(observed)
+    # Read from the finished query. An Observation would wait on the listener bus, which drops
+    # events under load.
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    seen = {metric: values.get(i) for i, metric in enumerate(aggregates)}
     return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 

@@ -210,7 +210,7 @@ def awkward_tables(n_rows: int = 400) -> dict[str, list]:
             "listing_id": listing_id,
             "brand": choose(_BRANDS),
             "model": choose(_MODELS),
-            "reg_year": choose([2015, 2016, 2017, 2018] * 4 + [1970, 2020, 2020.5, 2031] + _MISSING),
+            "reg_year": choose([*range(2015, 2019)] * 4 + [1970, 2020, 2020.5, 2031] + _MISSING),
             "mileage": choose([-5, 0, -0.0, 999.5, 1000, 999999, *range(9000, 9040)] + _MISSING),
             "previous_owners": choose([0, 0, -0.0, 1, 2, -1, 1.5] + _MISSING),
             "engine_size": choose([1.5, 1.5, None]),

@@ -58,7 +58,8 @@ def test_listings_are_scanned_once_and_never_shuffled(spark, small_dir):
 
 
 def test_filters_and_projections_reach_the_scan(spark, small_dir):
-    assert "GreaterThan(reg_year,2020.0)" in plan_of(screening.future_year_listings(spark, small_dir))
+    future = screening.future_year_listings(spark, small_dir)
+    assert "GreaterThan(reg_year,2020.0)" in plan_of(future)
     counts = cleaning.brand_counts_after_cleaning(spark, small_dir)
     assert "ReadSchema: struct<brand:string,model:string>" in plan_of(counts)
 
@@ -82,7 +83,7 @@ def test_an_invalid_rule_fails_the_job(spark, tmp_path, job):
 
 def test_missing_values_bypass_a_transformation(spark):
     frame = local_frame(spark, [("a", 1.0), (None, math.nan)], "text string, number double")
-    filled = apply_to_columns(frame, ["text", "number"], lambda value: F.concat_ws("", value, F.lit("!")))
+    filled = apply_to_columns(frame, frame.columns, lambda x: F.concat_ws("", x, F.lit("!")))
     assert_same_rows(filled, [("a!", "1.0!"), (None, None)])
 
 

@@ -68,7 +68,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
 
 
 def test_plain_files_name_their_dataset_and_may_start_with_a_byte_order_mark(spark, tmp_path):
-    files = {"train.csv": ["\N{BYTE ORDER MARK}listing_id", "1"], "sample_submission.csv": ["x", "2"]}
+    files = {
+        "train.csv": ["\N{BYTE ORDER MARK}listing_id", "1"],
+        "sample_submission.csv": ["x", "2"],
+    }
     loaded = deliveries.ingest_listing_files(spark, deliver(tmp_path, files))
     assert_same_rows(loaded.select("dataset", "listing_id"), [("train", 1), ("sample", None)])
 
@@ -98,7 +101,7 @@ def test_first_look_delivers_columns_and_typed_rows(spark, tmp_path):
     files = {"train/1.csv": ["b,a,c", '"x', *(f"{i},{i}.5,t{i}" for i in range(9))]}
     data_dir = samples.write_tables(tmp_path / "in", csv_lines=samples.csv_lines(files))
     deliveries.load_and_profile(spark, data_dir, str(tmp_path))
-    columns = [("train", 1, "b", "bigint"), ("train", 2, "a", "double"), ("train", 3, "c", "string")]
+    columns = [("train", *c) for c in [(1, "b", "bigint"), (2, "a", "double"), (3, "c", "string")]]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/columns"), columns)
     first_rows = spark.read.parquet(f"{tmp_path}/first_rows").orderBy("line_no").collect()
     assert [json.loads(row.record) for row in first_rows] == [
@@ -128,13 +131,13 @@ def test_the_whole_run_from_files_can_be_repeated(spark, awkward_dir, tmp_path):
     assert DeliveryStore(spark, str(out / "loads"), COLUMN_TYPES).quarantine().count() == 13
     assert ("raw", "brand", 5) in saved("reports/missing").collect()
     assert_same_rows(saved("reports/unresolved_models"), [(None, 3)])
-    sizes = {"columns": 12, "statistics": 6, "year_histogram": 30, "year_density": 200, "year_box": 1}
+    sizes = dict(columns=12, statistics=6, year_histogram=30, year_density=200, year_box=1)
     assert {name: saved(f"reports/{name}").count() for name in sizes} == sizes
 
 
 def test_the_whole_run_writes_nothing_without_its_dictionaries(spark, awkward_dir, tmp_path):
     documents = {"next/brands.json": "{}", "next/models.json": '{"aliases": '}
     mapping_dir = samples.write_files(tmp_path / "mapping", documents)
-    with pytest.raises(InvalidDocument, match="models.json is invalid; next/parents.json is absent"):
+    with pytest.raises(InvalidDocument, match="models.json is invalid.*parents.json is absent"):
         deliveries.explore_and_clean_files(spark, awkward_dir, mapping_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

@@ -130,7 +130,7 @@ def test_trimming_goes_on_until_nothing_is_removed(spark, as_if_large):
             break
         kept, n_passes = inside, n_passes + 1
     assert n_passes > 3
-    expected = ("x", n_passes, len(kept), len(values) - len(kept), float(min(kept)), float(max(kept)))
+    expected = ("x", n_passes, len(kept), len(values) - len(kept), min(kept), max(kept))
     assert_same_rows(trim_until_stable(numbers(spark, values), ["x"]), [expected])
 
 

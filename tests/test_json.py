@@ -43,7 +43,8 @@ VALID_RULESETS = [
     '{"aliases": {}, "regex_rules": []}',
     '{"misshapen": [1, {"a": 1, "a": 2}], "Aliases": 5, "aliases": {"k": null}}',
     '{"aliases": {"k": "old"}, "aliases": {"j": "new"}}',
-    r'{"regex_rules": [{"replace": "\\1", "pattern": "(", "note": 1}, {"pattern": "", "replace": ""}]}',
+    r'{"regex_rules": [{"replace": "\\1", "pattern": "(", "note": 1},'
+    ' {"pattern": "", "replace": ""}]}',
 ]
 INVALID_RULESETS = [
     "[]",
@@ -67,7 +68,8 @@ def named(prefix: str, texts: list[str]) -> dict[str, str]:
 
 
 def reported(spark, output_dir) -> set[str]:
-    return {row.file_name for row in spark.read.parquet(f"{output_dir}/invalid_documents").collect()}
+    report = spark.read.parquet(f"{output_dir}/invalid_documents")
+    return {row.file_name for row in report.collect()}
 
 
 def test_flat_documents_count_whole_or_not_at_all(spark, tmp_path, caplog):
@@ -84,7 +86,8 @@ def test_flat_documents_count_whole_or_not_at_all(spark, tmp_path, caplog):
 
 def test_rulesets_count_whole_or_not_at_all(spark, tmp_path):
     valid, invalid = named("ok/models", VALID_RULESETS), named("models", INVALID_RULESETS)
-    editions.ruleset_scan(spark, samples.write_files(tmp_path / "in", valid | invalid), str(tmp_path))
+    folder = samples.write_files(tmp_path / "in", valid | invalid)
+    editions.ruleset_scan(spark, folder, str(tmp_path))
     aliases, rules = [], []
     for name, text in valid.items():
         document = json.loads(text)

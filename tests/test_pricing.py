@@ -41,7 +41,8 @@ def test_each_loss_is_minimised_on_its_own_rows(spark, monkeypatch):
     squared, logistic, hinge, nothing = linear.fit_linear(frame.coalesce(2), fits)
     design, sign = np.column_stack([np.ones(600), x]), np.sign(y)
     assert np.allclose(squared, np.linalg.lstsq(design[x[:, 0] < 1], y[x[:, 0] < 1])[0], atol=1e-3)
-    slopes = [1 / (1 + np.exp(sign * (design @ logistic))), np.maximum(0, 1 - sign * (design @ hinge))]
+    margins = sign * (design @ logistic), sign * (design @ hinge)
+    slopes = [1 / (1 + np.exp(margins[0])), np.maximum(0, 1 - margins[1])]
     assert np.allclose([design.T @ (sign * slope) / 600 for slope in slopes], 0, atol=1e-4)
     assert nothing == [0, 0]
 
@@ -67,9 +68,8 @@ def test_a_fold_is_priced_as_if_it_had_never_been_seen(spark, small_dir, validat
     others = listings.where("fold_no != 2").drop("fold_no")
     own = listings.where("fold_no = 2").withColumn("price", F.lit(None))
     fold = validated[0].where("fold_no = 2")
-    assert_same_rows(
-        fold.select("listing_id", "predicted_price"), price_models.PriceModel.fit(others).predict(own)
-    )
+    model = price_models.PriceModel.fit(others)
+    assert_same_rows(fold.select("listing_id", "predicted_price"), model.predict(own))
     baseline = ["listing_id", "baseline_price"]
     assert_same_rows(fold.select(baseline), median_prices(others, own).select(baseline))
 
@@ -80,7 +80,8 @@ def test_both_classifiers_are_mostly_right(spark, small_dir, tmp_path):
     report = pd.read_parquet(tmp_path / "accuracy").set_index("classifier").accuracy
     assert set(rows.classifier) == {"logistic", "support_vector"}
     for classifier, verdicts in rows.groupby("classifier"):
-        assert verdicts.set_index("listing_id").is_dear.sort_index().equals(prices > prices.median())
+        is_dear = verdicts.set_index("listing_id").is_dear.sort_index()
+        assert is_dear.equals(prices > prices.median())
         accuracy = (verdicts.is_dear == verdicts.predicted_dear).mean()
         assert accuracy >= 0.8 and accuracy == pytest.approx(report[classifier])
 

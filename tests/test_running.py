@@ -28,9 +28,11 @@ def test_every_job_is_explained():
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(folder).glob("*/rdd-*"))
-    measured = workspace.measure(spark.range(5).selectExpr("repeat('é', 50) AS text"), low="min(text)")
+    texts = spark.range(5).selectExpr("repeat('é', 50) AS text")
+    measured = workspace.measure(texts, low="min(text)")
     assert set(Path(folder).glob("*/rdd-*")) - before
-    assert measured.n_rows == 5 and measured.n_bytes >= 500 and measured.metrics == {"low": "é" * 50}
+    assert measured.n_rows == 5 and measured.n_bytes >= 500
+    assert measured.metrics == {"low": "é" * 50}
     assert workspace.scratch_folder(spark, "trial").startswith(folder)
 
 

@@ -43,7 +43,8 @@ def scaled_rows(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
 
 def test_elimination(spark, data_dir):
     features, price = scaled_rows(data_dir)
-    found = {row.feature_rank: row for row in recursive_feature_elimination(spark, data_dir).collect()}
+    ranking = recursive_feature_elimination(spark, data_dir)
+    found = {row.feature_rank: row for row in ranking.collect()}
     for rank in range(5, 0, -1):
         fit = dict(zip(features, np.linalg.lstsq(features, price, rcond=1e-10)[0]))
         weakest = min(sorted(fit, reverse=True), key=lambda name: round(abs(fit[name]), 9))

@@ -1,4 +1,4 @@
-"""Edit-distance joins and components against brute force, and the accuracy of a learned dictionary."""
+"""Edit-distance joins and components against brute force, and how well a dictionary is learned."""
 
 import itertools
 import random
@@ -90,7 +90,8 @@ def learned_edition(spark, data_dir: str, output_dir: str) -> Edition:
 
 
 def test_a_learned_dictionary_holds_up_on_unseen_listings(spark, medium_dir, tmp_path):
-    learned, kept = learned_edition(spark, medium_dir, str(tmp_path)), read_edition(spark, medium_dir)
+    learned = learned_edition(spark, medium_dir, str(tmp_path))
+    kept = read_edition(spark, medium_dir)
     unseen = read_table(spark, medium_dir, TEST)
     unseen = canonicalize_model(unseen, learned.models, learned.rules, into="learned")
     unseen = canonicalize_model(unseen, kept.models, kept.rules, into="kept")

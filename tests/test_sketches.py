@@ -34,7 +34,8 @@ def test_quartiles(spark, data_dir):
     for row in rows:
         values = table(data_dir)[row.column_name].dropna()
         assert row.n_present == len(values)
-        assert (row.min_value, row.max_value) == (min(values, default=None), max(values, default=None))
+        assert row.min_value == min(values, default=None)
+        assert row.max_value == max(values, default=None)
         for estimate, share in [(row.q1, 0.25), (row.q2, 0.5), (row.q3, 0.75)]:
             assert_rank(values, estimate, share, 0.001)
 
@@ -64,7 +65,7 @@ def test_frequent_spellings(spark, data_dir):
 
 def test_a_frequent_value_survives_a_flood_of_rare_ones(spark):
     flood = spark.range(300_000, numPartitions=4).selectExpr(
-        "CASE WHEN id < 300 THEN 'just enough' WHEN id < 539 THEN 'too few' ELSE string(id) END AS x"
+        "if(id < 300, 'just enough', if(id < 539, 'too few', string(id))) AS x"
     )
     (row,) = frequent_values(flood, ["x"], min_share=0.001, share_error=0.0002).collect()
     assert row.spelling == "just enough" and 300 <= row.n_estimated <= 360

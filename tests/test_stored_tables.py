@@ -109,7 +109,8 @@ def test_every_listing_either_passes_or_is_quarantined(spark, awkward_dir, tmp_p
 
 def test_infinity_is_no_whole_number(spark, tmp_path):
     listing = {"listing_id": 1, "reg_year": float("-inf"), "previous_owners": float("inf")}
-    faults = screening.validate_listings(spark, samples.write_tables(tmp_path, train_listings=[listing]))
+    data_dir = samples.write_tables(tmp_path, train_listings=[listing])
+    faults = screening.validate_listings(spark, data_dir)
     assert {row.check_name for row in faults.collect()} == {"fractional_year", "bad_owners"}
 
 
@@ -125,9 +126,8 @@ def test_saved_medians_prepare_later_listings_alike(spark, awkward_dir, tmp_path
     later = filled.selectExpr("brand", "model", "double(NULL) AS reg_year")
     medians = spark.read.parquet(f"{tmp_path}/year_medians")
     assert not filled.isEmpty()
-    assert_same_rows(
-        impute(later, "reg_year", medians, keep="reg_year IS NOT NULL"), filled.select(later.columns)
-    )
+    prepared = impute(later, "reg_year", medians, keep="reg_year IS NOT NULL")
+    assert_same_rows(prepared, filled.select(later.columns))
 
 
 def test_repair_touches_only_future_years(spark, awkward_dir, tmp_path):
@@ -150,4 +150,5 @@ def test_the_year_inspection_delivers_what_the_single_jobs_do(spark, awkward_dir
         "future_years": screening.filter_threshold(spark, awkward_dir),
         "nearly_new": places,
     }.items():
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").select(expected.columns), expected)
+        saved = spark.read.parquet(f"{tmp_path}/{name}")
+        assert_same_rows(saved.select(expected.columns), expected)

@@ -49,7 +49,8 @@ def test_numbers_give_keys_too(spark):
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(TEXTS, min_size=30, max_size=60))
 def test_normal_forms_match_python_and_are_stable(spark, texts):
-    words = [" ".join("".join(" " if "," <= c <= "_" else c for c in t.lower()).split()) for t in texts]
+    parted = ["".join(" " if "," <= c <= "_" else c for c in text.lower()) for text in texts]
+    words = [" ".join(text.split()) for text in parted]
     keys = ["".join(re.findall("[a-z0-9+]", text.lower())) or None for text in texts]
     assert evaluate(spark, normalize_words, texts + words) == words + words
     assert evaluate(spark, normalize_key, texts + keys) == keys + keys
