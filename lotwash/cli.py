@@ -2,17 +2,31 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from lotwash.catalog import JOBS
 from lotwash.session import build_session
 
+
+class _Pairs(argparse.Action):
+    """Reads ``NAME=VALUE`` words into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE pairs")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
+_PAIRS = {"nargs": "+", "action": _Pairs, "metavar": "NAME=VALUE"}
+
 # How a job's optional parameter is read from the command line, by its type annotation.
 _OPTION_KINDS = {
     str: {},
     str | None: {},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
+    Mapping[str, str]: _PAIRS,
+    Mapping[str, str] | None: _PAIRS,
 }
 
 

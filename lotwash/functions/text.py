@@ -15,6 +15,11 @@ WORD_SEPARATORS = ",-_"
 KEY_CHARACTERS = "a-z0-9+"
 
 
+def tidy(text: Column | str) -> Column:
+    """The text as typed, but trimmed and with single blanks: fit to be a label."""
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+
+
 def normalize_words(text: Column | str, separators: str = WORD_SEPARATORS) -> Column:
     """Lower-case words with single blanks between them: ``' Q.V.K_7'`` becomes ``'q v k'``.
 

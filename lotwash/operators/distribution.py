@@ -99,6 +99,12 @@ def mark_outliers(
     return fenced.selectExpr("*", f"{side} AS side")
 
 
+def outliers(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``mark_outliers`` that have a side. Without groups, the scan skips the others."""
+    beyond = f"{quoted(column)} < fence_lo OR {quoted(column)} > fence_hi"
+    return mark_outliers(frame, column, by).where(f"({beyond}) AND side IS NOT NULL")
+
+
 def bin_ranges(counts: Tally) -> Measured:
     """Per group with values, the span ``lo`` to ``hi`` of its histogram.
 

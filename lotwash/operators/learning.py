@@ -1,19 +1,20 @@
-"""Learning a model dictionary from raw spellings alone.
+"""Learning a dictionary from raw spellings alone.
 
 Typing is treated as a noisy channel. Each kind of slip produces a given variant from at most some
 share of a name's listings, so a key is *explained* by a more frequent one if it is such a variant
-and no more frequent than that. Frequent keys that nothing explains are the models. All explained
-keys become aliases, and slips that recur across many models become rewrite rules.
+and no more frequent than that. Frequent keys that nothing explains are the true names. All
+explained keys become aliases, and slips that recur across many names become rewrite rules.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lotwash.functions.names import quoted
 from lotwash.functions.rules import Rule, rewrite
-from lotwash.functions.text import WHITE_SPACE, normalize_key, normalize_words
+from lotwash.functions.text import normalize_key, normalize_words, tidy
 from lotwash.operators.cleaning import count_spellings
 from lotwash.operators.columns import union_all
 from lotwash.operators.lookup import lookup
@@ -36,78 +37,89 @@ SLIP_SHARES = {
 # Digits that get typed for the letters they resemble.
 LOOK_ALIKES = {"0": "o", "1": "l", "3": "e", "5": "s"}
 
-# A model needs this many listings and this share of all, and a name no longer than this.
-MIN_MODEL_ROWS = 3
-MIN_MODEL_SHARE = 5e-5
-MAX_MODEL_WORDS = 5
-MAX_MODEL_LENGTH = 64
+# A true name needs this many listings and this share of all, and is no longer than this.
+MIN_NAME_ROWS = 3
+MIN_NAME_SHARE = 5e-5
+MAX_NAME_WORDS = 5
+MAX_NAME_LENGTH = 64
 
-# This share of a model's listings must name one brand. Stand-ins such as "tbc" occur under all.
-MIN_BRAND_SHARE = 0.5
+# This share of a name's listings must have one owner. Stand-ins such as "tbc" occur under all.
+MIN_OWNER_SHARE = 0.5
 
-# A rule must be borne out by this many models. The slips of any further rules are kept as aliases.
-MIN_RULE_MODELS = 5
+# A rule must be borne out by this many names. The slips of any further rules are kept as aliases.
+MIN_RULE_NAMES = 5
 MAX_LEARNED_RULES = 20
 
 
 @dataclass(frozen=True)
 class LearnedDictionary:
-    """The ``aliases`` (key, label, evidence, n_rows) and each rule with its evidence and rows."""
+    """The aliases (key, label, evidence, n_rows), the rules, and each rule's evidence and rows."""
 
     aliases: DataFrame
-    rules: list[tuple[Rule, str, int]]
+    rules: list[Rule]
+    rule_support: list[tuple[str, int]]
 
 
-def learn_dictionary(listings: DataFrame) -> LearnedDictionary:
-    """Aliases and rules for the raw ``model`` column. A model's label is its commonest spelling."""
-    measured = measure(_keys(listings), total="coalesce(sum(n_rows), 0)")
-    min_rows = max(MIN_MODEL_ROWS, MIN_MODEL_SHARE * measured.metrics["total"])
-    candidates = measured.frame.where(
-        f"n_rows >= {min_rows} AND size(words) <= {MAX_MODEL_WORDS}"
-        f" AND length(key) <= {MAX_MODEL_LENGTH} AND brand_share >= {MIN_BRAND_SHARE}"
+def learn_dictionary(frame: DataFrame, column: str, owner: str | None = None) -> LearnedDictionary:
+    """Aliases and rules for the text ``column``. A name's label is its commonest spelling.
+
+    ``owner`` is a column that each true name belongs to one value of, as a model to its brand.
+    """
+    keys = measure(_keys(frame, column, owner), total="coalesce(sum(n_rows), 0)")
+    min_rows = max(MIN_NAME_ROWS, MIN_NAME_SHARE * keys.metrics["total"])
+    candidates = keys.frame.where(
+        f"n_rows >= {min_rows} AND size(words) <= {MAX_NAME_WORDS}"
+        f" AND length(key) <= {MAX_NAME_LENGTH} AND owner_share >= {MIN_OWNER_SHARE}"
     )
     shares = " ".join(f"WHEN '{slip}' THEN {share}D" for slip, share in SLIP_SHARES.items())
     explained = checkpoint(
-        _variants(measured.spread().where("key IS NOT NULL"), candidates)
+        _variants(keys.spread().where("key IS NOT NULL"), candidates)
         .selectExpr("*", f"base_rows * CASE evidence {shares} END AS most_rows")
         .where(f"n_rows < base_rows AND (n_rows <= most_rows OR n_rows < {min_rows})")
     )
-    models = measure(candidates.join(explained, "key", "anti").select("key", "label", "n_rows"))
-    labels = models.viewed(models.frame.selectExpr("key AS base", "label"))
+    names = measure(candidates.join(explained, "key", "anti").select("key", "label", "n_rows"))
+    labels = names.viewed(names.frame.selectExpr("key AS base", "label"))
     variants = lookup(explained, labels, ["base"], how="inner")
-    rules = _rules(variants, models.frame)
+    proposals = _rule_proposals(variants, names.frame)
+    rules = [Rule(rule_no, *row.rule) for rule_no, row in enumerate(proposals, start=1)]
+    support = [(row.evidence, row.n_rows) for row in proposals]
+    return LearnedDictionary(_aliases(variants, names.frame, rules), rules, support)
 
-    likeliest = variants.groupBy("key", "n_rows").agg(
-        F.expr("max(struct(most_rows, label, evidence)) AS source")
-    )
-    entries = likeliest.select("key", "source.label", "n_rows", "source.evidence").union(
-        models.frame.selectExpr("*", "'model'")
-    )
-    aliases = entries.groupBy(rewrite(F.col("key"), [rule for rule, *_ in rules]).alias("key")).agg(
-        F.expr("max(struct(evidence = 'model', n_rows, label, evidence)) AS best"),
-        F.expr("sum(n_rows) AS n_rows"),
+
+def _aliases(variants: DataFrame, names: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Each key, as the rules leave it, with the label of its likeliest source."""
+    return (
+        variants.groupBy("key", "n_rows")
+        .agg(F.expr("max(struct(most_rows, label, evidence)) AS source"))
+        .select("key", "source.label", "n_rows", "source.evidence")
+        .union(names.selectExpr("*", "'name'"))
+        .groupBy(rewrite(F.col("key"), rules).alias("key"))
+        .agg(
+            F.expr("max(struct(evidence = 'name', n_rows, label, evidence)) AS best"),
+            F.expr("sum(n_rows) AS n_rows"),
+        )
+        .select("key", "best.label", "best.evidence", "n_rows")
     )
-    return LearnedDictionary(aliases.select("key", "best.label", "best.evidence", "n_rows"), rules)
 
 
-def _keys(listings: DataFrame) -> DataFrame:
+def _keys(frame: DataFrame, column: str, owner: str | None) -> DataFrame:
     """Each ``key`` with ``n_rows``, its commonest spelling as ``label``, and that one's ``words``.
 
-    ``brand_share`` is the share of its commonest brand among its listings that name one.
+    ``owner_share`` is the share of its commonest owner among its rows that have one.
     """
-    tidy = F.trim(F.regexp_replace("model", f"[{WHITE_SPACE}]+", " ")).alias("spelling")
+    pairs = frame.selectExpr(quoted(column), quoted(owner) if owner else "string(NULL)")
     return (
-        count_spellings(listings)
-        .select(normalize_key("model").alias("key"), tidy, normalize_words("brand"), "n_rows")
-        .toDF("key", "spelling", "brand", "n_rows")
-        .groupingSets([["key", "spelling"], ["key", "brand"]], "key", "spelling", "brand")
+        count_spellings(pairs.toDF("text", "owner"), ["text", "owner"])
+        .select(normalize_key("text"), tidy("text"), normalize_words("owner"), "n_rows")
+        .toDF("key", "spelling", "owner", "n_rows")
+        .groupingSets([["key", "spelling"], ["key", "owner"]], "key", "spelling", "owner")
         .agg(F.expr("sum(n_rows) AS n"))
-        .selectExpr("*", "nvl2(spelling, n, NULL) AS n_spelt", "nvl2(brand, n, NULL) AS n_branded")
+        .selectExpr("*", "nvl2(spelling, n, NULL) AS n_spelt", "nvl2(owner, n, NULL) AS n_owned")
         .groupBy("key")
         .agg(
             F.expr("sum(n_spelt) AS n_rows"),
             F.expr("min_by(spelling, nvl2(spelling, struct(-n, spelling), NULL)) AS label"),
-            F.expr("coalesce(max(n_branded) / sum(n_branded), 1) AS brand_share"),
+            F.expr("coalesce(max(n_owned) / sum(n_owned), 1) AS owner_share"),
         )
         .selectExpr("*", "regexp_extract_all(lower(label), '[a-z0-9]+|[+]', 0) AS words")
     )
@@ -140,7 +152,7 @@ def _cut_off(keys: DataFrame, bases: DataFrame) -> DataFrame:
 def _with_extra_words(keys: DataFrame, bases: DataFrame) -> DataFrame:
     cores = (
         keys.where("size(words) > 1")
-        .selectExpr("*", f"explode(sequence(1, least(size(words) - 1, {MAX_MODEL_WORDS}))) AS n")
+        .selectExpr("*", f"explode(sequence(1, least(size(words) - 1, {MAX_NAME_WORDS}))) AS n")
         .selectExpr(
             "key",
             "n_rows",
@@ -178,13 +190,13 @@ def _abbreviated(keys: DataFrame, bases: DataFrame) -> DataFrame:
         " || regexp_replace(element_at(base_words, -1), '(?<=.)[aeiou]', '') AS ending",
     )
     endings = keys.selectExpr(
-        "*", f"explode(sequence(1, least(size(words), {MAX_MODEL_WORDS}))) AS n"
+        "*", f"explode(sequence(1, least(size(words), {MAX_NAME_WORDS}))) AS n"
     ).selectExpr("*", "array_join(slice(words, -n, n), '') AS ending", "'abbreviation' AS evidence")
     return lookup(endings, shortened.where("ending != base"), ["ending"], how="inner")
 
 
-def _rules(variants: DataFrame, models: DataFrame) -> list[tuple[Rule, str, int]]:
-    """The slips that many models share and that no model's own key or label would suffer from.
+def _rule_proposals(variants: DataFrame, names: DataFrame) -> list[Row]:
+    """The slips that many names share and whose repair would alter no name's own key or label.
 
     Leading words are dropped as they are, trailing words by the shape of their first characters,
     and a digit that stands for a letter becomes that letter.
@@ -195,15 +207,15 @@ def _rules(variants: DataFrame, models: DataFrame) -> list[tuple[Rule, str, int]
     digit, letter = f"substring(key, {place}, 1)", f"substring(base, {place}, 1)"
     proposal = rf"""
         CASE WHEN evidence = 'leading_words'
-                 THEN array('^' || left(key, length(key) - length(base)), '')
+                 THEN array('^' || replace(left(key, length(key) - length(base)), '+', '[+]'), '')
              WHEN evidence = 'trailing_words' THEN array({tail_shape} || '.*', '')
              WHEN evidence = 'look_alike' AND replace(key, {digit}, {letter}) = base
                  THEN array('([a-z])' || {digit} || '([a-z]|$)', r'\g<1>' || {letter} || r'\2')
         END"""
     proposed = (
         variants.groupBy(F.expr(f"{proposal} AS rule"), "evidence")
-        .agg(F.expr("count(DISTINCT base) AS n_models"), F.expr("sum(n_rows) AS n_rows"))
-        .where(f"rule IS NOT NULL AND n_models >= {MIN_RULE_MODELS}")
+        .agg(F.expr("count(DISTINCT base) AS n_names"), F.expr("sum(n_rows) AS n_rows"))
+        .where(f"rule IS NOT NULL AND n_names >= {MIN_RULE_NAMES}")
         .orderBy(F.desc("n_rows"), "rule")
         .take(MAX_LEARNED_RULES)
     )
@@ -211,6 +223,5 @@ def _rules(variants: DataFrame, models: DataFrame) -> list[tuple[Rule, str, int]
         return []
     name = F.col("name")
     harms = [F.bool_or(rewrite(name, [Rule(0, *row.rule)]) != name) for row in proposed]
-    harmful = models.selectExpr("explode(array(key, label)) AS name").select(harms).first()
-    safe = [row for row, is_harmful in zip(proposed, harmful) if not is_harmful]
-    return [(Rule(no, *row.rule), row.evidence, row.n_rows) for no, row in enumerate(safe, start=1)]
+    harmful = names.selectExpr("explode(array(key, label)) AS name").select(harms).first()
+    return [row for row, is_harmful in zip(proposed, harmful) if not is_harmful]

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.functions.names import all_quoted, literal, quoted
+from lotwash.functions.names import all_quoted, literal, name_list, quoted
 from lotwash.functions.numbers import is_above
 from lotwash.operators.columns import nan_to_null, present, require_columns
 from lotwash.operators.ranking import number_rows
@@ -45,6 +45,12 @@ def sort_descending(frame: DataFrame, column: str, key: str) -> DataFrame:
     return number_rows(frame, order, "sort_no").select(*all_quoted([key, "sort_no", *others]))
 
 
+def last_per_key(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's last row by ``order``. A frequent key shrinks before the shuffle."""
+    last = F.expr(f"max_by(struct({name_list(frame.columns)}), {quoted(order)}) AS _last")
+    return frame.groupBy(*all_quoted(key)).agg(last).select("_last.*")
+
+
 def findings(frame: DataFrame, conditions: Mapping[str, str], name: str) -> DataFrame:
     """Each row once for every SQL condition that it meets, whose key goes into ``name``."""
     met = ", ".join(f"if({sql}, {literal(label)}, NULL)" for label, sql in conditions.items())

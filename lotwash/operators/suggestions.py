@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.functions.text import normalize_key
+from lotwash.functions.text import normalize_key, normalize_words, tidy
 from lotwash.operators.cleaning import (
     canonicalize_brand,
     canonicalize_model,
@@ -35,6 +35,39 @@ def majority_brands(listings: DataFrame, edition: Edition) -> DataFrame:
     )
 
 
+def brands_by_their_models(
+    listings: DataFrame, min_model_rows: int = 10, min_votes: int = 3, min_share: float = 0.8
+) -> DataFrame:
+    """Brand aliases without any dictionary: a spelling means the maker whose models it comes with.
+
+    A model key's maker is its commonest brand spelling, if that has ``min_model_rows`` of its
+    listings. Each listing then votes for its model's maker as the meaning of its own brand.
+    That finds cut-off names and synonyms alike, and stand-ins such as "unknown" win no majority.
+    """
+    pairs = checkpoint(
+        count_spellings(listings)
+        .groupBy(normalize_key("model").alias("model"), tidy("brand").alias("spelling"))
+        .agg(F.expr("sum(n_rows) AS n_rows"))
+    ).where("model IS NOT NULL AND spelling IS NOT NULL")
+    makers = (
+        pairs.where(f"n_rows >= {min_model_rows}")
+        .groupBy("model")
+        .agg(F.expr("min_by(spelling, struct(-n_rows, spelling)) AS brand"))
+    )
+    return (
+        lookup(pairs, makers, ["model"], how="inner")
+        .groupBy(normalize_words("spelling").alias("alias_key"), "brand")
+        .agg(F.expr("sum(n_rows) AS n_votes"))
+        .groupBy("alias_key")
+        .agg(
+            F.expr("min_by(brand, struct(-n_votes, brand)) AS brand"),
+            F.expr("sum(n_votes) AS n_votes"),
+            F.expr("max(n_votes) AS n_agreeing"),
+        )
+        .where(f"n_agreeing >= greatest({min_votes}, {min_share} * n_votes)")
+    )
+
+
 def nearest_aliases(
     listings: DataFrame, edition: Edition, min_length: int = 4, max_distance: int = 2
 ) -> DataFrame:

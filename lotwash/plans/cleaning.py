@@ -1,21 +1,30 @@
 """Jobs that turn free-typed brands and models into canonical ones, whole or step by step."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.functions import text
-from lotwash.functions.rules import rewrite
+from lotwash.functions.rules import Rule, rewrite
 from lotwash.listings import KEY, NAMES, TARGET
 from lotwash.operators import cleaning, rows
 from lotwash.operators.columns import apply_to_columns, drop_columns, nan_to_null
-from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_BRANDS, MODEL_RULES
+from lotwash.operators.dictionary import (
+    BRAND_ALIASES,
+    MODEL_ALIASES,
+    MODEL_BRANDS,
+    MODEL_RULES,
+    Dictionary,
+)
 from lotwash.operators.dictionary_audit import cleaning_stages
+from lotwash.operators.learning import learn_dictionary
 from lotwash.operators.lookup import with_memo
 from lotwash.plans.common import clean_train, clean_train_counts, raw_train, train_and_edition
+from lotwash.sources.json_objects import write_ruleset
 from lotwash.sources.tables import write_table
-from lotwash.workspace import scratch_folder
+from lotwash.workspace import run_together, scratch_folder
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,6 +109,31 @@ def apply_to_column(
     return apply_to_columns(chosen, columns, transformation)
 
 
+def canonicalize_categories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    columns: Sequence[str] = ("transmission", "fuel_type"),
+) -> DataFrame:
+    """Categories that nobody keeps a dictionary for, cleaned by one learned from their spellings.
+
+    Writes each dictionary as ``<column>.json``, so that it can be checked and then kept by hand.
+    """
+    listings = raw_train(spark, data_dir).select(KEY, *columns)
+    output_dir = output_dir or scratch_folder(spark, "canonicalize_categories")
+
+    def learn(column: str) -> tuple[Dictionary, list[Rule]]:
+        learned = learn_dictionary(listings, column)
+        saved = write_ruleset(learned.aliases, learned.rules, f"{output_dir}/{column}.json")
+        return Dictionary(spark, saved), learned.rules
+
+    dictionaries = run_together(spark, [partial(learn, column) for column in columns])
+    cleaned = listings
+    for column, (aliases, rules) in zip(columns, dictionaries):
+        cleaned = cleaning.canonicalize_model(cleaned, aliases, rules, column)
+    return cleaned
+
+
 def replace_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training table with only the brand made canonical, in its place."""
     train, edition = train_and_edition(spark, data_dir, BRAND_ALIASES)

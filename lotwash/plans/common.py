@@ -12,7 +12,7 @@ from lotwash.operators.dictionary import Edition
 from lotwash.operators.rows import drop_missing
 from lotwash.sources.json_objects import write_json_object
 from lotwash.sources.tables import TRAIN, read_edition, read_table, write_table
-from lotwash.workspace import checkpoint, run_together
+from lotwash.workspace import run_together
 
 
 def raw_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,6 @@ def write_tables(
 
 def write_counts(listings: DataFrame, column: str, output_dir: str) -> DataFrame:
     """Count a column's raw spellings and save them as ``<column>_counts.json``, commonest first."""
-    counts = checkpoint(count_spellings(drop_missing(listings, [column]), [column]))
+    counts = count_spellings(drop_missing(listings, [column]), [column])
     path = f"{output_dir}/{column}_counts.json"
-    write_json_object(counts, column, "n_rows", path, [F.desc("n_rows")])
-    return counts
+    return write_json_object(counts, column, "n_rows", path, [F.desc("n_rows")])

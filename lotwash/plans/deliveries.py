@@ -1,7 +1,8 @@
 """Jobs over delivered CSV files.
 
 ``data_dir`` holds the files themselves, such as ``train/delivery-00001.csv`` or ``train.csv``, or a
-``csv_lines`` table of their lines.
+``csv_lines`` table of their lines. ``header_names`` says what the files call a column, where that
+is not its own name: ``{"reg_year": "year"}``.
 """
 
 from collections.abc import Mapping
@@ -19,18 +20,19 @@ from lotwash.listings import (
     TARGET,
 )
 from lotwash.operators import profile
-from lotwash.operators.cleaning import clean_keeping_raw, count_spellings, unresolved_models
-from lotwash.operators.columns import local_frame, split_target, union_all
+from lotwash.operators.cleaning import clean, clean_keeping_raw, count_spellings, unresolved_models
+from lotwash.operators.columns import local_frame, union_all, union_labelled
 from lotwash.operators.dictionary import Edition
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.distribution import mark_outliers
-from lotwash.operators.rows import head
+from lotwash.operators.rows import head, last_per_key
 from lotwash.operators.years import YearInspection
 from lotwash.plans.common import write_counts, write_tables
 from lotwash.sources.csv_lines import read_delivery
 from lotwash.sources.csv_records import CsvRecords
 from lotwash.sources.delivery_store import DeliveryStore
 from lotwash.sources.mapping_documents import NEXT_EDITION, edition_entries, read_documents
+from lotwash.sources.tables import SAMPLE, TEST, TRAIN, entry_tables
 from lotwash.workspace import checkpoint, run_together, scratch_folder
 
 
@@ -40,6 +42,7 @@ def explore_and_clean_files(
     mapping_dir: str | None = None,
     output_dir: str | None = None,
     mapping_files: Mapping[str, str] = NEXT_EDITION,
+    header_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The whole run: from CSV and JSON files to clean training listings with their findings.
 
@@ -51,27 +54,32 @@ def explore_and_clean_files(
     mappings = read_documents(spark, mapping_dir or data_dir)
     edition = Edition.from_entries(edition_entries(mappings, mapping_files))
     output_dir = output_dir or scratch_folder(spark, "explore_and_clean_files")
-    raw = _loaded(spark, data_dir, output_dir).table("train")
+    raw = _loaded(spark, data_dir, output_dir, header_names).table("train")
     cleaned = clean_keeping_raw(raw, edition, filled_flag="brand_filled")
-    features, target = split_target(cleaned.select(raw.columns), ["line_id", KEY], TARGET)
+    spellings = count_spellings(raw)
     tables = {
-        "features": features,
-        "target": target,
+        "features": cleaned.select(raw.columns).drop(TARGET),
+        "target": raw.select("line_id", KEY, TARGET),
         "reports/columns": profile.column_counts(raw.drop("line_id")),
         "reports/statistics": lambda: profile.describe(raw, NUMBERS),
         "reports/missing": missing_before_and_after(cleaned.drop("line_id", KEY), always=TARGET),
-        "reports/unresolved_models": unresolved_models(count_spellings(cleaned)),
+        "reports/unresolved_models": lambda: unresolved_models(clean(spellings, edition)),
     }
-    marked, *_ = run_together(
+
+    def with_findings() -> DataFrame:
+        marked = mark_outliers(raw, "reg_year", finite_only=False)
+        return clean(marked, edition, filled_flag="brand_filled")
+
+    listings, *_ = run_together(
         spark,
         [
-            lambda: mark_outliers(cleaned, "reg_year", finite_only=False),
+            with_findings,
             lambda: write_tables(spark, output_dir, tables),
             lambda: write_tables(spark, f"{output_dir}/reports", YearInspection(raw).plots()),
             lambda: write_counts(raw, "model", output_dir),
         ],
     )
-    return marked.selectExpr(
+    return listings.selectExpr(
         "line_id",
         KEY,
         *NAMES,
@@ -85,19 +93,55 @@ def explore_and_clean_files(
 
 
 def ingest_listing_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    header_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load new files into the typed tables under ``loads``, and return all accepted lines.
 
     Rejected lines are quarantined with their reason. No rerun or restart loads a file twice.
     """
     output_dir = output_dir or scratch_folder(spark, "ingest_listing_files")
-    return _loaded(spark, data_dir, output_dir).accepted()
+    return _loaded(spark, data_dir, output_dir, header_names).accepted()
+
+
+def import_tables(
+    spark: SparkSession,
+    data_dir: str,
+    mapping_dir: str | None = None,
+    output_dir: str | None = None,
+    mapping_files: Mapping[str, str] = NEXT_EDITION,
+    header_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Turn CSV and JSON files into a data folder for all other jobs, and give its tables' shapes.
+
+    Those jobs need unique ids. Of lines with the same ``listing_id`` the last delivered counts, and
+    a listing without one gets an id below zero that rises in file order.
+    """
+    entries = edition_entries(read_documents(spark, mapping_dir or data_dir), mapping_files)
+    output_dir = output_dir or scratch_folder(spark, "import_tables")
+    store = _loaded(spark, data_dir, output_dir, header_names)
+
+    def listings(dataset: str) -> DataFrame:
+        lines = store.table(dataset).withColumn(KEY, F.expr(f"coalesce({KEY}, line_id - {2**62})"))
+        return last_per_key(lines, [KEY], "line_id").select(*COLUMN_TYPES)
+
+    tables = {
+        TRAIN: listings("train"),
+        TEST: listings("test").drop(TARGET),
+        SAMPLE: store.table("sample").select(KEY, TARGET),
+        **entry_tables(entries),
+    }
+    saved = write_tables(spark, output_dir, {f"{name}.parquet": t for name, t in tables.items()})
+    return union_labelled(dict(zip(tables, map(profile.shape, saved.values()))), "table_name")
 
 
-def _loaded(spark: SparkSession, data_dir: str, output_dir: str) -> DeliveryStore:
+def _loaded(
+    spark: SparkSession, data_dir: str, output_dir: str, header_names: Mapping[str, str] | None
+) -> DeliveryStore:
     store = DeliveryStore(spark, f"{output_dir}/loads", COLUMN_TYPES)
-    store.load(data_dir)
+    store.load(data_dir, header_names)
     return store
 
 

@@ -9,6 +9,7 @@ from lotwash.plans.common_sql import (
     TRAIN_COLUMNS,
     WITH_NEXT_EDITION,
     cleaned,
+    union,
 )
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
@@ -63,6 +64,28 @@ records AS (
 INGEST_LISTING_FILES = f"""WITH {_LINE_TABLES}
 SELECT line_id, dataset, {', '.join(TRAIN_COLUMNS)} FROM records WHERE outcome = 'accepted'"""
 
+IMPORT_TABLES = f"WITH {_LINE_TABLES}" + union(
+    [
+        f"""SELECT '{table}' AS table_name, {count} AS n_rows, {n_columns} AS n_columns
+            FROM records WHERE outcome = 'accepted' AND dataset = '{table.split('_')[0]}'"""
+        for table, count, n_columns in (
+            ("train_listings", "count(DISTINCT listing_id) + count(*) - count(listing_id)", 12),
+            ("test_listings", "count(DISTINCT listing_id) + count(*) - count(listing_id)", 11),
+            ("sample_submission", "count(*)", 2),
+        )
+    ]
+    + [
+        f"""SELECT '{table}', count(*), 3 FROM json_each(
+            (SELECT json_text FROM mapping_files WHERE file_name = 'next/{kind}.json'), '{part}')"""
+        for table, kind, part in (
+            ("brand_aliases", "brands", "$"),
+            ("model_aliases", "models", "$.aliases"),
+            ("model_rules", "models", "$.regex_rules"),
+            ("model_brands", "parents", "$"),
+        )
+    ]
+)
+
 CSV_SCAN = f"""WITH {_LINE_TABLES}
 SELECT file_name, line_no, {', '.join(TRAIN_COLUMNS)} FROM records WHERE outcome = 'accepted'"""
 

@@ -10,7 +10,7 @@ from lotwash.operators.learning import learn_dictionary
 from lotwash.plans.common import raw_train, train_and_edition, write_counts
 from lotwash.sources.json_objects import write_json_object, write_ruleset
 from lotwash.sources.tables import TEST, TRAIN, read_edition, read_entries, read_tables
-from lotwash.workspace import checkpoint, scratch_folder
+from lotwash.workspace import scratch_folder
 
 _ALIAS_PARTS = (BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
 
@@ -80,10 +80,9 @@ def derive_model_brands(
 ) -> DataFrame:
     """Each model's brand by majority of its listings. Writes them as ``parents.json``."""
     train, edition = train_and_edition(spark, data_dir, *_ALIAS_PARTS)
-    brands = checkpoint(suggestions.majority_brands(train, edition))
+    brands = suggestions.majority_brands(train, edition)
     output_dir = output_dir or scratch_folder(spark, "derive_model_brands")
-    write_json_object(brands, "model", "brand", f"{output_dir}/parents.json")
-    return brands
+    return write_json_object(brands, "model", "brand", f"{output_dir}/parents.json")
 
 
 def suggest_model_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +110,28 @@ def learn_alias_dictionary(
 
     Writes it as ``models.json``, which can stand in for the hand-kept document.
     """
-    learned = learn_dictionary(raw_train(spark, data_dir))
-    aliases = checkpoint(learned.aliases)
+    learned = learn_dictionary(raw_train(spark, data_dir), "model", owner="brand")
     output_dir = output_dir or scratch_folder(spark, "learn_alias_dictionary")
-    write_ruleset(aliases, [rule for rule, *_ in learned.rules], f"{output_dir}/models.json")
+    aliases = write_ruleset(learned.aliases, learned.rules, f"{output_dir}/models.json")
     rules = local_frame(
         spark,
-        [("regex_rules", r.rule_no, r.regex, r.replacement, *why) for r, *why in learned.rules],
+        [
+            ("regex_rules", rule.rule_no, rule.regex, rule.replacement, *support)
+            for rule, support in zip(learned.rules, learned.rule_support)
+        ],
         "section string, rule_no int, match_text string, result_text string,"
         " evidence string, n_rows bigint",
     )
     return rules.union(aliases.selectExpr("'aliases'", "0", "key", "label", "evidence", "n_rows"))
+
+
+def learn_brand_aliases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A brand dictionary learned from the models that each spelling comes with.
+
+    Writes it as ``brands.json``, which can stand in for the hand-kept document.
+    """
+    aliases = suggestions.brands_by_their_models(raw_train(spark, data_dir))
+    output_dir = output_dir or scratch_folder(spark, "learn_brand_aliases")
+    return write_json_object(aliases, "alias_key", "brand", f"{output_dir}/brands.json", ["brand"])

@@ -132,3 +132,17 @@ SELECT own.model_key, own.n_rows,
        first(member ORDER BY members.n_rows DESC, member) AS cluster_key, count(*) AS cluster_size
 FROM reached JOIN keys own USING (model_key) JOIN keys members ON members.model_key = member
 GROUP BY ALL"""
+
+LEARN_BRAND_ALIASES = rf"""
+WITH named AS (
+    SELECT {key('model')} AS model_key, {words('brand')} AS alias_key,
+           trim(regexp_replace(brand, '[\pZ\x09-\x0d\x1c-\x1f\x85]+', ' ', 'g'), ' ') AS spelling
+    FROM train_listings WHERE brand IS NOT NULL),
+makers AS (
+    SELECT model_key, first(spelling ORDER BY n DESC, spelling) AS maker
+    FROM (SELECT model_key, spelling, count(*) AS n FROM named GROUP BY ALL)
+    WHERE n >= 10 GROUP BY model_key)
+SELECT alias_key, first(maker ORDER BY n DESC, maker) AS brand, sum(n)::BIGINT AS n_votes,
+       max(n) AS n_agreeing
+FROM (SELECT alias_key, maker, count(*) AS n FROM named JOIN makers USING (model_key) GROUP BY ALL)
+GROUP BY alias_key HAVING n_agreeing >= 3 AND n_agreeing >= 0.8 * n_votes"""

@@ -79,8 +79,8 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose registration year lies beyond the fences of its box plot."""
-    marked = distribution.mark_outliers(raw_train(spark, data_dir), "reg_year")
-    return marked.where("side IS NOT NULL").select(KEY, "reg_year", "side")
+    outliers = distribution.outliers(raw_train(spark, data_dir), "reg_year")
+    return outliers.select(KEY, "reg_year", "side")
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +102,8 @@ def model_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings priced beyond the box-plot fences of their own brand and model."""
-    listings = clean_train(spark, data_dir).select(KEY, *NAMES, TARGET)
-    return (
-        distribution.mark_outliers(listings, TARGET, by=NAMES)
-        .where("concat(brand, model, side) IS NOT NULL")
-        .drop("side")
-    )
+    named = clean_train(spark, data_dir).dropna(subset=NAMES).select(KEY, *NAMES, TARGET)
+    return distribution.outliers(named, TARGET, by=NAMES).drop("side")
 
 
 def approx_model_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,16 +41,23 @@ class CsvRecords:
             .select("file_name", "first.dataset", names)
         )
 
-    def parse(self, column_types: Mapping[str, str]) -> DataFrame:
+    def parse(
+        self, column_types: Mapping[str, str], header_names: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Every line with its ``outcome`` and, if that is 'accepted', its typed ``record``.
 
         The other outcomes are 'header', 'empty' and the reasons for rejection, of which the first
         counts: 'no_header', 'bad_quoting', 'too_many_fields' and 'bad_number'. Columns are found by
-        exact name. One that the header or a short line lacks is null, as is a null token.
+        exact name, or by the one that ``header_names`` gives for them. A column that the header or
+        a short line lacks is null, as is a null token.
         """
+        header_names = header_names or {}
+        if unknown := set(header_names) - set(column_types):
+            raise ValueError(f"Header names are given for undeclared columns: {sorted(unknown)}.")
         positions, texts, values, faults, record = [], [], [], [], []
         for i, (name, data_type) in enumerate(column_types.items()):
-            positions.append(f"int(array_position(names, {literal(name)})) - 1 AS position_{i}")
+            heading = literal(header_names.get(name, name))
+            positions.append(f"int(array_position(names, {heading})) - 1 AS position_{i}")
             texts.append(f"{without_null_token(f'get(fields, position_{i})')} AS text_{i}")
             values.append(f"{parsed(f'text_{i}', data_type)} AS value_{i}")
             faults.append(f"(text_{i} IS NOT NULL AND value_{i} IS NULL)")

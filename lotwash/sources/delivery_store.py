@@ -24,14 +24,17 @@ class DeliveryStore:
         self._column_types = column_types
         self._loads = Versions(spark, path)
 
-    def load(self, data_dir: str) -> None:
-        """Take in the files of ``data_dir`` that no earlier load has."""
+    def load(self, data_dir: str, header_names: Mapping[str, str] | None = None) -> None:
+        """Take in the files of ``data_dir`` that no earlier load has.
+
+        ``header_names`` says what the files call a column, where that is not its own name.
+        """
         is_first = not self._loads.finished()
         lines = read_delivery(self._spark, data_dir, None if is_first else self._stored())
         is_data = "line_no != 1 AND line_text != ''"
         if not is_first and lines.where(is_data).isEmpty():
             return
-        rows = CsvRecords(lines).parse(self._column_types).where(is_data)
+        rows = CsvRecords(lines).parse(self._column_types, header_names).where(is_data)
         self._loads.write(
             rows.selectExpr(
                 "if(outcome = 'accepted', 'accepted', 'quarantined') AS status",

@@ -8,7 +8,6 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _COPY_BUFFER_BYTES = 1024 * 1024
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
@@ -45,18 +44,21 @@ class Folder:
         address = "regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', '')"
         return f"substring(url_decode(replace({address}, '+', '%2B')), {len(self._prefix) + 1})"
 
+    def exists(self) -> bool:
+        """Whether there is a folder, not a file, at this path."""
+        return self._system.isDirectory(self._path_class(self.path))
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder ``name`` exists."""
         return self._system.exists(self._file(name))
 
-    def glob(self, pattern: str, non_empty: bool = False) -> list[str]:
+    def glob(self, pattern: str) -> list[str]:
         """The sorted names that match ``pattern``, which may reach into subfolders."""
         everything = self._path_class(f"{glob_escaped(self.path)}/{pattern}")
         depth = pattern.count("/") + 1
         return sorted(
             "/".join(status.getPath().toString().split("/")[-depth:])
             for status in self._system.globStatus(everything) or []
-            if not non_empty or status.getLen() > 0
         )
 
     def write_text(self, name: str, text: str) -> None:
@@ -68,16 +70,8 @@ class Folder:
             stream.close()
 
     def concatenate(self, parts: Sequence[str], name: str) -> None:
-        """Create ``name`` from the non-empty files ``parts``, which may be used up.
-
-        HDFS relinks their blocks without moving data; elsewhere the bytes are streamed across.
-        """
-        target = self._file(name)
-        if self._system.hasPathCapability(target, _CONCAT_CAPABILITY):
-            self._system.create(target, False).close()
-            self._system.concat(target, self._array(self._path_class, map(self._file, parts)))
-            return
-        stream = self._system.create(target, False)
+        """Create ``name`` from the files ``parts``, streaming their bytes through a buffer."""
+        stream = self._system.create(self._file(name), False)
         try:
             for part in parts:
                 source = self._system.open(self._file(part))
@@ -94,7 +88,8 @@ class Folder:
         files = self._hadoop("fs.FileContext").getFileContext(
             self._system.getUri(), self._configuration
         )
-        overwrite = self._array(option, [option.OVERWRITE])
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
         files.rename(self._file(name), self._path_class(destination), overwrite)
 
     @cached_property
@@ -113,12 +108,6 @@ class Folder:
     def _hadoop(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
-    def _array(self, java_class, items):
-        items = list(items)
-        array = self._gateway.new_array(java_class, len(items))
-        array[:] = items
-        return array
-
 
 class StagingFolder(Folder):
     """A new hidden folder beside ``destination`` that exists for the length of a ``with`` block."""

@@ -5,9 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from lotwash.functions.names import quoted
+from lotwash.functions.names import literal, quoted
 from lotwash.functions.rules import Rule
-from lotwash.sources.files import StagingFolder
+from lotwash.sources.files import Folder, StagingFolder
+from lotwash.workspace import measure
+
+# One file has one writer, so a larger object is left in the pieces that the executors wrote.
+MAX_FILE_BYTES = 1 << 30
+
+# The names of the first and the last piece, which sort before and after Spark's "part-" files.
+_FIRST, _LAST = "begin", "the-end"
 
 
 def write_json_object(
@@ -16,34 +23,43 @@ def write_json_object(
     value: str,
     path: str,
     order: Sequence[Column | str] = (),
-    before: str = "",
-    after: str = "",
-) -> None:
-    """Replace the file ``path`` by an object from the unique, non-null ``key`` to ``value``.
-
-    Members follow ``order`` and then the key. Executors sort, render and write them in parallel,
-    and the finished pieces are joined as bytes, so the object is never held in memory. Readers see
-    the old file or the whole new one. ``before`` and ``after`` embed it in a larger document.
+    around: tuple[str, str] = ("", ""),
+) -> DataFrame:
+    """Replace ``path`` by an object from the unique, non-null text ``key`` to ``value``.
+
+    Members follow ``order`` and then the key; the two texts ``around`` embed the object in a larger
+    document. Executors sort, render and write the members in parallel. Up to ``MAX_FILE_BYTES``,
+    their pieces are then joined into one file, and readers see the old file or the whole new one.
+    Beyond that, ``path`` becomes and stays a folder whose files, in name order, are the document.
+
+    Returns the saved rows, which need not be computed again.
     """
-    members = (
-        frame.orderBy(*order, quoted(key))
-        .selectExpr(
-            "if(monotonically_increasing_id() = 0, ' ', ',') AS separator",
-            f"to_json(map({quoted(key)}, {quoted(value)})) AS member",
-        )
-        .selectExpr("concat(separator, substring(member, 2, length(member) - 2))")
-    )
-    with StagingFolder(frame.sparkSession, path) as staging:
-        members.write.text(staging.path, compression="none")
-        staging.write_text("opening", before + "{\n")
-        staging.write_text("closing", "}" + after + "\n")
-        pieces = ["opening", *staging.glob("part-*", non_empty=True), "closing"]
-        staging.concatenate(pieces, "whole")
-        staging.publish("whole", path)
-
-
-def write_ruleset(aliases: DataFrame, rules: Sequence[Rule], path: str) -> None:
-    """Save ``key`` and ``label`` of ``aliases`` and the ``rules`` as a 'models' document."""
+    spark = frame.sparkSession
+    rows = measure(frame)
+    ordered = rows.frame.orderBy(*order, quoted(key))
+    first_key = ordered.first()[key] if rows.n_rows else ""
+    members = ordered.selectExpr(
+        f"if({quoted(key)} = {literal(first_key)}, ' ', ',') AS separator",
+        f"to_json(map({quoted(key)}, {quoted(value)})) AS member",
+    ).selectExpr("concat(separator, substring(member, 2, length(member) - 2))")
+
+    def write_pieces(folder: Folder) -> None:
+        members.write.mode("overwrite").text(folder.path, compression="none")
+        folder.write_text(_FIRST, around[0] + "{\n")
+        folder.write_text(_LAST, "}" + around[1] + "\n")
+
+    if rows.n_bytes > MAX_FILE_BYTES or Folder(spark, path).exists():
+        write_pieces(Folder(spark, path))
+    else:
+        with StagingFolder(spark, path) as staging:
+            write_pieces(staging)
+            staging.concatenate([_FIRST, *staging.glob("part-*"), _LAST], "whole")
+            staging.publish("whole", path)
+    return rows.frame
+
+
+def write_ruleset(aliases: DataFrame, rules: Sequence[Rule], path: str) -> DataFrame:
+    """Save ``key`` and ``label`` of ``aliases`` with the ``rules``; return the saved aliases."""
     listed = json.dumps([{"pattern": r.regex, "replace": r.replacement} for r in rules], indent=1)
-    before = f'{{"regex_rules": {listed},\n"aliases": '
-    write_json_object(aliases, "key", "label", path, ["label"], before=before, after="}")
+    around = (f'{{"regex_rules": {listed},\n"aliases": ', "}")
+    return write_json_object(aliases, "key", "label", path, ["label"], around)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotwash.functions.names import all_quoted, name_list
+from lotwash.functions.names import all_quoted
 from lotwash.operators.columns import union_all
 from lotwash.operators.lookup import join_with_nulls
+from lotwash.operators.rows import last_per_key
 from lotwash.sources.versions import Version, Versions
 
 _REMOVED = "_removed"
@@ -80,11 +81,9 @@ class KeyedTable:
         base, later = batches[0], batches[1:]
         if not later:
             return base
-        changes = later[0] if len(later) == 1 else self._last_per_key(later)
+        changes = later[0]
+        if len(later) > 1:
+            numbered = [rows.withColumn("_batch", F.lit(i)) for i, rows in enumerate(later)]
+            changes = last_per_key(union_all(numbered), self._key, "_batch").drop("_batch")
         changed_keys = changes.select(*all_quoted(self._key))
         return join_with_nulls(base, changed_keys, self._key, "anti").unionByName(changes)
-
-    def _last_per_key(self, batches: Sequence[DataFrame]) -> DataFrame:
-        numbered = union_all(rows.withColumn("_batch", F.lit(i)) for i, rows in enumerate(batches))
-        last = F.expr(f"max_by(struct({name_list(self._schema.names)}), _batch) AS _last")
-        return numbered.groupBy(*all_quoted(self._key)).agg(last).select("_last.*")

@@ -61,6 +61,16 @@ def read_entries(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     return union_all(entries(name) for name in parts or EDITION_PARTS)
 
 
+def entry_tables(entries: DataFrame) -> dict[str, DataFrame]:
+    """The reverse of ``read_entries``: the four dictionary tables by name."""
+    return {
+        name: entries.where(f"dictionary_name = '{name}'")
+        .select("entry_no", "key", "label")
+        .toDF(*columns)
+        for name, columns in _ENTRY_COLUMNS.items()
+    }
+
+
 def read_edition(spark: SparkSession, data_dir: str, *parts: str) -> Edition:
     """The dictionaries and rules in force, or only the named ``parts`` of them."""
     return Edition.from_entries(read_entries(spark, data_dir, *parts))

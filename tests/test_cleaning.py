@@ -10,7 +10,7 @@ from lotwash.functions.rules import MAX_NESTED_RULES, InvalidRule
 from lotwash.operators.cleaning import clean, map_column
 from lotwash.operators.columns import apply_to_columns, drop_columns, local_frame
 from lotwash.operators.dictionary import Dictionary
-from lotwash.plans import cleaning, dictionaries, preparation, screening
+from lotwash.plans import cleaning, dictionaries, distributions, preparation, screening
 from lotwash.plans.common import clean_train
 from lotwash.sources.tables import read_edition
 from tests import samples
@@ -60,6 +60,7 @@ def test_listings_are_scanned_once_and_never_shuffled(spark, small_dir):
 def test_filters_and_projections_reach_the_scan(spark, small_dir):
     future = screening.future_year_listings(spark, small_dir)
     assert "GreaterThan(reg_year,2020.0)" in plan_of(future)
+    assert "Or(LessThan(reg_year" in plan_of(distributions.iqr_outliers(spark, small_dir))
     counts = cleaning.brand_counts_after_cleaning(spark, small_dir)
     assert "ReadSchema: struct<brand:string,model:string>" in plan_of(counts)
 

@@ -1,12 +1,13 @@
 """Reading and writing JSON dictionaries, against Python's parser. The broken texts are made up."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotwash.operators.columns import local_frame
 from lotwash.plans import dictionaries, editions
+from lotwash.sources import json_objects
 from lotwash.sources.files import Folder
 from lotwash.sources.json_objects import write_json_object
 from tests import samples
@@ -110,12 +111,12 @@ def test_saved_counts_replace_the_old_file(spark, tmp_path, as_if_large, request
     assert [path for path in tmp_path.iterdir() if path.suffix != ".crc"] == [target]
 
 
-def test_a_failed_export_leaves_the_old_file(spark, tmp_path):
+def test_a_failed_export_leaves_the_old_file(spark, tmp_path, monkeypatch):
     target = tmp_path / "counts.json"
     target.write_text("{}")
-    failing = spark.range(1).select(F.lit("k").alias("key"), F.raise_error("stopped").alias("n"))
-    with pytest.raises(Exception, match="stopped"):
-        write_json_object(failing, "key", "n", str(target))
+    monkeypatch.setattr(Folder, "concatenate", Mock(side_effect=OSError("storage is away")))
+    with pytest.raises(OSError):
+        write_json_object(spark.range(1).selectExpr("'k' AS key", "id"), "key", "id", str(target))
     assert list(tmp_path.iterdir()) == [target] and target.read_text() == "{}"
 
 
@@ -127,13 +128,14 @@ def test_a_replaced_file_can_be_read_by_spark(spark, tmp_path):
     assert_same_rows(editions.dictionary_scan(spark, str(tmp_path)), expected)
 
 
-def test_pieces_are_joined_by_a_file_system_that_can(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    folder._system = folder._system.getRawFileSystem()
-    for name in "ab":
-        folder.write_text(name, name * 2)
-    folder.concatenate(["b", "a"], "whole")
-    assert (tmp_path / "whole").read_text() == "bbaa"
+def test_a_huge_object_is_left_in_ordered_pieces(spark, tmp_path, as_if_large, monkeypatch):
+    target = tmp_path / "numbers.json"
+    for n_members, limit in [(100, 10), (2, 10_000)]:
+        monkeypatch.setattr(json_objects, "MAX_FILE_BYTES", limit)
+        numbers = spark.range(n_members).selectExpr("string(id) AS key", "id")
+        write_json_object(numbers, "key", "id", str(target), ["id"])
+        text = "".join(piece.read_text() for piece in sorted(target.glob("[a-z]*")))
+        assert json.loads(text, object_pairs_hook=list) == [(str(i), i) for i in range(n_members)]
 
 
 def test_derived_brands_are_saved_as_a_flat_dictionary(spark, awkward_dir, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from lotwash import cli, workspace
 from lotwash.catalog import JOBS
+from tests import samples
 
 
 def test_a_job_runs_with_its_own_options(spark, awkward_dir, tmp_path, monkeypatch, capsys):
@@ -18,6 +19,26 @@ def test_a_job_runs_with_its_own_options(spark, awkward_dir, tmp_path, monkeypat
     assert "sample_submission" in capsys.readouterr().out
 
 
+def test_files_with_other_names_become_a_data_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    files = {
+        "train.csv": "Make,model,year\nrvo,Come,2019\n,COMET,2021\nzzz,?,\n",
+        "makes.json": '{"rvo": "Arvo"}',
+        "types.json": '{"aliases": {"come": "Comet", "comet": "Comet"}}',
+        "owners.json": '{"Comet": "Arvo"}',
+    }
+    folder, data_dir = samples.write_files(tmp_path / "in", files), str(tmp_path / "tables")
+    names = "--header-names brand=Make reg_year=year"
+    documents = "--mapping-files brands=makes.json models=types.json parents=owners.json"
+    cli.main(["import_tables", folder, "--output-dir", data_dir, *f"{names} {documents}".split()])
+    cleaned = JOBS["clean_listings"](spark, data_dir).orderBy("listing_id")
+    assert cleaned.select("brand", "model", "reg_year").collect() == [
+        ("Arvo", "Comet", 2019),
+        ("Arvo", "Comet", 2021),
+        (None, None, None),
+    ]
+
+
 def test_every_job_is_explained():
     usage = cli.build_parser().format_help()
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
