@@ -87,11 +87,11 @@ def rewrite(text: Column, rules: Sequence[Rule], skipped_rule_no: Column | None
         return reduce(lambda text, step: apply(text, *step), steps, text)
 
     steps = [(rule.rule_no, rule.java_regex, rule.java_replacement) for rule in rules]
-    if not steps:
-        return text
+    if len(steps) <= 1:
+        return apply_all(text)
     if len(steps) <= MAX_NESTED_RULES:
         # Inside a lambda the rules stay out of the stage's generated method. Inlined, they push it
-        # past the size that the JVM still compiles, and every row takes ten times as long.
+        # past the size that the JVM still compiles, and every row takes several times as long.
         return F.transform(F.array(text), apply_all)[0]
     table = F.arrays_zip(*(F.lit(list(values)) for values in zip(*steps)))
     return F.aggregate(table, text, lambda text, step: apply(text, step["0"], step["1"], step["2"]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotwash.functions.names import all_quoted, quoted
 from lotwash.functions.rules import Rule, rewrite, rewrite_text
 from lotwash.functions.text import KEY_CHARACTERS, normalize_key, normalize_words
-from lotwash.operators.columns import nan_to_null, require_columns
+from lotwash.operators.columns import present, require_columns
 from lotwash.operators.dictionary import Dictionary, Edition
 from lotwash.operators.lookup import lookup
 
@@ -106,9 +106,21 @@ def clean(
     The order matters: an unknown brand first becomes null and is then filled from the clean model.
     Rows and column order stay as they are. Works on batch and streaming frames.
     """
-    frame = canonicalize_brand(nan_to_null(frame), edition.brands, brand)
-    frame = canonicalize_model(frame, edition.models, edition.rules, model)
-    return fill_from_lookup(frame, brand, model, edition.parents, filled_flag)
+    require_columns(frame, [brand, model])
+    keyed = frame.select(
+        "*",
+        brand_key(brand, edition.brands).alias("_brand_key"),
+        model_key(model, edition.models, edition.rules).alias("_model_key"),
+    )
+    brands = edition.brands.named("_brand_key", "_stated")
+    labels = edition.models.rewritten(edition.rules)
+    models = labels.chained(edition.parents, "_model_key", "_model", "_parent")
+    outputs = {column.name: present(column) for column in frame.schema}
+    outputs |= {brand: "coalesce(_stated, _parent)", model: "_model"}
+    if filled_flag:
+        outputs[filled_flag] = "_stated IS NULL AND _parent IS NOT NULL"
+    found = lookup(lookup(keyed, brands, ["_brand_key"]), models, ["_model_key"])
+    return _projected(found, outputs)
 
 
 def clean_keeping_raw(
@@ -136,8 +148,9 @@ def _looked_up(
     frame: DataFrame, key: Column, dictionary: Dictionary, outputs: dict[str, str]
 ) -> DataFrame:
     """``frame`` with columns replaced or added by SQL that can read the ``_label`` of ``key``."""
-    labels = dictionary.named("_key", "_label")
-    columns = {name: quoted(name) for name in frame.columns} | outputs
-    return lookup(frame.withColumn("_key", key), labels, ["_key"]).selectExpr(
-        *(f"{sql} AS {quoted(name)}" for name, sql in columns.items())
-    )
+    found = lookup(frame.withColumn("_key", key), dictionary.named("_key", "_label"), ["_key"])
+    return _projected(found, {name: quoted(name) for name in frame.columns} | outputs)
+
+
+def _projected(frame: DataFrame, outputs: dict[str, str]) -> DataFrame:
+    return frame.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in outputs.items()))

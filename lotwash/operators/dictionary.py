@@ -5,7 +5,7 @@ Whether they come from tables or from JSON documents, they travel as *entries*,
 as the key and its replacement as the label.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.functions.rules import Rule, rewrite, rewrite_text
+from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, measure
 
 BRAND_ALIASES = "brand_aliases"
@@ -56,9 +57,7 @@ class Dictionary:
         """The columns ``key`` and ``label``, with their measured size."""
         if isinstance(self._labels, DataFrame):
             return measure(self._labels.select("key", "label"))
-        columns = {"key": self._labels.keys(), "label": self._labels.values()}
-        held = pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
-        return Measured(self._spark.createDataFrame(held), held.num_rows, held.nbytes)
+        return self._held_table(key=self._labels.keys(), label=self._labels.values())
 
     def rewritten(self, rules: Sequence[Rule]) -> "Dictionary":
         """The dictionary with ``rules`` applied to every label."""
@@ -72,6 +71,19 @@ class Dictionary:
         """The table under other column names, ready for a lookup."""
         return self.table.viewed(self.table.frame.toDF(key, label))
 
+    def chained(self, other: "Dictionary", key: str, label: str, next_label: str) -> Measured:
+        """As ``named``, with what ``other`` gives for each label, so one lookup serves for two."""
+        if isinstance(self._labels, DataFrame) or isinstance(other._labels, DataFrame):
+            entries = self.named(key, label).frame
+            return measure(lookup(entries, other.named(label, next_label), [label]))
+        labels = self._labels.values()
+        followed = [other._labels.get(text) for text in labels]
+        return self._held_table(**{key: self._labels.keys(), label: labels, next_label: followed})
+
+    def _held_table(self, **columns: Iterable[str | None]) -> Measured:
+        held = pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
+        return Measured(self._spark.createDataFrame(held), held.num_rows, held.nbytes)
+
 
 @dataclass(frozen=True)
 class Edition:

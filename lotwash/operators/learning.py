@@ -164,8 +164,9 @@ def _with_extra_words(keys: DataFrame, bases: DataFrame) -> DataFrame:
 
 
 def _mistyped(keys: DataFrame, bases: DataFrame) -> DataFrame:
-    marks = "filter({}, word -> length(word) <= 3)".format
-    is_likely = f"edit_distance = 1 AND {marks('words')} = {marks('base_words')}"
+    """A typo is unlikely if it is double, adds a word or touches a short mark such as "+"."""
+    keeps_marks = "forall(base_words, word -> length(word) > 3 OR array_contains(words, word))"
+    is_likely = f"edit_distance = 1 AND size(words) <= size(base_words) AND {keeps_marks}"
     return (
         within_distance(keys, "key", bases.where("length(base) >= 5"), "base", 2)
         .where("edit_distance = 1 OR (edit_distance = 2 AND length(base) >= 7)")

@@ -88,14 +88,12 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand before and after the fill from the model, and where it came from."""
     train, edition = train_and_edition(spark, data_dir)
-    names = train.select(KEY, *NAMES)
-    return cleaning.clean(names, edition, filled_flag="filled").selectExpr(
-        KEY,
-        "model",
-        "if(filled, NULL, brand) AS brand_before",
-        "brand",
-        "if(filled, 'model', if(brand IS NULL, 'none', 'stated')) AS brand_source",
-    )
+    names = cleaning.canonicalize_brand(train.select(KEY, *NAMES), edition.brands)
+    names = cleaning.canonicalize_model(names, edition.models, edition.rules)
+    names = names.selectExpr(KEY, "model", "brand AS brand_before", "brand")
+    source = "if(filled, 'model', if(brand IS NULL, 'none', 'stated')) AS brand_source"
+    filled = cleaning.fill_from_lookup(names, "brand", "model", edition.parents, "filled")
+    return filled.selectExpr(*names.columns, source)
 
 
 def apply_to_column(

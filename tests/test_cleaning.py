@@ -1,6 +1,9 @@
 """Cleaning, case by case, and the shape of its plan."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 
 import pandas as pd
 import pytest
@@ -53,10 +56,19 @@ def test_a_python_mapping_serves_as_dictionary(spark):
 def test_listings_are_scanned_once_and_never_shuffled(spark, small_dir):
     plan = plan_of(clean_train(spark, small_dir))
     assert plan.count("FileScan") == 1
-    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 2
     assert " Exchange" not in plan and "Python" not in plan
 
 
+def test_the_cleaning_stage_leaves_room_below_the_limit_of_the_jvm(spark, small_dir, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    with redirect_stdout(io.StringIO()) as generated:
+        clean_train(spark, small_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue())
+    # Methods of more than 8,000 bytes are never compiled, and later steps join the same stage.
+    assert 0 < max(map(int, sizes)) < 5000
+
+
 def test_filters_and_projections_reach_the_scan(spark, small_dir):
     future = screening.future_year_listings(spark, small_dir)
     assert "GreaterThan(reg_year,2020.0)" in plan_of(future)
