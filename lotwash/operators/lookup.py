@@ -14,7 +14,7 @@ HOT_KEY_ROWS = 100_000
 # At most this many are. Any key beyond them holds less than a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
 
-# The number of common values whose results ``with_memo`` works out ahead.
+# The most values whose results ``with_memo`` works out ahead.
 MEMO_ENTRIES = 20_000
 
 
@@ -56,13 +56,9 @@ def with_memo(frame: DataFrame, column: str, outputs: Mapping[str, Column]) -> D
 
     The commonest values are worked out once and looked up; all others are worked out in place.
     """
-    common = (
-        frame.groupBy(quoted(column))
-        .agg(F.expr("count(*) AS _uses"))
-        .where("_uses > 1")
-        .orderBy(F.desc("_uses"))
-        .limit(MEMO_ENTRIES)
-    )
+    counts = frame.groupBy(quoted(column)).agg(F.expr("count(*) AS _uses"))
+    repeated = measure(counts.where("_uses > 1"), uses="coalesce(sum(_uses), 0)")
+    common = repeated.frame.where(f"_uses * {MEMO_ENTRIES} >= {repeated.metrics['uses']}")
     results = F.struct(*(output.alias(name) for name, output in outputs.items()))
     looked_up = lookup(frame, common.select(quoted(column), results.alias("_memo")), [column])
     return looked_up.withColumn("_memo", F.coalesce("_memo", results)).select(

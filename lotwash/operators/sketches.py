@@ -1,18 +1,33 @@
-"""Approximate profiles from mergeable sketches: one scan, and only the sketches are shuffled."""
+"""Approximate profiles from mergeable sketches: one scan, and only the sketches are shuffled.
+
+Every task yields a sketch, so a huge table yields too many for one reducer. They are merged in two
+steps instead: within each of a fixed number of lanes, and then across the lanes.
+"""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted, literal
-from lotwash.operators.columns import present, require_columns, union_labelled
+from lotwash.operators.columns import (
+    column_names,
+    present,
+    require_columns,
+    union_all,
+    union_labelled,
+)
+
+MERGE_LANES = 1024
 
 # 2^14 HyperLogLog registers give a standard error below 1%.
 _HLL_LOG_REGISTERS = 14
 
-# A frequent-items sketch of m counters overestimates by at most 3.5 / m of the rows.
+# A KLL sketch of size k is off by under 3 / k of the ranks in 99% of cases; 10 / k is all but sure.
+_KLL_ERROR = 10
+
+# A frequent-items sketch of m counters is off by at most 3.5 / m of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
@@ -25,31 +40,29 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per group and column: exact ``n_present`` and extremes, and the named quantiles.
 
-    Each quantile is a value whose rank is off by at most ``rank_error`` of the values.
+    Each quantile is one of the values, and its rank is off by at most ``rank_error`` of them.
     """
-    require_columns(frame, [*by, *columns])
-    accuracy = math.ceil(2 / rank_error)
-    wanted = ", ".join(f"{share}D" for share in shares.values())
+    size = math.ceil(_KLL_ERROR / rank_error)
 
-    def report(name: str) -> str:
-        value = f"double({present(frame.schema[name])})"
+    def aggregates(value: str) -> str:
         return (
-            f"struct({literal(name)} AS column_name, count({value}) AS n_present,"
-            f" min({value}) AS min_value, max({value}) AS max_value,"
-            f" percentile_approx({value}, array({wanted}), {accuracy}) AS estimates)"
+            f"double(min({value})) AS lowest, double(max({value})) AS highest,"
+            f" kll_sketch_agg_double(double({value}), {size}) AS sketch"
         )
 
+    wanted = f"array({', '.join(f'{share}D' for share in shares.values())})"
+    estimates = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {size}), {wanted})"
     return (
-        frame.groupBy(*all_quoted(by))
-        .agg(F.expr(f"array({', '.join(map(report, columns))}) AS reports"))
-        .selectExpr(*all_quoted(by), "inline(reports)")
-        .selectExpr(
-            *all_quoted(by),
-            "column_name",
-            "n_present",
-            "min_value",
-            *(f"estimates[{i}] AS {name}" for i, name in enumerate(shares)),
-            "max_value",
+        _lane_sketches(frame, columns, aggregates, by)
+        .groupBy(*all_quoted(by), "column_name")
+        .agg(
+            F.expr("sum(n_present) AS n_present"),
+            F.expr("min(lowest) AS min_value"),
+            *(
+                F.expr(f"if(sum(n_present) > 0, {estimates}[{i}], NULL) AS {name}")
+                for i, name in enumerate(shares)
+            ),
+            F.expr("max(highest) AS max_value"),
         )
     )
 
@@ -62,17 +75,12 @@ def approx_distinct_counts(datasets: Mapping[str, DataFrame], together: str) ->
     frames = list(datasets.values())
     shared = [name for name in frames[0].columns if all(name in f.columns for f in frames)]
 
-    def sketches(frame: DataFrame) -> DataFrame:
-        values = {name: present(frame.schema[name]) for name in shared}
-        reports = ", ".join(
-            f"struct({literal(name)} AS column_name, count({value}) AS n_present,"
-            f" hll_sketch_agg(xxhash64({value}), {_HLL_LOG_REGISTERS}) AS sketch)"
-            for name, value in values.items()
-        )
-        return frame.selectExpr(f"array({reports}) AS reports").selectExpr("inline(reports)")
+    def aggregates(value: str) -> str:
+        return f"hll_sketch_agg(xxhash64({value}), {_HLL_LOG_REGISTERS}) AS sketch"
 
+    sketches = {name: _lane_sketches(frame, shared, aggregates) for name, frame in datasets.items()}
     return (
-        union_labelled({name: sketches(frame) for name, frame in datasets.items()}, "source")
+        union_labelled(sketches, "source")
         .withColumn("dataset", F.expr(f"explode(array(source, {literal(together)}))"))
         .groupBy("dataset", "column_name")
         .agg(
@@ -85,25 +93,61 @@ def approx_distinct_counts(datasets: Mapping[str, DataFrame], together: str) ->
 def frequent_values(
     frame: DataFrame, columns: Sequence[str], min_share: float, share_error: float
 ) -> DataFrame:
-    """Every ``spelling`` with at least ``min_share`` of a text column's present values.
+    """Every ``spelling`` with at least ``min_share`` of a column's present values.
 
-    ``n_estimated`` is never too low, and too high by at most ``share_error`` of those values,
-    in whatever order the rows come.
+    None is listed whose share is more than ``share_error`` lower, and ``n_estimated`` is off by at
+    most half of that, in whatever order the rows come.
     """
-    require_columns(frame, columns)
     if not 0 < share_error < min_share:
         raise ValueError("share_error must lie between 0 and min_share.")
     most_that_qualify = math.ceil(1 / (min_share - share_error))
-    counters = max(most_that_qualify, math.ceil(_FREQUENT_ITEMS_ERROR / share_error))
+    counters = max(most_that_qualify, math.ceil(2 * _FREQUENT_ITEMS_ERROR / share_error))
+
+    def aggregates(value: str) -> str:
+        return (
+            f"approx_top_k_accumulate(string({value}), {counters})"
+            f" FILTER (WHERE {value} IS NOT NULL) AS sketch"
+        )
+
+    merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        frame.unpivot([], all_quoted(columns), "column_name", "spelling")
-        .where("spelling IS NOT NULL")
+        _lane_sketches(frame, columns, aggregates)
+        .where("n_present > 0")
         .groupBy("column_name")
         .agg(
-            F.expr("count(*) AS total"),
-            F.expr(f"approx_top_k(spelling, {most_that_qualify}, {counters}) AS leaders"),
+            F.expr("sum(n_present) AS total"),
+            F.expr(f"approx_top_k_estimate({merged}, {most_that_qualify}) AS leaders"),
         )
         .selectExpr("column_name", "total", "inline(leaders) AS (spelling, n_estimated)")
-        .where(f"n_estimated >= {min_share}BD * total")
+        .where(f"n_estimated >= {min_share - share_error / 2}D * total")
         .drop("total")
     )
+
+
+def _lane_sketches(
+    frame: DataFrame,
+    columns: Sequence[str],
+    aggregates: Callable[[str], str],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Per group, lane and ``column_name``: ``n_present`` and the SQL ``aggregates`` of its values.
+
+    Without groups, each column also gets a row without a sketch, in case the table is empty.
+    """
+    require_columns(frame, [*by, *columns])
+    values = {name: present(frame.schema[name]) for name in columns}
+    reports = ", ".join(
+        f"struct({literal(name)} AS column_name, count({value}) AS n_present, {aggregates(value)})"
+        for name, value in values.items()
+    )
+    sketches = (
+        frame.select(*all_quoted([*by, *columns]))
+        .selectExpr("*", f"spark_partition_id() % {MERGE_LANES} AS _lane")
+        .groupBy(*all_quoted(by), "_lane")
+        .agg(F.expr(f"array({reports}) AS reports"))
+        .selectExpr(*all_quoted(by), "inline(reports)")
+    )
+    if by:
+        return sketches
+    placeholders = column_names(frame.sparkSession, columns).selectExpr("*", "0L AS n_present")
+    return union_all([sketches, placeholders])

@@ -109,7 +109,8 @@ def profile_any_table(
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every numeric training column to within 0.1% of the ranks, in one scan."""
-    return sketches.approx_quantiles(raw_train(spark, data_dir), NUMBERS, QUARTILES, 0.001)
+    report = sketches.approx_quantiles(raw_train(spark, data_dir), NUMBERS, QUARTILES, 0.001)
+    return report.orderBy(F.array_position(F.lit(NUMBERS), F.col("column_name")))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

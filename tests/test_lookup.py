@@ -49,7 +49,7 @@ def test_a_small_table_is_broadcast_whatever_the_planner_guesses(sides, settings
 
 
 def test_values_outside_the_memo_are_worked_out_in_place(sides, monkeypatch):
-    monkeypatch.setattr(lookups, "MEMO_ENTRIES", 2)
+    monkeypatch.setattr(lookups, "MEMO_ENTRIES", 4)
     outputs = {"loud": F.nullif(F.upper("key"), F.lit("HOT"))}
     expected = [(key, i, None if key in ("hot", None) else key.upper()) for key, i in ROWS]
     assert_same_rows(with_memo(sides[0], "key", outputs), expected)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from lotwash.listings import NUMBERS
-from lotwash.operators.sketches import frequent_values
+from lotwash.operators.sketches import approx_quantiles, frequent_values
 from lotwash.plans import distributions, profiling
 from lotwash.plans.common import clean_train
 
@@ -40,6 +40,12 @@ def test_quartiles(spark, data_dir):
             assert_rank(values, estimate, share, 0.001)
 
 
+def test_quantiles_of_many_sorted_values_in_many_tasks(spark):
+    values = spark.range(2_000_000, numPartitions=20)
+    (row,) = approx_quantiles(values, ["id"], {"low": 0.01, "median": 0.5}, 0.001).collect()
+    assert (row.low, row.median) == pytest.approx((20_000, 1_000_000), abs=2000)
+
+
 def test_distinct_counts(spark, data_dir):
     tables = {"train": table(data_dir), "test": table(data_dir, "test_listings")}
     tables["both"] = pd.concat(tables.values(), join="inner")
