@@ -69,16 +69,21 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def clean_keeping_raw(listings: DataFrame, edition: Edition) -> DataFrame:
+    """Clean listings that keep the names as typed, in ``raw_brand`` and ``raw_model``."""
+    return clean(listings.selectExpr("*", "brand AS raw_brand", "model AS raw_model"), edition)
+
+
 def recleaned_rows(stored: DataFrame, edition: Edition) -> DataFrame:
     """The rows of ``clean_keeping_raw`` to which ``edition`` gives another brand or model.
 
-    They come with the new names in place, and with ``old_brand`` and ``old_model``.
+    They come with the new names in place, and with ``old_brand`` and ``old_model``. Only the
+    distinct spellings are cleaned anew; those that change then pick their rows.
     """
-    raw = stored.withColumnsRenamed({"brand": "old_brand", "model": "old_model"}).selectExpr(
-        "*", "raw_brand AS brand", "raw_model AS model"
-    )
-    return (
-        clean(raw, edition)
-        .where("NOT (brand <=> old_brand AND model <=> old_model)")
-        .select(*stored.columns, "old_brand", "old_model")
-    )
+    rows = stored.withColumnsRenamed({"brand": "old_brand", "model": "old_model"})
+    names = ["raw_brand", "raw_model", "old_brand", "old_model"]
+    spellings = rows.select(names).distinct()
+    typed = spellings.selectExpr("*", "raw_brand AS brand", "raw_model AS model")
+    changed = clean(typed, edition).where("NOT (brand <=> old_brand AND model <=> old_model)")
+    picked = lookup(rows, changed, names, how="inner", null_matches=True)
+    return picked.select(*stored.columns, "old_brand", "old_model")

@@ -123,14 +123,6 @@ def clean(
     return _projected(found, outputs)
 
 
-def clean_keeping_raw(
-    frame: DataFrame, edition: Edition, filled_flag: str | None = None
-) -> DataFrame:
-    """As ``clean``, keeping the names as typed in ``raw_brand`` and ``raw_model``."""
-    with_raw = frame.selectExpr("*", "brand AS raw_brand", "model AS raw_model")
-    return clean(with_raw, edition, filled_flag=filled_flag)
-
-
 def unresolved_models(counts: DataFrame) -> DataFrame:
     """Of clean names with ``n_rows``: the models, null included, that still lack a brand."""
     return counts.where("brand IS NULL").groupBy("model").agg(F.expr("sum(n_rows) AS n_rows"))
@@ -144,6 +136,15 @@ def count_spellings(frame: DataFrame, columns: Sequence[str] = ("brand", "model"
     return frame.groupBy(*all_quoted(columns)).agg(F.expr("count(*) AS n_rows"))
 
 
+def count_gaps(frame: DataFrame, names: Sequence[str] = ("brand", "model")) -> DataFrame:
+    """As ``count_spellings`` over all columns, those outside ``names`` made true or null."""
+    reduced = {
+        column.name: quoted(column.name) if column.name in names else f"nvl2({value}, true, NULL)"
+        for column, value in zip(frame.schema, map(present, frame.schema))
+    }
+    return count_spellings(_projected(frame, reduced), frame.columns)
+
+
 def _looked_up(
     frame: DataFrame, key: Column, dictionary: Dictionary, outputs: dict[str, str]
 ) -> DataFrame:

@@ -87,12 +87,13 @@ class Dictionary:
 
 @dataclass(frozen=True)
 class Edition:
-    """Spelling to brand, key to model, the model rules, and model to brand."""
+    """Spelling to brand, key to model, the model rules, model to brand, and their ``entries``."""
 
     brands: Dictionary
     models: Dictionary
     rules: list[Rule]
     parents: Dictionary
+    entries: DataFrame
 
     @classmethod
     def from_entries(cls, entries: DataFrame) -> "Edition":
@@ -102,7 +103,8 @@ class Edition:
             Dictionary(entries.sparkSession, labels[name])
             for name in (BRAND_ALIASES, MODEL_ALIASES, MODEL_BRANDS)
         )
-        return cls(brands, models, [Rule(r.entry_no, r.key, r.label) for r in rules], parents)
+        checked_rules = [Rule(rule.entry_no, rule.key, rule.label) for rule in rules]
+        return cls(brands, models, checked_rules, parents, entries)
 
 
 def _held(entries: DataFrame) -> tuple[dict, list] | None:

@@ -14,6 +14,8 @@ from lotwash.functions.text import normalize_key, normalize_words
 from lotwash.operators.cleaning import (
     canonicalize_brand,
     canonicalize_model,
+    clean,
+    count_gaps,
     count_spellings,
     map_column,
 )
@@ -59,8 +61,8 @@ def cleaning_stages(listings: DataFrame, edition: Edition) -> DataFrame:
     )
 
 
-def missing_before_and_after(cleaned: DataFrame, always: str) -> DataFrame:
-    """``n_missing`` per ``stage`` and column of a ``clean_keeping_raw`` frame, from one scan.
+def missing_before_and_after(listings: DataFrame, edition: Edition, always: str) -> DataFrame:
+    """``n_missing`` per column at each ``stage``, 'raw' and 'clean', from one scan.
 
     Columns without gaps are left out, except the one named by ``always``.
     """
@@ -68,8 +70,9 @@ def missing_before_and_after(cleaned: DataFrame, always: str) -> DataFrame:
         CASE WHEN column_name IN ('raw_brand', 'raw_model') THEN array('raw')
              WHEN column_name IN ('brand', 'model') THEN array('clean')
              ELSE array('raw', 'clean') END"""
+    gaps = count_gaps(listings).selectExpr("*", "brand AS raw_brand", "model AS raw_model")
     return (
-        column_counts(cleaned)
+        column_counts(clean(gaps, edition), weight="n_rows")
         .where(f"n_missing > 0 OR column_name = {literal(always)}")
         .selectExpr(
             f"explode({stages}) AS stage",
@@ -159,12 +162,11 @@ def _keys_and_aliases(listings: DataFrame, edition: Edition, *counts: str) -> Da
     return union_all([spellings.withColumn("key", key), union_labelled(aliases, "column_name")])
 
 
-def check_entries(entries: DataFrame) -> DataFrame:
+def check_edition(edition: Edition) -> DataFrame:
     """The faults of an edition: each ``finding`` with the key or label that is its ``subject``."""
-    edition = Edition.from_entries(entries)
     of_models = F.expr(f"dictionary_name = '{MODEL_ALIASES}'")
     keys = (
-        entries.where(f"dictionary_name != '{MODEL_RULES}'")
+        edition.entries.where(f"dictionary_name != '{MODEL_RULES}'")
         .groupBy("dictionary_name", "key")
         .agg(
             F.expr("count(*) > 1 AS repeated"),

@@ -25,6 +25,9 @@ RIDGE = 1e-5
 TOLERANCE = 1e-3
 MAX_PASSES = 50
 
+# From zero, Newton's step falls well short for a classifier. Stretching it saves passes.
+FIRST_STRIDE = 2.5
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -90,11 +93,12 @@ class _Search:
         if not objective <= self._best_objective:
             self.weights = (self.weights + self._best_weights) / 2
             return
+        is_first = self._best_objective == np.inf
         self._best_weights, self._best_objective = self.weights, objective
         gradient = gradient + self._ridge * self.weights
         move = np.linalg.lstsq(hessian.reshape(size, size) + np.diag(self._ridge), gradient)[0]
-        self.weights = self.weights - move
         self.done = self.loss == SQUARED or move @ gradient / 2 < TOLERANCE
+        self.weights = self.weights - move * (FIRST_STRIDE if is_first and not self.done else 1)
 
 
 def _summing_task(pending: Mapping[int, tuple[str, list[int], np.ndarray]]) -> Callable:

@@ -16,15 +16,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.functions.text import normalize_words
-from lotwash.listings import CATEGORIES, COLLECTION_YEAR, HAS_USABLE_PRICE, KEY
+from lotwash.listings import CATEGORIES, COLLECTION_YEAR, HAS_USABLE_PRICE, KEY, NAMES
 from lotwash.operators.baseline import out_of_fold_median_prices
-from lotwash.operators.columns import apply_to_columns, local_frame
+from lotwash.operators.columns import local_frame
 from lotwash.operators.folds import N_FOLDS, with_folds
 from lotwash.operators.imputation import overall_median
 from lotwash.operators.linear import LOGISTIC, SQUARED, SQUARED_HINGE, Fit, fit_linear
 from lotwash.operators.lookup import lookup
-from lotwash.workspace import Measured, measure, run_together
+from lotwash.workspace import Measured, measure, run_together, stage
 
 ORDINARY_YEAR = COLLECTION_YEAR - 3
 
@@ -125,14 +124,12 @@ class _Trials:
 
     def __init__(self, listings: DataFrame, held_out_folds: Sequence[int | None]):
         self._is_training = ["true" if k is None else f"fold_no != {k}" for k in held_out_folds]
-        inputs = with_folds(_inputs(listings.where(HAS_USABLE_PRICE), KEY, "price"), KEY)
-        means = {
-            f"mean_{trial}": f"coalesce(avg(if({is_training}, ln(price), NULL)), 0D)"
-            for trial, is_training in enumerate(self._is_training)
-        }
-        measured = measure(inputs, **means)
-        self.inputs = measured.frame
-        self.effects = self._effects([measured.metrics[name] for name in means])
+        priced = listings.where(HAS_USABLE_PRICE)
+        self.inputs = stage(with_folds(_inputs(priced, KEY, "price"), KEY))
+        means = self.inputs.selectExpr(
+            *(f"coalesce(avg(ln(price)) FILTER (WHERE {rows}), 0D)" for rows in self._is_training)
+        )
+        self.effects = self._effects(means.first())
         self.rows = _with_effects(self.inputs, self.effects)
 
     def fits(self, loss: str, label: str) -> list[Fit]:
@@ -158,9 +155,9 @@ class _Trials:
 
 def _inputs(listings: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and what a model reads of a listing. Nothing here is learned."""
-    worded = apply_to_columns(listings, ["transmission", "fuel_type"], normalize_words)
+    texts = (name if name in NAMES else f"lower(trim({name})) AS {name}" for name in CATEGORIES)
     numbers = (f"{sql} AS {name}" for name, sql in PLAUSIBLE_NUMBERS.items())
-    return worded.selectExpr(*kept, *CATEGORIES, *numbers)
+    return listings.selectExpr(*kept, *texts, *numbers)
 
 
 def _with_effects(inputs: DataFrame, effects: Measured) -> DataFrame:

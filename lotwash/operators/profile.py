@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotwash.functions.names import all_quoted, literal
+from lotwash.functions.names import all_quoted, literal, quoted
 from lotwash.operators.columns import (
     column_names,
     numeric_columns,
@@ -28,33 +28,41 @@ def shape(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("count(*) AS n_rows", f"{len(frame.columns)} AS n_columns")
 
 
-def column_counts(frame: DataFrame) -> DataFrame:
-    """Per column: its position from 1, its type, and how many values are present and missing."""
+def column_counts(frame: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per column: its position from 1, its type, and how many values are present and missing.
+
+    ``weight`` names a column with the number of rows that each row stands for.
+    """
     reports = ", ".join(
         f"struct({literal(column.name)} AS column_name, {position} AS column_no,"
         f" {literal(column.dataType.simpleString())} AS data_type,"
-        f" count({present(column)}) AS n_present, count(*) - count({present(column)}) AS n_missing)"
+        f" {_count(f'{present(column)} IS NOT NULL', weight)} AS n_present,"
+        f" {_count(f'{present(column)} IS NULL', weight)} AS n_missing)"
         for position, column in enumerate(frame.schema, start=1)
+        if column.name != weight
     )
     return frame.selectExpr(f"array({reports}) AS reports").selectExpr("inline(reports)")
 
 
-def missing_patterns(frame: DataFrame) -> DataFrame:
-    """How many rows lack each combination of columns."""
-    gaps = {f"gap_{i}": column for i, column in enumerate(frame.schema)}
+def missing_patterns(frame: DataFrame, weight: str | None = None) -> DataFrame:
+    """How many rows, or how much ``weight``, lack each combination of columns."""
+    gaps = {f"_gap_{i}": column for i, column in enumerate(frame.schema) if column.name != weight}
     names = ", ".join(f"if({gap}, {literal(column.name)}, NULL)" for gap, column in gaps.items())
     return (
-        frame.selectExpr(*(f"{present(column)} IS NULL AS {gap}" for gap, column in gaps.items()))
-        .groupBy(*gaps)
-        .count()
+        frame.groupBy(*(F.expr(f"{present(c)} IS NULL AS {gap}") for gap, c in gaps.items()))
+        .agg(F.expr(f"{_count('true', weight)} AS n_rows"))
         .selectExpr(
             f"concat_ws(',', {names}) AS missing_columns",
             f"{' + '.join(f'int({gap})' for gap in gaps)} AS n_columns",
-            "count AS n_rows",
+            "n_rows",
         )
     )
 
 
+def _count(condition: str, weight: str | None) -> str:
+    return f"coalesce(sum(if({condition}, {quoted(weight) if weight else 1}, 0)), 0)"
+
+
 def describe(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of the named or all numeric columns."""
     counts = tally(frame, columns or numeric_columns(frame), finite_only=False)

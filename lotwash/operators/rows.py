@@ -17,6 +17,14 @@ def head(frame: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     return nan_to_null(frame).orderBy(*map(F.asc_nulls_last, all_quoted(order))).limit(n)
 
 
+def peek(table: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The same rows as ``head``, for a stored table: only the first sort column is read in full."""
+    leading = head(table.select(quoted(order[0])), order[:1], n).collect()
+    if len(leading) == n and (bound := leading[-1][0]) is not None:
+        table = table.where(F.col(quoted(order[0])) <= bound)
+    return head(table, order, n)
+
+
 def drop_missing(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in at least one of ``columns``."""
     require_columns(frame, columns)

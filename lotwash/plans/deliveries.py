@@ -6,6 +6,7 @@ is not its own name: ``{"reg_year": "year"}``.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +21,23 @@ from lotwash.listings import (
     TARGET,
 )
 from lotwash.operators import profile
-from lotwash.operators.cleaning import clean, clean_keeping_raw, count_spellings, unresolved_models
-from lotwash.operators.columns import local_frame, union_all, union_labelled
-from lotwash.operators.dictionary import Edition
+from lotwash.operators.cleaning import clean, count_spellings, unresolved_models
+from lotwash.operators.columns import local_frame, union_labelled
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.distribution import mark_outliers
-from lotwash.operators.rows import head, last_per_key
+from lotwash.operators.rows import last_per_key
 from lotwash.operators.years import YearInspection
 from lotwash.plans.common import write_counts, write_tables
 from lotwash.sources.csv_lines import read_delivery
 from lotwash.sources.csv_records import CsvRecords
 from lotwash.sources.delivery_store import DeliveryStore
-from lotwash.sources.mapping_documents import NEXT_EDITION, edition_entries, read_documents
+from lotwash.sources.mapping_documents import NEXT_EDITION, read_json_edition
 from lotwash.sources.tables import SAMPLE, TEST, TRAIN, entry_tables
 from lotwash.workspace import checkpoint, run_together, scratch_folder
 
+_COLUMNS_SCHEMA = "dataset string, column_no int, column_name string, inferred_type string"
+_FIRST_ROWS_SCHEMA = "dataset string, file_name string, line_no bigint, record string"
+
 
 def explore_and_clean_files(
     spark: SparkSession,
@@ -51,18 +54,16 @@ def explore_and_clean_files(
     replaces ``features``, ``target``, ``model_counts.json`` and the tables under ``reports``. A
     stopped run can simply be started again.
     """
-    mappings = read_documents(spark, mapping_dir or data_dir)
-    edition = Edition.from_entries(edition_entries(mappings, mapping_files))
+    edition = read_json_edition(spark, mapping_dir or data_dir, mapping_files)
     output_dir = output_dir or scratch_folder(spark, "explore_and_clean_files")
     raw = _loaded(spark, data_dir, output_dir, header_names).table("train")
-    cleaned = clean_keeping_raw(raw, edition, filled_flag="brand_filled")
-    spellings = count_spellings(raw)
+    ids, spellings = ["line_id", KEY], count_spellings(raw)
     tables = {
-        "features": cleaned.select(raw.columns).drop(TARGET),
-        "target": raw.select("line_id", KEY, TARGET),
+        "features": lambda: clean(raw, edition).drop(TARGET),
+        "target": raw.select(*ids, TARGET),
         "reports/columns": profile.column_counts(raw.drop("line_id")),
         "reports/statistics": lambda: profile.describe(raw, NUMBERS),
-        "reports/missing": missing_before_and_after(cleaned.drop("line_id", KEY), always=TARGET),
+        "reports/missing": lambda: missing_before_and_after(raw.drop(*ids), edition, TARGET),
         "reports/unresolved_models": lambda: unresolved_models(clean(spellings, edition)),
     }
 
@@ -119,7 +120,7 @@ def import_tables(
     Those jobs need unique ids. Of lines with the same ``listing_id`` the last delivered counts, and
     a listing without one gets an id below zero that rises in file order.
     """
-    entries = edition_entries(read_documents(spark, mapping_dir or data_dir), mapping_files)
+    edition = read_json_edition(spark, mapping_dir or data_dir, mapping_files)
     output_dir = output_dir or scratch_folder(spark, "import_tables")
     store = _loaded(spark, data_dir, output_dir, header_names)
 
@@ -131,20 +132,12 @@ def import_tables(
         TRAIN: listings("train"),
         TEST: listings("test").drop(TARGET),
         SAMPLE: store.table("sample").select(KEY, TARGET),
-        **entry_tables(entries),
+        **entry_tables(edition.entries),
     }
     saved = write_tables(spark, output_dir, {f"{name}.parquet": t for name, t in tables.items()})
     return union_labelled(dict(zip(tables, map(profile.shape, saved.values()))), "table_name")
 
 
-def _loaded(
-    spark: SparkSession, data_dir: str, output_dir: str, header_names: Mapping[str, str] | None
-) -> DeliveryStore:
-    store = DeliveryStore(spark, f"{output_dir}/loads", COLUMN_TYPES)
-    store.load(data_dir, header_names)
-    return store
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line as a typed listing with its file and line number, storing nothing."""
     records = CsvRecords(read_delivery(spark, data_dir)).accepted(COLUMN_TYPES)
@@ -176,13 +169,19 @@ def load_and_profile(
         for dataset, schema in schemas.items()
         for column_no, (name, data_type) in enumerate(schema.items(), start=1)
     ]
-    layout = "dataset string, column_no int, column_name string, inferred_type string"
-    tables = {"columns": local_frame(spark, columns, layout).coalesce(1)}
-    if schemas:
-        as_json = F.to_json("record", {"ignoreNullFields": "false"})
-        tables["first_rows"] = union_all(
-            head(table, ["file_name", "line_no"]).withColumn("record", as_json)
-            for table in records.tables(schemas).values()
-        )
+    heads = run_together(spark, [partial(records.first_rows, *item) for item in schemas.items()])
+    first_rows = [row for head in heads for row in head]
+    tables = {
+        "columns": local_frame(spark, columns, _COLUMNS_SCHEMA).coalesce(1),
+        "first_rows": local_frame(spark, first_rows, _FIRST_ROWS_SCHEMA).coalesce(1),
+    }
     write_tables(spark, output_dir or scratch_folder(spark, "load_and_profile"), tables)
     return report
+
+
+def _loaded(
+    spark: SparkSession, data_dir: str, output_dir: str, header_names: Mapping[str, str] | None
+) -> DeliveryStore:
+    store = DeliveryStore(spark, f"{output_dir}/loads", COLUMN_TYPES)
+    store.load(data_dir, header_names)
+    return store

@@ -9,7 +9,7 @@ from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_RUL
 from lotwash.operators.learning import learn_dictionary
 from lotwash.plans.common import raw_train, train_and_edition, write_counts
 from lotwash.sources.json_objects import write_json_object, write_ruleset
-from lotwash.sources.tables import TEST, TRAIN, read_edition, read_entries, read_tables
+from lotwash.sources.tables import TEST, TRAIN, read_edition, read_tables
 from lotwash.workspace import scratch_folder
 
 _ALIAS_PARTS = (BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
@@ -47,7 +47,7 @@ def dictionary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, conflicting and unreachable keys and ill-fitting labels; run it before cleaning."""
-    return dictionary_audit.check_entries(read_entries(spark, data_dir))
+    return dictionary_audit.check_edition(read_edition(spark, data_dir))
 
 
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:

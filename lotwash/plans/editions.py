@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwash.listings import KEY, STATE_COLUMNS
 from lotwash.operators import changes
-from lotwash.operators.cleaning import clean, clean_keeping_raw
-from lotwash.operators.dictionary import MODEL_RULES, Edition
+from lotwash.operators.cleaning import clean
+from lotwash.operators.dictionary import MODEL_RULES
 from lotwash.plans.common import raw_train, write_tables
 from lotwash.sources import mapping_documents as documents
 from lotwash.sources.keyed_table import KeyedTable
@@ -53,12 +53,6 @@ def _parsed_documents(spark: SparkSession, data_dir: str, where: str) -> DataFra
     return checkpoint(documents.parse_documents(chosen))
 
 
-def _next_edition(spark: SparkSession, data_dir: str) -> tuple[Edition, DataFrame]:
-    """The next edition and its entries. Raises if a document or a rule is at fault."""
-    entries = documents.edition_entries(documents.read_documents(spark, data_dir))
-    return Edition.from_entries(entries), entries
-
-
 def merge_dictionary_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,13 +61,13 @@ def merge_dictionary_update(
     The keyed table ``edition`` starts as a copy of the tables in force. Keys and rules change in
     one merge, and only after every document and rule of the next edition has proved valid.
     """
-    _, coming = _next_edition(spark, data_dir)
+    coming = documents.read_json_edition(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "merge_dictionary_update")
     stored = KeyedTable(spark, f"{output_dir}/edition", changes.EDITION_KEY)
     if not stored.exists():
         stored.replace(changes.resolved_entries(read_entries(spark, data_dir)))
     report = measure(
-        changes.edition_changes(stored.read(), changes.resolved_entries(coming)),
+        changes.edition_changes(stored.read(), changes.resolved_entries(coming.entries)),
         n_changed="count_if(outcome != 'unchanged')",
     )
     if report.metrics["n_changed"]:
@@ -94,12 +88,12 @@ def reclean_after_update(
     The keyed table ``listings`` starts as the training listings under the edition in force. It
     keeps the raw names, as cleaning a clean name can erase it. Only changed rows are written again.
     """
-    coming, _ = _next_edition(spark, data_dir)
+    coming = documents.read_json_edition(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "reclean_after_update")
     stored = KeyedTable(spark, f"{output_dir}/listings", [KEY])
     if not stored.exists():
         in_force = read_edition(spark, data_dir)
-        stored.replace(clean_keeping_raw(raw_train(spark, data_dir), in_force))
+        stored.replace(changes.clean_keeping_raw(raw_train(spark, data_dir), in_force))
     changed = measure(changes.recleaned_rows(stored.read(), coming))
     if changed.n_rows:
         stored.merge(changed.frame.drop("old_brand", "old_model"))

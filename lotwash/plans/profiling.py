@@ -1,25 +1,22 @@
 """Jobs that show what the tables hold: shapes, types, gaps, frequencies and statistics."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.listings import CATEGORIES, KEY, NAMES, NUMBERS, TARGET
 from lotwash.operators import profile, sketches
-from lotwash.operators.cleaning import (
-    canonicalize_brand,
-    canonicalize_model,
-    clean,
-    clean_keeping_raw,
-)
+from lotwash.operators.cleaning import canonicalize_brand, canonicalize_model, clean, count_gaps
 from lotwash.operators.columns import nan_to_null, union_labelled
 from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.quantiles import QUARTILES
-from lotwash.operators.rows import head
-from lotwash.plans.common import clean_train, raw_train, train_and_edition
+from lotwash.operators.rows import peek
+from lotwash.plans.common import raw_train, train_and_edition
 from lotwash.sources.tables import SAMPLE, TEST, TRAIN, read_tables
+from lotwash.workspace import run_together
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +35,11 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the train, test and sample tables; the id stands for file order."""
     tables = read_tables(spark, data_dir, TRAIN, TEST, SAMPLE)
-    heads = {
-        name: head(table, [column for column in (KEY, TARGET) if column in table.columns])
-        for name, table in tables.items()
-    }
-    return union_labelled(heads, "table_name")
+    peeks = [
+        partial(peek, table, [column for column in (KEY, TARGET) if column in table.columns])
+        for table in tables.values()
+    ]
+    return union_labelled(dict(zip(tables, run_together(spark, peeks))), "table_name")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +50,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in the price and in each feature that has any, before and after cleaning."""
     train, edition = train_and_edition(spark, data_dir)
-    listings = clean_keeping_raw(train, edition)
-    return missing_before_and_after(listings.drop(KEY), always=TARGET)
+    return missing_before_and_after(train.drop(KEY), edition, always=TARGET)
 
 
 def missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +70,8 @@ def missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns go missing together after cleaning, to decide what to drop and what to fill."""
-    return profile.missing_patterns(clean_train(spark, data_dir))
+    train, edition = train_and_edition(spark, data_dir)
+    return profile.missing_patterns(clean(count_gaps(train), edition), weight="n_rows")
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ and files may order their columns as they like.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwash.functions.csv_fields import parsed, split_fields, without_null_token
@@ -137,12 +137,22 @@ class CsvRecords:
             schemas.setdefault(dataset, {})[name] = data_type
         return schemas
 
-    def tables(self, schemas: Mapping[str, Mapping[str, str]]) -> dict[str, DataFrame]:
-        """The accepted lines of each dataset under its own schema."""
-        return {
-            dataset: self.accepted(column_types).where(f"dataset = {literal(dataset)}")
-            for dataset, column_types in schemas.items()
-        }
+    def table(self, dataset: str, column_types: Mapping[str, str]) -> DataFrame:
+        """The accepted lines of one dataset, under a declared schema or one from ``schemas``."""
+        return self.accepted(column_types).where(f"dataset = {literal(dataset)}")
+
+    def first_rows(self, dataset: str, column_types: Mapping[str, str], n: int = 5) -> list[Row]:
+        """The first ``n`` rows of ``table``, with each record as JSON.
+
+        The top of the first file nearly always holds them; only otherwise are all files parsed.
+        """
+        table = self.table(dataset, column_types)
+        table = table.withColumn("record", F.to_json("record", {"ignoreNullFields": "false"}))
+        files = self._headers.frame.where(f"dataset = {literal(dataset)}")
+        (first_file,) = files.selectExpr("coalesce(min(file_name), '')").first()
+        top = table.where(f"file_name = {literal(first_file)} AND line_no <= {100 * n}")
+        rows = top.orderBy("line_no").take(n)
+        return rows if len(rows) == n else table.orderBy("file_name", "line_no").take(n)
 
     def _split(self, from_header: Sequence[str]) -> DataFrame:
         """The lines with their ``fields``, the ``outcome`` so far, and SQL over their header."""

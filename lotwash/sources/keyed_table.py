@@ -45,8 +45,12 @@ class KeyedTable:
         ``removed`` names an extra boolean column; where it is true, the key is taken out instead.
         """
         marked = changes.selectExpr("*", f"{removed or 'false'} IS TRUE AS {_REMOVED}")
-        self._write(marked.drop(removed) if removed else marked, "changes")
-        if len(self._current()) > self._compact_after:
+        marked = marked.drop(removed) if removed else marked
+        versions = self._current()
+        if versions and set(marked.dtypes) != set(self._read(versions[-1]).dtypes):
+            raise ValueError(f"The changes have other columns than the table at {self._path}.")
+        self._write(marked, "changes")
+        if len(versions) >= self._compact_after:
             self.compact()
 
     def read(self, with_removed: bool = False) -> DataFrame:
@@ -67,6 +71,10 @@ class KeyedTable:
         self._versions.write(rows, kind)
         self._schema = rows.schema
 
+    def _read(self, version: Version) -> DataFrame:
+        self._schema = self._schema or self._spark.read.parquet(version.path).schema
+        return self._spark.read.schema(self._schema).parquet(version.path)
+
     def _current(self) -> list[Version]:
         versions = self._versions.finished()
         snapshots = [i for i, version in enumerate(versions) if version.kind == "snapshot"]
@@ -76,9 +84,7 @@ class KeyedTable:
         versions = self._current()
         if not versions:
             raise FileNotFoundError(f"There is no table at {self._path}.")
-        self._schema = self._schema or self._spark.read.parquet(versions[-1].path).schema
-        batches = [self._spark.read.schema(self._schema).parquet(v.path) for v in versions]
-        base, later = batches[0], batches[1:]
+        base, *later = map(self._read, versions)
         if not later:
             return base
         changes = later[0]

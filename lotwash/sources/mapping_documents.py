@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from lotwash.functions.names import literal
 from lotwash.operators.columns import local_frame
-from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_BRANDS, MODEL_RULES
+from lotwash.operators.dictionary import (
+    BRAND_ALIASES,
+    MODEL_ALIASES,
+    MODEL_BRANDS,
+    MODEL_RULES,
+    Edition,
+)
 from lotwash.sources.files import Folder
 from lotwash.sources.tables import table_path, write_table
 from lotwash.workspace import measure
@@ -123,11 +129,19 @@ def report_invalid(parsed: DataFrame, path: str) -> None:
         log.warning("Invalid documents were left out: %s (see %s)", ", ".join(names), path)
 
 
-def edition_entries(documents: DataFrame, files: Mapping[str, str] = NEXT_EDITION) -> DataFrame:
-    """The entries of the edition whose documents ``files`` names by kind.
+def read_json_edition(
+    spark: SparkSession, mapping_dir: str, files: Mapping[str, str] = NEXT_EDITION
+) -> Edition:
+    """The edition in ``mapping_dir`` whose documents ``files`` names by kind.
 
-    Raises ``InvalidDocument`` if one of them is absent or invalid.
+    Raises ``InvalidDocument`` if one of them is absent or invalid, and ``InvalidRule`` for a rule.
     """
+    if not files or not set(files) <= set(DICTIONARY_OF_KIND):
+        raise ValueError(f"Name documents of the kinds {list(DICTIONARY_OF_KIND)}.")
+    return Edition.from_entries(_edition_entries(read_documents(spark, mapping_dir), files))
+
+
+def _edition_entries(documents: DataFrame, files: Mapping[str, str]) -> DataFrame:
     roles = " ".join(f"WHEN {literal(name)} THEN '{kind}'" for kind, name in files.items())
     chosen = documents.withColumn("kind", F.expr(f"CASE file_name {roles} END"))
     parsed = measure(

@@ -5,7 +5,7 @@ from lotwash.operators.columns import local_frame
 from lotwash.operators.dictionary import Edition
 from lotwash.plans.cleaning import canonicalize_categories
 from lotwash.plans.dictionaries import learn_alias_dictionary, learn_brand_aliases
-from lotwash.sources.mapping_documents import edition_entries, read_documents
+from lotwash.sources.mapping_documents import read_json_edition
 from lotwash.sources.tables import TEST, read_edition, read_table
 from tests import samples
 from tests.compare import assert_same_rows
@@ -13,8 +13,7 @@ from tests.compare import assert_same_rows
 
 def learned_edition(spark, data_dir: str, output_dir: str) -> Edition:
     learn_alias_dictionary(spark, data_dir, output_dir)
-    documents = read_documents(spark, output_dir)
-    return Edition.from_entries(edition_entries(documents, {"models": "models.json"}))
+    return read_json_edition(spark, output_dir, {"models": "models.json"})
 
 
 def test_a_learned_dictionary_holds_up_on_unseen_listings(spark, medium_dir, tmp_path):

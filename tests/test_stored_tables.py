@@ -13,15 +13,11 @@ from lotwash.operators.imputation import impute
 from lotwash.plans import cleaning, distributions, editions, preparation, screening
 from lotwash.plans.common import clean_train, raw_train
 from lotwash.sources.keyed_table import KeyedTable
-from lotwash.sources.mapping_documents import InvalidDocument, edition_entries, read_documents
+from lotwash.sources.mapping_documents import InvalidDocument, read_json_edition
 from tests import samples
 from tests.compare import assert_same_rows
 
 
-def next_edition(spark, data_dir: str) -> Edition:
-    return Edition.from_entries(edition_entries(read_documents(spark, data_dir)))
-
-
 def test_upserts_removals_and_compaction(spark, tmp_path):
     def changes(*rows):
         return local_frame(spark, rows, "key string, n long, gone boolean")
@@ -45,6 +41,12 @@ def test_upserts_removals_and_compaction(spark, tmp_path):
     assert_same_rows(at_first, [("a", 1), ("b", 1), (None, 1)])
 
 
+def test_changes_must_have_the_columns_of_their_table(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(2).selectExpr("id", "1 AS n"))
+    with pytest.raises(ValueError, match="columns"):
+        KeyedTable(spark, str(tmp_path), ["id"]).merge(spark.range(1))
+
+
 def test_the_stored_edition_becomes_the_next_one_and_stays_so(spark, awkward_dir, tmp_path):
     editions.merge_dictionary_update(spark, awkward_dir, str(tmp_path))
     written = sorted(tmp_path.rglob("*"))
@@ -53,7 +55,7 @@ def test_the_stored_edition_becomes_the_next_one_and_stays_so(spark, awkward_dir
     assert sorted(tmp_path.rglob("*")) == written
 
     stored = Edition.from_entries(KeyedTable(spark, f"{tmp_path}/edition", EDITION_KEY).read())
-    coming = next_edition(spark, awkward_dir)
+    coming = read_json_edition(spark, awkward_dir)
     assert stored.rules == coming.rules
     for part in ("brands", "models", "parents"):
         assert_same_rows(getattr(stored, part).table.frame, getattr(coming, part).table.frame)
@@ -62,7 +64,7 @@ def test_the_stored_edition_becomes_the_next_one_and_stays_so(spark, awkward_dir
 def test_recleaning_equals_a_full_cleaning_and_stays_so(spark, awkward_dir, tmp_path):
     assert not editions.reclean_after_update(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert editions.reclean_after_update(spark, awkward_dir, str(tmp_path)).isEmpty()
-    in_full = clean(raw_train(spark, awkward_dir), next_edition(spark, awkward_dir))
+    in_full = clean(raw_train(spark, awkward_dir), read_json_edition(spark, awkward_dir))
     stored = KeyedTable(spark, f"{tmp_path}/listings", ["listing_id"]).read()
     assert_same_rows(stored.select(in_full.columns), in_full)
 
