@@ -113,8 +113,7 @@ def clean(
         model_key(model, edition.models, edition.rules).alias("_model_key"),
     )
     brands = edition.brands.named("_brand_key", "_stated")
-    labels = edition.models.rewritten(edition.rules)
-    models = labels.chained(edition.parents, "_model_key", "_model", "_parent")
+    models = edition.resolved_models.renamed("_model_key", "_model", "_parent")
     outputs = {column.name: present(column) for column in frame.schema}
     outputs |= {brand: "coalesce(_stated, _parent)", model: "_model"}
     if filled_flag:

@@ -60,7 +60,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:
     """``frame`` with each node in ``column`` replaced by its leader, if it has one."""
-    table = leaders.viewed(leaders.frame.toDF(column, "_leader"))
+    table = leaders.renamed(column, "_leader")
     followed = lookup(frame, table, [column]).withColumn(column, F.coalesce("_leader", column))
     return followed.select(frame.columns)
 

@@ -69,16 +69,16 @@ class Dictionary:
 
     def named(self, key: str, label: str) -> Measured:
         """The table under other column names, ready for a lookup."""
-        return self.table.viewed(self.table.frame.toDF(key, label))
+        return self.table.renamed(key, label)
 
-    def chained(self, other: "Dictionary", key: str, label: str, next_label: str) -> Measured:
-        """As ``named``, with what ``other`` gives for each label, so one lookup serves for two."""
+    def chained(self, other: "Dictionary") -> Measured:
+        """``key``, ``label`` and what ``other`` gives for that label; it saves a lookup."""
         if isinstance(self._labels, DataFrame) or isinstance(other._labels, DataFrame):
-            entries = self.named(key, label).frame
-            return measure(lookup(entries, other.named(label, next_label), [label]))
+            joined = lookup(self.table.frame, other.named("label", "next_label"), ["label"])
+            return measure(joined.select("key", "label", "next_label"))
         labels = self._labels.values()
-        followed = [other._labels.get(text) for text in labels]
-        return self._held_table(**{key: self._labels.keys(), label: labels, next_label: followed})
+        followed = [other._labels.get(label) for label in labels]
+        return self._held_table(key=self._labels.keys(), label=labels, next_label=followed)
 
     def _held_table(self, **columns: Iterable[str | None]) -> Measured:
         held = pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
@@ -106,6 +106,11 @@ class Edition:
         checked_rules = [Rule(rule.entry_no, rule.key, rule.label) for rule in rules]
         return cls(brands, models, checked_rules, parents, entries)
 
+    @cached_property
+    def resolved_models(self) -> Measured:
+        """Each model ``key`` with its ``label`` after the rules and that one's brand."""
+        return self.models.rewritten(self.rules).chained(self.parents)
+
 
 def _held(entries: DataFrame) -> tuple[dict, list] | None:
     """Labels and rules as Python objects, or None if the edition is too large for that."""

@@ -91,6 +91,8 @@ def fold_moments(frame: DataFrame, columns: Sequence[str], key: str) -> list[Mom
     )
     moments = []
     for _, n, triangle, mean, lowest, highest in sorted(folds.collect()):
+        if not np.isfinite(triangle).all():
+            raise OverflowError(f"Some values of {list(columns)} are too large to square.")
         upper = np.zeros((len(columns), len(columns)))
         upper[np.triu_indices(len(columns))] = triangle
         covariance = upper + np.triu(upper, 1).T - np.outer(mean, mean)

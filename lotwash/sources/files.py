@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 _COPY_BUFFER_BYTES = 1024 * 1024
@@ -70,8 +71,14 @@ class Folder:
             stream.close()
 
     def concatenate(self, parts: Sequence[str], name: str) -> None:
-        """Create ``name`` from the files ``parts``, streaming their bytes through a buffer."""
-        stream = self._system.create(self._file(name), False)
+        """Create ``name`` from the files ``parts``, streaming their bytes through a buffer.
+
+        A local file gets no checksum file, which would make it unreadable after an edit by hand.
+        """
+        system = self._system
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            system = system.getRawFileSystem()
+        stream = system.create(self._file(name), False)
         try:
             for part in parts:
                 source = self._system.open(self._file(part))

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwash.operators.columns import union_all
+from lotwash.operators.columns import require_columns, union_all
 from lotwash.operators.dictionary import (
     BRAND_ALIASES,
     EDITION_PARTS,
@@ -48,17 +48,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 def read_entries(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     """The entries of the named dictionary tables; by default of all four."""
 
-    def entries(name: str) -> DataFrame:
+    def entries(name: str, table: DataFrame) -> DataFrame:
         number, key, label = _ENTRY_COLUMNS[name]
-        reader = spark.read.schema(f"{number} BIGINT, {key} STRING, {label} STRING")
-        return reader.parquet(table_path(data_dir, name)).selectExpr(
+        require_columns(table, [number, key, label])
+        return table.selectExpr(
             f"'{name}' AS dictionary_name",
-            f"{number} AS entry_no",
-            f"{key} AS key",
-            f"{label} AS label",
+            f"bigint({number}) AS entry_no",
+            f"string({key}) AS key",
+            f"string({label}) AS label",
         )
 
-    return union_all(entries(name) for name in parts or EDITION_PARTS)
+    tables = read_tables(spark, data_dir, *(parts or EDITION_PARTS))
+    return union_all(entries(name, table) for name, table in tables.items())
 
 
 def entry_tables(entries: DataFrame) -> dict[str, DataFrame]:

@@ -22,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The largest table that is copied to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_ACTIONS_AT_ONCE = 8
 _MIN_ROWS_PER_TASK = 10_000
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -94,6 +95,10 @@ class Measured:
         """The same size bound for ``frame``, which only renames, projects or filters this one."""
         return Measured(frame, self.n_rows, self.n_bytes)
 
+    def renamed(self, *names: str) -> "Measured":
+        """The same rows with new names for all columns."""
+        return self.viewed(self.frame.toDF(*names))
+
 
 def measure(frame: DataFrame, **metrics: str) -> Measured:
     """Checkpoint ``frame``, taking its size and any SQL aggregates in ``metrics`` on the way."""
@@ -113,10 +118,8 @@ def measure(frame: DataFrame, **metrics: str) -> Measured:
     return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 
-def run_together(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
-) -> list[Result]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

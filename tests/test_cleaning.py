@@ -87,6 +87,13 @@ def test_unknown_columns_are_errors(spark, edition, awkward_dir):
         preparation.split_features_target(spark, awkward_dir, target="cost")
 
 
+def test_a_dictionary_without_its_label_column_erases_nothing(spark, tmp_path):
+    aliases = pd.DataFrame({"entry_no": [1], "alias_key": ["a"]})
+    aliases.to_parquet(tmp_path / "brand_aliases.parquet")
+    with pytest.raises(ValueError, match="brand"):
+        read_edition(spark, str(tmp_path), "brand_aliases")
+
+
 @pytest.mark.parametrize("job", [cleaning.clean_listings, cleaning.regex_rewrite])
 def test_an_invalid_rule_fails_the_job(spark, tmp_path, job):
     data_dir = samples.write_tables(tmp_path, model_rules=[(1, "a", "b"), (2, "[", "")])

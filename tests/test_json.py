@@ -120,11 +120,13 @@ def test_a_failed_export_leaves_the_old_file(spark, tmp_path, monkeypatch):
     assert list(tmp_path.iterdir()) == [target] and target.read_text() == "{}"
 
 
-def test_a_replaced_file_can_be_read_by_spark(spark, tmp_path):
+def test_a_saved_dictionary_can_be_edited_by_hand_and_read_again(spark, tmp_path):
     for label in ("first", "the second"):
         frame = local_frame(spark, [("k", label), ("none", None)], "key string, label string")
         write_json_object(frame, "key", "label", f"{tmp_path}/brands.json")
-    expected = [("brands.json", "k", "the second"), ("brands.json", "none", None)]
+    saved = tmp_path / "brands.json"
+    saved.write_text(saved.read_text().replace("second", "third"))
+    expected = [("brands.json", "k", "the third"), ("brands.json", "none", None)]
     assert_same_rows(editions.dictionary_scan(spark, str(tmp_path)), expected)
 
 
