@@ -85,10 +85,8 @@ def fold_moments(frame: DataFrame, columns: Sequence[str], key: str) -> list[Mom
     shifted = [f"({name} - {value}D)" for name, value in zip(all_quoted(columns), anchor)]
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(shifted, 2)]
     statistics = [("avg", products), ("avg", shifted), ("min", shifted), ("max", shifted)]
-    folds = with_folds(usable, key).groupBy("fold_no").agg(
-        F.expr("count(*)"),
-        *(F.expr(f"array({', '.join(f'{f}({x})' for x in terms)})") for f, terms in statistics),
-    )
+    arrays = [f"array({', '.join(f'{f}({x})' for x in terms)})" for f, terms in statistics]
+    folds = with_folds(usable, key).groupBy("fold_no").agg(*map(F.expr, ["count(*)", *arrays]))
     moments = []
     for _, n, triangle, mean, lowest, highest in sorted(folds.collect()):
         if not np.isfinite(triangle).all():
@@ -131,26 +129,18 @@ def lasso(
     """The lasso on scaled features at the cross-validated penalty, and the error of each candidate.
 
     The objective is half the mean squared error plus ``alpha`` times the absolute coefficients.
+    Without usable rows, nothing is selected.
     """
     folds = fold_moments(frame, [*features, target], key)
     fitted, candidates = [(name, 0.0, False, 1.0, 0) for name in features], []
     if folds:
         moments = Moments.pooled(folds)
-        gram, covariances = moments.normal_equations()
-        alphas = (np.abs(covariances).max() or 1) * np.geomspace(1, PENALTY_SPAN, N_PENALTIES)
-        path = _lasso_path(moments, alphas)
-        least = moments.squared_errors(_least_squares(gram, covariances)[None], moments)[0]
-        allowed = MAX_ERROR_RATIO * least + np.finfo(float).eps * moments.covariance[-1, -1]
-        while moments.squared_errors(path[-1:], moments)[0] > allowed and alphas[-1] > 1e-300:
-            alphas = np.append(alphas, alphas[-1] / 10)
-            path = np.vstack([path, _descend(gram, covariances, alphas[-1], path[-1])])
+        alphas, path, eligible = _candidates(moments)
         errors = _validation_errors(folds, alphas)
-        close_enough = moments.squared_errors(path, moments) <= allowed
-        close_enough[-1] = True
-        best = int(np.argmin(np.where(close_enough, errors, np.inf)))
+        best = int(np.argmin(np.where(eligible, errors, np.inf)))
         fitted = [
-            (name, float(value), bool(value != 0), float(alphas[best]), moments.n)
-            for name, value in zip(features, path[best])
+            (name, value, value != 0, float(alphas[best]), moments.n)
+            for name, value in zip(features, path[best].tolist())
         ]
         candidates = list(zip(alphas.tolist(), errors.tolist(), (alphas == alphas[best]).tolist()))
     spark = frame.sparkSession
@@ -161,6 +151,23 @@ def lasso(
     )
 
 
+def _candidates(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The penalties to try, the fit at each, and which fits come close enough to least squares.
+
+    If even the smallest usual penalty costs too much, as on nearly noise-free data, more are added.
+    """
+    gram, covariances = moments.normal_equations()
+    alphas = (np.abs(covariances).max() or 1) * np.geomspace(1, PENALTY_SPAN, N_PENALTIES)
+    path = _lasso_path(moments, alphas)
+    (least,) = moments.squared_errors(_least_squares(gram, covariances)[None], moments)
+    allowed = MAX_ERROR_RATIO * least
+    while moments.squared_errors(path, moments)[-1] > allowed and alphas[-1] > 1e-15 * alphas[0]:
+        alphas = np.append(alphas, alphas[-1] / 10)
+        path = np.vstack([path, _descend(gram, covariances, alphas[-1], path[-1])])
+    errors = moments.squared_errors(path, moments)
+    return alphas, path, errors <= max(allowed, errors[-1])
+
+
 def _validation_errors(folds: Sequence[Moments], alphas: np.ndarray) -> np.ndarray:
     """Each penalty's mean error over the folds. A lone fold can only be judged on itself."""
     errors = []

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 
 from lotwash.listings import NUMBERS, NUMERIC_FEATURES
+from lotwash.operators.folds import with_folds
+from lotwash.plans.common import raw_train
 from lotwash.plans.features import lasso_feature_selection, recursive_feature_elimination
 from tests import samples
 from tests.compare import assert_same_rows
@@ -71,6 +73,27 @@ def test_lasso_is_optimal_at_its_penalty(spark, data_dir, tmp_path):
     assert_same_rows(penalties.where("chosen").select("alpha"), [(alpha,)])
 
 
+def test_validation_errors_are_those_of_fits_on_the_other_folds(spark, small_dir, tmp_path):
+    lasso_feature_selection(spark, small_dir, str(tmp_path))
+    penalties = pd.read_parquet(tmp_path / "penalties")
+    assert penalties.chosen.idxmax() == penalties.validation_mse.idxmin()
+    rows = with_folds(raw_train(spark, small_dir), "listing_id").toArrow().to_pandas()
+    rows = rows[np.isfinite(rows[NUMBERS]).all(axis=1)]
+    candidate, errors = penalties.iloc[30], []
+    for fold in range(5):
+        others, own = rows[rows.fold_no != fold], rows[rows.fold_no == fold]
+        features = others[NUMERIC_FEATURES]
+        scaled = (rows[NUMERIC_FEATURES] - features.mean()) / features.std(ddof=0)
+        x, y = scaled.loc[others.index].to_numpy(), others.price.to_numpy() - others.price.mean()
+        weights = np.zeros(5)
+        for _ in range(2000):
+            moved = weights + x.T @ (y - x @ weights) / len(y) / 5
+            weights = np.sign(moved) * np.maximum(np.abs(moved) - candidate.alpha / 5, 0)
+        predicted = others.price.mean() + scaled.loc[own.index] @ weights
+        errors.append(((own.price - predicted) ** 2).mean())
+    assert candidate.validation_mse == pytest.approx(np.mean(errors))
+
+
 def test_without_usable_rows(spark, awkward_dir):
     assert recursive_feature_elimination(spark, awkward_dir).isEmpty()
     fit = lasso_feature_selection(spark, awkward_dir)
