@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from lotwash.listings import KEY, NAMES
 from lotwash.operators import baseline, price_models
 from lotwash.operators.cleaning import clean
-from lotwash.plans.common import clean_train
-from lotwash.sources.tables import SAMPLE, TEST, TRAIN, read_edition, read_tables, write_table
+from lotwash.plans.common import train_and_edition
+from lotwash.sources.tables import (
+    SAMPLE,
+    TEST,
+    TRAIN,
+    read_edition,
+    read_tables,
+    spread_if_small,
+    write_table,
+)
 from lotwash.workspace import checkpoint, run_together, scratch_folder
 
 
@@ -28,7 +36,7 @@ def price_cross_validation(
 
     Writes both mean absolute errors per fold as ``fold_errors``.
     """
-    predictions = checkpoint(price_models.cross_validate_prices(clean_train(spark, data_dir)))
+    predictions = checkpoint(price_models.cross_validate_prices(_training_rows(spark, data_dir)))
     errors = predictions.groupBy("fold_no").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("avg(abs(predicted_price - price)) AS model_mae"),
@@ -46,7 +54,7 @@ def price_band_classifiers(
 
     Writes each classifier's share of right verdicts as ``accuracy``.
     """
-    verdicts = checkpoint(price_models.cross_validate_bands(clean_train(spark, data_dir)))
+    verdicts = checkpoint(price_models.cross_validate_bands(_training_rows(spark, data_dir)))
     accuracy = verdicts.groupBy("classifier").agg(
         F.expr("count(*) AS n_rows"), F.expr("avg(int(predicted_dear = is_dear)) AS accuracy")
     )
@@ -65,7 +73,7 @@ def price_submission(
     """
     edition = read_edition(spark, data_dir)
     train, test, sample = read_tables(spark, data_dir, TRAIN, TEST, SAMPLE).values()
-    model = price_models.PriceModel.fit(clean(train, edition))
+    model = price_models.PriceModel.fit(clean(spread_if_small(train), edition))
     output_dir = output_dir or scratch_folder(spark, "price_submission")
 
     def submit() -> DataFrame:
@@ -81,3 +89,8 @@ def price_submission(
 def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absent, unknown, repeated and badly priced ids of a submission; none if it is sound."""
     return baseline.submission_problems(*read_tables(spark, data_dir, SAMPLE, TEST).values())
+
+
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, edition = train_and_edition(spark, data_dir)
+    return clean(spread_if_small(train), edition)

@@ -15,7 +15,7 @@ from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.quantiles import QUARTILES
 from lotwash.operators.rows import peek
 from lotwash.plans.common import raw_train, train_and_edition
-from lotwash.sources.tables import SAMPLE, TEST, TRAIN, read_tables
+from lotwash.sources.tables import SAMPLE, TEST, TRAIN, read_tables, spread_if_small
 from lotwash.workspace import run_together
 
 
@@ -101,7 +101,8 @@ def profile_any_table(
     tables: Sequence[str] = ("lineitem", "orders", "events", "documents"),
 ) -> DataFrame:
     """The exact profile of every column of the named tables, whatever their schemas."""
-    return profile.profile_tables(read_tables(spark, data_dir, *tables))
+    frames = read_tables(spark, data_dir, *tables)
+    return profile.profile_tables({name: spread_if_small(frame) for name, frame in frames.items()})
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

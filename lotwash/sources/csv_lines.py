@@ -11,16 +11,12 @@ from lotwash.operators.columns import local_frame
 from lotwash.operators.lookup import lookup
 from lotwash.operators.ranking import running_totals
 from lotwash.sources.files import Folder, glob_escaped
-from lotwash.sources.tables import table_path
+from lotwash.sources.tables import spread_if_small, table_path
 from lotwash.workspace import measure, stage
 
 LINES_TABLE = "csv_lines"
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, dataset STRING, line_no BIGINT, line_text STRING"
 
-# A table of this stored size is worth parsing on several cores, but too small for Spark to split.
-_SPREAD_BYTES = range(1 << 20, 16 << 20)
-_SPREAD_TASKS = 8
-
 
 def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None = None) -> DataFrame:
     """The lines in ``data_dir``: its ``csv_lines`` table if it has one, else its ``*.csv`` files.
@@ -31,7 +27,7 @@ def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None =
     folder = Folder(spark, data_dir)
     if folder.holds(f"{LINES_TABLE}.parquet"):
         lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE))
-        return _not_yet_loaded(_spread(lines), loaded)[0]
+        return _not_yet_loaded(spread_if_small(lines), loaded)[0]
     files = local_frame(spark, [(name,) for name in folder.find("*.csv")], "file_name string")
     files, last_line_id = _not_yet_loaded(files, loaded)
     # Only paths are gathered here, as Spark does itself for every read.
@@ -51,12 +47,6 @@ def _not_yet_loaded(rows: DataFrame, loaded: DataFrame | None) -> tuple[DataFram
     return lookup(rows, ledger, ["file_name"], how="anti"), ledger.metrics["last"] or 0
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Deal out a table of a few megabytes. Larger ones come in enough splits as they are."""
-    size = int(str(lines._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return lines.repartition(_SPREAD_TASKS, "line_id") if size in _SPREAD_BYTES else lines
-
-
 def _numbered_lines(text: DataFrame, folder: Folder, last_line_id: int) -> DataFrame:
     """Number the lines without a shuffle, so that one huge file is still read by many tasks.
 

@@ -20,6 +20,10 @@ TEST = "test_listings"
 SAMPLE = "sample_submission"
 FEED = "listing_feed"
 
+# Stored sizes that are worth several cores but too small for Spark to split.
+_SPREAD_BYTES = range(1 << 20, 16 << 20)
+_SPREAD_TASKS = 8
+
 # The columns that hold an entry's number, key and label in each table of an edition.
 _ENTRY_COLUMNS = {
     BRAND_ALIASES: ("entry_no", "alias_key", "brand"),
@@ -45,6 +49,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return dict(zip(names, run_together(spark, reads)))
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal out a freshly read table of a few megabytes, ahead of very costly work per row.
+
+    Spark reads such a table in one or two tasks. A larger one comes in enough splits and is
+    returned as it is, so nothing big is ever shuffled for this.
+    """
+    size = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return table.repartition(_SPREAD_TASKS) if size in _SPREAD_BYTES else table
+
+
 def read_entries(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     """The entries of the named dictionary tables; by default of all four."""
 
