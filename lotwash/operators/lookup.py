@@ -14,6 +14,9 @@ HOT_KEY_ROWS = 100_000
 # At most this many are. Any key beyond them holds less than a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
 
+# A stream's busy keys are not known ahead, so each of its keys is split this many ways.
+STREAM_SALTS = 32
+
 # The most values whose results ``with_memo`` works out ahead.
 MEMO_ENTRIES = 20_000
 
@@ -36,14 +39,16 @@ def lookup(
     if isinstance(table, DataFrame):
         table = measure(table)
 
-    def join(part: DataFrame, entries: Measured) -> DataFrame:
+    def join(part: DataFrame, entries: Measured, keys: Sequence[str] = on) -> DataFrame:
         right = entries.frame.hint("broadcast" if entries.fits_broadcast else "merge")
         if not null_matches:
-            return part.join(right, list(on), how)
-        return join_with_nulls(part, right, on, how)
+            return part.join(right, list(keys), how)
+        return join_with_nulls(part, right, keys, how)
 
-    if table.fits_broadcast or rows.isStreaming:
+    if table.fits_broadcast:
         return join(rows, table)
+    if rows.isStreaming:
+        return join(*_salted(rows, table), [*on, "_salt"]).drop("_salt")
     is_hot = _hot_key_test(rows, table.frame, on)
     if is_hot is None:
         return join(rows, table)
@@ -74,6 +79,15 @@ def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return joined.drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, table: Measured) -> tuple[DataFrame, Measured]:
+    """Each row with one ``_salt``, and each entry of the table with all of them."""
+    copies = table.frame.selectExpr("*", f"explode(sequence(0L, {STREAM_SALTS - 1})) AS _salt")
+    return (
+        rows.selectExpr("*", f"pmod(xxhash64(*), {STREAM_SALTS}) AS _salt"),
+        Measured(copies, STREAM_SALTS * table.n_rows, STREAM_SALTS * table.n_bytes),
+    )
+
+
 def _hot_key_test(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> str | None:
     """SQL that picks the busiest keys on either side, or None if no key is busy.
 

@@ -14,8 +14,8 @@ from lotwash.sources.versions import Versions
 class DeliveryStore:
     """Parquet tables under ``<path>/load=<n>/status=<status>/dataset=<dataset>``.
 
-    A load parses its lines once and writes the accepted and the quarantined ones in one job. It
-    counts only once that job has finished, so a stopped load is simply made again.
+    The status is 'accepted', 'quarantined' or 'header'. A load parses its lines once and writes all
+    three in one job. It counts only once that job has finished, so a stopped load is made again.
     """
 
     def __init__(self, spark: SparkSession, path: str, column_types: Mapping[str, str]):
@@ -29,22 +29,25 @@ class DeliveryStore:
 
         ``header_names`` says what the files call a column, where that is not its own name.
         """
-        is_first = not self._loads.finished()
-        lines = read_delivery(self._spark, data_dir, None if is_first else self._stored())
-        is_data = "line_no != 1 AND line_text != ''"
-        if not is_first and lines.where(is_data).isEmpty():
+        earlier = self._loads.finished()
+        loaded = None
+        if earlier:
+            # Each file left a header or quarantined lines, and the last load has the highest id.
+            loaded = self._stored().where(f"status != 'accepted' OR load = {earlier[-1].number}")
+        lines = read_delivery(self._spark, data_dir, loaded).where("line_no = 1 OR line_text != ''")
+        if earlier and lines.isEmpty():
             return
-        rows = CsvRecords(lines).parse(self._column_types, header_names).where(is_data)
+        rows = CsvRecords(lines).parse(self._column_types, header_names)
         self._loads.write(
             rows.selectExpr(
-                "if(outcome = 'accepted', 'accepted', 'quarantined') AS status",
+                "if(outcome IN ('accepted', 'header'), outcome, 'quarantined') AS status",
                 "dataset",
                 "line_id",
                 "file_name",
                 "line_no",
                 "record.*",
                 "if(outcome = 'accepted', NULL, line_text) AS line_text",
-                "nullif(outcome, 'accepted') AS reason",
+                "if(outcome IN ('accepted', 'header'), NULL, outcome) AS reason",
             ),
             "load",
             partition_by=["status", "dataset"],
@@ -67,7 +70,7 @@ class DeliveryStore:
 
     def _stored(self) -> DataFrame:
         declared = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._column_types.items())
-        schema = f"{LINES_SCHEMA}, status STRING, reason STRING, {declared}"
+        schema = f"{LINES_SCHEMA}, load INT, status STRING, reason STRING, {declared}"
         paths = [load.path for load in self._loads.finished()]
         if not paths:
             return local_frame(self._spark, [], schema)

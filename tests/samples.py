@@ -173,7 +173,7 @@ def csv_files() -> dict[str, list[str]]:
         ],
         "train/empty-header.csv": ["", "15,Arvo", ""],
         "train/broken-header.csv": ['listing_id,"brand', '16,"Arvo'],
-        "test/a.csv": ["listing_id,brand,engine_size", "17,Arvo,", "18,7,"],
+        "test/a.csv": ['listing_id,brand,engine_size,,"a.b`, c"', "17,Arvo,,1,2", "18,7,"],
         "sample/only-header.csv": ["listing_id,price"],
     }
 

@@ -69,6 +69,16 @@ def test_unusable_events_are_quarantined_once(spark, awkward_dir, tmp_path):
     assert_same_rows(quarantine.select("event_id"), unusable)
 
 
+def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    offer = next(event for event in EVENTS if not event["withdrawn"])
+    data_dir = samples.write_tables(tmp_path, listing_feed=[offer] * 30_000)
+    writer = feed.offers(feed.read_feed(spark, data_dir), ["price"]).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 @pytest.mark.parametrize("name", ["stream_clean_listings", "stream_daily_quality"])
 def test_a_stream_may_start_before_its_first_file(spark, data_dir, name):
     before = dict(spark.conf.getAll)
