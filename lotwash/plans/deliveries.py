@@ -23,6 +23,7 @@ from lotwash.listings import (
 from lotwash.operators import profile
 from lotwash.operators.cleaning import clean, count_spellings, unresolved_models
 from lotwash.operators.columns import local_frame, union_labelled
+from lotwash.operators.dictionary import Edition
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.distribution import mark_outliers
 from lotwash.operators.rows import last_per_key
@@ -57,29 +58,13 @@ def explore_and_clean_files(
     edition = read_json_edition(spark, mapping_dir or data_dir, mapping_files)
     output_dir = output_dir or scratch_folder(spark, "explore_and_clean_files")
     raw = _loaded(spark, data_dir, output_dir, header_names).table("train")
-    ids, spellings = ["line_id", KEY], count_spellings(raw)
-    tables = {
-        "features": lambda: clean(raw, edition).drop(TARGET),
-        "target": raw.select(*ids, TARGET),
-        "reports/columns": profile.column_counts(raw.drop("line_id")),
-        "reports/statistics": lambda: profile.describe(raw, NUMBERS),
-        "reports/missing": lambda: missing_before_and_after(raw.drop(*ids), edition, TARGET),
-        "reports/unresolved_models": lambda: unresolved_models(clean(spellings, edition)),
-    }
 
     def with_findings() -> DataFrame:
         marked = mark_outliers(raw, "reg_year", finite_only=False)
         return clean(marked, edition, filled_flag="brand_filled")
 
-    listings, *_ = run_together(
-        spark,
-        [
-            with_findings,
-            lambda: write_tables(spark, output_dir, tables),
-            lambda: write_tables(spark, f"{output_dir}/reports", YearInspection(raw).plots()),
-            lambda: write_counts(raw, "model", output_dir),
-        ],
-    )
+    write_outputs = partial(_write_outputs, raw, edition, output_dir)
+    listings, _ = run_together(spark, [with_findings, write_outputs])
     return listings.selectExpr(
         "line_id",
         KEY,
@@ -185,3 +170,25 @@ def _loaded(
     store = DeliveryStore(spark, f"{output_dir}/loads", COLUMN_TYPES)
     store.load(data_dir, header_names)
     return store
+
+
+def _write_outputs(raw: DataFrame, edition: Edition, output_dir: str) -> None:
+    """The tables, reports and model counts of the whole run, written side by side."""
+    spark = raw.sparkSession
+    ids, spellings = ["line_id", KEY], count_spellings(raw)
+    tables = {
+        "features": lambda: clean(raw, edition).drop(TARGET),
+        "target": raw.select(*ids, TARGET),
+        "reports/columns": profile.column_counts(raw.drop("line_id")),
+        "reports/statistics": lambda: profile.describe(raw, NUMBERS),
+        "reports/missing": lambda: missing_before_and_after(raw.drop(*ids), edition, TARGET),
+        "reports/unresolved_models": lambda: unresolved_models(clean(spellings, edition)),
+    }
+    run_together(
+        spark,
+        [
+            lambda: write_tables(spark, output_dir, tables),
+            lambda: write_tables(spark, f"{output_dir}/reports", YearInspection(raw).plots()),
+            lambda: write_counts(raw, "model", output_dir),
+        ],
+    )

@@ -48,8 +48,11 @@ def write_json_object(
         folder.write_text(_FIRST, around[0] + "{\n")
         folder.write_text(_LAST, "}" + around[1] + "\n")
 
-    if rows.n_bytes > MAX_FILE_BYTES or Folder(spark, path).exists():
-        write_pieces(Folder(spark, path))
+    destination = Folder(spark, path)
+    if destination.exists() and not all(map(_is_piece, destination.glob("*"))):
+        raise FileExistsError(f"{path} is a folder that holds more than an earlier export.")
+    if rows.n_bytes > MAX_FILE_BYTES or destination.exists():
+        write_pieces(destination)
     else:
         with StagingFolder(spark, path) as staging:
             write_pieces(staging)
@@ -63,3 +66,8 @@ def write_ruleset(aliases: DataFrame, rules: Sequence[Rule], path: str) -> DataF
     listed = json.dumps([{"pattern": r.regex, "replace": r.replacement} for r in rules], indent=1)
     around = (f'{{"regex_rules": {listed},\n"aliases": ', "}")
     return write_json_object(aliases, "key", "label", path, ["label"], around)
+
+
+def _is_piece(name: str) -> bool:
+    is_part = name.startswith("part-") and name.endswith(".txt")
+    return is_part or name in (_FIRST, _LAST, "_SUCCESS", "_temporary")

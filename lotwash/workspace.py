@@ -1,6 +1,7 @@
 """Shared scratch space, and intermediate results that outlive a lost executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +45,16 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lotwash-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not checkpoint_dir:
+    # Spark reads the setting only at start-up, but a session may be given it later.
+    if not checkpoint_dir or _folder_path(folder) not in _folder_path(checkpoint_dir):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _folder_path(address: str) -> str:
+    return posixpath.normpath(urlsplit(address).path or "/").rstrip("/") + "/"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/lotwash/{purpose}-{uuid.uuid4().hex}"

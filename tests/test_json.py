@@ -140,6 +140,13 @@ def test_a_huge_object_is_left_in_ordered_pieces(spark, tmp_path, as_if_large, m
         assert json.loads(text, object_pairs_hook=list) == [(str(i), i) for i in range(n_members)]
 
 
+def test_an_export_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_json_object(spark.range(1).selectExpr("'k' AS key", "id"), "key", "id", str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_derived_brands_are_saved_as_a_flat_dictionary(spark, awkward_dir, tmp_path):
     brands = dictionaries.derive_model_brands(spark, awkward_dir, str(tmp_path))
     saved = json.loads((tmp_path / "parents.json").read_text(encoding="utf-8"))

@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lotwash import cli, workspace
 from lotwash.catalog import JOBS
@@ -57,6 +58,20 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert workspace.scratch_folder(spark, "trial").startswith(folder)
 
 
+def test_a_folder_that_is_named_later_is_used_from_then_on(spark, tmp_path):
+    def name_folder(folder: str) -> SparkSession:
+        return SparkSession.builder.config("spark.checkpoint.dir", folder).getOrCreate()
+
+    before = spark.conf.get("spark.checkpoint.dir")
+    try:
+        session = name_folder(tmp_path.as_uri())
+        kept = [workspace.checkpoint(session.range(3)) for _ in range(2)]
+    finally:
+        name_folder(before)
+    (own_folder,) = tmp_path.iterdir()
+    assert len(list(own_folder.glob("rdd-*"))) == len(kept)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
