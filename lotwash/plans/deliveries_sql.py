@@ -93,6 +93,7 @@ CSV_FILE_REPORT = f"""WITH {_LINE_TABLES}
 SELECT file_name, outcome, count(*) AS n_lines, min(line_no) AS first_line_no
 FROM records GROUP BY ALL"""
 
+# Values are centred for the deviation, as DuckDB's running one loses digits on ten-digit ids.
 LOAD_AND_PROFILE = f"""WITH {_LINE_TABLES},
 header_names AS (SELECT DISTINCT dataset, unnest(names) AS column_name FROM headers),
 cells AS (
@@ -106,9 +107,10 @@ kinds AS (
                 WHEN count(cell) = count({_number('cell')}) THEN 'double'
                 ELSE 'string' END AS inferred_type
     FROM cells GROUP BY dataset, column_name)
-SELECT * EXCLUDE (x), {STATISTICS}
+SELECT * EXCLUDE (x, centred), {STATISTICS.replace('stddev_samp(x)', 'stddev_samp(centred)')}
 FROM (SELECT kinds.*,
-             if(dataset = 'train' AND inferred_type != 'string', {_number('cell')}, NULL) AS x
+             if(dataset = 'train' AND inferred_type != 'string', {_number('cell')}, NULL) AS x,
+             x - median(x) OVER (PARTITION BY dataset, column_name) AS centred
       FROM kinds JOIN cells USING (dataset, column_name))
 GROUP BY ALL"""
 
