@@ -7,8 +7,8 @@ that their own batch of links connects, so few passes are needed in practice.
 """
 
 import random
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.operators.lookup import lookup
+from lotwash.shipping import ship_package
 from lotwash.workspace import Measured, measure
 
-# A task joins up this many Arrow batches of links at a time: a million links by default.
-BATCHES_AT_ONCE = 100
+# A task joins up this many links at a time.
+LINKS_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,11 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
+    ship_package(links.sparkSession)
     orders = random.Random(0)
     remaining = _distinct_links(links.toDF("a", "b"))
     passes: list[Measured] = []
     while True:
-        propose = _leader_proposals(orders.getrandbits(64) | 1, BATCHES_AT_ONCE)
+        propose = partial(_propose_leaders, orders.getrandbits(64) | 1, LINKS_AT_ONCE)
         merged = measure(
             remaining.mapInArrow(propose, "node long, leader long, precedence long")
             .groupBy("node")
@@ -55,7 +57,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return measure(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()).frame
+    """Each link once, packed into full loads: the more a task sees, the more it can merge."""
+    distinct = measure(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return distinct.frame.coalesce(distinct.n_rows // LINKS_AT_ONCE + 1)
 
 
 def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:
@@ -65,29 +69,42 @@ def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:
     return followed.select(frame.columns)
 
 
-def _leader_proposals(multiplier: int, batches_at_once: int) -> Callable:
-    """A task that proposes, for each node in a batch of links, the first node it reaches there.
+def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node below ``n_nodes``, the smallest one that the links ``a``-``b`` lead it to."""
+    leader = np.arange(n_nodes)
+    while (leader[a] != leader[b]).any():
+        earlier, later = np.minimum(leader[a], leader[b]), np.maximum(leader[a], leader[b])
+        np.minimum.at(leader, later, earlier)
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
 
-    Multiplying by an odd number permutes the 64-bit ids, and that is the random order. The task is
-    a closure over numpy and Arrow alone, so executors need no copy of this package.
+
+def _propose_leaders(
+    multiplier: int, links_at_once: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each node in a load of links, the first node that it reaches within that load.
+
+    Multiplying by an odd number permutes the 64-bit ids, and that is the random order.
     """
+    for links in _loads(batches, links_at_once):
+        ends = np.concatenate([column.to_numpy() for column in links.columns])
+        shuffled = (ends.view(np.uint64) * np.uint64(multiplier)).view(np.int64)
+        precedence, first, index = np.unique(shuffled, return_index=True, return_inverse=True)
+        leader = smallest_reachable(*np.split(index, 2), len(precedence))
+        nodes = ends[first]
+        yield pa.record_batch(
+            {"node": nodes, "leader": nodes[leader], "precedence": precedence[leader]}
+        )
+
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, batches_at_once)):
-            links = pa.Table.from_batches(chunk)
-            ends = np.concatenate([column.to_numpy() for column in links.columns])
-            shuffled = (ends.view(np.uint64) * np.uint64(multiplier)).view(np.int64)
-            precedence, first, index = np.unique(shuffled, return_index=True, return_inverse=True)
-            a, b = np.split(index, 2)
-            leader = np.arange(len(precedence))
-            while (leader[a] != leader[b]).any():
-                earlier, later = np.minimum(leader[a], leader[b]), np.maximum(leader[a], leader[b])
-                np.minimum.at(leader, later, earlier)
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
-            nodes = ends[first]
-            yield pa.record_batch(
-                {"node": nodes, "leader": nodes[leader], "precedence": precedence[leader]}
-            )
-
-    return propose
+def _loads(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import is_instance_of
@@ -63,10 +64,14 @@ class Folder:
         )
 
     def write_text(self, name: str, text: str) -> None:
+        """Create the small text file ``name``."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create the small file ``name``."""
         stream = self._system.create(self._file(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -116,15 +121,21 @@ class Folder:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
 
-class StagingFolder(Folder):
-    """A new hidden folder beside ``destination`` that exists for the length of a ``with`` block."""
+class TemporaryFolder(Folder):
+    """A new folder in ``parent`` that exists for the length of a ``with`` block."""
 
-    def __init__(self, spark: SparkSession, destination: str):
-        parent = posixpath.dirname(destination) or "."
-        super().__init__(spark, posixpath.join(parent, f"_staging-{uuid.uuid4().hex}"))
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}"))
 
-    def __enter__(self) -> "StagingFolder":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
         self._system.delete(self._path_class(self.path), True)
+
+
+class StagingFolder(TemporaryFolder):
+    """A hidden temporary folder beside ``destination``."""
+
+    def __init__(self, spark: SparkSession, destination: str):
+        super().__init__(spark, posixpath.dirname(destination) or ".", "_staging")

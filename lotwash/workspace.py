@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lotwash.functions.names import quoted
 from lotwash.session import is_local
+from lotwash.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -73,6 +74,22 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Scratch(TemporaryFolder):
+    """Room in the shared folder for large intermediate tables, freed when the ``with`` block ends.
+
+    Checkpoint whatever has to outlive the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/lotwash", "scratch")
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once and keep it as Parquet, of which readers take only their part."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A computed frame of known size, so that a join strategy can rest on facts."""

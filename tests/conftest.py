@@ -31,7 +31,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
@@ -84,7 +87,7 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(dictionary, "MAX_HELD_ENTRIES", 3)
     monkeypatch.setattr(quantiles, "MAX_SORTED_ENTRIES", 3)
     monkeypatch.setattr(quantiles, "CELL_CUTS", 8)
-    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 10)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

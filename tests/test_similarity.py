@@ -68,7 +68,7 @@ def test_an_edit_is_found_anywhere_in_a_long_key(spark):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark, settings, monkeypatch):
-    monkeypatch.setattr("lotwash.operators.components.BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr("lotwash.operators.components.LINKS_AT_ONCE", 50)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     links = [(i, i + 1) for i in range(300)] + [(-1, -i) for i in range(2, 150)] + [(2**62, 999)]
     found = connected_components(local_frame(spark, links, "a long, b long")).collect()
