@@ -104,6 +104,11 @@ class Folder:
         overwrite[0] = option.OVERWRITE
         files.rename(self._file(name), self._path_class(destination), overwrite)
 
+    @cached_property
+    def address(self) -> str:
+        """The folder's full URI, which means the same on every machine."""
+        return self._system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     @cached_property
     def _prefix(self) -> str:
         absolute = self._system.makeQualified(self._path_class(self.path)).toUri().getPath()
