@@ -79,6 +79,11 @@ class Ragged:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(), offsets_of(sizes))
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -85,8 +85,9 @@ def deal_tiles(rows: DataFrame, crowds: Measured, across_blocks: bool = True) ->
     if not across_blocks:
         blocks = blocks.where("block IS NULL OR NOT settled")
         partners, within = "array(block)", Side.ALONE
+    tile = "xxhash64(bucket, least(block, partner), greatest(block, partner))"
     return blocks.selectExpr("*", f"explode_outer({partners}) AS partner").selectExpr(
-        "if(block IS NULL, bucket, xxhash64(bucket, least(block, partner), block + partner)) AS tile",
+        f"if(block IS NULL, bucket, {tile}) AS tile",
         f"""CASE WHEN block IS NULL THEN {Side.BOTH}Y WHEN block = partner THEN {within}Y
             WHEN block < partner THEN {Side.LEFT}Y ELSE {Side.RIGHT}Y END AS side""",
         *others,

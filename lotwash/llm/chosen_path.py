@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import minhash
+from lotwash.llm.arrays import Ragged
 from lotwash.llm.clusters import exact_clusters, neighbourhoods
 from lotwash.llm.documents import (
     ADDRESS,
@@ -89,7 +90,7 @@ def drop_near_duplicates(
 
 
 def runs_for_recall(threshold: float, depth: int, recall: float) -> int:
-    """How many runs keep a pair at ``threshold`` together down to ``depth``, with this ``recall``."""
+    """How many runs keep a pair at ``threshold`` together down to ``depth`` with ``recall``."""
     whole, extra = divmod(1 / threshold, 1)
     n_equal = np.arange(PATH_TOKENS + 1)
     chances = np.array([float(math.comb(PATH_TOKENS, k)) for k in n_equal])
@@ -209,7 +210,7 @@ def _tokens(shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Colum
     sets = shingle_sets(Words(texts).by_text, shingle_words)
     filled = np.flatnonzero(sets.sizes)
     minima = minhash.signatures(sets.take(filled), minhash.SKETCH_HASHES)
-    tokens = minhash.matrix_rows(minima[:, :PATH_TOKENS])
+    tokens = Ragged.from_matrix(minima[:, :PATH_TOKENS])
     return {**addresses(rows, filled), "tokens": tokens, "sketch": minhash.sketches(minima)}
 
 

@@ -115,7 +115,7 @@ def _links_among_settled(rows: DataFrame) -> DataFrame:
 
 
 def _similar(both, apart, threshold: Fraction):
-    """The Jaccard test, from the summed sizes of two sets and that of their symmetric difference."""
+    """The Jaccard test, from two sets' summed sizes and that of their symmetric difference."""
     return (both - apart) * threshold.denominator >= (both + apart) * threshold.numerator
 
 

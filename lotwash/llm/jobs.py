@@ -1,11 +1,83 @@
 """Each corpus operator, with its production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotwash.llm import chosen_path, line_dedup
+from lotwash.llm import (
+    chosen_path,
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    passages,
+    quality_model,
+    quality_rules,
+)
+from lotwash.llm.web_archive import WebArchive
 from lotwash.sources.tables import read_table
+from lotwash.workspace import scratch_folder
 
 DOCUMENTS = "documents"
+BENCHMARK = "benchmark"
+LABELS = "labels"
+PAGES = "pages"
+
+# Dealt out in turn to the sources, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    return passages.deduplicate_passages(read_table(spark, data_dir, DOCUMENTS))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items of which it holds half or more, in any order."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in (DOCUMENTS, BENCHMARK))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the four fifths that are not ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, DOCUMENTS), _fold(5) == 0
+    predicted = language.identify_languages(docs, language.train_tagger(docs.where(~held_out)))
+    return _with_held_out(predicted, held_out)
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, and whether it passes all rules."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    cascade = quality_rules.plan_cascade(docs, quality_rules.STYLE_RULES)
+    return quality_rules.quality_report(docs, cascade)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as an indexed WARC archive, and describe each as it is read back."""
+    pages = read_table(spark, data_dir, PAGES)
+    archive = WebArchive.write(pages, output_dir or scratch_folder(spark, "archive"))
+    return archive.read_pages(pages).selectExpr(
+        "page_id",
+        "bigint(octet_length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "refers_to",
+        "url",
+    )
+
+
+def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix as large as the corpus."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return mixing.plan_mix(docs, mixing.cycling_weights(SOURCE_WEIGHTS))
+
+
+def predict_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of those not ``held_out``."""
+    docs, labels = (read_table(spark, data_dir, name) for name in (DOCUMENTS, LABELS))
+    held_out = _fold(3) == 1
+    model = quality_model.train_quality_model(docs, labels.where(~held_out))
+    return _with_held_out(quality_model.score_quality(docs, model), held_out)
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +88,18 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard of 0.8 on five-word shingles."""
     return chosen_path.similarity_classes(read_table(spark, data_dir, DOCUMENTS))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.scan_licenses(read_table(spark, data_dir, DOCUMENTS))
+
+
+def _fold(n_folds: int) -> Column:
+    """Null for a row without an id, which is neither learned from nor held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def _with_held_out(predicted: DataFrame, held_out: Column) -> DataFrame:
+    flag = held_out.eqNullSafe(True).alias("held_out")
+    return predicted.select("doc_id", flag, *predicted.columns[1:])

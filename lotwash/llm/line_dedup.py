@@ -72,7 +72,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int
     )
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22
+) -> DataFrame:
     """``docs``, with all its columns, holding the texts of ``deduplicate_lines``.
 
     A document that loses all its words goes. ``n_chars``, if present, follows the new text.
@@ -96,8 +98,8 @@ def _removals(docs: DataFrame, threshold: float, counter_bits: int) -> Measured:
     texts = addressed_texts(docs)
     rarity = spark.sparkContext.broadcast(word_rarity(texts, counter_bits))
     with Scratch(spark) as scratch:
-        lines = scratch.stage(map_texts(texts, partial(_describe_lines, rarity, exact), _LINE_SCHEMA))
-        lines = mark_repeats(lines, "member", LINE_ADDRESS)
+        described = map_texts(texts, partial(_describe_lines, rarity, exact), _LINE_SCHEMA)
+        lines = mark_repeats(scratch.stage(described), "member", LINE_ADDRESS)
         matched = _matched_sets(lines.where("NOT is_repeat"), texts, exact, scratch)
         judged = lookup(lines, matched.withColumn("matched", F.lit(True)), ["member"]).selectExpr(
             *LINE_ADDRESS, "is_repeat OR matched IS TRUE AS removed"

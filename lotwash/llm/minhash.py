@@ -41,12 +41,7 @@ def sketches(minima: np.ndarray) -> Ragged:
     """The sketch of each row of ``SKETCH_HASHES`` MinHash values."""
     scrambled = mix(minima.astype(np.uint64)).astype(np.uint8)
     bits = np.packbits(np.hstack([scrambled & 1, scrambled & 2]), axis=1)
-    return matrix_rows(bits.view(np.uint64))
-
-
-def matrix_rows(matrix: np.ndarray) -> Ragged:
-    """A matrix as a list column."""
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    return Ragged.from_matrix(bits.view(np.uint64))
 
 
 def max_sketch_distance(threshold: float) -> int:
@@ -64,7 +59,7 @@ def sketches_are_close(a: str, b: str, threshold: float) -> Column:
 
 
 def repeats_for_recall(chance: float, recall: float) -> int:
-    """How often to try something that works with this ``chance``, to have it work with ``recall``."""
+    """How often to try something that works with this ``chance``, to reach ``recall``."""
     return 1 if chance >= recall else math.ceil(math.log1p(-recall) / math.log1p(-chance))
 
 

@@ -1,0 +1,114 @@
+"""Long runs of words that an earlier document holds verbatim, wherever they stand in a paragraph.
+
+A passage pasted into two unrelated paragraphs leaves them dissimilar as wholes. So every window of
+words has a one-value MinHash band of its own: the least hash of its shingles. Neighbouring windows
+mostly have the same value, which keeps the bands few. Only the windows whose band collides with
+another document's are then compared exactly.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lotwash.llm.arrays import Ragged, RollingHash, offsets_of, run_offsets
+from lotwash.llm.buckets import colliding, crowded_buckets
+from lotwash.llm.documents import ADDRESS, ADDRESS_SCHEMA, addresses, mark_repeats
+from lotwash.llm.tasks import Columns, map_texts
+from lotwash.llm.words import Words, window_starts
+from lotwash.operators.lookup import lookup
+from lotwash.workspace import Measured, Scratch, measure
+
+_MEMBER = "(doc_id, text_hash) AS member"
+
+
+def quoted_windows(texts: DataFrame, n_words: int) -> Measured:
+    """By address, the ``quoted`` word numbers at which ``n_words`` of an earlier document begin.
+
+    Windows that lie wholly in a text's ``repeated_lines`` are known already and are passed over.
+    """
+    with Scratch(texts.sparkSession) as scratch:
+        schema = f"{ADDRESS_SCHEMA}, bands array<long>"
+        bands = scratch.stage(map_texts(texts, partial(_distinct_bands, n_words), schema))
+        shared = (
+            colliding(bands.selectExpr("explode(bands) AS bucket", _MEMBER))
+            .groupBy("member.doc_id", "member.text_hash")
+            .agg(F.collect_set("bucket").alias("bands"))
+        )
+        suspects = lookup(texts, shared, ADDRESS, "inner")
+        schema = f"{ADDRESS_SCHEMA}, bucket long, first_word int, hashes array<long>"
+        runs = scratch.stage(map_texts(suspects, partial(_colliding_windows, n_words), schema))
+        repeats = _later_windows(runs.selectExpr("*", _MEMBER))
+        return measure(repeats.groupBy(*ADDRESS).agg(F.collect_set("word_no").alias("quoted")))
+
+
+def in_lines(words: Words, numbers: pa.ListArray) -> np.ndarray:
+    """For each word, whether its line is among the ``numbers`` listed for its text."""
+    listed, lines = Ragged.from_arrow(numbers), words.lines
+    is_listed = np.isin(lines.row << 32 | lines.number, listed.owners << 32 | listed.values)
+    return np.repeat(is_listed, lines.words.sizes)
+
+
+def windows_within(marked: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
+    """For each window, whether all its words are ``marked``."""
+    n_marked = offsets_of(marked)
+    return n_marked[starts + n_words] - n_marked[starts] == n_words
+
+
+def _later_windows(runs: DataFrame) -> DataFrame:
+    """The address and ``word_no`` of each window whose hash an earlier document has.
+
+    Equal windows have equal bands, so whole runs are shuffled by band. Those of a crowded band are
+    reduced to their first occurrences before any shuffle.
+    """
+
+    def windows(part: DataFrame) -> DataFrame:
+        exploded = part.selectExpr("*", "posexplode(hashes) AS (place, hash)")
+        return exploded.selectExpr("bucket", "hash", *ADDRESS, "first_word + place AS word_no")
+
+    crowds = crowded_buckets(runs, estimate=True)
+    crowded = mark_repeats(windows(lookup(runs, crowds, ["bucket"], "semi")), "hash", ADDRESS)
+    quiet = windows(lookup(runs, crowds, ["bucket"], "anti").repartition("bucket")).withColumn(
+        "is_repeat", F.rank().over(Window.partitionBy("hash", "bucket").orderBy(*ADDRESS)) > 1
+    )
+    return quiet.unionByName(crowded).where("is_repeat")
+
+
+def _open_windows(words: Words, rows: pa.RecordBatch, n_words: int) -> tuple[Ragged, np.ndarray]:
+    """Where each text's windows begin, leaving out the known ones, and the band of each."""
+    starts = window_starts(words.by_text, n_words)
+    is_known = windows_within(in_lines(words, rows["repeated_lines"]), starts.values, n_words)
+    starts = starts.where(~is_known)
+    # Shingles of a third of a window are too long to be shared by chance or through a stock phrase.
+    shingle_words = max(1, n_words // 3)
+    places = np.arange(len(words.starts) - shingle_words + 1)
+    least = RollingHash(words.by_text.values).of(places, places + shingle_words).view(np.int64)
+    covered, n_shingles = 1, n_words - shingle_words + 1
+    while step := min(covered, n_shingles - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return starts, least[starts.values]
+
+
+def _distinct_bands(n_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
+    starts, bands = _open_windows(Words(texts), rows, n_words)
+    distinct = starts.holding(bands).as_sets()
+    return {**addresses(rows, np.arange(len(texts))), "bands": distinct}
+
+
+def _colliding_windows(n_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
+    """One row per run of consecutive windows that have the same colliding band."""
+    words = Words(texts)
+    starts, bands = _open_windows(words, rows, n_words)
+    collides = np.isin(bands, rows["bands"].flatten().to_numpy())
+    starts, bands = starts.where(collides), bands[collides]
+    bounds = run_offsets(bands, starts.owners, starts.values - np.arange(len(bands)))
+    first = bounds[:-1]
+    hashes = RollingHash(words.by_text.values).of(starts.values, starts.values + n_words)
+    return {
+        **addresses(rows, starts.owners[first]),
+        "bucket": bands[first],
+        "first_word": starts.values[first] - words.by_text.offsets[starts.owners[first]],
+        "hashes": Ragged(hashes, bounds),
+    }

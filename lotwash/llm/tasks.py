@@ -4,7 +4,8 @@ A task needs about 50 bytes of working memory per character of its portion. A te
 so the longest text sets the peak.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,18 @@ from lotwash.shipping import ship_package
 
 PORTION_BYTES = 768 * 1024
 
+Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | Ragged | pa.Array | list]
 
 
 def map_batches(
-    frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    frame: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``task`` makes of each partition's batches."""
     ship_package(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         return (_record_batch(columns, fields) for columns in task(batches))
 
     return frame.mapInArrow(run, schema)
@@ -51,7 +53,7 @@ def text_function(
     fields = to_arrow_schema(struct)
 
     def run(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch(columns, ["text", *map(str, range(1, len(columns)))])
+        batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
         parts = [task(texts, *rows.columns[1:]) for texts, rows in text_portions([batch])]
         return pa.concat_arrays([_record_batch(part, fields).to_struct_array() for part in parts])
 
@@ -59,13 +61,23 @@ def text_function(
     return F.arrow_udf(run, struct).asNondeterministic()
 
 
+def as_rows(batches: Batches) -> Iterator[tuple]:
+    """A stream of batches as tuples of Python values."""
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def as_columns(rows: Iterable[tuple], names: Sequence[str], size: int = 4096) -> Iterator[Columns]:
+    """A stream of rows as batches of ``size``."""
+    return (dict(zip(names, map(list, zip(*batch)))) for batch in batched(rows, size))
+
+
 def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], pa.RecordBatch]]:
     """Texts with their rows. Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
     for batch in batches:
         encoded = batch["text"].cast(pa.large_binary())
         for portion in portions(pc.binary_length(encoded).fill_null(0).to_numpy(), PORTION_BYTES):
-            texts = [(text or b"").decode(errors="replace") for text in encoded[portion].to_pylist()]
-            yield texts, batch[portion]
+            texts = encoded[portion].to_pylist()
+            yield [(text or b"").decode(errors="replace") for text in texts], batch[portion]
 
 
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
@@ -74,7 +86,8 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 def _arrow(column: np.ndarray | Ragged | pa.Array | list, kind: pa.DataType) -> pa.Array:
     if isinstance(column, Ragged):
-        return pa.ListArray.from_arrays(column.offsets, _arrow(column.values, kind.value_type), kind)
+        values = _arrow(column.values, kind.value_type)
+        return pa.ListArray.from_arrays(column.offsets, values, kind)
     if isinstance(column, np.ndarray) and column.dtype.kind == "u":
         column = column.view(f"i{column.itemsize}")
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

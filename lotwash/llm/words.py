@@ -40,7 +40,8 @@ class Lines:
 class Words:
     """Runs of characters of kind ``made_of`` or above; by default, all that lies between blanks.
 
-    ``starts`` and ``ends`` count within ``characters``, where each text is followed by a line break.
+    ``starts`` and ``ends`` count within ``characters``, where each text is followed by a line
+    break.
     """
 
     def __init__(self, texts: Sequence[str], made_of: Kind = Kind.SYMBOL):
@@ -92,7 +93,8 @@ def _kinds() -> np.ndarray:
     kinds[np.strings.isspace(characters)] = Kind.BLANK
     kinds[np.strings.isalnum(characters)] = Kind.DIGIT
     # The scripts that use combining marks all lie in the first two planes.
-    kinds[[code for code in range(0x20000) if unicodedata.category(chr(code))[0] == "M"]] = Kind.MARK
+    marks = [code for code in range(0x20000) if unicodedata.category(chr(code))[0] == "M"]
+    kinds[marks] = Kind.MARK
     is_letter = np.strings.isalpha(characters)
     kinds[is_letter] = Kind.LETTER
     kinds[is_letter & np.strings.istitle(characters)] = Kind.CAPITAL
