@@ -86,7 +86,8 @@ def _clusters(
     schema = "member long, elements array<long>, sketch array<long>"
     fetched = fetch_lines(texts, wanted)
     sets = scratch.stage(map_texts(fetched, partial(_sets, shingle_words), schema))
-    near = neighbourhoods(collisions.join(sets.drop("elements"), "member"), threshold)
+    sketched = scratch.stage(collisions.join(sets.drop("elements"), "member"))
+    near = neighbourhoods(sketched, threshold)
     candidates = sets.drop("sketch").join(near, "member").selectExpr("*", "1L AS copies")
     return exact_clusters(scratch.stage(candidates), threshold, count_links=False)
 
