@@ -10,12 +10,6 @@ from lotwash.functions.rules import Rule
 from lotwash.sources.files import Folder, StagingFolder
 from lotwash.workspace import measure
 
-# One file has one writer, so a larger object is left in the pieces that the executors wrote.
-MAX_FILE_BYTES = 1 << 30
-
-# The names of the first and the last piece, which sort before and after Spark's "part-" files.
-_FIRST, _LAST = "begin", "the-end"
-
 
 def write_json_object(
     frame: DataFrame,
@@ -28,13 +22,14 @@ def write_json_object(
     """Replace ``path`` by an object from the unique, non-null text ``key`` to ``value``.
 
     Members follow ``order`` and then the key; the two texts ``around`` embed the object in a larger
-    document. Executors sort, render and write the members in parallel. Up to ``MAX_FILE_BYTES``,
-    their pieces are then joined into one file, and readers see the old file or the whole new one.
-    Beyond that, ``path`` becomes and stays a folder whose files, in name order, are the document.
+    document. Executors sort, render and write the members in parallel. Their pieces are then
+    streamed into one file, and readers see the old file or the whole new one.
 
     Returns the saved rows, which need not be computed again.
     """
     spark = frame.sparkSession
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"{path} is a folder, and an export replaces only a file.")
     rows = measure(frame)
     ordered = rows.frame.orderBy(*order, quoted(key))
     first_key = ordered.first()[key] if rows.n_rows else ""
@@ -42,22 +37,13 @@ def write_json_object(
         f"if({quoted(key)} = {literal(first_key)}, ' ', ',') AS separator",
         f"to_json(map({quoted(key)}, {quoted(value)})) AS member",
     ).selectExpr("concat(separator, substring(member, 2, length(member) - 2))")
-
-    def write_pieces(folder: Folder) -> None:
-        members.write.mode("overwrite").text(folder.path, compression="none")
-        folder.write_text(_FIRST, around[0] + "{\n")
-        folder.write_text(_LAST, "}" + around[1] + "\n")
-
-    destination = Folder(spark, path)
-    if destination.exists() and not all(map(_is_piece, destination.glob("*"))):
-        raise FileExistsError(f"{path} is a folder that holds more than an earlier export.")
-    if rows.n_bytes > MAX_FILE_BYTES or destination.exists():
-        write_pieces(destination)
-    else:
-        with StagingFolder(spark, path) as staging:
-            write_pieces(staging)
-            staging.concatenate([_FIRST, *staging.glob("part-*"), _LAST], "whole")
-            staging.publish("whole", path)
+    with StagingFolder(spark, path) as staging:
+        members.write.text(staging.path, compression="none")
+        staging.write_text("opening", around[0] + "{\n")
+        staging.write_text("closing", "}" + around[1] + "\n")
+        parts = sorted(staging.glob("part-*"), key=lambda name: int(name.split("-")[1]))
+        staging.concatenate(["opening", *parts, "closing"], "whole")
+        staging.publish("whole", path)
     return rows.frame
 
 
@@ -66,8 +52,3 @@ def write_ruleset(aliases: DataFrame, rules: Sequence[Rule], path: str) -> DataF
     listed = json.dumps([{"pattern": r.regex, "replace": r.replacement} for r in rules], indent=1)
     around = (f'{{"regex_rules": {listed},\n"aliases": ', "}")
     return write_json_object(aliases, "key", "label", path, ["label"], around)
-
-
-def _is_piece(name: str) -> bool:
-    is_part = name.startswith("part-") and name.endswith(".txt")
-    return is_part or name in (_FIRST, _LAST, "_SUCCESS", "_temporary")

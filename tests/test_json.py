@@ -7,7 +7,6 @@ import pytest
 
 from lotwash.operators.columns import local_frame
 from lotwash.plans import dictionaries, editions
-from lotwash.sources import json_objects
 from lotwash.sources.files import Folder
 from lotwash.sources.json_objects import write_json_object
 from tests import samples
@@ -130,14 +129,15 @@ def test_a_saved_dictionary_can_be_edited_by_hand_and_read_again(spark, tmp_path
     assert_same_rows(editions.dictionary_scan(spark, str(tmp_path)), expected)
 
 
-def test_a_huge_object_is_left_in_ordered_pieces(spark, tmp_path, as_if_large, monkeypatch):
-    target = tmp_path / "numbers.json"
-    for n_members, limit in [(100, 10), (2, 10_000)]:
-        monkeypatch.setattr(json_objects, "MAX_FILE_BYTES", limit)
-        numbers = spark.range(n_members).selectExpr("string(id) AS key", "id")
-        write_json_object(numbers, "key", "id", str(target), ["id"])
-        text = "".join(piece.read_text() for piece in sorted(target.glob("[a-z]*")))
-        assert json.loads(text, object_pairs_hook=list) == [(str(i), i) for i in range(n_members)]
+def test_an_object_from_many_partitions_is_one_file(spark, tmp_path, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": "24"})
+    target = tmp_path / "brands.json"
+    entries = spark.range(5000).selectExpr("string(id) AS key", "'é' || id AS label", "id")
+    write_json_object(entries, "key", "label", str(target), ["id"])
+    expected = [(str(i), f"é{i}") for i in range(5000)]
+    assert json.loads(target.read_text(encoding="utf-8"), object_pairs_hook=list) == expected
+    scanned = editions.dictionary_scan(spark, str(tmp_path))
+    assert_same_rows(scanned, [("brands.json", *entry) for entry in expected])
 
 
 def test_an_export_never_replaces_a_folder_of_other_files(spark, tmp_path):
