@@ -1,9 +1,11 @@
 r"""Ordered rewrite rules that come as data.
 
 Dictionary keepers write rules as for Python's ``re.sub``: ``^(\d)tie$`` -> ``\1tier``. Spark runs
-Java's regex engine, so every rule is checked and translated once, before any row is read.
+Java's regex engine, so every rule is checked and translated once, before any row is read. Only that
+engine ever applies a rule.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -47,30 +49,18 @@ class Rule:
 
     def __post_init__(self) -> None:
         try:
-            self._pattern = re.compile(self.regex)
-            self._pieces = _replacement_pieces(self._pattern, self.replacement)
-            self.java_regex = _java_regex(self._pattern)
+            pattern = re.compile(self.regex)
+            pieces = _replacement_pieces(pattern, self.replacement)
+            self.java_regex = _java_regex(pattern)
         except (re.error, TypeError) as error:
             raise InvalidRule(
                 f"Rule {self.rule_no} ({self.regex!r} -> {self.replacement!r}) is invalid: {error}"
             ) from error
         self.java_replacement = "".join(
             f"${piece}" if isinstance(piece, int) else re.sub(r"[\\$0-9]", r"\\\g<0>", piece)
-            for piece in self._pieces
+            for piece in pieces
         )
 
-    def apply(self, text: str) -> str:
-        """One Python string with all matches replaced."""
-        return self._pattern.sub(self._expand, text)
-
-    def _expand(self, match: re.Match) -> str:
-        return "".join((match[p] or "") if isinstance(p, int) else p for p in self._pieces)
-
-
-def rewrite_text(text: str | None, rules: Sequence[Rule]) -> str | None:
-    """What ``rewrite`` gives for one value, such as a dictionary's key or label."""
-    return None if text is None else reduce(lambda text, rule: rule.apply(text), rules, text)
-
 
 def rewrite(text: Column, rules: Sequence[Rule], skipped_rule_no: Column | None = None) -> Column:
     """Apply every rule in turn, each replacing all its matches in the previous result.
@@ -93,8 +83,9 @@ def rewrite(text: Column, rules: Sequence[Rule], skipped_rule_no: Column | None
         # Inside a lambda the rules stay out of the stage's generated method. Inlined, they push it
         # past the size that the JVM still compiles, and every row takes several times as long.
         return F.transform(F.array(text), apply_all)[0]
-    table = F.arrays_zip(*(F.lit(list(values)) for values in zip(*steps)))
-    return F.aggregate(table, text, lambda text, step: apply(text, step["0"], step["1"], step["2"]))
+    listed = json.dumps([dict(zip(("no", "regex", "by"), step)) for step in steps])
+    table = F.from_json(F.lit(listed), "array<struct<no: long, regex: string, by: string>>")
+    return F.aggregate(table, text, lambda text, step: apply(text, step.no, step.regex, step.by))
 
 
 def _java_regex(pattern: re.Pattern) -> str:

@@ -14,6 +14,9 @@ WORD_SEPARATORS = ",-_"
 # The characters that a lookup key keeps.
 KEY_CHARACTERS = "a-z0-9+"
 
+# The same for values that may be written in any script.
+ANY_SCRIPT = r"\p{L}\p{M}\p{N}+"
+
 
 def tidy(text: Column | str) -> Column:
     """The text as typed, but trimmed and with single blanks: fit to be a label."""
@@ -28,10 +31,10 @@ def normalize_words(text: Column | str, separators: str = WORD_SEPARATORS) -> Co
     return F.trim(F.regexp_replace(F.lower(text), f"[{separators}{WHITE_SPACE}]+", " "))
 
 
-def normalize_key(value: Column | str) -> Column:
+def normalize_key(value: Column | str, characters: str = KEY_CHARACTERS) -> Column:
     """A compact lookup key: ``' Hoskendo-Z'`` becomes ``'hoskendoz'``.
 
     Numbers are read as text. The key is null if no character survives.
     """
-    key = F.regexp_replace(F.lower(value), f"[^{KEY_CHARACTERS}]+", "")
+    key = F.regexp_replace(F.lower(value), f"[^{characters}]+", "")
     return F.nullif(key, F.lit(""))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted, quoted
-from lotwash.functions.rules import Rule, rewrite, rewrite_text
-from lotwash.functions.text import KEY_CHARACTERS, normalize_key, normalize_words
+from lotwash.functions.rules import Rule, rewrite
+from lotwash.functions.text import ANY_SCRIPT, KEY_CHARACTERS, normalize_key, normalize_words, tidy
 from lotwash.operators.columns import present, require_columns
 from lotwash.operators.dictionary import Dictionary, Edition
 from lotwash.operators.lookup import lookup
@@ -32,8 +32,7 @@ def brand_key(column: str, aliases: Dictionary) -> Column:
 
 def model_key(column: str, aliases: Dictionary, rules: Sequence[Rule]) -> Column:
     """The key, after ``rules``, under which ``column`` is looked up among model ``aliases``."""
-    plain = filter(_PLAIN_KEY.fullmatch, aliases.held_keys)
-    settled = [key for key in plain if rewrite_text(key, rules) == key]
+    settled = list(filter(_PLAIN_KEY.fullmatch, aliases.held_keys_untouched_by(rules)))
     guess = f"replace(lower({quoted(column)}), ' ')"
     return _shortcut(guess, settled, lambda text: rewrite(normalize_key(text), rules))
 
@@ -76,6 +75,15 @@ def canonicalize_model(
     return _looked_up(frame, key, aliases.rewritten(rules), {into or column: "_label"})
 
 
+def canonicalize_category(frame: DataFrame, aliases: Dictionary, column: str) -> DataFrame:
+    """Map values in any script to their labels. An unknown one stays, if it has a key at all."""
+    require_columns(frame, [column])
+    key = normalize_key(quoted(column), ANY_SCRIPT)
+    tidied = frame.withColumn(column, tidy(quoted(column)))
+    kept = f"coalesce(_label, nvl2(_key, {quoted(column)}, NULL))"
+    return _looked_up(tidied, key, aliases, {column: kept})
+
+
 def fill_from_lookup(
     frame: DataFrame,
     column: str,

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.functions.rules import Rule, rewrite, rewrite_text
+from lotwash.functions.rules import Rule, rewrite
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, measure
 
@@ -27,9 +27,6 @@ EDITION_PARTS = (BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES, MODEL_BRANDS)
 MAX_HELD_ENTRIES = 10_000
 MAX_HELD_ENTRY_BYTES = 1024
 
-# Every rule becomes part of the query plan, so a longer list is refused.
-MAX_RULES = 10_000
-
 
 def winning_entries(entries: DataFrame) -> DataFrame:
     """One ``label`` per dictionary and ``key``: that of its last entry, even if it is null."""
@@ -46,6 +43,7 @@ class Dictionary:
     def __init__(self, spark: SparkSession, labels: Mapping[str, str | None] | DataFrame):
         self._spark = spark
         self._labels = labels
+        self._rewrites: dict[tuple, dict[str | None, str | None]] = {}
 
     @property
     def held_keys(self) -> list[str]:
@@ -64,9 +62,15 @@ class Dictionary:
         if isinstance(self._labels, DataFrame):
             labels = self.table.frame.withColumn("label", rewrite(F.col("label"), rules))
         else:
-            labels = {key: rewrite_text(label, rules) for key, label in self._labels.items()}
+            after = self._held_after(rules)
+            labels = {key: after.get(label, label) for key, label in self._labels.items()}
         return Dictionary(self._spark, labels)
 
+    def held_keys_untouched_by(self, rules: Sequence[Rule]) -> list[str]:
+        """Those of ``held_keys`` that ``rules`` leave as they are."""
+        changed = self._held_after(rules) if self.held_keys else {}
+        return [key for key in self.held_keys if key not in changed]
+
     def named(self, key: str, label: str) -> Measured:
         """The table under other column names, ready for a lookup."""
         return self.table.renamed(key, label)
@@ -80,6 +84,15 @@ class Dictionary:
         followed = [other._labels.get(label) for label in labels]
         return self._held_table(key=self._labels.keys(), label=labels, next_label=followed)
 
+    def _held_after(self, rules: Sequence[Rule]) -> dict[str | None, str | None]:
+        """What ``rules`` make of the keys and labels that they change, as Spark works it out."""
+        signature = tuple((rule.regex, rule.replacement) for rule in rules)
+        if signature not in self._rewrites:
+            texts = self._held_table(text=list({*self._labels, *self._labels.values()})).frame
+            pairs = texts.select("text", rewrite(F.col("text"), rules)).collect() if rules else []
+            self._rewrites[signature] = {text: after for text, after in pairs if text != after}
+        return self._rewrites[signature]
+
     def _held_table(self, **columns: Iterable[str | None]) -> Measured:
         held = pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
         return Measured(self._spark.createDataFrame(held), held.num_rows, held.nbytes)
@@ -131,7 +144,5 @@ def _distributed(entries: DataFrame) -> tuple[dict, list]:
     winners = winning_entries(entries)
     labels = {name: winners.where(f"dictionary_name = '{name}'") for name in EDITION_PARTS}
     ordered_rules = entries.where(f"dictionary_name = '{MODEL_RULES}'").orderBy("entry_no")
-    rules = ordered_rules.take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules; write the literal ones as aliases.")
-    return labels, rules
+    # Rules are code, not data: each becomes part of the query plan.
+    return labels, ordered_rules.collect()

@@ -208,4 +208,4 @@ def _descend(
             excess = np.abs(gradient - alpha * np.sign(candidate)) - alpha * (candidate == 0)
             if excess.max() <= slack:
                 return candidate
-    return fit
+    raise ArithmeticError(f"The lasso did not converge in {_MAX_SWEEPS} sweeps at alpha {alpha}.")

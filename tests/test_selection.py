@@ -98,3 +98,10 @@ def test_without_usable_rows(spark, awkward_dir):
     assert recursive_feature_elimination(spark, awkward_dir).isEmpty()
     fit = lasso_feature_selection(spark, awkward_dir)
     assert_same_rows(fit, [(name, 0.0, False, 1.0, 0) for name in NUMERIC_FEATURES])
+
+
+def test_a_lasso_that_does_not_converge_raises(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotwash.operators.selection._MAX_SWEEPS", 2)
+    monkeypatch.setattr("lotwash.operators.selection._TOLERANCE", -1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        lasso_feature_selection(spark, synthetic(tmp_path, noise=1))

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import literal
-from lotwash.functions.rules import MAX_NESTED_RULES, InvalidRule, Rule, rewrite, rewrite_text
+from lotwash.functions.rules import MAX_NESTED_RULES, InvalidRule, Rule, rewrite
 from lotwash.functions.text import normalize_key, normalize_words
+from lotwash.operators.cleaning import canonicalize_model
 from lotwash.operators.columns import local_frame
+from lotwash.operators.dictionary import MODEL_RULES, Dictionary, Edition
 
 WHITE_SPACE = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
 TEXTS = st.text(st.sampled_from([*map(chr, range(1, 128)), *WHITE_SPACE, *"ŽéİßｘД🚗"]), max_size=12)
@@ -81,7 +83,33 @@ def test_rules_mean_what_they_mean_in_python(spark, regex, replacement):
     rules = [Rule(1, regex, replacement)]
     expected = [re.sub(regex, replacement, text) for text in texts]
     assert evaluate(spark, lambda text: rewrite(text, rules), texts) == expected
-    assert [rewrite_text(text, rules) for text in texts] == expected
+    labels = Dictionary(spark, {text: text for text in texts}).rewritten(rules)
+    assert [label for _, label in labels.table.frame.collect()] == expected
+
+
+@pytest.mark.parametrize("regex", ["^(new)?|x", r"\W"])
+def test_a_rule_means_the_same_whatever_the_size_of_the_dictionary(spark, regex):
+    aliases = {"drive": "xDrive", "xd": "Cafe\u0301 x", "d": "D"}
+    table = local_frame(spark, list(aliases.items()), "key string, label string")
+    typed = local_frame(spark, [("Drive",), ("xd",), ("x-d",), ("d",)], "model string")
+    held, distributed = (
+        canonicalize_model(typed, Dictionary(spark, labels), [Rule(1, regex, "")], into="clean")
+        for labels in (aliases, table)
+    )
+    cleaned = dict(held.collect())
+    assert cleaned == dict(distributed.collect())
+    assert cleaned["xd"] == cleaned["x-d"] and None not in cleaned.values()
+
+
+def test_an_edition_may_have_any_number_of_rules(spark):
+    entries = spark.range(10_001).selectExpr(
+        f"'{MODEL_RULES}' AS dictionary_name",
+        "id AS entry_no",
+        "'^' || id || '$' AS key",
+        "string(id + 1) AS label",
+    )
+    rules = Edition.from_entries(entries).rules
+    assert evaluate(spark, lambda text: rewrite(text, rules), ["0"]) == ["10001"]
 
 
 def test_a_digit_may_follow_a_group_number(spark):
