@@ -3,22 +3,24 @@
 Typing is treated as a noisy channel. Each kind of slip produces a given variant from at most some
 share of a name's listings, so a key is *explained* by a more frequent one if it is such a variant
 and no more frequent than that. Frequent keys that nothing explains are the true names. All
-explained keys become aliases, and slips that recur across many names become rewrite rules.
+explained keys become aliases, and slips that recur across many names become rewrite rules. A name
+is judged by its own evidence alone, however long it is and however large the table.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import quoted
 from lotwash.functions.rules import Rule, rewrite
-from lotwash.functions.text import normalize_key, normalize_words, tidy
+from lotwash.functions.text import KEY_CHARACTERS, normalize_key, normalize_words, tidy
 from lotwash.operators.cleaning import count_spellings
-from lotwash.operators.columns import union_all
+from lotwash.operators.columns import union_all, union_labelled
 from lotwash.operators.lookup import lookup
-from lotwash.operators.similarity import within_distance
+from lotwash.operators.similarity import beginning_with, within_distance
 from lotwash.workspace import checkpoint, measure, run_together
 
 # The largest share of a name's listings that one variant of each kind can have. Whole words and
@@ -37,53 +39,68 @@ SLIP_SHARES = {
 # Digits that get typed for the letters they resemble.
 LOOK_ALIKES = {"0": "o", "1": "l", "3": "e", "5": "s"}
 
-# A true name needs this many listings and this share of all, and is no longer than this.
+# A true name needs this many listings.
 MIN_NAME_ROWS = 3
-MIN_NAME_SHARE = 5e-5
-MAX_NAME_WORDS = 5
-MAX_NAME_LENGTH = 64
 
 # This share of a name's listings must have one owner. Stand-ins such as "tbc" occur under all.
 MIN_OWNER_SHARE = 0.5
 
-# A rule must be borne out by this many names. The slips of any further rules are kept as aliases.
+# A rule must be borne out by this many names. Rarer slips are kept as aliases.
 MIN_RULE_NAMES = 5
-MAX_LEARNED_RULES = 20
+
+# This many proposed rules are tried on the names in one pass.
+_RULES_PER_TRIAL = 200
 
 
 @dataclass(frozen=True)
 class LearnedDictionary:
-    """The aliases (key, label, evidence, n_rows), the rules, and each rule's evidence and rows."""
+    """What was learned, and what was not.
+
+    ``aliases`` has ``key``, ``label``, ``evidence`` and ``n_rows``; ``rule_support`` gives each
+    rule's evidence and rows. ``unresolved`` has the ``key``, the commonest ``spelling`` and the
+    ``n_rows`` of all that gets no label. Its null key stands for spellings that leave no key.
+    """
 
     aliases: DataFrame
     rules: list[Rule]
     rule_support: list[tuple[str, int]]
+    unresolved: DataFrame
 
 
-def learn_dictionary(frame: DataFrame, column: str, owner: str | None = None) -> LearnedDictionary:
+def learn_dictionary(
+    frame: DataFrame,
+    column: str,
+    owner: str | None = None,
+    key_characters: str = KEY_CHARACTERS,
+    with_rules: bool = True,
+) -> LearnedDictionary:
     """Aliases and rules for the text ``column``. A name's label is its commonest spelling.
 
     ``owner`` is a column that each true name belongs to one value of, as a model to its brand.
     """
-    keys = measure(_keys(frame, column, owner), total="coalesce(sum(n_rows), 0)")
-    min_rows = max(MIN_NAME_ROWS, MIN_NAME_SHARE * keys.metrics["total"])
-    candidates = keys.frame.where(
-        f"n_rows >= {min_rows} AND size(words) <= {MAX_NAME_WORDS}"
-        f" AND length(key) <= {MAX_NAME_LENGTH} AND owner_share >= {MIN_OWNER_SHARE}"
-    )
+    keys = measure(_keys(frame, column, owner, key_characters))
+    spelt = keys.spread().where("key IS NOT NULL")
+    candidates = spelt.where(f"n_rows >= {MIN_NAME_ROWS} AND owner_share >= {MIN_OWNER_SHARE}")
     shares = " ".join(f"WHEN '{slip}' THEN {share}D" for slip, share in SLIP_SHARES.items())
     explained = checkpoint(
-        _variants(keys.spread().where("key IS NOT NULL"), candidates)
+        _variants(spelt, candidates)
         .selectExpr("*", f"base_rows * CASE evidence {shares} END AS most_rows")
-        .where(f"n_rows < base_rows AND (n_rows <= most_rows OR n_rows < {min_rows})")
+        .where(f"n_rows < base_rows AND (n_rows <= most_rows OR n_rows < {MIN_NAME_ROWS})")
     )
     names = measure(candidates.join(explained, "key", "anti").select("key", "label", "n_rows"))
     labels = names.viewed(names.frame.selectExpr("key AS base", "label"))
     variants = lookup(explained, labels, ["base"], how="inner")
-    proposals = _rule_proposals(variants, names.frame)
+    proposals = _rule_proposals(variants, names.frame) if with_rules else []
     rules = [Rule(rule_no, *row.rule) for rule_no, row in enumerate(proposals, start=1)]
     support = [(row.evidence, row.n_rows) for row in proposals]
-    return LearnedDictionary(_aliases(variants, names.frame, rules), rules, support)
+    aliases = checkpoint(_aliases(variants, names.frame, rules))
+    unresolved = (
+        keys.frame.where("n_rows > 0")
+        .withColumn("rewritten", rewrite(F.col("key"), rules))
+        .join(aliases.selectExpr("key AS rewritten"), "rewritten", "anti")
+        .selectExpr("key", "label AS spelling", "n_rows")
+    )
+    return LearnedDictionary(aliases, rules, support, unresolved)
 
 
 def _aliases(variants: DataFrame, names: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -102,15 +119,16 @@ def _aliases(variants: DataFrame, names: DataFrame, rules: list[Rule]) -> DataFr
     )
 
 
-def _keys(frame: DataFrame, column: str, owner: str | None) -> DataFrame:
+def _keys(frame: DataFrame, column: str, owner: str | None, characters: str) -> DataFrame:
     """Each ``key`` with ``n_rows``, its commonest spelling as ``label``, and that one's ``words``.
 
     ``owner_share`` is the share of its commonest owner among its rows that have one.
     """
+    word = f"[{characters}&&[^+]]+|[+]"
     pairs = frame.selectExpr(quoted(column), quoted(owner) if owner else "string(NULL)")
     return (
         count_spellings(pairs.toDF("text", "owner"), ["text", "owner"])
-        .select(normalize_key("text"), tidy("text"), normalize_words("owner"), "n_rows")
+        .select(normalize_key("text", characters), tidy("text"), normalize_words("owner"), "n_rows")
         .toDF("key", "spelling", "owner", "n_rows")
         .groupingSets([["key", "spelling"], ["key", "owner"]], "key", "spelling", "owner")
         .agg(F.expr("sum(n_rows) AS n"))
@@ -121,7 +139,7 @@ def _keys(frame: DataFrame, column: str, owner: str | None) -> DataFrame:
             F.expr("min_by(spelling, nvl2(spelling, struct(-n, spelling), NULL)) AS label"),
             F.expr("coalesce(max(n_owned) / sum(n_owned), 1) AS owner_share"),
         )
-        .selectExpr("*", "regexp_extract_all(lower(label), '[a-z0-9]+|[+]', 0) AS words")
+        .withColumn("words", F.regexp_extract_all(F.lower("label"), F.lit(word), 0))
     )
 
 
@@ -133,42 +151,36 @@ def _variants(keys: DataFrame, candidates: DataFrame) -> DataFrame:
     return union_all(f.select("key", "n_rows", "base", "base_rows", "evidence") for f in found)
 
 
+def _whole_words(words: str, part: str) -> str:
+    """SQL for whether the first few of ``words`` are exactly as long as the text ``part``."""
+    grown = f"(n, word) -> if(n < length({part}), n + length(word), n)"
+    return f"aggregate({words}, 0, {grown}) = length({part})"
+
+
 def _cut_off(keys: DataFrame, bases: DataFrame) -> DataFrame:
-    whole_words = "transform(base_words, (word, i) -> array_join(slice(base_words, 1, i + 1), ''))"
-    beginnings = (
-        bases.where("length(base) > 1")
-        .selectExpr("*", "explode(sequence(1, length(base) - 1)) AS kept")
-        .selectExpr(
-            "base",
-            "base_rows",
-            "left(base, kept) AS key",
-            f"if(array_contains({whole_words}, left(base, kept)),"
-            " 'cut_after_word', 'cut_inside_word') AS evidence",
-        )
-    )
-    return lookup(keys, beginnings, ["key"], how="inner")
+    evidence = f"if({_whole_words('base_words', 'key')}, 'cut_after_word', 'cut_inside_word')"
+    cut = beginning_with(bases, "base", keys.select("key", "n_rows"), "key")
+    return cut.selectExpr("*", f"{evidence} AS evidence")
 
 
 def _with_extra_words(keys: DataFrame, bases: DataFrame) -> DataFrame:
-    cores = (
-        keys.where("size(words) > 1")
-        .selectExpr("*", f"explode(sequence(1, least(size(words) - 1, {MAX_NAME_WORDS}))) AS n")
-        .selectExpr(
-            "key",
-            "n_rows",
-            "stack(2, 'trailing_words', array_join(slice(words, 1, n), ''),"
-            " 'leading_words', array_join(slice(words, -n, n), '')) AS (evidence, base)",
-        )
-    )
-    return lookup(cores, bases, ["base"], how="inner")
+    trailing = beginning_with(keys, "key", bases, "base").where(_whole_words("words", "base"))
+    leading = _ending_in_words(keys, bases, "base")
+    return union_labelled({"trailing_words": trailing, "leading_words": leading}, "evidence")
+
+
+def _ending_in_words(keys: DataFrame, bases: DataFrame, ending: str) -> DataFrame:
+    pairs = beginning_with(keys, "reverse(key)", bases, f"reverse({ending})")
+    return pairs.where(_whole_words("reverse(words)", ending))
 
 
 def _mistyped(keys: DataFrame, bases: DataFrame) -> DataFrame:
-    """A typo is unlikely if it is double, adds a word or touches a short mark such as "+"."""
+    """A typo is unlikely if it is double, adds a word, or touches a short name or mark."""
     keeps_marks = "forall(base_words, word -> length(word) > 3 OR array_contains(words, word))"
-    is_likely = f"edit_distance = 1 AND size(words) <= size(base_words) AND {keeps_marks}"
+    is_single = "edit_distance = 1 AND length(base) >= 5"
+    is_likely = f"{is_single} AND size(words) <= size(base_words) AND {keeps_marks}"
     return (
-        within_distance(keys, "key", bases.where("length(base) >= 5"), "base", 2)
+        within_distance(keys, "key", bases.where("length(base) >= 3"), "base", 2)
         .where("edit_distance = 1 OR (edit_distance = 2 AND length(base) >= 7)")
         .selectExpr("*", f"if({is_likely}, 'typo', 'unlikely_typo') AS evidence")
     )
@@ -190,10 +202,8 @@ def _abbreviated(keys: DataFrame, bases: DataFrame) -> DataFrame:
         "array_join(slice(base_words, 1, size(base_words) - 1), '')"
         " || regexp_replace(element_at(base_words, -1), '(?<=.)[aeiou]', '') AS ending",
     )
-    endings = keys.selectExpr(
-        "*", f"explode(sequence(1, least(size(words), {MAX_NAME_WORDS}))) AS n"
-    ).selectExpr("*", "array_join(slice(words, -n, n), '') AS ending", "'abbreviation' AS evidence")
-    return lookup(endings, shortened.where("ending != base"), ["ending"], how="inner")
+    abbreviated = _ending_in_words(keys, shortened.where("ending != base"), "ending")
+    return abbreviated.selectExpr("*", "'abbreviation' AS evidence")
 
 
 def _rule_proposals(variants: DataFrame, names: DataFrame) -> list[Row]:
@@ -218,11 +228,11 @@ def _rule_proposals(variants: DataFrame, names: DataFrame) -> list[Row]:
         .agg(F.expr("count(DISTINCT base) AS n_names"), F.expr("sum(n_rows) AS n_rows"))
         .where(f"rule IS NOT NULL AND n_names >= {MIN_RULE_NAMES}")
         .orderBy(F.desc("n_rows"), "rule")
-        .take(MAX_LEARNED_RULES)
+        .collect()
     )
-    if not proposed:
-        return []
-    name = F.col("name")
-    harms = [F.bool_or(rewrite(name, [Rule(0, *row.rule)]) != name) for row in proposed]
-    harmful = names.selectExpr("explode(array(key, label)) AS name").select(harms).first()
-    return [row for row, is_harmful in zip(proposed, harmful) if not is_harmful]
+    texts, name = names.selectExpr("explode(array(key, label)) AS name"), F.col("name")
+    sound = []
+    for trial in batched(proposed, _RULES_PER_TRIAL):
+        harms = [F.bool_or(rewrite(name, [Rule(0, *row.rule)]) != name) for row in trial]
+        sound += [row for row, harmful in zip(trial, texts.select(harms).first()) if not harmful]
+    return sound

@@ -1,7 +1,7 @@
-"""Exact edit-distance joins that never compare all pairs.
+"""Exact joins of similar strings that never compare all pairs.
 
-Both work by signatures: strings within the distance must share one, so an equi-join or a grouping
-on the signature finds them all.
+They work by signatures: strings that match must share one, so an equi-join or a grouping on the
+signature finds them all.
 """
 
 from pyspark.sql import DataFrame
@@ -84,3 +84,19 @@ def within_distance(
         )
         .where("edit_distance >= 0")
     )
+
+
+def beginning_with(texts: DataFrame, text: str, starts: DataFrame, start: str) -> DataFrame:
+    """The pairs of rows in which the SQL ``text`` begins with the non-empty SQL ``start``.
+
+    A start's signature is itself or, beyond one block, its first 2^k characters. So a text of any
+    length has signatures of at most a few times its own size.
+    """
+    doubled = "transform(sequence(0, 30), k -> shiftleft(1, k))"
+    lengths = f"array_union(sequence(1, {BLOCK_LENGTH}), {doubled})"
+    signed = starts.selectExpr(
+        "*", f"left({start}, array_max(filter({lengths}, n -> n <= length({start})))) AS _head"
+    )
+    heads = f"transform(filter({lengths}, n -> n <= length({text})), n -> left({text}, n))"
+    pairs = lookup(texts.selectExpr("*", f"explode({heads}) AS _head"), signed, ["_head"], "inner")
+    return pairs.where(f"startswith({text}, {start})").drop("_head")

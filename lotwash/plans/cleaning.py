@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.functions import text
-from lotwash.functions.rules import Rule, rewrite
+from lotwash.functions.rules import rewrite
+from lotwash.functions.text import ANY_SCRIPT
 from lotwash.listings import KEY, NAMES, TARGET
 from lotwash.operators import cleaning, rows
 from lotwash.operators.columns import apply_to_columns, drop_columns, nan_to_null
@@ -22,7 +23,7 @@ from lotwash.operators.dictionary_audit import cleaning_stages
 from lotwash.operators.learning import learn_dictionary
 from lotwash.operators.lookup import with_memo
 from lotwash.plans.common import clean_train, clean_train_counts, raw_train, train_and_edition
-from lotwash.sources.json_objects import write_ruleset
+from lotwash.sources.json_objects import write_json_object
 from lotwash.sources.tables import write_table
 from lotwash.workspace import run_together, scratch_folder
 
@@ -115,21 +116,24 @@ def canonicalize_categories(
 ) -> DataFrame:
     """Categories that nobody keeps a dictionary for, cleaned by one learned from their spellings.
 
-    Writes each dictionary as ``<column>.json``, so that it can be checked and then kept by hand.
+    Values may be in any script. One that nothing explains is kept, tidied, unless it has no letter
+    or digit. Writes each dictionary as ``<column>.json``, so that it can be checked and then kept
+    by hand, and the values that it lacks as ``<column>_unresolved``.
     """
     listings = raw_train(spark, data_dir).select(KEY, *columns)
     output_dir = output_dir or scratch_folder(spark, "canonicalize_categories")
 
-    def learn(column: str) -> tuple[Dictionary, list[Rule]]:
-        learned = learn_dictionary(listings, column)
-        saved = write_ruleset(learned.aliases, learned.rules, f"{output_dir}/{column}.json")
-        return Dictionary(spark, saved), learned.rules
+    def learn(column: str) -> Dictionary:
+        learned = learn_dictionary(listings, column, key_characters=ANY_SCRIPT, with_rules=False)
+        write_table(learned.unresolved, f"{output_dir}/{column}_unresolved")
+        path = f"{output_dir}/{column}.json"
+        saved = write_json_object(learned.aliases, "key", "label", path, ["label"])
+        return Dictionary(spark, saved)
 
     dictionaries = run_together(spark, [partial(learn, column) for column in columns])
-    cleaned = listings
-    for column, (aliases, rules) in zip(columns, dictionaries):
-        cleaned = cleaning.canonicalize_model(cleaned, aliases, rules, column)
-    return cleaned
+    for column, aliases in zip(columns, dictionaries):
+        listings = cleaning.canonicalize_category(listings, aliases, column)
+    return listings
 
 
 def replace_column(spark: SparkSession, data_dir: str) -> DataFrame:

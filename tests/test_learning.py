@@ -1,8 +1,13 @@
 """Learned dictionaries, on unseen listings and against the hand-kept ones."""
 
+import string
+
+import pytest
+
 from lotwash.operators.cleaning import canonicalize_model
 from lotwash.operators.columns import local_frame
 from lotwash.operators.dictionary import Edition
+from lotwash.operators.learning import learn_dictionary
 from lotwash.plans.cleaning import canonicalize_categories
 from lotwash.plans.dictionaries import learn_alias_dictionary, learn_brand_aliases
 from lotwash.sources.mapping_documents import read_json_edition
@@ -66,5 +71,43 @@ def test_categories_are_cleaned_without_a_dictionary(spark, tmp_path):
     assert_same_rows(counts, [("Manual", None, 309), ("Semi-Auto", None, 63), (None, None, 1)])
 
 
+def spelt(spark, counts: dict[str, int]):
+    listed = local_frame(spark, list(counts.items()), "text string, n int")
+    return listed.selectExpr("explode(array_repeat(text, n)) AS text")
+
+
+@pytest.mark.parametrize("n_common", [2_000, 200_000])
+def test_rare_and_long_names_survive_in_a_table_of_any_size(spark, n_common):
+    wordy, long = "plug in hybrid with range extender", "abcdefghij" * 10
+    counts = {"Petrol": n_common, "Hydrogen": 8, wordy: 500, long: 40, "zz": 2}
+    counts |= {wordy[:-2]: 3, f"{wordy} now": 1, f"a {wordy}": 1, long[:90]: 3}
+    learned = learn_dictionary(spelt(spark, counts), "text")
+    assert_same_rows(
+        learned.aliases.groupBy("label").sum("n_rows"),
+        [("Petrol", n_common), ("Hydrogen", 8), (wordy, 505), (long, 43)],
+    )
+    assert_same_rows(learned.unresolved, [("zz", "zz", 2)])
+
+
+def test_every_sound_rule_is_learned(spark):
+    # Made-up names, and made-up words that sellers put before them.
+    names = ["Comet", "Lumino", "Orbital", "Tornado", "Solaris"]
+    words = [f"zz{letter}q" for letter in string.ascii_lowercase[:25]]
+    counts = {f"{word} {name}": 1 for word in [*words, "sol"] for name in names}
+    learned = learn_dictionary(spelt(spark, counts | dict.fromkeys(names, 300)), "text")
+    assert sorted(rule.regex for rule in learned.rules) == [f"^{word}" for word in words]
+
+
+def test_categories_in_any_script_and_unexplained_ones_are_kept(spark, tmp_path):
+    typed = ["Дизель"] * 500 + [" ДИЗЕЛЬ", "Дизел", "電気", "電気", "電気", " wood  gas "]
+    listings = [{"listing_id": i, "fuel_type": text} for i, text in enumerate(typed)]
+    data_dir = samples.write_tables(tmp_path / "in", train_listings=listings)
+    counts = canonicalize_categories(spark, data_dir, str(tmp_path), ["fuel_type"])
+    expected = [("Дизель", 502), ("電気", 3), ("wood gas", 1)]
+    assert_same_rows(counts.groupBy("fuel_type").count(), expected)
+    unresolved = spark.read.parquet(f"{tmp_path}/fuel_type_unresolved")
+    assert_same_rows(unresolved, [("woodgas", "wood gas", 1)])
+
+
 def test_nothing_is_learned_from_nothing(spark, empty_dir):
     assert learn_alias_dictionary(spark, empty_dir).isEmpty()
