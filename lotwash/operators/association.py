@@ -11,7 +11,7 @@ from lotwash.functions.numbers import finite
 from lotwash.operators.columns import column_names, require_columns, stack_numbers, union_all
 from lotwash.operators.lookup import lookup
 from lotwash.operators.ranking import running_totals
-from lotwash.workspace import Measured, checkpoint, measure
+from lotwash.workspace import Measured, measure
 
 
 def spearman(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,9 +26,8 @@ def spearman(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = range(len(names))
     rows = frame.selectExpr(*(f"{finite(quoted(name))} AS x{i}" for i, name in enumerate(names)))
     for i, ranks in _centred_ranks(rows):
-        rows = lookup(rows, ranks, [f"x{i}"])
-        if not ranks.fits_broadcast:
-            rows = checkpoint(rows)
+        entries = ranks.viewed(ranks.frame.drop("n_rows"))
+        rows = lookup(rows, entries, [f"x{i}"], key_counts=ranks.frame).drop(f"x{i}")
 
     def report(a: int, b: int) -> str:
         rank_a, rank_b = f"rank{a}_{b}", f"rank{b}_{a}"
@@ -45,7 +44,7 @@ def spearman(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _centred_ranks(rows: DataFrame) -> list[tuple[int, Measured]]:
-    """Per column i, a table from ``x<i>`` to ``rank<i>_<partner>``; the largest table first."""
+    """Per column i, ``n_rows`` and ``rank<i>_<partner>`` by ``x<i>``; the largest table first."""
     numbers = range(len(rows.columns))
     stacked = ", ".join(f"{i}, x{i}" for i in numbers)
     counts = (
@@ -53,13 +52,18 @@ def _centred_ranks(rows: DataFrame) -> list[tuple[int, Measured]]:
             f"stack({len(numbers)}, {stacked}) AS (column_no, value)",
             *(f"int(x{i} IS NOT NULL) AS has{i}" for i in numbers),
         )
-        .where("value IS NOT NULL")
         .groupBy("column_no", "value")
-        .agg(*(F.expr(f"sum(has{i}) AS n{i}") for i in numbers))
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            *(F.expr(f"sum(nvl2(value, has{i}, 0)) AS n{i}") for i in numbers),
+        )
     )
     ranks = measure(
         running_totals(counts, ["column_no"], "value", [f"n{i}" for i in numbers]).selectExpr(
-            "column_no", "value", *(f"n{i}_upto - (n{i} + n{i}_total) / 2 AS r{i}" for i in numbers)
+            "column_no",
+            "value",
+            "n_rows",
+            *(f"n{i}_upto - (n{i} + n{i}_total) / 2 AS r{i}" for i in numbers),
         ),
         **{f"size{i}": f"count_if(column_no = {i})" for i in numbers},
     )
@@ -67,7 +71,7 @@ def _centred_ranks(rows: DataFrame) -> list[tuple[int, Measured]]:
     def table(i: int) -> Measured:
         size = ranks.metrics[f"size{i}"]
         own = ranks.frame.where(f"column_no = {i}").selectExpr(
-            f"value AS x{i}", *(f"r{j} AS rank{i}_{j}" for j in numbers if j != i)
+            f"value AS x{i}", "n_rows", *(f"r{j} AS rank{i}_{j}" for j in numbers if j != i)
         )
         return Measured(own, size, ranks.n_bytes * size // max(ranks.n_rows, 1))
 

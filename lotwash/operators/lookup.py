@@ -1,17 +1,19 @@
 """The one way in which many rows meet a table of keys, whatever its size and the rows' skew."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted, name_list, quoted
+from lotwash.session import SHUFFLE_PARTITIONS
 from lotwash.workspace import Measured, measure
 
-# A key with more rows than this is kept out of the shuffle.
+# A key whose rows, or pairs of row and entry, are more than this is kept from meeting in one task.
 HOT_KEY_ROWS = 100_000
 
-# At most this many are. Any key beyond them holds less than a 10,000th of the rows.
+# At most this many are. Any key beyond them makes less than a 10,000th of the join's work.
 MAX_HOT_KEYS = 10_000
 
 # A stream's busy keys are not known ahead, so each of its keys is split this many ways.
@@ -27,12 +29,15 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     null_matches: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on the columns ``on``, as a left, inner, semi or anti join.
 
     ``table`` is measured first and broadcast if it fits, so that ``rows`` are not shuffled.
-    Otherwise only the entries of the busiest keys are broadcast, and all other rows meet theirs in
-    a shuffle, where no single key can swamp a task. With ``null_matches``, null is a key too.
+    Otherwise only the entries of the busiest keys are broadcast, or, if even they are too large,
+    repeated for several tasks that share the keys' rows. All other rows meet their entries in a
+    plain shuffle. With ``null_matches``, null is a key too. Given ``key_counts``, the keys of
+    ``rows`` with their ``n_rows``, busy keys are always shared out, so ``rows`` are read only once.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup is a left, inner, semi or anti join, not {how!r}.")
@@ -45,14 +50,26 @@ def lookup(
             return part.join(right, list(keys), how)
         return join_with_nulls(part, right, keys, how)
 
+    def salted_join(n_salts: str) -> DataFrame:
+        return join(*_salted(rows, table, n_salts), [*on, "_salt"]).drop("_salt")
+
     if table.fits_broadcast:
         return join(rows, table)
     if rows.isStreaming:
-        return join(*_salted(rows, table), [*on, "_salt"]).drop("_salt")
-    is_hot = _hot_key_test(rows, table.frame, on)
-    if is_hot is None:
+        return salted_join(str(STREAM_SALTS))
+    n_salts = _hot_keys(rows, table.frame, on, key_counts)
+    if not n_salts:
         return join(rows, table)
-    hot = join(rows.where(is_hot), measure(table.frame.where(is_hot)))
+    key_hash = f"xxhash64({name_list(on)})"
+    is_hot = f"{key_hash} IN ({', '.join(f'{number}L' for number in n_salts)})"
+    listed = ", ".join(f"{number}L, {count}" for number, count in n_salts.items())
+    salts = f"if({is_hot}, map({listed})[{key_hash}], 1)"
+    if key_counts is not None:
+        return salted_join(salts)
+    hot_entries = measure(table.frame.where(is_hot))
+    if not hot_entries.fits_broadcast:
+        return salted_join(salts)
+    hot = join(rows.where(is_hot), hot_entries)
     return hot.unionByName(join(rows.where(f"NOT ({is_hot})"), table))
 
 
@@ -79,30 +96,34 @@ def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return joined.drop(*renamed.values())
 
 
-def _salted(rows: DataFrame, table: Measured) -> tuple[DataFrame, Measured]:
-    """Each row with one ``_salt``, and each entry of the table with all of them."""
-    copies = table.frame.selectExpr("*", f"explode(sequence(0L, {STREAM_SALTS - 1})) AS _salt")
-    return (
-        rows.selectExpr("*", f"pmod(xxhash64(*), {STREAM_SALTS}) AS _salt"),
-        Measured(copies, STREAM_SALTS * table.n_rows, STREAM_SALTS * table.n_bytes),
-    )
+def _salted(rows: DataFrame, table: Measured, n_salts: str) -> tuple[DataFrame, Measured]:
+    """Each row with one ``_salt`` below the SQL ``n_salts``, and each entry with all of them."""
+    copies = table.frame.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.selectExpr("*", f"pmod(xxhash64({name_list(hashable)}), {n_salts}) AS _salt")
+    return salted, Measured(copies, table.n_rows, table.n_bytes)
 
 
-def _hot_key_test(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> str | None:
-    """SQL that picks the busiest keys on either side, or None if no key is busy.
+def _hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], key_counts: DataFrame | None
+) -> dict[int, int]:
+    """The hashes of the keys that make most work, each with the number of tasks that it is worth.
 
-    Keys are picked by hash, which keeps the list small however long the keys are.
+    Hashes keep the list small however long the keys are.
     """
     for name in on:
         if rows.schema[name].dataType != table.schema[name].dataType:
             raise ValueError(f"Key {name!r} must have the same type on both sides of a lookup.")
-    key_hash = f"xxhash64({name_list(on)})"
+    key_hash = f"xxhash64({name_list(on)}) AS key_hash"
+    counted, weight = (rows, "1L") if key_counts is None else (key_counts, "n_rows")
     busiest = (
-        rows.groupBy(F.expr(f"{key_hash} AS key_hash"))
-        .count()
-        .where(f"count > {HOT_KEY_ROWS}")
-        .orderBy(F.desc("count"))
+        counted.selectExpr(key_hash, f"{weight} AS n_rows", "0L AS n_entries")
+        .union(table.selectExpr(key_hash, "0L", "1L"))
+        .groupBy("key_hash")
+        .agg(F.expr("double(sum(n_rows)) * greatest(sum(n_entries), 1) AS work"))
+        .where(f"work > {HOT_KEY_ROWS}")
+        .orderBy(F.desc("work"))
         .take(MAX_HOT_KEYS)
     )
-    hashes = ", ".join(f"{row.key_hash}L" for row in busiest)
-    return f"{key_hash} IN ({hashes})" if busiest else None
+    n_tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return {number: min(n_tasks, math.ceil(work / HOT_KEY_ROWS)) for number, work in busiest}

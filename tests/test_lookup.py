@@ -43,6 +43,18 @@ def test_a_hot_key_is_not_gathered_in_one_task(sides, as_if_large):
     assert len({task for key, task in placed if key == "hot"}) > 1
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_that_is_busy_on_both_sides_is_spread_over_tasks(spark, as_if_large, settings, how):
+    settings({"spark.sql.shuffle.partitions": "8"})
+    rows = spark.range(30).selectExpr("if(id < 18, 0L, id) AS key", "id")
+    table = spark.range(25).selectExpr("if(id < 18, 0L, id) AS key", "id AS entry")
+    joined = lookup(rows, table, ["key"], how)
+    assert "BroadcastHashJoin" not in plan_of(joined)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) > 2
+
+
 def test_a_small_table_is_broadcast_whatever_the_planner_guesses(sides, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "SortMergeJoin" not in plan_of(lookup(*sides, ["key"]))
