@@ -15,7 +15,6 @@ from lotwash.operators.cleaning import (
     canonicalize_brand,
     canonicalize_model,
     clean,
-    count_gaps,
     count_spellings,
     map_column,
 )
@@ -61,8 +60,8 @@ def cleaning_stages(listings: DataFrame, edition: Edition) -> DataFrame:
     )
 
 
-def missing_before_and_after(listings: DataFrame, edition: Edition, always: str) -> DataFrame:
-    """``n_missing`` per column at each ``stage``, 'raw' and 'clean', from one scan.
+def missing_before_and_after(gaps: DataFrame, edition: Edition, always: str) -> DataFrame:
+    """``n_missing`` per column at each ``stage``, 'raw' and 'clean', from ``count_gaps``.
 
     Columns without gaps are left out, except the one named by ``always``.
     """
@@ -70,7 +69,7 @@ def missing_before_and_after(listings: DataFrame, edition: Edition, always: str)
         CASE WHEN column_name IN ('raw_brand', 'raw_model') THEN array('raw')
              WHEN column_name IN ('brand', 'model') THEN array('clean')
              ELSE array('raw', 'clean') END"""
-    gaps = count_gaps(listings).selectExpr("*", "brand AS raw_brand", "model AS raw_model")
+    gaps = gaps.selectExpr("*", "brand AS raw_brand", "model AS raw_model")
     return (
         column_counts(clean(gaps, edition), weight="n_rows")
         .where(f"n_missing > 0 OR column_name = {literal(always)}")

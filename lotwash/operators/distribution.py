@@ -22,6 +22,13 @@ FENCE_REACH = 1.5
 FENCE_LO = f"(q1 - {FENCE_REACH}D * (q3 - q1))"
 FENCE_HI = f"(q3 + {FENCE_REACH}D * (q3 - q1))"
 
+# SQL aggregates over the entries of a tally that know their quartiles.
+BOX_PARTS = {
+    "whisker_lo": f"min(if(value >= {FENCE_LO}, least(value, q1), q1))",
+    "whisker_hi": f"max(if(value <= {FENCE_HI}, greatest(value, q3), q3))",
+    "n_outliers": f"sum(if(value < {FENCE_LO} OR value > {FENCE_HI}, weight, 0))",
+}
+
 # An exact density below this is reported as 0.
 NEGLIGIBLE_DENSITY = 1e-12
 
@@ -69,23 +76,23 @@ def box_summary(counts: Tally) -> DataFrame:
         with_quartiles(counts)
         .where("value IS NOT NULL")
         .groupBy(*all_quoted(counts.groups), "q1", "q2", "q3")
-        .agg(
-            F.expr(f"least(q1, min(if(value >= {FENCE_LO}, value, NULL))) AS whisker_lo"),
-            F.expr(f"greatest(q3, max(if(value <= {FENCE_HI}, value, NULL))) AS whisker_hi"),
-            F.expr(f"sum(if(value < {FENCE_LO} OR value > {FENCE_HI}, weight, 0)) AS n_outliers"),
-        )
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in BOX_PARTS.items()))
     )
 
 
 def mark_outliers(
-    frame: DataFrame, column: str, by: Sequence[str] = (), finite_only: bool = True
+    frame: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    finite_only: bool = True,
+    counts: Tally | None = None,
 ) -> DataFrame:
     """Add the ``fence_lo`` and ``fence_hi`` of each row's group, and the ``side`` it lies beyond.
 
     ``side`` is 'low' or 'high', and null for values that are within the fences or missing. With
-    ``finite_only``, the infinities count as missing.
+    ``finite_only``, the infinities count as missing. ``counts`` is the column's tally, if at hand.
     """
-    counts = tally(frame, [column], by, finite_only)
+    counts = counts or tally(frame, [column], by, finite_only)
     fences = quantiles(counts, {"q1": 0.25, "q3": 0.75}).selectExpr(
         *all_quoted(by), f"{FENCE_LO} AS fence_lo", f"{FENCE_HI} AS fence_hi"
     )
@@ -105,15 +112,15 @@ def outliers(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     return mark_outliers(frame, column, by).where(f"({beyond}) AND side IS NOT NULL")
 
 
-def bin_ranges(counts: Tally) -> Measured:
+def bin_ranges(values: DataFrame, groups: Sequence[str]) -> Measured:
     """Per group with values, the span ``lo`` to ``hi`` of its histogram.
 
     A group with a single value spans half a unit to either side of it.
     """
     padding = "if(min(value) = max(value), 0.5D, 0D)"
     return measure(
-        counts.frame.where("value IS NOT NULL")
-        .groupBy(*all_quoted(counts.groups))
+        values.where("value IS NOT NULL")
+        .groupBy(*all_quoted(groups))
         .agg(F.expr(f"min(value) - {padding} AS lo"), F.expr(f"max(value) + {padding} AS hi"))
     )
 
@@ -133,21 +140,31 @@ def _edge(number: int | str, bins: int) -> str:
 
 def histogram(counts: Tally, bins: int = BINS) -> DataFrame:
     """``bins`` rows of equal width per group with values, empty bins included."""
+    return _binned(counts.frame, counts.groups, bins)
+
+
+def column_histograms(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int = BINS
+) -> DataFrame:
+    """The same without a tally: one scan finds the ranges, and a second shuffles only bins."""
+    values = stack_numbers(frame, columns, by).selectExpr("*", "1L AS weight")
+    return _binned(values, [*by, "column_name"], bins)
+
+
+def _binned(values: DataFrame, groups: Sequence[str], bins: int) -> DataFrame:
     if bins < 1:
         raise ValueError("A histogram needs at least one bin.")
-    ranges = bin_ranges(counts)
-    span = [*all_quoted(counts.groups), "lo", "hi"]
-    values = counts.frame.where("value IS NOT NULL")
-    filled = lookup(values, ranges, counts.groups, null_matches=True).selectExpr(
-        *span, f"{bin_number(bins)} AS bin_no", "weight"
-    )
+    ranges = bin_ranges(values, groups)
+    span = [*all_quoted(groups), "lo", "hi"]
+    filled = lookup(values.where("value IS NOT NULL"), ranges, groups, null_matches=True)
     empty = ranges.frame.selectExpr(*span, f"explode(sequence(0, {bins - 1}))", "0L")
     return (
-        filled.union(empty)
+        filled.selectExpr(*span, f"{bin_number(bins)} AS bin_no", "weight")
+        .union(empty)
         .groupBy(*span, "bin_no")
         .agg(F.expr("sum(weight) AS n_rows"))
         .selectExpr(
-            *all_quoted(counts.groups),
+            *all_quoted(groups),
             "bin_no",
             f"{_edge('bin_no', bins)} AS bin_lo",
             f"if(bin_no = {bins - 1}, hi, {_edge('bin_no + 1', bins)}) AS bin_hi",
@@ -178,27 +195,32 @@ def density(counts: Tally, points: int = GRID_POINTS, bins: int = BINS) -> DataF
 def approx_density(
     frame: DataFrame, columns: Sequence[str], points: int = GRID_POINTS
 ) -> DataFrame:
-    """Density curves for continuous columns, from two scans that shuffle only pooled values.
+    """Density curves for continuous columns, from two scans that shuffle only pooled values."""
+    values = stack_numbers(frame, columns).where("value IS NOT NULL")
+    return pooled_density(values, ["column_name"], points)
 
-    Values within a 32nd of the bandwidth stand together at their mean. The first-order errors
-    cancel there, and the rest stays below 1% of the curve's highest point.
+
+def pooled_density(values: DataFrame, groups: list[str], points: int = GRID_POINTS) -> DataFrame:
+    """The density curve of the finite ``value`` of each group, to within 1% of its highest point.
+
+    Values within a 32nd of the bandwidth stand together at their mean, where the first-order errors
+    cancel.
     """
-    values = stack_numbers(frame, columns).where("value IS NOT NULL")
-    moments = values.groupBy("column_name").agg(
+    moments = values.groupBy(*groups).agg(
         F.expr("count(*) AS n_present"),
         F.expr("stddev_samp(value) AS std"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     )
-    grids = _grids(moments, ["column_name"], points)
+    grids = _grids(moments, groups, points)
     pool = F.expr(f"floor((value - lo) / bandwidth * {_POOLS_PER_BANDWIDTH})")
     pools = (
-        lookup(values, grids, ["column_name"], how="inner")
-        .groupBy("column_name", pool)
+        lookup(values, grids, groups, how="inner")
+        .groupBy(*groups, pool)
         .agg(F.expr("min(lo) + avg(value - lo) AS value"), F.expr("count(*) AS weight"))
     )
-    masses = lookup(pools, grids, ["column_name"], how="inner")
-    return _curve(masses, grids, points).select("column_name", "point_no", "grid_value", "density")
+    masses = lookup(pools, grids, groups, how="inner")
+    return _curve(masses, grids, points).select(*groups, "point_no", "grid_value", "density")
 
 
 def _grids(moments: DataFrame, groups: Sequence[str], points: int) -> Measured:

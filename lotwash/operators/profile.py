@@ -65,7 +65,11 @@ def _count(condition: str, weight: str | None) -> str:
 
 def describe(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of the named or all numeric columns."""
-    counts = tally(frame, columns or numeric_columns(frame), finite_only=False)
+    return statistics(tally(frame, columns or numeric_columns(frame), finite_only=False))
+
+
+def statistics(counts: Tally) -> DataFrame:
+    """What ``describe`` gives, from a tally that is at hand."""
     return summarize(counts).select("column_name", "n_present", *STATISTICS)
 
 

@@ -27,6 +27,10 @@ class Tally:
     groups: list[str]
     n_entries: int
 
+    def where(self, condition: str) -> "Tally":
+        """Only the entries that meet an SQL condition, of which there are at most as many."""
+        return Tally(self.frame.where(condition), self.groups, self.n_entries)
+
 
 def tally(
     frame: DataFrame,

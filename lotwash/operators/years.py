@@ -15,6 +15,15 @@ from lotwash.operators.tally import Tally
 from lotwash.workspace import measure
 
 
+def year_plots(years: Tally) -> dict[str, Callable[[], DataFrame]]:
+    """What computes the numbers of the histogram, the density curve and the box plot."""
+    return {
+        "year_histogram": lambda: distribution.histogram(years).drop("column_name"),
+        "year_density": lambda: distribution.density(years).drop("column_name"),
+        "year_box": lambda: distribution.box_summary(years).drop("column_name"),
+    }
+
+
 class YearInspection:
     """All reports on the registration year of ``listings``, from a single scan of them."""
 
@@ -28,17 +37,9 @@ class YearInspection:
         )
         self.counts = Tally(counts.frame, ["column_name"], counts.n_rows)
 
-    def plots(self) -> dict[str, Callable[[], DataFrame]]:
-        """What computes the numbers of the histogram, the density curve and the box plot."""
-        return {
-            "year_histogram": lambda: distribution.histogram(self.counts).drop("column_name"),
-            "year_density": lambda: distribution.density(self.counts).drop("column_name"),
-            "year_box": lambda: distribution.box_summary(self.counts).drop("column_name"),
-        }
-
     def per_year(self) -> DataFrame:
         """One row per finite year and one for all other listings, with counts, bin and flags."""
-        ranges = distribution.bin_ranges(self.counts)
+        ranges = distribution.bin_ranges(self.counts.frame, self.counts.groups)
         return lookup(with_quartiles(self.counts), ranges, ["column_name"]).selectExpr(
             "value AS reg_year",
             "weight AS n_rows",

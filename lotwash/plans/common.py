@@ -1,13 +1,15 @@
 """Inputs and outputs that many jobs share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.listings import NAMES
+from lotwash.functions.names import quoted
+from lotwash.listings import KEY, NAMES
 from lotwash.operators.cleaning import clean, count_spellings
+from lotwash.operators.columns import numeric_columns
 from lotwash.operators.dictionary import Edition
 from lotwash.operators.rows import drop_missing
 from lotwash.sources.json_objects import write_json_object
@@ -20,6 +22,14 @@ def raw_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRAIN)
 
 
+def table_numbers(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]
+) -> tuple[DataFrame, Sequence[str]]:
+    """A table and the named ``columns``, by default all its numeric ones but the listing id."""
+    frame = read_table(spark, data_dir, table)
+    return frame, columns or numeric_columns(frame, exclude=[KEY])
+
+
 def train_and_edition(spark: SparkSession, data_dir: str, *parts: str) -> tuple[DataFrame, Edition]:
     """The raw training listings and the edition in force, or only the named ``parts`` of it."""
     train, edition = run_together(
@@ -55,8 +65,9 @@ def write_tables(
     return dict(zip(tables, run_together(spark, [partial(write, name) for name in tables])))
 
 
-def write_counts(listings: DataFrame, column: str, output_dir: str) -> DataFrame:
+def write_counts(listings: DataFrame, column: str, output_dir: str, weight: str = "1") -> DataFrame:
     """Count a column's raw spellings and save them as ``<column>_counts.json``, commonest first."""
-    counts = count_spellings(drop_missing(listings, [column]), [column])
+    spellings = drop_missing(listings, [column]).groupBy(quoted(column))
+    counts = spellings.agg(F.expr(f"sum({weight}) AS n_rows"))
     path = f"{output_dir}/{column}_counts.json"
     return write_json_object(counts, column, "n_rows", path, [F.desc("n_rows")])

@@ -11,33 +11,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.listings import (
-    COLUMN_TYPES,
-    IS_FUTURE_YEAR,
-    IS_NEARLY_NEW,
-    KEY,
-    NAMES,
-    NUMBERS,
-    TARGET,
-)
+from lotwash.functions.names import literal, quoted
+from lotwash.functions.numbers import is_finite
+from lotwash.listings import COLUMN_TYPES, IS_FUTURE_YEAR, IS_NEARLY_NEW, KEY, NAMES, TARGET
 from lotwash.operators import profile
-from lotwash.operators.cleaning import clean, count_spellings, unresolved_models
-from lotwash.operators.columns import local_frame, union_labelled
+from lotwash.operators.cleaning import clean, count_gaps, unresolved_models
+from lotwash.operators.columns import local_frame, numeric_columns, union_all, union_labelled
 from lotwash.operators.dictionary import Edition
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.distribution import mark_outliers
-from lotwash.operators.rows import last_per_key
-from lotwash.operators.years import YearInspection
+from lotwash.operators.lookup import lookup
+from lotwash.operators.tally import Tally, tally
+from lotwash.operators.years import year_plots
 from lotwash.plans.common import write_counts, write_tables
 from lotwash.sources.csv_lines import read_delivery
 from lotwash.sources.csv_records import CsvRecords
+from lotwash.sources.csv_tables import CsvTables
+from lotwash.sources.csv_types import table_names
 from lotwash.sources.delivery_store import DeliveryStore
 from lotwash.sources.mapping_documents import NEXT_EDITION, read_json_edition
-from lotwash.sources.tables import SAMPLE, TEST, TRAIN, entry_tables
+from lotwash.sources.tables import SAMPLE, TEST, TRAIN, entry_tables, read_edition, write_table
 from lotwash.workspace import checkpoint, run_together, scratch_folder
 
-_COLUMNS_SCHEMA = "dataset string, column_no int, column_name string, inferred_type string"
-_FIRST_ROWS_SCHEMA = "dataset string, file_name string, line_no bigint, record string"
+_TABLES = {"train": TRAIN, "test": TEST, "sample": SAMPLE}
+_CELL_TYPES = ("bigint", "double", "string")
+_CELLS_SCHEMA = (
+    "line_id bigint, dataset string, column_name string, inferred_type string,"
+    " bigint_value bigint, double_value double, string_value string"
+)
 
 
 def explore_and_clean_files(
@@ -52,20 +53,22 @@ def explore_and_clean_files(
 
     Fails before any write if one of ``mapping_files`` in ``mapping_dir`` (by default ``data_dir``)
     is absent or invalid. Then it loads the delivery into ``loads``, quarantine included, and
-    replaces ``features``, ``target``, ``model_counts.json`` and the tables under ``reports``. A
-    stopped run can simply be started again.
+    replaces the clean ``listings``, their ``features`` and ``target``, ``model_counts.json`` and
+    the tables under ``reports``. A stopped run can simply be started again.
     """
     edition = read_json_edition(spark, mapping_dir or data_dir, mapping_files)
     output_dir = output_dir or scratch_folder(spark, "explore_and_clean_files")
     raw = _loaded(spark, data_dir, output_dir, header_names).table("train")
-
-    def with_findings() -> DataFrame:
-        marked = mark_outliers(raw, "reg_year", finite_only=False)
-        return clean(marked, edition, filled_flag="brand_filled")
-
-    write_outputs = partial(_write_outputs, raw, edition, output_dir)
-    listings, _ = run_together(spark, [with_findings, write_outputs])
-    return listings.selectExpr(
+    # Three scans of the loaded table serve everything: one cleans it and two count.
+    listings, years, _ = run_together(
+        spark,
+        [
+            partial(_write_clean_tables, raw, edition, output_dir),
+            partial(_write_number_reports, raw, output_dir),
+            partial(_write_text_reports, raw, edition, output_dir),
+        ],
+    )
+    return mark_outliers(listings, "reg_year", finite_only=False, counts=years).selectExpr(
         "line_id",
         KEY,
         *NAMES,
@@ -100,33 +103,93 @@ def import_tables(
     mapping_files: Mapping[str, str] = NEXT_EDITION,
     header_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Turn CSV and JSON files into a data folder for all other jobs, and give its tables' shapes.
+    """Turn CSV and JSON files into a data folder for all other jobs, and account for every line.
 
-    Those jobs need unique ids. Of lines with the same ``listing_id`` the last delivered counts, and
-    a listing without one gets an id below zero that rises in file order.
+    The listings keep all their columns. Those jobs need unique ids, so of lines with the same
+    ``listing_id`` the last delivered counts, and a listing without one gets an id below zero that
+    rises in file order. The others are saved under ``set_aside``, with the ``reason`` 'repeat' if
+    they equal the line that counts and 'superseded' if not. Lines that cannot be read are
+    quarantined under ``loads``.
     """
     edition = read_json_edition(spark, mapping_dir or data_dir, mapping_files)
     output_dir = output_dir or scratch_folder(spark, "import_tables")
     store = _loaded(spark, data_dir, output_dir, header_names)
-
-    def listings(dataset: str) -> DataFrame:
-        lines = store.table(dataset).withColumn(KEY, F.expr(f"coalesce({KEY}, line_id - {2**62})"))
-        return last_per_key(lines, [KEY], "line_id").select(*COLUMN_TYPES)
-
+    (train, train_aside), (test, test_aside) = run_together(
+        spark, [partial(_with_unique_ids, store, dataset) for dataset in ("train", "test")]
+    )
+    unused = ["line_id", *(name for name in COLUMN_TYPES if name not in (KEY, TARGET))]
     tables = {
-        TRAIN: listings("train"),
-        TEST: listings("test").drop(TARGET),
-        SAMPLE: store.table("sample").select(KEY, TARGET),
+        TRAIN: train,
+        TEST: test.drop(TARGET),
+        SAMPLE: store.table("sample").drop(*unused),
         **entry_tables(edition.entries),
     }
     saved = write_tables(spark, output_dir, {f"{name}.parquet": t for name, t in tables.items()})
-    return union_labelled(dict(zip(tables, map(profile.shape, saved.values()))), "table_name")
+    aside = write_tables(spark, f"{output_dir}/set_aside", {TRAIN: train_aside, TEST: test_aside})
+    shapes = union_labelled(dict(zip(tables, map(profile.shape, saved.values()))), "table_name")
+    n_aside = {name: lines.selectExpr("count(*) AS n_set_aside") for name, lines in aside.items()}
+    n_lines = store.line_counts().replace(_TABLES).withColumnRenamed("dataset", "table_name")
+    return (
+        shapes.join(union_labelled(n_aside, "table_name"), "table_name", "left")
+        .join(n_lines, "table_name", "full")
+        .fillna(0)
+    )
+
+
+def csv_scan(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
+    """One dataset with all the columns that its files name, each of the type that its values fit.
+
+    Records may span lines within quotes. The files are read in place; no copy of them is stored.
+    """
+    return CsvTables(spark, data_dir).records(dataset).select("record.*")
+
+
+def load_inferred_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save every dataset as ``<dataset>.parquet`` with inferred types, and list all their cells.
+
+    Each table has the files' own columns, followed by the ``line_id`` of its row.
+    """
+    delivery = CsvTables(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "load_inferred_tables")
+
+    def load(dataset: str) -> DataFrame:
+        schema = delivery.schema(dataset)
+        *names, line_id = table_names([*schema, "line_id"])
+        typed = delivery.records(dataset).selectExpr("record.*", f"line_id AS {quoted(line_id)}")
+        cells = (
+            [literal(heading), literal(kind)]
+            + [quoted(name) if slot == kind else f"{slot}(NULL)" for slot in _CELL_TYPES]
+            for (heading, kind), name in zip(schema.items(), names)
+        )
+        stacked = f"stack({len(schema)}, {', '.join(map(', '.join, cells))})"
+        saved = write_table(typed, f"{output_dir}/{dataset}.parquet")
+        return saved.selectExpr(quoted(line_id), literal(dataset), stacked)
 
+    listed = local_frame(spark, [], _CELLS_SCHEMA)
+    loaded = run_together(spark, [partial(load, dataset) for dataset in delivery.datasets()])
+    return union_all([listed, *(cells.toDF(*listed.columns) for cells in loaded)])
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted line as a typed listing with its file and line number, storing nothing."""
-    records = CsvRecords(read_delivery(spark, data_dir)).accepted(COLUMN_TYPES)
-    return records.select("file_name", "line_no", "record.*")
+
+def clean_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    dictionary_dir: str | None = None,
+    output_dir: str | None = None,
+    brand: str = "brand",
+    model: str = "model",
+) -> DataFrame:
+    """Clean any folder of CSV files, with all their columns and with records that span lines.
+
+    ``dictionary_dir``, by default ``data_dir``, holds the dictionary tables. Writes the result as
+    ``clean_listings``, replacing an earlier one.
+    """
+    edition = read_edition(spark, dictionary_dir or data_dir)
+    listings = CsvTables(spark, data_dir, as_one="all").records("all", texts=[brand, model])
+    cleaned = clean(listings.select("record.*"), edition, brand, model)
+    output_dir = output_dir or scratch_folder(spark, "clean_csv_files")
+    return write_table(cleaned, f"{output_dir}/clean_listings")
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,18 +211,8 @@ def load_and_profile(
     """
     records = CsvRecords(read_delivery(spark, data_dir))
     report = checkpoint(records.profile(described=["train"]))
-    schemas = records.schemas(report)
-    columns = [
-        (dataset, column_no, name, data_type)
-        for dataset, schema in schemas.items()
-        for column_no, (name, data_type) in enumerate(schema.items(), start=1)
-    ]
-    heads = run_together(spark, [partial(records.first_rows, *item) for item in schemas.items()])
-    first_rows = [row for head in heads for row in head]
-    tables = {
-        "columns": local_frame(spark, columns, _COLUMNS_SCHEMA).coalesce(1),
-        "first_rows": local_frame(spark, first_rows, _FIRST_ROWS_SCHEMA).coalesce(1),
-    }
+    columns = checkpoint(records.columns(report))
+    tables = {"columns": columns, "first_rows": partial(records.first_rows, columns)}
     write_tables(spark, output_dir or scratch_folder(spark, "load_and_profile"), tables)
     return report
 
@@ -172,23 +225,53 @@ def _loaded(
     return store
 
 
-def _write_outputs(raw: DataFrame, edition: Edition, output_dir: str) -> None:
-    """The tables, reports and model counts of the whole run, written side by side."""
-    spark = raw.sparkSession
-    ids, spellings = ["line_id", KEY], count_spellings(raw)
-    tables = {
-        "features": lambda: clean(raw, edition).drop(TARGET),
-        "target": raw.select(*ids, TARGET),
-        "reports/columns": profile.column_counts(raw.drop("line_id")),
-        "reports/statistics": lambda: profile.describe(raw, NUMBERS),
-        "reports/missing": lambda: missing_before_and_after(raw.drop(*ids), edition, TARGET),
-        "reports/unresolved_models": lambda: unresolved_models(clean(spellings, edition)),
-    }
-    run_together(
-        spark,
-        [
-            lambda: write_tables(spark, output_dir, tables),
-            lambda: write_tables(spark, f"{output_dir}/reports", YearInspection(raw).plots()),
-            lambda: write_counts(raw, "model", output_dir),
-        ],
+def _with_unique_ids(store: DeliveryStore, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """The last line of each listing, and the others with their ``line_id`` and ``reason``."""
+    table = store.table(dataset).withColumn(KEY, F.expr(f"coalesce({KEY}, line_id - {2**62})"))
+    lines = table.select(KEY, "line_id", F.struct("*").dropFields("line_id").alias("listing"))
+    content = "md5(to_json(listing))"
+    last = (
+        lines.groupBy(KEY)
+        .agg(F.expr(f"max((line_id, {content} AS content)) AS last"), F.expr("count(*) AS n_lines"))
+        .where("n_lines > 1")
+    )
+    judged = lookup(lines, last, [KEY])
+    reason = f"if({content} = last.content, 'repeat', 'superseded') AS reason"
+    return (
+        judged.where("last IS NULL OR line_id = last.line_id").select("listing.*"),
+        judged.where("line_id < last.line_id").selectExpr("line_id", reason, "listing"),
     )
+
+
+def _write_clean_tables(raw: DataFrame, edition: Edition, output_dir: str) -> DataFrame:
+    cleaned = clean(raw, edition, filled_flag="brand_filled")
+    listings = write_table(cleaned, f"{output_dir}/listings")
+    sides = {
+        "features": listings.drop(TARGET, "brand_filled"),
+        "target": listings.select("line_id", KEY, TARGET),
+    }
+    write_tables(raw.sparkSession, output_dir, sides)
+    return listings
+
+
+def _write_number_reports(raw: DataFrame, output_dir: str) -> Tally:
+    """Returns the tally of the registration year."""
+    numbers = tally(raw, numeric_columns(raw, exclude=["line_id", KEY]), finite_only=False)
+    years = numbers.where("column_name = 'reg_year'")
+    plots = year_plots(years.where(is_finite("value")))
+    reports = {"statistics": partial(profile.statistics, numbers), **plots}
+    write_tables(raw.sparkSession, f"{output_dir}/reports", reports)
+    return years
+
+
+def _write_text_reports(raw: DataFrame, edition: Edition, output_dir: str) -> None:
+    listings = raw.drop("line_id")
+    gaps = checkpoint(count_gaps(listings))
+    as_declared = (f"{kind}({quoted(name)}) AS {quoted(name)}" for name, kind in listings.dtypes)
+    reports = {
+        "columns": profile.column_counts(gaps.selectExpr(*as_declared, "n_rows"), weight="n_rows"),
+        "missing": missing_before_and_after(gaps.drop(KEY), edition, TARGET),
+        "unresolved_models": unresolved_models(clean(gaps, edition)),
+    }
+    write_tables(raw.sparkSession, f"{output_dir}/reports", reports)
+    write_counts(gaps, "model", output_dir, weight="n_rows")

@@ -64,18 +64,26 @@ records AS (
 INGEST_LISTING_FILES = f"""WITH {_LINE_TABLES}
 SELECT line_id, dataset, {', '.join(TRAIN_COLUMNS)} FROM records WHERE outcome = 'accepted'"""
 
+_N_LISTINGS = "count(DISTINCT listing_id) + count(*) - count(listing_id)"
+_N_EXTRA_COLUMNS = f"""coalesce(len(list_filter(
+    list_distinct(flatten(list(DISTINCT names))), lambda name: name NOT IN {TRAIN_COLUMNS})), 0)"""
+
 IMPORT_TABLES = f"WITH {_LINE_TABLES}" + union(
     [
-        f"""SELECT '{table}' AS table_name, {count} AS n_rows, {n_columns} AS n_columns
-            FROM records WHERE outcome = 'accepted' AND dataset = '{table.split('_')[0]}'"""
-        for table, count, n_columns in (
-            ("train_listings", "count(DISTINCT listing_id) + count(*) - count(listing_id)", 12),
-            ("test_listings", "count(DISTINCT listing_id) + count(*) - count(listing_id)", 11),
-            ("sample_submission", "count(*)", 2),
+        f"""SELECT '{table}' AS table_name, {count} AS n_rows,
+                   ({n_columns} + {_N_EXTRA_COLUMNS})::INTEGER AS n_columns,
+                   count(*) - n_rows AS n_set_aside, count(*) AS n_accepted,
+                   (SELECT count(*) FROM records WHERE dataset = '{dataset}'
+                    AND outcome NOT IN ('accepted', 'header', 'empty')) AS n_quarantined
+            FROM records WHERE outcome = 'accepted' AND dataset = '{dataset}'"""
+        for table, dataset, count, n_columns in (
+            ("train_listings", "train", _N_LISTINGS, 12),
+            ("test_listings", "test", _N_LISTINGS, 11),
+            ("sample_submission", "sample", "count(*)", 2),
         )
     ]
     + [
-        f"""SELECT '{table}', count(*), 3 FROM json_each(
+        f"""SELECT '{table}', count(*), 3, 0, 0, 0 FROM json_each(
             (SELECT json_text FROM mapping_files WHERE file_name = 'next/{kind}.json'), '{part}')"""
         for table, kind, part in (
             ("brand_aliases", "brands", "$"),
@@ -86,15 +94,11 @@ IMPORT_TABLES = f"WITH {_LINE_TABLES}" + union(
     ]
 )
 
-CSV_SCAN = f"""WITH {_LINE_TABLES}
-SELECT file_name, line_no, {', '.join(TRAIN_COLUMNS)} FROM records WHERE outcome = 'accepted'"""
-
 CSV_FILE_REPORT = f"""WITH {_LINE_TABLES}
 SELECT file_name, outcome, count(*) AS n_lines, min(line_no) AS first_line_no
 FROM records GROUP BY ALL"""
 
-# Values are centred for the deviation, as DuckDB's running one loses digits on ten-digit ids.
-LOAD_AND_PROFILE = f"""WITH {_LINE_TABLES},
+_CELL_TABLES = f"""{_LINE_TABLES},
 header_names AS (SELECT DISTINCT dataset, unnest(names) AS column_name FROM headers),
 cells AS (
     SELECT dataset, column_name, line_id, {_text('column_name')} AS cell
@@ -106,7 +110,17 @@ kinds AS (
                 WHEN count(cell) = count({_whole('cell')}) THEN 'bigint'
                 WHEN count(cell) = count({_number('cell')}) THEN 'double'
                 ELSE 'string' END AS inferred_type
-    FROM cells GROUP BY dataset, column_name)
+    FROM cells GROUP BY dataset, column_name)"""
+
+LOAD_INFERRED_TABLES = f"""WITH {_CELL_TABLES}
+SELECT line_id, dataset, column_name, inferred_type,
+       if(inferred_type = 'bigint', {_whole('cell')}, NULL) AS bigint_value,
+       if(inferred_type = 'double', {_number('cell')}, NULL) AS double_value,
+       if(inferred_type = 'string', cell, NULL) AS string_value
+FROM cells JOIN kinds USING (dataset, column_name) WHERE line_id IS NOT NULL"""
+
+# Values are centred for the deviation, as DuckDB's running one loses digits on ten-digit ids.
+LOAD_AND_PROFILE = f"""WITH {_CELL_TABLES}
 SELECT * EXCLUDE (x, centred), {STATISTICS.replace('stddev_samp(x)', 'stddev_samp(centred)')}
 FROM (SELECT kinds.*,
              if(dataset = 'train' AND inferred_type != 'string', {_number('cell')}, NULL) AS x,

@@ -1,25 +1,28 @@
 """Jobs that show how the numeric columns are distributed, and which listings stand out."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwash.functions.numbers import finite
-from lotwash.listings import (
-    COLLECTION_YEAR,
-    IS_FUTURE_YEAR,
-    IS_NEARLY_NEW,
-    KEY,
-    NAMES,
-    NUMBERS,
-    TARGET,
-)
+from lotwash.listings import COLLECTION_YEAR, IS_FUTURE_YEAR, IS_NEARLY_NEW, KEY, NAMES, TARGET
 from lotwash.operators import distribution, rows
 from lotwash.operators.columns import nan_to_null
+from lotwash.operators.inspection import Inspection
 from lotwash.operators.sketches import approx_quantiles
 from lotwash.operators.tally import tally
 from lotwash.operators.trimming import trim_until_stable
-from lotwash.operators.years import YearInspection
-from lotwash.plans.common import clean_train, clean_train_counts, raw_train, write_tables
-from lotwash.workspace import scratch_folder
+from lotwash.operators.years import YearInspection, year_plots
+from lotwash.plans.common import (
+    clean_train,
+    clean_train_counts,
+    raw_train,
+    table_numbers,
+    write_tables,
+)
+from lotwash.sources.tables import TRAIN, read_tables
+from lotwash.workspace import run_together, scratch_folder
 
 
 def inspect_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +38,7 @@ def inspect_year(spark: SparkSession, data_dir: str, output_dir: str | None = No
         spark,
         output_dir or scratch_folder(spark, "inspect_year"),
         {
-            **years.plots(),
+            **year_plots(years.counts),
             "future_years": nan_to_null(listings.where(IS_FUTURE_YEAR)),
             "nearly_new": lambda: rows.sort_descending(nearly_new, "reg_year", KEY),
         },
@@ -55,9 +58,28 @@ def year_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.density(years).drop("column_name")
 
 
-def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 30-bin histogram of every numeric training column, from one scan."""
-    return distribution.histogram(tally(raw_train(spark, data_dir), NUMBERS))
+def histogram(
+    spark: SparkSession, data_dir: str, table: str = TRAIN, columns: Sequence[str] = ()
+) -> DataFrame:
+    """A 30-bin histogram of each of a table's numeric columns."""
+    return distribution.column_histograms(*table_numbers(spark, data_dir, table, columns))
+
+
+def inspect_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = (TRAIN, "lineitem", "orders", "events"),
+    columns: Sequence[str] = (),
+) -> DataFrame:
+    """The histogram, statistics and box summary of the numeric columns of any tables.
+
+    By default these are all integer and floating-point columns. Writes their ``densities``.
+    """
+    inspection = Inspection(read_tables(spark, data_dir, *tables), columns)
+    output_dir = output_dir or scratch_folder(spark, "inspect_any_table")
+    write_densities = partial(write_tables, spark, output_dir, {"densities": inspection.densities})
+    return run_together(spark, [inspection.bins, write_densities])[0]
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +94,11 @@ def approx_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.approx_density(raw_train(spark, data_dir), ["mileage", TARGET])
 
 
-def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, whiskers and outlier count of every numeric training column."""
-    return distribution.box_summary(tally(raw_train(spark, data_dir), NUMBERS))
+def box_summary(
+    spark: SparkSession, data_dir: str, table: str = TRAIN, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Quartiles, whiskers and outlier count of each of a table's numeric columns."""
+    return distribution.box_summary(tally(*table_numbers(spark, data_dir, table, columns)))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +115,7 @@ def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-bin price histogram for every clean brand, over that brand's own range."""
     branded = clean_train(spark, data_dir).where("brand IS NOT NULL")
-    return distribution.histogram(tally(branded, [TARGET], by=["brand"])).drop("column_name")
+    return distribution.column_histograms(branded, [TARGET], by=["brand"]).drop("column_name")
 
 
 def model_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """The results of the exact distribution jobs, in DuckDB SQL."""
 
-from lotwash.plans.common_sql import FENCES, NUMBERS, QUARTILES, STATISTICS, WITH_CLEAN, stacked
+from lotwash.plans.common_sql import (
+    FENCES,
+    NUMBERS,
+    QUARTILES,
+    STATISTICS,
+    WITH_CLEAN,
+    stacked,
+    union,
+)
 
 _YEARS = stacked("train_listings", ["reg_year"])
 _NUMBERS = stacked("train_listings", NUMBERS)
@@ -69,6 +77,28 @@ SELECT column_name, q1, q2, q3,
 FROM {_NUMBERS} JOIN {_boxes(_NUMBERS, 'column_name')} USING (column_name)
 WHERE isfinite(x) GROUP BY column_name, q1, q2, q3"""
 
+_ANY_NUMBERS = union(
+    f"""SELECT ['{table}', column_name] AS id, written::DOUBLE AS x
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
+             UNPIVOT (written FOR column_name IN (COLUMNS(*)))
+        JOIN (DESCRIBE {table}) USING (column_name)
+        WHERE column_type IN ('INTEGER', 'BIGINT', 'DOUBLE')"""
+    for table in ("train_listings", "lineitem", "orders", "events")
+)
+
+INSPECT_ANY_TABLE = f"""
+WITH numbers AS MATERIALIZED ({_ANY_NUMBERS}),
+summaries AS (
+    SELECT id, count(*) AS n_values, avg(x) AS mean, stddev_samp(x - q2) AS std,
+           min(x) AS min_value, q1, q2, q3, max(x) AS max_value,
+           least(q1, min(x) FILTER (x >= fence_lo)) AS whisker_lo,
+           greatest(q3, max(x) FILTER (x <= fence_hi)) AS whisker_hi,
+           count(*) FILTER (x < fence_lo OR x > fence_hi) AS n_outliers
+    FROM numbers JOIN {_boxes('numbers', 'id')} USING (id)
+    WHERE isfinite(x) GROUP BY id, q1, q2, q3)
+SELECT id[1] AS table_name, id[2] AS column_name, * EXCLUDE (id)
+FROM {_histogram('numbers', 'id')} JOIN summaries USING (id)"""
+
 IQR_OUTLIERS = f"""
 SELECT listing_id, reg_year, if(reg_year < fence_lo, 'low', 'high') AS side
 FROM train_listings JOIN {_boxes(_YEARS, 'column_name')}

@@ -14,7 +14,7 @@ from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_RUL
 from lotwash.operators.dictionary_audit import missing_before_and_after
 from lotwash.operators.quantiles import QUARTILES
 from lotwash.operators.rows import peek
-from lotwash.plans.common import raw_train, train_and_edition
+from lotwash.plans.common import raw_train, table_numbers, train_and_edition
 from lotwash.sources.tables import SAMPLE, TEST, TRAIN, read_tables, spread_if_small
 from lotwash.workspace import run_together
 
@@ -42,15 +42,17 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(dict(zip(tables, run_together(spark, peeks))), "table_name")
 
 
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count, mean, deviation, extremes and quartiles of every numeric training column."""
-    return profile.describe(raw_train(spark, data_dir), NUMBERS)
+def describe_numeric(
+    spark: SparkSession, data_dir: str, table: str = TRAIN, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Exact count, mean, deviation, extremes and quartiles of a table's numeric columns."""
+    return profile.describe(*table_numbers(spark, data_dir, table, columns))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in the price and in each feature that has any, before and after cleaning."""
     train, edition = train_and_edition(spark, data_dir)
-    return missing_before_and_after(train.drop(KEY), edition, always=TARGET)
+    return missing_before_and_after(count_gaps(train.drop(KEY)), edition, always=TARGET)
 
 
 def missing_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Delivered CSV files as numbered lines.
 
 A frame of lines has ``line_id``, ``file_name``, ``dataset``, ``line_no`` and ``line_text``. Line 1
-of each file is its header, and no record spans two lines.
+of each file is its header, and each row is meant to be one record.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,22 @@ from lotwash.operators.lookup import lookup
 from lotwash.operators.ranking import running_totals
 from lotwash.sources.files import Folder, glob_escaped
 from lotwash.sources.tables import spread_if_small, table_path
-from lotwash.workspace import measure, stage
+from lotwash.workspace import Measured, checkpoint, measure
 
 LINES_TABLE = "csv_lines"
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, dataset STRING, line_no BIGINT, line_text STRING"
 
+# Up to this many new files are read by name. Beyond, all are read and the loaded ones filtered out.
+MAX_NAMED_FILES = 10_000
+
+_PATTERN = "*.csv"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+def holds_line_table(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a ``csv_lines`` table stands in for the files of ``data_dir``."""
+    return Folder(spark, data_dir).holds(f"{LINES_TABLE}.parquet")
+
 
 def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None = None) -> DataFrame:
     """The lines in ``data_dir``: its ``csv_lines`` table if it has one, else its ``*.csv`` files.
@@ -24,59 +35,97 @@ def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None =
     ``loaded`` holds ``file_name`` and ``line_id`` of lines that were taken in before. Their files
     are passed over, and new line ids continue after theirs.
     """
-    folder = Folder(spark, data_dir)
-    if folder.holds(f"{LINES_TABLE}.parquet"):
-        lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE))
-        return _not_yet_loaded(spread_if_small(lines), loaded)[0]
-    files = local_frame(spark, [(name,) for name in folder.find("*.csv")], "file_name string")
-    files, last_line_id = _not_yet_loaded(files, loaded)
-    # Only paths are gathered here, as Spark does itself for every read.
-    paths = [glob_escaped(f"{folder.path}/{row.file_name}") for row in files.collect()]
-    if not paths:
-        return local_frame(spark, [], LINES_SCHEMA)
-    return _numbered_lines(spark.read.text(paths), folder, last_line_id)
-
-
-def _not_yet_loaded(rows: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame, int]:
-    """The rows whose ``file_name`` is new, and the highest line id in use."""
-    if loaded is None:
-        return rows, 0
-    ledger = measure(
+    ledger = loaded and measure(
         loaded.groupBy("file_name").agg(F.expr("max(line_id) AS last")), last="max(last)"
     )
-    return lookup(rows, ledger, ["file_name"], how="anti"), ledger.metrics["last"] or 0
+    if holds_line_table(spark, data_dir):
+        lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE))
+        return _not_in(ledger, spread_if_small(lines))
+    folder = Folder(spark, data_dir)
+    paths = [folder.path]
+    if ledger:
+        new = _not_in(ledger, folder.contents(_PATTERN).drop("content")).take(MAX_NAMED_FILES + 1)
+        if not new:
+            return local_frame(spark, [], LINES_SCHEMA)
+        if len(new) <= MAX_NAMED_FILES:
+            paths = [f"{folder.path}/{row.file_name}" for row in new]
+    return _numbered_lines(_placed_lines(spark, folder, paths), ledger)
 
 
-def _numbered_lines(text: DataFrame, folder: Folder, last_line_id: int) -> DataFrame:
-    """Number the lines without a shuffle, so that one huge file is still read by many tasks.
+def read_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like the lines of the ``*.csv`` files, but a line break within quotes belongs to its record.
 
-    Each block of a file counts its own lines and is shifted by the size of the blocks before it.
-    A file's dataset is the first word of its path: ``train/a.csv`` or ``sample_submission.csv``.
+    A line with an odd number of quotes opens or closes such a record. Pairing those lines up needs
+    only their ids, so a file is still read by many tasks. A record has the place of its first line.
     """
-    lines = stage(
-        text.selectExpr(
-            f"{folder.relative_name()} AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
+    folder = Folder(spark, data_dir)
+    lines = _numbered_lines(_placed_lines(spark, folder, [folder.path], lineSep="\n"), None)
+    is_odd = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
+    odd = measure(lines.where(is_odd).selectExpr("file_name", "line_id", "1L AS n"))
+    if odd.n_rows:
+        members = measure(
+            running_totals(odd.frame, ["file_name"], "line_id", ["n"])
+            .groupBy("file_name", F.expr("(n_upto + 1) DIV 2"))
+            .agg(F.expr("min(line_id) AS opening"), F.expr("max(line_id) AS closing"))
+            .selectExpr("explode(sequence(opening, closing)) AS line_id", "opening")
         )
+        pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
+        joined = checkpoint(
+            lookup(lines, members, ["line_id"], how="inner")
+            .groupBy("opening", "file_name", "dataset")
+            .agg(F.min("line_no"), F.array_join(pieces.line_text, "\n"))
+        )
+        lines = lookup(lines, members, ["line_id"], how="anti").union(joined)
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def _not_in(ledger: Measured | None, rows: DataFrame) -> DataFrame:
+    return lookup(rows, ledger, ["file_name"], how="anti") if ledger else rows
+
+
+def _placed_lines(spark: SparkSession, folder: Folder, paths: list[str], **options) -> DataFrame:
+    """Each line with its file, the ``block`` of it that a task reads, and a rising ``position``."""
+    # Otherwise the blocks would change with the number of executors, between one pass and the next.
+    if not spark.conf.get(_MIN_SPLITS, None):
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    reader = spark.read.options(pathGlobFilter=_PATTERN, recursiveFileLookup=True, **options)
+    return reader.text(list(map(glob_escaped, paths))).selectExpr(
+        f"{folder.relative_name()} AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
-    blocks = lines.groupBy("file_name", "block").agg(
+
+
+def _numbered_lines(placed: DataFrame, ledger: Measured | None) -> DataFrame:
+    """Number the lines without shuffling or storing them.
+
+    One pass counts the lines of each block. Every later read shifts a line's place in its block by
+    the blocks before it, and fails if the files or their blocks are no longer those counted.
+    A file's dataset is the first word of its path: ``train/a.csv`` or ``sample_submission.csv``.
+    """
+    blocks = placed.groupBy("file_name", "block").agg(
         F.expr("min(position) AS first_position"), F.expr("count(*) AS in_file")
     )
+    blocks = checkpoint(_not_in(ledger, blocks))
     blocks = running_totals(blocks, ["file_name"], "block", ["in_file"]).selectExpr(
         "*", "0 AS delivery", "struct(file_name, block) AS place", "in_file AS overall"
     )
+    last_line_id = ledger and ledger.metrics["last"] or 0
     shifts = running_totals(blocks, ["delivery"], "place", ["overall"]).selectExpr(
         "file_name",
         "block",
-        "in_file_upto - in_file - first_position + 1 AS to_line_no",
-        f"overall_upto - overall - first_position + 1 + {last_line_id} AS to_line_id",
+        "first_position",
+        "in_file",
+        "in_file_upto - in_file + 1 AS first_line_no",
+        f"overall_upto - overall + 1 + {last_line_id} AS first_line_id",
     )
-    return lookup(lines, shifts, ["file_name", "block"], how="inner").selectExpr(
-        "position + to_line_id AS line_id",
+    place = """if(position - first_position BETWEEN 0 AND in_file - 1, position - first_position,
+        raise_error(file_name || ' has changed, or is split otherwise, since it was counted.'))"""
+    return lookup(_not_in(ledger, placed), shifts, ["file_name", "block"]).selectExpr(
+        f"{place} + coalesce(first_line_id, 0) AS line_id",
         "file_name",
         "regexp_extract(file_name, '^[^/._-]*', 0) AS dataset",
-        "position + to_line_no AS line_no",
+        f"{place} + coalesce(first_line_no, 0) AS line_no",
         "line_text",
     )

@@ -4,7 +4,8 @@ Each line is judged alone, against the header of its own file, so a bad line nev
 and files may order their columns as they like.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from lotwash.functions.names import literal, quoted
 from lotwash.operators.distribution import summarize
 from lotwash.operators.lookup import lookup
 from lotwash.operators.profile import STATISTICS
+from lotwash.operators.ranking import running_totals
 from lotwash.operators.tally import Tally
-from lotwash.workspace import measure
+from lotwash.sources.csv_types import INFERRED_TYPE, infer_types
+from lotwash.workspace import checkpoint, measure
 
 LINE_COLUMNS = ["line_id", "file_name", "dataset", "line_no", "line_text"]
 
@@ -27,6 +30,11 @@ _OUTCOME = """
          WHEN size(fields) > n_names THEN 'too_many_fields'
          ELSE 'accepted' END"""
 
+# A header's names, with null for each repeat: only the first column of a name is read.
+_FIRST_USES = "transform(names, (n, i) -> if(array_position(names, n) > i, n, NULL))"
+
+_NAMES_SHOWN = 20
+
 
 class CsvRecords:
     """The records in a frame of ``lines``. The headers are read once, for all that is asked."""
@@ -49,15 +57,21 @@ class CsvRecords:
         The other outcomes are 'header', 'empty' and the reasons for rejection, of which the first
         counts: 'no_header', 'bad_quoting', 'too_many_fields' and 'bad_number'. Columns are found by
         exact name, or by the one that ``header_names`` gives for them. A column that the header or
-        a short line lacks is null, as is a null token.
+        a short line lacks is null, as is a null token. ``extras`` maps the header's other names to
+        their fields.
         """
         header_names = header_names or {}
         if unknown := set(header_names) - set(column_types):
             raise ValueError(f"Header names are given for undeclared columns: {sorted(unknown)}.")
-        positions, texts, values, faults, record = [], [], [], [], []
+        headings = [literal(header_names.get(name, name)) for name in column_types]
+        is_extra = f"NOT array_contains(array({', '.join(headings)}), c.name)"
+        numbered = f"transform({_FIRST_USES}, (name, i) -> named_struct('name', name, 'place', i))"
+        positions = [f"filter({numbered}, c -> {is_extra}) AS extra"]
+        extra_field = without_null_token("get(fields, place)")
+        extras = f"map_from_arrays(extra.name, transform(extra.place, place -> {extra_field}))"
+        texts, values, faults, record = [], [], ["false"], []
         for i, (name, data_type) in enumerate(column_types.items()):
-            heading = literal(header_names.get(name, name))
-            positions.append(f"int(array_position(names, {heading})) - 1 AS position_{i}")
+            positions.append(f"int(array_position(names, {headings[i]})) - 1 AS position_{i}")
             texts.append(f"{without_null_token(f'get(fields, position_{i})')} AS text_{i}")
             values.append(f"{parsed(f'text_{i}', data_type)} AS value_{i}")
             faults.append(f"(text_{i} IS NOT NULL AND value_{i} IS NULL)")
@@ -65,27 +79,46 @@ class CsvRecords:
         unreadable = f"({' OR '.join(faults)})"
         return (
             self._split(positions)
-            .selectExpr(*LINE_COLUMNS, "outcome", *texts)
+            .selectExpr("*", *texts)
             .selectExpr("*", *values)
             .selectExpr(
                 *LINE_COLUMNS,
                 f"if(outcome = 'accepted' AND {unreadable}, 'bad_number', outcome) AS outcome",
                 f"if(outcome != 'accepted' OR {unreadable}, NULL, struct({', '.join(record)}))"
                 " AS record",
+                f"if(size(extra) > 0, {extras}, NULL) AS extras",
             )
         )
 
-    def accepted(self, column_types: Mapping[str, str]) -> DataFrame:
-        """``dataset``, ``file_name``, ``line_no`` and ``record`` of the accepted lines."""
+    def accepted(
+        self, column_types: Mapping[str, str], header_names: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """``line_id``, ``file_name``, ``line_no`` and ``record`` of the accepted lines."""
         # A generator, as Spark would push a filter down with a second copy of all the parsing.
         only_accepted = "explode(if(record IS NULL, NULL, array(record))) AS record"
-        return self.parse(column_types).selectExpr("dataset", "file_name", "line_no", only_accepted)
+        lines = self.parse(column_types, header_names)
+        return lines.selectExpr("line_id", "file_name", "line_no", only_accepted)
+
+    def of_dataset(self, dataset: str) -> "CsvRecords":
+        """Only the records of one dataset."""
+        return self._of_lines(self._lines.where(f"dataset = {literal(dataset)}"))
+
+    def first_fault(self) -> Row | None:
+        """``file_name``, ``line_no`` and ``outcome`` of the first line that no schema accepts."""
+        faults = self._split([]).where("outcome NOT IN ('accepted', 'header', 'empty')")
+        return faults.select("file_name", "line_no", "outcome").sort("file_name", "line_no").first()
+
+    def unmatched_names(self, expected: Collection[str]) -> tuple[list[str], list[str]]:
+        """The ``expected`` names that no header has, and the first few unexpected ones."""
+        names = self._headers.frame.selectExpr("explode(names) AS name").distinct()
+        ordered = names.orderBy(F.col("name").isin(list(expected)).desc(), "name")
+        found = [row.name for row in ordered.take(len(expected) + _NAMES_SHOWN)]
+        return [n for n in expected if n not in found], [n for n in found if n not in expected]
 
     def profile(self, described: Sequence[str] = ()) -> DataFrame:
         """Per dataset and header name: its counts and the type that all its fields fit.
 
-        The type is bigint, else double, else string; a column without values is double. Numeric
-        columns of the ``described`` datasets also get exact statistics. One scan serves them all.
+        Numeric columns of the ``described`` datasets also get exact statistics, from the same scan.
         """
         value = F.when(F.col("dataset").isin(list(described)), F.col("number")).alias("value")
         whole = f"if(number = rint(number), {parsed('text', 'bigint')}, NULL)"
@@ -105,11 +138,7 @@ class CsvRecords:
             Tally(counts.frame, ["dataset", "column_name"], counts.n_rows),
             n_lines="sum(n_lines)",
             n_texts="sum(n_texts)",
-            inferred_type="""
-                CASE WHEN sum(n_texts) = 0 THEN 'double'
-                     WHEN sum(n_texts) = sum(n_wholes) THEN 'bigint'
-                     WHEN sum(n_texts) = sum(n_numbers) THEN 'double'
-                     ELSE 'string' END""",
+            inferred_type=INFERRED_TYPE,
         )
         return columns.selectExpr(
             "dataset",
@@ -121,38 +150,58 @@ class CsvRecords:
             *(f"if(inferred_type = 'string', NULL, {name}) AS {name}" for name in STATISTICS),
         )
 
-    def schemas(self, profile: DataFrame | None = None) -> dict[str, dict[str, str]]:
-        """Each dataset's inferred column types, in the order in which its files first name them."""
-        types = (self.profile() if profile is None else profile).select(
-            "dataset", "column_name", "inferred_type"
-        )
+    def columns(self, profile: DataFrame | None = None) -> DataFrame:
+        """Each dataset's columns and inferred types, numbered as its files first name them."""
+        column = ["dataset", "column_name"]
+        types = infer_types(self._cells(), column) if profile is None else profile
         firsts = (
             self._headers.frame.selectExpr("*", "posexplode(names) AS (position, column_name)")
-            .groupBy("dataset", "column_name")
-            .agg(F.expr("min(struct(file_name, position))"))
+            .groupBy(*column)
+            .agg(F.expr("min(struct(file_name, position)) AS place"), F.expr("1 AS n"))
+        )
+        numbered = running_totals(firsts, ["dataset"], "place", ["n"]).join(types, column)
+        return numbered.selectExpr(
+            "dataset", "int(n_upto) AS column_no", "column_name", "inferred_type"
         )
-        place = {(dataset, name): first for dataset, name, first in firsts.collect()}
-        schemas: dict[str, dict[str, str]] = {}
-        for dataset, name, data_type in sorted(types.collect(), key=lambda row: place[row[:2]]):
-            schemas.setdefault(dataset, {})[name] = data_type
-        return schemas
-
-    def table(self, dataset: str, column_types: Mapping[str, str]) -> DataFrame:
-        """The accepted lines of one dataset, under a declared schema or one from ``schemas``."""
-        return self.accepted(column_types).where(f"dataset = {literal(dataset)}")
 
-    def first_rows(self, dataset: str, column_types: Mapping[str, str], n: int = 5) -> list[Row]:
-        """The first ``n`` rows of ``table``, with each record as JSON.
+    def first_rows(self, columns: DataFrame, n: int = 5) -> DataFrame:
+        """Each dataset's first ``n`` accepted lines, as a JSON ``record`` with its ``columns``."""
+        text = without_null_token("get(fields, int(array_position(names, column_name)) - 1)")
+        typed = " ".join(
+            f"WHEN '{kind}' THEN to_json(map(column_name, {parsed('text', kind)}))"
+            for kind in ("bigint", "double", "string")
+        )
+        members = "sort_array(collect_list((column_no, substr(json, 2, length(json) - 2) AS m))).m"
+        return (
+            self._first_lines(n)
+            .join(columns, "dataset")
+            .selectExpr("*", f"{text} AS text", f"CASE inferred_type {typed} END AS json")
+            .groupBy("dataset", "file_name", "line_no")
+            .agg(F.expr(f"concat('{{', array_join({members}, ','), '}}') AS record"))
+        )
 
-        The top of the first file nearly always holds them; only otherwise are all files parsed.
-        """
-        table = self.table(dataset, column_types)
-        table = table.withColumn("record", F.to_json("record", {"ignoreNullFields": "false"}))
-        files = self._headers.frame.where(f"dataset = {literal(dataset)}")
-        (first_file,) = files.selectExpr("coalesce(min(file_name), '')").first()
-        top = table.where(f"file_name = {literal(first_file)} AND line_no <= {100 * n}")
-        rows = top.orderBy("line_no").take(n)
-        return rows if len(rows) == n else table.orderBy("file_name", "line_no").take(n)
+    def _first_lines(self, n: int) -> DataFrame:
+        """The top of a dataset's first file nearly always has them; else all its files are read."""
+
+        def leading(lines: DataFrame) -> DataFrame:
+            place = "row_number() OVER (PARTITION BY dataset ORDER BY file_name, line_no) AS place"
+            accepted = self._of_lines(lines)._split(["names"]).where("outcome = 'accepted'")
+            return accepted.selectExpr("*", place).where(f"place <= {n}")
+
+        files = self._headers.frame.groupBy("dataset").agg(F.expr("min(file_name) AS file_name"))
+        tops = self._lines.where(f"line_no <= {100 * n}")
+        tops = lookup(tops, self._headers.viewed(files), files.columns, "semi")
+        likely = checkpoint(leading(tops))
+        short = measure(files.join(likely.where(f"place = {n}"), "dataset", "anti"))
+        if not short.n_rows:
+            return likely
+        others = leading(lookup(self._lines, short, ["dataset"], "semi"))
+        return lookup(likely, short, ["dataset"], "anti").unionByName(others)
+
+    def _of_lines(self, lines: DataFrame) -> "CsvRecords":
+        part = copy(self)
+        part._lines = lines
+        return part
 
     def _split(self, from_header: Sequence[str]) -> DataFrame:
         """The lines with their ``fields``, the ``outcome`` so far, and SQL over their header."""
@@ -167,10 +216,9 @@ class CsvRecords:
 
     def _cells(self) -> DataFrame:
         """A row of ``weight`` 1 per accepted line and header name, and one of 0 per header name."""
-        first_uses = "transform(names, (n, i) -> if(array_position(names, n) > i, n, NULL))"
         named_fields = "posexplode(if(outcome = 'accepted', arrays_zip(names, fields), NULL))"
         return (
-            self._split([f"{first_uses} AS names"])
+            self._split([f"{_FIRST_USES} AS names"])
             .selectExpr("dataset", named_fields)
             .selectExpr("dataset", "pos", "col.names", without_null_token("col.fields"), "1L")
             .union(self._headers.frame.selectExpr("dataset", "posexplode(names)", "NULL", "0L"))

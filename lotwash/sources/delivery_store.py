@@ -1,15 +1,22 @@
 """Typed tables of delivered listings, into which every file is loaded exactly once."""
 
+import json
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotwash.functions.names import all_quoted, quoted
+from lotwash.functions.csv_fields import parsed
+from lotwash.functions.names import all_quoted, literal, quoted
 from lotwash.operators.columns import local_frame
 from lotwash.sources.csv_lines import LINES_SCHEMA, read_delivery
 from lotwash.sources.csv_records import CsvRecords
+from lotwash.sources.csv_types import infer_types, schema_of, table_names
 from lotwash.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 
 class DeliveryStore:
     """Parquet tables under ``<path>/load=<n>/status=<status>/dataset=<dataset>``.
@@ -27,17 +34,25 @@ class DeliveryStore:
     def load(self, data_dir: str, header_names: Mapping[str, str] | None = None) -> None:
         """Take in the files of ``data_dir`` that no earlier load has.
 
-        ``header_names`` says what the files call a column, where that is not its own name.
+        ``header_names`` says what the files call a column, where that is not its own name. It must
+        be what the earlier loads were given, because their files are not read again.
         """
+        renamed = {name: given for name, given in (header_names or {}).items() if given != name}
+        naming = json.dumps(renamed, sort_keys=True)
         earlier = self._loads.finished()
         loaded = None
         if earlier:
+            self._require_naming(naming)
             # Each file left a header or quarantined lines, and the last load has the highest id.
             loaded = self._stored().where(f"status != 'accepted' OR load = {earlier[-1].number}")
         lines = read_delivery(self._spark, data_dir, loaded).where("line_no = 1 OR line_text != ''")
         if earlier and lines.isEmpty():
             return
-        rows = CsvRecords(lines).parse(self._column_types, header_names)
+        records = CsvRecords(lines)
+        rows = records.parse(self._column_types, header_names)
+        absent, unknown = records.unmatched_names([renamed.get(n, n) for n in self._column_types])
+        if unknown or set(absent) & set(renamed.values()):
+            log.warning("Header names %s match no column, and no header names %s.", unknown, absent)
         self._loads.write(
             rows.selectExpr(
                 "if(outcome IN ('accepted', 'header'), outcome, 'quarantined') AS status",
@@ -46,6 +61,8 @@ class DeliveryStore:
                 "file_name",
                 "line_no",
                 "record.*",
+                "if(outcome = 'accepted', extras, NULL) AS extras",
+                f"{literal(naming)} AS header_names",
                 "if(outcome = 'accepted', NULL, line_text) AS line_text",
                 "if(outcome IN ('accepted', 'header'), NULL, outcome) AS reason",
             ),
@@ -59,18 +76,44 @@ class DeliveryStore:
         return rows.select("line_id", "dataset", *all_quoted(self._column_types))
 
     def table(self, dataset: str) -> DataFrame:
-        """The typed table of one dataset; only its own files are read."""
-        rows = self.accepted()
-        return rows.where(rows.dataset == dataset).drop("dataset")
+        """``line_id``, the declared columns and then all others of one dataset, types inferred."""
+        rows = self._stored().where(f"status = 'accepted' AND dataset = {literal(dataset)}")
+        cells = rows.selectExpr("explode(extras) AS (column_name, text)")
+        extras = schema_of(infer_types(cells, ["column_name"]), "column_name")
+        declared = ["line_id", *self._column_types]
+        return rows.selectExpr(
+            *all_quoted(declared),
+            *(
+                f"{parsed(f'extras[{literal(heading)}]', kind)} AS {quoted(name)}"
+                for (heading, kind), name in zip(extras.items(), table_names(extras, declared))
+            ),
+        )
+
+    def line_counts(self) -> DataFrame:
+        """``n_accepted`` and ``n_quarantined`` lines for each ``dataset``."""
+        statuses = ("accepted", "quarantined")
+        counts = (f"count_if(status = '{status}') AS n_{status}" for status in statuses)
+        return self._stored().groupBy("dataset").agg(*map(F.expr, counts))
 
     def quarantine(self) -> DataFrame:
         """The rejected lines as they were delivered, each with its ``reason``."""
         rows = self._stored().where("status = 'quarantined'")
         return rows.select("file_name", "line_no", "line_text", "reason")
 
+    def _require_naming(self, naming: str) -> None:
+        differs = f"status = 'header' AND header_names != {literal(naming)}"
+        if other := self._stored().where(differs).select("header_names").first():
+            raise ValueError(
+                f"{self._path} was loaded with the header names {other[0]}, not {naming}."
+                " Load into a new folder to read the files again."
+            )
+
     def _stored(self) -> DataFrame:
         declared = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._column_types.items())
-        schema = f"{LINES_SCHEMA}, load INT, status STRING, reason STRING, {declared}"
+        schema = (
+            f"{LINES_SCHEMA}, load INT, status STRING, reason STRING, header_names STRING,"
+            f" extras MAP<STRING, STRING>, {declared}"
+        )
         paths = [load.path for load in self._loads.finished()]
         if not paths:
             return local_frame(self._spark, [], schema)

@@ -3,21 +3,28 @@
 import csv
 import itertools
 import json
+import random
 from pathlib import Path
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotwash.functions.csv_fields import split_fields
 from lotwash.listings import COLUMN_TYPES
 from lotwash.operators.columns import local_frame
 from lotwash.plans import deliveries
+from lotwash.plans.cleaning import clean_listings
+from lotwash.sources import csv_lines
 from lotwash.sources.csv_lines import read_delivery
 from lotwash.sources.csv_records import CsvRecords
+from lotwash.sources.csv_tables import MalformedCsv
 from lotwash.sources.delivery_store import DeliveryStore
 from lotwash.sources.mapping_documents import InvalidDocument
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 
 def deliver(folder: Path, files: dict[str, list[str]], ending: str = "\n") -> str:
@@ -67,6 +74,69 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     assert_same_rows(read_delivery(spark, data_dir), samples.csv_lines(files))
 
 
+def test_reading_stores_no_line_and_notices_when_blocks_move(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100000"})
+    noise = [random.Random(i).randbytes(100).hex() for i in range(5000)]
+    data_dir = deliver(tmp_path, {"train.csv": ["noise", *noise]})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*"))
+    lines = read_delivery(spark, data_dir)
+    assert [row.line_text for row in lines.orderBy("line_no").collect()][1:] == noise
+    stored = [path.stat().st_size for path in set(shared.rglob("*")) - before if path.is_file()]
+    assert sum(stored) < 20_000
+    settings({"spark.sql.files.maxPartitionBytes": "70000"})
+    with pytest.raises(PySparkException, match="split otherwise"):
+        lines.select("line_no").collect()
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_files_are_read_whole_as_pandas_reads_them(spark, tmp_path, settings, ending):
+    settings({"spark.sql.files.maxPartitionBytes": "3000"})
+    notes = ["a\n77\nb", 'say "hi",\r\n\r\n"ok"\n', " x\\", "🚗", "NA", "line\n" * 1500, '"']
+    rows = [
+        (2**62 + i, notes[i % 7] if i < 50 else "-", i / 4 or "", "1.6L" if i == 199 else "2.0")
+        for i in range(200)
+    ]
+    with open(tmp_path / "train.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=ending).writerows([("id", "no\nte", "tax", "a.b"), *rows])
+    table = deliveries.csv_scan(spark, str(tmp_path))
+    expected = pd.read_csv(tmp_path / "train.csv")
+    assert table.columns == list(expected.columns)
+    assert [kind for _, kind in table.dtypes] == ["bigint", "string", "double", "string"]
+    assert_same_rows(table, expected.astype(object).where(expected.notna(), None).values.tolist())
+
+
+def test_a_stray_quote_is_reported_and_invents_no_record(spark, tmp_path):
+    data_dir = deliver(tmp_path, {"train.csv": ["id,note", "1,fine", '2,"open', "3,x", '4,15"s']})
+    with pytest.raises(MalformedCsv, match="train.csv, line 3: bad_quoting"):
+        deliveries.csv_scan(spark, data_dir)
+
+
+def test_any_folder_of_files_is_cleaned_with_all_its_columns(spark, awkward_dir, tmp_path):
+    files = {
+        "a.csv": ["Make,model,tax", "rvo,Come,30"],
+        "b/c.csv": ["model,,MODEL", '3 Tie,"x', 'y",1'],
+    }
+    data_dir = deliver(tmp_path / "in", files)
+    result = deliveries.clean_csv_files(spark, data_dir, awkward_dir, str(tmp_path), brand="Make")
+    assert result.columns == ["Make", "model", "tax", "Unnamed: 3", "MODEL.1"]
+    expected = [("Arvo", "Comet", 30, None, None), ("Bel Mont", "3 Tier", None, "x\ny", 1)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/clean_listings"), expected)
+
+
+def test_an_import_accounts_for_every_line_and_column(spark, awkward_dir, tmp_path, caplog):
+    lines = ["listing_id,model,tax", "1,Lumina,10", "1,Comet,20", "2,N2,5", "2,N2,5", "x,,", ",,7"]
+    data_dir, out = deliver(tmp_path / "in", {"train.csv": lines}), str(tmp_path / "out")
+    report = deliveries.import_tables(spark, data_dir, awkward_dir, out)
+    assert ("train_listings", 3, 13, 2, 5, 1) in report.collect()
+    assert "['tax'] match no column" in caplog.text
+    aside = spark.read.parquet(f"{out}/set_aside/train_listings")
+    assert_same_rows(aside.select("reason", "listing.tax"), [("superseded", 10), ("repeat", 5)])
+    assert_same_rows(clean_listings(spark, out).select("tax"), [(20,), (5,), (7,)])
+    with pytest.raises(ValueError, match="was loaded with the header names"):
+        deliveries.import_tables(spark, data_dir, awkward_dir, out, header_names={"price": "tax"})
+
+
 def test_plain_files_name_their_dataset_and_may_start_with_a_byte_order_mark(spark, tmp_path):
     files = {
         "train.csv": ["\N{BYTE ORDER MARK}listing_id", "1"],
@@ -76,7 +146,9 @@ def test_plain_files_name_their_dataset_and_may_start_with_a_byte_order_mark(spa
     assert_same_rows(loaded.select("dataset", "listing_id"), [("train", 1), ("sample", None)])
 
 
-def test_no_file_is_loaded_twice(spark, tmp_path):
+@pytest.mark.parametrize("n_named", [0, 10])
+def test_no_file_is_loaded_twice(spark, tmp_path, monkeypatch, n_named):
+    monkeypatch.setattr(csv_lines, "MAX_NAMED_FILES", n_named)
     data_dir = deliver(tmp_path / "in", {"train/1.csv": ["listing_id", "1", "1", "x"]})
     store = DeliveryStore(spark, str(tmp_path / "out"), COLUMN_TYPES)
     store.load(data_dir)
@@ -131,10 +203,21 @@ def test_the_whole_run_from_files_can_be_repeated(spark, awkward_dir, tmp_path):
     assert DeliveryStore(spark, str(out / "loads"), COLUMN_TYPES).quarantine().count() == 13
     assert ("raw", "brand", 5) in saved("reports/missing").collect()
     assert_same_rows(saved("reports/unresolved_models"), [(None, 3)])
-    sizes = dict(columns=12, statistics=6, year_histogram=30, year_density=200, year_box=1)
+    assert saved("features").columns[-2:] == ["Brand.1", "colour"]
+    sizes = dict(columns=14, statistics=6, year_histogram=30, year_density=200, year_box=1)
     assert {name: saved(f"reports/{name}").count() for name in sizes} == sizes
 
 
+def test_the_whole_run_cleans_and_tallies_the_listings_once(spark, awkward_dir, monkeypatch):
+    spies = {name: Mock(wraps=getattr(deliveries, name)) for name in ("clean", "tally")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(deliveries, name, spy)
+    plan = plan_of(deliveries.explore_and_clean_files(spark, awkward_dir))
+    assert "Join" not in plan and "regexp_replace" not in plan and "Exchange" not in plan
+    assert sum("line_id" in call.args[0].columns for call in spies["clean"].mock_calls) == 1
+    assert spies["tally"].call_count == 1
+
+
 def test_the_whole_run_writes_nothing_without_its_dictionaries(spark, awkward_dir, tmp_path):
     documents = {"next/brands.json": "{}", "next/models.json": '{"aliases": '}
     mapping_dir = samples.write_files(tmp_path / "mapping", documents)

@@ -1,6 +1,8 @@
 """Quantiles, summaries, histograms and densities against numpy, on hostile values."""
 
 import math
+import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +13,9 @@ from lotwash.operators.profile import describe, distinct_counts, profile_tables
 from lotwash.operators.quantiles import quantiles
 from lotwash.operators.tally import tally
 from lotwash.operators.trimming import trim_until_stable
-from tests.compare import assert_same_rows
+from lotwash.plans import distributions, profiling
+from tests import samples
+from tests.compare import assert_same_rows, plan_of
 
 _random = np.random.default_rng(3)
 GROUPS = {
@@ -148,3 +152,25 @@ def test_profiles_take_any_name_and_type(spark):
     medians = {row.column_name: row.q2 for row in profile_tables({"t": frame}).collect()}
     assert [medians[name] for name in frame.columns[1:]] == [None, None, None, 0.75, 1.0]
     assert describe(frame).count() == 3
+
+
+@pytest.mark.parametrize("job", [distributions.histogram, distributions.brand_price_histograms])
+def test_histograms_shuffle_bins_and_never_values(spark, awkward_dir, monkeypatch, job):
+    spy = Mock(wraps=distribution.measure)
+    monkeypatch.setattr(distribution, "measure", spy)
+    result = job(spark, awkward_dir)
+    for frame in (result, spy.call_args.args[0]):
+        assert "FileScan" in plan_of(frame)
+        assert not re.search(r"Exchange hashpartitioning\(.*\bvalue#", plan_of(frame))
+
+
+def test_numeric_jobs_take_any_table_and_columns(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, orders=[(1, 1.0), (2, 2.0), (3, 3.0), (4, 10.0)])
+    described = profiling.describe_numeric(spark, data_dir, "orders")
+    upper_quartiles = dict(described.select("column_name", "q3").collect())
+    assert upper_quartiles == {"o_orderkey": 3.25, "o_totalprice": 4.75}
+    box = distributions.box_summary(spark, data_dir, "orders", ["o_totalprice"])
+    assert_same_rows(box, [("o_totalprice", 1.75, 2.5, 4.75, 1.0, 4.75, 1)])
+    assert distributions.histogram(spark, data_dir, "orders").count() == 60
+    inspected = distributions.inspect_any_table(spark, data_dir, data_dir, columns=["o_orderkey"])
+    assert inspected.count() == 30 and spark.read.parquet(f"{data_dir}/densities").count() == 200
