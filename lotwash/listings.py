@@ -45,3 +45,13 @@ CHECKS = {
     "bad_owners": ("previous_owners", f"previous_owners < 0 OR {is_fractional('previous_owners')}"),
     "bad_price": ("price", "price <= 0"),
 }
+
+# When a finite value of each numeric feature is possible, and the features that must be whole.
+VALID_RANGES = {
+    "reg_year": f"reg_year <= {COLLECTION_YEAR}",
+    "mileage": "mileage >= 0",
+    "previous_owners": "previous_owners >= 0",
+    "engine_size": "engine_size > 0",
+    "paint_score": "paint_score BETWEEN 0 AND 100",
+}
+WHOLE_FEATURES = ["reg_year", "previous_owners"]

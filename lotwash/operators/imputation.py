@@ -1,15 +1,16 @@
 """Replacing missing or impossible numbers by the exact median of their group."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.functions.names import all_quoted, quoted
-from lotwash.operators.columns import require_columns
+from lotwash.functions.names import all_quoted, literal, quoted
+from lotwash.functions.numbers import is_finite
+from lotwash.operators.columns import require_columns, union_all
 from lotwash.operators.lookup import lookup
 from lotwash.operators.quantiles import quantiles
-from lotwash.operators.tally import tally
+from lotwash.operators.tally import Tally, tally
 from lotwash.workspace import Measured, measure
 
 MEDIAN = "group_median"
@@ -44,3 +45,65 @@ def impute(
     if flag:
         replaced[flag] = F.expr(f"({keep}) IS NOT TRUE AND {MEDIAN} IS NOT NULL")
     return lookup(frame, medians, by, null_matches=True).withColumns(replaced).drop(MEDIAN)
+
+
+class MedianRepair:
+    """Exact medians of the valid values of several columns, within ever wider groups.
+
+    ``valid`` gives each column's SQL condition on a finite value; those in ``whole`` must also be
+    whole numbers, and their medians are rounded down. The groups are those of all of ``by``, then
+    of ever fewer of its first columns, and last the whole table. A null in ``by`` joins no group.
+    """
+
+    def __init__(
+        self,
+        train: DataFrame,
+        valid: Mapping[str, str],
+        by: Sequence[str],
+        whole: Collection[str] = (),
+    ):
+        self._whole = whole
+        self._levels = [by[:n] for n in range(len(by), -1, -1)]
+        self._valid = {
+            name: f"({condition}) AND {is_finite(quoted(name))}"
+            + (f" AND {quoted(name)} = rint({quoted(name)})" if name in whole else "")
+            for name, condition in valid.items()
+        }
+        counts = tally(self._blanked(train), list(valid), by)
+        entries = union_all(
+            counts.frame.dropna(subset=[*level, "value"]).drop(*by[len(level) :])
+            for level in self._levels
+        )
+        grouped = entries.groupBy(*all_quoted(counts.groups), "value")
+        pooled = measure(grouped.agg(F.expr("sum(weight) AS weight")))
+        medians = quantiles(Tally(pooled.frame, counts.groups, pooled.n_rows), {MEDIAN: 0.5})
+        listed = ", ".join(f"max(if(column_name = {literal(n)}, {MEDIAN}, NULL))" for n in valid)
+        self._medians = measure(
+            medians.groupBy(*all_quoted(by)).agg(F.expr(f"array({listed}) AS _medians"))
+        )
+
+    def apply(self, frame: DataFrame, report: str) -> DataFrame:
+        """Replace what is not valid, and list the columns given a median in the new ``report``."""
+        rows, by = self._blanked(frame), self._levels[0]
+        for n, level in enumerate(self._levels):
+            at_level = [f"{quoted(name)} IS {'NOT' * (name in level)} NULL" for name in by]
+            own = self._medians.frame.where(" AND ".join(at_level))
+            if level:
+                table = own.selectExpr(*all_quoted(level), f"_medians AS _medians{n}")
+                rows = lookup(rows, self._medians.viewed(table), level)
+            else:
+                overall = [row["_medians"] for row in own.take(1)] or [None]
+                rows = rows.withColumn(f"_medians{n}", F.lit(overall[0]).cast("array<double>"))
+        values, names = {}, []
+        for i, name in enumerate(self._valid):
+            median = F.coalesce(*(F.col(f"_medians{n}")[i] for n in range(len(self._levels))))
+            median = median - F.pmod(median, F.lit(1)) if name in self._whole else median
+            values[name] = F.coalesce(quoted(name), median)
+            names.append(F.when(F.isnull(quoted(name)) & median.isNotNull(), name))
+        repaired = rows.withColumns({**values, report: F.concat_ws(",", *names)})
+        return repaired.select(*all_quoted([*frame.columns, report]))
+
+    def _blanked(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumns(
+            {name: F.expr(f"if({sql}, {quoted(name)}, NULL)") for name, sql in self._valid.items()}
+        )

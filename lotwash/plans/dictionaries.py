@@ -1,16 +1,20 @@
 """Jobs for those who keep the dictionaries: what is unused, missing or wrong, and what to add."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwash.listings import KEY, NAMES
 from lotwash.operators import dictionary_audit, suggestions
-from lotwash.operators.cleaning import canonicalize_model, count_spellings
+from lotwash.operators.cleaning import canonicalize_model, clean, count_spellings
 from lotwash.operators.columns import local_frame, union_labelled
 from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES
 from lotwash.operators.learning import learn_dictionary
+from lotwash.operators.recovery import extend_edition
 from lotwash.plans.common import raw_train, train_and_edition, write_counts
 from lotwash.sources.json_objects import write_json_object, write_ruleset
-from lotwash.sources.tables import TEST, TRAIN, read_edition, read_tables
-from lotwash.workspace import scratch_folder
+from lotwash.sources.tables import TEST, TRAIN, read_edition, read_tables, write_table
+from lotwash.workspace import run_together, scratch_folder
 
 _ALIAS_PARTS = (BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
 
@@ -108,7 +112,8 @@ def learn_alias_dictionary(
 ) -> DataFrame:
     """A whole model dictionary learned from the raw spellings, with the evidence for each entry.
 
-    Writes it as ``models.json``, which can stand in for the hand-kept document.
+    Writes it as ``models.json``, which can stand in for the hand-kept document. The section
+    'unresolved' lists the keys that it leaves without a model, each with its commonest spelling.
     """
     learned = learn_dictionary(raw_train(spark, data_dir), "model", owner="brand")
     output_dir = output_dir or scratch_folder(spark, "learn_alias_dictionary")
@@ -122,7 +127,42 @@ def learn_alias_dictionary(
         "section string, rule_no int, match_text string, result_text string,"
         " evidence string, n_rows bigint",
     )
-    return rules.union(aliases.selectExpr("'aliases'", "0", "key", "label", "evidence", "n_rows"))
+    entries = aliases.selectExpr("'aliases'", "0", "key", "label", "evidence", "n_rows")
+    gaps = learned.unresolved.selectExpr(
+        "'unresolved'", "0", "key", "spelling", "nvl2(key, 'unexplained', 'no_key')", "n_rows"
+    )
+    return rules.union(entries).union(gaps)
+
+
+def recover_erased_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every listing's names before and after the dictionaries are extended from the listings.
+
+    Writes the extended ``models.json`` and ``parents.json``, the ``listings`` cleaned with them,
+    and the ``missing`` brands and models before and after.
+    """
+    train, edition = train_and_edition(spark, data_dir)
+    extended = extend_edition(train, edition)
+    output_dir = output_dir or scratch_folder(spark, "recover_erased_models")
+    twice = train.selectExpr("*", "brand AS old_brand", "model AS old_model")
+    both = clean(clean(twice, edition, "old_brand", "old_model"), extended)
+    aliases, parents = extended.models.table.frame, extended.parents.table.frame
+    listings, _, _ = run_together(
+        spark,
+        [
+            partial(write_table, both, f"{output_dir}/listings"),
+            partial(write_ruleset, aliases, extended.rules, f"{output_dir}/models.json"),
+            partial(write_json_object, parents, "key", "label", f"{output_dir}/parents.json"),
+        ],
+    )
+    missing = (
+        f"count_if({prefix}{name} IS NULL) AS n_{name}_missing_{stage}"
+        for name in NAMES
+        for prefix, stage in (("old_", "before"), ("", "after"))
+    )
+    write_table(listings.selectExpr(*missing), f"{output_dir}/missing")
+    return listings.select(KEY, "old_brand", "old_model", *NAMES)
 
 
 def learn_brand_aliases(

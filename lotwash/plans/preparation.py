@@ -1,13 +1,31 @@
 """Jobs that make clean listings fit for modelling: dropping, repairing, filling and splitting."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from lotwash.functions.numbers import is_finite
-from lotwash.listings import COLLECTION_YEAR, IS_FUTURE_YEAR, KEY, NAMES, TARGET
-from lotwash.operators.cleaning import clean, count_spellings
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotwash.functions.numbers import finite, is_finite
+from lotwash.functions.text import ANY_SCRIPT, normalize_key
+from lotwash.listings import (
+    COLLECTION_YEAR,
+    IS_FUTURE_YEAR,
+    KEY,
+    NAMES,
+    TARGET,
+    VALID_RANGES,
+    WHOLE_FEATURES,
+)
+from lotwash.operators.cleaning import (
+    canonicalize_brand,
+    canonicalize_model,
+    clean,
+    count_spellings,
+)
 from lotwash.operators.columns import nan_to_null, split_target, union_labelled
-from lotwash.operators.dictionary import Edition
-from lotwash.operators.imputation import group_medians, impute
+from lotwash.operators.dictionary import BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES, Edition
+from lotwash.operators.guessing import LabelGuesser
+from lotwash.operators.imputation import MedianRepair, group_medians, impute
 from lotwash.operators.rows import drop_missing
 from lotwash.plans.common import clean_train, raw_train, train_and_edition, write_tables
 from lotwash.sources.tables import TEST, read_table, write_table
@@ -71,6 +89,67 @@ def repair_future_years(
     )
 
 
+def repair_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean train and test listings, each impossible or missing number replaced by a median.
+
+    That is the training median of the model, else of the brand, else of all listings.
+    ``repaired_columns`` names what was replaced. Writes ``train`` and ``test``.
+    """
+    raw, edition = train_and_edition(spark, data_dir)
+    train, test = clean(raw, edition), clean(read_table(spark, data_dir, TEST), edition)
+    repair = MedianRepair(train, VALID_RANGES, NAMES, WHOLE_FEATURES)
+    repaired = {
+        name: partial(repair.apply, listings, "repaired_columns")
+        for name, listings in {"train": train, "test": test}.items()
+    }
+    output_dir = output_dir or scratch_folder(spark, "repair_numbers")
+    return union_labelled(write_tables(spark, output_dir, repaired), "dataset")
+
+
+def infer_missing_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every listing's likeliest model by its other features, put in where it names none at all.
+
+    A spelling that the dictionary does not know is never replaced by a guess. Writes the
+    ``accuracy`` on the test listings whose model is known.
+    """
+    raw, edition = train_and_edition(spark, data_dir, BRAND_ALIASES, MODEL_ALIASES, MODEL_RULES)
+
+    def described(listings: DataFrame) -> DataFrame:
+        named = canonicalize_brand(listings, edition.brands, into="stated_brand")
+        return canonicalize_model(named, edition.models, edition.rules, into="known_model")
+
+    train, test = described(raw), described(read_table(spark, data_dir, TEST))
+    guesser = LabelGuesser(train, "known_model", _model_clues())
+    train, test = (guesser.guess(listings, "predicted_model") for listings in (train, test))
+    accuracy = test.selectExpr(
+        "count(known_model) AS n_rows", "avg(int(predicted_model = known_model)) AS accuracy"
+    )
+    output_dir = output_dir or scratch_folder(spark, "infer_missing_models")
+    write_table(accuracy, f"{output_dir}/accuracy")
+    is_inferred = normalize_key("model").isNull() & F.isnotnull("predicted_model")
+    return union_labelled({"train": train, "test": test}, "dataset").select(
+        "dataset",
+        KEY,
+        "stated_brand",
+        "known_model",
+        "predicted_model",
+        F.coalesce(F.when(is_inferred, F.col("predicted_model")), "known_model").alias("model"),
+        is_inferred.alias("model_inferred"),
+    )
+
+
+def _model_clues() -> list[Column]:
+    """What tells models apart, the most telling first."""
+    return [
+        F.col("stated_brand"),
+        F.expr(f"rint({finite('engine_size')} * 10)"),
+        normalize_key("transmission", ANY_SCRIPT),
+        normalize_key("fuel_type", ANY_SCRIPT),
+    ]
+
+
 def _year_counts(raw: DataFrame, edition: Edition) -> DataFrame:
     """Counting before cleaning spares the medians a second cleaning of every row."""
     return clean(count_spellings(raw, [*NAMES, "reg_year"]), edition)

@@ -34,6 +34,33 @@ SELECT listing_id, brand, model, reg_year AS old_year, median_year AS new_year
 FROM train l {_year_medians('reg_year <= 2020')}
 WHERE reg_year > 2020"""
 
+_VALID = {
+    "reg_year": "reg_year = floor(reg_year) AND reg_year <= 2020",
+    "mileage": "mileage >= 0",
+    "previous_owners": "previous_owners = floor(previous_owners) AND previous_owners >= 0",
+    "engine_size": "engine_size > 0",
+    "paint_score": "paint_score >= 0 AND paint_score <= 100",
+}
+
+
+def _repaired(name: str) -> str:
+    median = f"median(if(dataset = 'train', {name}, NULL))"
+    value = f"""coalesce({name},
+        if(brand || model IS NULL, NULL, {median} OVER (PARTITION BY brand, model)),
+        if(brand IS NULL, NULL, {median} OVER (PARTITION BY brand)), {median} OVER ())"""
+    return f"floor({value})" if "floor" in _VALID[name] else value
+
+
+_BLANKED = ", ".join(f"if(isfinite({n}) AND {ok}, {n}, NULL) AS {n}" for n, ok in _VALID.items())
+_GIVEN = ", ".join(f"if({n} IS NULL AND {_repaired(n)} IS NOT NULL, '{n}', NULL)" for n in _VALID)
+
+REPAIR_NUMBERS = f"""{WITH_CLEAN}
+SELECT dataset, {', '.join(f'{_repaired(n)} AS {n}' if n in _VALID else n for n in TRAIN_COLUMNS)},
+       concat_ws(',', {_GIVEN}) AS repaired_columns
+FROM (SELECT * REPLACE ({_BLANKED})
+      FROM (SELECT 'train' AS dataset, * FROM train
+            UNION ALL BY NAME SELECT 'test' AS dataset, * FROM test))"""
+
 SPLIT_FEATURES_TARGET = f"SELECT listing_id, price FROM {RAW_TRAIN}"
 
 DROP_COLUMNS = f"SELECT * EXCLUDE (price) FROM {RAW_TRAIN}"

@@ -3,7 +3,7 @@
 import pytest
 
 from lotwash.catalog import JOBS, sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 
 @pytest.mark.parametrize(
@@ -15,6 +15,7 @@ from tests.compare import assert_matches_sql
         "impute_year_median",
         "price_median_baseline",
         "profile_any_table",
+        "repair_numbers",
         "spearman_feature_filter",
         "spelling_clusters",
         "stream_daily_quality",
@@ -24,3 +25,8 @@ from tests.compare import assert_matches_sql
 )
 def test_job_matches_its_sql(spark, awkward_dir, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), sql_for(name), awkward_dir)
+
+
+def test_spearman_ranks_the_rows_in_one_scan_and_stores_none(spark, awkward_dir, as_if_large):
+    plan = plan_of(JOBS["spearman_feature_filter"](spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "_salt" in plan
