@@ -4,9 +4,11 @@ import argparse
 import inspect
 from collections.abc import Mapping, Sequence
 
-from lotwash.catalog import JOBS
+from lotwash.catalog import JOBS, Jobs
 from lotwash.session import build_session
 
+_ABOUT = "Profile, clean and price listings."
+
 
 class _Pairs(argparse.Action):
     """Reads ``NAME=VALUE`` words into a dictionary."""
@@ -30,14 +32,14 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, about: str = _ABOUT) -> argparse.ArgumentParser:
     """One subcommand per job, with that job's docstring as help and its parameters as options."""
-    parser = argparse.ArgumentParser("lotwash", description="Profile, clean and price listings.")
+    parser = argparse.ArgumentParser("lotwash", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job).replace("``", "")
-        summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
+    for name, job in jobs.items():
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables or files")
         for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
             if parameter.annotation in _OPTION_KINDS:
@@ -50,11 +52,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, about: str = _ABOUT) -> None:
     """Run one job, and save its result or print the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs, about).parse_args(argv))
     name, master, path, n_shown = (arguments.pop(key) for key in ("job", "master", "save", "show"))
-    result = JOBS[name](build_session(master), **arguments)
+    result = jobs[name](build_session(master), **arguments)
     if path:
         result.write.parquet(path)
     else:

@@ -100,7 +100,9 @@ def _salted(rows: DataFrame, table: Measured, n_salts: str) -> tuple[DataFrame,
     """Each row with one ``_salt`` below the SQL ``n_salts``, and each entry with all of them."""
     copies = table.frame.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salted = rows.selectExpr("*", f"pmod(xxhash64({name_list(hashable)}), {n_salts}) AS _salt")
+    # The partition tells apart even rows that are equal in every column.
+    noise = f"xxhash64({name_list(hashable)}, spark_partition_id())"
+    salted = rows.selectExpr("*", f"pmod({noise}, {n_salts}) AS _salt")
     return salted, Measured(copies, table.n_rows, table.n_bytes)
 
 

@@ -13,6 +13,7 @@ SPARK_TYPES = {
     "DATE": "date",
     "DOUBLE": "double",
     "INTEGER": "int",
+    "INTEGER[]": "array<int>",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
 }
