@@ -25,16 +25,15 @@ def train_quality_model(
     """
     require_columns(docs, ["doc_id", "text"])
     require_columns(labels, ["doc_id", label])
-    drawn = (
-        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
-        .where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .distinct()
-        .withColumn("turn", F.xxhash64("doc_id"))
-        .orderBy("turn", "label")
-        .limit(max_examples)
-    )
+    usable = labels.select(
+        F.col("doc_id").cast("long"),
+        F.col(label).cast("double").alias("label"),
+        F.expr(f"shiftrightunsigned(xxhash64(doc_id), 11) / {2**53}D AS turn"),
+    ).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    thinned = usable.where(F.col("turn") * usable.count() < 2 * max_examples)
+    drawn = thinned.distinct().orderBy("turn", "label").limit(max_examples)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    schema = "turn long, label double, features array<float>"
+    schema = "turn double, label double, features array<float>"
     described = map_texts(lookup(texts, drawn, ["doc_id"], "inner"), _examples, schema).distinct()
     examples = described.orderBy(described.columns).limit(max_examples).toArrow()
     features = examples["features"].combine_chunks().flatten().to_numpy()
