@@ -62,7 +62,6 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "sha1(payload) AS payload_digest",
         "record_type",
         "refers_to",
-        "url",
     )
 
 
