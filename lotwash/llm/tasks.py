@@ -20,6 +20,11 @@ from lotwash.shipping import ship_package
 
 PORTION_BYTES = 768 * 1024
 
+# Spark's own 64 MB batches are held several times over, outside the heap. A session that does not
+# choose a size gets this one.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * PORTION_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | Ragged | pa.Array | list]
 
@@ -28,7 +33,7 @@ def map_batches(
     frame: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``task`` makes of each partition's batches."""
-    ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -48,7 +53,7 @@ def text_function(
     spark: SparkSession, task: Callable[..., Columns], schema: str
 ) -> Callable[..., Column]:
     """A function of a text column and any others, to a struct that ``task`` fills row by row."""
-    ship_package(spark)
+    _prepare(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -80,6 +85,12 @@ def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str]
             yield [(text or b"").decode(errors="replace") for text in texts], batch[portion]
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([_arrow(columns[field.name], field.type) for field in fields], fields)
 
