@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lotwash.llm import buckets
 from lotwash.llm.arrays import Ragged, run_offsets
+from lotwash.llm.bitmaps import foldings, parity_bitmaps
 from lotwash.llm.buckets import Side, crowded_buckets, deal_tiles, map_tiles, meeting_pairs
 from lotwash.llm.documents import (
     ADDRESS,
@@ -46,8 +47,8 @@ FIRST_OFFERS = 3
 OFFER_GROWTH = 100
 
 _LINE_SCHEMA = (
-    f"{ADDRESS_SCHEMA}, line_no int, member long, size int, low_bits long, high_bits long,"
-    " n_unique int, prefix array<int>"
+    f"{ADDRESS_SCHEMA}, line_no int, member long, size int, bitmap array<long>, n_unique int,"
+    " prefix array<int>"
 )
 
 
@@ -116,7 +117,7 @@ def _matched_sets(
 ) -> DataFrame:
     """Each ``member`` of ``lines``, which are distinct as sets, that matches an earlier one."""
     entries = lines.selectExpr("*", "posexplode(prefix) AS (place, bucket)").selectExpr(
-        "bucket", "member", "doc_id", "size", "n_unique + place AS position", "low_bits", "high_bits"
+        "bucket", "member", "doc_id", "size", "n_unique + place AS position", "bitmap"
     )
     rows, found = entries.withColumn("settled", F.lit(False)), []
     n_offers, n_open, across_blocks = FIRST_OFFERS, float("inf"), False
@@ -169,15 +170,13 @@ def _describe_lines(
     least_shared = -(-sets.sizes * threshold.numerator // threshold.denominator)
     prefix = sets.heads(sets.sizes - least_shared + 1)
     recurring = prefix.where(Rarity.recurs(prefix.values))
-    bits = np.uint64(1) << (sets.values >> 32 & 63)
-    is_high = sets.values >> 38 & 1
+    tolerated = 2 * sets.sizes * float((1 - threshold) / (1 + threshold))
     return {
         **addresses(rows, lines.row),
         "line_no": lines.number,
         "member": sets.fingerprints(),
         "size": sets.sizes,
-        "low_bits": sets.holding(bits * (1 - is_high)).reduce(np.bitwise_xor),
-        "high_bits": sets.holding(bits * is_high).reduce(np.bitwise_xor),
+        "bitmap": parity_bitmaps(sets, tolerated),
         "n_unique": prefix.sizes - recurring.sizes,
         "prefix": recurring.holding(recurring.values.astype(np.uint32)),
     }
@@ -209,7 +208,7 @@ def _filtered_pairs(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tupl
     """The pairs that pass all filters, with the distance of their bitmaps. Sizes rise in a tile."""
     sizes = tiles["size"].to_numpy().astype(np.int64)
     words_left = sizes - tiles["position"].to_numpy()
-    low, high = (tiles[name].to_numpy().view(np.uint64) for name in ("low_bits", "high_bits"))
+    folded = list(foldings(Ragged.from_arrow(tiles["bitmap"])))
     # Length and position together leave each line a range of sizes for its longer partners.
     total = threshold.numerator + threshold.denominator
     longest = np.clip(words_left * total // threshold.numerator - sizes, 0, 0xFFFFFFFF)
@@ -217,8 +216,14 @@ def _filtered_pairs(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tupl
     tile = np.repeat(bounds[:-1], np.diff(bounds)) << 32
     ends = (tile + sizes).searchsorted(tile + longest, "right")
     for a, b in meeting_pairs(tiles["side"].to_numpy(), ends):
-        # A bit differs only if some word that maps to it is in one of the lines alone.
-        distance = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
-        both = sizes[a] + sizes[b]
-        passes = _enough(np.minimum(words_left[b], (both - distance) >> 1), both, threshold)
-        yield a[passes], b[passes], distance[passes].astype(np.int64)
+        passes = _enough(words_left[b], sizes[a] + sizes[b], threshold)
+        a, b, distance = a[passes], b[passes], np.zeros(passes.sum(), np.int64)
+        for bitmaps, row in folded:
+            # The longer line's bitmap is at least as wide as the shorter one's.
+            wide = row[a] >= 0
+            differing = bitmaps[row[a[wide]]] ^ bitmaps[row[b[wide]]]
+            distance[wide] = np.bitwise_count(differing).sum(axis=1)
+            both = sizes[a] + sizes[b]
+            passes = _enough((both - distance) >> 1, both, threshold)
+            a, b, distance = a[passes], b[passes], distance[passes]
+        yield a, b, np.minimum(distance, 255)
