@@ -9,7 +9,8 @@ Cross-validation makes one *trial* per fold, which learns from the other folds.
 trials come from one aggregation and travel as arrays, and all trials are scored in one pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ from lotwash.operators.folds import N_FOLDS, with_folds
 from lotwash.operators.imputation import overall_median
 from lotwash.operators.linear import LOGISTIC, SQUARED, SQUARED_HINGE, Fit, fit_linear
 from lotwash.operators.lookup import lookup
-from lotwash.workspace import Measured, measure, run_together, stage
+from lotwash.workspace import Measured, Scratch, checkpoint, measure, run_together
 
 ORDINARY_YEAR = COLLECTION_YEAR - 3
 
@@ -61,8 +62,8 @@ class PriceModel:
     @classmethod
     def fit(cls, listings: DataFrame) -> "PriceModel":
         """Learn from the clean ``listings`` with a usable price. Without any, all prices are 1."""
-        trials = _Trials(listings, held_out_folds=[None])
-        (weights,) = fit_linear(trials.rows, trials.fits(SQUARED, "ln(price)"))
+        with _trials(listings, held_out_folds=[None]) as trials:
+            (weights,) = fit_linear(trials.rows, trials.fits(SQUARED, "ln(price)"))
         return cls(trials.effects, weights)
 
     def predict(self, listings: DataFrame) -> DataFrame:
@@ -90,42 +91,49 @@ class PriceModel:
 
 def cross_validate_prices(listings: DataFrame) -> DataFrame:
     """Each usable price beside the ``predicted_price`` and ``baseline_price`` of other folds."""
-    trials = _Trials(listings, range(N_FOLDS))
-    weights, with_baseline = run_together(
-        listings.sparkSession,
-        [
-            lambda: fit_linear(trials.rows, trials.fits(SQUARED, "ln(price)")),
-            lambda: out_of_fold_median_prices(trials.inputs),
-        ],
-    )
-    predicted = f"{_price(weights, trial='fold_no')} AS predicted_price"
-    return _with_effects(with_baseline, trials.effects).selectExpr(
-        KEY, "fold_no", "price", predicted, "baseline_price"
-    )
+    with _trials(listings, range(N_FOLDS)) as trials:
+        weights, with_baseline = run_together(
+            listings.sparkSession,
+            [
+                lambda: fit_linear(trials.rows, trials.fits(SQUARED, "ln(price)")),
+                lambda: out_of_fold_median_prices(trials.inputs),
+            ],
+        )
+        predicted = f"{_price(weights, trial='fold_no')} AS predicted_price"
+        rows = _with_effects(with_baseline, trials.effects)
+        return checkpoint(rows.selectExpr(KEY, "fold_no", "price", predicted, "baseline_price"))
 
 
 def cross_validate_bands(listings: DataFrame) -> DataFrame:
     """Whether each usable price is above the median, and what each ``classifier`` makes of it."""
-    trials = _Trials(listings, range(N_FOLDS))
-    is_dear = f"price > {overall_median(trials.inputs, 'price') or 0}D"
-    fits = [fit for loss in CLASSIFIERS.values() for fit in trials.fits(loss, is_dear)]
-    weights = fit_linear(trials.rows, fits)
-    verdicts = ", ".join(
-        f"'{name}', {_score(weights[i * N_FOLDS : (i + 1) * N_FOLDS], trial='fold_no')} > 0"
-        for i, name in enumerate(CLASSIFIERS)
-    )
-    return trials.rows.selectExpr(
-        "*", f"stack({len(CLASSIFIERS)}, {verdicts}) AS (classifier, predicted_dear)"
-    ).selectExpr("classifier", KEY, "fold_no", f"{is_dear} AS is_dear", "predicted_dear")
+    with _trials(listings, range(N_FOLDS)) as trials:
+        is_dear = f"price > {overall_median(trials.inputs, 'price') or 0}D"
+        fits = [fit for loss in CLASSIFIERS.values() for fit in trials.fits(loss, is_dear)]
+        weights = fit_linear(trials.rows, fits)
+        verdicts = ", ".join(
+            f"'{name}', {_score(weights[i * N_FOLDS : (i + 1) * N_FOLDS], trial='fold_no')} > 0"
+            for i, name in enumerate(CLASSIFIERS)
+        )
+        return checkpoint(
+            trials.rows.selectExpr(
+                "*", f"stack({len(CLASSIFIERS)}, {verdicts}) AS (classifier, predicted_dear)"
+            ).selectExpr("classifier", KEY, "fold_no", f"{is_dear} AS is_dear", "predicted_dear")
+        )
+
+
+@contextmanager
+def _trials(listings: DataFrame, held_out_folds: Sequence[int | None]) -> Iterator["_Trials"]:
+    priced = listings.where(HAS_USABLE_PRICE)
+    with Scratch(listings.sparkSession) as scratch:
+        yield _Trials(scratch.stage(with_folds(_inputs(priced, KEY, "price"), KEY)), held_out_folds)
 
 
 class _Trials:
     """The listings with a usable price, encoded once for one trial per held-out fold."""
 
-    def __init__(self, listings: DataFrame, held_out_folds: Sequence[int | None]):
+    def __init__(self, inputs: DataFrame, held_out_folds: Sequence[int | None]):
         self._is_training = ["true" if k is None else f"fold_no != {k}" for k in held_out_folds]
-        priced = listings.where(HAS_USABLE_PRICE)
-        self.inputs = stage(with_folds(_inputs(priced, KEY, "price"), KEY))
+        self.inputs = inputs
         means = self.inputs.selectExpr(
             *(f"coalesce(avg(ln(price)) FILTER (WHERE {rows}), 0D)" for rows in self._is_training)
         )

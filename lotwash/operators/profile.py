@@ -120,18 +120,21 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells = union_labelled({name: _cells(frame) for name, frame in tables.items()}, "table_name")
     numbers = [f"double({slot})" for slot in all_quoted(numeric_columns(cells, ["weight"]))]
     slots = all_quoted(name for name in cells.columns if name not in [*groups, "weight"])
+    # Only numbers need an entry each. All other values of a column are pooled before they are kept.
+    missing = " AND ".join(f"{slot} IS NULL" for slot in slots)
     counts = measure(
-        _count_cells(cells).selectExpr(
-            *groups,
-            f"coalesce({', '.join([*numbers, 'double(NULL)'])}) AS value",
-            f"{' AND '.join(f'{slot} IS NULL' for slot in slots)} AS missing",
-            "weight",
+        _count_cells(cells)
+        .groupBy(*groups, F.expr(f"coalesce({', '.join([*numbers, 'double(NULL)'])}) AS value"))
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr(f"sum(if({missing}, weight, 0)) AS missing"),
+            F.expr("count_if(weight > 0) AS different"),
         )
     )
     return summarize(
         Tally(counts.frame, groups, counts.n_rows),
-        n_missing="sum(if(missing, weight, 0))",
-        n_distinct="count_if(weight > 0)",
+        n_missing="sum(missing)",
+        n_distinct="sum(different)",
     ).select(*groups, "n_rows", "n_missing", "n_distinct", *STATISTICS)
 
 

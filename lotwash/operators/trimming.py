@@ -11,7 +11,7 @@ from lotwash.operators.columns import local_frame
 from lotwash.operators.distribution import FENCE_REACH
 from lotwash.operators.ranking import running_totals
 from lotwash.operators.tally import tally
-from lotwash.workspace import run_together, stage
+from lotwash.workspace import Scratch, run_together
 
 _SCHEMA = (
     "column_name string, n_rounds int, n_kept bigint, n_removed bigint,"
@@ -37,12 +37,12 @@ def trim_until_stable(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     spark = frame.sparkSession
     counts = tally(frame, columns).frame.where("value IS NOT NULL")
-    ranked = stage(
-        running_totals(counts, ["column_name"], "value", ["weight"]).selectExpr(
-            "column_name", "value", "weight_upto - weight AS start", "weight_upto AS stop"
-        )
+    spans = running_totals(counts, ["column_name"], "value", ["weight"]).selectExpr(
+        "column_name", "value", "weight_upto - weight AS start", "weight_upto AS stop"
     )
-    results = run_together(spark, [partial(_trim, ranked, name) for name in columns])
+    with Scratch(spark) as scratch:
+        ranked = scratch.stage(spans)
+        results = run_together(spark, [partial(_trim, ranked, name) for name in columns])
     return local_frame(spark, [row for row in results if row], _SCHEMA)
 
 

@@ -26,7 +26,7 @@ from lotwash.operators.years import year_plots
 from lotwash.plans.common import write_counts, write_tables
 from lotwash.sources.csv_lines import read_delivery
 from lotwash.sources.csv_records import CsvRecords
-from lotwash.sources.csv_tables import CsvTables
+from lotwash.sources.csv_tables import read_records, typed_table
 from lotwash.sources.csv_types import table_names
 from lotwash.sources.delivery_store import DeliveryStore
 from lotwash.sources.mapping_documents import NEXT_EDITION, read_json_edition
@@ -141,7 +141,8 @@ def csv_scan(spark: SparkSession, data_dir: str, dataset: str = "train") -> Data
 
     Records may span lines within quotes. The files are read in place; no copy of them is stored.
     """
-    return CsvTables(spark, data_dir).records(dataset).select("record.*")
+    records = read_records(spark, data_dir)
+    return typed_table(records, dataset, records.schema(dataset)).select("record.*")
 
 
 def load_inferred_tables(
@@ -151,13 +152,14 @@ def load_inferred_tables(
 
     Each table has the files' own columns, followed by the ``line_id`` of its row.
     """
-    delivery = CsvTables(spark, data_dir)
+    delivery = read_records(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "load_inferred_tables")
 
     def load(dataset: str) -> DataFrame:
         schema = delivery.schema(dataset)
         *names, line_id = table_names([*schema, "line_id"])
-        typed = delivery.records(dataset).selectExpr("record.*", f"line_id AS {quoted(line_id)}")
+        rows = typed_table(delivery, dataset, schema)
+        typed = rows.selectExpr("record.*", f"line_id AS {quoted(line_id)}")
         cells = (
             [literal(heading), literal(kind)]
             + [quoted(name) if slot == kind else f"{slot}(NULL)" for slot in _CELL_TYPES]
@@ -186,8 +188,11 @@ def clean_csv_files(
     ``clean_listings``, replacing an earlier one.
     """
     edition = read_edition(spark, dictionary_dir or data_dir)
-    listings = CsvTables(spark, data_dir, as_one="all").records("all", texts=[brand, model])
-    cleaned = clean(listings.select("record.*"), edition, brand, model)
+    records = read_records(spark, data_dir, dataset="all")
+    schema = records.schema("all")
+    # Names are text, even where all of them look like numbers.
+    schema.update(dict.fromkeys(schema.keys() & {brand, model}, "string"))
+    cleaned = clean(typed_table(records, "all", schema).select("record.*"), edition, brand, model)
     output_dir = output_dir or scratch_folder(spark, "clean_csv_files")
     return write_table(cleaned, f"{output_dir}/clean_listings")
 

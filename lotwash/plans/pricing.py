@@ -36,7 +36,7 @@ def price_cross_validation(
 
     Writes both mean absolute errors per fold as ``fold_errors``.
     """
-    predictions = checkpoint(price_models.cross_validate_prices(_training_rows(spark, data_dir)))
+    predictions = price_models.cross_validate_prices(_training_rows(spark, data_dir))
     errors = predictions.groupBy("fold_no").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("avg(abs(predicted_price - price)) AS model_mae"),
@@ -54,7 +54,7 @@ def price_band_classifiers(
 
     Writes each classifier's share of right verdicts as ``accuracy``.
     """
-    verdicts = checkpoint(price_models.cross_validate_bands(_training_rows(spark, data_dir)))
+    verdicts = price_models.cross_validate_bands(_training_rows(spark, data_dir))
     accuracy = verdicts.groupBy("classifier").agg(
         F.expr("count(*) AS n_rows"), F.expr("avg(int(predicted_dear = is_dear)) AS accuracy")
     )

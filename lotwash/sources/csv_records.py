@@ -17,7 +17,7 @@ from lotwash.operators.lookup import lookup
 from lotwash.operators.profile import STATISTICS
 from lotwash.operators.ranking import running_totals
 from lotwash.operators.tally import Tally
-from lotwash.sources.csv_types import INFERRED_TYPE, infer_types
+from lotwash.sources.csv_types import INFERRED_TYPE, infer_types, schema_of
 from lotwash.workspace import checkpoint, measure
 
 LINE_COLUMNS = ["line_id", "file_name", "dataset", "line_no", "line_text"]
@@ -33,6 +33,7 @@ _OUTCOME = """
 # A header's names, with null for each repeat: only the first column of a name is read.
 _FIRST_USES = "transform(names, (n, i) -> if(array_position(names, n) > i, n, NULL))"
 
+_COLUMN = ["dataset", "column_name"]
 _NAMES_SHOWN = 20
 
 
@@ -150,17 +151,21 @@ class CsvRecords:
             *(f"if(inferred_type = 'string', NULL, {name}) AS {name}" for name in STATISTICS),
         )
 
-    def columns(self, profile: DataFrame | None = None) -> DataFrame:
-        """Each dataset's columns and inferred types, numbered as its files first name them."""
-        column = ["dataset", "column_name"]
-        types = infer_types(self._cells(), column) if profile is None else profile
-        firsts = (
-            self._headers.frame.selectExpr("*", "posexplode(names) AS (position, column_name)")
-            .groupBy(*column)
-            .agg(F.expr("min(struct(file_name, position)) AS place"), F.expr("1 AS n"))
-        )
-        numbered = running_totals(firsts, ["dataset"], "place", ["n"]).join(types, column)
-        return numbered.selectExpr(
+    def datasets(self) -> list[str]:
+        """The names of the datasets that have a header."""
+        names = self._headers.frame.dropna().select("dataset").distinct()
+        return sorted(row.dataset for row in names.collect())
+
+    def schema(self, dataset: str) -> dict[str, str]:
+        """A dataset's inferred types by header name, in the order in which its files name them."""
+        types = infer_types(self.of_dataset(dataset)._cells(), _COLUMN)
+        columns = self._first_places().join(types, _COLUMN)
+        return schema_of(columns.where(f"dataset = {literal(dataset)}"), "place")
+
+    def columns(self, profile: DataFrame) -> DataFrame:
+        """The columns of a ``profile``, numbered as each dataset's files first name them."""
+        numbered = running_totals(self._first_places(), ["dataset"], "place", ["n"])
+        return numbered.join(profile, _COLUMN).selectExpr(
             "dataset", "int(n_upto) AS column_no", "column_name", "inferred_type"
         )
 
@@ -180,6 +185,13 @@ class CsvRecords:
             .agg(F.expr(f"concat('{{', array_join({members}, ','), '}}') AS record"))
         )
 
+    def _first_places(self) -> DataFrame:
+        return (
+            self._headers.frame.selectExpr("*", "posexplode(names) AS (position, column_name)")
+            .groupBy(*_COLUMN)
+            .agg(F.expr("min(struct(file_name, position)) AS place"), F.expr("1 AS n"))
+        )
+
     def _first_lines(self, n: int) -> DataFrame:
         """The top of a dataset's first file nearly always has them; else all its files are read."""
 

@@ -1,53 +1,36 @@
 """A folder of CSV files as typed tables with the files' own columns."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotwash.functions.names import literal
 from lotwash.sources.csv_lines import holds_line_table, read_delivery, read_whole_records
 from lotwash.sources.csv_records import CsvRecords
-from lotwash.sources.csv_types import schema_of, table_names
-from lotwash.workspace import checkpoint
+from lotwash.sources.csv_types import table_names
 
 
 class MalformedCsv(ValueError):
     """A file cannot be read whole."""
 
 
-class CsvTables:
-    """One table per dataset, or with ``as_one`` a single table of that name.
+def read_records(spark: SparkSession, data_dir: str, dataset: str | None = None) -> CsvRecords:
+    """The records of all files, in the datasets that their paths name or all in one ``dataset``.
 
-    Every header name is a column, and its type is judged on all files of the dataset. Files are
-    read as RFC 4180 has them, quoted line breaks included. A broken record raises ``MalformedCsv``,
-    since it may have swallowed its neighbours. In a ``csv_lines`` table it cannot, and is skipped.
+    Files are read as RFC 4180 has them, quoted line breaks included. A broken record raises
+    ``MalformedCsv``, since it may have swallowed its neighbours. In a ``csv_lines`` table it
+    cannot, and is skipped.
     """
-
-    def __init__(self, spark: SparkSession, data_dir: str, as_one: str | None = None):
-        by_line = holds_line_table(spark, data_dir)
-        lines = (read_delivery if by_line else read_whole_records)(spark, data_dir)
-        if as_one is not None:
-            lines = lines.drop("dataset").selectExpr("*", f"{literal(as_one)} AS dataset")
-        self._records = CsvRecords(lines)
-        if not by_line and (fault := self._records.first_fault()):
-            raise MalformedCsv(f"{fault.file_name}, line {fault.line_no}: {fault.outcome}.")
-        self.columns = checkpoint(self._records.columns())
-
-    def datasets(self) -> list[str]:
-        """The names of the tables."""
-        return sorted(row.dataset for row in self.columns.select("dataset").distinct().collect())
-
-    def schema(self, dataset: str) -> dict[str, str]:
-        """A table's types by header name, in the order in which its files first name them."""
-        return schema_of(self.columns.where(f"dataset = {literal(dataset)}"), "column_no")
-
-    def records(self, dataset: str, texts: Collection[str] = ()) -> DataFrame:
-        """``line_id``, ``file_name``, ``line_no`` and the typed ``record`` of a table's rows.
-
-        The columns named in ``texts`` are read as written, even if they hold only numbers.
-        """
-        inferred = self.schema(dataset)
-        schema = {name: "string" if name in texts else kind for name, kind in inferred.items()}
-        names = table_names(schema)
-        types, headings = dict(zip(names, schema.values())), dict(zip(names, schema))
-        return self._records.of_dataset(dataset).accepted(types, headings)
+    by_line = holds_line_table(spark, data_dir)
+    lines = (read_delivery if by_line else read_whole_records)(spark, data_dir)
+    records = CsvRecords(lines if dataset is None else lines.withColumn("dataset", F.lit(dataset)))
+    if not by_line and (fault := records.first_fault()):
+        raise MalformedCsv(f"{fault.file_name}, line {fault.line_no}: {fault.outcome}.")
+    return records
+
+
+def typed_table(records: CsvRecords, dataset: str, schema: Mapping[str, str]) -> DataFrame:
+    """``line_id`` and the ``record`` of a dataset's rows, given the types by header name."""
+    names = table_names(schema)
+    types, headings = dict(zip(names, schema.values())), dict(zip(names, schema))
+    return records.of_dataset(dataset).accepted(types, headings)

@@ -67,13 +67,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for results of which each reader needs only a part."""
-    path = scratch_folder(frame.sparkSession, "stage")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 class Scratch(TemporaryFolder):
     """Room in the shared folder for large intermediate tables, freed when the ``with`` block ends.
 

@@ -106,6 +106,13 @@ def test_files_are_read_whole_as_pandas_reads_them(spark, tmp_path, settings, en
     assert_same_rows(table, expected.astype(object).where(expected.notna(), None).values.tolist())
 
 
+def test_a_dataset_of_a_line_table_keeps_its_own_columns(spark, awkward_dir, empty_dir):
+    table = deliveries.csv_scan(spark, awkward_dir, "test")
+    assert table.columns == ["listing_id", "brand", "engine_size", "Unnamed: 3", "a.b`, c"]
+    assert_same_rows(table, [(17, "Arvo", None, 1, 2), (18, "7", None, None, None)])
+    assert deliveries.csv_scan(spark, empty_dir).isEmpty()
+
+
 def test_a_stray_quote_is_reported_and_invents_no_record(spark, tmp_path):
     data_dir = deliver(tmp_path, {"train.csv": ["id,note", "1,fine", '2,"open', "3,x", '4,15"s']})
     with pytest.raises(MalformedCsv, match="train.csv, line 3: bad_quoting"):
