@@ -7,6 +7,7 @@ is not its own name: ``{"reg_year": "year"}``.
 
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,9 +149,9 @@ def csv_scan(spark: SparkSession, data_dir: str, dataset: str = "train") -> Data
 def load_inferred_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save every dataset as ``<dataset>.parquet`` with inferred types, and list all their cells.
+    """Save every dataset as a new table ``typed-<dataset>``, and list all their cells.
 
-    Each table has the files' own columns, followed by the ``line_id`` of its row.
+    Each table has the files' own columns with inferred types, and then its rows' ``line_id``.
     """
     delivery = read_records(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "load_inferred_tables")
@@ -166,7 +167,9 @@ def load_inferred_tables(
             for (heading, kind), name in zip(schema.items(), names)
         )
         stacked = f"stack({len(schema)}, {', '.join(map(', '.join, cells))})"
-        saved = write_table(typed, f"{output_dir}/{dataset}.parquet")
+        path = f"{output_dir}/typed-{quote(dataset, safe='')}"
+        typed.write.parquet(path)
+        saved = spark.read.schema(typed.schema).parquet(path)
         return saved.selectExpr(quoted(line_id), literal(dataset), stacked)
 
     listed = local_frame(spark, [], _CELLS_SCHEMA)

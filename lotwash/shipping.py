@@ -1,6 +1,7 @@
 """Sending this package to the executors, for tasks that call its functions."""
 
 import io
+import posixpath
 import zipfile
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -13,8 +14,6 @@ from pyspark.sql import SparkSession
 from lotwash.sources.files import Folder
 from lotwash.workspace import scratch_folder
 
-_ARCHIVE = "lotwash-tasks.zip"
-
 _supplied: WeakSet[SparkContext] = WeakSet()
 _lock = Lock()
 
@@ -28,9 +27,10 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_modules(archive, files(__package__), __package__)
-        folder = Folder(spark, scratch_folder(spark, "package"))
-        folder.write_bytes(_ARCHIVE, content.getvalue())
-        context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+        path = scratch_folder(spark, "package") + ".zip"
+        folder, name = posixpath.split(path)
+        Folder(spark, folder).write_bytes(name, content.getvalue())
+        context.addPyFile(path)
         _supplied.add(context)
 
 
