@@ -90,10 +90,11 @@ def ingest_listing_files(
 ) -> DataFrame:
     """Load new files into the typed tables under ``loads``, and return all accepted lines.
 
-    Rejected lines are quarantined with their reason. No rerun or restart loads a file twice.
+    Each line is judged alone, and rejected ones are quarantined with their reason. No rerun or
+    restart loads a file twice.
     """
     output_dir = output_dir or scratch_folder(spark, "ingest_listing_files")
-    return _loaded(spark, data_dir, output_dir, header_names).accepted()
+    return _loaded(spark, data_dir, output_dir, header_names, whole_records=False).accepted()
 
 
 def import_tables(
@@ -217,7 +218,7 @@ def load_and_profile(
 
     Writes each dataset's ``columns`` in order, and its ``first_rows`` as JSON with those types.
     """
-    records = CsvRecords(read_delivery(spark, data_dir))
+    records = CsvRecords(read_delivery(spark, data_dir, whole_records=True))
     report = checkpoint(records.profile(described=["train"]))
     columns = checkpoint(records.columns(report))
     tables = {"columns": columns, "first_rows": partial(records.first_rows, columns)}
@@ -226,10 +227,14 @@ def load_and_profile(
 
 
 def _loaded(
-    spark: SparkSession, data_dir: str, output_dir: str, header_names: Mapping[str, str] | None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    header_names: Mapping[str, str] | None,
+    whole_records: bool = True,
 ) -> DeliveryStore:
     store = DeliveryStore(spark, f"{output_dir}/loads", COLUMN_TYPES)
-    store.load(data_dir, header_names)
+    store.load(data_dir, header_names, whole_records)
     return store
 
 

@@ -4,9 +4,10 @@ A frame of lines has ``line_id``, ``file_name``, ``dataset``, ``line_no`` and ``
 of each file is its header, and each row is meant to be one record.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwash.functions.csv_fields import split_fields
 from lotwash.operators.columns import local_frame
 from lotwash.operators.lookup import lookup
 from lotwash.operators.ranking import running_totals
@@ -29,11 +30,14 @@ def holds_line_table(spark: SparkSession, data_dir: str) -> bool:
     return Folder(spark, data_dir).holds(f"{LINES_TABLE}.parquet")
 
 
-def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None = None) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, data_dir: str, loaded: DataFrame | None = None, whole_records: bool = False
+) -> DataFrame:
     """The lines in ``data_dir``: its ``csv_lines`` table if it has one, else its ``*.csv`` files.
 
     ``loaded`` holds ``file_name`` and ``line_id`` of lines that were taken in before. Their files
-    are passed over, and new line ids continue after theirs.
+    are passed over, and new line ids continue after theirs. With ``whole_records``, a line break
+    within quotes belongs to its record, which takes the place of its first line.
     """
     ledger = loaded and measure(
         loaded.groupBy("file_name").agg(F.expr("max(line_id) AS last")), last="max(last)"
@@ -49,34 +53,55 @@ def read_delivery(spark: SparkSession, data_dir: str, loaded: DataFrame | None =
             return local_frame(spark, [], LINES_SCHEMA)
         if len(new) <= MAX_NAMED_FILES:
             paths = [f"{folder.path}/{row.file_name}" for row in new]
-    return _numbered_lines(_placed_lines(spark, folder, paths), ledger)
+    if not whole_records:
+        return _numbered_lines(_placed_lines(spark, folder, paths), ledger)
+    lines = _numbered_lines(_placed_lines(spark, folder, paths, lineSep="\n"), ledger)
+    return _with_quoted_breaks(lines).withColumn("line_text", _without_return())
 
 
-def read_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like the lines of the ``*.csv`` files, but a line break within quotes belongs to its record.
+def _without_return() -> Column:
+    return F.regexp_replace("line_text", r"\r\z", "")
+
+
+def _with_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several.
 
     A line with an odd number of quotes opens or closes such a record. Pairing those lines up needs
-    only their ids, so a file is still read by many tasks. A record has the place of its first line.
+    only their ids, so a file is still read by many tasks. After a pair that does not fit together,
+    nothing tells the inside of quotes from the outside, and the rest of that file stays in lines.
     """
-    folder = Folder(spark, data_dir)
-    lines = _numbered_lines(_placed_lines(spark, folder, [folder.path], lineSep="\n"), None)
-    is_odd = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
-    odd = measure(lines.where(is_odd).selectExpr("file_name", "line_id", "1L AS n"))
-    if odd.n_rows:
-        members = measure(
-            running_totals(odd.frame, ["file_name"], "line_id", ["n"])
-            .groupBy("file_name", F.expr("(n_upto + 1) DIV 2"))
-            .agg(F.expr("min(line_id) AS opening"), F.expr("max(line_id) AS closing"))
-            .selectExpr("explode(sequence(opening, closing)) AS line_id", "opening")
+    line, quote = _without_return(), F.lit('"')
+    n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", quote))
+    odd = measure(
+        lines.where(n_quotes % 2 == 1).select(
+            "file_name",
+            "line_id",
+            F.lit(1).alias("n"),
+            split_fields(F.concat(line, quote)).isNotNull().alias("can_open"),
+            split_fields(F.concat(quote, line)).isNotNull().alias("can_close"),
         )
-        pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-        joined = checkpoint(
-            lookup(lines, members, ["line_id"], how="inner")
-            .groupBy("opening", "file_name", "dataset")
-            .agg(F.min("line_no"), F.array_join(pieces.line_text, "\n"))
+    )
+    if not odd.n_rows:
+        return lines
+    spans = checkpoint(
+        running_totals(odd.frame, ["file_name"], "line_id", ["n"])
+        .groupBy("file_name", F.expr("(n_upto + 1) DIV 2"))
+        .agg(
+            F.expr("min(line_id) AS opening"),
+            F.expr("max(line_id) AS closing"),
+            F.expr("count_if(if(n_upto % 2 = 1, can_open, can_close)) = 2 AS fits"),
         )
-        lines = lookup(lines, members, ["line_id"], how="anti").union(joined)
-    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    )
+    faults = spans.where("NOT fits").groupBy("file_name").agg(F.expr("min(opening) AS fault"))
+    sound = lookup(spans, faults, ["file_name"]).where("fault IS NULL OR opening < fault")
+    members = measure(sound.selectExpr("explode(sequence(opening, closing)) AS line_id", "opening"))
+    pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
+    joined = checkpoint(
+        lookup(lines, members, ["line_id"], how="inner")
+        .groupBy("opening", "file_name", "dataset")
+        .agg(F.min("line_no"), F.array_join(pieces.line_text, "\n"))
+    )
+    return lookup(lines, members, ["line_id"], how="anti").union(joined)
 
 
 def _not_in(ledger: Measured | None, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.sources.csv_lines import holds_line_table, read_delivery, read_whole_records
+from lotwash.sources.csv_lines import holds_line_table, read_delivery
 from lotwash.sources.csv_records import CsvRecords
 from lotwash.sources.csv_types import table_names
 
@@ -21,10 +21,9 @@ def read_records(spark: SparkSession, data_dir: str, dataset: str | None = None)
     ``MalformedCsv``, since it may have swallowed its neighbours. In a ``csv_lines`` table it
     cannot, and is skipped.
     """
-    by_line = holds_line_table(spark, data_dir)
-    lines = (read_delivery if by_line else read_whole_records)(spark, data_dir)
+    lines = read_delivery(spark, data_dir, whole_records=True)
     records = CsvRecords(lines if dataset is None else lines.withColumn("dataset", F.lit(dataset)))
-    if not by_line and (fault := records.first_fault()):
+    if not holds_line_table(spark, data_dir) and (fault := records.first_fault()):
         raise MalformedCsv(f"{fault.file_name}, line {fault.line_no}: {fault.outcome}.")
     return records
 

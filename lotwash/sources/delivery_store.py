@@ -31,11 +31,17 @@ class DeliveryStore:
         self._column_types = column_types
         self._loads = Versions(spark, path)
 
-    def load(self, data_dir: str, header_names: Mapping[str, str] | None = None) -> None:
+    def load(
+        self,
+        data_dir: str,
+        header_names: Mapping[str, str] | None = None,
+        whole_records: bool = False,
+    ) -> None:
         """Take in the files of ``data_dir`` that no earlier load has.
 
         ``header_names`` says what the files call a column, where that is not its own name. It must
-        be what the earlier loads were given, because their files are not read again.
+        be what the earlier loads were given, because their files are not read again. With
+        ``whole_records``, a record may span lines within quotes.
         """
         renamed = {name: given for name, given in (header_names or {}).items() if given != name}
         naming = json.dumps(renamed, sort_keys=True)
@@ -45,7 +51,8 @@ class DeliveryStore:
             self._require_naming(naming)
             # Each file left a header or quarantined lines, and the last load has the highest id.
             loaded = self._stored().where(f"status != 'accepted' OR load = {earlier[-1].number}")
-        lines = read_delivery(self._spark, data_dir, loaded).where("line_no = 1 OR line_text != ''")
+        lines = read_delivery(self._spark, data_dir, loaded, whole_records)
+        lines = lines.where("line_no = 1 OR line_text != ''")
         if earlier and lines.isEmpty():
             return
         records = CsvRecords(lines)

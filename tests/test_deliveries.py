@@ -131,6 +131,15 @@ def test_any_folder_of_files_is_cleaned_with_all_its_columns(spark, awkward_dir,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/clean_listings"), expected)
 
 
+def test_an_import_keeps_quoted_breaks_and_quarantines_stray_quotes(spark, awkward_dir, tmp_path):
+    lines = ["listing_id,seller_note", '1,"a', "77", 'b"', '2,"cut', "3,fine", '4,"cut too']
+    data_dir, out = deliver(tmp_path / "in", {"train.csv": lines}, "\r\n"), str(tmp_path / "out")
+    report = deliveries.import_tables(spark, data_dir, awkward_dir, out)
+    assert ("train_listings", 2, 12, 0, 2, 2) in report.collect()
+    notes = spark.read.parquet(f"{out}/train_listings.parquet").select("listing_id", "seller_note")
+    assert_same_rows(notes, [(1, "a\r\n77\r\nb"), (3, "fine")])
+
+
 def test_an_import_accounts_for_every_line_and_column(spark, awkward_dir, tmp_path, caplog):
     lines = ["listing_id,model,tax", "1,Lumina,10", "1,Comet,20", "2,N2,5", "2,N2,5", "x,,", ",,7"]
     data_dir, out = deliver(tmp_path / "in", {"train.csv": lines}), str(tmp_path / "out")
