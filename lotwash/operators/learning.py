@@ -36,6 +36,9 @@ SLIP_SHARES = {
     "unlikely_typo": 0.002,
 }
 
+# Counts scatter, so a variant may exceed its share by one listing and two standard deviations.
+_BY_CHANCE = "most_rows + 1 + 2 * sqrt(most_rows)"
+
 # Digits that get typed for the letters they resemble.
 LOOK_ALIKES = {"0": "o", "1": "l", "3": "e", "5": "s"}
 
@@ -85,7 +88,7 @@ def learn_dictionary(
     explained = checkpoint(
         _variants(spelt, candidates)
         .selectExpr("*", f"base_rows * CASE evidence {shares} END AS most_rows")
-        .where(f"n_rows < base_rows AND (n_rows <= most_rows OR n_rows < {MIN_NAME_ROWS})")
+        .where(f"n_rows < base_rows AND n_rows < greatest({_BY_CHANCE}, {MIN_NAME_ROWS})")
     )
     names = measure(candidates.join(explained, "key", "anti").select("key", "label", "n_rows"))
     labels = names.viewed(names.frame.selectExpr("key AS base", "label"))
@@ -177,11 +180,12 @@ def _ending_in_words(keys: DataFrame, bases: DataFrame, ending: str) -> DataFram
 def _mistyped(keys: DataFrame, bases: DataFrame) -> DataFrame:
     """A typo is unlikely if it is double, adds a word, or touches a short name or mark."""
     keeps_marks = "forall(base_words, word -> length(word) > 3 OR array_contains(words, word))"
+    is_swap = "sort_array(split(key, '')) = sort_array(split(base, ''))"
     is_single = "edit_distance = 1 AND length(base) >= 5"
     is_likely = f"{is_single} AND size(words) <= size(base_words) AND {keeps_marks}"
     return (
         within_distance(keys, "key", bases.where("length(base) >= 3"), "base", 2)
-        .where("edit_distance = 1 OR (edit_distance = 2 AND length(base) >= 7)")
+        .where(f"edit_distance = 1 OR (edit_distance = 2 AND (length(base) >= 7 OR {is_swap}))")
         .selectExpr("*", f"if({is_likely}, 'typo', 'unlikely_typo') AS evidence")
     )
 

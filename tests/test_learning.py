@@ -39,7 +39,7 @@ def test_learning_tells_slips_from_sister_models(spark, tmp_path):
     # Made-up names, with made-up slips in typing them.
     names = ["Comet", "Lumino", "Orbital", "Tornado", "Solaris", "Newton"]
     spellings = {name: 300 for name in names} | {"Comet+": 20, "Comet Estate": 9, "2 Tier": 500}
-    spellings |= {"3 Tier": 6, "COMET": 30, "Come": 12, "Cimet": 4}
+    spellings |= {"3 Tier": 6, "COMET": 30, "Come": 12, "Cimet": 4, "Cmoet": 3}
     for name in names:
         spellings |= {f"New {name}": 1, f"{name} 1.6 TD": 1, name.replace("o", "0"): 2}
     rows = [("Arvo", model) for model, n in spellings.items() for _ in range(n)]
@@ -49,7 +49,7 @@ def test_learning_tells_slips_from_sister_models(spark, tmp_path):
     edition = learned_edition(spark, data_dir, str(tmp_path / "out"))
     expected = {name: name for name in ("Comet+", "Comet Estate", "3 Tier", "Newton")}
     expected |= dict.fromkeys(["COMET", "Come", "Cimet", "New Comet", "Comet 2.0 GT 5dr"], "Comet")
-    expected |= {"C0met+": "Comet+", "tbc": None}
+    expected |= {"C0met+": "Comet+", "Cmoet": "Comet", "tbc": None}
     typed = local_frame(spark, [(spelling,) for spelling in expected], "model string")
     cleaned = canonicalize_model(typed, edition.models, edition.rules, into="clean")
     assert dict(cleaned.collect()) == expected
