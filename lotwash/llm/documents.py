@@ -57,17 +57,16 @@ def mark_repeats(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return marked.withColumn("is_repeat", is_repeat).drop("first")
 
 
-def fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``member`` and ``text`` of the lines that ``wanted`` lists by ``member`` and line address."""
-    by_document = wanted.groupBy(*ADDRESS).agg(F.expr("collect_list((member, line_no)) AS lines"))
-    fetched = let(
-        F.split("text", "\n"),
-        lambda lines: F.transform(
-            "lines", lambda line: F.struct(line.member, F.get(lines, line.line_no))
-        ),
-    )
-    found = lookup(texts, by_document, ADDRESS, "inner").select(F.inline_outer(fetched))
-    return found.toDF("member", "text").dropDuplicates(["member"])
+def fetch_lines(texts: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``text`` of each line that ``wanted`` lists by its address, under a unique ``key``."""
+    requests = F.collect_list(F.struct(*key, "line_no")).alias("requests")
+    found = lookup(texts, wanted.groupBy(*ADDRESS).agg(requests), ADDRESS, "inner")
+
+    def answered(lines: Column) -> Column:
+        return F.transform("requests", lambda one: one.withField("text", lines[one.line_no]))
+
+    answers = F.inline_outer(let(F.split("text", "\n"), answered))
+    return found.select(*ADDRESS, answers).dropDuplicates(list(key))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -46,6 +46,9 @@ from lotwash.workspace import Measured, Scratch, measure
 FIRST_OFFERS = 3
 OFFER_GROWTH = 100
 
+# A line that is the partner of very many others is verified against them in up to this many tasks.
+_SALTS = 256
+
 _LINE_SCHEMA = (
     f"{ADDRESS_SCHEMA}, line_no int, member long, size int, bitmap array<long>, n_unique int,"
     " prefix array<int>"
@@ -124,7 +127,8 @@ def _matched_sets(
     while True:
         tiles = deal_tiles(rows, crowded_buckets(rows, estimate=True), across_blocks)
         offer = partial(_offer_partners, threshold, n_offers)
-        offers = scratch.stage(map_tiles(tiles, offer, "member long, partner long").distinct())
+        offers = map_tiles(tiles, offer, "member long, partner long").distinct()
+        offers = scratch.stage(offers.withColumn("salt", F.pmod("member", F.lit(_SALTS))))
         found.append(_verified(offers.dropna(), lines, texts, threshold, scratch))
         spare = offers.where("partner IS NULL").select("member", F.lit(False).alias("settled"))
         still_open = measure(spare.join(found[-1], "member", "anti"))
@@ -143,18 +147,19 @@ def _verified(
     pairs: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
     """Each ``member`` whose ``partner`` really is earlier and similar enough."""
-    involved = pairs.selectExpr("explode(array(member, partner)) AS member").distinct()
-    wanted = scratch.stage(
-        lookup(lines.select("member", *LINE_ADDRESS), involved, ["member"], "semi")
+    involved = pairs.selectExpr("explode(array(member, partner)) AS member", "salt").distinct()
+    wanted = lookup(lines.select("member", *LINE_ADDRESS), involved, ["member"], "inner")
+    fetched = fetch_lines(texts, wanted, ["member", "salt"]).select(
+        "member", "salt", F.struct(*LINE_ADDRESS), "text"
+    )
+    both = (
+        pairs.join(fetched.toDF("partner", "salt", "their_place", "theirs"), ["partner", "salt"])
+        .join(fetched.toDF("member", "salt", "place", "own"), ["member", "salt"])
+        .where("their_place < place")
+        .select("member", F.concat_ws("\n", "own", "theirs").alias("text"))
     )
-    words = map_texts(fetch_lines(texts, wanted), _word_sets, "member long, words array<long>")
-    sets = measure(words.join(wanted, "member").select("member", "words", F.struct(*LINE_ADDRESS)))
-    pairs = lookup(pairs, sets.renamed("partner", "theirs", "their_place"), ["partner"], "inner")
-    pairs = lookup(pairs, sets.renamed("member", "own", "place"), ["member"], "inner")
-    shared = F.expr("bigint(size(array_intersect(own, theirs)))")
-    similar = _enough(shared, F.expr("bigint(size(own)) + size(theirs)"), threshold)
-    matches = pairs.where(F.expr("their_place < place") & similar)
-    return scratch.stage(matches.select("member").distinct())
+    matches = map_texts(both, partial(_similar_lines, threshold), "member long")
+    return scratch.stage(matches.distinct())
 
 
 def _enough(shared, both, threshold: Fraction):
@@ -182,8 +187,12 @@ def _describe_lines(
     }
 
 
-def _word_sets(texts: list[str], rows: pa.RecordBatch) -> Columns:
-    return {"member": rows["member"], "words": Words(texts).by_text.as_sets()}
+def _similar_lines(threshold: Fraction, texts: list[str], rows: pa.RecordBatch) -> Columns:
+    """The members whose text is two lines that are similar."""
+    words = Words(texts)
+    both = words.lines.words.as_sets().sizes.reshape(-1, 2).sum(axis=1)
+    shared = both - words.by_text.as_sets().sizes
+    return {"member": rows["member"].filter(_enough(shared, both, threshold))}
 
 
 def _offer_partners(threshold: Fraction, n_offers: int, tiles: pa.RecordBatch) -> Iterator[Columns]:

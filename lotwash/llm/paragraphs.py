@@ -84,7 +84,7 @@ def _clusters(
     collisions = scratch.stage(colliding(distinct.selectExpr("explode(bands) AS bucket", "member")))
     wanted = lookup(distinct, collisions.select("member").distinct(), ["member"], "semi")
     schema = "member long, elements array<long>, sketch array<long>"
-    fetched = fetch_lines(texts, wanted)
+    fetched = fetch_lines(texts, wanted, ["member"]).select("member", "text")
     sets = scratch.stage(map_texts(fetched, partial(_sets, shingle_words), schema))
     sketched = scratch.stage(collisions.join(sets.drop("elements"), "member"))
     near = neighbourhoods(sketched, threshold)
