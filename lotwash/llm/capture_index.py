@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.llm.task_files import TaskFolder
+from lotwash.llm.task_files import TaskFolder, deal_reads
 from lotwash.llm.tasks import Batches, Columns, as_columns, as_rows, map_batches
 from lotwash.sources.files import Folder
 
@@ -72,7 +72,7 @@ def search_index(spark: SparkSession, path: str, prefixes: DataFrame) -> DataFra
     shards = spark.sparkContext.broadcast(sorted(map(tuple, listed)))
     wanted = prefixes.toDF("key").repartitionByRange("key").distinct().sortWithinPartitions("key")
     blocks = map_batches(wanted.dropna(), partial(_find_blocks, address, shards), _RANGE_SCHEMA)
-    blocks = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
+    blocks = deal_reads(blocks, "file", "offset").sortWithinPartitions("file", "offset")
     return map_batches(blocks, partial(_search_blocks, address), "entry string")
 
 

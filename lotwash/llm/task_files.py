@@ -11,12 +11,20 @@ from functools import lru_cache
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+
+from lotwash.session import SHUFFLE_PARTITIONS
 
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_LEVEL = 4
 _OPEN_FILES = 8
 
 
+def deal_reads(places: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal out rows that each stand for a read. Spark would merge them by their own tiny size."""
+    return places.repartition(int(places.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *by)
+
+
 class MemberWriter:
     """Appends gzip members to a file. Each can be read alone, and the file as one stream."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwash.llm import warc_records
 from lotwash.llm.capture_index import BLOCK_LINES, search_index, url_key, write_index
-from lotwash.llm.task_files import TaskFolder
+from lotwash.llm.task_files import TaskFolder, deal_reads
 from lotwash.llm.tasks import Batches, Columns, as_columns, map_batches
 from lotwash.operators.columns import require_columns
 from lotwash.operators.lookup import lookup
@@ -26,7 +26,7 @@ MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 10**9
 
 # Reads within this many bytes of a file go to one task.
-_STRETCH_BYTES = 4 * 1024 * 1024
+_STRETCH_BYTES = 1024 * 1024
 _PAGES_AT_ONCE = 256
 
 _PLACE = "struct<file: string, offset: long, length: long>"
@@ -107,12 +107,9 @@ class WebArchive:
     def _read(self, prefixes: DataFrame) -> DataFrame:
         entries = search_index(self.spark, f"{self.path}/index", prefixes)
         entry = F.from_json("entry", f"place {_PLACE}, response {_PLACE}")
-        places = (
-            entries.select(entry.alias("entry"))
-            .select("entry.*")
-            .repartition("place.file", F.expr(f"place.offset DIV {_STRETCH_BYTES}"))
-            .sortWithinPartitions("place")
-        )
+        places = entries.select(entry.alias("entry")).select("entry.*")
+        stretch = F.expr(f"place.offset DIV {_STRETCH_BYTES}")
+        places = deal_reads(places, "place.file", stretch).sortWithinPartitions("place")
         read = partial(_read_records, Folder(self.spark, f"{self.path}/warc").address)
         return map_batches(places, read, _schema(_PAGE))
 
