@@ -8,12 +8,15 @@ import time
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import signals
 from lotwash.llm.documents import let
+from lotwash.llm.signals import WORD, Signals
 from lotwash.operators.columns import require_columns
 from lotwash.workspace import checkpoint
 
@@ -31,50 +34,59 @@ class Rule:
     """A named test that is true for a text to be rejected. Null counts as false."""
 
     name: str
-    rejects: Callable[[Column], Column]
+    rejects: Callable[[Signals], Column]
 
 
-def _is_short(text: Column) -> Column:
-    return signals.n_words(text) < MIN_WORDS
+def _is_short(doc: Signals) -> Column:
+    return doc.n_words < MIN_WORDS
 
 
-def _is_repetitive(text: Column) -> Column:
-    return 100 * signals.n_repeated_words(text) > MAX_REPEATED_PERCENT * signals.n_words(text)
+def _is_repetitive(doc: Signals) -> Column:
+    return 100 * doc.n_repeat_words > MAX_REPEATED_PERCENT * doc.n_words
 
 
-def _per_word_above(count: Column, text: Column, limit: float) -> Column:
-    return let(count, lambda n: (n > 0) & (n > limit * signals.n_words(text)))
+def _per_word_above(count: Column, doc: Signals, limit: float) -> Column:
+    return let(count, lambda n: (n > 0) & (n > limit * doc.n_words))
 
 
-def _has_many_symbols(text: Column) -> Column:
-    return _per_word_above(signals.n_matches(text, signals.SYMBOL), text, 0.1)
+def _has_many_symbols(doc: Signals) -> Column:
+    return _per_word_above(doc.n_symbols, doc, 0.1)
 
 
-def _lacks_letters(text: Column) -> Column:
-    return _per_word_above(signals.n_letterless_words(text), text, 0.2)
+def _lacks_letters(doc: Signals) -> Column:
+    return _per_word_above(signals.n_letterless_words(doc.text), doc, 0.2)
 
 
-def _has_odd_word_lengths(text: Column) -> Column:
-    mean = F.try_divide(signals.word_chars(text), signals.n_words(text))
-    return let(mean, lambda length: ~length.between(2, 12))
+def _has_odd_word_lengths(doc: Signals) -> Column:
+    return let(F.try_divide(doc.word_chars, doc.n_words), lambda mean: ~mean.between(2, 12))
 
 
-def _shouts(text: Column) -> Column:
-    return signals.n_characters(text, r"\p{Lu}") > 0.3 * F.length(text)
+def _shouts(doc: Signals) -> Column:
+    return signals.n_characters(doc.text, r"\p{Lu}") > 0.3 * F.length(doc.text)
 
 
-def _repeats_lines(text: Column) -> Column:
+def _repeats_lines(doc: Signals) -> Column:
     def length(lines: Column) -> Column:
         return F.length(F.concat_ws("", lines))
 
-    return let(signals.lines(text), lambda own: length(F.array_distinct(own)) < 0.7 * length(own))
+    lines = signals.lines(doc.text)
+    return let(lines, lambda own: length(F.array_distinct(own)) < 0.7 * length(own))
 
 
-def _line_share_above(pattern: str, limit: float) -> Callable[[Column], Column]:
+def _line_share_above(test: Callable[[Column], Column], limit: float) -> Callable:
     def exceeds(lines: Column) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern))) > limit * F.size(lines)
+        return F.size(F.filter(lines, lambda line: test(line))) > limit * F.size(lines)
 
-    return lambda text: let(signals.lines(text), exceeds)
+    return lambda doc: let(signals.lines(doc.text), exceeds)
+
+
+def _is_bulleted(line: Column) -> Column:
+    return line.rlike(r"^\s*[-*•‣▪] ")
+
+
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(" \t\n\v\f\r"))
+    return trimmed.endswith("...") | trimmed.endswith("…")
 
 
 BASE_RULES = (Rule("too_short", _is_short), Rule("repeated_words", _is_repetitive))
@@ -86,8 +98,8 @@ STYLE_RULES = (
     Rule("word_length", _has_odd_word_lengths),
     Rule("capitals", _shouts),
     Rule("repeated_lines", _repeats_lines),
-    Rule("bullet_lines", _line_share_above(r"^\s*[-*•‣▪] ", 0.9)),
-    Rule("trailing_dots", _line_share_above(r"(\.\.\.|…)\s*$", 0.3)),
+    Rule("bullet_lines", _line_share_above(_is_bulleted, 0.9)),
+    Rule("trailing_dots", _line_share_above(_trails_off, 0.3)),
 )
 
 RULES = BASE_RULES + STYLE_RULES
@@ -127,9 +139,9 @@ class Cascade:
             outcomes = Counter({failed: n for failed, n in outcomes.items() if not failed[best]})
         return cls(tuple(steps))
 
-    def first_failure(self, text: Column) -> Column:
-        """The name of the first rule that rejects ``text``, or null. Later rules are not run."""
-        failures = [F.when(step.rule.rejects(text), step.rule.name) for step in self.steps]
+    def first_failure(self, doc: Signals) -> Column:
+        """The name of the first rule that rejects a text, or null. Later rules are not run."""
+        failures = [F.when(step.rule.rejects(doc), step.rule.name) for step in self.steps]
         return F.coalesce(*failures, F.lit(None).cast("string"))
 
 
@@ -143,7 +155,7 @@ def plan_cascade(
         return Cascade.ordered(rules, [_LEAST_COST] * len(rules), Counter())
     drawn = docs.select("text").sample(min(1.0, sample_rows / n_docs), seed=0)
     sample = checkpoint(drawn.repartition(_SAMPLE_TASKS))
-    verdicts = [rule.rejects(F.col("text")).eqNullSafe(True) for rule in rules]
+    verdicts = [rule.rejects(_unmeasured()).eqNullSafe(True) for rule in rules]
     rows = sample.select(F.array(*verdicts)).collect()
 
     def seconds(verdict: Column) -> float:
@@ -165,13 +177,13 @@ def judge_quality(docs: DataFrame, cascade: Cascade) -> DataFrame:
     judged on its own, other columns are ignored, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"])
-    judged = docs.select("doc_id", cascade.first_failure(F.col("text")).alias("rejected_by"))
+    judged = docs.select("doc_id", cascade.first_failure(_unmeasured()).alias("rejected_by"))
     return judged.selectExpr("doc_id", "rejected_by IS NULL AS kept", "rejected_by")
 
 
 def keep_passing(docs: DataFrame, cascade: Cascade) -> DataFrame:
     """The rows, with all their columns, that no rule rejects."""
-    return docs.where(cascade.first_failure(F.col("text")).isNull())
+    return docs.where(cascade.first_failure(_unmeasured()).isNull())
 
 
 def quality_report(docs: DataFrame, cascade: Cascade) -> DataFrame:
@@ -181,15 +193,19 @@ def quality_report(docs: DataFrame, cascade: Cascade) -> DataFrame:
     the texts that pass. Odd rows are treated as in ``judge_quality``; all counts of null are 0.
     """
     require_columns(docs, ["doc_id", "text"])
-    text = F.col("text")
-    counts = {
-        "n_words": signals.n_words(text),
-        "word_chars": signals.word_chars(text),
-        "n_symbols": signals.n_matches(text, signals.SYMBOL),
-        "n_dup_lines": signals.n_duplicate_lines(text),
-        "n_repeat_words": signals.n_repeated_words(text),
-    }
-    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
-    kept = F.when(F.col("base_failed"), False).otherwise(cascade.first_failure(text).isNull())
-    counted = docs.select("doc_id", "text").withColumns(counts)
-    return counted.withColumn("base_failed", F.expr(failed)).withColumn("kept", kept).drop("text")
+    text, counts = F.col("text"), Signals._fields[1:]
+
+    def measured(words: Column) -> Column:
+        doc = Signals.of(text, words)
+        return F.array(F.struct(*(getattr(doc, name).alias(name) for name in counts)))
+
+    # A generator, so that a later filter cannot be pushed down with a second copy of the counting.
+    counted = docs.select("doc_id", text, F.inline(let(signals.matches(text, WORD), measured)))
+    doc = Signals(*map(F.col, Signals._fields))
+    failed = reduce(or_, (rule.rejects(doc) for rule in BASE_RULES))
+    kept = F.when(failed, False).otherwise(cascade.first_failure(doc).isNull())
+    return counted.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"))
+
+
+def _unmeasured() -> Signals:
+    return Signals.of(F.col("text"))

@@ -4,6 +4,7 @@ A word is a run of characters other than ASCII white space. Every count of a nul
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +13,31 @@ from lotwash.llm.documents import let
 
 _BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{_BLANKS}]+"
-SYMBOL = "[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
+
+
+class Signals(NamedTuple):
+    """A text and its basic counts: expressions, or columns in which they are already computed."""
+
+    text: Column
+    n_words: Column
+    word_chars: Column
+    n_symbols: Column
+    n_dup_lines: Column
+    n_repeat_words: Column
+
+    @classmethod
+    def of(cls, text: Column, words: Column | None = None) -> "Signals":
+        """Expressions that cost nothing unless used. ``words`` are the text's, if at hand."""
+        words = matches(text, WORD) if words is None else words
+        return cls(
+            text,
+            n_words=F.size(words).cast("long"),
+            word_chars=F.length(F.concat_ws("", words)).cast("long"),
+            n_symbols=n_characters(text, _SYMBOLS),
+            n_dup_lines=n_duplicate_lines(text),
+            n_repeat_words=n_repeated_words(words),
+        )
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -20,30 +45,16 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def n_matches(text: Column, pattern: str) -> Column:
-    """The number of matches of ``pattern``."""
-    return F.size(matches(text, pattern)).cast("long")
-
-
 def n_characters(text: Column, members: str) -> Column:
     """The number of code points in the class ``[members]``."""
     kept = F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{members}]+", "")
     return F.length(kept).cast("long")
 
 
-def n_words(text: Column) -> Column:
-    """The number of words."""
-    return n_matches(text, WORD)
-
-
-def word_chars(text: Column) -> Column:
-    """The number of code points in words."""
-    return F.coalesce(F.length(text), F.lit(0)) - n_characters(text, _BLANKS)
-
-
 def n_letterless_words(text: Column) -> Column:
     """The number of words without any letter."""
-    return n_matches(text, rf"(?<![^{_BLANKS}])[^{_BLANKS}\p{{L}}]++(?!\p{{L}})")
+    after_a_blank = rf"[{_BLANKS}](?![a-zA-Z])[^{_BLANKS}\p{{L}}]++(?!\p{{L}})"
+    return F.size(matches(F.concat(F.lit(" "), text), after_a_blank))
 
 
 def lines(text: Column) -> Column:
@@ -56,7 +67,7 @@ def n_duplicate_lines(text: Column) -> Column:
     return let(lines(text), lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long")
 
 
-def n_repeated_words(text: Column, window: int = 3) -> Column:
+def n_repeated_words(all_words: Column, window: int = 3) -> Column:
     """The number of words that lie in a run of ``window`` words which the text has twice or more.
 
     Equal runs are brought side by side by sorting, so a text of n words takes n log n steps.
@@ -73,7 +84,7 @@ def n_repeated_words(text: Column, window: int = 3) -> Column:
         covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + window - 1)))
         return F.when(F.size(words) > window, F.size(F.array_distinct(covered))).otherwise(0)
 
-    return let(matches(text, WORD), count).cast("long")
+    return let(all_words, count).cast("long")
 
 
 def _run(words: Column, start: Column, window: int) -> list[Column]:

@@ -17,6 +17,7 @@ from lotwash.llm.quality_rules import (
     plan_cascade,
     quality_report,
 )
+from lotwash.llm.signals import Signals
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 
@@ -63,14 +64,14 @@ def test_each_rule_catches_its_junk_and_spares_prose(spark):
         "trailing_dots": "...\n".join(WORDS),
     }
     assert list(junk) == [rule.name for rule in RULES]
-    verdicts = F.array(*(rule.rejects(F.col("text")) for rule in RULES))
+    verdicts = F.array(*(rule.rejects(Signals.of(F.col("text"))) for rule in RULES))
     found = by_id(documents(spark, enumerate([*junk.values(), CLEAN])).select("doc_id", verdicts))
     assert all(found[i][1][i] for i in range(len(RULES)))
     assert not any(found[len(RULES)][1])
 
 
 def test_rules_are_ordered_by_new_rejections_per_second():
-    rules = [Rule(name, F.isnull) for name in ("slow", "quick", "twin", "idle")]
+    rules = [Rule(name, RULES[0].rejects) for name in ("slow", "quick", "twin", "idle")]
     outcomes = {(True, True, True, False): 30, (True, False, False, False): 35, (False,) * 4: 35}
     cascade = Cascade.ordered(rules, [10, 1, 2, 1.5], Counter(outcomes))
     steps = [(step.rule.name, step.rejection_rate) for step in cascade.steps]
@@ -78,7 +79,7 @@ def test_rules_are_ordered_by_new_rejections_per_second():
 
 
 def test_a_rejected_text_never_reaches_later_rules(spark):
-    trap = Rule("trap", lambda text: F.raise_error(text).isNull())
+    trap = Rule("trap", lambda doc: F.raise_error(doc.text).isNull())
     cascade = Cascade((Step(RULES[0], 1, 1), Step(trap, 1, 0)))
     docs = documents(spark, [(1, "short")]).repartition(2)
     assert_same_rows(judge_quality(docs, cascade), [(1, False, "too_short")])
