@@ -54,7 +54,8 @@ def crowded_buckets(rows: DataFrame, weight: str = "1", estimate: bool = False)
             "bucket",
             "greatest(1, ceil(open)) AS open_blocks",
             "open_blocks + greatest(1, ceil(total - open)) AS all_blocks",
-        )
+        ),
+        most_blocks="max(open_blocks)",
     )
 
 

@@ -113,7 +113,8 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
     texts = addressed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.stage(_distinct_texts(texts, shingle_words))
-        near = neighbourhoods(_small_buckets(distinct, exact, recall, scratch), exact)
+        candidates = _small_buckets(distinct, exact, recall, scratch)
+        near = neighbourhoods(candidates, exact)
         counts = distinct.select("member", "doc_id", "copies")
         wanted = counts.join(near, "member").withColumn("text_hash", F.col("member"))
         sets = map_texts(
@@ -121,7 +122,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
             partial(_shingles, shingle_words),
             "member long, bucket long, copies long, elements array<long>",
         )
-        clusters = exact_clusters(scratch.stage(sets), exact, count_links=True)
+        clusters = exact_clusters(scratch.stage(sets), candidates, exact)
         linked = scratch.stage(
             counts.join(clusters, "member", "left")
             .selectExpr(

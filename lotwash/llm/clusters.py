@@ -12,12 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import buckets
 from lotwash.llm.arrays import Ragged, run_offsets
 from lotwash.llm.buckets import Side, crowded_buckets, deal_tiles, map_tiles, meeting_pairs
+from lotwash.llm.documents import let
 from lotwash.llm.minhash import SKETCH_LONGS, max_sketch_distance, sketches_are_close
 from lotwash.llm.tasks import Columns
 from lotwash.operators.components import connected_components, smallest_reachable
@@ -27,6 +28,12 @@ from lotwash.workspace import Measured, checkpoint, measure
 # A set of this many elements weighs as much as a row, when blocks are filled.
 _ELEMENTS_PER_ROW = 512
 
+# The hub of a crowd is what most of this many of its members agree on.
+_HUB_VOTERS = 9
+
+# A neighbourhood of more blocks is compared bucket by bucket, if that makes fewer comparisons.
+SPRAWLING_BLOCKS = 16
+
 # The size of the 0/1 matrices that are multiplied to count shared elements.
 _MATRIX_CELLS = 1 << 21
 
@@ -57,51 +64,88 @@ def neighbourhoods(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     return connected_components(links).toDF("member", "bucket")
 
 
-def exact_clusters(sets: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
-    """The ``cluster`` of each ``member`` that is as similar as ``threshold`` to one of its bucket.
+def exact_clusters(sets: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``cluster`` of each ``member`` that is as similar as ``threshold`` to a neighbour.
 
-    ``sets`` has one row per ``member``, with its ``bucket``, its distinct ``elements`` and the
-    number of ``copies`` it stands for; it is read several times. With ``count_links``, ``n_links``
-    sums the copies of the members that it is similar to.
+    ``sets`` has one row per ``member``, with its neighbourhood as ``bucket``, its distinct
+    ``elements`` and the number of ``copies`` it stands for; it is read several times.
+    ``candidates`` is what the neighbourhoods were made from. ``n_links`` sums the copies of the
+    similar members.
     """
     weight = f"least(1 + size(elements) / {_ELEMENTS_PER_ROW}, {max(1, buckets.BLOCK_ROWS // 2)})"
-    rows = sets.withColumns({"size": F.size("elements"), "settled": F.lit(False)})
+    rows = sets.selectExpr(
+        "*", "size(elements) AS size", "false AS settled", "CAST(NULL AS array<long>) AS met_in"
+    )
     crowds = crowded_buckets(rows, weight)
     inferred = None
     if crowds.n_rows:
-        # Jaccard distance is a metric, so two sets within half the distance of a third are linked.
-        # For clusters alone, it is enough that both are linked to the third.
-        rows = _relative_to_hubs(rows, crowds, (1 + threshold) / 2 if count_links else threshold)
+        rows = _relative_to_hubs(rows, crowds, threshold)
         inferred = _links_among_settled(rows)
         crowds = crowded_buckets(rows, weight)
+    if crowds.n_rows and crowds.metrics["most_blocks"] > SPRAWLING_BLOCKS:
+        sprawling = crowds.viewed(crowds.frame.where(f"open_blocks > {SPRAWLING_BLOCKS}"))
+        rows = _split_into_buckets(rows, sprawling, candidates)
+        crowds = crowded_buckets(rows, weight)
     compare = partial(_exact_links, threshold)
     links = map_tiles(deal_tiles(rows, crowds), compare, "member long, leader long, n_links long")
     links = checkpoint(links if inferred is None else links.unionByName(inferred))
     clusters = connected_components(links.select("member", "leader")).toDF("member", "cluster")
-    if not count_links:
-        return clusters
-    return clusters.join(links.groupBy("member").agg(F.sum("n_links").alias("n_links")), "member")
+    counts = links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
+    return clusters.join(counts, "member", "left")
 
 
-def _relative_to_hubs(rows: DataFrame, crowds: Measured, closeness: Fraction) -> DataFrame:
-    """Reduce the sets of each crowd to where they differ from one of them, its hub.
+def _relative_to_hubs(rows: DataFrame, crowds: Measured, threshold: Fraction) -> DataFrame:
+    """Reduce the sets of each crowd to where they differ from its hub.
 
     Two such differences differ exactly as the whole sets do, and those of near copies are small.
-    Sets with a similarity of ``closeness`` to the hub are settled.
+    Jaccard distance is a metric, so all sets within half the allowed distance of the hub are linked
+    to each other: they are settled.
     """
+
+    def majority(pooled: Column) -> Column:
+        half = F.expr("int(n_voters DIV 2)")
+        return F.array_distinct(F.filter(pooled, lambda one, i: one == F.get(pooled, i + half)))
+
     hubs = (
         lookup(rows, crowds, ["bucket"], "semi")
+        .groupBy("bucket", F.expr(f"pmod(xxhash64(member), {_HUB_VOTERS})"))
+        .agg(F.expr("max_by(elements, member) AS vote"))
         .groupBy("bucket")
-        .agg(F.expr("max_by(elements, (copies, member)) AS hub"))
+        .agg(F.expr("flatten(collect_list(vote)) AS votes"), F.expr("count(*) AS n_voters"))
+        .select("bucket", let(F.sort_array("votes"), majority).alias("hub"))
     )
     difference = "concat(array_except(elements, hub), array_except(hub, elements))"
+    both, apart = F.expr("bigint(size) + array_size(hub)"), F.expr("bigint(size(elements))")
     return checkpoint(
         lookup(rows, hubs, ["bucket"])
         .withColumn("elements", F.expr(f"if(hub IS NULL, elements, {difference})"))
-        .withColumn("both", F.expr("bigint(size) + array_size(hub)"))
-        .withColumn("apart", F.expr("bigint(size(elements))"))
-        .withColumn("settled", _similar(F.col("both"), F.col("apart"), closeness).eqNullSafe(True))
-        .drop("hub", "both", "apart")
+        .withColumn("settled", _similar(both, apart, (1 + threshold) / 2).eqNullSafe(True))
+        .drop("hub")
+    )
+
+
+def _split_into_buckets(rows: DataFrame, sprawling: Measured, candidates: DataFrame) -> DataFrame:
+    """Deal the members of long, thin neighbourhoods back to the buckets in which they were found.
+
+    ``met_in`` lists a member's earlier buckets, so that a pair counts only in the first it shares.
+    """
+    found_in = candidates.select("member", F.col("bucket").alias("part"))
+    parts = lookup(rows, sprawling, ["bucket"], "semi").select("bucket", "member")
+    parts = checkpoint(parts.join(found_in, "member").distinct())
+    sizes = rows.groupBy("bucket").agg(F.expr("pow(count(*), 2) AS as_whole"))
+    work = parts.groupBy("bucket", "part").count().groupBy("bucket")
+    thin = work.agg(F.expr("sum(pow(count, 2)) AS in_parts")).join(sizes, "bucket")
+    listed = (
+        lookup(parts, thin.where("in_parts < as_whole"), ["bucket"], "semi")
+        .groupBy("member")
+        .agg(F.expr("sort_array(collect_list(xxhash64(bucket, part))) AS parts"))
+    )
+    return checkpoint(
+        rows.join(listed, "member", "left")
+        .selectExpr("*", "posexplode_outer(parts) AS (n_earlier, part)")
+        .withColumn("bucket", F.coalesce("part", "bucket"))
+        .withColumn("met_in", F.expr("slice(parts, 1, n_earlier)"))
+        .select(rows.columns)
     )
 
 
@@ -137,26 +181,30 @@ def _close_sketches(max_distance: int, tiles: pa.RecordBatch) -> Iterator[Column
 def _exact_links(threshold: Fraction, tiles: pa.RecordBatch) -> Iterator[Columns]:
     members, sides, copies = (tiles[name].to_numpy() for name in ("member", "side", "copies"))
     sizes = tiles["size"].to_numpy().astype(np.int64)
-    sets = Ragged.from_arrow(tiles["elements"])
+    is_open = ~tiles["settled"].to_numpy(zero_copy_only=False)
+    sets, met_in = (Ragged.from_arrow(tiles[name]) for name in ("elements", "met_in"))
     leaders, n_links = members.copy(), np.zeros(len(members), np.int64)
     for start, end in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
         tile = slice(start, end)
         left, right = (np.flatnonzero(sides[tile] != side) for side in (Side.RIGHT, Side.LEFT))
         if not len(left) or not len(right):
             continue
-        apart = _symmetric_differences(sets.take(tile), left, right)
-        linked = _similar(np.add.outer(sizes[tile][left], sizes[tile][right]), apart, threshold)
-        linked &= left[:, None] != right
-        n_links[start + left] = linked @ copies[tile][right]
-        n_links[start + right] = copies[tile][left] @ linked
+        one, other = start + left[:, None], start + right
+        apart = sets.sizes[one] + sets.sizes[other] - 2 * _overlaps(sets.take(tile), left, right)
+        linked = _similar(sizes[one] + sizes[other], apart, threshold)
+        linked &= (one != other) & (is_open[one] | is_open[other])
+        if met_in.sizes[tile].any():
+            linked &= _overlaps(met_in.take(tile), left, right) == 0
+        n_links[start + left] = linked @ copies[other]
+        n_links[other] = copies[start + left] @ linked
         a, b = np.nonzero(linked)
         leaders[tile] = members[tile][smallest_reachable(left[a], right[b], end - start)]
     found = n_links > 0
     yield {"member": members[found], "leader": leaders[found], "n_links": n_links[found]}
 
 
-def _symmetric_differences(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """In how many elements each set of ``left`` differs from each of ``right``."""
+def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each of ``right``."""
     order = np.argsort(sets.values)
     holders = Ragged(sets.owners[order], run_offsets(sets.values[order]))
     holders = holders.take(holders.sizes > 1)
@@ -167,4 +215,4 @@ def _symmetric_differences(sets: Ragged, left: np.ndarray, right: np.ndarray) ->
         holds = np.zeros((len(sets), len(part)), np.float32)
         holds[part.values, part.owners] = 1
         shared += (holds[left] @ holds[right].T).astype(np.int64)
-    return np.add.outer(sets.sizes[left], sets.sizes[right]) - 2 * shared
+    return shared

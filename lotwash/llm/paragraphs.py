@@ -88,8 +88,8 @@ def _clusters(
     sets = scratch.stage(map_texts(fetched, partial(_sets, shingle_words), schema))
     sketched = scratch.stage(collisions.join(sets.drop("elements"), "member"))
     near = neighbourhoods(sketched, threshold)
-    candidates = sets.drop("sketch").join(near, "member").selectExpr("*", "1L AS copies")
-    return exact_clusters(scratch.stage(candidates), threshold, count_links=False)
+    members = sets.drop("sketch").join(near, "member").selectExpr("*", "1L AS copies")
+    return exact_clusters(scratch.stage(members), collisions, threshold).drop("n_links")
 
 
 def _bands(banding: Banding, shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:

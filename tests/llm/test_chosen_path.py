@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
-from lotwash.llm import chosen_path
+from lotwash.llm import buckets, chosen_path, clusters
 from lotwash.llm.chosen_path import drop_near_duplicates, runs_for_recall, similarity_classes
 from tests.compare import assert_same_rows
 from tests.llm import corpora
@@ -31,6 +32,27 @@ def test_matches_brute_force(spark, at_any_size, monkeypatch):
     assert_same_rows(similarity_classes(documents(spark, rows)), brute_force(rows))
 
 
+def test_links_among_a_few_long_near_copies_count_once(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 8)
+    chance = random.Random(2)
+    base = prose(chance, 2000)
+    rows = [(i, " ".join(mutated(chance, base, i))) for i in range(5)]
+    assert_same_rows(similarity_classes(documents(spark, rows)), brute_force(rows))
+
+
+def test_a_long_chain_is_compared_bucket_by_bucket(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(clusters, "deal_tiles", spy := Mock(wraps=clusters.deal_tiles))
+    chance = random.Random(4)
+    scroll = prose(chance, 4100)
+    texts = [scroll[i : i + 100] for i in range(0, 4000, 8)]
+    texts += [mutated(chance, scroll[:100], 1) for _ in range(40)]
+    rows = list(enumerate(map(" ".join, texts)))
+    assert_same_rows(similarity_classes(documents(spark, rows)), brute_force(rows))
+    compared = spy.call_args.args[0].groupBy("bucket").count().collect()
+    assert max(size for _, size in compared) < len(rows) / 5
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     rows = []
     for pair in range(600):
