@@ -45,7 +45,7 @@ def crowded_buckets(rows: DataFrame, weight: str = "1", estimate: bool = False)
     settled = "settled" if "settled" in rows.columns else "false"
     blocks = f"{one_in}D / {BLOCK_ROWS} * ({weight})"
     sizes = (
-        rows.where(f"pmod(xxhash64(bucket, member), {one_in}) = 0")
+        rows.sample(1 / one_in, seed=0)
         .groupBy("bucket")
         .agg(F.expr(f"sum({blocks}) AS total"), F.expr(f"sum(if({settled}, 0, {blocks})) AS open"))
     )
@@ -60,7 +60,7 @@ def crowded_buckets(rows: DataFrame, weight: str = "1", estimate: bool = False)
 
 
 def colliding(rows: DataFrame) -> DataFrame:
-    """The rows, each a ``member`` in a ``bucket``, that are not alone in their bucket."""
+    """The rows that are not alone in their ``bucket``."""
     crowds = crowded_buckets(rows, estimate=True)
     counted = lookup(rows, crowds, ["bucket"], "anti").withColumn(
         "n_members", F.count("*").over(Window.partitionBy("bucket"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwash.operators.columns import require_columns
 from lotwash.operators.lookup import lookup
+from lotwash.workspace import Scratch
 
 ADDRESS = ["doc_id", "text_hash"]
 ADDRESS_SCHEMA = "doc_id long, text_hash long"
@@ -49,12 +50,19 @@ def rows_with_text(addressed: DataFrame, text: Column) -> DataFrame:
 
 
 def mark_repeats(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``is_repeat``: whether a row with the same ``key`` comes earlier in ``order``."""
+    """Add ``has_copies`` if other rows have the ``key``, and ``is_repeat`` if one comes earlier."""
     place = F.struct(*order)
     counts = rows.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
     marked = lookup(rows, counts.where("n_rows > 1").drop("n_rows"), [key])
-    is_repeat = F.coalesce(F.col("first") < place, F.lit(False))
-    return marked.withColumn("is_repeat", is_repeat).drop("first")
+    has_copies = F.isnotnull("first")
+    marks = {"has_copies": has_copies, "is_repeat": has_copies & (F.col("first") < place)}
+    return marked.withColumns(marks).drop("first")
+
+
+def one_per_key(marked: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The first row of each key of ``mark_repeats``, and only one even if that row is repeated."""
+    firsts = scratch.stage(marked.where("has_copies AND NOT is_repeat").dropDuplicates([key]))
+    return marked.where("NOT has_copies").unionByName(firsts)
 
 
 def fetch_lines(texts: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -31,6 +31,7 @@ from lotwash.llm.documents import (
     fetch_lines,
     let,
     mark_repeats,
+    one_per_key,
     rows_with_text,
 )
 from lotwash.llm.minhash import exact_threshold
@@ -104,7 +105,7 @@ def _removals(docs: DataFrame, threshold: float, counter_bits: int) -> Measured:
     with Scratch(spark) as scratch:
         described = map_texts(texts, partial(_describe_lines, rarity, exact), _LINE_SCHEMA)
         lines = mark_repeats(scratch.stage(described), "member", LINE_ADDRESS)
-        matched = _matched_sets(lines.where("NOT is_repeat"), texts, exact, scratch)
+        matched = _matched_sets(one_per_key(lines, "member", scratch), texts, exact, scratch)
         judged = lookup(lines, matched.withColumn("matched", F.lit(True)), ["member"]).selectExpr(
             *LINE_ADDRESS, "is_repeat OR matched IS TRUE AS removed"
         )

@@ -25,6 +25,7 @@ from lotwash.llm.documents import (
     addresses,
     fetch_lines,
     mark_repeats,
+    one_per_key,
 )
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words, shingle_sets
@@ -80,7 +81,7 @@ def _clusters(
     scratch: Scratch,
 ) -> DataFrame:
     """The ``cluster`` of each distinct paragraph, or ``member``, that is similar to another."""
-    distinct = mark_repeats(paragraphs, "member", LINE_ADDRESS).where("NOT is_repeat")
+    distinct = one_per_key(mark_repeats(paragraphs, "member", LINE_ADDRESS), "member", scratch)
     collisions = scratch.stage(colliding(distinct.selectExpr("explode(bands) AS bucket", "member")))
     wanted = lookup(distinct, collisions.select("member").distinct(), ["member"], "semi")
     schema = "member long, elements array<long>, sketch array<long>"

@@ -21,8 +21,6 @@ from lotwash.llm.words import Words, window_starts
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, Scratch, measure
 
-_MEMBER = "(doc_id, text_hash) AS member"
-
 
 def quoted_windows(texts: DataFrame, n_words: int) -> Measured:
     """By address, the ``quoted`` word numbers at which ``n_words`` of an earlier document begin.
@@ -33,14 +31,14 @@ def quoted_windows(texts: DataFrame, n_words: int) -> Measured:
         schema = f"{ADDRESS_SCHEMA}, bands array<long>"
         bands = scratch.stage(map_texts(texts, partial(_distinct_bands, n_words), schema))
         shared = (
-            colliding(bands.selectExpr("explode(bands) AS bucket", _MEMBER))
-            .groupBy("member.doc_id", "member.text_hash")
+            colliding(bands.selectExpr("explode(bands) AS bucket", *ADDRESS))
+            .groupBy(*ADDRESS)
             .agg(F.collect_set("bucket").alias("bands"))
         )
         suspects = lookup(texts, shared, ADDRESS, "inner")
         schema = f"{ADDRESS_SCHEMA}, bucket long, first_word int, hashes array<long>"
         runs = scratch.stage(map_texts(suspects, partial(_colliding_windows, n_words), schema))
-        repeats = _later_windows(runs.selectExpr("*", _MEMBER))
+        repeats = _later_windows(runs)
         return measure(repeats.groupBy(*ADDRESS).agg(F.collect_set("word_no").alias("quoted")))
 
 
@@ -73,7 +71,7 @@ def _later_windows(runs: DataFrame) -> DataFrame:
     quiet = windows(lookup(runs, crowds, ["bucket"], "anti").repartition("bucket")).withColumn(
         "is_repeat", F.rank().over(Window.partitionBy("hash", "bucket").orderBy(*ADDRESS)) > 1
     )
-    return quiet.unionByName(crowded).where("is_repeat")
+    return quiet.unionByName(crowded.select(quiet.columns)).where("is_repeat")
 
 
 def _open_windows(words: Words, rows: pa.RecordBatch, n_words: int) -> tuple[Ragged, np.ndarray]:

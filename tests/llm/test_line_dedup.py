@@ -74,6 +74,19 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_flood_of_equal_rows_enters_the_join_once(spark, monkeypatch):
+    sizes, deal_tiles = [], line_dedup.deal_tiles
+
+    def count_and_deal(rows, *arguments):
+        sizes.append(rows.count())
+        return deal_tiles(rows, *arguments)
+
+    monkeypatch.setattr(line_dedup, "deal_tiles", count_and_deal)
+    docs = documents(spark, [(1, "a b c d")] + [(None, "a b c d e")] * 5000)
+    assert_same_rows(deduplicate_lines(docs).groupBy("text").count(), [("a b c d", 1), ("", 5000)])
+    assert sizes == [3]
+
+
 def test_dropping_keeps_columns_and_loses_emptied_documents(spark):
     rows = [(1, "a b"), (2, "b a\n"), (3, "a b\nc"), (4, None)]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "99L AS n_chars")
