@@ -26,6 +26,7 @@ from lotwash.llm.documents import (
     addressed_texts,
     addresses,
 )
+from lotwash.llm.expressions import exact_threshold
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words, shingle_sets
 from lotwash.operators.columns import union_all
@@ -109,7 +110,7 @@ def runs_for_recall(threshold: float, depth: int, recall: float) -> int:
 
 def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: float) -> Measured:
     """``first`` address, ``class_size`` and ``n_links`` by ``text_hash``, for linked texts only."""
-    exact, recall = minhash.exact_threshold(threshold), minhash.search_recall(recall)
+    exact, recall = exact_threshold(threshold), minhash.search_recall(recall)
     texts = addressed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.stage(_distinct_texts(texts, shingle_words))

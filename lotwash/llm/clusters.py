@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotwash.llm import buckets
 from lotwash.llm.arrays import Ragged, run_offsets
 from lotwash.llm.buckets import Side, crowded_buckets, deal_tiles, map_tiles, meeting_pairs
-from lotwash.llm.documents import let
+from lotwash.llm.expressions import let
 from lotwash.llm.minhash import SKETCH_LONGS, max_sketch_distance, sketches_are_close
 from lotwash.llm.tasks import Columns
 from lotwash.operators.components import connected_components, smallest_reachable

@@ -22,7 +22,7 @@ from lotwash.llm.documents import (
     addressed_texts,
     addresses,
 )
-from lotwash.llm.minhash import exact_threshold
+from lotwash.llm.expressions import exact_threshold
 from lotwash.llm.tasks import Batches, Columns, map_batches, map_texts
 from lotwash.llm.tiling import greedy_tiles
 from lotwash.llm.words import Kind, Words, window_starts

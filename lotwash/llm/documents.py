@@ -5,13 +5,14 @@ and share their findings; rows that only share an id are different documents. Do
 by that address, and those without an id come last.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwash.llm.expressions import let
 from lotwash.operators.columns import require_columns
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Scratch
@@ -75,11 +76,3 @@ def fetch_lines(texts: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Data
 
     answers = F.inline_outer(let(F.split("text", "\n"), answered))
     return found.select(*ADDRESS, answers).dropDuplicates(list(key))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
-
-    An expression that is merely named may be inlined into a lambda and computed once per element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

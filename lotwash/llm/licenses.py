@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.llm import signals
-from lotwash.llm.documents import let
+from lotwash.llm.expressions import exact_threshold, let
 from lotwash.llm.license_templates import TEMPLATES
-from lotwash.llm.minhash import exact_threshold
 from lotwash.operators.columns import require_columns
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"

@@ -29,12 +29,11 @@ from lotwash.llm.documents import (
     addressed_texts,
     addresses,
     fetch_lines,
-    let,
     mark_repeats,
     one_per_key,
     rows_with_text,
 )
-from lotwash.llm.minhash import exact_threshold
+from lotwash.llm.expressions import exact_threshold, let
 from lotwash.llm.rarity import Rarity, word_rarity
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words

@@ -1,7 +1,6 @@
 """MinHash signatures of shingle sets, and short sketches that rule out dissimilar pairs."""
 
 import math
-from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Column
@@ -18,13 +17,6 @@ SKETCH_LONGS = 2 * SKETCH_HASHES // 64
 SKETCH_MISS_RATE = 1e-4
 
 
-def exact_threshold(threshold: float) -> Fraction:
-    """A similarity threshold as a fraction, so that 4 of 5 is never a rounding error below 0.8."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"A threshold must be above 0 and at most 1, not {threshold}.")
-    return Fraction(threshold).limit_denominator(1_000_000)
-
-
 def signatures(sets: Ragged, n_hashes: int) -> np.ndarray:
     """One row of MinHash values for each of ``sets``, none of which may be empty."""
     elements = (sets.values >> 32).astype(np.uint32) | 1

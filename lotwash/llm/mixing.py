@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import signals
-from lotwash.llm.documents import ADDRESS, addressed_rows, let
+from lotwash.llm.documents import ADDRESS, addressed_rows
+from lotwash.llm.expressions import let
 from lotwash.operators.columns import require_columns, union_all
 from lotwash.operators.lookup import lookup
 from lotwash.operators.ranking import number_rows, running_totals

@@ -27,6 +27,7 @@ from lotwash.llm.documents import (
     mark_repeats,
     one_per_key,
 )
+from lotwash.llm.expressions import exact_threshold
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words, shingle_sets
 from lotwash.operators.lookup import lookup
@@ -58,7 +59,7 @@ def repeated_paragraphs(
     texts: DataFrame, threshold: float, shingle_words: int, recall: float
 ) -> Measured:
     """By address, the ``repeated_lines`` whose cluster has a paragraph of an earlier document."""
-    exact = minhash.exact_threshold(threshold)
+    exact = exact_threshold(threshold)
     banding = Banding.tuned(threshold, minhash.search_recall(recall))
     schema = f"{ADDRESS_SCHEMA}, line_no int, member long, bands array<long>"
     with Scratch(texts.sparkSession) as scratch:

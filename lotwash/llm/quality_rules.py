@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import signals
-from lotwash.llm.documents import let
+from lotwash.llm.expressions import let
 from lotwash.llm.signals import WORD, Signals
 from lotwash.operators.columns import require_columns
 from lotwash.workspace import checkpoint

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwash.llm.documents import let
+from lotwash.llm.expressions import let
 
 _BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{_BLANKS}]+"
