@@ -2,7 +2,8 @@
 
 Every tile is made of *seeds*: runs of the shortest length that counts. One scan reduces a document
 to the words that lie in some item's seed, which for most documents is nothing. These excerpts are
-joined to the items on their seeds, and only pairs that share enough of them are tiled.
+joined to the items on their seeds, and only pairs that share enough of them are tiled. Stock
+phrases, such as an opening that many items have, are tiled but do not make a pair by themselves.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwash.llm.arrays import Ragged, RollingHash
@@ -30,6 +31,9 @@ from lotwash.operators.columns import require_columns
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, Scratch, measure
 
+# A seed that more items than this have is a stock phrase. That affects the speed, not the results.
+STOCK_ITEMS = 8
+
 # The bit table that screens seeds takes at most 32 MB. A fuller one only screens less.
 _MAX_FILTER_BITS = 1 << 28
 _FILTER_BITS_PER_SEED = 1 << 14
@@ -70,30 +74,59 @@ def drop_contaminated(
     return lookup(addressed_rows(docs), matches, ADDRESS, "anti").select("row.*")
 
 
+def telling_seeds(places: DataFrame, min_coverage: float, seed_words: int) -> DataFrame:
+    """The seeds of which a document needs one to match an item, each with its ``count`` there.
+
+    ``places`` has each ``seed`` of each ``item`` of ``n_words``, with its ``place``. An item waives
+    its stock phrases, commonest first, as long as they cover too few words to make a match alone.
+    ``n_waived`` is the number of those words.
+    """
+    uses = places.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+    stock = measure(uses.where(f"n_items > {STOCK_ITEMS}"))
+    telling = places.withColumn("n_waived", F.lit(0))
+    if stock.n_rows:
+        commonest_first = Window.partitionBy("item").orderBy(F.desc("n_items"))
+        waivers = (
+            lookup(places, stock, ["seed"], "inner")
+            .selectExpr("*", f"explode(sequence(place, place + {seed_words - 1})) AS word")
+            .groupBy("item", "n_words", "word")
+            .agg(F.max("n_items").alias("n_items"))
+            .withColumn("n_covered", F.count("*").over(commonest_first))
+            .where(f"NOT ({_covers(min_coverage)})")
+            .groupBy("item")
+            .agg(F.min("n_items").alias("waived_from"), F.max("n_covered").alias("n_waived"))
+        )
+        judged = lookup(lookup(places, stock, ["seed"]), waivers, ["item"])
+        telling = judged.where("(n_items >= waived_from) IS NOT TRUE").fillna({"n_waived": 0})
+    return telling.groupBy("seed", "item", "n_words", "n_waived").count()
+
+
+def _covers(min_coverage: float) -> str:
+    share = exact_threshold(min_coverage)
+    return f"n_covered * {share.denominator} >= n_words * {share.numerator}"
+
+
 def _matches(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float, seed_words: int
 ) -> Measured:
     require_columns(benchmark, ["item_id", "text"])
     if seed_words < 1:
         raise ValueError("A tile has at least one word.")
-    share, spark = exact_threshold(min_coverage), docs.sparkSession
-    covers_enough = f"n_covered * {share.denominator} >= n_words * {share.numerator}"
+    covers_enough, spark = _covers(min_coverage), docs.sparkSession
     with Scratch(spark) as scratch:
         items = _items(benchmark, seed_words)
-        seeds = measure(
-            items.frame.selectExpr("item", "n_words", "explode(seeds) AS seed")
-            .groupBy("seed", "item", "n_words")
-            .count()
+        places = measure(
+            items.frame.selectExpr("item", "n_words", "posexplode(seeds) AS (place, seed)")
         )
-        excerpt = partial(_excerpts, spark.sparkContext.broadcast(_seed_filter(seeds)), seed_words)
+        excerpt = partial(_excerpts, spark.sparkContext.broadcast(_seed_filter(places)), seed_words)
         schema = "seeds array<long>, words array<long>, starts array<int>, ends array<int>"
         excerpts = map_texts(addressed_texts(docs), excerpt, f"{ADDRESS_SCHEMA}, {schema}")
         excerpts = scratch.stage(excerpts.dropDuplicates(ADDRESS))
         held = excerpts.selectExpr(*ADDRESS, "explode(seeds) AS seed")
         pairs = (
-            lookup(held, seeds, ["seed"], "inner")
-            .groupBy(*ADDRESS, "item", "n_words")
-            .agg((F.sum("count") * seed_words).alias("n_covered"))
+            lookup(held, telling_seeds(places.frame, min_coverage, seed_words), ["seed"], "inner")
+            .groupBy(*ADDRESS, "item", "n_words", "n_waived")
+            .agg(F.expr(f"n_waived + sum(count) * {seed_words} AS n_covered"))
             .where(covers_enough)
             .select(*ADDRESS, "item")
             .join(excerpts.drop("seeds"), ADDRESS)

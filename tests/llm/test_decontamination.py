@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwash.llm.decontamination import drop_contaminated, find_contamination
+from lotwash.llm.decontamination import drop_contaminated, find_contamination, telling_seeds
 from lotwash.llm.tiling import greedy_tiles
 from lotwash.operators.columns import local_frame
 from tests.compare import assert_same_rows
@@ -35,6 +35,21 @@ def plain_tiles(pattern, text, min_length):
         tiles.append((i, j, length))
 
 
+def assert_matches_tiling_of_all_pairs(spark, texts, items):
+    expected = [
+        (doc_id, item_id, coverage)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (coverage := sum(tile[2] for tile in plain_tiles(item, text, 4)) / len(item)) >= 0.5
+    ]
+    found = find_contamination(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, list(enumerate(map(" ".join, items)))),
+    )
+    assert len(expected) > 15
+    assert_same_rows(found.selectExpr("doc_id", "inline(matches)").drop("spans"), expected)
+
+
 @settings(deadline=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES, st.integers(1, 4))
 def test_tiling_matches_brute_force(pattern, text, min_length):
@@ -52,18 +67,31 @@ def test_search_matches_tiling_of_all_pairs(spark, at_any_size):
         pieces = [leak[i : i + 8] for i in range(0, len(leak), 8)]
         pieces = chance.sample(pieces, chance.randint(0, len(pieces)))
         texts.append([word for piece in pieces for word in piece + prose(chance, 2)] + ["end"])
-    expected = [
-        (doc_id, item_id, coverage)
-        for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        if (coverage := sum(tile[2] for tile in plain_tiles(item, text, 4)) / len(item)) >= 0.5
-    ]
-    found = find_contamination(
-        documents(spark, enumerate(map(" ".join, texts))),
-        benchmark(spark, list(enumerate(map(" ".join, items)))),
+    assert_matches_tiling_of_all_pairs(spark, texts, items)
+
+
+def test_an_opening_that_many_items_share_still_counts_towards_their_coverage(spark, at_any_size):
+    chance = random.Random(5)
+    opening = prose(chance, 10)
+    items = [opening + prose(chance, n_own) for n_own in range(8, 32, 2)]
+    texts = [item[:n_words] + prose(chance, 3) for item in items for n_words in (9, 10, 11, 15)]
+    texts += [item[-4:] + prose(chance, 3) + opening for item in items]
+    assert_matches_tiling_of_all_pairs(spark, texts, items)
+
+
+def test_stock_phrases_are_joined_on_only_where_they_could_make_a_match(spark):
+    def places(item, seeds):
+        return [(item, len(seeds) + 1, place, seed) for place, seed in enumerate(seeds)]
+
+    # Seeds have two words. All items open with seed -1, and the first ten go on with seed -2.
+    rows = [row for item in range(9) for row in places(item, [-1, -2, *[item] * 5])]
+    rows += places(9, [-1, -2, 9, 9, 9]) + places(10, [-1, 10, 10])
+    frame = local_frame(spark, rows, "item long, n_words long, place int, seed long")
+    assert_same_rows(
+        telling_seeds(frame, 0.5, 2).select("item", "seed", "count", "n_waived"),
+        [(item, item, 5, 3) for item in range(9)]
+        + [(9, -2, 1, 2), (9, 9, 3, 2), (10, -1, 1, 0), (10, 10, 2, 0)],
     )
-    assert len(expected) > 15
-    assert_same_rows(found.selectExpr("doc_id", "inline(matches)").drop("spans"), expected)
 
 
 def test_spans_point_at_reordered_parts_whatever_their_case_and_punctuation(spark):
