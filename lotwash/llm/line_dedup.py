@@ -34,6 +34,7 @@ from lotwash.llm.documents import (
     rows_with_text,
 )
 from lotwash.llm.expressions import exact_threshold, let
+from lotwash.llm.prefix_packs import map_prefix_tiles, packed_bytes
 from lotwash.llm.rarity import Rarity, word_rarity
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words
@@ -51,8 +52,9 @@ _SALTS = 256
 
 _LINE_SCHEMA = (
     f"{ADDRESS_SCHEMA}, line_no int, member long, size int, bitmap array<long>, n_unique int,"
-    " prefix array<int>"
+    " prefix array<int>, n_bytes long"
 )
+_OFFER_SCHEMA = "member long, partner long"
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22) -> DataFrame:
@@ -122,13 +124,10 @@ def _matched_sets(
     entries = lines.selectExpr("*", "posexplode(prefix) AS (place, bucket)").selectExpr(
         "bucket", "member", "doc_id", "size", "n_unique + place AS position", "bitmap"
     )
-    rows, found = entries.withColumn("settled", F.lit(False)), []
-    n_offers, n_open, across_blocks = FIRST_OFFERS, float("inf"), False
+    found, n_offers, n_open, across_blocks = [], FIRST_OFFERS, float("inf"), False
+    offers = map_prefix_tiles(lines, partial(_offer_partners, threshold, n_offers), _OFFER_SCHEMA)
     while True:
-        tiles = deal_tiles(rows, crowded_buckets(rows, estimate=True), across_blocks)
-        offer = partial(_offer_partners, threshold, n_offers)
-        offers = map_tiles(tiles, offer, "member long, partner long").distinct()
-        offers = scratch.stage(offers.withColumn("salt", F.pmod("member", F.lit(_SALTS))))
+        offers = scratch.stage(offers.distinct().selectExpr("*", f"pmod(member, {_SALTS}) AS salt"))
         found.append(_verified(offers.dropna(), lines, texts, threshold, scratch))
         spare = offers.where("partner IS NULL").select("member", F.lit(False).alias("settled"))
         still_open = measure(spare.join(found[-1], "member", "anti"))
@@ -141,6 +140,8 @@ def _matched_sets(
         wanted = lookup(entries, still_open, ["member"], "semi").select("bucket").distinct()
         rows = lookup(lookup(entries, wanted, ["bucket"], "semi"), still_open, ["member"])
         rows = rows.fillna({"settled": True})
+        tiles = deal_tiles(rows, crowded_buckets(rows, estimate=True), across_blocks)
+        offers = map_tiles(tiles, partial(_offer_partners, threshold, n_offers), _OFFER_SCHEMA)
 
 
 def _verified(
@@ -176,14 +177,16 @@ def _describe_lines(
     prefix = sets.heads(sets.sizes - least_shared + 1)
     recurring = prefix.where(Rarity.recurs(prefix.values))
     tolerated = 2 * sets.sizes * float((1 - threshold) / (1 + threshold))
+    bitmaps = parity_bitmaps(sets, tolerated)
     return {
         **addresses(rows, lines.row),
         "line_no": lines.number,
         "member": sets.fingerprints(),
         "size": sets.sizes,
-        "bitmap": parity_bitmaps(sets, tolerated),
+        "bitmap": bitmaps,
         "n_unique": prefix.sizes - recurring.sizes,
         "prefix": recurring.holding(recurring.values.astype(np.uint32)),
+        "n_bytes": packed_bytes(recurring, bitmaps),
     }
 
 
@@ -197,7 +200,7 @@ def _similar_lines(threshold: Fraction, texts: list[str], rows: pa.RecordBatch)
 
 def _offer_partners(threshold: Fraction, n_offers: int, tiles: pa.RecordBatch) -> Iterator[Columns]:
     """The likeliest earlier partners of each open line, and a null partner if it may have more."""
-    tiles = tiles.sort_by([("tile", "ascending"), ("size", "ascending")])
+    tiles = tiles.take(np.argsort(_tile_and_size(tiles)))
     members, doc_ids = tiles["member"].to_numpy(), tiles["doc_id"].to_numpy()
     is_open = ~tiles["settled"].to_numpy(zero_copy_only=False)
     has_more = is_open & (tiles["side"].to_numpy() == Side.ALONE)
@@ -213,6 +216,11 @@ def _offer_partners(threshold: Fraction, n_offers: int, tiles: pa.RecordBatch) -
     yield {"member": members[has_more], "partner": pa.nulls(has_more.sum())}
 
 
+def _tile_and_size(tiles: pa.RecordBatch) -> np.ndarray:
+    """Both as one sort key. Tiles that agree in 32 bits merge, which only adds candidates."""
+    return tiles["tile"].to_numpy().astype(np.int64) << 32 | tiles["size"].to_numpy()
+
+
 def _filtered_pairs(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs that pass all filters, with the distance of their bitmaps. Sizes rise in a tile."""
     sizes = tiles["size"].to_numpy().astype(np.int64)
@@ -221,9 +229,8 @@ def _filtered_pairs(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tupl
     # Length and position together leave each line a range of sizes for its longer partners.
     total = threshold.numerator + threshold.denominator
     longest = np.clip(words_left * total // threshold.numerator - sizes, 0, 0xFFFFFFFF)
-    bounds = run_offsets(tiles["tile"].to_numpy())
-    tile = np.repeat(bounds[:-1], np.diff(bounds)) << 32
-    ends = (tile + sizes).searchsorted(tile + longest, "right")
+    keys = _tile_and_size(tiles)
+    ends = keys.searchsorted(keys - sizes + longest, "right")
     for a, b in meeting_pairs(tiles["side"].to_numpy(), ends):
         passes = _enough(words_left[b], sizes[a] + sizes[b], threshold)
         a, b, distance = a[passes], b[passes], np.zeros(passes.sum(), np.int64)

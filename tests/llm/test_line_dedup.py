@@ -75,12 +75,17 @@ def test_odd_rows(spark):
 
 
 def test_a_flood_of_equal_rows_enters_the_join_once(spark, monkeypatch):
-    sizes, deal_tiles = [], line_dedup.deal_tiles
+    sizes, deal_tiles, map_prefix_tiles = [], line_dedup.deal_tiles, line_dedup.map_prefix_tiles
+
+    def count_and_pack(lines, *arguments):
+        sizes.append(lines.selectExpr("explode(prefix)").count())
+        return map_prefix_tiles(lines, *arguments)
 
     def count_and_deal(rows, *arguments):
         sizes.append(rows.count())
         return deal_tiles(rows, *arguments)
 
+    monkeypatch.setattr(line_dedup, "map_prefix_tiles", count_and_pack)
     monkeypatch.setattr(line_dedup, "deal_tiles", count_and_deal)
     docs = documents(spark, [(1, "a b c d")] + [(None, "a b c d e")] * 5000)
     assert_same_rows(deduplicate_lines(docs).groupBy("text").count(), [("a b c d", 1), ("", 5000)])
