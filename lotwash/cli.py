@@ -25,6 +25,7 @@ _PAIRS = {"nargs": "+", "action": _Pairs, "metavar": "NAME=VALUE"}
 _OPTION_KINDS = {
     str: {},
     str | None: {},
+    bool: {"action": argparse.BooleanOptionalAction},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Mapping[str, str]: _PAIRS,

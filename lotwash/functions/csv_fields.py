@@ -1,7 +1,10 @@
-"""Fields and numbers of one CSV line, strictly after RFC 4180.
+"""Fields, quotes and numbers of one CSV line.
 
 Spark's CSV reader mends bad quoting silently and assumes one header for all files. Deliveries need
 each line judged against its own file's header, so the lines are split by these expressions instead.
+
+There are two readings. The strict one is that of RFC 4180. In the loose one, which is that of
+pandas and of spreadsheets, a quote opens only at a field's start, so ``17" alloys`` is plain text.
 """
 
 from pyspark.sql import Column
@@ -30,25 +33,68 @@ NULL_TOKENS = (
     "null",
 )
 
+INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+INFINITY = r"\A[+-]?(?i:inf|infinity)\z"
+
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED}"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_LOOSE_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
+_UNCLOSED = rf'(?:{_LOOSE_FIELD},)*+"{_QUOTED}\z'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quoting undone, or null if the quoting is broken."""
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The line's fields in the strict reading, or null if its quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(as_written, _unquote)
+        line.rlike(_LINE), F.transform(_as_written(line, _FIELD), _unquote)
+    )
+
+
+def split_loosely(record: Column) -> Column:
+    """The record's fields in the loose reading, or null if a quote is never closed."""
+    return F.when(~record.contains('"'), F.split(record, ",")).when(
+        ~opens_quote(record), F.transform(_as_written(record, _LOOSE_FIELD), _unquote_loosely)
     )
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a line that begins a record ends within quotes."""
+    return line.contains('"') & line.rlike(rf"\A{_UNCLOSED}")
+
+
+def stays_quoted(line: Column) -> Column:
+    """Whether a line that begins within quotes also ends within quotes."""
+    return ~line.contains('"') | line.rlike(rf'\A{_QUOTED}(?:\z|",{_UNCLOSED})')
+
+
+def misfits_quote(line: Column) -> Column:
+    """Whether a line cannot begin within quotes, because they would close in mid-field."""
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED}"[^,\r\n]')
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing but blanks, tabs and its ending."""
+    return ~line.contains(",") & line.rlike(r"\A[ \t\r\n]*+\z")
+
+
+def _as_written(line: Column, field: str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    return F.when(field.startswith('"'), _undoubled(inside)).otherwise(field)
+
+
+def _unquote_loosely(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED})"(.*)', part) for part in (1, 2))
+    return F.when(field.startswith('"'), F.concat(_undoubled(inside), after)).otherwise(field)
+
+
+def _undoubled(quoted: Column) -> Column:
+    return F.replace(quoted, F.lit('""'), F.lit('"'))
 
 
 def without_null_token(field: str) -> str:
@@ -63,5 +109,5 @@ def parsed(field: str, data_type: str) -> str:
         return field
     if data_type not in ("bigint", "double"):
         raise ValueError(f"CSV columns are string, bigint or double, not {data_type}.")
-    syntax = _INTEGER if data_type == "bigint" else _DECIMAL
+    syntax = INTEGER if data_type == "bigint" else DECIMAL
     return f"if({field} RLIKE r'{syntax}', try_cast({field} AS {data_type}), NULL)"

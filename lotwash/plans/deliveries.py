@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the files themselves, such as ``train/delivery-00001.csv`` or ``train.csv``, or a
 ``csv_lines`` table of their lines. ``header_names`` says what the files call a column, where that
-is not its own name: ``{"reg_year": "year"}``.
+is not its own name: ``{"reg_year": "year"}``. With ``whole_records``, a record may span lines
+within quotes; without, every line is judged alone.
 """
 
 from collections.abc import Mapping
@@ -27,7 +28,7 @@ from lotwash.operators.years import year_plots
 from lotwash.plans.common import write_counts, write_tables
 from lotwash.sources.csv_lines import read_delivery
 from lotwash.sources.csv_records import CsvRecords
-from lotwash.sources.csv_tables import read_records, typed_table
+from lotwash.sources.csv_tables import CsvTable
 from lotwash.sources.csv_types import table_names
 from lotwash.sources.delivery_store import DeliveryStore
 from lotwash.sources.mapping_documents import NEXT_EDITION, read_json_edition
@@ -49,6 +50,7 @@ def explore_and_clean_files(
     output_dir: str | None = None,
     mapping_files: Mapping[str, str] = NEXT_EDITION,
     header_names: Mapping[str, str] | None = None,
+    whole_records: bool = False,
 ) -> DataFrame:
     """The whole run: from CSV and JSON files to clean training listings with their findings.
 
@@ -59,7 +61,7 @@ def explore_and_clean_files(
     """
     edition = read_json_edition(spark, mapping_dir or data_dir, mapping_files)
     output_dir = output_dir or scratch_folder(spark, "explore_and_clean_files")
-    raw = _loaded(spark, data_dir, output_dir, header_names).table("train")
+    raw = _loaded(spark, data_dir, output_dir, header_names, whole_records).table("train")
     # Three scans of the loaded table serve everything: one cleans it and two count.
     listings, years, _ = run_together(
         spark,
@@ -104,6 +106,7 @@ def import_tables(
     output_dir: str | None = None,
     mapping_files: Mapping[str, str] = NEXT_EDITION,
     header_names: Mapping[str, str] | None = None,
+    whole_records: bool = True,
 ) -> DataFrame:
     """Turn CSV and JSON files into a data folder for all other jobs, and account for every line.
 
@@ -115,7 +118,7 @@ def import_tables(
     """
     edition = read_json_edition(spark, mapping_dir or data_dir, mapping_files)
     output_dir = output_dir or scratch_folder(spark, "import_tables")
-    store = _loaded(spark, data_dir, output_dir, header_names)
+    store = _loaded(spark, data_dir, output_dir, header_names, whole_records)
     (train, train_aside), (test, test_aside) = run_together(
         spark, [partial(_with_unique_ids, store, dataset) for dataset in ("train", "test")]
     )
@@ -138,29 +141,53 @@ def import_tables(
     )
 
 
-def csv_scan(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
+def csv_scan(
+    spark: SparkSession, data_dir: str, dataset: str = "train", skip_broken: bool = False
+) -> DataFrame:
     """One dataset with all the columns that its files name, each of the type that its values fit.
 
-    Records may span lines within quotes. The files are read in place; no copy of them is stored.
+    The files, plain or compressed, are read in place and as pandas reads them. A broken record is
+    an error that names its file and line, unless ``skip_broken`` is given.
+    """
+    return CsvTable.read(spark, data_dir, dataset, skip_broken).rows().select("record.*")
+
+
+def load_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_broken: bool = False
+) -> DataFrame:
+    """Load any folder of plain and compressed CSV files as one table with inferred types.
+
+    Writes the ``table``, whose last column is each row's ``file_name``, and ``files``: every file
+    of the folder with its number of records, or with the reason why it is not read.
     """
-    records = read_records(spark, data_dir)
-    return typed_table(records, dataset, records.schema(dataset)).select("record.*")
+    delivery = CsvTable.read(spark, data_dir, skip_broken=skip_broken)
+    rows = delivery.rows()
+    (origin,) = table_names(["file_name"], taken=rows.schema["record"].dataType.names)
+    tables = {
+        "table": rows.selectExpr("record.*", f"file_name AS {quoted(origin)}"),
+        "files": delivery.report(),
+    }
+    output_dir = output_dir or scratch_folder(spark, "load_csv_files")
+    return write_tables(spark, output_dir, tables)["table"]
 
 
 def load_inferred_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, whole_records: bool = False
 ) -> DataFrame:
     """Save every dataset as a new table ``typed-<dataset>``, and list all their cells.
 
-    Each table has the files' own columns with inferred types, and then its rows' ``line_id``.
+    Each table has the files' own columns with inferred types, and then its rows' ``line_id``. Lines
+    that break RFC 4180 or outrun their header are left out; ``csv_file_report`` counts them.
     """
-    delivery = read_records(spark, data_dir)
+    datasets = CsvRecords.by_dataset(spark, data_dir, whole_records)
     output_dir = output_dir or scratch_folder(spark, "load_inferred_tables")
+    no_cells = local_frame(spark, [], _CELLS_SCHEMA)
 
-    def load(dataset: str) -> DataFrame:
-        schema = delivery.schema(dataset)
+    def load(dataset: str, records: CsvRecords) -> DataFrame:
+        if not (schema := records.schema(dataset)):
+            return no_cells
         *names, line_id = table_names([*schema, "line_id"])
-        rows = typed_table(delivery, dataset, schema)
+        rows = records.accepted(dict(zip(names, schema.values())), dict(zip(names, schema)))
         typed = rows.selectExpr("record.*", f"line_id AS {quoted(line_id)}")
         cells = (
             [literal(heading), literal(kind)]
@@ -171,11 +198,10 @@ def load_inferred_tables(
         path = f"{output_dir}/typed-{quote(dataset, safe='')}"
         typed.write.parquet(path)
         saved = spark.read.schema(typed.schema).parquet(path)
-        return saved.selectExpr(quoted(line_id), literal(dataset), stacked)
+        return saved.selectExpr(quoted(line_id), literal(dataset), stacked).toDF(*no_cells.columns)
 
-    listed = local_frame(spark, [], _CELLS_SCHEMA)
-    loaded = run_together(spark, [partial(load, dataset) for dataset in delivery.datasets()])
-    return union_all([listed, *(cells.toDF(*listed.columns) for cells in loaded)])
+    loads = [partial(load, *dataset) for dataset in datasets.items()]
+    return union_all([no_cells, *run_together(spark, loads)])
 
 
 def clean_csv_files(
@@ -192,11 +218,9 @@ def clean_csv_files(
     ``clean_listings``, replacing an earlier one.
     """
     edition = read_edition(spark, dictionary_dir or data_dir)
-    records = read_records(spark, data_dir, dataset="all")
-    schema = records.schema("all")
     # Names are text, even where all of them look like numbers.
-    schema.update(dict.fromkeys(schema.keys() & {brand, model}, "string"))
-    cleaned = clean(typed_table(records, "all", schema).select("record.*"), edition, brand, model)
+    rows = CsvTable.read(spark, data_dir).rows(text_columns=[brand, model])
+    cleaned = clean(rows.select("record.*"), edition, brand, model)
     output_dir = output_dir or scratch_folder(spark, "clean_csv_files")
     return write_table(cleaned, f"{output_dir}/clean_listings")
 
@@ -212,13 +236,13 @@ def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, whole_records: bool = False
 ) -> DataFrame:
     """A first look at a delivery without a schema: shapes, inferred types and training statistics.
 
     Writes each dataset's ``columns`` in order, and its ``first_rows`` as JSON with those types.
     """
-    records = CsvRecords(read_delivery(spark, data_dir, whole_records=True))
+    records = CsvRecords(read_delivery(spark, data_dir, whole_records=whole_records))
     report = checkpoint(records.profile(described=["train"]))
     columns = checkpoint(records.columns(report))
     tables = {"columns": columns, "first_rows": partial(records.first_rows, columns)}
@@ -231,7 +255,7 @@ def _loaded(
     data_dir: str,
     output_dir: str,
     header_names: Mapping[str, str] | None,
-    whole_records: bool = True,
+    whole_records: bool,
 ) -> DeliveryStore:
     store = DeliveryStore(spark, f"{output_dir}/loads", COLUMN_TYPES)
     store.load(data_dir, header_names, whole_records)

@@ -4,16 +4,28 @@ A frame of lines has ``line_id``, ``file_name``, ``dataset``, ``line_no`` and ``
 of each file is its header, and each row is meant to be one record.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.functions.csv_fields import split_fields
-from lotwash.operators.columns import local_frame
+from lotwash.operators.columns import local_frame, union_all
 from lotwash.operators.lookup import lookup
 from lotwash.operators.ranking import running_totals
+from lotwash.sources.csv_blocks import Blocks
+from lotwash.sources.csv_files import (
+    DATASET,
+    FILE_PATTERN,
+    dataset_of,
+    dataset_path,
+    list_files,
+    warn_of_unread,
+)
 from lotwash.sources.files import Folder, glob_escaped
 from lotwash.sources.tables import spread_if_small, table_path
-from lotwash.workspace import Measured, checkpoint, measure
+from lotwash.workspace import Measured, measure, run_together
 
 LINES_TABLE = "csv_lines"
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, dataset STRING, line_no BIGINT, line_text STRING"
@@ -21,8 +33,22 @@ LINES_SCHEMA = "line_id BIGINT, file_name STRING, dataset STRING, line_no BIGINT
 # Up to this many new files are read by name. Beyond, all are read and the loaded ones filtered out.
 MAX_NAMED_FILES = 10_000
 
-_PATTERN = "*.csv"
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+@dataclass(frozen=True)
+class Delivery:
+    """All ``lines``, and those that are a file's first, which are far cheaper to come by."""
+
+    lines: DataFrame
+    first_lines: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Delivery":
+        """The delivery that a frame of lines makes."""
+        return cls(lines, lines.where("line_no = 1"))
+
+    def where(self, condition: str) -> "Delivery":
+        """Only the lines that meet an SQL condition."""
+        return Delivery(self.lines.where(condition), self.first_lines.where(condition))
 
 
 def holds_line_table(spark: SparkSession, data_dir: str) -> bool:
@@ -32,8 +58,8 @@ def holds_line_table(spark: SparkSession, data_dir: str) -> bool:
 
 def read_delivery(
     spark: SparkSession, data_dir: str, loaded: DataFrame | None = None, whole_records: bool = False
-) -> DataFrame:
-    """The lines in ``data_dir``: its ``csv_lines`` table if it has one, else its ``*.csv`` files.
+) -> Delivery:
+    """The lines in ``data_dir``: its ``csv_lines`` table if it has one, else its CSV files.
 
     ``loaded`` holds ``file_name`` and ``line_id`` of lines that were taken in before. Their files
     are passed over, and new line ids continue after theirs. With ``whole_records``, a line break
@@ -44,113 +70,58 @@ def read_delivery(
     )
     if holds_line_table(spark, data_dir):
         lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES_TABLE))
-        return _not_in(ledger, spread_if_small(lines))
+        return Delivery.of(_not_in(ledger, spread_if_small(lines)))
     folder = Folder(spark, data_dir)
-    paths = [folder.path]
+    warn_of_unread(folder, list_files(folder))
+    paths = [dataset_path(folder, None)]
     if ledger:
-        new = _not_in(ledger, folder.contents(_PATTERN).drop("content")).take(MAX_NAMED_FILES + 1)
-        if not new:
-            return local_frame(spark, [], LINES_SCHEMA)
+        listed = folder.contents(FILE_PATTERN).drop("content")
+        if not (new := _not_in(ledger, listed).take(MAX_NAMED_FILES + 1)):
+            return Delivery.of(local_frame(spark, [], LINES_SCHEMA))
         if len(new) <= MAX_NAMED_FILES:
-            paths = [f"{folder.path}/{row.file_name}" for row in new]
-    if not whole_records:
-        return _numbered_lines(_placed_lines(spark, folder, paths), ledger)
-    lines = _numbered_lines(_placed_lines(spark, folder, paths, lineSep="\n"), ledger)
-    return _with_quoted_breaks(lines).withColumn("line_text", _without_return())
-
-
-def _without_return() -> Column:
-    return F.regexp_replace("line_text", r"\r\z", "")
+            paths = [glob_escaped(f"{folder.path}/{row.file_name}") for row in new]
+    return _numbered([Blocks(spark, folder, paths, whole_records)], ledger)[0]
 
 
-def _with_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several.
-
-    A line with an odd number of quotes opens or closes such a record. Pairing those lines up needs
-    only their ids, so a file is still read by many tasks. After a pair that does not fit together,
-    nothing tells the inside of quotes from the outside, and the rest of that file stays in lines.
-    """
-    line, quote = _without_return(), F.lit('"')
-    n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", quote))
-    odd = measure(
-        lines.where(n_quotes % 2 == 1).select(
-            "file_name",
-            "line_id",
-            F.lit(1).alias("n"),
-            split_fields(F.concat(line, quote)).isNotNull().alias("can_open"),
-            split_fields(F.concat(quote, line)).isNotNull().alias("can_close"),
-        )
-    )
-    if not odd.n_rows:
-        return lines
-    spans = checkpoint(
-        running_totals(odd.frame, ["file_name"], "line_id", ["n"])
-        .groupBy("file_name", F.expr("(n_upto + 1) DIV 2"))
-        .agg(
-            F.expr("min(line_id) AS opening"),
-            F.expr("max(line_id) AS closing"),
-            F.expr("count_if(if(n_upto % 2 = 1, can_open, can_close)) = 2 AS fits"),
-        )
-    )
-    faults = spans.where("NOT fits").groupBy("file_name").agg(F.expr("min(opening) AS fault"))
-    sound = lookup(spans, faults, ["file_name"]).where("fault IS NULL OR opening < fault")
-    members = measure(sound.selectExpr("explode(sequence(opening, closing)) AS line_id", "opening"))
-    pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    joined = checkpoint(
-        lookup(lines, members, ["line_id"], how="inner")
-        .groupBy("opening", "file_name", "dataset")
-        .agg(F.min("line_no"), F.array_join(pieces.line_text, "\n"))
-    )
-    return lookup(lines, members, ["line_id"], how="anti").union(joined)
+def read_datasets(
+    spark: SparkSession, data_dir: str, whole_records: bool = False
+) -> dict[str, Delivery]:
+    """The CSV files of ``data_dir`` by dataset, so that reading one never scans another."""
+    folder = Folder(spark, data_dir)
+    files = list_files(folder)
+    warn_of_unread(folder, files)
+    names = sorted({dataset_of(name) for name, reason in files.items() if not reason})
+    paths = [dataset_path(folder, name) for name in names]
+    scans = [partial(Blocks, spark, folder, [path], whole_records) for path in paths]
+    return dict(zip(names, _numbered(run_together(spark, scans)))) if names else {}
 
 
 def _not_in(ledger: Measured | None, rows: DataFrame) -> DataFrame:
     return lookup(rows, ledger, ["file_name"], how="anti") if ledger else rows
 
 
-def _placed_lines(spark: SparkSession, folder: Folder, paths: list[str], **options) -> DataFrame:
-    """Each line with its file, the ``block`` of it that a task reads, and a rising ``position``."""
-    # Otherwise the blocks would change with the number of executors, between one pass and the next.
-    if not spark.conf.get(_MIN_SPLITS, None):
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    reader = spark.read.options(pathGlobFilter=_PATTERN, recursiveFileLookup=True, **options)
-    return reader.text(list(map(glob_escaped, paths))).selectExpr(
-        f"{folder.relative_name()} AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
+def _numbered(parts: Sequence[Blocks], ledger: Measured | None = None) -> list[Delivery]:
+    """Each part's new lines, with ids that run through all files in the order of their names."""
+    counts = _not_in(ledger, union_all(blocks.line_counts() for blocks in parts))
+    totals = running_totals(counts.selectExpr("*", "0 AS all"), ["all"], "file_name", ["n_lines"])
+    last_line_id = ledger and ledger.metrics["last"] or 0
+    files = measure(
+        totals.selectExpr(
+            "file_name",
+            f"regexp_extract(file_name, '{DATASET}', 0) AS dataset",
+            f"{last_line_id} + n_lines_upto - n_lines AS shift",
+        )
     )
 
+    def with_ids(records: DataFrame) -> DataFrame:
+        return lookup(records, files, ["file_name"], "inner").selectExpr(
+            "shift + line_no AS line_id", "file_name", "dataset", "line_no", "line_text"
+        )
 
-def _numbered_lines(placed: DataFrame, ledger: Measured | None) -> DataFrame:
-    """Number the lines without shuffling or storing them.
+    def delivery(blocks: Blocks) -> Delivery:
+        lines = with_ids(blocks.records())
+        if blocks.has_quoted_breaks:
+            return Delivery.of(lines)
+        return Delivery(lines, with_ids(blocks.first_lines()))
 
-    One pass counts the lines of each block. Every later read shifts a line's place in its block by
-    the blocks before it, and fails if the files or their blocks are no longer those counted.
-    A file's dataset is the first word of its path: ``train/a.csv`` or ``sample_submission.csv``.
-    """
-    blocks = placed.groupBy("file_name", "block").agg(
-        F.expr("min(position) AS first_position"), F.expr("count(*) AS in_file")
-    )
-    blocks = checkpoint(_not_in(ledger, blocks))
-    blocks = running_totals(blocks, ["file_name"], "block", ["in_file"]).selectExpr(
-        "*", "0 AS delivery", "struct(file_name, block) AS place", "in_file AS overall"
-    )
-    last_line_id = ledger and ledger.metrics["last"] or 0
-    shifts = running_totals(blocks, ["delivery"], "place", ["overall"]).selectExpr(
-        "file_name",
-        "block",
-        "first_position",
-        "in_file",
-        "in_file_upto - in_file + 1 AS first_line_no",
-        f"overall_upto - overall + 1 + {last_line_id} AS first_line_id",
-    )
-    place = """if(position - first_position BETWEEN 0 AND in_file - 1, position - first_position,
-        raise_error(file_name || ' has changed, or is split otherwise, since it was counted.'))"""
-    return lookup(_not_in(ledger, placed), shifts, ["file_name", "block"]).selectExpr(
-        f"{place} + coalesce(first_line_id, 0) AS line_id",
-        "file_name",
-        "regexp_extract(file_name, '^[^/._-]*', 0) AS dataset",
-        f"{place} + coalesce(first_line_no, 0) AS line_no",
-        "line_text",
-    )
+    return [delivery(blocks) for blocks in parts]

@@ -7,7 +7,7 @@ and files may order their columns as they like.
 from collections.abc import Collection, Mapping, Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.functions.csv_fields import parsed, split_fields, without_null_token
@@ -17,6 +17,7 @@ from lotwash.operators.lookup import lookup
 from lotwash.operators.profile import STATISTICS
 from lotwash.operators.ranking import running_totals
 from lotwash.operators.tally import Tally
+from lotwash.sources.csv_lines import Delivery, holds_line_table, read_datasets, read_delivery
 from lotwash.sources.csv_types import INFERRED_TYPE, infer_types, schema_of
 from lotwash.workspace import checkpoint, measure
 
@@ -38,18 +39,29 @@ _NAMES_SHOWN = 20
 
 
 class CsvRecords:
-    """The records in a frame of ``lines``. The headers are read once, for all that is asked."""
+    """The records of a delivery. The headers are read once, for all that is asked."""
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
+    def __init__(self, delivery: Delivery):
+        self._lines = delivery.lines
         names = split_fields(F.col("first.line_text")).alias("names")
         self._headers = measure(
-            lines.where("line_no = 1 AND line_text != ''")
+            delivery.first_lines.where("line_text != ''")
             .groupBy("file_name")
             .agg(F.expr("min_by(struct(dataset, line_text), line_id) AS first"))
             .select("file_name", "first.dataset", names)
         )
 
+    @classmethod
+    def by_dataset(
+        cls, spark: SparkSession, data_dir: str, whole_records: bool = False
+    ) -> dict[str, "CsvRecords"]:
+        """The records of each dataset in ``data_dir``."""
+        if holds_line_table(spark, data_dir):
+            records = cls(read_delivery(spark, data_dir))
+            return {name: records.of_dataset(name) for name in records._datasets()}
+        deliveries = read_datasets(spark, data_dir, whole_records)
+        return {name: cls(delivery) for name, delivery in deliveries.items()}
+
     def parse(
         self, column_types: Mapping[str, str], header_names: Mapping[str, str] | None = None
     ) -> DataFrame:
@@ -104,11 +116,6 @@ class CsvRecords:
         """Only the records of one dataset."""
         return self._of_lines(self._lines.where(f"dataset = {literal(dataset)}"))
 
-    def first_fault(self) -> Row | None:
-        """``file_name``, ``line_no`` and ``outcome`` of the first line that no schema accepts."""
-        faults = self._split([]).where("outcome NOT IN ('accepted', 'header', 'empty')")
-        return faults.select("file_name", "line_no", "outcome").sort("file_name", "line_no").first()
-
     def unmatched_names(self, expected: Collection[str]) -> tuple[list[str], list[str]]:
         """The ``expected`` names that no header has, and the first few unexpected ones."""
         names = self._headers.frame.selectExpr("explode(names) AS name").distinct()
@@ -151,11 +158,6 @@ class CsvRecords:
             *(f"if(inferred_type = 'string', NULL, {name}) AS {name}" for name in STATISTICS),
         )
 
-    def datasets(self) -> list[str]:
-        """The names of the datasets that have a header."""
-        names = self._headers.frame.dropna().select("dataset").distinct()
-        return sorted(row.dataset for row in names.collect())
-
     def schema(self, dataset: str) -> dict[str, str]:
         """A dataset's inferred types by header name, in the order in which its files name them."""
         types = infer_types(self.of_dataset(dataset)._cells(), _COLUMN)
@@ -185,6 +187,11 @@ class CsvRecords:
             .agg(F.expr(f"concat('{{', array_join({members}, ','), '}}') AS record"))
         )
 
+    def _datasets(self) -> list[str]:
+        """The names of the datasets that have a header. Each is about to become a table."""
+        names = self._headers.frame.dropna().select("dataset").distinct()
+        return sorted(row.dataset for row in names.collect())
+
     def _first_places(self) -> DataFrame:
         return (
             self._headers.frame.selectExpr("*", "posexplode(names) AS (position, column_name)")

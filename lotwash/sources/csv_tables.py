@@ -1,35 +1,199 @@
-"""A folder of CSV files as typed tables with the files' own columns."""
+"""CSV files as other tools export them, read without a schema into one typed table.
 
-from collections.abc import Mapping
+The files are scanned three times, and no line is shuffled or stored. The first scan lays out their
+blocks. The second finds each file's header, its faults and the kinds of values in its columns, and
+brings back the few records that span blocks. The third is the table.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lotwash.functions.csv_fields import is_blank, split_loosely, without_null_token
+from lotwash.functions.names import literal, quoted
+from lotwash.operators.columns import local_frame
+from lotwash.operators.lookup import lookup
+from lotwash.sources.csv_blocks import Blocks, mend
+from lotwash.sources.csv_files import dataset_path, list_files, warn_of_unread
 from lotwash.sources.csv_lines import holds_line_table, read_delivery
-from lotwash.sources.csv_records import CsvRecords
-from lotwash.sources.csv_types import table_names
+from lotwash.sources.csv_types import kind_of, table_columns, table_names, type_for
+from lotwash.sources.files import Folder
+from lotwash.workspace import Measured, checkpoint, measure
+
+log = logging.getLogger(__name__)
+
+_FAULT = """
+    CASE WHEN n_fields IS NULL THEN 'bad_quoting'
+         WHEN n_names IS NULL THEN 'no_header'
+         WHEN n_fields > n_names THEN 'too_many_fields' END"""
 
 
 class MalformedCsv(ValueError):
     """A file cannot be read whole."""
 
 
-def read_records(spark: SparkSession, data_dir: str, dataset: str | None = None) -> CsvRecords:
-    """The records of all files, in the datasets that their paths name or all in one ``dataset``.
+@dataclass(frozen=True)
+class CsvTable:
+    """The ``records`` of some files, what is known of each file, and the folder's listing."""
+
+    records: DataFrame
+    files: Measured
+    listing: Mapping[str, str | None]
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        dataset: str | None = None,
+        skip_broken: bool = False,
+    ) -> "CsvTable":
+        """Look through the plain and compressed CSV files of one ``dataset``, or through all.
+
+        As in pandas, a quote opens only at a field's start, quoted line breaks are text, and blank
+        lines are skipped. Files that are not read are logged by name. A record with a stray quote
+        or with more fields than its header raises ``MalformedCsv``. With ``skip_broken``, and in a
+        ``csv_lines`` table, it is left out and counted instead.
+        """
+        if holds_line_table(spark, data_dir):
+            table, skip_broken = cls._of_lines(read_delivery(spark, data_dir).lines, dataset), True
+        else:
+            table = cls._of_files(spark, Folder(spark, data_dir), dataset)
+        if fault := table.files.metrics["first_fault"]:
+            if not skip_broken:
+                raise MalformedCsv(f"{fault}.")
+            log.warning("Skipped %d broken records, first %s.", table.files.metrics["n"], fault)
+        return table
+
+    @classmethod
+    def _of_lines(cls, lines: DataFrame, dataset: str | None) -> "CsvTable":
+        if dataset is not None:
+            lines = lines.where(f"dataset = {literal(dataset)}")
+        records = lines.selectExpr("*", "line_no = 1 AS is_header")
+        return cls(records, _describe_files(_survey(records)), {})
+
+    @classmethod
+    def _of_files(cls, spark: SparkSession, folder: Folder, dataset: str | None) -> "CsvTable":
+        listing = list_files(folder, dataset)
+        warn_of_unread(folder, listing)
+        blocks = Blocks(spark, folder, [dataset_path(folder, dataset)], whole_records=True)
+        survey, mended = _survey(blocks.without_endings(blocks.pieces())), None
+        if blocks.has_cut_records:
+            survey = checkpoint(survey)
+            mended = checkpoint(mend(survey.withColumnRenamed("kept", "line_text")))
+            survey = survey.where("ends_at IS NULL").union(_survey(blocks.without_endings(mended)))
+        return cls(blocks.records(mended), _describe_files(survey), listing)
+
+    def rows(self, text_columns: Collection[str] = ()) -> DataFrame:
+        """``file_name``, ``line_no`` and the typed ``record`` of every row.
 
-    Files are read as RFC 4180 has them, quoted line breaks included. A broken record raises
-    ``MalformedCsv``, since it may have swallowed its neighbours. In a ``csv_lines`` table it
-    cannot, and is skipped.
+        Columns are matched by name, and come in the order in which the files first name them. Each
+        is the first of bigint, double, boolean and string that all its values fit, unless it is
+        among ``text_columns``. A null token is null, as is a column that a record lacks.
+        """
+        columns = self._columns()
+        positions, values = [], []
+        for i, (column, name) in enumerate(zip(columns, table_names(c.heading for c in columns))):
+            key = f"({literal(column.heading)} AS heading, {column.use} AS use)"
+            positions.append(f"int(array_position(columns.key, {key})) - 1 AS position_{i}")
+            kind = "string" if column.heading in text_columns else type_for(column.kinds)
+            field = without_null_token(f"get(fields, position_{i})")
+            values.append(f"CAST({field} AS {kind}) AS {quoted(name)}")
+        layouts = self.files.frame.selectExpr("file_name", "size(columns) AS n_names", *positions)
+        text = F.col("line_text")
+        filled = self.records.where(~F.col("is_header") & ~is_blank(text))
+        # A generator, as Spark would push a filter down with a second copy of all the splitting.
+        sound = F.expr("explode(if(array_size(fields) <= n_names, array(fields), NULL))")
+        return (
+            lookup(filled, self.files.viewed(layouts), ["file_name"])
+            .withColumn("fields", split_loosely(text))
+            .withColumn("fields", sound)
+            .selectExpr("file_name", "line_no", f"struct({', '.join(values)}) AS record")
+        )
+
+    def report(self) -> DataFrame:
+        """Every file's ``outcome``, ``n_records``, ``n_broken`` records and ``first_fault``.
+
+        The outcome is 'read', 'empty', or why the file is not read.
+        """
+        listing = list(self.listing.items())
+        listed = local_frame(self.records.sparkSession, listing, "file_name string, reason string")
+        return listed.join(self.files.frame, "file_name", "full").selectExpr(
+            "file_name",
+            "coalesce(reason, if(n_records IS NULL, 'empty', 'read')) AS outcome",
+            "coalesce(n_records, 0) AS n_records",
+            "coalesce(n_broken, 0) AS n_broken",
+            "first_fault",
+        )
+
+    def _columns(self) -> list[Row]:
+        """Each column's ``heading``, which ``use`` of that heading it is, and its ``kinds``."""
+        columns = (
+            self.files.frame.selectExpr("file_name", "inline(columns)")
+            .groupBy("key.heading", "key.use")
+            .agg(F.expr("min((file_name, position)) AS place"), F.expr("bit_or(kinds) AS kinds"))
+        )
+        return table_columns(columns.orderBy("place"))
+
+
+def _survey(records: DataFrame) -> DataFrame:
+    """Sum up the cells by file, width of the record and position.
+
+    The fields of headers and the pieces of records are ``kept`` as they are.
     """
-    lines = read_delivery(spark, data_dir, whole_records=True)
-    records = CsvRecords(lines if dataset is None else lines.withColumn("dataset", F.lit(dataset)))
-    if not holds_line_table(spark, data_dir) and (fault := records.first_fault()):
-        raise MalformedCsv(f"{fault.file_name}, line {fault.line_no}: {fault.outcome}.")
-    return records
-
-
-def typed_table(records: CsvRecords, dataset: str, schema: Mapping[str, str]) -> DataFrame:
-    """``line_id`` and the ``record`` of a dataset's rows, given the types by header name."""
-    names = table_names(schema)
-    types, headings = dict(zip(names, schema.values())), dict(zip(names, schema))
-    return records.of_dataset(dataset).accepted(types, headings)
+    if "ends_at" not in records.columns:
+        records = records.selectExpr("*", "bigint(NULL) AS ends_at")
+    text, is_piece = F.col("line_text"), F.isnotnull("ends_at")
+    return (
+        records.where(is_piece | ~is_blank(text))
+        .withColumn("fields", F.when(is_piece, F.array(text)).otherwise(split_loosely(text)))
+        .selectExpr("* EXCEPT (line_text)", "array_size(fields) AS n_fields")
+        .selectExpr("* EXCEPT (fields)", "posexplode_outer(fields) AS (position, field)")
+        .groupBy(
+            "file_name",
+            "is_header",
+            "n_fields",
+            "position",
+            "ends_at",
+            F.expr("if(ends_at IS NULL, NULL, line_no) AS piece"),
+            F.expr("if(is_header OR ends_at IS NOT NULL, field, NULL) AS kept"),
+        )
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr("count(*) AS n_cells"),
+            F.expr(f"bit_or({kind_of('field')}) AS kinds"),
+        )
+    )
+
+
+def _describe_files(survey: DataFrame) -> Measured:
+    """Hold each file's records against its header, to give its ``columns``, counts and fault."""
+    n_names = "max(if(is_header, n_fields, NULL)) OVER (PARTITION BY file_name)"
+    judged = (
+        survey.repartition("file_name")
+        .selectExpr("*", f"{n_names} AS n_names", "if(position > 0, 0, n_cells) AS n")
+        .selectExpr("*", f"{_FAULT} AS fault", "NOT is_header AND fault IS NULL AS is_row")
+    )
+    columns = judged.groupBy("file_name", "position").agg(
+        F.expr("max(kept) AS heading"),
+        F.expr("bit_or(if(is_row, kinds, 0)) AS kinds"),
+        F.expr("sum(if(is_row, n, 0)) AS n_records"),
+        F.expr("sum(if(fault IS NULL, 0, n)) AS n_broken"),
+        F.expr("min(if(fault IS NULL, NULL, (line_no, fault AS reason))) AS fault"),
+    )
+    use = "row_number() OVER (PARTITION BY file_name, heading ORDER BY position) AS use"
+    column = "if(heading IS NULL, NULL, (position, (heading, use) AS key, kinds))"
+    files = (
+        columns.selectExpr("*", use)
+        .groupBy("file_name")
+        .agg(
+            F.expr(f"sort_array(collect_list({column})) AS columns"),
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("sum(n_broken) AS n_broken"),
+            F.expr("'line ' || min(fault).line_no || ': ' || min(fault).reason AS first_fault"),
+        )
+    )
+    return measure(files, first_fault="min(file_name || ', ' || first_fault)", n="sum(n_broken)")

@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotwash.functions.csv_fields import parsed
+from lotwash.functions.csv_fields import DECIMAL, INFINITY, INTEGER, parsed, without_null_token
 from lotwash.functions.names import all_quoted
 
 # No query plan can hold many more. A dataset this wide is most likely one whose files lack headers.
@@ -18,6 +18,26 @@ INFERRED_TYPE = """
          WHEN sum(n_texts) = sum(n_numbers) THEN 'double'
          ELSE 'string' END"""
 
+# The kinds of values, as bits.
+_WHOLE, _REAL, _TRUTH, _TEXT = 1, 2, 4, 8
+
+
+def kind_of(field: str) -> str:
+    """SQL for the kind of the text ``field`` as a bit, or 0 for a null token."""
+    return rf"""
+        CASE WHEN {without_null_token(field)} IS NULL THEN 0
+             WHEN NOT contains({field}, '.') AND {field} RLIKE r'{INTEGER}'
+                 THEN if(try_cast({field} AS bigint) IS NULL, {_REAL}, {_WHOLE})
+             WHEN {field} RLIKE r'\A(?:{DECIMAL}|{INFINITY})' THEN {_REAL}
+             WHEN octet_length({field}) <= 5 AND lower({field}) IN ('true', 'false') THEN {_TRUTH}
+             ELSE {_TEXT} END"""
+
+
+def type_for(kinds: int) -> str:
+    """The type of a column whose values have these kinds. One without values is double."""
+    mixed = "string" if kinds & (_TRUTH | _TEXT) else "double"
+    return {_WHOLE: "bigint", _TRUTH: "boolean"}.get(kinds, mixed)
+
 
 def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group of cells, the ``inferred_type`` that every non-null ``text`` fits.
@@ -35,10 +55,16 @@ def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def schema_of(columns: DataFrame, order: str) -> dict[str, str]:
     """The ``inferred_type`` by ``column_name`` of one table's ``columns``, sorted by ``order``."""
-    rows = columns.orderBy(order, "column_name").take(MAX_TABLE_COLUMNS + 1)
+    rows = table_columns(columns.orderBy(order, "column_name"))
+    return {row.column_name: row.inferred_type for row in rows}
+
+
+def table_columns(columns: DataFrame) -> list[Row]:
+    """The rows of a frame that has one for each column of a table."""
+    rows = columns.take(MAX_TABLE_COLUMNS + 1)
     if len(rows) > MAX_TABLE_COLUMNS:
         raise ValueError(f"Over {MAX_TABLE_COLUMNS} different header names; has every file one?")
-    return {row.column_name: row.inferred_type for row in rows}
+    return rows
 
 
 def table_names(headings: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

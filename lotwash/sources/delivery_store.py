@@ -51,11 +51,11 @@ class DeliveryStore:
             self._require_naming(naming)
             # Each file left a header or quarantined lines, and the last load has the highest id.
             loaded = self._stored().where(f"status != 'accepted' OR load = {earlier[-1].number}")
-        lines = read_delivery(self._spark, data_dir, loaded, whole_records)
-        lines = lines.where("line_no = 1 OR line_text != ''")
-        if earlier and lines.isEmpty():
+        delivery = read_delivery(self._spark, data_dir, loaded, whole_records)
+        delivery = delivery.where("line_no = 1 OR line_text != ''")
+        if earlier and delivery.lines.isEmpty():
             return
-        records = CsvRecords(lines)
+        records = CsvRecords(delivery)
         rows = records.parse(self._column_types, header_names)
         absent, unknown = records.unmatched_names([renamed.get(n, n) for n in self._column_types])
         if unknown or set(absent) & set(renamed.values()):

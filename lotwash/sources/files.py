@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 _COPY_BUFFER_BYTES = 1024 * 1024
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
+# Spark reads a folder such as ``_day=1`` in spite of its underscore.
+_PARTITION_NAME = r"(^|/)_[^/]*=[^/]*$"
+
 
 def glob_escaped(path: str) -> str:
     """``path`` with its pattern characters made ordinary."""
@@ -41,9 +45,17 @@ class Folder:
         named = f"{self.relative_name()} AS file_name"
         return self._binary_files(pattern).selectExpr(named, "content")
 
-    def relative_name(self) -> str:
+    def hidden(self) -> list[str]:
+        """The files and folders at any depth that Spark's readers, and so ``find``, pass over."""
+        names, level = [], ""
+        while self._statuses(f"{level}*"):
+            names += self.glob(level + "{[_.]*,*._COPYING_}")
+            level += "*/"
+        return sorted(name for name in names if not re.search(_PARTITION_NAME, name))
+
+    def relative_name(self, file_path: str = "_metadata.file_path") -> str:
         """SQL for the name of the file in this folder that a row is read from."""
-        address = "regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', '')"
+        address = f"regexp_replace({file_path}, '^[^:]+:(//[^/]*)?', '')"
         return f"substring(url_decode(replace({address}, '+', '%2B')), {len(self._prefix) + 1})"
 
     def exists(self) -> bool:
@@ -56,11 +68,10 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match ``pattern``, which may reach into subfolders."""
-        everything = self._path_class(f"{glob_escaped(self.path)}/{pattern}")
         depth = pattern.count("/") + 1
         return sorted(
             "/".join(status.getPath().toString().split("/")[-depth:])
-            for status in self._system.globStatus(everything) or []
+            for status in self._statuses(pattern)
         )
 
     def write_text(self, name: str, text: str) -> None:
@@ -114,6 +125,10 @@ class Folder:
         absolute = self._system.makeQualified(self._path_class(self.path)).toUri().getPath()
         return absolute.rstrip("/") + "/"
 
+    def _statuses(self, pattern: str) -> Sequence:
+        everything = self._path_class(f"{glob_escaped(self.path)}/{pattern}")
+        return self._system.globStatus(everything) or []
+
     def _binary_files(self, pattern: str) -> DataFrame:
         return self._spark.read.load(
             glob_escaped(self.path), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True

@@ -71,21 +71,23 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     settings({"spark.sql.files.maxPartitionBytes": "4000"})
     files = samples.csv_files() | {"test/a +b [1]%.csv": [f"line {i}" for i in range(1500)]}
     data_dir = deliver(tmp_path / "new delivery", files, ending)
-    assert_same_rows(read_delivery(spark, data_dir), samples.csv_lines(files))
+    assert_same_rows(read_delivery(spark, data_dir).lines, samples.csv_lines(files))
 
 
-def test_reading_stores_no_line_and_notices_when_blocks_move(spark, tmp_path, settings):
+def test_reading_stores_no_line_keeps_its_blocks_and_notices_changes(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "100000"})
     noise = [random.Random(i).randbytes(100).hex() for i in range(5000)]
     data_dir = deliver(tmp_path, {"train.csv": ["noise", *noise]})
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("*"))
-    lines = read_delivery(spark, data_dir)
+    lines = read_delivery(spark, data_dir).lines
     assert [row.line_text for row in lines.orderBy("line_no").collect()][1:] == noise
     stored = [path.stat().st_size for path in set(shared.rglob("*")) - before if path.is_file()]
     assert sum(stored) < 20_000
     settings({"spark.sql.files.maxPartitionBytes": "70000"})
-    with pytest.raises(PySparkException, match="split otherwise"):
+    assert [row.line_text for row in lines.orderBy("line_no").collect()][1:] == noise
+    deliver(tmp_path, {"train.csv": ["noise", *(f"{line[:99]}\n{line[100:]}" for line in noise)]})
+    with pytest.raises(PySparkException, match="has changed"):
         lines.select("line_no").collect()
 
 
@@ -140,6 +142,21 @@ def test_an_import_keeps_quoted_breaks_and_quarantines_stray_quotes(spark, awkwa
     assert_same_rows(notes, [(1, "a\r\n77\r\nb"), (3, "fine")])
 
 
+def test_all_loading_jobs_accept_the_same_lines_of_a_dirty_file(spark, awkward_dir, tmp_path):
+    lines = ["listing_id,seller_note", '1,"cut off', "2,fine", "3,", '4,17"', "5,good"]
+    data_dir = deliver(tmp_path, {"train.csv": lines, "test.csv": ["listing_id", "6"]})
+    accepted = [(5, 2), (6, 3), (8, 5)]
+    ingested = deliveries.ingest_listing_files(spark, data_dir).where("dataset = 'train'")
+    assert_same_rows(ingested.select("line_id", "listing_id"), accepted)
+    cleaned = deliveries.explore_and_clean_files(spark, data_dir, awkward_dir)
+    assert_same_rows(cleaned.select("line_id", "listing_id"), accepted)
+    cells = deliveries.load_inferred_tables(spark, data_dir).where("column_name = 'listing_id'")
+    assert_same_rows(cells.select("line_id", "bigint_value"), [(2, 6), *accepted])
+    for whole_records, n_rows in [(False, 3), (True, 2)]:
+        profile = deliveries.load_and_profile(spark, data_dir, whole_records=whole_records)
+        assert profile.where("dataset = 'train'").first().n_rows == n_rows
+
+
 def test_an_import_accounts_for_every_line_and_column(spark, awkward_dir, tmp_path, caplog):
     lines = ["listing_id,model,tax", "1,Lumina,10", "1,Comet,20", "2,N2,5", "2,N2,5", "x,,", ",,7"]
     data_dir, out = deliver(tmp_path / "in", {"train.csv": lines}), str(tmp_path / "out")
