@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwash.functions.names import all_quoted, name_list, quoted
 from lotwash.session import SHUFFLE_PARTITIONS
-from lotwash.workspace import Measured, measure
+from lotwash.workspace import Measured, checkpoint, measure
 
 # A key whose rows, or pairs of row and entry, are more than this is kept from meeting in one task.
 HOT_KEY_ROWS = 100_000
@@ -19,6 +19,11 @@ MAX_HOT_KEYS = 10_000
 # A stream's busy keys are not known ahead, so each of its keys is split this many ways.
 STREAM_SALTS = 32
 
+# The Bloom filter of ``sparse_lookup`` has at most this many 64-bit cells, so it can be broadcast.
+# With more keys per cell than the second number it would let most rows through, and is not used.
+FILTER_CELLS = 1 << 21
+_MAX_KEYS_PER_CELL = 32
+
 # The most values whose results ``with_memo`` works out ahead.
 MEMO_ENTRIES = 20_000
 
@@ -73,6 +78,31 @@ def lookup(
     return hot.unionByName(join(rows.where(f"NOT ({is_hot})"), table))
 
 
+def sparse_lookup(
+    rows: DataFrame, table: Measured | DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` for wide rows of which most have no entry. The keys' types must agree.
+
+    If ``table`` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and the
+    rows that it rules out are not shuffled.
+    """
+    if isinstance(table, DataFrame):
+        table = measure(table)
+    if table.fits_broadcast or table.n_rows > FILTER_CELLS * _MAX_KEYS_PER_CELL:
+        return lookup(rows, table, on, how)
+    key_hash = f"xxhash64({name_list(on)}) AS _hash"
+    cell = f"pmod(shiftright(_hash, 18), {min(FILTER_CELLS, table.n_rows // 4 + 1)}) AS _cell"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    keys = table.frame.selectExpr(key_hash, cell)
+    cells = checkpoint(keys.groupBy("_cell").agg(F.expr(f"bit_or({bits}) AS _bits")))
+    screened = rows.selectExpr("*", key_hash, cell).join(F.broadcast(cells), "_cell", "left")
+    passes, columns = F.expr(f"(~_bits & ({bits})) <=> 0"), all_quoted(rows.columns)
+    found = lookup(screened.where(passes).select(*columns), table, on, how)
+    if how in ("inner", "semi"):
+        return found
+    return found.unionByName(screened.where(~passes).select(*columns), allowMissingColumns=True)
+
+
 def with_memo(frame: DataFrame, column: str, outputs: Mapping[str, Column]) -> DataFrame:
     """Add costly ``outputs`` that depend only on the text ``column``.
 

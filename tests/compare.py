@@ -1,11 +1,14 @@
 """Comparing results regardless of row order, with a small tolerance for floating-point numbers."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -48,6 +51,23 @@ def assert_scalable_plan(frame: DataFrame) -> None:
         assert operator not in plan
 
 
+@contextmanager
+def shuffle_meter(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Counts the ``n_rows`` and ``n_bytes`` that the jobs of a ``with`` block shuffle."""
+    context, group, total = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    total.n_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    total.n_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, (float, int)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lotwash.operators import lookup as lookups
 from lotwash.operators.columns import local_frame
-from lotwash.operators.lookup import lookup, with_memo
+from lotwash.operators.lookup import lookup, sparse_lookup, with_memo
 from lotwash.operators.ranking import number_rows, running_totals
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, shuffle_meter
 
 ROWS = [("hot" if i % 3 == 0 else None if i % 5 == 0 else f"k{i % 50}", i) for i in range(300)]
 TABLE = {"hot": -1, None: -2, **{f"k{i}": i for i in range(0, 60, 2)}}
@@ -55,6 +55,16 @@ def test_a_key_that_is_busy_on_both_sides_is_spread_over_tasks(spark, as_if_larg
     assert len({task for key, task in placed if key == 0}) > 2
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_rows_without_an_entry_stay_out_of_the_shuffle(spark, as_if_large, how):
+    rows = spark.range(20_000).selectExpr("nullif(id, 3) AS key", "md5(string(id)) AS text")
+    table = spark.range(0, 20_000, 100).selectExpr("id AS key", "-id AS entry")
+    with shuffle_meter(spark) as shuffled:
+        joined = sparse_lookup(rows, table, ["key"], how).collect()
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert 0 < shuffled.n_rows < 2000
+
+
 def test_a_small_table_is_broadcast_whatever_the_planner_guesses(sides, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "SortMergeJoin" not in plan_of(lookup(*sides, ["key"]))
