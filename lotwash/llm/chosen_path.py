@@ -115,7 +115,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.stage(_distinct_texts(texts, shingle_words))
         candidates = _small_buckets(distinct, exact, recall, scratch)
-        near = neighbourhoods(candidates, exact)
+        near = neighbourhoods(candidates, minhash.sketch_screen(exact))
         counts = distinct.select("member", "doc_id", "copies")
         wanted = counts.join(near, "member").withColumn("text_hash", F.col("member"))
         sets = map_texts(
@@ -195,7 +195,7 @@ def _split(
         # cost of brute force in proportion to the number of similar pairs.
         drawn = "sketch, xxhash64(member, bucket)"
         sizes = grouped.agg(size, F.expr(f"min_by({drawn}) AS a"), F.expr(f"max_by({drawn}) AS b"))
-        splits &= ~minhash.sketches_are_close("a", "b", threshold)
+        splits &= ~minhash.sketch_screen(threshold).passes("a", "b")
     shared = measure(
         sizes.where("size > 1").select("bucket", splits.alias("splits")), n_large="count_if(splits)"
     )

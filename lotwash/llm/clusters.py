@@ -2,7 +2,8 @@
 
 Members of a bucket whose sketches are close are joined into *neighbourhoods*. Within each of these
 the Jaccard similarities are computed exactly. Both steps put out spanning trees and counts, so a
-group of n near copies makes about n rows, not n².
+group of n near copies makes about n rows, not n². Large neighbourhoods are first shrunk by
+``crowds``.
 """
 
 from collections.abc import Iterator
@@ -12,55 +13,58 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import buckets
 from lotwash.llm.arrays import Ragged, run_offsets
 from lotwash.llm.buckets import Side, crowded_buckets, deal_tiles, map_tiles, meeting_pairs
-from lotwash.llm.expressions import let
-from lotwash.llm.minhash import SKETCH_LONGS, max_sketch_distance, sketches_are_close
+from lotwash.llm.crowds import Crowds
+from lotwash.llm.minhash import Screen
+from lotwash.llm.overlaps import InvertedIndex
 from lotwash.llm.tasks import Columns
 from lotwash.operators.components import connected_components, smallest_reachable
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, checkpoint, measure
 
-# A set of this many elements weighs as much as a row, when blocks are filled.
+# A set of this many elements weighs as much as a row when blocks are filled, and none counts as
+# smaller than the second number.
 _ELEMENTS_PER_ROW = 512
+_LEAST_ELEMENTS = 16
 
-# The hub of a crowd is what most of this many of its members agree on.
-_HUB_VOTERS = 9
+# A bucket with more blocks of sketches to compare becomes one neighbourhood without that.
+SCREENED_BLOCKS = 2
 
 # A neighbourhood of more blocks is compared bucket by bucket, if that makes fewer comparisons.
 SPRAWLING_BLOCKS = 16
 
-# The size of the 0/1 matrices that are multiplied to count shared elements.
-_MATRIX_CELLS = 1 << 21
 
-
-def neighbourhoods(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+def neighbourhoods(candidates: DataFrame, screen: Screen) -> DataFrame:
     """``member`` and its neighbourhood as ``bucket``, from ``bucket``, ``member`` and ``sketch``.
 
-    Members that are close to no other are left out.
+    Members that are close to no other are left out, unless their bucket is too large to screen.
     """
     rows = candidates.withColumn("settled", F.lit(False))
-    crowds = crowded_buckets(rows, estimate=True)
+    crowded = crowded_buckets(rows, estimate=True)
     attached = None
-    if crowds.n_rows:
+    if crowded.n_rows:
         # All that are close to one member of a crowd end up together, whatever else they are near.
         hubs = (
-            lookup(candidates, crowds, ["bucket"], "semi")
+            lookup(candidates, crowded, ["bucket"], "semi")
             .groupBy("bucket")
             .agg(F.expr("min_by((member, sketch), xxhash64(member, bucket)) AS hub"))
         )
-        is_close = sketches_are_close("sketch", "hub.sketch", threshold)
+        is_close = screen.passes("sketch", "hub.sketch")
         rows = lookup(candidates, hubs, ["bucket"]).withColumn("settled", is_close.eqNullSafe(True))
-        attached = rows.where("settled AND member != hub.member").select("member", "hub.member")
-        rows = rows.drop("hub")
-        crowds = crowded_buckets(rows, estimate=True)
-    screen = partial(_close_sketches, max_sketch_distance(threshold))
-    links = map_tiles(deal_tiles(rows, crowds), screen, "member long, leader long")
-    links = links if attached is None else links.union(attached)
+        crowded = crowded_buckets(rows, estimate=True)
+        rows = lookup(rows, crowded, ["bucket"]).withColumn(
+            "unscreened", F.expr(f"(open_blocks > {SCREENED_BLOCKS} AND hub IS NOT NULL) IS TRUE")
+        )
+        attached = rows.where("(settled OR unscreened) AND member != hub.member")
+        rows = rows.where("NOT unscreened").select(*candidates.columns, "settled")
+    tiles = deal_tiles(rows, crowded)
+    links = map_tiles(tiles, partial(_close_sketches, screen), "member long, leader long")
+    links = links if attached is None else links.union(attached.select("member", "hub.member"))
     return connected_components(links).toDF("member", "bucket")
 
 
@@ -72,56 +76,42 @@ def exact_clusters(sets: DataFrame, candidates: DataFrame, threshold: Fraction)
     ``candidates`` is what the neighbourhoods were made from. ``n_links`` sums the copies of the
     similar members.
     """
-    weight = f"least(1 + size(elements) / {_ELEMENTS_PER_ROW}, {max(1, buckets.BLOCK_ROWS // 2)})"
-    rows = sets.selectExpr(
-        "*", "size(elements) AS size", "false AS settled", "CAST(NULL AS array<long>) AS met_in"
-    )
-    crowds = crowded_buckets(rows, weight)
-    inferred = None
-    if crowds.n_rows:
-        rows = _relative_to_hubs(rows, crowds, threshold)
-        inferred = _links_among_settled(rows)
-        crowds = crowded_buckets(rows, weight)
-    if crowds.n_rows and crowds.metrics["most_blocks"] > SPRAWLING_BLOCKS:
-        sprawling = crowds.viewed(crowds.frame.where(f"open_blocks > {SPRAWLING_BLOCKS}"))
-        rows = _split_into_buckets(rows, sprawling, candidates)
-        crowds = crowded_buckets(rows, weight)
-    compare = partial(_exact_links, threshold)
-    links = map_tiles(deal_tiles(rows, crowds), compare, "member long, leader long, n_links long")
-    links = checkpoint(links if inferred is None else links.unionByName(inferred))
+    rows = sets.selectExpr("*", "size(elements) AS size", "0 AS n_own", "false AS settled")
+    crowded = crowded_buckets(rows, _weight(least_elements=_ELEMENTS_PER_ROW))
+    if crowded.n_rows:
+        crowds = Crowds.of(lookup(rows, crowded, ["bucket"], "semi"), threshold)
+        stand_ins = crowds.stand_ins().select(rows.columns)
+        rows = lookup(rows, crowded, ["bucket"], "anti").unionByName(stand_ins)
+        crowded = crowded_buckets(stand_ins, _weight())
+        links = _compared(rows, crowded, candidates, threshold)
+        links = checkpoint(links.unionByName(_links_among_settled(stand_ins)))
+        links = links.union(checkpoint(crowds.further_links(_link_counts(links))))
+    else:
+        links = checkpoint(_compared(rows, crowded, candidates, threshold))
     clusters = connected_components(links.select("member", "leader")).toDF("member", "cluster")
-    counts = links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
-    return clusters.join(counts, "member", "left")
+    return clusters.join(_link_counts(links), "member", "left")
 
 
-def _relative_to_hubs(rows: DataFrame, crowds: Measured, threshold: Fraction) -> DataFrame:
-    """Reduce the sets of each crowd to where they differ from its hub.
+def _weight(least_elements: int = _LEAST_ELEMENTS) -> str:
+    rows = f"greatest(size(elements), {least_elements}) / {_ELEMENTS_PER_ROW}"
+    return f"least({rows}, {max(1, buckets.BLOCK_ROWS // 2)})"
 
-    Two such differences differ exactly as the whole sets do, and those of near copies are small.
-    Jaccard distance is a metric, so all sets within half the allowed distance of the hub are linked
-    to each other: they are settled.
-    """
 
-    def majority(pooled: Column) -> Column:
-        half = F.expr("int(n_voters DIV 2)")
-        return F.array_distinct(F.filter(pooled, lambda one, i: one == F.get(pooled, i + half)))
-
-    hubs = (
-        lookup(rows, crowds, ["bucket"], "semi")
-        .groupBy("bucket", F.expr(f"pmod(xxhash64(member), {_HUB_VOTERS})"))
-        .agg(F.expr("max_by(elements, member) AS vote"))
-        .groupBy("bucket")
-        .agg(F.expr("flatten(collect_list(vote)) AS votes"), F.expr("count(*) AS n_voters"))
-        .select("bucket", let(F.sort_array("votes"), majority).alias("hub"))
-    )
-    difference = "concat(array_except(elements, hub), array_except(hub, elements))"
-    both, apart = F.expr("bigint(size) + array_size(hub)"), F.expr("bigint(size(elements))")
-    return checkpoint(
-        lookup(rows, hubs, ["bucket"])
-        .withColumn("elements", F.expr(f"if(hub IS NULL, elements, {difference})"))
-        .withColumn("settled", _similar(both, apart, (1 + threshold) / 2).eqNullSafe(True))
-        .drop("hub")
-    )
+def _link_counts(links: DataFrame) -> DataFrame:
+    return links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
+
+
+def _compared(
+    rows: DataFrame, crowded: Measured, candidates: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The links within each bucket, but for those between two settled sets."""
+    rows = rows.selectExpr("*", "CAST(NULL AS array<long>) AS met_in")
+    if crowded.n_rows and crowded.metrics["most_blocks"] > SPRAWLING_BLOCKS:
+        sprawling = crowded.viewed(crowded.frame.where(f"open_blocks > {SPRAWLING_BLOCKS}"))
+        rows = _split_into_buckets(rows, sprawling, candidates)
+        crowded = crowded_buckets(rows, _weight())
+    schema = "member long, leader long, n_links long"
+    return map_tiles(deal_tiles(rows, crowded), partial(_exact_links, threshold), schema)
 
 
 def _split_into_buckets(rows: DataFrame, sprawling: Measured, candidates: DataFrame) -> DataFrame:
@@ -158,20 +148,15 @@ def _links_among_settled(rows: DataFrame) -> DataFrame:
     return links.selectExpr("member", "leader", "n - copies AS n_links").where("n_links > 0")
 
 
-def _similar(both, apart, threshold: Fraction):
-    """The Jaccard test, from two sets' summed sizes and that of their symmetric difference."""
-    return (both - apart) * threshold.denominator >= (both + apart) * threshold.numerator
-
-
-def _close_sketches(max_distance: int, tiles: pa.RecordBatch) -> Iterator[Columns]:
+def _close_sketches(screen: Screen, tiles: pa.RecordBatch) -> Iterator[Columns]:
     members, node = np.unique(tiles["member"].to_numpy(), return_inverse=True)
-    bits = tiles["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_LONGS)
+    bits = tiles["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, screen.n_longs)
     bounds = run_offsets(tiles["tile"].to_numpy())
     leader = np.arange(len(members))
     for a, b in meeting_pairs(tiles["side"].to_numpy(), np.repeat(bounds[1:], np.diff(bounds))):
         apart = leader[node[a]] != leader[node[b]]
         a, b = a[apart], b[apart]
-        close = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= max_distance
+        close = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= screen.max_distance
         a, b = leader[node[a[close]]], leader[node[b[close]]]
         leader = smallest_reachable(a, b, len(members))[leader]
     follows = members != members[leader]
@@ -179,40 +164,41 @@ def _close_sketches(max_distance: int, tiles: pa.RecordBatch) -> Iterator[Column
 
 
 def _exact_links(threshold: Fraction, tiles: pa.RecordBatch) -> Iterator[Columns]:
-    members, sides, copies = (tiles[name].to_numpy() for name in ("member", "side", "copies"))
-    sizes = tiles["size"].to_numpy().astype(np.int64)
-    is_open = ~tiles["settled"].to_numpy(zero_copy_only=False)
-    sets, met_in = (Ragged.from_arrow(tiles[name]) for name in ("elements", "met_in"))
-    leaders, n_links = members.copy(), np.zeros(len(members), np.int64)
+    members, copies = tiles["member"].to_numpy(), tiles["copies"].to_numpy().astype(float)
+    leaders, n_links = members.copy(), np.zeros(len(members))
     for start, end in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
-        tile = slice(start, end)
-        left, right = (np.flatnonzero(sides[tile] != side) for side in (Side.RIGHT, Side.LEFT))
-        if not len(left) or not len(right):
-            continue
-        one, other = start + left[:, None], start + right
-        apart = sets.sizes[one] + sets.sizes[other] - 2 * _overlaps(sets.take(tile), left, right)
-        linked = _similar(sizes[one] + sizes[other], apart, threshold)
-        linked &= (one != other) & (is_open[one] | is_open[other])
-        if met_in.sizes[tile].any():
-            linked &= _overlaps(met_in.take(tile), left, right) == 0
-        n_links[start + left] = linked @ copies[other]
-        n_links[other] = copies[start + left] @ linked
-        a, b = np.nonzero(linked)
-        leaders[tile] = members[tile][smallest_reachable(left[a], right[b], end - start)]
-    found = n_links > 0
+        leader = np.arange(end - start)
+        for left, right, linked in _link_matrices(tiles[start:end], threshold):
+            weights = linked.astype(float)
+            n_links[start + left] += weights @ copies[start + right]
+            n_links[start + right] += copies[start + left] @ weights
+            a, b = np.nonzero(linked & (leader[left, None] != leader[right]))
+            leader = smallest_reachable(leader[left[a]], leader[right[b]], end - start)[leader]
+        leaders[start:end] = members[start + leader]
+    found, n_links = n_links > 0, n_links.astype(np.int64)
     yield {"member": members[found], "leader": leaders[found], "n_links": n_links[found]}
 
 
-def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many elements each set of ``left`` shares with each of ``right``."""
-    order = np.argsort(sets.values)
-    holders = Ragged(sets.owners[order], run_offsets(sets.values[order]))
-    holders = holders.take(holders.sizes > 1)
-    shared = np.zeros((len(left), len(right)), np.int64)
-    step = max(1, _MATRIX_CELLS // len(sets))
-    for first in range(0, len(holders), step):
-        part = holders.take(slice(first, first + step))
-        holds = np.zeros((len(sets), len(part)), np.float32)
-        holds[part.values, part.owners] = 1
-        shared += (holds[left] @ holds[right].T).astype(np.int64)
-    return shared
+def _link_matrices(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some rows of a tile, others, and which of them are linked. Every pair comes up once."""
+    sides, sizes, n_own = (tile[name].to_numpy().astype(int) for name in ("side", "size", "n_own"))
+    left, right = (np.flatnonzero(sides != side) for side in (Side.RIGHT, Side.LEFT))
+    if not len(left) or not len(right):
+        return
+    is_open = ~tile["settled"].to_numpy(zero_copy_only=False)
+    sets, met_in = (Ragged.from_arrow(tile[name]) for name in ("elements", "met_in"))
+    index = InvertedIndex(sets.take(right))
+    meetings = InvertedIndex(met_in.take(right)) if len(met_in.values) else None
+    # The Jaccard test, solved for the overlap: each of the two sets adds its part to what it needs.
+    total = threshold.denominator + threshold.numerator
+    needs = (sets.sizes + n_own) * total - sizes * (threshold.denominator - threshold.numerator)
+    for first in range(0, len(left), index.queries_at_once):
+        some = left[first : first + index.queries_at_once]
+        others = right[: some[-1]] if sides[0] == Side.BOTH else right
+        surplus = index.overlaps(sets.take(some), len(others)) * (2 * total) - needs[others]
+        linked = (surplus >= needs[some, None]) & (is_open[some, None] | is_open[others])
+        if sides[0] == Side.BOTH:
+            linked[:, first:] &= others[first:] < some[:, None]
+        if meetings:
+            linked &= meetings.overlaps(met_in.take(some), len(others)) == 0
+        yield some, others, linked

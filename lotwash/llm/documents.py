@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwash.llm.expressions import let
 from lotwash.operators.columns import require_columns
-from lotwash.operators.lookup import lookup
+from lotwash.operators.lookup import lookup, sparse_lookup
 from lotwash.workspace import Scratch
 
 ADDRESS = ["doc_id", "text_hash"]
@@ -69,7 +69,7 @@ def one_per_key(marked: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 def fetch_lines(texts: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``text`` of each line that ``wanted`` lists by its address, under a unique ``key``."""
     requests = F.collect_list(F.struct(*key, "line_no")).alias("requests")
-    found = lookup(texts, wanted.groupBy(*ADDRESS).agg(requests), ADDRESS, "inner")
+    found = sparse_lookup(texts, wanted.groupBy(*ADDRESS).agg(requests), ADDRESS, "inner")
 
     def answered(lines: Column) -> Column:
         return F.transform("requests", lambda one: one.withField("text", lines[one.line_no]))

@@ -1,12 +1,13 @@
-"""MinHash signatures of shingle sets, and short sketches that rule out dissimilar pairs."""
+"""MinHash signatures of shingle sets, their bands, and sketches that rule out dissimilar pairs."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwash.llm.arrays import Ragged, mix
+from lotwash.llm.arrays import Ragged, RollingHash, mix
 
 # A sketch keeps two bits of each of this many MinHash values (Li and König, "b-Bit minwise
 # hashing", WWW 2010).
@@ -17,6 +18,49 @@ SKETCH_LONGS = 2 * SKETCH_HASHES // 64
 SKETCH_MISS_RATE = 1e-4
 
 
+@dataclass(frozen=True)
+class Banding:
+    """The shape of a signature: ``n_bands`` bands of ``band_length`` MinHash values."""
+
+    n_bands: int
+    band_length: int
+
+    @classmethod
+    def tuned(cls, threshold: float, recall: float, n_hashes: int = 64) -> "Banding":
+        """The longest bands in which a pair at ``threshold`` collides with ``recall``."""
+        shapes = [
+            cls(repeats_for_recall(threshold**length, recall), length)
+            for length in range(1, min(n_hashes, 64) + 1)
+        ]
+        fitting = [shape for shape in shapes if shape.n_hashes <= n_hashes]
+        return fitting[-1] if fitting else shapes[0]
+
+    @property
+    def n_hashes(self) -> int:
+        """How many MinHash values the bands take."""
+        return self.n_bands * self.band_length
+
+    def keys(self, minima: np.ndarray) -> Ragged:
+        """One hash per band, for each row of MinHash values."""
+        used = minima[:, : self.n_hashes].ravel()
+        starts = np.arange(0, len(used), self.band_length)
+        keys = RollingHash(used).of(starts, starts + self.band_length)
+        return Ragged.from_matrix(keys.reshape(-1, self.n_bands))
+
+
+@dataclass(frozen=True)
+class Screen:
+    """Sets can be similar only if their sketches differ in at most ``max_distance`` bits."""
+
+    n_longs: int
+    max_distance: int
+
+    def passes(self, a: str, b: str) -> Column:
+        """Whether the sets behind two sketch expressions may be similar."""
+        distance = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(self.n_longs))
+        return F.expr(distance) <= self.max_distance
+
+
 def signatures(sets: Ragged, n_hashes: int) -> np.ndarray:
     """One row of MinHash values for each of ``sets``, none of which may be empty."""
     elements = (sets.values >> 32).astype(np.uint32) | 1
@@ -36,18 +80,12 @@ def sketches(minima: np.ndarray) -> Ragged:
     return Ragged.from_matrix(bits.view(np.uint64))
 
 
-def max_sketch_distance(threshold: float) -> int:
-    """The most bits in which the sketches of sets this similar differ, bar the miss rate."""
+def sketch_screen(threshold: float) -> Screen:
+    """The test that the ``sketches`` of sets this similar pass, bar the miss rate."""
     unequal = 1 - float(threshold)
     per_hash = [1 - 3 * unequal / 4, unequal / 2, unequal / 4]
     chances = np.polynomial.polynomial.polypow(per_hash, SKETCH_HASHES)
-    return int(np.cumsum(chances).searchsorted(1 - SKETCH_MISS_RATE))
-
-
-def sketches_are_close(a: str, b: str, threshold: float) -> Column:
-    """Whether the sets behind two sketch expressions may be as similar as ``threshold``."""
-    distance = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_LONGS))
-    return F.expr(distance) <= max_sketch_distance(threshold)
+    return Screen(SKETCH_LONGS, int(np.cumsum(chances).searchsorted(1 - SKETCH_MISS_RATE)))
 
 
 def repeats_for_recall(chance: float, recall: float) -> int:

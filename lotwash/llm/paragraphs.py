@@ -5,17 +5,14 @@ a whole band collide. Collisions are verified by exact Jaccard similarity of the
 verified links are closed into clusters.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import minhash
-from lotwash.llm.arrays import Ragged, RollingHash
 from lotwash.llm.buckets import colliding
 from lotwash.llm.clusters import exact_clusters, neighbourhoods
 from lotwash.llm.documents import (
@@ -28,32 +25,12 @@ from lotwash.llm.documents import (
     one_per_key,
 )
 from lotwash.llm.expressions import exact_threshold
+from lotwash.llm.minhash import Banding
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words, shingle_sets
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, Scratch, measure
 
-# Bands are made as long, and so as selective, as a signature of this length allows.
-MAX_SIGNATURE = 64
-
-
-@dataclass(frozen=True)
-class Banding:
-    """The shape of a signature: ``n_bands`` bands of ``band_length`` MinHash values."""
-
-    n_bands: int
-    band_length: int
-
-    @classmethod
-    def tuned(cls, threshold: float, recall: float) -> "Banding":
-        """The most selective shape in which a pair at ``threshold`` collides with ``recall``."""
-        shapes = [
-            cls(minhash.repeats_for_recall(threshold**length, recall), length)
-            for length in range(1, MAX_SIGNATURE + 1)
-        ]
-        fitting = [shape for shape in shapes if shape.n_bands * shape.band_length <= MAX_SIGNATURE]
-        return fitting[-1] if fitting else shapes[0]
-
 
 def repeated_paragraphs(
     texts: DataFrame, threshold: float, shingle_words: int, recall: float
@@ -89,7 +66,7 @@ def _clusters(
     fetched = fetch_lines(texts, wanted, ["member"]).select("member", "text")
     sets = scratch.stage(map_texts(fetched, partial(_sets, shingle_words), schema))
     sketched = scratch.stage(collisions.join(sets.drop("elements"), "member"))
-    near = neighbourhoods(sketched, threshold)
+    near = neighbourhoods(sketched, minhash.sketch_screen(threshold))
     members = sets.drop("sketch").join(near, "member").selectExpr("*", "1L AS copies")
     return exact_clusters(scratch.stage(members), collisions, threshold).drop("n_links")
 
@@ -97,14 +74,11 @@ def _clusters(
 def _bands(banding: Banding, shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
     lines = Words(texts).lines
     sets = shingle_sets(lines.words, shingle_words)
-    minima = minhash.signatures(sets, banding.n_bands * banding.band_length).ravel()
-    starts = np.arange(0, len(minima), banding.band_length)
-    bands = RollingHash(minima).of(starts, starts + banding.band_length)
     return {
         **addresses(rows, lines.row),
         "line_no": lines.number,
         "member": sets.fingerprints(),
-        "bands": Ragged.from_matrix(bands.reshape(-1, banding.n_bands)),
+        "bands": banding.keys(minhash.signatures(sets, banding.n_hashes)),
     }
 
 

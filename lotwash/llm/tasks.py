@@ -76,13 +76,18 @@ def as_columns(rows: Iterable[tuple], names: Sequence[str], size: int = 4096) ->
     return (dict(zip(names, map(list, zip(*batch)))) for batch in batched(rows, size))
 
 
-def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], pa.RecordBatch]]:
-    """Texts with their rows. Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+def byte_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """Texts as bytes, with their rows. Null reads as empty."""
     for batch in batches:
         encoded = batch["text"].cast(pa.large_binary())
         for portion in portions(pc.binary_length(encoded).fill_null(0).to_numpy(), PORTION_BYTES):
-            texts = encoded[portion].to_pylist()
-            yield [(text or b"").decode(errors="replace") for text in texts], batch[portion]
+            yield [text or b"" for text in encoded[portion].to_pylist()], batch[portion]
+
+
+def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], pa.RecordBatch]]:
+    """Texts with their rows. Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+    for texts, rows in byte_portions(batches):
+        yield [text.decode(errors="replace") for text in texts], rows
 
 
 def _prepare(spark: SparkSession) -> None:
