@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from lotwash.llm import (
     chosen_path,
+    conversations,
     decontamination,
+    filter_audit,
     language,
     licenses,
     line_dedup,
     mixing,
+    near_duplicates,
     passages,
     quality_model,
     quality_rules,
@@ -22,6 +25,7 @@ DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 LABELS = "labels"
 PAGES = "pages"
+CONVERSATIONS = "conversations"
 
 # Dealt out in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -94,6 +98,28 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir, DOCUMENTS))
 
 
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles made to alternate, and without blank or repeated turns."""
+    return conversations.repair_conversations(read_table(spark, data_dir, CONVERSATIONS))
+
+
+def report_conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, its cheapest edits, and a digest of the repaired transcript."""
+    return conversations.repair_report(read_table(spark, data_dir, CONVERSATIONS))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component, at a Jaccard of 0.8 on four-word shingles, and if it is kept."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return near_duplicates.find_near_duplicates(docs, shingle_words=4)
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, step by step, in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in (DOCUMENTS, LABELS))
+    return filter_audit.audit_filters(docs, labels)
+
+
 def _fold(n_folds: int) -> Column:
     """Null for a row without an id, which is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

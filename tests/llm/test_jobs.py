@@ -10,7 +10,15 @@ from tests.compare import assert_matches_sql, assert_same_rows, assert_scalable_
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_pages", "remove_repeated_lines", "join_similar_documents"]
+    "name",
+    [
+        "archive_pages",
+        "remove_repeated_lines",
+        "join_similar_documents",
+        "find_near_duplicates",
+        "audit_filter_orders",
+        "report_conversation_repairs",
+    ],
 )
 def test_job_matches_its_sql(spark, small_dir, name):
     result = getattr(jobs, name)(spark, small_dir)
