@@ -1,7 +1,7 @@
 """Hashes and rows of unequal length in numpy, for the work that tasks do on their batches."""
 
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-_USUAL_POWERS = 1 << 20
+_N_POWERS = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -25,21 +25,31 @@ class RollingHash:
     """Karp-Rabin hashes of any stretches of one sequence, each in constant time."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverses = _powers(max(_USUAL_POWERS, 1 << len(values).bit_length()))
+        powers, self._inverses = _powers()
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.multiply(values, powers[: len(values)], out=self._sums[1:])
+        # Beyond the table, a power is one of the table's times a factor for its stretch.
+        firsts = range(0, len(values) + 1, _N_POWERS)
+        for first in firsts:
+            terms = self._sums[1 + first : 1 + first + _N_POWERS]
+            np.multiply(values[first : first + _N_POWERS], powers[: len(terms)], out=terms)
+            if first:
+                terms *= pow(_BASE, first, 1 << 64)
+        self._far_inverses = np.array([pow(_BASE, -first, 1 << 64) for first in firsts], np.uint64)
         np.cumsum(self._sums, out=self._sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hash of ``values[start:end]`` for each start and end."""
-        polynomial = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
+        polynomial = self._sums[ends] - self._sums[starts]
+        polynomial *= self._inverses[starts & (_N_POWERS - 1)]
+        if len(self._far_inverses) > 1:
+            polynomial *= self._far_inverses[starts // _N_POWERS]
         return mix(polynomial * _BASE + (ends - starts).astype(np.uint64))
 
 
-@lru_cache(maxsize=1)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
     base, inverse = np.uint64(_BASE), np.uint64(pow(_BASE, -1, 1 << 64))
-    return np.cumprod(np.full(count, base)), np.cumprod(np.full(count, inverse))
+    return np.cumprod(np.full(_N_POWERS, base)), np.cumprod(np.full(_N_POWERS, inverse))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Running numpy code on the texts of a frame, a bounded portion at a time.
 
-A task needs about 50 bytes of working memory per character of its portion. A text is never split,
+A task needs about 25 bytes of working memory per character of its portion. A text is never split,
 so the longest text sets the peak.
 """
 
@@ -50,16 +50,19 @@ def map_texts(
 
 
 def text_function(
-    spark: SparkSession, task: Callable[..., Columns], schema: str
+    spark: SparkSession, task: Callable[..., Columns], schema: str, weight: int = 1
 ) -> Callable[..., Column]:
-    """A function of a text column and any others, to a struct that ``task`` fills row by row."""
+    """A function of a text column and any others, to a struct that ``task`` fills row by row.
+
+    A task that needs ``weight`` times the usual memory gets portions that much smaller.
+    """
     _prepare(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
-        parts = [task(texts, *rows.columns[1:]) for texts, rows in text_portions([batch])]
+        parts = [task(texts, *rows.columns[1:]) for texts, rows in text_portions([batch], weight)]
         return pa.concat_arrays([_record_batch(part, fields).to_struct_array() for part in parts])
 
     # Spark would otherwise call the function once more for a filter on its result.
@@ -76,17 +79,22 @@ def as_columns(rows: Iterable[tuple], names: Sequence[str], size: int = 4096) ->
     return (dict(zip(names, map(list, zip(*batch)))) for batch in batched(rows, size))
 
 
-def byte_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+def byte_portions(
+    batches: Iterable[pa.RecordBatch], weight: int = 1
+) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
     """Texts as bytes, with their rows. Null reads as empty."""
     for batch in batches:
         encoded = batch["text"].cast(pa.large_binary())
-        for portion in portions(pc.binary_length(encoded).fill_null(0).to_numpy(), PORTION_BYTES):
+        sizes = pc.binary_length(encoded).fill_null(0).to_numpy()
+        for portion in portions(sizes * weight, PORTION_BYTES):
             yield [text or b"" for text in encoded[portion].to_pylist()], batch[portion]
 
 
-def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], pa.RecordBatch]]:
+def text_portions(
+    batches: Iterable[pa.RecordBatch], weight: int = 1
+) -> Iterator[tuple[list[str], pa.RecordBatch]]:
     """Texts with their rows. Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
-    for texts, rows in byte_portions(batches):
+    for texts, rows in byte_portions(batches, weight):
         yield [text.decode(errors="replace") for text in texts], rows
 
 

@@ -80,4 +80,4 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones(n_shared, pa
     assert (minima[0::2] == minima[1::2]).mean() == pytest.approx(n_shared / 100, abs=0.01)
     bits = minhash.sketches(minima).values.reshape(len(sets), -1)
     distances = np.bitwise_count(bits[0::2] ^ bits[1::2]).sum(axis=1)
-    assert passing[0] <= (distances <= minhash.max_sketch_distance(0.8)).mean() <= passing[1]
+    assert passing[0] <= (distances <= minhash.sketch_screen(0.8).max_distance).mean() <= passing[1]
