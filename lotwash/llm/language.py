@@ -17,38 +17,43 @@ from lotwash.workspace import measure
 
 UNDETERMINED = "und"
 
-# Each task holds the model, at one megabyte per language.
-MAX_LANGUAGES = 256
+# The messages about this many languages take as much memory as the rest of the work on a text.
+_LANGUAGES_PER_WEIGHT = 8
 
 _SEGMENTS = "array<struct<lang: string, start: int, end: int>>"
 _SCHEMA = f"lang_pred string, score double, segments {_SEGMENTS}"
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = 4000, example_chars: int = 400) -> Tagger:
-    """Fit a tagger to the ``text`` and ``lang`` of the rows that have both.
+def train_tagger(
+    labelled: DataFrame, max_examples: int = 4000, max_chars: int = 4_000_000
+) -> Tagger:
+    """Fit a tagger to the whole ``text`` and the ``lang`` of a sample of the rows that have both.
 
-    It learns from at most ``max_examples`` excerpts of ``example_chars`` characters, shared evenly
-    among the languages. Texts and places in them are drawn by hash, so reruns agree.
+    Languages share ``max_examples`` texts and ``max_chars`` characters evenly. Each draws distinct
+    texts by hash, so that reruns agree, until its share is used up. A language always gets one
+    text: its shortest, if no other is drawn. There may be any number of languages; the work per
+    word grows with its square.
     """
     require_columns(labelled, ["text", "lang"])
-    usable = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
+    usable = (
+        labelled.selectExpr("string(text) AS text", "string(lang) AS lang")
+        .where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+        .selectExpr("*", "length(text) AS size", "shiftrightunsigned(xxhash64(text), 32) AS lot")
+        .withColumn("rank", F.expr("shiftleft(bigint(size), 32) + lot"))
     )
-    counts = measure(usable.groupBy("lang").count())
-    if counts.n_rows > MAX_LANGUAGES:
-        raise ValueError(f"{counts.n_rows} languages are more than the {MAX_LANGUAGES} supported.")
-    quota = max_examples / max(1, counts.n_rows)
-    start = f"int(1 + pmod(xxhash64(text, 1), greatest(1, length(text) - {example_chars} + 1)))"
+    counts = measure(
+        usable.groupBy("lang").agg(F.expr("count(*) AS n"), F.expr("min(rank) AS least"))
+    )
+    n_texts, n_chars = (limit // max(1, counts.n_rows) for limit in (max_examples, max_chars))
+    in_turn = "OVER (PARTITION BY lang ORDER BY lot, text)"
     examples = (
         lookup(usable, counts, ["lang"], "inner")
-        .withColumn("turn", F.expr(f"shiftrightunsigned(xxhash64(text), 11) / {2**53}D * count"))
-        .where(F.col("turn") < 2 * quota + 20)
-        .selectExpr("turn", "lang", f"substring(text, {start}, {example_chars}) AS excerpt")
+        .where(f"size <= {n_chars} AND lot / {2**32} * n < {2 * n_texts + 20} OR rank = least")
         .distinct()
-        .orderBy("turn", "lang")
-        .take(max_examples)
+        .selectExpr("lang", "text", f"count(*) {in_turn} AS turn", f"sum(size) {in_turn} AS used")
+        .where(f"turn = 1 OR turn <= {n_texts} AND used <= {n_chars}")
     )
-    return Tagger.fit([(row.lang, row.excerpt) for row in examples])
+    return Tagger.fit([(row.lang, row.text) for row in examples.collect()])
 
 
 def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -60,7 +65,8 @@ def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if the
     tagger has learned no language. Only the text is read: each row, repeated or without an id, gets
-    its own answer, other columns are ignored, and an empty table gives no rows.
+    its own answer, other columns are ignored, and an empty table gives no rows. A long text is
+    labelled whole, and takes about 25 bytes of a task's memory per character, plus 8 per language.
     """
     require_columns(docs, ["doc_id", "text"])
     return docs.select("doc_id", _verdict(docs, tagger)).select("doc_id", "verdict.*")
@@ -76,7 +82,8 @@ def keep_identified(docs: DataFrame, tagger: Tagger, min_score: float = 0.65) ->
 
 def _verdict(docs: DataFrame, tagger: Tagger) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    identify = text_function(docs.sparkSession, partial(_identify, shared), _SCHEMA)
+    weight = 1 + len(tagger.languages) // _LANGUAGES_PER_WEIGHT
+    identify = text_function(docs.sparkSession, partial(_identify, shared), _SCHEMA, weight)
     return identify(F.col("text").cast("string")).alias("verdict")
 
 

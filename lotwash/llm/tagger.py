@@ -7,6 +7,8 @@ it. Features are hashed into a table of fixed size. Each line is one chain.
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched, islice
 
 import numpy as np
 
@@ -14,7 +16,12 @@ from lotwash.llm.arrays import mix, offsets_of, ranges
 from lotwash.llm.chains import ChainPosterior
 from lotwash.llm.words import Kind, Words
 
+# Each language has this many weights. Where that would make the model larger than the second
+# number, features share more of them, down to the third.
 N_FEATURES = 1 << 18
+_USUAL_WEIGHTS = 1 << 24
+_MIN_FEATURES = 1 << 12
+
 AFFIX_LENGTHS = (1, 2, 3, 4)
 GRAM_LENGTHS = (1, 2, 3)
 
@@ -26,6 +33,7 @@ _MAX_FRAGMENT_WORDS = 40
 _FRAGMENTS_PER_CHAIN = 2
 _FRAGMENTS_PER_STEP = 256
 _MIN_STEPS = 100
+_CACHED_STEPS = 16
 _LEARNING_RATE = 0.1
 _TRANSITION_RATE = 0.5
 _RIDGE = 0.01
@@ -42,7 +50,7 @@ class _Features:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field. It takes one megabyte per language, plus its lexicons."""
+    """A fitted field. It takes up to one megabyte per language, plus its lexicons."""
 
     languages: tuple[str, ...]
     alphabet: np.ndarray
@@ -56,16 +64,23 @@ class Tagger:
         """Maximise the conditional likelihood of pairs of language and text, by AdaGrad."""
         languages = tuple(sorted({language for language, _ in examples}))
         fragments = _fragments([(languages.index(name), text) for name, text in sorted(examples)])
-        words, labels, _ = _spliced(fragments)
+        steps = list(batched(fragments, _FRAGMENTS_PER_STEP))
+        seen = [
+            (np.unique(words.folded), words.by_text.values, labels)
+            for words, labels, _ in map(_spliced, steps or [()])
+        ]
+        alphabet, hashes, labels = map(np.concatenate, zip(*seen))
+        share = _USUAL_WEIGHTS >> (len(languages) - 1).bit_length()
+        n_features = max(_MIN_FEATURES, min(N_FEATURES, share))
         tagger = cls(
             languages,
-            np.unique(words.folded),
-            *_lexicons(words.by_text.values, labels, len(languages)),
-            weights=np.zeros((len(languages), N_FEATURES), np.float32),
+            np.unique(alphabet),
+            *_lexicons(hashes, labels, len(languages)),
+            weights=np.zeros((len(languages), n_features), np.float32),
             transitions=np.zeros((len(languages), len(languages))),
         )
         if len(languages) > 1 and len(labels):
-            tagger._train(fragments)
+            tagger._train(steps)
         return tagger
 
     def marginals(self, words: Words) -> np.ndarray:
@@ -91,7 +106,8 @@ class Tagger:
             counts = np.maximum(ends - starts - n + 1, 0)
             places = ranges(starts, counts)
             groups.append((np.repeat(each, counts), words.spelling.of(places, places + n)))
-        features = [(values + kind) & (N_FEATURES - 1) for kind, (_, values) in enumerate(groups)]
+        mask = self.weights.shape[1] - 1
+        features = [(values + kind) & mask for kind, (_, values) in enumerate(groups)]
         holders = [holder for holder, _ in groups]
         return _Features(spelling, np.concatenate(holders), np.concatenate(features).view(np.int64))
 
@@ -99,14 +115,15 @@ class Tagger:
         scores = [np.bincount(features.holder, row[features.feature]) for row in self.weights]
         return ChainPosterior(np.stack(scores, 1)[features.spelling], self.transitions, chain_sizes)
 
-    def _train(self, fragments: list[tuple[int, str]]) -> None:
-        steps = []
-        for first in range(0, len(fragments), _FRAGMENTS_PER_STEP):
-            words, labels, chain_sizes = _spliced(fragments[first : first + _FRAGMENTS_PER_STEP])
-            steps.append((self._features(words), labels, chain_sizes))
+    def _train(self, steps: Sequence[Sequence[tuple[int, str]]]) -> None:
+        @lru_cache(_CACHED_STEPS)
+        def described(step: int) -> tuple[_Features, np.ndarray, np.ndarray]:
+            words, labels, chain_sizes = _spliced(steps[step])
+            return self._features(words), labels, chain_sizes
+
         weight_squares, move_squares = np.ones_like(self.weights), np.ones_like(self.transitions)
         for step in range(max(_MIN_STEPS, 2 * len(steps))):
-            by_weight, by_move = self._gradients(*steps[step % len(steps)])
+            by_weight, by_move = self._gradients(*described(step % len(steps)))
             weight_squares += by_weight**2
             move_squares += by_move**2
             self.weights[...] += _LEARNING_RATE * by_weight / np.sqrt(weight_squares)
@@ -121,7 +138,7 @@ class Tagger:
         by_weight = -_RIDGE * self.weights
         for row, errors in zip(by_weight, (observed - posterior.marginals()).T):
             by_word = np.bincount(features.spelling, errors)
-            row += np.bincount(features.feature, by_word[features.holder], N_FEATURES)
+            row += np.bincount(features.feature, by_word[features.holder], len(row))
         later = ranges(offsets_of(chain_sizes)[:-1] + 1, np.maximum(chain_sizes - 1, 0))
         return by_weight, observed[later - 1].T @ observed[later] - posterior.expected_transitions()
 
@@ -134,11 +151,9 @@ def words_of(texts: Sequence[str]) -> Words:
 def _fragments(examples: Sequence[tuple[int, str]]) -> list[tuple[int, str]]:
     chance, fragments = random.Random(0), []
     for label, text in examples:
-        words = text.split()
-        while words:
-            length = chance.randint(1, _MAX_FRAGMENT_WORDS)
-            fragments.append((label, " ".join(words[:length])))
-            del words[:length]
+        words = (word for word in text.split() if any(map(str.isalpha, word)))
+        while fragment := " ".join(islice(words, chance.randint(1, _MAX_FRAGMENT_WORDS))):
+            fragments.append((label, fragment))
     chance.shuffle(fragments)
     return fragments
 

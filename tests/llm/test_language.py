@@ -2,12 +2,14 @@
 
 import random
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from lotwash.llm.chains import ChainPosterior
 from lotwash.llm.language import identify_languages, keep_identified, train_tagger
+from lotwash.llm.tagger import Tagger, words_of
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 
@@ -60,6 +62,58 @@ def test_code_switched_text_is_segmented_and_context_decides_shared_words(spark,
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(0.6, abs=0.05))
 
 
+def test_verdicts_match_a_sum_over_all_labellings(spark, tagger):
+    chance, moves, texts, expected = random.Random(8), np.exp(tagger.transitions), [], []
+    for doc_id in range(40):
+        lines = [prose(chance, chance.randint(1, 5), "ka lo mi ei") for _ in range(2)]
+        shares = np.zeros(3)
+        for line in lines:
+            # Alone, a word's probabilities are its potentials.
+            own, paths = tagger.marginals(words_of(line)), list(product(range(3), repeat=len(line)))
+            weights = [own[range(len(p)), p].prod() * moves[p[:-1], p[1:]].prod() for p in paths]
+            for path, weight in zip(paths, weights):
+                shares += np.bincount(path, minlength=3) * weight / sum(weights)
+        texts.append("\n".join(map(" ".join, lines)))
+        best = tagger.languages[shares.argmax()]
+        expected.append((doc_id, best, pytest.approx(shares.max() / shares.sum())))
+    found = identify_languages(documents(spark, enumerate(texts)), tagger).drop("segments")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_prose_is_learned_beside_a_long_table_of_numbers(spark):
+    chance, table = random.Random(5), " ".join(map(str, range(8000)))
+    rows = [(i, f"{sentence(chance, n, 100)}\n{table}", n) for i, n in enumerate([*SYLLABLES] * 9)]
+    tagger = train_tagger(documents(spark, rows[:6]))
+    found = identify_languages(documents(spark, rows[6:]), tagger).select("doc_id", "lang_pred")
+    assert_same_rows(found, [(doc_id, name) for doc_id, _, name in rows[6:]])
+
+
+def test_the_sample_has_whole_texts_within_its_bounds(spark, monkeypatch):
+    monkeypatch.setattr(Tagger, "fit", fit := Mock())
+    chance = random.Random(7)
+    rows = [(i, sentence(chance, "aa", 200), "aa") for i in range(50)]
+    rows += [(50, sentence(chance, "bb", 5000), "bb"), (51, sentence(chance, "bb", 4000), "bb")]
+    rows += [(52, "quoué", "cc")] * 500
+    train_tagger(documents(spark, rows), max_examples=30, max_chars=15_000)
+    drawn = sorted(fit.call_args.args[0])
+    assert set(drawn) <= {(name, text) for _, text, name in rows}
+    assert 3500 < sum(len(text) for _, text in drawn[:-2]) <= 5000
+    assert drawn[-2:] == [("bb", rows[51][1]), ("cc", "quoué")]
+
+
+def test_three_hundred_languages(spark):
+    chance = random.Random(9)
+    scripts = [" ".join(chr(0x4E00 + 2 * i + k) for k in range(3)) for i in range(300)]
+    learned, unseen = (
+        documents(
+            spark, [(i, " ".join(prose(chance, 8, s)), str(i)) for i, s in enumerate(scripts)]
+        )
+        for _ in range(2)
+    )
+    found = identify_languages(unseen, train_tagger(learned))
+    assert found.where("lang_pred = string(doc_id)").count() >= 297
+
+
 def test_odd_rows(spark, tagger):
     rows = [(1, None), (2, ""), (3, "12 ?!\ń"), (4, "nupe " * 50_000), (5, "漢字 かな")]
     rows += [(None, "schung tzei", None, None), (6, "quoué"), (6, "quoué")]
