@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.llm.task_files import TaskFolder, deal_reads
+from lotwash.llm.task_files import TaskFolder, deal_reads, publish
 from lotwash.llm.tasks import Batches, Columns, as_columns, as_rows, map_batches
-from lotwash.sources.files import Folder
+from lotwash.sources.files import Folder, StagingFolder
+from lotwash.workspace import checkpoint
 
 BLOCK_LINES = 1000
 
@@ -57,9 +58,12 @@ def url_key(url: Column) -> Column:
 def write_index(entries: DataFrame, path: str, block_lines: int = BLOCK_LINES) -> None:
     """Store rows of a printable ASCII ``key`` and a one-line ``entry`` in a new folder."""
     lines = entries.select("key", "entry").repartitionByRange("key").sortWithinPartitions("key")
-    write = partial(_write_shard, Folder(entries.sparkSession, path).address, block_lines)
-    # Spark commits this list from successful tasks alone, and only listed shards are ever read.
-    map_batches(lines, write, _RANGE_SCHEMA).write.parquet(f"{path}/shards")
+    with StagingFolder(entries.sparkSession, path) as staging:
+        write = partial(_write_shard, staging.address, block_lines)
+        shards = checkpoint(map_batches(lines, write, f"{_RANGE_SCHEMA}, blocks_file string"))
+        files = shards.selectExpr("explode(array(file, blocks_file))")
+        publish(files, staging, Folder(entries.sparkSession, path))
+    shards.drop("blocks_file").write.parquet(f"{path}/shards")
 
 
 def search_index(spark: SparkSession, path: str, prefixes: DataFrame) -> DataFrame:
@@ -87,7 +91,8 @@ def _write_shard(address: str, block_lines: int, batches: Batches) -> Iterator[C
             directory.append((block[0][0], *file.append(content)))
     with folder.new_file(".idx.gz") as file:
         place = file.append(json.dumps(directory).encode())
-    yield from as_columns([(directory[0][0], *place)], _RANGE)
+    first_key, blocks_file = directory[0][:2]
+    yield from as_columns([(first_key, *place, blocks_file)], [*_RANGE, "blocks_file"])
 
 
 def _covering(ranges: Sequence[Sequence], prefix: str) -> Sequence[Sequence]:

@@ -1,4 +1,8 @@
-"""Writing files and reading byte ranges from within tasks, on any store that Arrow can reach."""
+"""Writing files and reading byte ranges from within tasks, on any store that Arrow can reach.
+
+A task may run twice, and each attempt writes files of its own. So tasks write to a staging folder
+and return the names. Spark keeps the rows of one attempt, and only those files are published.
+"""
 
 import posixpath
 import re
@@ -6,14 +10,16 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
+from lotwash.llm.tasks import Batches, Columns, as_rows, map_batches
 from lotwash.session import SHUFFLE_PARTITIONS
+from lotwash.sources.files import Folder
 
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_LEVEL = 4
@@ -25,6 +31,20 @@ def deal_reads(places: DataFrame, *by: Column | str) -> DataFrame:
     return places.repartition(int(places.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *by)
 
 
+def publish(names: DataFrame, staging: Folder, destination: Folder) -> None:
+    """Move the files that the one column of ``names`` lists, in tasks that may safely run twice."""
+    move = partial(_move_files, staging.address, destination.address)
+    n_tasks = names.sparkSession.sparkContext.defaultParallelism
+    map_batches(names.distinct().repartition(n_tasks), move, "file string").count()
+
+
+def _move_files(source: str, destination: str, batches: Batches) -> Iterator[Columns]:
+    staging, folder = TaskFolder(source), TaskFolder(destination)
+    for (name,) in as_rows(batches):
+        folder.take_over(staging, name)
+        yield {"file": [name]}
+
+
 class MemberWriter:
     """Appends gzip members to a file. Each can be read alone, and the file as one stream."""
 
@@ -47,13 +67,19 @@ class TaskFolder:
 
     @contextmanager
     def new_file(self, suffix: str) -> Iterator[MemberWriter]:
-        """A file that takes its name only when complete. No retry can collide with it."""
+        """A file under a name that no other attempt can have."""
         name = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{suffix}"
         path = posixpath.join(self._path, name)
         self._system.create_dir(self._path)
-        with self._system.open_output_stream(f"{path}.open", None, 1 << 20) as stream:
+        with self._system.open_output_stream(path, None, 1 << 20) as stream:
             yield MemberWriter(name, stream)
-        self._system.move(f"{path}.open", path)
+
+    def take_over(self, other: "TaskFolder", name: str) -> None:
+        """Move a file here from a folder of the same store, unless an earlier attempt has."""
+        path = posixpath.join(self._path, name)
+        if self._system.get_file_info(path).type == FileType.NotFound:
+            self._system.create_dir(self._path)
+            self._system.move(posixpath.join(other._path, name), path)
 
     def read_member(self, name: str, offset: int, length: int) -> bytes:
         """The content of one member, by a range read."""

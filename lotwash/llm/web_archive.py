@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from lotwash.llm import warc_records
 from lotwash.llm.capture_index import BLOCK_LINES, search_index, url_key, write_index
-from lotwash.llm.task_files import TaskFolder, deal_reads
+from lotwash.llm.task_files import TaskFolder, deal_reads, publish
 from lotwash.llm.tasks import Batches, Columns, as_columns, map_batches
 from lotwash.operators.columns import require_columns
 from lotwash.operators.lookup import lookup
-from lotwash.sources.files import Folder
+from lotwash.sources.files import Folder, StagingFolder
 from lotwash.workspace import checkpoint
 
 # A revisit record is some hundred bytes itself, so a smaller payload is simply stored again.
@@ -71,14 +71,17 @@ class WebArchive:
         ``MIN_REVISIT_BYTES`` or more, the one with the largest id is a response and the others
         revisit it; a null id is the smallest, and rows that tie for the largest are all responses.
         A missing URL is stored as ``about:blank``. Repeated rows give equal records, other columns
-        are ignored, and an empty table gives an empty archive.
+        are ignored, and an empty table gives an empty archive. A long page is one record, and its
+        task holds it a few times over. However often tasks are retried, a page is on disk once.
         """
         spark = pages.sparkSession
-        if Folder(spark, path).holds("index/shards"):
-            raise FileExistsError(f"{path} holds an archive already.")
+        if any(map(Folder(spark, path).holds, ("warc", "index"))):
+            raise FileExistsError(f"{path} holds an archive, or a part of one, already.")
         date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        write = partial(_write_records, Folder(spark, f"{path}/warc").address, date, FILE_BYTES)
-        captures = checkpoint(map_batches(_with_originals(pages), write, _schema(_CAPTURE)))
+        with StagingFolder(spark, f"{path}/warc") as staging:
+            write = partial(_write_records, staging.address, date, FILE_BYTES)
+            captures = checkpoint(map_batches(_with_originals(pages), write, _schema(_CAPTURE)))
+            publish(captures.select("place.file"), staging, Folder(spark, f"{path}/warc"))
         responses = (
             captures.where("shared_payload IS NOT NULL AND NOT is_revisit")
             .groupBy("shared_payload")

@@ -7,10 +7,11 @@ from email.parser import BytesHeaderParser
 from itertools import takewhile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from lotwash.llm import web_archive
+from lotwash.llm import capture_index, task_files, web_archive
 from lotwash.llm.capture_index import url_key
 from lotwash.llm.web_archive import WebArchive
 from lotwash.operators.columns import local_frame
@@ -117,6 +118,34 @@ def test_damage_is_noticed_and_archives_are_not_overwritten(spark, tmp_path):
         archive.read_pages(pages).collect()
 
 
+def test_tasks_that_fail_after_closing_their_files_leave_no_record_twice(
+    spark, tmp_path, monkeypatch
+):
+    def failing_once(task):
+        def attempt(*arguments):
+            yield from task(*arguments)
+            if not TaskContext.get().attemptNumber():
+                (tmp_path / task.__name__).touch()
+                raise OSError("The executor is lost.")
+
+        return attempt
+
+    steps = {
+        web_archive: "_write_records", capture_index: "_write_shard", task_files: "_move_files"
+    }
+    for module, name in steps.items():
+        monkeypatch.setattr(module, name, failing_once(getattr(module, name)))
+    pages, folder = local_frame(spark, SITE_PAGES, PAGES), tmp_path / "archive"
+    archive = WebArchive.write(pages, str(folder))
+    assert {path.name for path in tmp_path.iterdir()} == {"archive", *steps.values()}
+    assert {path.name for path in folder.iterdir()} == {"warc", "index"}
+    urls = [fields["WARC-Target-URI"] for fields, _ in records(folder)]
+    assert sorted(urls) == sorted(url for _, url, _ in SITE_PAGES)
+    n_shards = spark.read.parquet(f"{folder}/index/shards").count()
+    assert len(list(folder.glob("index/*.gz"))) == 2 * n_shards
+    assert archive.read_pages(pages).count() == len(SITE_PAGES)
+
+
 def test_empty_table(spark, tmp_path):
     pages = local_frame(spark, SITE_PAGES[:1], PAGES)
     assert WebArchive.write(pages.limit(0), str(tmp_path)).read_pages(pages).count() == 0
