@@ -4,6 +4,9 @@ Every tile is made of *seeds*: runs of the shortest length that counts. One scan
 to the words that lie in some item's seed, which for most documents is nothing. These excerpts are
 joined to the items on their seeds, and only pairs that share enough of them are tiled. Stock
 phrases, such as an opening that many items have, are tiled but do not make a pair by themselves.
+
+A document's items are tiled in blocks, each against one index of the places of the excerpt's seeds.
+So a page that holds a whole benchmark is spread over tasks, and costs time in step with its items.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwash.llm.arrays import Ragged, RollingHash
+from lotwash.llm.arrays import Ragged, RollingHash, offsets_of
 from lotwash.llm.documents import (
     ADDRESS,
     ADDRESS_SCHEMA,
@@ -25,10 +28,10 @@ from lotwash.llm.documents import (
 )
 from lotwash.llm.expressions import exact_threshold
 from lotwash.llm.tasks import Batches, Columns, map_batches, map_texts
-from lotwash.llm.tiling import greedy_tiles
+from lotwash.llm.tiling import IndexedText
 from lotwash.llm.words import Kind, Words, window_starts
 from lotwash.operators.columns import require_columns
-from lotwash.operators.lookup import lookup
+from lotwash.operators.lookup import lookup, sparse_lookup
 from lotwash.workspace import Measured, Scratch, measure
 
 # A seed that more items than this have is a stock phrase. That affects the speed, not the results.
@@ -38,6 +41,11 @@ STOCK_ITEMS = 8
 _MAX_FILTER_BITS = 1 << 28
 _FILTER_BITS_PER_SEED = 1 << 14
 
+# A block's items have about this many words, or more where that would take too many blocks, each
+# with its own copy of the excerpt.
+BLOCK_WORDS = 20_000
+_EXCERPT_WORDS_PER_ITEM_WORD = 16
+
 _SPANS = "array<struct<start: int, end: int>>"
 _MATCHES = f"array<struct<item_id: long, coverage: double, spans: {_SPANS}>>"
 
@@ -55,7 +63,8 @@ def find_contamination(
 
     Null and empty texts, and items shorter than one tile, match nothing. Repeated documents get the
     same result and repeated items count once. Null ids are passed on, other columns are ignored, an
-    empty benchmark finds nothing, and no documents give no rows.
+    empty benchmark finds nothing, and no documents give no rows. A long text is searched whole, and
+    takes about 25 bytes of a task's memory per character.
     """
     matches = _matches(docs, benchmark, min_coverage, min_tile_words)
     rows = addressed_rows(docs).select(*ADDRESS, F.col("row.doc_id").alias("given_id"))
@@ -71,7 +80,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """``docs``, with all its columns, without the rows that ``find_contamination`` reports."""
     matches = _matches(docs, benchmark, min_coverage, min_tile_words)
-    return lookup(addressed_rows(docs), matches, ADDRESS, "anti").select("row.*")
+    return sparse_lookup(addressed_rows(docs), matches, ADDRESS, "anti").select("row.*")
 
 
 def telling_seeds(places: DataFrame, min_coverage: float, seed_words: int) -> DataFrame:
@@ -129,17 +138,39 @@ def _matches(
             .agg(F.expr(f"n_waived + sum(count) * {seed_words} AS n_covered"))
             .where(covers_enough)
             .select(*ADDRESS, "item")
-            .join(excerpts.drop("seeds"), ADDRESS)
         )
         pairs = lookup(pairs, items.viewed(items.frame.drop("seeds")), ["item"], "inner")
         schema = f"{ADDRESS_SCHEMA}, item_id long, n_words long, n_covered long, spans {_SPANS}"
-        tiled = map_batches(pairs, partial(_tile_pairs, seed_words), schema).where(covers_enough)
+        blocks = _blocks(scratch.stage(pairs), excerpts.drop("seeds"))
+        tiled = map_batches(blocks, partial(_tile_blocks, seed_words), schema).where(covers_enough)
         match = "(item_id, n_covered / n_words AS coverage, spans)"
         return measure(
             tiled.groupBy(*ADDRESS).agg(F.expr(f"sort_array(collect_list({match})) AS matches"))
         )
 
 
+def _blocks(pairs: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Each excerpt with some of the ``items`` that it is paired with, until all are dealt out."""
+    block_words = f"greatest({BLOCK_WORDS}, n_held / {_EXCERPT_WORDS_PER_ITEM_WORD})"
+    counts = measure(
+        pairs.groupBy(*ADDRESS)
+        .agg(F.expr("sum(n_words) AS n_paired"))
+        .join(excerpts.selectExpr(*ADDRESS, "size(words) AS n_held"), ADDRESS)
+        .selectExpr(*ADDRESS, f"ceil(n_paired / {block_words}) AS n_blocks")
+    )
+    block = [*ADDRESS, "block"]
+    copies = lookup(excerpts, counts, ADDRESS, "inner").selectExpr(
+        *excerpts.columns, "explode(sequence(0, n_blocks - 1)) AS block"
+    )
+    return (
+        lookup(pairs, counts, ADDRESS, "inner")
+        .withColumn("block", F.pmod("item", "n_blocks"))
+        .groupBy(*block)
+        .agg(F.expr("collect_list((item_id, item_words)) AS items"))
+        .join(copies.hint("merge"), block)
+    )
+
+
 def _items(benchmark: DataFrame, seed_words: int) -> Measured:
     distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
     keyed = distinct.withColumn("item", F.xxhash64("item_id", "text"))
@@ -201,16 +232,22 @@ def _excerpts(known: Broadcast, seed_words: int, texts: list[str], rows: pa.Reco
     }
 
 
-def _tile_pairs(min_tile_words: int, batches: Batches) -> Iterator[Columns]:
+def _tile_blocks(min_tile_words: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        lists = ("item_words", "words", "starts", "ends")
-        items, words, starts, ends = (Ragged.from_arrow(batch[name]) for name in lists)
-        tilings = [greedy_tiles(items[i], words[i], min_tile_words) for i in range(len(batch))]
+        words, starts, ends = (Ragged.from_arrow(batch[n]) for n in ("words", "starts", "ends"))
+        item_ids, item_words = batch["items"].flatten().flatten()
+        items, sizes = Ragged.from_arrow(item_words), batch["items"].value_lengths().to_numpy()
+        blocks, n_covered, spans = Ragged(np.arange(len(items)), offsets_of(sizes)), [], []
+        for row in range(len(batch)):
+            excerpt = IndexedText(words[row], min_tile_words)
+            for item in blocks[row]:
+                tiles = excerpt.tiles(items[item])
+                n_covered.append(sum(tile.length for tile in tiles))
+                spans.append(sorted((starts[row][at], ends[row][at + n - 1]) for _, at, n in tiles))
         yield {
-            **{name: batch[name] for name in (*ADDRESS, "item_id", "n_words")},
-            "n_covered": [sum(tile.length for tile in tiles) for tiles in tilings],
-            "spans": [
-                sorted((starts[i][at], ends[i][at + length - 1]) for _, at, length in tiles)
-                for i, tiles in enumerate(tilings)
-            ],
+            **addresses(batch, blocks.owners),
+            "item_id": item_ids,
+            "n_words": items.sizes,
+            "n_covered": n_covered,
+            "spans": spans,
         }

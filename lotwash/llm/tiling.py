@@ -1,14 +1,22 @@
-"""Greedy string tiling of two sequences of word hashes.
+"""Greedy string tiling of many patterns against one text, all sequences of word hashes.
 
-After Wise, "String similarity via greedy string tiling and running Karp-Rabin matching" (1993).
+After Wise, "String similarity via greedy string tiling and running Karp-Rabin matching" (1993). The
+text is indexed by the places of its seeds, the runs of the shortest length that counts. A pattern
+looks only at the places of its own seeds, so its cost does not grow with the rest of the text.
 """
 
-from collections import defaultdict, deque
+from bisect import bisect_left
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 
-from lotwash.llm.arrays import RollingHash, offsets_of
+from lotwash.llm.arrays import RollingHash
+
+# The Karp-Rabin tables of seeds with more places are kept for later patterns, up to this many
+# entries in all. That affects the speed, not the results.
+_FEW_PLACES = 16
+_KEPT_ENTRIES = 1 << 23
 
 
 class Tile(NamedTuple):
@@ -19,57 +27,73 @@ class Tile(NamedTuple):
     length: int
 
 
-def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
-    """Mark the longest common run of unmarked words, again and again, down to ``min_length``.
-
-    Among equally long runs, the earliest in the pattern goes first, then the earliest in the text.
-    """
-    pattern_side, text_side = _Side(pattern), _Side(text)
-    tiles = []
-    limit = min(len(pattern), len(text))
-    while length := _longest_match(pattern_side, text_side, min_length, limit):
-        pattern_starts, pattern_hashes = pattern_side.free_windows(length)
-        text_starts, text_hashes = text_side.free_windows(length)
-        places = defaultdict(deque)
-        wanted = np.isin(text_hashes, pattern_hashes)
-        for start, value in zip(text_starts[wanted].tolist(), text_hashes[wanted].tolist()):
-            places[value].append(start)
-        for start, value in zip(pattern_starts.tolist(), pattern_hashes.tolist()):
-            while places[value] and pattern_side.is_free(start, length):
-                if text_side.is_free(other := places[value].popleft(), length):
-                    pattern_side.mark(start, length)
-                    text_side.mark(other, length)
-                    tiles.append(Tile(start, other, length))
-        limit = length - 1
-    return tiles
-
-
-class _Side:
-    """A sequence, its Karp-Rabin hashes, and which of its words tiles have taken."""
-
-    def __init__(self, words: np.ndarray):
-        self._hashes = RollingHash(words.view(np.uint64))
-        self._marked = np.zeros(len(words), bool)
-
-    def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        n_marked = offsets_of(self._marked)
-        starts = np.flatnonzero(n_marked[length:] == n_marked[:-length])
-        return starts, self._hashes.of(starts, starts + length)
-
-    def is_free(self, start: int, length: int) -> bool:
-        return not self._marked[start : start + length].any()
-
-    def mark(self, start: int, length: int) -> None:
-        self._marked[start : start + length] = True
-
-
-def _longest_match(pattern: _Side, text: _Side, shortest: int, longest: int) -> int:
-    """The greatest length in a range at which unmarked windows match, or 0, by bisection."""
-    found, length = 0, longest
-    while shortest <= longest:
-        if np.isin(pattern.free_windows(length)[1], text.free_windows(length)[1]).any():
-            found, shortest = length, length + 1
-        else:
-            longest = length - 1
-        length = (shortest + longest) // 2
-    return found
+class IndexedText:
+    """A text that is to be tiled in runs of ``min_length`` words or more."""
+
+    def __init__(self, words: np.ndarray, min_length: int):
+        self._n_words, self._min_length = len(words), min_length
+        self._hashes, seeds = _seeds(words, min_length)
+        self._places = np.argsort(seeds, kind="stable")
+        self._seeds = seeds[self._places]
+        self._tables, self._n_entries = {}, 0
+
+    def tiles(self, pattern: np.ndarray) -> list[Tile]:
+        """Mark the longest common run of unmarked words, again and again.
+
+        Among equally long runs, the earliest in the pattern goes first, then the earliest in the
+        text. Each start waits in a queue under a bound on its run, which is lowered when it is due.
+        """
+        hashes, seeds = _seeds(pattern, self._min_length)
+        lows, highs = (self._seeds.searchsorted(seeds, side) for side in ("left", "right"))
+        found, missing = np.flatnonzero(lows < highs), np.flatnonzero(
+            np.append(lows == highs, True)
+        )
+        bounds = missing[missing.searchsorted(found)] - found + self._min_length - 1
+        queue = sorted(zip((-bounds).tolist(), found.tolist()))
+        marked, taken, tiles = bytearray(len(pattern)), set(), []
+
+        def partner(start: int, length: int) -> int | None:
+            values, places = self._table(lows[start], highs[start], length)
+            (value,) = hashes.of(np.array([start]), np.array([start + length]))
+            equal = places[values.searchsorted(value) : values.searchsorted(value, "right")]
+            # Earlier tiles are no shorter, so one that overlaps a run covers an end of it.
+            return next((int(at) for at in equal if taken.isdisjoint((at, at + length - 1))), None)
+
+        while queue:
+            bound, start = heappop(queue)
+            length = -bound
+            if (blocked := marked.find(1, start, start + length)) >= 0:
+                length = blocked - start
+            elif (place := partner(start, length)) is None:
+                shorter = range(self._min_length, length)
+                n_found = bisect_left(shorter, True, key=lambda n: partner(start, n) is None)
+                length = self._min_length + n_found - 1
+            else:
+                tiles.append(Tile(start, place, length))
+                marked[start : start + length] = b"\1" * length
+                taken.update(range(place, place + length))
+                continue
+            if length >= self._min_length:
+                heappush(queue, (-length, start))
+        return tiles
+
+    def _table(self, low: int, high: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the runs of ``length`` that one seed begins, and their places."""
+        if table := self._tables.get((low, length)):
+            return table
+        places = self._places[low:high]
+        places = places[places + length <= self._n_words]
+        values = self._hashes.of(places, places + length)
+        order = np.argsort(values, kind="stable")
+        table = values[order], places[order]
+        if high - low > _FEW_PLACES:
+            if self._n_entries > _KEPT_ENTRIES:
+                self._tables, self._n_entries = {}, 0
+            self._tables[low, length] = table
+            self._n_entries += high - low
+        return table
+
+
+def _seeds(words: np.ndarray, length: int) -> tuple[RollingHash, np.ndarray]:
+    hashes, starts = RollingHash(words.view(np.uint64)), np.arange(len(words) - length + 1)
+    return hashes, hashes.of(starts, starts + length)

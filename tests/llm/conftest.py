@@ -3,7 +3,7 @@
 import pytest
 
 from lotwash import workspace
-from lotwash.llm import buckets, chosen_path, crowds
+from lotwash.llm import buckets, chosen_path, crowds, decontamination
 from lotwash.operators import components, lookup
 
 
@@ -13,6 +13,7 @@ def as_if_crowded(monkeypatch, settings):
     monkeypatch.setattr(buckets, "BLOCK_ROWS", 8)
     monkeypatch.setattr(chosen_path, "SMALL_BUCKET", 6)
     monkeypatch.setattr(crowds, "FEW_HOLDERS", 4)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 40)
     monkeypatch.setattr(components, "LINKS_AT_ONCE", 200)
     monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", 5000)

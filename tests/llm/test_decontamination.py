@@ -6,10 +6,11 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lotwash.llm.arrays import RollingHash
 from lotwash.llm.decontamination import drop_contaminated, find_contamination, telling_seeds
-from lotwash.llm.tiling import greedy_tiles
+from lotwash.llm.tiling import IndexedText
 from lotwash.operators.columns import local_frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffle_meter
 from tests.llm.corpora import by_id, documents, mutated, prose, with_clashing_columns
 
 SEQUENCES = st.lists(st.integers(1, 3), max_size=25)
@@ -53,7 +54,7 @@ def assert_matches_tiling_of_all_pairs(spark, texts, items):
 @settings(deadline=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES, st.integers(1, 4))
 def test_tiling_matches_brute_force(pattern, text, min_length):
-    tiles = greedy_tiles(np.array(pattern, np.int64), np.array(text, np.int64), min_length)
+    tiles = IndexedText(np.array(text, np.int64), min_length).tiles(np.array(pattern, np.int64))
     assert tiles == plain_tiles(pattern, text, min_length)
 
 
@@ -79,6 +80,37 @@ def test_an_opening_that_many_items_share_still_counts_towards_their_coverage(sp
     assert_matches_tiling_of_all_pairs(spark, texts, items)
 
 
+def test_a_page_that_holds_a_whole_benchmark_is_shuffled_a_bounded_number_of_times(spark):
+    chance = random.Random(7)
+    items = [["which", "of", "these", "is", "true", *prose(chance, 25)] for _ in range(5000)]
+    page = " ".join(word for item in items for word in item[12:] + ["or"] + item[:12] + ["no"])
+    tests = benchmark(spark, list(enumerate(map(" ".join, items))))
+    with shuffle_meter(spark) as shuffled:
+        (row,) = find_contamination(documents(spark, [(1, page)]), tests).collect()
+    assert [[page[start:end].split() for start, end in match.spans] for match in row.matches] == [
+        [item[12:], item[:12]] for item in items
+    ]
+    assert shuffled.n_bytes < 40 * len(page)
+
+
+def test_tiling_takes_work_in_step_with_the_items_that_a_text_holds(monkeypatch):
+    n_hashed, hash_runs = [], RollingHash.of
+
+    def count_and_hash(hashes, starts, ends):
+        n_hashed[-1] += len(starts)
+        return hash_runs(hashes, starts, ends)
+
+    monkeypatch.setattr(RollingHash, "of", count_and_hash)
+    for n_items in (500, 2000):
+        n_hashed.append(0)
+        items = np.random.default_rng(0).integers(9, 2**62, (n_items, 30))
+        items[:, :6] = range(1, 7)
+        text = IndexedText(np.insert(items, 6, 8, axis=1).ravel(), 4)
+        for number, item in enumerate(items):
+            assert text.tiles(item) == [(6, 31 * number + 7, 24), (0, 0, 6)]
+    assert n_hashed[1] <= 4.1 * n_hashed[0]
+
+
 def test_stock_phrases_are_joined_on_only_where_they_could_make_a_match(spark):
     def places(item, seeds):
         return [(item, len(seeds) + 1, place, seed) for place, seed in enumerate(seeds)]
