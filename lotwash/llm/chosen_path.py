@@ -30,8 +30,9 @@ from lotwash.llm.expressions import exact_threshold
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words, shingle_sets
 from lotwash.operators.columns import union_all
-from lotwash.operators.lookup import lookup
-from lotwash.workspace import Measured, Scratch, measure
+from lotwash.operators.components import connected_components
+from lotwash.operators.lookup import lookup, sparse_lookup
+from lotwash.workspace import Measured, Scratch, checkpoint, measure
 
 PATH_TOKENS = 128
 
@@ -58,7 +59,8 @@ def similarity_classes(
     Shingles ignore case and spacing. A text of fewer words is one shingle; a null or blank text has
     none and is a class of its own. Repeated rows are linked like any copies and are all returned.
     A row without an id keeps none, and names its class only if no member has one. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A long text is read whole, and takes about 30 bytes
+    of a task's memory per character.
     """
     classes = _classes(docs, threshold, shingle_words, recall)
     rows = addressed_rows(docs).select(*ADDRESS, F.col("row.doc_id").alias("given_id"))
@@ -72,21 +74,32 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.999
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    recall: float = 0.999,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """``docs``, with all its columns, reduced to one row for each of its ``similarity_classes``.
 
     The first document of a class stays. If its row is repeated, the same one of them always does.
+
+    ``originals`` are the documents as they were before some of their lines went. Line removal
+    strips a near copy down to its few changed lines, which resemble nothing. So documents whose
+    originals are in one class are linked too. An original has the document's id and all its lines.
     """
     classes = _classes(docs, threshold, shingle_words, recall)
+    if originals is not None:
+        earlier = _classes(originals, threshold, shingle_words, recall)
+        classes = _merged(classes.frame, _inherited(docs, originals, earlier))
     rows = addressed_rows(docs)
     firsts = (
-        lookup(rows, classes, ["text_hash"], "inner")
+        sparse_lookup(rows, classes, ["text_hash"], "inner")
         .where("first = (doc_id, text_hash)")
         .groupBy("text_hash")
         .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
     )
-    unlinked = lookup(rows, classes, ["text_hash"], "anti")
+    unlinked = sparse_lookup(rows, classes, ["text_hash"], "anti")
     return unlinked.select("row.*").union(firsts.select("row.*"))
 
 
@@ -119,7 +132,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
         counts = distinct.select("member", "doc_id", "copies")
         wanted = counts.join(near, "member").withColumn("text_hash", F.col("member"))
         sets = map_texts(
-            lookup(texts, wanted, ADDRESS, "inner").dropDuplicates(["member"]),
+            sparse_lookup(texts, wanted, ADDRESS, "inner").dropDuplicates(["member"]),
             partial(_shingles, shingle_words),
             "member long, bucket long, copies long, elements array<long>",
         )
@@ -142,6 +155,46 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
         return measure(classes.select("text_hash", "first", "class_size", "n_links"))
 
 
+def _inherited(docs: DataFrame, originals: DataFrame, classes: Measured) -> DataFrame:
+    """The address of each document whose original is in one of ``classes``, with that ``label``."""
+
+    def with_lines(frame: DataFrame) -> DataFrame:
+        filled = r"filter(split(text, '\n'), line -> line RLIKE '\\S')"
+        hashed = f"transform({filled}, line -> xxhash64(line)) AS lines"
+        return addressed_texts(frame).selectExpr(*ADDRESS, hashed)
+
+    sources = measure(
+        sparse_lookup(with_lines(originals), classes, ["text_hash"], "inner")
+        .selectExpr("doc_id", "first", "explode(lines) AS line")
+        .groupBy("doc_id", "line")
+        .agg(F.expr("min(xxhash64(first)) AS label"))
+    )
+    ids = sources.frame.select("doc_id").distinct()
+    suspects = sparse_lookup(with_lines(docs), ids, ["doc_id"], "semi")
+    return (
+        lookup(suspects.selectExpr(*ADDRESS, "explode(lines) AS line"), sources, ["doc_id", "line"])
+        .groupBy(*ADDRESS)
+        .agg(F.expr("if(count(label) = count(*), min(label), NULL) AS label"), F.max("label"))
+        .where("label = `max(label)`")
+        .select(*ADDRESS, "label")
+    )
+
+
+def _merged(classes: DataFrame, inherited: DataFrame) -> Measured:
+    """The ``first`` address by ``text_hash``, with the classes of both kinds closed into groups."""
+    members = checkpoint(
+        classes.selectExpr("text_hash", "xxhash64(first) AS label", "first").union(
+            inherited.selectExpr("text_hash", "label", "(doc_id, text_hash)")
+        )
+    )
+    groups = connected_components(members.drop("first")).toDF("text_hash", "group")
+    grouped = members.groupBy("text_hash").agg(F.min("first").alias("own")).join(
+        groups, "text_hash"
+    )
+    firsts = grouped.groupBy("group").agg(F.min("own").alias("first"))
+    return measure(lookup(grouped, firsts, ["group"], "inner").select("text_hash", "first"))
+
+
 def _distinct_texts(texts: DataFrame, shingle_words: int) -> DataFrame:
     """One ``member`` per text that has words, with its first id, its copies and its tokens."""
     schema = f"{ADDRESS_SCHEMA}, tokens array<int>, sketch array<long>"

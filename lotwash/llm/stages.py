@@ -1,12 +1,13 @@
 """The steps from a raw corpus to a training mix. Each takes the documents that the last one kept.
 
-They carry all columns along. The operators that they call state what becomes of odd rows.
+Every stage carries all columns along, whatever their names, and gives an empty table for an empty
+one. Texts of any length are judged whole; the operators state how much memory that takes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwash.llm import chosen_path, decontamination, language, line_dedup, mixing
-from lotwash.llm.jobs import BENCHMARK, SOURCE_WEIGHTS
+from lotwash.llm.jobs import BENCHMARK, DOCUMENTS, SOURCE_WEIGHTS
 from lotwash.sources.tables import read_table
 
 
@@ -30,9 +31,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of equal or similar texts.
 
-    Of repeated rows one stays, and null ids come last. Null and blank texts pass unchanged.
+    Documents are similar if their texts are, or if they were before lines were removed from them,
+    as the folder's documents show. Of repeated rows one stays, and null ids come last. Null and
+    blank texts pass unchanged.
     """
-    return chosen_path.drop_near_duplicates(docs)
+    return chosen_path.drop_near_duplicates(docs, originals=read_table(spark, data_dir, DOCUMENTS))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

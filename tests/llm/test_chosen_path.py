@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from unittest.mock import Mock
 
-from lotwash.llm import buckets, chosen_path, clusters
+import pytest
+
+from lotwash.llm import buckets, chosen_path, clusters, crowds
 from lotwash.llm.chosen_path import drop_near_duplicates, runs_for_recall, similarity_classes
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffle_meter
 from tests.llm import corpora
 from tests.llm.corpora import documents, mutated, prose, with_clashing_columns
 
@@ -42,6 +44,8 @@ def test_links_among_a_few_long_near_copies_count_once(spark, monkeypatch):
 
 def test_a_long_chain_is_compared_bucket_by_bucket(spark, monkeypatch):
     monkeypatch.setattr(buckets, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(clusters, "SPRAWLING_BLOCKS", 2)
+    monkeypatch.setattr(crowds, "FEW_HOLDERS", 2)
     monkeypatch.setattr(clusters, "deal_tiles", spy := Mock(wraps=clusters.deal_tiles))
     chance = random.Random(4)
     scroll = prose(chance, 4100)
@@ -53,6 +57,50 @@ def test_a_long_chain_is_compared_bucket_by_bucket(spark, monkeypatch):
     assert max(size for _, size in compared) < len(rows) / 5
 
 
+def test_a_dense_group_keeps_its_exact_links_through_patterns_and_rare_elements(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 8)
+    chance = random.Random(6)
+    template = prose(chance, 120)
+
+    def filled(n_values):
+        slots = {place: f"v{chance.randrange(n_values)}" for place in (10, 50, 90)}
+        return [slots.get(place, word) for place, word in enumerate(template)]
+
+    texts = [filled(n_values) for n_values in (4, 30, 10**9) for _ in range(120)]
+    texts += [mutated(chance, template, chance.randint(0, 3)) for _ in range(200)]
+    texts += [template + prose(chance, chance.randint(1, 35)) for _ in range(100)]
+    rows = list(enumerate(map(" ".join, texts)))
+    assert_same_rows(similarity_classes(documents(spark, rows)), brute_force(rows))
+
+
+@pytest.mark.parametrize("places", [range(200), (20, 90, 160)])
+def test_doubling_a_dense_group_doubles_its_shuffle(spark, places):
+    chance, n_bytes = random.Random(3), []
+    template = prose(chance, 200)
+
+    def variant(doc_id):
+        changed = chance.sample(places, 3)
+        return " ".join(f"own{doc_id}" if i in changed else w for i, w in enumerate(template))
+
+    for size in (4000, 8000):
+        docs = documents(spark, [(doc_id, variant(doc_id)) for doc_id in range(size)])
+        with shuffle_meter(spark) as shuffled:
+            similarity_classes(docs)
+        n_bytes.append(shuffled.n_bytes)
+    assert n_bytes[1] < 2.2 * n_bytes[0]
+
+
+def test_remnants_are_linked_through_their_originals_and_other_texts_are_not(spark):
+    chance = random.Random(8)
+    a, b, c, d, e, f, g = (" ".join(prose(chance, n)) for n in (300, 9, 9, 9, 9, 300, 50))
+    originals = [(0, a), (1, f"{a}\n{b}"), (2, f"{a}\n{c}"), (None, f"{d}\n{a}"), (4, f"{a}\n{e}")]
+    originals += [(None, f), (5, g), (6, None)]
+    # The first document of the group is gone, and id 4 now has a text that its original lacked.
+    rows = [(1, b), (2, f"\n{c}"), (None, d), (4, f"{e}\n{g}x"), (None, f), (6, None), (7, c)]
+    kept = drop_near_duplicates(documents(spark, rows), originals=documents(spark, originals))
+    assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:6]])
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     rows = []
     for pair in range(600):

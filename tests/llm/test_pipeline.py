@@ -5,7 +5,7 @@ from collections import Counter
 
 import corpus_pipeline
 from lotwash.operators.columns import local_frame
-from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import by_id, documents, mutated, prose, with_clashing_columns
 
 
 def run(spark, folder, docs, items):
@@ -33,10 +33,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         (None, clean[28], None, None),
         rows[3],
     ]
+    # Line removal leaves only the changed lines of these near copies of document 60.
+    poem = prose(chance, 400)
+    for doc_id in range(60, 70):
+        words = mutated(chance, poem, 4 * (doc_id > 60))
+        rows.append((doc_id, "\n".join(" ".join(words[i : i + 5]) for i in range(0, 400, 5))))
     docs = with_clashing_columns(documents(spark, rows))
     *filtered, mix = run(spark, tmp_path, docs, [item])
     left = Counter(row[0] for row in rows)
-    for stage, gone in zip(filtered, [[50, 51, 52], [53], [3, 55], [56]], strict=True):
+    planted = [[50, 51, 52], [53], [3, 55, *range(61, 70)], [56]]
+    for stage, gone in zip(filtered, planted, strict=True):
         left -= Counter(gone)
         assert stage.dtypes == docs.dtypes
         assert Counter(row.doc_id for row in stage.select("doc_id").collect()) == left
