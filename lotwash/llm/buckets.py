@@ -96,7 +96,10 @@ def deal_tiles(rows: DataFrame, crowds: Measured, across_blocks: bool = True) ->
 
 
 def map_tiles(
-    tiles: DataFrame, task: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+    tiles: DataFrame,
+    task: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The rows that ``task`` makes of batches of whole tiles, each tile's rows side by side."""
 
@@ -112,7 +115,8 @@ def map_tiles(
         if unfinished is not None:
             yield from task(unfinished)
 
-    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), run, schema)
+    dealt = tiles.repartition(n_tasks, "tile") if n_tasks else tiles.repartition("tile")
+    return map_batches(dealt.sortWithinPartitions("tile"), run, schema)
 
 
 def meeting_pairs(sides: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

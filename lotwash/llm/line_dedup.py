@@ -4,7 +4,7 @@ The filters are those of Xiao, Wang, Lin and Yu ("Efficient similarity joins for
 detection", WWW 2008). With words ordered from rare to common, similar lines share one of their
 first few (prefix filter), have like sizes (length filter), and have enough words left after the
 first shared one (positional filter). Parity bitmaps bound the overlap of the remaining pairs, and
-those that pass are verified. No step can lose a match.
+those that pass are verified. Crowded words are split on further ones. No step can lose a match.
 """
 
 from collections.abc import Iterator
@@ -35,11 +35,12 @@ from lotwash.llm.documents import (
 )
 from lotwash.llm.expressions import exact_threshold, let
 from lotwash.llm.prefix_packs import map_prefix_tiles, packed_bytes
+from lotwash.llm.prefix_trees import split_crowds
 from lotwash.llm.rarity import Rarity, word_rarity
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words
 from lotwash.operators.columns import union_all
-from lotwash.operators.lookup import lookup
+from lotwash.operators.lookup import lookup, sparse_lookup
 from lotwash.workspace import Measured, Scratch, measure
 
 # One match condemns a line, so a tile first offers only its few likeliest partners. A line that
@@ -52,7 +53,7 @@ _SALTS = 256
 
 _LINE_SCHEMA = (
     f"{ADDRESS_SCHEMA}, line_no int, member long, size int, bitmap array<long>, n_unique int,"
-    " prefix array<int>, n_bytes long"
+    " prefix array<long>, n_bytes long"
 )
 _OFFER_SCHEMA = "member long, partner long"
 
@@ -67,10 +68,12 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int
 
     Blank lines always stay, and a null text stays null. Rows equal in id and text are one document
     and get the same result; rows without an id come last. Other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. A long text or line is read whole, and takes about 30 bytes of a task's
+    memory per character.
     """
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    return lookup(addressed_rows(docs), _removals(docs, threshold, counter_bits), ADDRESS).select(
+    rows, removals = addressed_rows(docs), _removals(docs, threshold, counter_bits)
+    return sparse_lookup(rows, removals, ADDRESS).select(
         "row.doc_id",
         _remaining_text().alias("text"),
         F.size(removed).alias("n_removed_lines"),
@@ -85,7 +88,7 @@ def drop_repeated_lines(
 
     A document that loses all its words goes. ``n_chars``, if present, follows the new text.
     """
-    found = lookup(addressed_rows(docs), _removals(docs, threshold, counter_bits), ADDRESS)
+    found = sparse_lookup(addressed_rows(docs), _removals(docs, threshold, counter_bits), ADDRESS)
     return rows_with_text(found.where("emptied IS NOT TRUE"), _remaining_text())
 
 
@@ -106,7 +109,8 @@ def _removals(docs: DataFrame, threshold: float, counter_bits: int) -> Measured:
     with Scratch(spark) as scratch:
         described = map_texts(texts, partial(_describe_lines, rarity, exact), _LINE_SCHEMA)
         lines = mark_repeats(scratch.stage(described), "member", LINE_ADDRESS)
-        matched = _matched_sets(one_per_key(lines, "member", scratch), texts, exact, scratch)
+        distinct = one_per_key(lines, "member", scratch)
+        matched = _matched_sets(distinct, texts, rarity, exact, scratch)
         judged = lookup(lines, matched.withColumn("matched", F.lit(True)), ["member"]).selectExpr(
             *LINE_ADDRESS, "is_repeat OR matched IS TRUE AS removed"
         )
@@ -118,9 +122,15 @@ def _removals(docs: DataFrame, threshold: float, counter_bits: int) -> Measured:
 
 
 def _matched_sets(
-    lines: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch
+    lines: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
     """Each ``member`` of ``lines``, which are distinct as sets, that matches an earlier one."""
+
+    def words_of(members: DataFrame) -> DataFrame:
+        wanted = lookup(lines.select("member", *LINE_ADDRESS), members, ["member"], "semi")
+        fetched = fetch_lines(texts, wanted, ["member"]).select("member", "text")
+        return map_texts(fetched, partial(_ranked_words, rarity), "member long, words array<long>")
+
     entries = lines.selectExpr("*", "posexplode(prefix) AS (place, bucket)").selectExpr(
         "bucket", "member", "doc_id", "size", "n_unique + place AS position", "bitmap"
     )
@@ -129,7 +139,7 @@ def _matched_sets(
     while True:
         offers = scratch.stage(offers.distinct().selectExpr("*", f"pmod(member, {_SALTS}) AS salt"))
         found.append(_verified(offers.dropna(), lines, texts, threshold, scratch))
-        spare = offers.where("partner IS NULL").select("member", F.lit(False).alias("settled"))
+        spare = offers.where("partner IS NULL").select("member", F.lit(True).alias("is_open"))
         still_open = measure(spare.join(found[-1], "member", "anti"))
         if not still_open.n_rows:
             return union_all(found)
@@ -139,7 +149,11 @@ def _matched_sets(
         n_open = still_open.n_rows
         wanted = lookup(entries, still_open, ["member"], "semi").select("bucket").distinct()
         rows = lookup(lookup(entries, wanted, ["bucket"], "semi"), still_open, ["member"])
-        rows = rows.fillna({"settled": True})
+        rows = scratch.stage(rows.fillna({"is_open": False}))
+        if across_blocks:
+            rows = split_crowds(rows, words_of, threshold, scratch)
+        else:
+            rows = rows.withColumn("settled", ~F.col("is_open"))
         tiles = deal_tiles(rows, crowded_buckets(rows, estimate=True), across_blocks)
         offers = map_tiles(tiles, partial(_offer_partners, threshold, n_offers), _OFFER_SCHEMA)
 
@@ -185,11 +199,17 @@ def _describe_lines(
         "size": sets.sizes,
         "bitmap": bitmaps,
         "n_unique": prefix.sizes - recurring.sizes,
-        "prefix": recurring.holding(recurring.values.astype(np.uint32)),
+        "prefix": recurring,
         "n_bytes": packed_bytes(recurring, bitmaps),
     }
 
 
+def _ranked_words(rarity: Broadcast, texts: list[str], rows: pa.RecordBatch) -> Columns:
+    words = Words(texts).by_text
+    ranked = words.holding(rarity.value.ranked(words.values))
+    return {"member": rows["member"], "words": ranked.as_sets()}
+
+
 def _similar_lines(threshold: Fraction, texts: list[str], rows: pa.RecordBatch) -> Columns:
     """The members whose text is two lines that are similar."""
     words = Words(texts)
@@ -202,7 +222,7 @@ def _offer_partners(threshold: Fraction, n_offers: int, tiles: pa.RecordBatch) -
     """The likeliest earlier partners of each open line, and a null partner if it may have more."""
     tiles = tiles.take(np.argsort(_tile_and_size(tiles)))
     members, doc_ids = tiles["member"].to_numpy(), tiles["doc_id"].to_numpy()
-    is_open = ~tiles["settled"].to_numpy(zero_copy_only=False)
+    is_open = tiles["is_open"].to_numpy(zero_copy_only=False)
     has_more = is_open & (tiles["side"].to_numpy() == Side.ALONE)
     for a, b, distance in _filtered_pairs(tiles, threshold):
         # Within one id, verification decides which of two lines is the earlier.

@@ -28,6 +28,7 @@ SHARD_BYTES = 4 * 1024 * 1024
 SPLIT_CELLS = 1 << 22
 
 _MIN_SHARDS_PER_PARTITION = 8
+_FULL_SHARDS_PER_TASK = 6
 
 # The fields that vary least lie side by side, where they compress as one.
 _ENTRY = np.dtype(
@@ -57,16 +58,15 @@ def map_prefix_tiles(
     """
     spark = lines.sparkSession
     splits = spark.sparkContext.broadcast(_split_table(lines))
-    n_shards = max(
-        math.ceil((lines.agg(F.sum("n_bytes")).first()[0] or 0) / SHARD_BYTES),
-        _MIN_SHARDS_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS)),
-    )
+    n_full = math.ceil((lines.agg(F.sum("n_bytes")).first()[0] or 0) / SHARD_BYTES)
+    n_shards = max(n_full, _MIN_SHARDS_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    n_tasks = max(n_full // _FULL_SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
     packs = map_batches(
         lines.select("member", "doc_id", "size", "n_unique", "prefix", "bitmap", "n_bytes"),
         partial(_pack_batches, splits, n_shards),
         "tile long, entries binary, bitmaps binary",
     )
-    return map_tiles(packs, lambda shards: task(_unpack(shards)), schema)
+    return map_tiles(packs, lambda shards: task(_unpack(shards)), schema, n_tasks)
 
 
 def _split_table(lines: DataFrame) -> np.ndarray:
@@ -94,7 +94,7 @@ def _pack(lines: pa.RecordBatch, splits: np.ndarray, n_shards: int) -> Columns:
     prefixes, bitmaps = Ragged.from_arrow(lines["prefix"]), Ragged.from_arrow(lines["bitmap"])
     halvings = splits[prefixes.values & (len(splits) - 1)].astype(np.int64)
     blocks = lines["member"].to_numpy()[prefixes.owners] & ((1 << halvings) - 1)
-    tiles = mix((blocks << 32 ^ prefixes.values).view(np.uint64))
+    tiles = mix(mix(blocks.view(np.uint64)) ^ prefixes.values.view(np.uint64))
     shards = tiles % n_shards
     order = np.argsort(shards)
     line, bounds = prefixes.owners[order], run_offsets(shards[order])
@@ -125,6 +125,6 @@ def _unpack(packs: pa.RecordBatch) -> pa.RecordBatch:
         {
             **{name: entries[name].copy() for name in _ENTRY.names if name != "width"},
             "bitmap": pa.ListArray.from_arrays(offsets_of(entries["width"]), longs),
-            "settled": np.zeros(len(entries), bool),
+            "is_open": np.ones(len(entries), bool),
         }
     )

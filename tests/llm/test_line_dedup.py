@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lotwash.llm import line_dedup
+from lotwash.llm import buckets, line_dedup
 from lotwash.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, mutated, prose, similar, with_clashing_columns
@@ -49,6 +49,28 @@ def test_few_offers_and_shared_counters_lose_nothing(spark, monkeypatch):
     assert_same_rows(result, brute_force(rows, 0.6))
 
 
+def test_a_small_vocabulary_is_split_on_further_words(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 12)
+    sizes, split_crowds = [], line_dedup.split_crowds
+
+    def count_and_split(entries, *arguments):
+        split = split_crowds(entries, *arguments)
+        for rows in (entries.selectExpr("*", "NOT is_open AS settled"), split):
+            sizes.append(buckets.deal_tiles(rows, buckets.crowded_buckets(rows)).count())
+        return split
+
+    monkeypatch.setattr(line_dedup, "split_crowds", count_and_split)
+    chance, vocabulary = random.Random(7), [f"w{i}" for i in range(30)]
+    lines = [chance.sample(vocabulary, chance.choice([1, 2, 4, 5, 9, 10])) for _ in range(2000)]
+    lines += [chance.sample(line, len(line) - 1) for line in lines[::10]]
+    # These share all their common words, but have too many of their own to match each other.
+    lines += [[*"abcdefghijklmnopq", f"x{i}", f"y{i}", f"z{i}"] for i in range(300)]
+    lines.insert(-20, [*"abcdefghijklmnopq"])
+    rows = list(enumerate(map(" ".join, lines)))
+    assert_same_rows(deduplicate_lines(documents(spark, rows)), brute_force(rows, 0.8))
+    assert sizes[1] < sizes[0] / 3
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"w{i}" for i in range(100_000))
     rows = [

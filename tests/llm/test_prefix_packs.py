@@ -10,14 +10,14 @@ from lotwash.llm.buckets import Side
 from lotwash.operators.columns import local_frame
 
 LINES = (
-    "member long, doc_id long, size int, n_unique int, prefix array<int>, bitmap array<long>,"
+    "member long, doc_id long, size int, n_unique int, prefix array<long>, bitmap array<long>,"
     " n_bytes long"
 )
 SEEN = (
     "member long, doc_id long, size int, position int, bitmap array<long>, tile int, side byte,"
     " n_beside int"
 )
-COMMON_WORD = -(2**31)
+COMMON_WORD = -(2**63)
 
 
 @pytest.mark.parametrize("n_cells", [2, prefix_packs.SPLIT_CELLS])
