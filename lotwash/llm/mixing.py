@@ -73,7 +73,9 @@ def plan_mix(
 
     Null is a source like any other. A null or blank text has size 0 and is never taken. Rows equal
     in id, text and source all count, and are drawn together. Keys come from hashes, so reruns agree
-    however the rows are partitioned. Other columns are ignored, and an empty table gives no rows.
+    however the rows are partitioned; documents that tie in quality are drawn in that random order,
+    and equal keys by id. A long text is counted whole, and passed over if it does not fit. Other
+    columns are ignored, and an empty table gives no rows.
     """
     units = _planned_units(docs, weighting, budget_share, max_epochs, quality, seed)
     rows = _sourced(docs).select(*_UNIT, F.col("row.doc_id").alias("given_id"))

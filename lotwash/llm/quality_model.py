@@ -44,7 +44,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5.
 
     Only the text is read, and a null one scores like an empty one. Each row, repeated or without an
-    id, gets its own score, other columns are ignored, and an empty table gives no rows.
+    id, gets its own score, other columns are ignored, and an empty table gives no rows. A long
+    text is scored whole, and takes about 35 bytes of a task's memory per character.
     """
     require_columns(docs, ["doc_id", "text"])
     score = text_function(docs.sparkSession, partial(_scores, model), "score double")

@@ -174,7 +174,8 @@ def judge_quality(docs: DataFrame, cascade: Cascade) -> DataFrame:
 
     Where several rules would reject a text, the cascade's order decides which one is named. Under
     the standard rules a null or empty text is too short. Each row, repeated or without an id, is
-    judged on its own, other columns are ignored, and an empty table gives no rows.
+    judged on its own, other columns are ignored, and an empty table gives no rows. A long text is
+    judged whole, with all its words on the heap, in n log n steps for n words.
     """
     require_columns(docs, ["doc_id", "text"])
     judged = docs.select("doc_id", cascade.first_failure(_unmeasured()).alias("rejected_by"))

@@ -1,6 +1,9 @@
-"""Targets by hand, and the properties of the weighted sample that meets them."""
+"""The mix against plain Python, targets by hand, and the properties of the weighted sample."""
 
+import math
 import random
+from collections import Counter
+from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +20,52 @@ def corpus(spark, sizes_by_source):
     return documents(spark, rows)
 
 
+def plain_targets(sizes):
+    weights = dict(
+        zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1]))
+    )
+    targets = {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        if not (full := [source for source, w in weights.items() if level * w > 3 * sizes[source]]):
+            return targets | {source: level * weight for source, weight in weights.items()}
+        for source in full:
+            targets[source], _ = 3.0 * sizes[source], weights.pop(source)
+
+
+def plain_draw(queue, gap, target):
+    """The ids that fill a gap, from pairs of size and id in the order of their keys."""
+    drawn = []
+    while fitting := [doc for doc in queue if doc[0] <= gap]:
+        totals = accumulate(size for size, _ in fitting)
+        taken = [doc for doc, total in zip(fitting, totals) if total <= gap]
+        drawn, gap = drawn + taken, gap - sum(size for size, _ in taken)
+        queue = [doc for doc in queue if doc not in taken and gap > max(target / 200, doc[0] / 2)]
+    overshooting = sorted((doc for doc in queue if doc[0] < 2 * gap), key=lambda doc: doc[0])
+    return {doc_id for _, doc_id in drawn + overshooting[:1]}
+
+
+def test_matches_plain_python_with_documents_that_tie(spark, at_any_size):
+    chance, sources = random.Random(7), ["a"] + ["b", "c", None] * 6 + ["d"] * 20
+    texts = [" ".join(prose(chance, chance.choice([3, 20, 400]), "ka lo mi")) for _ in range(60)]
+    rows = [(i, chance.choice(texts), "aa", chance.choice(sources)) for i in range(300)]
+    docs, sizes, keys, expected = documents(spark, rows), Counter(), {}, []
+    lots = dict(docs.selectExpr("doc_id", "xxhash64(doc_id, xxhash64(text), 0)").collect())
+    for doc_id, text, _, source in rows:
+        words, uniform = text.split(), (lots[doc_id] % 2**64 // 2**12 + 0.5) / 2**52
+        quality = (math.log1p(len(set(words))) / math.log(len(words) + 2)) ** 8
+        keys[source, len(words), doc_id] = -math.log(uniform) / quality
+        sizes[source] += len(words)
+    for source, target in plain_targets(sizes).items():
+        queue = [doc[1:] for doc in sorted(keys, key=keys.get) if doc[0] == source]
+        n_epochs, gap = divmod(target, sizes[source])
+        drawn = plain_draw(queue, gap, target)
+        expected += [
+            (i, n, sizes[source], target, n * int(n_epochs + (i in drawn))) for n, i in queue
+        ]
+    assert_same_rows(plan_mix(docs, cycling_weights([5, 2, 1])).drop("copies", "source"), expected)
+
+
 def test_capped_targets_are_reshared_and_epochs_come_first(spark, at_any_size):
     docs = corpus(spark, {"Z": [10] * 2, "a": [10] * 9, "é": [10] * 69, None: [10] * 20})
     plan = plan_mix(docs, cycling_weights([5, 2, 1]))

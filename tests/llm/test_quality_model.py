@@ -1,6 +1,8 @@
 """The additive model learns shapes and interactions, and scores texts that it has not seen."""
 
+import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -35,6 +37,52 @@ def test_an_interaction_needs_and_gets_its_pair():
     assert accuracy > 0.95 and held_out_accuracy(label, n_pairs=0)[0] < 0.6
 
 
+def plain_boosting(rows, labels, cuts, terms, log_odds):
+    """Add one tree per term, found by trying every cut on the rows themselves."""
+    for term in terms:
+        chances = [1 / (1 + math.exp(-value)) for value in log_odds]
+
+        def slope(leaf):
+            return sum(labels[i] - chances[i] for i in leaf)
+
+        def value(leaf):
+            return slope(leaf) / (5 + sum(chances[i] * (1 - chances[i]) for i in leaf))
+
+        def leaves(members, at):
+            side = {i: tuple(rows[i][f] > cut for f, cut in zip(term, at)) for i in members}
+            return [[i for i in members if side[i] == own] for own in set(side.values())]
+
+        def best_split(members):
+            splits = [leaves(members, at) for at in product(*([*cuts[f], math.inf] for f in term))]
+            real = [split for split in splits if len(split) > 1] or splits
+            return max(real, key=lambda split: sum(slope(leaf) * value(leaf) for leaf in split))
+
+        tree = best_split(range(len(rows)))
+        for leaf in tree if len(term) == 2 else [
+            leaf for half in tree for leaf in best_split(half)
+        ]:
+            for i, step in product(leaf, [0.1 * value(leaf)]):
+                log_odds[i] += step
+    return [1 / (1 + math.exp(-value)) for value in log_odds]
+
+
+def test_the_fit_matches_boosting_in_plain_python():
+    rows = np.random.default_rng(1).integers(0, 6, (150, 3)).astype(float)
+    labels = (rows[:, 0] > 2) ^ (rows[:, 2] > 1) ^ (np.arange(150) % 7 == 0)
+    model = AdditiveModel.fit(rows, labels, n_cycles=5, n_pairs=1)
+    prior = [math.log((labels.sum() + 1) / (151 - labels.sum()))] * 150
+    terms = [(0,), (1,), (2,)] * 5 + [(0, 2)] * 5
+    expected = plain_boosting(rows.tolist(), labels.tolist(), [range(5)] * 3, terms, prior)
+    assert model.probabilities(rows) == pytest.approx(expected)
+
+
+def plain_score(model, text):
+    (features,) = text_features([text or ""])
+    bins = [sum(edge < value for edge in edges) for value, edges in zip(features, model.edges)]
+    parts = [table[tuple(bins[i] for i in term)] for term, table in model.tables.items()]
+    return 1 / (1 + math.exp(-model.intercept - sum(parts)))
+
+
 def test_features_of_a_known_text():
     blank, row = text_features([" \n", "Go go go.\nGo go go.\n12 #"])
     assert not blank.any()
@@ -66,7 +114,7 @@ def test_unseen_and_odd_rows_are_scored(spark):
     model = train_quality_model(docs, with_clashing_columns(local_frame(spark, labels, LABELS)))
     result = score_quality(docs, model)
     scored = by_id(result)
-    assert result.count() == 205
+    assert_same_rows(result.drop("predicted"), [(i, plain_score(model, t)) for i, t in rows + odd])
     assert [scored[i].predicted for i in range(120, 200)] == [1, 0] * 40
     assert scored[None].score == scored[0].score and scored[201].score == scored[202].score
     assert all(0 <= score <= 1 and flag == (score >= 0.5) for _, score, flag in scored.values())

@@ -37,6 +37,50 @@ def plain_counts(text):
     return len(words), n_chars, n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_failures(text):
+    """Whether each of the style rules rejects a text that has words."""
+    n_words, n_chars, n_symbols, *_ = plain_counts(text)
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if line.strip()]
+    return [
+        n_symbols > 0.1 * n_words,
+        sum(not any(map(str.isalpha, word)) for word in words) > 0.2 * n_words,
+        not 2 <= n_chars / n_words <= 12,
+        sum(map(str.isupper, text)) > 0.3 * len(text),
+        len("".join(set(lines))) < 0.7 * len("".join(lines)),
+        sum(line.lstrip()[:2] in ("- ", "* ", "• ") for line in lines) > 0.9 * len(lines),
+        sum(line.rstrip().endswith(("...", "…")) for line in lines) > 0.3 * len(lines),
+    ]
+
+
+def test_the_report_with_its_verdicts_matches_plain_python_on_odd_rows(spark):
+    chance = random.Random(4)
+    # Deliberate ways to spoil a line of made-up words.
+    spoilers = [
+        *(lambda line, mark=mark: line.replace(" ", mark) for mark in ("# ", " 12 ", "")),
+        str.upper,
+        lambda line: "subscribe-to-our-newsletter now",
+        lambda line: f" • {line}",
+        lambda line: f"{line}… ",
+    ]
+    rows = [(None, CLEAN), (-1, None), (-2, ""), (-3, CLEAN), (-3, CLEAN), (-3, CLEAN.upper())]
+    for doc_id, spoil in enumerate(spoilers * 40):
+        lines, share = [" ".join(prose(chance, 5)) for _ in range(40)], chance.uniform(0, 1.2)
+        rows.append((doc_id, "\n".join(spoil(x) if chance.random() < share else x for x in lines)))
+    judged = [plain_failures(text) for _, text in rows if not plain_counts(text)[-1]]
+    assert {failed.index(True) for failed in judged if sum(failed) == 1} == set(range(7))
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "0 AS n_words")
+    cascade = plan_cascade(docs, STYLE_RULES)
+    assert_same_rows(
+        quality_report(docs, cascade),
+        [
+            (doc_id, *plain_counts(text), not (plain_counts(text)[-1] or any(plain_failures(text))))
+            for doc_id, text in rows
+        ],
+    )
+    assert quality_report(docs.limit(0), cascade).isEmpty()
+
+
 def test_counts_match_plain_python(spark):
     chance = random.Random(8)
     alphabet = "aab#😀      \n\n\r\t\v"
