@@ -1,4 +1,10 @@
-"""The wordings of common public licences and of the notices that name them, by SPDX identifier."""
+"""The wordings of common public licences and of the names they go by, under SPDX identifiers.
+
+A match must hold all ``<<key phrases>>`` of its wording. A licence that is named without a known
+version is reported by its family alone, such as ``GPL``.
+"""
+
+from collections.abc import Iterator, Sequence
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -69,8 +75,8 @@ whatsoever resulting from loss of use, data or profits, whether in an action of
 or other tortious action, arising out of or in connection with the use or performance of this
 software."""
 
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-this file except in compliance with the License. You may obtain a copy of the License at
+_APACHE_HEADER = """Licensed under the <<Apache License, Version 2.0>> (the "License"); you may not
+use this file except in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
 
@@ -80,23 +86,22 @@ implied. See the License for the specific language governing permissions and lim
 License."""
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
-of the License, or (at your option) any later version."""
+terms of the <<GNU {} Public License>> as published by the Free Software Foundation, either
+<<version {} of the License>>, or (at your option) any later version."""
 
-_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
-v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the <<Mozilla Public License,
+v. 2.0>>. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
-# The GNU licences: identifier, the words before "Public License", and version.
+# The GNU licences: family, the words before "Public License", and versions.
 _GNU = (
-    ("GPL-2.0", "General", "2"),
-    ("GPL-3.0", "General", "3"),
-    ("LGPL-2.1", "Lesser General", "2.1"),
-    ("LGPL-3.0", "Lesser General", "3"),
-    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL", "General", ("1.0", "2.0", "3.0")),
+    ("LGPL", "Library General", ("2.0",)),
+    ("LGPL", "Lesser General", ("2.0", "2.1", "3.0")),
+    ("AGPL", "Affero General", ("1.0", "3.0")),
 )
 
-# The Creative Commons licences: abbreviation and full name.
+# The Creative Commons licences: abbreviation and full name. All have the same versions.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"),
     ("BY-SA", "Attribution-ShareAlike"),
@@ -105,34 +110,52 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
-
-# A one-sentence notice is one of these openings followed by one of these names.
-_OPENINGS = (
-    "Licensed under",
-    "Released under",
-    "Distributed under",
-    "This work is licensed under",
-    "This project is licensed under",
-)
-_NAMES = (
-    ("MIT", "the MIT License"),
-    ("ISC", "the ISC License"),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    *((spdx, f"the GNU {kind} Public License, version {version}") for spdx, kind, version in _GNU),
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# Each family with the titles that can mean nothing else, and its versions.
+_FAMILIES = (
+    ("MIT", (), ()),
+    ("ISC", (), ()),
+    ("Zlib", (), ()),
+    ("Unlicense", ("under the Unlicense",), ()),
+    ("BSD", ("BSD-style License",), ()),
+    *((f"BSD-{n}-Clause", (f"BSD {n}-Clause", f"{n}-Clause BSD"), ()) for n in (2, 3, 4)),
+    ("Apache", ("Apache Software License",), ("1.0", "1.1", "2.0")),
+    ("MPL", ("Mozilla Public License",), ("1.0", "1.1", "2.0")),
+    ("EPL", ("Eclipse Public License",), ("1.0", "2.0")),
+    ("BSL-1.0", ("Boost Software License",), ()),
+    ("CC0-1.0", ("CC0 1.0", "CC0 License", "under CC0", "Creative Commons Zero"), ()),
+    *(
+        (family, (family, f"GNU {family}", f"GNU {kind} Public License"), versions)
+        for family, kind, versions in _GNU
+    ),
     *(
-        (f"CC-{short}-{version}", name)
+        (f"CC-{short}", (f"CC {short}", f"Creative Commons {name}"), _CC_VERSIONS)
         for short, full in _CREATIVE_COMMONS
-        for version, edition in (("3.0", "3.0 Unported"), ("4.0", "4.0 International"))
-        for name in (f"CC {short} {version}", f"a Creative Commons {full} {edition} License")
+        for name in (short, full)
     ),
 )
 
+# An identifier such as "MIT" or "Apache 2.0" names a licence only beside one of these words.
+_CONTEXTS = ("{} License", "License: {}", "License-Identifier: {}", "Licensed under {}")
+
+
+def _names(
+    family: str, titles: Sequence[str], versions: Sequence[str]
+) -> Iterator[tuple[str, str]]:
+    """The ways to name a family and each of its versions. The sentence around them may be any."""
+    yield from ((family, title) for title in (*titles, *(c.format(family) for c in _CONTEXTS)))
+    for version in versions:
+        spdx = f"{family}-{version}"
+        yield from ((spdx, context.format(spdx)) for context in (*_CONTEXTS, "under {}"))
+        for title in (*titles, f"{family} License"):
+            full = title if title.endswith("License") else f"{title} License"
+            yield from ((spdx, f"{name}, version {version}") for name in (title, full))
+            yield spdx, f"version {version} of the {full}"
+
+
 # Pairs of a licence and one of its wordings.
-TEMPLATES = (
+TEXTS = (
     ("MIT", _MIT),
     ("ISC", _ISC),
     ("Unlicense", _UNLICENSE),
@@ -141,7 +164,11 @@ TEMPLATES = (
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MOZILLA_HEADER),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
-    *((spdx, _GNU_HEADER.format(kind, version)) for spdx, kind, version in _GNU),
-    *((spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
+    *(
+        (f"{family}-{version}", _GNU_HEADER.format(kind, version))
+        for family, kind, versions in _GNU
+        for version in versions
+    ),
 )
+NAMES = sorted({(spdx, f"<<{name}>>") for family in _FAMILIES for spdx, name in _names(*family)})
+TEMPLATES = (*TEXTS, *NAMES)

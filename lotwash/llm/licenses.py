@@ -1,8 +1,10 @@
 """Finding the licences that documents state, by the Dice coefficient of word bigrams.
 
-The scan is one Spark expression per row, without Python or a shuffle. Two exact filters spare it
-most comparisons: a passage can only match a template of about its own size, and only if the text
-holds one of a few bigrams that a match cannot all do without.
+The scan is one Spark expression per row, without Python or a shuffle. A template is compared with
+windows of the text, wherever they stand. Exact filters spare it nearly all of them: the text must
+hold an *anchor*, one of a few bigrams that a match cannot all do without, and text and window must
+be of a size that can reach the threshold. Taking in one more of the template's bigrams never lowers
+the coefficient, so windows begin and end only where runs of those bigrams do.
 """
 
 import json
@@ -10,19 +12,37 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.llm import signals
+from lotwash.functions.names import literal
 from lotwash.llm.expressions import exact_threshold, let
 from lotwash.llm.license_templates import TEMPLATES
 from lotwash.operators.columns import require_columns
 
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-
-_TEMPLATES = "array<struct<license: string, size: long, bigrams: array<string>>>"
-_FINDINGS = "array<struct<dice: double, size: long, license: string>>"
+# What varies between wordings of one name: articles, "version" and "v", endings, and a final ".0".
+_SKIPPED = (
+    r"(?:the\s+terms\s+of|the|an?|version)(?!\p{L})",
+    r"v\.?(?=\s*\d)",
+    r"(?=[acs])(?<=licen|deriv)\p{L}+",
+    r"\.0(?<=\d..)(?!\.?\d)",
+)
+
+# Stems, the parts of words that are also written apart, other words, numbers, and sentence ends.
+_WORDS = (
+    r"licen(?=[cs]ed?(?!\p{L}))|deriv(?=s|ative)",
+    r"non?(?=commercial|deriv)|share(?=alike)|(?:[al]?g|m)pl",
+    r"\p{L}+",
+    r"\d+(?:\.(?!0(?!\.?\d))\d+)*+",
+    r"\.(?=\s)",
+)
+_SENTENCE_END = "."
+_KEY_PHRASE = "(?s)<<(.*?)>>"
+
+_TEMPLATES = """array<struct<license: string, size: long, least: long, longest: long,
+    bigrams: array<string>, keys: array<string>, anchors: array<string>>>"""
+_FINDING = "struct<dice: double, size: long, license: string>"
+_MATCHES = f"array<struct<first: int, last: int, finding: {_FINDING}>>"
 
 
 def scan_licenses(
@@ -30,105 +50,184 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id``, its best ``license`` with the ``dice``, and all ``licenses`` found.
 
-    ``templates`` are pairs of a name and a wording. They are compared with the whole text and with
-    each of its sentences, lines and runs of paragraphs, in lower case and without punctuation. Each
-    such passage names its best template, if that reaches ``min_dice``; ties go to the longer
-    template and then to the later name.
+    ``templates`` are pairs of a name and a wording, in which ``<<key phrases>>`` give the licence's
+    name and version. A window of words matches if it has all key phrases and its bigrams reach
+    ``min_dice``. Case, punctuation and articles are ignored, and no bigram spans two sentences. Of
+    matches on mostly the same words the best counts; ties go to the longer template and then to the
+    later name. A name such as ``GPL`` gives way to a fuller one such as ``GPL-3.0``.
 
     A text without a match, such as a null, empty or one-word text, has a null ``license`` and
-    ``dice`` and no ``licenses``. Each row, repeated or without an id, gets its own answer, other
-    columns are ignored, and an empty table gives no rows.
+    ``dice`` and no ``licenses``. A long text is scanned whole, in time that grows with its length.
+    Each row, repeated or without an id, gets its own answer, other columns are ignored, and an
+    empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"])
     threshold = exact_threshold(min_dice)
-    prepared = _prepare(docs.sparkSession, templates)
+    prepared = [_bounded(row, threshold) for row in _described(docs.sparkSession, templates)]
     known = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES)
-    n_paragraphs = max((template["n_paragraphs"] for template in prepared), default=1)
-    text, anchors = F.col("text").cast("string"), _anchors(prepared, threshold)
-    best_matches = F.transform(
-        _passages(text, n_paragraphs), lambda passage: _best_match(passage, known, threshold)
-    )
-    findings = F.when(
-        F.exists(_bigrams(text), lambda bigram: bigram.isin(anchors)), F.array_compact(best_matches)
-    ).otherwise(F.array().cast(_FINDINGS))
-    return docs.select("doc_id", findings.alias("findings")).selectExpr(
-        "doc_id",
-        "array_max(findings).license AS license",
-        "array_max(findings).dice AS dice",
-        "sort_array(array_distinct(findings.license)) AS licenses",
+    is_anchor, is_known = (_among(prepared, field) for field in ("anchors", "bigrams"))
+    numbered = f"transform(bigrams, (bigram, place) -> if({is_known}, place, NULL))"
+    matches = _matches(F.col("bigrams"), F.col("places"), known, threshold)
+    is_vague = "exists(findings, fuller -> startswith(fuller.license, one.license || '-'))"
+    return (
+        docs.select("doc_id", F.explode(F.array(_bigrams(F.col("text").cast("string")))))
+        .toDF("doc_id", "bigrams")
+        .selectExpr(
+            "*",
+            f"""explode(array(if(exists(bigrams, bigram -> {is_anchor}),
+                array_compact({numbered}), NULL))) AS places""",
+        )
+        .select("doc_id", F.explode(F.array(F.when(F.isnotnull("places"), _unrivalled(matches)))))
+        .selectExpr("doc_id", "coalesce(col, array()) AS findings")
+        .selectExpr("doc_id", f"filter(findings, one -> NOT {is_vague}) AS findings")
+        .selectExpr(
+            "doc_id",
+            "array_max(findings).license AS license",
+            "array_max(findings).dice AS dice",
+            "sort_array(array_distinct(findings.license)) AS licenses",
+        )
     )
 
 
 def _bigrams(text: Column) -> Column:
-    """Each word with the next, and null for the last word."""
+    """Each word with the next, and null at the end of a sentence."""
 
     def paired(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+        def pair(word: Column, i: Column) -> Column:
+            following = F.get(words, i + 1)
+            is_within = (word != _SENTENCE_END) & (following != _SENTENCE_END)
+            return F.when(is_within, F.concat_ws(" ", word, following))
+
+        return F.transform(words, pair)
 
-    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return let(signals.matches(normalised, r"[\p{L}\p{N}]+"), paired)
+    pattern = rf"(?!\s)(?:{'|'.join(_SKIPPED)}|({'|'.join(_WORDS)}))"
+    return let(F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(pattern), 1), ""), paired)
 
 
-def _bigram_set(text: Column) -> Column:
-    return F.array_distinct(F.array_compact(_bigrams(text)))
+def _as_set(bigrams: Column) -> Column:
+    return F.array_distinct(F.array_compact(bigrams))
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
+def _described(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[Row]:
     """The templates' bigrams, found by the very expression that reads the documents."""
     wordings = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(wordings).alias("pair"))
     wording = F.col("pair")[1]
+    phrases = F.regexp_extract_all(wording, F.lit(_KEY_PHRASE), 1)
     described = rows.select(
         F.col("pair")[0].alias("license"),
-        _bigram_set(wording).alias("bigrams"),
-        F.size(F.split(wording, _PARAGRAPH_BREAK)).alias("n_paragraphs"),
+        _as_set(_bigrams(wording)).alias("bigrams"),
+        _as_set(F.flatten(F.transform(phrases, lambda phrase: _bigrams(phrase)))).alias("keys"),
+        (F.size(_bigrams(wording)) - 1).alias("length"),
     )
-    return [row.asDict() | {"size": len(row.bigrams)} for row in described.collect() if row.bigrams]
+    return [row for row in described.collect() if row.bigrams]
+
+
+def _bounded(template: Row, threshold: Fraction) -> dict:
+    """Add the ``least`` bigrams that a match shares, the ``longest`` window, and the anchors.
+
+    One key bigram is anchor enough, and otherwise one bigram more than a match may lack. Long ones
+    tend to be rare.
+    """
+    size, stretch = len(template.bigrams), (2 - threshold) / threshold
+    least = math.ceil(size / stretch)
+    anchors = sorted(template.keys, key=len)[-1:] or sorted(template.bigrams, key=len)[least - 1 :]
+    longest = math.floor(template.length * stretch)
+    return template.asDict() | {
+        "size": size, "least": least, "longest": longest, "anchors": anchors
+    }
+
+
+def _among(templates: list[dict], field: str) -> str:
+    listed = sorted({bigram for template in templates for bigram in template[field]})
+    return f"bigram IN ({', '.join(map(literal, listed))})" if listed else "false"
+
 
+def _matches(bigrams: Column, places: Column, templates: Column, threshold: Fraction) -> Column:
+    """All matching windows, given the ``places`` of the bigrams that any template has."""
 
-def _anchors(templates: list[dict], threshold: Fraction) -> list[str]:
-    """Of each template, one bigram more than a match may lack. Long ones tend to be rare."""
-    anchors = set()
-    for template in templates:
-        least_shared = math.ceil(template["size"] * threshold / (2 - threshold))
-        anchors.update(sorted(template["bigrams"], key=len)[least_shared - 1 :])
-    return sorted(anchors)
+    def of_text(present: Column) -> Column:
+        def can_match(template: Column) -> Column:
+            return (
+                F.exists(template.anchors, lambda anchor: F.array_contains(present, anchor))
+                & F.forall(template.keys, lambda key: F.array_contains(present, key))
+                & (F.size(F.array_intersect(template.bigrams, present)) >= template.least)
+            )
 
+        def of_template(template: Column) -> Column:
+            hits = F.filter(places, lambda at: F.array_contains(template.bigrams, bigrams[at]))
+            windows = let(hits, lambda found: _windows(found, template))
+            return F.transform(windows, lambda window: _match(bigrams, window, template, threshold))
 
-def _passages(text: Column, longest: int) -> Column:
-    """The text, its sentences, its lines, and its runs of up to ``longest`` paragraphs."""
+        return F.array_compact(F.flatten(F.transform(F.filter(templates, can_match), of_template)))
 
-    def runs(paragraphs: Column) -> Column:
-        def from_here(_: Column, i: Column) -> Column:
-            def up_to(last: Column) -> Column:
-                return F.concat_ws(" ", F.transform(F.sequence(i, last), lambda j: paragraphs[j]))
+    return let(F.array_distinct(F.transform(places, lambda at: bigrams[at])), of_text)
 
-            return F.transform(F.sequence(i, F.least(i + longest, F.size(paragraphs)) - 1), up_to)
 
-        return F.flatten(F.transform(paragraphs, from_here))
+def _windows(hits: Column, template: Column) -> Column:
+    """From the start of a run of hits to its end or to a later one's, within the size bounds."""
 
-    sentences, lines = F.split(text, _SENTENCE_BREAK), F.split(text, "\n")
-    sections = let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.array(text), sentences, lines, sections))
+    def between_runs(bounds: Column) -> Column:
+        last_run = F.size(bounds) - 2
 
+        def from_run(run: Column) -> Column:
+            def window(end: Column) -> Column:
+                first, last = hits[bounds[run]], hits[bounds[end + 1] - 1]
+                is_full = bounds[end + 1] - bounds[run] >= template.least
+                fits = is_full & ((last - first < template.longest) | (end == run))
+                return F.when(fits, F.struct(first.alias("first"), last.alias("last")))
 
-def _best_match(passage: Column, templates: Column, threshold: Fraction) -> Column:
-    def match(bigrams: Column) -> Column:
-        size = F.size(bigrams)
+            furthest = F.least(last_run, run + F.shiftright(template.longest, 1)).cast("int")
+            return F.array_compact(F.transform(F.sequence(run, furthest), window))
 
-        def reaches(shared: Column, template: Column) -> Column:
-            both = size + template["size"]
-            return 2 * threshold.denominator * shared >= threshold.numerator * both
+        return F.flatten(F.transform(F.sequence(F.lit(0), last_run), from_run))
 
-        def finding(template: Column) -> Column:
-            def scored(shared: Column) -> Column:
-                dice = (2 * shared / (size + template["size"])).alias("dice")
-                named = (template[name].alias(name) for name in ("size", "license"))
-                return F.when(reaches(shared, template), F.struct(dice, *named))
+    def begins_run(i: Column) -> Column:
+        return ~(F.get(hits, i) - F.get(hits, i - 1)).eqNullSafe(1)
 
-            return let(F.size(F.array_intersect(bigrams, template.bigrams)).cast("long"), scored)
+    return let(F.filter(F.sequence(F.lit(0), F.size(hits)), begins_run), between_runs)
 
-        candidates = F.filter(templates, lambda one: reaches(F.least(size, one["size"]), one))
-        return F.array_max(F.transform(candidates, finding))
 
-    return let(_bigram_set(passage), match)
+def _match(bigrams: Column, window: Column, template: Column, threshold: Fraction) -> Column:
+    """The window with its ``finding``, or null if it does not match."""
+
+    def compare(own: Column) -> Column:
+        def score(shared: Column) -> Column:
+            both = F.size(own) + template["size"]
+            reaches = 2 * threshold.denominator * shared >= threshold.numerator * both
+            is_named = F.forall(template.keys, lambda key: F.array_contains(own, key))
+            finding = F.struct(2 * shared / both, template["size"], template.license).cast(_FINDING)
+            return F.when(reaches & is_named, window.withField("finding", finding))
+
+        return let(F.size(F.array_intersect(own, template.bigrams)).cast("long"), score)
+
+    inside = F.transform(F.sequence(window["first"], window["last"]), lambda at: bigrams[at])
+    return let(_as_set(inside), compare)
+
+
+def _unrivalled(matches: Column) -> Column:
+    """The distinct findings that no better match beats, by one sweep along the text.
+
+    Two matches are rivals if they overlap in more than half of the longer one.
+    """
+
+    def step(state: Column, new: Column) -> Column:
+        def is_rival(old: Column) -> Column:
+            longer = F.greatest(old["last"] - old["first"], new["last"] - new["first"]) + 1
+            return 2 * (F.least(old["last"], new["last"]) - new["first"] + 1) > longer
+
+        passed = F.filter(state.open, lambda old: old["last"] < new["first"])
+        current = F.filter(state.open, lambda old: old["last"] >= new["first"])
+        loses = F.exists(current, lambda old: is_rival(old) & (old.finding >= new.finding))
+        with_new = F.array_append(F.filter(current, lambda old: ~is_rival(old)), new)
+        return F.struct(
+            F.array_union(state.done, passed.finding).alias("done"),
+            F.when(loses, current).otherwise(with_new).alias("open"),
+        )
+
+    start = F.struct(F.array(), F.array()).cast(
+        f"struct<done: array<{_FINDING}>, open: {_MATCHES}>"
+    )
+    return F.aggregate(
+        F.sort_array(matches), start, step, lambda end: F.array_union(end.done, end.open.finding)
+    )

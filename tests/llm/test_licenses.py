@@ -1,53 +1,125 @@
-"""The pruned licence scan agrees with comparing every passage to every template."""
+"""The pruned licence scan agrees with comparing every window of a text to every template."""
 
 import random
 import re
+from fractions import Fraction
+from itertools import pairwise
 
-from lotwash.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from lotwash.llm.license_templates import ALL_RIGHTS_RESERVED, NAMES, TEMPLATES, TEXTS
 from lotwash.llm.licenses import scan_licenses
 from tests.compare import assert_same_rows, plan_of
-from tests.llm.corpora import by_id, documents, mutated, prose, with_clashing_columns
+from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 
 FILLER = " ".join(prose(random.Random(0), 400))
 
-
-def words_of(text):
-    return re.findall(r"[^\W_]+", text.lower())
+# Made-up sentences, and what they state.
+NOTICES = {
+    "This software is released under the MIT license, so have fun.": ["MIT"],
+    "Our parser (MIT-licensed) is small.": ["MIT"],
+    "License: ISC": ["ISC"],
+    "The code is available under the Apache 2.0 licence from our site.": ["Apache-2.0"],
+    "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+    "Licensed under the Apache License, Version 7.3.": ["Apache"],
+    "Licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+    "You may copy it under the terms of the GNU GPLv3 or later.": ["GPL-3.0"],
+    "It falls under version 2 of the GNU General Public License.": ["GPL-2.0"],
+    "Covered by the GNU Lesser General Public License v2.1.": ["LGPL-2.1"],
+    "// SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL-3.0"],
+    "Text is available under CC BY-SA 4.0 unless noted.": ["CC-BY-SA-4.0"],
+    "A Creative Commons Attribution Non-Commercial No Derivs 3.0 photo.": ["CC-BY-NC-ND-3.0"],
+    "See the Creative Commons Attribution-ShareAlike License; terms may apply.": ["CC-BY-SA"],
+    "Use of it is governed by a 3-clause BSD license.": ["BSD-3-Clause"],
+    "Take the MIT license or the Mozilla Public License 2.0.": ["MIT", "MPL-2.0"],
+    "Copyright 2020 Nobody, all rights reserved by them": [ALL_RIGHTS_RESERVED],
+    "I studied at MIT. License plates are my hobby.": [],
+    "Our server runs Apache 2.0, and my driving license is under the seat.": [],
+}
 
 
 def bigrams(text):
-    return set(zip(words_of(text), words_of(text)[1:]))
-
-
-def test_matches_brute_force(spark):
-    chance, texts, expected = random.Random(3), [], []
-    known = [(name, bigrams(wording)) for name, wording in TEMPLATES]
-    for _, wording in TEMPLATES[:13] * 8 + TEMPLATES[13:]:
-        words = words_of(wording)
-        texts.append(" ".join(mutated(chance, words, chance.randint(0, 1 + len(words) // 6))))
-    for doc_id, own in enumerate(map(bigrams, texts)):
-        dice, _, name = max((2 * len(own & b) / (len(own) + len(b)), len(b), n) for n, b in known)
-        expected.append((doc_id, name, dice, [name]) if dice >= 0.8 else (doc_id, None, None, []))
-    assert 50 < sum(row[1] is None for row in expected) < len(texts) - 50
-    assert_same_rows(scan_licenses(documents(spark, enumerate(texts))), expected)
-
-
-def test_notices_and_whole_licences_are_found_within_other_text(spark):
-    three_clauses = next(wording for name, wording in TEMPLATES if name == "BSD-3-Clause")
-    texts = [
-        f"{FILLER}. (c) 2020 Nobody. All rights reserved. {FILLER}\nRELEASED UNDER THE MIT LICENCE",
-        f"{FILLER}\n\n" + re.sub("(?m)^", " * ", three_clauses) + f"\n\n{FILLER}",
-        f"{FILLER} my driving license is under the seat.",
+    """Those of the plainly spelt texts that the tests build, with None at a sentence's end."""
+    text = re.sub(r"\b(the\s+terms\s+of|the|an?|version)\b|\bv\.|(?<=\d)\.0\b", "", text.lower())
+    text = re.sub(r"\b(non|no|share)(commercial|deriv|alike)", r"\1 \2", text)
+    text = re.sub(r"\b(licen)[cs]ed?\b|\b(deriv)atives?", r"\1\2", text)
+    words = re.findall(r"[a-z]+|\d+(?:\.\d+)*|\.(?=\s)", text)
+    return [None if "." in pair else pair for pair in pairwise(words)]
+
+
+def all_matches(text, templates):
+    own = bigrams(text)
+    for name, wanted, keys, length in templates:
+        hits = [at for at, bigram in enumerate(own) if bigram in wanted]
+        for first, last in ((a, b) for a in hits if a - 1 not in hits for b in hits if b >= a):
+            window = set(own[first : last + 1]) - {None}
+            dice = Fraction(2 * len(window & wanted), len(window) + len(wanted))
+            is_whole = last + 1 not in hits and last - first + 1 <= 1.5 * length
+            if is_whole and dice >= Fraction(4, 5) and keys <= window:
+                yield first, last, (float(dice), len(wanted), name)
+
+
+def brute_force(doc_id, text, templates):
+    kept = []
+    for first, last, finding in sorted(all_matches(text, templates)):
+        span = set(range(first, last + 1))
+        rivals = [old for old in kept if 2 * len(old[0] & span) > max(len(old[0]), len(span))]
+        if all(finding > rival for _, rival in rivals):
+            kept = [old for old in kept if old not in rivals] + [(span, finding)]
+    names = {finding[2] for _, finding in kept}
+    found = [f for _, f in kept if not any(name.startswith(f"{f[2]}-") for name in names)]
+    dice, _, name = max(found, default=(None, 0, None))
+    return doc_id, name, dice, sorted({finding[2] for finding in found})
+
+
+def test_matches_brute_force_on_documents_of_many_lines(spark):
+    chance = random.Random(3)
+
+    def edited(wording):
+        words = re.sub("<<|>>", "", wording).split(" ")
+        for _ in range(chance.randint(0, 1 + len(words) // 6)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randint(0, 1)] = prose(chance, chance.randint(0, 2))
+        return " ".join(words)
+
+    def document():
+        wordings = [chance.choice(chance.choice([TEXTS[:8], TEXTS, NAMES]))[1] for _ in range(2)]
+        parts = [*map(edited, wordings), *(" ".join(prose(chance, 7)) for _ in range(2)), "in no"]
+        return "".join(part + chance.choice(["\n", " ", ". "]) for part in chance.sample(parts, 5))
+
+    templates = []
+    for name, wording in TEMPLATES:
+        keys = {b for phrase in re.findall("(?s)<<(.*?)>>", wording) for b in bigrams(phrase)}
+        templates.append((name, set(bigrams(wording)) - {None}, keys, len(bigrams(wording))))
+    rows = [(doc_id, document()) for doc_id in range(400)]
+    expected = [brute_force(*row, templates) for row in rows]
+    assert sum(row[1] is None for row in expected) > 10
+    assert sum(0.8 <= (row[2] or 0) < 1 for row in expected) > 30
+    assert_same_rows(scan_licenses(documents(spark, rows)), expected)
+
+
+def test_notices_are_found_in_any_sentence_and_with_their_own_version(spark):
+    texts = [f"{FILLER} {notice} {FILLER}" for notice in NOTICES]
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    assert {notice: found[i].licenses for i, notice in enumerate(NOTICES)} == NOTICES
+
+
+def test_whole_licences_are_found_wherever_they_stand(spark):
+    wordings = {name: re.sub("<<|>>", "", wording) for name, wording in TEXTS}
+    layouts = [
+        lambda wording: "\n".join([FILLER, wording.replace("\n\n", "\n"), FILLER]),
+        lambda wording: " ".join([FILLER, *wording.upper().split(), FILLER]),
+        lambda wording: "\n\n".join([FILLER, re.sub("(?m)^", " * ", wording), FILLER]),
     ]
+    cases = [(name, layout(wording)) for name, wording in wordings.items() for layout in layouts]
+    several = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]
+    texts = [text for _, text in cases] + ["\n".join(wordings[name] for name in several * 3)]
     found = by_id(scan_licenses(documents(spark, enumerate(texts))))
-    assert found[0].licenses == [ALL_RIGHTS_RESERVED, "MIT"]
-    assert (found[1].license, found[1].dice) == ("BSD-3-Clause", 1.0)
-    assert found[2].licenses == []
+    assert [found[i].licenses for i in range(len(texts))] == [[n] for n, _ in cases] + [several]
+    assert all(row.dice > 0.9 for row in found.values())
 
 
 def test_odd_rows_and_own_templates(spark):
     templates = [("A", "do as you like"), ("B", "Do as you like!"), ("C", "word"), ("D", "")]
-    long_text = f"{FILLER}\n\n" * 200 + "do as you like"
+    long_text = f"{FILLER}\n\n" * 200 + "do as you like " * 20_000
     rows = [(1, None), (2, ""), (3, "word"), (None, "do as you like")] + [(4, long_text)] * 2
     docs = with_clashing_columns(documents(spark, rows))
     assert_same_rows(
