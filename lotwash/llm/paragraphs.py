@@ -2,87 +2,155 @@
 
 A paragraph is a line of text. Its MinHash signature is cut into bands, and paragraphs that agree in
 a whole band collide. Collisions are verified by exact Jaccard similarity of the shingles, and the
-verified links are closed into clusters.
+verified links are closed into clusters. Any other stretch of words can be such a *unit* too.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm import minhash
+from lotwash.llm.arrays import Ragged, offsets_of, portions, ranges
 from lotwash.llm.buckets import colliding
 from lotwash.llm.clusters import exact_clusters, neighbourhoods
-from lotwash.llm.documents import (
-    ADDRESS,
-    ADDRESS_SCHEMA,
-    LINE_ADDRESS,
-    addresses,
-    fetch_lines,
-    mark_repeats,
-    one_per_key,
-)
+from lotwash.llm.documents import ADDRESS, ADDRESS_SCHEMA, addresses, mark_repeats, one_per_key
 from lotwash.llm.expressions import exact_threshold
 from lotwash.llm.minhash import Banding
-from lotwash.llm.tasks import Columns, map_texts
+from lotwash.llm.tasks import Batches, Columns, map_batches, text_portions
 from lotwash.llm.words import Words, shingle_sets
-from lotwash.operators.lookup import lookup
+from lotwash.operators.lookup import lookup, sparse_lookup
 from lotwash.workspace import Measured, Scratch, measure
 
+# A unit is its text's words from ``start`` up to ``end``. Equal ones follow up to ``reach``.
+UNIT_SCHEMA = f"{ADDRESS_SCHEMA}, start int, end int, reach int, member long, bands array<long>"
 
-def repeated_paragraphs(
-    texts: DataFrame, threshold: float, shingle_words: int, recall: float
-) -> Measured:
-    """By address, the ``repeated_lines`` whose cluster has a paragraph of an earlier document."""
-    exact = exact_threshold(threshold)
-    banding = Banding.tuned(threshold, minhash.search_recall(recall))
-    schema = f"{ADDRESS_SCHEMA}, line_no int, member long, bands array<long>"
-    with Scratch(texts.sparkSession) as scratch:
-        banded = map_texts(texts, partial(_bands, banding, shingle_words), schema)
-        paragraphs = scratch.stage(banded)
-        clusters = _clusters(paragraphs, texts, exact, shingle_words, scratch)
-        clustered = lookup(paragraphs, clusters, ["member"]).select(
-            *LINE_ADDRESS, F.coalesce("cluster", "member").alias("cluster")
+# Units may overlap, so they are shingled this many words at a time.
+_WORDS_AT_ONCE = 1 << 17
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """Runs of the words of some texts: each one's ``row``, and its bounds among all the words."""
+
+    row: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def listed(cls, words: Ragged, lists: pa.ListArray) -> "Stretches":
+        """From each text's list of ``start`` and ``end``, which count its own words."""
+        row, listed = lists.value_parent_indices().to_numpy(), lists.flatten()
+        return cls(
+            row, *(listed.field(n).to_numpy() + words.offsets[row] for n in ("start", "end"))
+        )
+
+    def cover(self, n_words: int) -> np.ndarray:
+        """For each word, whether it lies in a stretch."""
+        reach = np.zeros(n_words, np.int64)
+        np.maximum.at(reach, self.starts, self.ends)
+        return np.maximum.accumulate(reach) > np.arange(n_words)
+
+    def shingled(self, words: Ragged, length: int) -> Iterator[tuple[slice, Ragged]]:
+        """The shingle sets of the stretches, a portion at a time."""
+        sizes = self.ends - self.starts
+        for portion in portions(sizes, _WORDS_AT_ONCE):
+            own = words.values[ranges(self.starts[portion], sizes[portion])]
+            yield portion, shingle_sets(Ragged(own, offsets_of(sizes[portion])), length)
+
+
+@dataclass(frozen=True)
+class Matcher:
+    """The bands, the verification and the clustering that all kinds of units go through."""
+
+    threshold: Fraction
+    shingle_words: int
+    banding: Banding
+
+    @classmethod
+    def tuned(cls, threshold: float, shingle_words: int, recall: float) -> "Matcher":
+        """One that finds a pair right at ``threshold`` with a probability of ``recall``."""
+        exact = exact_threshold(threshold)
+        return cls(exact, shingle_words, Banding.tuned(threshold, minhash.search_recall(recall)))
+
+    def units(
+        self,
+        rows: pa.RecordBatch,
+        words: Ragged,
+        stretches: Stretches,
+        reach: np.ndarray,
+        kinds: np.ndarray,
+    ) -> Iterator[Columns]:
+        """The stretches as units. Only those with equal ``kinds`` can collide."""
+        for portion, sets in stretches.shingled(words, self.shingle_words):
+            row, kind = stretches.row[portion], kinds[portion]
+            bands = self.banding.keys(minhash.signatures(sets, self.banding.n_hashes))
+            yield {
+                **addresses(rows, row),
+                "start": stretches.starts[portion] - words.offsets[row],
+                "end": stretches.ends[portion] - words.offsets[row],
+                "reach": reach[portion] - words.offsets[row],
+                "member": sets.fingerprints() + kind,
+                "bands": bands.holding(bands.values + kind[bands.owners]),
+            }
+
+    def repeated(self, units: DataFrame, texts: DataFrame) -> Measured:
+        """By address, the ``repeated`` units, whose cluster has one of an earlier document."""
+        with Scratch(texts.sparkSession) as scratch:
+            units = scratch.stage(units)
+            clustered = lookup(units, self._clusters(units, texts, scratch), ["member"]).selectExpr(
+                *ADDRESS, "(start, reach AS end) AS stretch", "coalesce(cluster, member) AS cluster"
+            )
+            repeats = mark_repeats(clustered, "cluster", ADDRESS).where("is_repeat")
+            return measure(
+                repeats.groupBy(*ADDRESS).agg(F.expr("collect_set(stretch) AS repeated"))
+            )
+
+    def _clusters(self, units: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The ``cluster`` of each distinct unit, or ``member``, that is similar to another."""
+        distinct = one_per_key(
+            mark_repeats(units, "member", [*ADDRESS, "start"]), "member", scratch
+        )
+        banded = distinct.selectExpr("explode(bands) AS bucket", "member")
+        collisions = scratch.stage(colliding(banded))
+        wanted = (
+            lookup(distinct, collisions.select("member").distinct(), ["member"], "semi")
+            .groupBy(*ADDRESS)
+            .agg(F.expr("collect_list((start, end, member, has_copies)) AS wanted"))
         )
-        repeats = mark_repeats(clustered, "cluster", ADDRESS).where("is_repeat")
-        numbers = F.collect_set("line_no").alias("repeated_lines")
-        return measure(repeats.groupBy(*ADDRESS).agg(numbers))
-
-
-def _clusters(
-    paragraphs: DataFrame,
-    texts: DataFrame,
-    threshold: Fraction,
-    shingle_words: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """The ``cluster`` of each distinct paragraph, or ``member``, that is similar to another."""
-    distinct = one_per_key(mark_repeats(paragraphs, "member", LINE_ADDRESS), "member", scratch)
-    collisions = scratch.stage(colliding(distinct.selectExpr("explode(bands) AS bucket", "member")))
-    wanted = lookup(distinct, collisions.select("member").distinct(), ["member"], "semi")
-    schema = "member long, elements array<long>, sketch array<long>"
-    fetched = fetch_lines(texts, wanted, ["member"]).select("member", "text")
-    sets = scratch.stage(map_texts(fetched, partial(_sets, shingle_words), schema))
-    sketched = scratch.stage(collisions.join(sets.drop("elements"), "member"))
-    near = neighbourhoods(sketched, minhash.sketch_screen(threshold))
-    members = sets.drop("sketch").join(near, "member").selectExpr("*", "1L AS copies")
-    return exact_clusters(scratch.stage(members), collisions, threshold).drop("n_links")
-
-
-def _bands(banding: Banding, shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
-    lines = Words(texts).lines
-    sets = shingle_sets(lines.words, shingle_words)
-    return {
-        **addresses(rows, lines.row),
-        "line_no": lines.number,
-        "member": sets.fingerprints(),
-        "bands": banding.keys(minhash.signatures(sets, banding.n_hashes)),
-    }
-
-
-def _sets(shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
-    sets = shingle_sets(Words(texts).by_text, shingle_words)
-    sketches = minhash.sketches(minhash.signatures(sets, minhash.SKETCH_HASHES))
-    return {"member": rows["member"], "elements": sets, "sketch": sketches}
+        fetched = sparse_lookup(texts, wanted, ADDRESS, "inner")
+        schema = "member long, has_copies boolean, elements array<long>, sketch array<long>"
+        sets = scratch.stage(map_batches(fetched, self._sets, schema))
+        # A repeated row gives each of its sets again.
+        sets = one_per_key(sets.withColumn("is_repeat", F.lit(False)), "member", scratch)
+        sketched = scratch.stage(collisions.join(sets.select("member", "sketch"), "member"))
+        near = neighbourhoods(sketched, minhash.sketch_screen(self.threshold))
+        members = lookup(sets.select("member", "elements"), near, ["member"], "inner")
+        members = scratch.stage(members.selectExpr("*", "1L AS copies"))
+        return exact_clusters(members, collisions, self.threshold).drop("n_links")
+
+    def _sets(self, batches: Batches) -> Iterator[Columns]:
+        for texts, rows in text_portions(batches):
+            words, listed = Words(texts).by_text, rows["wanted"].flatten()
+            wanted = Stretches.listed(words, rows["wanted"])
+            for portion, sets in wanted.shingled(words, self.shingle_words):
+                sketches = minhash.sketches(minhash.signatures(sets, minhash.SKETCH_HASHES))
+                carried = {name: listed.field(name)[portion] for name in ("member", "has_copies")}
+                yield {**carried, "elements": sets, "sketch": sketches}
+
+
+def repeated_paragraphs(texts: DataFrame, matcher: Matcher) -> Measured:
+    """By address, the ``repeated`` stretches of words that are whole paragraphs."""
+
+    def paragraphs(batches: Batches) -> Iterator[Columns]:
+        for portion, rows in text_portions(batches):
+            words = Words(portion)
+            row, bounds = words.lines.row, words.lines.words.offsets
+            lines, one_kind = Stretches(row, bounds[:-1], bounds[1:]), np.zeros(len(row), np.uint64)
+            yield from matcher.units(rows, words.by_text, lines, lines.ends, one_kind)
+
+    return matcher.repeated(map_batches(texts, paragraphs, UNIT_SCHEMA), texts)

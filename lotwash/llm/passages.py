@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.llm.arrays import Ragged, run_offsets
+from lotwash.llm.arrays import run_offsets
 from lotwash.llm.documents import ADDRESS, addressed_rows, addressed_texts
-from lotwash.llm.paragraphs import repeated_paragraphs
-from lotwash.llm.quotations import in_lines, quoted_windows, windows_within
+from lotwash.llm.paragraphs import Matcher, Stretches, repeated_paragraphs
+from lotwash.llm.pieces import repeated_pieces
 from lotwash.llm.tasks import Columns, text_function
-from lotwash.llm.words import Words, window_starts
-from lotwash.operators.lookup import lookup
+from lotwash.llm.words import Words
+from lotwash.operators.lookup import sparse_lookup
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -27,29 +27,32 @@ def deduplicate_passages(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``text`` without repeated passages, and what was removed.
 
-    A passage is ``min_words`` or more words in a row. It is repeated if it consists of paragraphs
-    that cluster with those of earlier documents, at a Jaccard similarity of ``threshold`` on
-    shingles; a pair right at the threshold is found with a probability of ``recall``. It is also
-    repeated if an earlier document has the same words anywhere, case and spacing aside.
-    ``removed_spans`` are half-open ranges of code points of the original text, and
-    ``n_removed_words`` counts the words in them.
+    A passage is ``min_words`` or more words in a row. It is repeated if it consists of paragraphs,
+    or of pieces of them, that cluster with those of earlier documents at a Jaccard similarity of
+    ``threshold`` on shingles, case and spacing aside. A pair right at the threshold is found with a
+    probability of ``recall``. The pieces are cut so that they catch a verbatim passage wherever it
+    stands; a few words on either side, up to five by default, may go with it. ``removed_spans`` are
+    half-open ranges of code points of the original text, and ``n_removed_words`` counts the words
+    in them.
 
     The first document to hold a passage keeps it, however often. Null, blank and short texts are
     returned as they are, and a wholly repeated one becomes empty. Rows equal in id and text are one
-    document and get the same result; rows without an id come last. Other columns are ignored, and
-    an empty table gives no rows.
+    document and get the same result; rows without an id come last. A long text is read whole, and
+    takes about 40 bytes of a task's memory per character. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if min_words < 1:
         raise ValueError("A passage has at least one word.")
-    texts = addressed_texts(docs)
-    paragraphs = repeated_paragraphs(texts, threshold, shingle_words, recall)
-    quotations = quoted_windows(lookup(texts, paragraphs, ADDRESS), min_words)
-    rows = addressed_rows(docs.select("doc_id", "text"))
-    found = lookup(lookup(rows, paragraphs, ADDRESS), quotations, ADDRESS)
+    texts, matcher = addressed_texts(docs), Matcher.tuned(threshold, shingle_words, recall)
+    paragraphs = repeated_paragraphs(texts, matcher)
+    pieces = repeated_pieces(texts, paragraphs, matcher, min_words)
+    both = paragraphs.frame.union(pieces.frame).groupBy(*ADDRESS)
+    findings = both.agg(F.expr("flatten(collect_list(repeated)) AS repeated"))
+    found = sparse_lookup(addressed_rows(docs.select("doc_id", "text")), findings, ADDRESS)
     schema = f"text string, n_removed_words long, removed_spans {_SPANS}"
     cut = text_function(docs.sparkSession, partial(_cut_passages, min_words), schema)
-    affected = F.expr("if(repeated_lines IS NULL AND quoted IS NULL, NULL, row.text)")
-    return found.withColumn("cut", cut(affected, "repeated_lines", "quoted")).selectExpr(
+    affected = F.expr("if(repeated IS NULL, NULL, row.text)")
+    return found.withColumn("cut", cut(affected, "repeated")).selectExpr(
         "row.doc_id",
         "coalesce(cut.text, row.text) AS text",
         "cut.n_removed_words",
@@ -57,20 +60,14 @@ def deduplicate_passages(
     )
 
 
-def _cut_passages(
-    min_words: int, texts: list[str], repeated_lines: pa.ListArray, quoted: pa.ListArray
-) -> Columns:
+def _cut_passages(min_words: int, texts: list[str], repeated: pa.ListArray) -> Columns:
     """The shortened texts, null where nothing goes. A cut takes the blanks that follow it along."""
     words = Words(texts)
-    by_text, listed = words.by_text, Ragged.from_arrow(quoted)
-    starts = window_starts(by_text, min_words).values
-    starts = starts[windows_within(in_lines(words, repeated_lines), starts, min_words)]
-    starts = np.concatenate([starts, by_text.offsets[listed.owners] + listed.values])
-    reach = np.zeros(len(by_text.values), np.int64)
-    reach[starts] = starts + min_words
-    goes = np.maximum.accumulate(reach) > np.arange(len(reach))
-    bounds = run_offsets(goes, by_text.owners)
-    first, after = bounds[:-1][goes[bounds[:-1]]], bounds[1:][goes[bounds[:-1]]]
+    by_text = words.by_text
+    is_repeated = Stretches.listed(by_text, repeated).cover(len(by_text.values))
+    bounds = run_offsets(is_repeated, by_text.owners)
+    goes = is_repeated[bounds[:-1]] & (np.diff(bounds) >= min_words)
+    first, after = bounds[:-1][goes], bounds[1:][goes]
     row = by_text.owners[first]
     next_word = np.append(words.starts, len(words.characters))[after]
     ends = np.minimum(next_word, words.text_starts[row + 1] - 1)
@@ -80,7 +77,7 @@ def _cut_passages(
         spans[i].append((start, end))
     return {
         "text": [_without(text, own) if own else None for text, own in zip(texts, spans)],
-        "n_removed_words": by_text.where(goes).sizes,
+        "n_removed_words": np.bincount(row, after - first, len(texts)).astype(np.int64),
         "removed_spans": spans,
     }
 

@@ -1,112 +1,97 @@
-"""Long runs of words that an earlier document holds verbatim, wherever they stand in a paragraph.
+"""Cutting paragraphs into content-defined pieces, which are then matched like paragraphs.
 
-A passage pasted into two unrelated paragraphs leaves them dissimilar as wholes. So every window of
-words has a one-value MinHash band of its own: the least hash of its shingles. Neighbouring windows
-mostly have the same value, which keeps the bands few. Only the windows whose band collides with
-another document's are then compared exactly.
+A passage pasted into two unrelated paragraphs leaves them dissimilar as wholes. So a text is also
+cut into overlapping pieces, each a few words longer than the shortest passage that counts. The cuts
+lie at even steps from an *anchor*, the least of a window's long shingles, so they fall alike in all
+documents that have the window. Two pieces around equal windows are similar whatever their margins.
+
+Pieces are compared only at the same step from the same anchor. Hence those whose anchor no other
+document has need not be cut at all, and that is nearly all of them.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.llm.arrays import Ragged, RollingHash, offsets_of, run_offsets
-from lotwash.llm.buckets import colliding, crowded_buckets
-from lotwash.llm.documents import ADDRESS, ADDRESS_SCHEMA, addresses, mark_repeats
-from lotwash.llm.tasks import Columns, map_texts
+from lotwash.llm.arrays import Ragged, RollingHash, mix, offsets_of, run_offsets
+from lotwash.llm.buckets import colliding
+from lotwash.llm.documents import ADDRESS, ADDRESS_SCHEMA, addresses
+from lotwash.llm.paragraphs import UNIT_SCHEMA, Matcher, Stretches
+from lotwash.llm.tasks import Batches, Columns, map_batches, map_texts, text_portions
 from lotwash.llm.words import Words, window_starts
-from lotwash.operators.lookup import lookup
+from lotwash.operators.lookup import sparse_lookup
 from lotwash.workspace import Measured, Scratch, measure
 
 
-def quoted_windows(texts: DataFrame, n_words: int) -> Measured:
-    """By address, the ``quoted`` word numbers at which ``n_words`` of an earlier document begin.
+def repeated_pieces(texts: DataFrame, known: Measured, matcher: Matcher, n_words: int) -> Measured:
+    """By address, the ``repeated`` pieces around windows of ``n_words``.
 
-    Windows that lie wholly in a text's ``repeated_lines`` are known already and are passed over.
+    Windows that lie wholly in stretches which are ``known`` to be repeated are passed over.
     """
     with Scratch(texts.sparkSession) as scratch:
-        schema = f"{ADDRESS_SCHEMA}, bands array<long>"
-        bands = scratch.stage(map_texts(texts, partial(_distinct_bands, n_words), schema))
-        shared = (
-            colliding(bands.selectExpr("explode(bands) AS bucket", *ADDRESS))
+        list_anchors = partial(_distinct_anchors, n_words)
+        schema = f"{ADDRESS_SCHEMA}, anchors array<long>"
+        anchors = scratch.stage(
+            map_texts(sparse_lookup(texts, known, ADDRESS), list_anchors, schema)
+        )
+        shared = measure(
+            colliding(anchors.selectExpr("explode(anchors) AS bucket", *ADDRESS))
             .groupBy(*ADDRESS)
-            .agg(F.collect_set("bucket").alias("bands"))
+            .agg(F.collect_set("bucket").alias("anchors"))
+            .join(known.frame, ADDRESS, "left")
         )
-        suspects = lookup(texts, shared, ADDRESS, "inner")
-        schema = f"{ADDRESS_SCHEMA}, bucket long, first_word int, hashes array<long>"
-        runs = scratch.stage(map_texts(suspects, partial(_colliding_windows, n_words), schema))
-        repeats = _later_windows(runs)
-        return measure(repeats.groupBy(*ADDRESS).agg(F.collect_set("word_no").alias("quoted")))
-
-
-def in_lines(words: Words, numbers: pa.ListArray) -> np.ndarray:
-    """For each word, whether its line is among the ``numbers`` listed for its text."""
-    listed, lines = Ragged.from_arrow(numbers), words.lines
-    is_listed = np.isin(lines.row << 32 | lines.number, listed.owners << 32 | listed.values)
-    return np.repeat(is_listed, lines.words.sizes)
-
-
-def windows_within(marked: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
-    """For each window, whether all its words are ``marked``."""
-    n_marked = offsets_of(marked)
-    return n_marked[starts + n_words] - n_marked[starts] == n_words
-
-
-def _later_windows(runs: DataFrame) -> DataFrame:
-    """The address and ``word_no`` of each window whose hash an earlier document has.
-
-    Equal windows have equal bands, so whole runs are shuffled by band. Those of a crowded band are
-    reduced to their first occurrences before any shuffle.
-    """
+    suspects = sparse_lookup(texts, shared, ADDRESS, "inner")
+    pieces = map_batches(suspects, partial(_pieces, matcher, n_words), UNIT_SCHEMA)
+    return matcher.repeated(pieces, texts)
 
-    def windows(part: DataFrame) -> DataFrame:
-        exploded = part.selectExpr("*", "posexplode(hashes) AS (place, hash)")
-        return exploded.selectExpr("bucket", "hash", *ADDRESS, "first_word + place AS word_no")
 
-    crowds = crowded_buckets(runs, estimate=True)
-    crowded = mark_repeats(windows(lookup(runs, crowds, ["bucket"], "semi")), "hash", ADDRESS)
-    quiet = windows(lookup(runs, crowds, ["bucket"], "anti").repartition("bucket")).withColumn(
-        "is_repeat", F.rank().over(Window.partitionBy("hash", "bucket").orderBy(*ADDRESS)) > 1
-    )
-    return quiet.unionByName(crowded.select(quiet.columns)).where("is_repeat")
+def margin(matcher: Matcher, n_words: int) -> int:
+    """How many words of its own each of two pieces may add to a shared window and stay similar."""
+    n_shingles = max(0, n_words - matcher.shingle_words + 1)
+    return n_shingles * (1 - matcher.threshold) // (2 * matcher.threshold)
 
 
-def _open_windows(words: Words, rows: pa.RecordBatch, n_words: int) -> tuple[Ragged, np.ndarray]:
-    """Where each text's windows begin, leaving out the known ones, and the band of each."""
-    starts = window_starts(words.by_text, n_words)
-    is_known = windows_within(in_lines(words, rows["repeated_lines"]), starts.values, n_words)
-    starts = starts.where(~is_known)
+def _anchored_windows(
+    words: Ragged, rows: pa.RecordBatch, n_words: int
+) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Where each text's windows begin, bar the known ones, and each anchor's hash and place."""
+    starts = window_starts(words, n_words)
+    n_known = offsets_of(Stretches.listed(words, rows["repeated"]).cover(len(words.values)))
+    starts = starts.where(n_known[starts.values + n_words] - n_known[starts.values] < n_words)
     # Shingles of a third of a window are too long to be shared by chance or through a stock phrase.
-    shingle_words = max(1, n_words // 3)
-    places = np.arange(len(words.starts) - shingle_words + 1)
-    least = RollingHash(words.by_text.values).of(places, places + shingle_words).view(np.int64)
-    covered, n_shingles = 1, n_words - shingle_words + 1
+    length = max(1, n_words // 3)
+    places = np.arange(len(words.values) - length + 1)
+    least = RollingHash(words.values).of(places, places + length).view(np.int64)
+    covered, n_shingles = 1, n_words - length + 1
     while step := min(covered, n_shingles - covered):
+        places = np.where(least[step:] < least[:-step], places[step:], places[:-step])
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return starts, least[starts.values]
-
-
-def _distinct_bands(n_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
-    starts, bands = _open_windows(Words(texts), rows, n_words)
-    distinct = starts.holding(bands).as_sets()
-    return {**addresses(rows, np.arange(len(texts))), "bands": distinct}
-
-
-def _colliding_windows(n_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
-    """One row per run of consecutive windows that have the same colliding band."""
-    words = Words(texts)
-    starts, bands = _open_windows(words, rows, n_words)
-    collides = np.isin(bands, rows["bands"].flatten().to_numpy())
-    starts, bands = starts.where(collides), bands[collides]
-    bounds = run_offsets(bands, starts.owners, starts.values - np.arange(len(bands)))
-    first = bounds[:-1]
-    hashes = RollingHash(words.by_text.values).of(starts.values, starts.values + n_words)
-    return {
-        **addresses(rows, starts.owners[first]),
-        "bucket": bands[first],
-        "first_word": starts.values[first] - words.by_text.offsets[starts.owners[first]],
-        "hashes": Ragged(hashes, bounds),
-    }
+    return starts, least[starts.values], places[starts.values]
+
+
+def _distinct_anchors(n_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
+    starts, anchors, _ = _anchored_windows(Words(texts).by_text, rows, n_words)
+    return {**addresses(rows, np.arange(len(texts))), "anchors": starts.holding(anchors).as_sets()}
+
+
+def _pieces(matcher: Matcher, n_words: int, batches: Batches) -> Iterator[Columns]:
+    extra = margin(matcher, n_words)
+    for texts, rows in text_portions(batches):
+        words = Words(texts).by_text
+        windows, anchors, places = _anchored_windows(words, rows, n_words)
+        is_shared = np.isin(anchors, rows["anchors"].flatten().to_numpy())
+        windows, anchors, places = windows.where(is_shared), anchors[is_shared], places[is_shared]
+        row, cuts = windows.owners, windows.values - (windows.values - places) % (extra + 1)
+        kinds = mix((anchors + places - cuts).view(np.uint64))
+        starts = np.maximum(cuts, words.offsets[row])
+        ends = np.minimum(cuts + n_words + extra, words.offsets[row + 1])
+        # Neighbouring windows mostly share their piece, or in a stutter have equal ones.
+        content = RollingHash(words.values).of(starts, ends)
+        bounds = run_offsets(row, kinds, content, windows.values - np.arange(len(row)))
+        first, last = bounds[:-1], bounds[1:] - 1
+        pieces = Stretches(row[first], starts[first], ends[first])
+        yield from matcher.units(rows, words, pieces, ends[last], kinds[first])

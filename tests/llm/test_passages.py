@@ -1,38 +1,75 @@
 """Passage deduplication cuts what a plain search of all earlier documents would."""
 
 import random
-from itertools import groupby
+from collections import defaultdict
+from itertools import accumulate, groupby, pairwise
 
+import numpy as np
 import pytest
 
-from lotwash.llm.paragraphs import Banding
+from lotwash.llm.arrays import RollingHash
+from lotwash.llm.minhash import Banding
 from lotwash.llm.passages import deduplicate_passages
+from lotwash.llm.words import Words
 from tests.compare import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, mutated, prose, with_clashing_columns
 
 
-def surviving_words(rows, min_words=50):
-    sets = {
-        (doc_id, number): corpora.shingles(line)
+def pieces_of(text):
+    """For each window of 50 words: its anchor, its cut's distance from that, and its piece."""
+    words = Words([text]).by_text.values
+    places = np.arange(len(words) - 15)
+    hashes = RollingHash(words).of(places, places + 16).view(np.int64).tolist()
+    for window in range(len(words) - 49):
+        anchor, place = min((hashes[at], at) for at in range(window, window + 35))
+        cut = max(at for at in range(window - 5, window + 1) if (at - place) % 6 == 0)
+        yield (anchor, place - cut), range(max(cut, 0), min(cut + 55, len(words)))
+
+
+def mark_repeated(units, words, marks):
+    """Compare all units of one kind, and mark the words of those that cluster with earlier ones."""
+    by_kind = defaultdict(dict)
+    for doc_id, kind, span in units:
+        own = " ".join(words[doc_id][span.start : span.stop])
+        by_kind[kind][doc_id, span.start, span.stop] = corpora.shingles(own)
+    for sets in by_kind.values():
+        links = {a: [b for b in sets if corpora.similar(sets[a], sets[b])] for a in sets}
+        for (doc_id, start, end), first in corpora.classes(links).items():
+            if first[0] < doc_id:
+                marks[doc_id][start:end] = [True] * (end - start)
+
+
+def removed_words(rows):
+    """For each document, whether each of its words goes."""
+    words = {doc_id: text.split() for doc_id, text in rows}
+    marks = {doc_id: [False] * len(own) for doc_id, own in words.items()}
+    paragraphs = [
+        (doc_id, None, range(*bounds))
+        for doc_id, text in rows
+        for bounds in pairwise(accumulate((len(p.split()) for p in text.split("\n")), initial=0))
+    ]
+    mark_repeated(paragraphs, words, marks)
+    pieces = [
+        (doc_id, *piece)
         for doc_id, text in rows
-        for number, line in enumerate(text.split("\n"))
-    }
-    links = {a: [b for b in sets if corpora.similar(sets[a], sets[b])] for a in sets}
-    first = corpora.classes(links)
-    seen, survivors = set(), {}
+        for window, piece in enumerate(pieces_of(text))
+        if not all(marks[doc_id][window : window + 50])
+    ]
+    mark_repeated(pieces, words, marks)
+    runs = {doc_id: [list(run) for _, run in groupby(own)] for doc_id, own in marks.items()}
+    return {i: [flag and len(run) >= 50 for run in own for flag in run] for i, own in runs.items()}
+
+
+def surviving_words(rows):
+    seen, survivors, goes = set(), {}, removed_words(rows)
     for doc_id, text in sorted(rows):
-        lines = enumerate(text.split("\n"))
-        repeated = [first[doc_id, i][0] < doc_id for i, line in lines for _ in line.split()]
-        runs = [list(run) for _, run in groupby(repeated)]
-        goes = [flag and len(run) >= min_words for run in runs for flag in run]
         words = text.lower().split()
-        windows = [tuple(words[i : i + min_words]) for i in range(len(words) - min_words + 1)]
-        for i, window in enumerate(windows):
-            if window in seen:
-                goes[i : i + min_words] = [True] * min_words
+        windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        # The pieces must cover every window that an earlier document has verbatim.
+        assert all(all(goes[doc_id][i : i + 50]) for i, own in enumerate(windows) if own in seen)
         seen.update(windows)
-        survivors[doc_id] = [word for word, gone in zip(text.split(), goes) if not gone]
+        survivors[doc_id] = [word for word, gone in zip(text.split(), goes[doc_id]) if not gone]
     return survivors
 
 
@@ -63,12 +100,39 @@ def test_tuned_bands_reach_the_recall(threshold, recall):
     assert 1 - (1 - threshold**shape.band_length) ** shape.n_bands >= recall
 
 
+def test_recall_is_measured_right_at_the_threshold_and_just_below(spark):
+    rows = []
+    for pair in range(2000):
+        words, own = ([f"{kind}{pair}w{i}" for i in range(240)] for kind in "ab")
+        is_enough = pair % 4 < 2
+        if pair % 2:
+            # Five changes leave 200 of 250 shingles in common, and no run of even 40 words.
+            words = words[: 228 + is_enough]
+            later = [own[i] if i in range(38, 200, 38) else w for i, w in enumerate(words)]
+        else:
+            later = own[:100] + words[70 : 119 + is_enough] + own[100:]
+        rows += [(-1 - pair, " ".join(words)), (pair, " ".join(later))]
+    cut = deduplicate_passages(documents(spark, rows)).where("n_removed_words > 0").collect()
+    quoted, edited, too_short, too_unlike = (
+        [row.n_removed_words for row in cut if row.doc_id % 4 == kind] for kind in range(4)
+    )
+    assert min(row.doc_id for row in cut) >= 0
+    assert len(quoted) >= 495 and set(quoted) <= set(range(55, 61)) and not too_short
+    # Below the threshold a paragraph loses only those pieces that are similar by themselves.
+    assert edited.count(229) >= 495 and too_unlike.count(228) < 250
+
+
 def test_odd_rows(spark):
     long_text = " ".join(f"é{i}" for i in range(100_000))
     start = long_text.index("é500 ")
     quote = long_text[start : long_text.index("é560 ")]
     rows = [(1, long_text), (1, long_text), (2, long_text), (None, f"😀 {quote.upper()}end")]
     rows += [(3, None), (4, ""), (5, "la " * 5000), (6, "short"), (7, "short")]
+    # The words beside the quotation stay or go with the pieces at its ends.
+    goes = removed_words([(1, long_text[:5000]), (8, rows[3][1])])[8]
+    assert all(goes[1:-1])
+    cut_from, cut_to = 0 if goes[0] else 2, 2 + len(quote) + 3 * goes[-1]
+    left = rows[3][1][:cut_from] + rows[3][1][cut_to:]
     assert_same_rows(
         deduplicate_passages(with_clashing_columns(documents(spark, rows))).selectExpr(
             "doc_id", "text", "n_removed_words", "removed_spans.start", "removed_spans.end"
@@ -76,7 +140,7 @@ def test_odd_rows(spark):
         [
             *((*row, 0, [], []) for row in rows if row[0] not in (2, None)),
             (2, "", 100_000, [0], [len(long_text)]),
-            (None, "😀 end", 60, [2], [2 + len(quote)]),
+            (None, left, sum(goes), [cut_from], [cut_to]),
         ],
     )
 
