@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from lotwash.llm import buckets
 from lotwash.llm.arrays import Ragged, run_offsets
 from lotwash.llm.buckets import Side, crowded_buckets, deal_tiles, map_tiles, meeting_pairs
-from lotwash.llm.crowds import Crowds
+from lotwash.llm.crowds import Crowds, are_similar
 from lotwash.llm.minhash import Screen
-from lotwash.llm.overlaps import InvertedIndex
+from lotwash.llm.overlaps import InvertedIndex, neighbour_overlaps
 from lotwash.llm.tasks import Columns
 from lotwash.operators.components import connected_components, smallest_reachable
 from lotwash.operators.lookup import lookup
@@ -32,6 +32,9 @@ from lotwash.workspace import Measured, checkpoint, measure
 _ELEMENTS_PER_ROW = 512
 _LEAST_ELEMENTS = 16
 
+# Tiles of up to this many sets are compared all at once, and larger ones each on its own.
+_SMALL_TILE = 12
+
 # A bucket with more blocks of sketches to compare becomes one neighbourhood without that.
 SCREENED_BLOCKS = 2
 
@@ -164,19 +167,49 @@ def _close_sketches(screen: Screen, tiles: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _exact_links(threshold: Fraction, tiles: pa.RecordBatch) -> Iterator[Columns]:
-    members, copies = tiles["member"].to_numpy(), tiles["copies"].to_numpy().astype(float)
-    leaders, n_links = members.copy(), np.zeros(len(members))
-    for start, end in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
-        leader = np.arange(end - start)
-        for left, right, linked in _link_matrices(tiles[start:end], threshold):
-            weights = linked.astype(float)
-            n_links[start + left] += weights @ copies[start + right]
-            n_links[start + right] += copies[start + left] @ weights
-            a, b = np.nonzero(linked & (leader[left, None] != leader[right]))
-            leader = smallest_reachable(leader[left[a]], leader[right[b]], end - start)[leader]
-        leaders[start:end] = members[start + leader]
-    found, n_links = n_links > 0, n_links.astype(np.int64)
-    yield {"member": members[found], "leader": leaders[found], "n_links": n_links[found]}
+    bounds = run_offsets(tiles["tile"].to_numpy())
+    sizes = np.diff(bounds)
+    parts = [(_link_small_tiles, tiles.filter(np.repeat(sizes <= _SMALL_TILE, sizes)))]
+    parts += [(_link_tile, tiles[a:b]) for a, b in pairwise(bounds.tolist()) if b - a > _SMALL_TILE]
+    for link, rows in parts:
+        members, (leader, n_links) = rows["member"].to_numpy(), link(rows, threshold)
+        found, n_links = n_links > 0, n_links.astype(np.int64)
+        yield {
+            "member": members[found], "leader": members[leader[found]], "n_links": n_links[found]
+        }
+
+
+def _link_small_tiles(tiles: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the first one that links lead it to, and the copies that it is linked with."""
+    tile, sides, copies, sizes, n_own, settled = (
+        tiles[name].cast("int64").to_numpy()
+        for name in ("tile", "side", "copies", "size", "n_own", "settled")
+    )
+    sets, met_in = (Ragged.from_arrow(tiles[name]) for name in ("elements", "met_in"))
+    shared, n_met = (neighbour_overlaps(lists, tile, _SMALL_TILE) for lists in (sets, met_in))
+    bounds, n_different = run_offsets(tile), sets.sizes + n_own
+    leader, n_links = np.arange(len(tiles)), np.zeros(len(tiles))
+    for a, b in meeting_pairs(sides, np.repeat(bounds[1:], np.diff(bounds))):
+        apart = n_different[a] + n_different[b] - 2 * shared[a, b - a]
+        linked = are_similar(sizes[a] + sizes[b], apart, threshold)
+        linked &= (settled[a] * settled[b] == 0) & (n_met[a, b - a] == 0)
+        a, b = a[linked], b[linked]
+        n_links += np.bincount(a, copies[b], len(tiles)) + np.bincount(b, copies[a], len(tiles))
+        leader = smallest_reachable(leader[a], leader[b], len(tiles))[leader]
+    return leader, n_links
+
+
+def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The same for one tile of any size."""
+    copies = tile["copies"].to_numpy().astype(float)
+    leader, n_links = np.arange(len(tile)), np.zeros(len(tile))
+    for left, right, linked in _link_matrices(tile, threshold):
+        weights = linked.astype(float)
+        n_links[left] += weights @ copies[right]
+        n_links[right] += copies[left] @ weights
+        a, b = np.nonzero(linked & (leader[left, None] != leader[right]))
+        leader = smallest_reachable(leader[left[a]], leader[right[b]], len(tile))[leader]
+    return leader, n_links
 
 
 def _link_matrices(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:

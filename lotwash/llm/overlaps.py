@@ -1,8 +1,8 @@
-"""Counting, within a task, how many elements some sets share with each set of a block."""
+"""Counting, within a task, how many elements sets share."""
 
 import numpy as np
 
-from lotwash.llm.arrays import Ragged, portions, run_offsets
+from lotwash.llm.arrays import Ragged, mix, portions, run_offsets
 
 # An element that more than one in this many sets hold is cheaper as a row of a matrix than a list.
 _DENSE_SHARE = 16
@@ -11,6 +11,24 @@ _DENSE_SHARE = 16
 CELLS_AT_ONCE = 1 << 20
 
 
+def neighbour_overlaps(sets: Ragged, groups: np.ndarray, group_size: int) -> np.ndarray:
+    """At ``[i, d]``, how many elements set ``i`` shares with set ``i + d`` of the same group.
+
+    One sort serves all groups. Their sets lie side by side, at most ``group_size`` of each.
+    """
+    keys = sets.values.view(np.uint64) + mix(groups.astype(np.uint64))[sets.owners]
+    order = np.argsort(keys)
+    keys, holders = keys[order], sets.owners[order]
+    shared, found = np.zeros(len(sets) * group_size, np.int64), np.arange(len(keys))
+    for step in range(1, group_size):
+        found = found[found + step < len(keys)]
+        found = found[keys[found] == keys[found + step]]
+        a, b = holders[found], holders[found + step]
+        cells = np.minimum(a, b) * group_size + abs(a - b)
+        shared += np.bincount(cells[groups[a] == groups[b]], minlength=len(shared))
+    return shared.reshape(-1, group_size)
+
+
 class InvertedIndex:
     """The holders of each element of some sets."""
 
