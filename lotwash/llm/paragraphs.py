@@ -8,6 +8,7 @@ verified links are closed into clusters. Any other stretch of words can be such
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,10 @@ from lotwash.operators.lookup import lookup, sparse_lookup
 from lotwash.workspace import Measured, Scratch, measure
 
 # A unit is its text's words from ``start`` up to ``end``. Equal ones follow up to ``reach``.
-UNIT_SCHEMA = f"{ADDRESS_SCHEMA}, start int, end int, reach int, member long, bands array<long>"
+UNIT_SCHEMA = (
+    f"{ADDRESS_SCHEMA}, start int, end int, reach int, kind long, member long, bands array<long>"
+)
+_SET_SCHEMA = "member long, kind long, has_copies boolean, elements array<long>, sketch array<long>"
 
 # Units may overlap, so they are shingled this many words at a time.
 _WORDS_AT_ONCE = 1 << 17
@@ -94,52 +98,59 @@ class Matcher:
                 "start": stretches.starts[portion] - words.offsets[row],
                 "end": stretches.ends[portion] - words.offsets[row],
                 "reach": reach[portion] - words.offsets[row],
+                "kind": kind,
                 "member": sets.fingerprints() + kind,
                 "bands": bands.holding(bands.values + kind[bands.owners]),
             }
 
-    def repeated(self, units: DataFrame, texts: DataFrame) -> Measured:
-        """By address, the ``repeated`` units, whose cluster has one of an earlier document."""
+    def repeated(self, units: DataFrame, texts: DataFrame, screened: bool) -> Measured:
+        """By address, the ``repeated`` units, whose cluster has one of an earlier document.
+
+        Colliding units are verified kind by kind, or, if ``screened``, as sketches group them.
+        """
         with Scratch(texts.sparkSession) as scratch:
             units = scratch.stage(units)
-            clustered = lookup(units, self._clusters(units, texts, scratch), ["member"]).selectExpr(
+            clusters = self._clusters(units, texts, screened, scratch)
+            clustered = lookup(units, clusters, ["member"]).selectExpr(
                 *ADDRESS, "(start, reach AS end) AS stretch", "coalesce(cluster, member) AS cluster"
             )
             repeats = mark_repeats(clustered, "cluster", ADDRESS).where("is_repeat")
-            return measure(
-                repeats.groupBy(*ADDRESS).agg(F.expr("collect_set(stretch) AS repeated"))
-            )
+            stretches = F.collect_set("stretch").alias("repeated")
+            return measure(repeats.groupBy(*ADDRESS).agg(stretches))
 
-    def _clusters(self, units: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    def _clusters(
+        self, units: DataFrame, texts: DataFrame, screened: bool, scratch: Scratch
+    ) -> DataFrame:
         """The ``cluster`` of each distinct unit, or ``member``, that is similar to another."""
-        distinct = one_per_key(
-            mark_repeats(units, "member", [*ADDRESS, "start"]), "member", scratch
-        )
+        marked = mark_repeats(units, "member", [*ADDRESS, "start"])
+        distinct = one_per_key(marked, "member", scratch)
         banded = distinct.selectExpr("explode(bands) AS bucket", "member")
         collisions = scratch.stage(colliding(banded))
         wanted = (
             lookup(distinct, collisions.select("member").distinct(), ["member"], "semi")
             .groupBy(*ADDRESS)
-            .agg(F.expr("collect_list((start, end, member, has_copies)) AS wanted"))
+            .agg(F.expr("collect_list((start, end, member, kind, has_copies)) AS wanted"))
         )
         fetched = sparse_lookup(texts, wanted, ADDRESS, "inner")
-        schema = "member long, has_copies boolean, elements array<long>, sketch array<long>"
-        sets = scratch.stage(map_batches(fetched, self._sets, schema))
+        sets = scratch.stage(map_batches(fetched, partial(self._sets, screened), _SET_SCHEMA))
         # A repeated row gives each of its sets again.
         sets = one_per_key(sets.withColumn("is_repeat", F.lit(False)), "member", scratch)
-        sketched = scratch.stage(collisions.join(sets.select("member", "sketch"), "member"))
-        near = neighbourhoods(sketched, minhash.sketch_screen(self.threshold))
-        members = lookup(sets.select("member", "elements"), near, ["member"], "inner")
-        members = scratch.stage(members.selectExpr("*", "1L AS copies"))
+        members = sets.selectExpr("member", "elements", "1L AS copies", "kind AS bucket")
+        if screened:
+            sketched = scratch.stage(collisions.join(sets.select("member", "sketch"), "member"))
+            near = neighbourhoods(sketched, minhash.sketch_screen(self.threshold))
+            members = scratch.stage(lookup(members.drop("bucket"), near, ["member"], "inner"))
         return exact_clusters(members, collisions, self.threshold).drop("n_links")
 
-    def _sets(self, batches: Batches) -> Iterator[Columns]:
+    def _sets(self, screened: bool, batches: Batches) -> Iterator[Columns]:
         for texts, rows in text_portions(batches):
             words, listed = Words(texts).by_text, rows["wanted"].flatten()
             wanted = Stretches.listed(words, rows["wanted"])
             for portion, sets in wanted.shingled(words, self.shingle_words):
-                sketches = minhash.sketches(minhash.signatures(sets, minhash.SKETCH_HASHES))
-                carried = {name: listed.field(name)[portion] for name in ("member", "has_copies")}
+                sketches = pa.nulls(len(sets))
+                if screened:
+                    sketches = minhash.sketches(minhash.signatures(sets, minhash.SKETCH_HASHES))
+                carried = {n: listed.field(n)[portion] for n in ("member", "kind", "has_copies")}
                 yield {**carried, "elements": sets, "sketch": sketches}
 
 
@@ -153,4 +164,4 @@ def repeated_paragraphs(texts: DataFrame, matcher: Matcher) -> Measured:
             lines, one_kind = Stretches(row, bounds[:-1], bounds[1:]), np.zeros(len(row), np.uint64)
             yield from matcher.units(rows, words.by_text, lines, lines.ends, one_kind)
 
-    return matcher.repeated(map_batches(texts, paragraphs, UNIT_SCHEMA), texts)
+    return matcher.repeated(map_batches(texts, paragraphs, UNIT_SCHEMA), texts, screened=True)

@@ -46,7 +46,7 @@ def repeated_pieces(texts: DataFrame, known: Measured, matcher: Matcher, n_words
         )
     suspects = sparse_lookup(texts, shared, ADDRESS, "inner")
     pieces = map_batches(suspects, partial(_pieces, matcher, n_words), UNIT_SCHEMA)
-    return matcher.repeated(pieces, texts)
+    return matcher.repeated(pieces, texts, screened=False)
 
 
 def margin(matcher: Matcher, n_words: int) -> int:
