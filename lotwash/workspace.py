@@ -27,6 +27,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ACTIONS_AT_ONCE = 8
 _MIN_ROWS_PER_TASK = 10_000
+_BYTES_PER_TASK = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -132,7 +133,12 @@ def measure(frame: DataFrame, **metrics: str) -> Measured:
     # events under load.
     values = observed._jdf.queryExecution().observedMetrics().apply(name)
     seen = {metric: values.get(i) for i, metric in enumerate(aggregates)}
-    return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
+    n_rows, n_bytes = seen.pop("n_rows"), seen.pop("n_bytes") or 0
+    # A small result of a wide shuffle would cost a task per partition at every later read.
+    n_tasks = max(frame.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    if stored._jdf.queryExecution().logical().rdd().getNumPartitions() > 4 * n_tasks:
+        stored = stored.coalesce(n_tasks)
+    return Measured(stored, n_rows, n_bytes, seen)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -9,6 +9,7 @@ from lotwash.operators import lookup as lookups
 from lotwash.operators.columns import local_frame
 from lotwash.operators.lookup import lookup, sparse_lookup, with_memo
 from lotwash.operators.ranking import number_rows, running_totals
+from lotwash.workspace import measure
 from tests.compare import assert_same_rows, plan_of, shuffle_meter
 
 ROWS = [("hot" if i % 3 == 0 else None if i % 5 == 0 else f"k{i % 50}", i) for i in range(300)]
@@ -70,6 +71,13 @@ def test_a_small_table_is_broadcast_whatever_the_planner_guesses(sides, settings
     assert "SortMergeJoin" not in plan_of(lookup(*sides, ["key"]))
 
 
+def test_a_small_result_of_a_wide_shuffle_is_read_by_few_tasks(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    table = measure(spark.range(100).repartition(10 * n_cores))
+    assert table.frame.rdd.getNumPartitions() == n_cores
+    assert_same_rows(table.frame, spark.range(100))
+
+
 def test_values_outside_the_memo_are_worked_out_in_place(sides, monkeypatch):
     monkeypatch.setattr(lookups, "MEMO_ENTRIES", 4)
     outputs = {"loud": F.nullif(F.upper("key"), F.lit("HOT"))}
