@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwash.llm.arrays import Ragged, run_offsets
 from lotwash.llm.tagger import Tagger, words_of
-from lotwash.llm.tasks import Columns, text_function
+from lotwash.llm.tasks import Columns, release_memory, text_function
 from lotwash.llm.words import Kind, Words
 from lotwash.operators.columns import require_columns
 from lotwash.operators.lookup import lookup
@@ -53,7 +53,9 @@ def train_tagger(
         .selectExpr("lang", "text", f"count(*) {in_turn} AS turn", f"sum(size) {in_turn} AS used")
         .where(f"turn = 1 OR turn <= {n_texts} AND used <= {n_chars}")
     )
-    return Tagger.fit([(row.lang, row.text) for row in examples.collect()])
+    tagger = Tagger.fit([(row.lang, row.text) for row in examples.collect()])
+    release_memory()
+    return tagger
 
 
 def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -4,6 +4,8 @@ A task needs about 25 bytes of working memory per character of its portion. A te
 so the longest text sets the peak.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 
@@ -69,6 +71,12 @@ def text_function(
     return F.arrow_udf(run, struct).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Under glibc a process otherwise stays at its peak."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def as_rows(batches: Batches) -> Iterator[tuple]:
     """A stream of batches as tuples of Python values."""
     return (row for batch in batches for row in zip(*batch.to_pydict().values()))
