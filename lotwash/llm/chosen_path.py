@@ -45,6 +45,9 @@ USUAL_DEPTH = 8
 # A bucket that is still large at this depth is compared in tiles.
 MAX_DEPTH = 32
 
+# Texts meet only those of their own pool. A pool's number is also that of its first run.
+_CURRENT, _ORIGINAL = 0, 1 << 32
+
 
 def similarity_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.999
@@ -62,7 +65,7 @@ def similarity_classes(
     ignored, and an empty table gives no rows. A long text is read whole, and takes about 30 bytes
     of a task's memory per character.
     """
-    classes = _classes(docs, threshold, shingle_words, recall)
+    classes = _classes(_pooled(docs, _CURRENT), threshold, shingle_words, recall)
     rows = addressed_rows(docs).select(*ADDRESS, F.col("row.doc_id").alias("given_id"))
     return lookup(rows, classes, ["text_hash"]).selectExpr(
         "given_id AS doc_id",
@@ -88,10 +91,14 @@ def drop_near_duplicates(
     strips a near copy down to its few changed lines, which resemble nothing. So documents whose
     originals are in one class are linked too. An original has the document's id and all its lines.
     """
-    classes = _classes(docs, threshold, shingle_words, recall)
-    if originals is not None:
-        earlier = _classes(originals, threshold, shingle_words, recall)
-        classes = _merged(classes.frame, _inherited(docs, originals, earlier))
+    texts = _pooled(docs, _CURRENT)
+    if originals is None:
+        classes = _classes(texts, threshold, shingle_words, recall)
+    else:
+        texts = texts.union(_pooled(originals, _ORIGINAL))
+        both = _classes(texts, threshold, shingle_words, recall)
+        inherited = _inherited(docs, originals, _of_pool(both, _ORIGINAL))
+        classes = _merged(_of_pool(both, _CURRENT).frame, inherited)
     rows = addressed_rows(docs)
     firsts = (
         sparse_lookup(rows, classes, ["text_hash"], "inner")
@@ -121,11 +128,26 @@ def runs_for_recall(threshold: float, depth: int, recall: float) -> int:
     return n_runs
 
 
-def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: float) -> Measured:
-    """``first`` address, ``class_size`` and ``n_links`` by ``text_hash``, for linked texts only."""
+def _pooled(docs: DataFrame, pool: int) -> DataFrame:
+    """The addressed texts as members of a ``pool``, with hashes that differ from pool to pool."""
+    return addressed_texts(docs).selectExpr(
+        "doc_id", f"text_hash ^ {pool}L AS text_hash", f"{pool}L AS pool", "text"
+    )
+
+
+def _of_pool(classes: Measured, pool: int) -> Measured:
+    """The classes of one pool, by the plain hashes of their texts."""
+    members = classes.frame.where(f"pool = {pool}L")
+    return classes.viewed(members.selectExpr(f"text_hash ^ {pool}L AS text_hash", "first"))
+
+
+def _classes(texts: DataFrame, threshold: float, shingle_words: int, recall: float) -> Measured:
+    """``first`` address, ``class_size`` and ``n_links`` by ``text_hash``, for linked texts only.
+
+    Every ``pool`` of the texts is joined to itself, and all pools share their passes.
+    """
     exact, recall = exact_threshold(threshold), minhash.search_recall(recall)
-    texts = addressed_texts(docs)
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(texts.sparkSession) as scratch:
         distinct = scratch.stage(_distinct_texts(texts, shingle_words))
         candidates = _small_buckets(distinct, exact, recall, scratch)
         near = neighbourhoods(candidates, minhash.sketch_screen(exact))
@@ -138,9 +160,10 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
         )
         clusters = exact_clusters(scratch.stage(sets), candidates, exact)
         linked = scratch.stage(
-            counts.join(clusters, "member", "left")
+            distinct.join(clusters, "member", "left")
             .selectExpr(
                 "member AS text_hash",
+                "pool",
                 "doc_id",
                 "copies",
                 "coalesce(cluster, member) AS cluster",
@@ -152,7 +175,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
             F.expr("min((doc_id, text_hash)) AS first"), F.expr("sum(copies) AS class_size")
         )
         classes = lookup(linked, totals, ["cluster"], "inner")
-        return measure(classes.select("text_hash", "first", "class_size", "n_links"))
+        return measure(classes.select("text_hash", "pool", "first", "class_size", "n_links"))
 
 
 def _inherited(docs: DataFrame, originals: DataFrame, classes: Measured) -> DataFrame:
@@ -197,13 +220,14 @@ def _merged(classes: DataFrame, inherited: DataFrame) -> Measured:
 
 def _distinct_texts(texts: DataFrame, shingle_words: int) -> DataFrame:
     """One ``member`` per text that has words, with its first id, its copies and its tokens."""
-    schema = f"{ADDRESS_SCHEMA}, tokens array<int>, sketch array<long>"
+    schema = f"{ADDRESS_SCHEMA}, pool long, tokens array<int>, sketch array<long>"
     return (
         map_texts(texts, partial(_tokens, shingle_words), schema)
         .groupBy(F.col("text_hash").alias("member"))
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
+            F.first("pool").alias("pool"),
             F.first("tokens").alias("tokens"),
             F.first("sketch").alias("sketch"),
         )
@@ -216,7 +240,7 @@ def _small_buckets(
     """The buckets at the ends of all paths, from as many runs as their depth calls for."""
     leaves, n_done, depth = [], 0, USUAL_DEPTH
     while n_done < (n_runs := runs_for_recall(float(threshold), depth, recall)):
-        roots = f"explode(sequence({n_done}L, {n_runs - 1}L)) AS bucket"
+        roots = f"explode(sequence(pool + {n_done}, pool + {n_runs - 1})) AS bucket"
         large, n_levels = sets.selectExpr(roots, "member", "tokens", "sketch"), 0
         while large is not None:
             n_levels += 1
@@ -265,8 +289,12 @@ def _tokens(shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Colum
     sets = shingle_sets(Words(texts).by_text, shingle_words)
     filled = np.flatnonzero(sets.sizes)
     minima = minhash.signatures(sets.take(filled), minhash.SKETCH_HASHES)
-    tokens = Ragged.from_matrix(minima[:, :PATH_TOKENS])
-    return {**addresses(rows, filled), "tokens": tokens, "sketch": minhash.sketches(minima)}
+    return {
+        **addresses(rows, filled),
+        "pool": rows["pool"].take(filled),
+        "tokens": Ragged.from_matrix(minima[:, :PATH_TOKENS]),
+        "sketch": minhash.sketches(minima),
+    }
 
 
 def _shingles(shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
