@@ -27,6 +27,7 @@ from lotwash.llm.documents import (
     addresses,
 )
 from lotwash.llm.expressions import exact_threshold
+from lotwash.llm.memory import release_finished_steps
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words, shingle_sets
 from lotwash.operators.columns import union_all
@@ -147,10 +148,12 @@ def _classes(texts: DataFrame, threshold: float, shingle_words: int, recall: flo
     Every ``pool`` of the texts is joined to itself, and all pools share their passes.
     """
     exact, recall = exact_threshold(threshold), minhash.search_recall(recall)
+    release_finished_steps(texts.sparkSession)
     with Scratch(texts.sparkSession) as scratch:
         distinct = scratch.stage(_distinct_texts(texts, shingle_words))
         candidates = _small_buckets(distinct, exact, recall, scratch)
         near = neighbourhoods(candidates, minhash.sketch_screen(exact))
+        release_finished_steps(texts.sparkSession)
         counts = distinct.select("member", "doc_id", "copies")
         wanted = counts.join(near, "member").withColumn("text_hash", F.col("member"))
         sets = map_texts(
@@ -159,6 +162,7 @@ def _classes(texts: DataFrame, threshold: float, shingle_words: int, recall: flo
             "member long, bucket long, copies long, elements array<long>",
         )
         clusters = exact_clusters(scratch.stage(sets), candidates, exact)
+        release_finished_steps(texts.sparkSession)
         linked = scratch.stage(
             distinct.join(clusters, "member", "left")
             .selectExpr(

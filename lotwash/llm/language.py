@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm.arrays import Ragged, run_offsets
+from lotwash.llm.memory import release_memory
 from lotwash.llm.tagger import Tagger, words_of
-from lotwash.llm.tasks import Columns, release_memory, text_function
+from lotwash.llm.tasks import Columns, text_function
 from lotwash.llm.words import Kind, Words
 from lotwash.operators.columns import require_columns
 from lotwash.operators.lookup import lookup

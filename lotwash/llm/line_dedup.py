@@ -34,6 +34,7 @@ from lotwash.llm.documents import (
     rows_with_text,
 )
 from lotwash.llm.expressions import exact_threshold, let
+from lotwash.llm.memory import release_finished_steps
 from lotwash.llm.prefix_packs import map_prefix_tiles, packed_bytes
 from lotwash.llm.prefix_trees import split_crowds
 from lotwash.llm.rarity import Rarity, word_rarity
@@ -105,6 +106,7 @@ def _removals(docs: DataFrame, threshold: float, counter_bits: int) -> Measured:
     """``removed_lines`` and ``emptied`` by address, for the documents that lose a line."""
     exact, spark = exact_threshold(threshold), docs.sparkSession
     texts = addressed_texts(docs)
+    release_finished_steps(spark)
     rarity = spark.sparkContext.broadcast(word_rarity(texts, counter_bits))
     with Scratch(spark) as scratch:
         described = map_texts(texts, partial(_describe_lines, rarity, exact), _LINE_SCHEMA)
@@ -138,9 +140,11 @@ def _matched_sets(
     offers = map_prefix_tiles(lines, partial(_offer_partners, threshold, n_offers), _OFFER_SCHEMA)
     while True:
         offers = scratch.stage(offers.distinct().selectExpr("*", f"pmod(member, {_SALTS}) AS salt"))
+        release_finished_steps(lines.sparkSession)
         found.append(_verified(offers.dropna(), lines, texts, threshold, scratch))
         spare = offers.where("partner IS NULL").select("member", F.lit(True).alias("is_open"))
         still_open = measure(spare.join(found[-1], "member", "anti"))
+        release_finished_steps(lines.sparkSession)
         if not still_open.n_rows:
             return union_all(found)
         # Blocks on their own thin out a crowd of near copies. They meet once that stops paying.

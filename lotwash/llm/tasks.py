@@ -4,8 +4,6 @@ A task needs about 25 bytes of working memory per character of its portion. A te
 so the longest text sets the peak.
 """
 
-import ctypes
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 
@@ -18,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotwash.llm.arrays import Ragged, portions
+from lotwash.llm.memory import release_memory
 from lotwash.shipping import ship_package
 
 PORTION_BYTES = 768 * 1024
@@ -39,7 +38,9 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        return (_record_batch(columns, fields) for columns in task(batches))
+        yield from (_record_batch(columns, fields) for columns in task(batches))
+        # The worker lives on, and may stay idle beside those of later steps.
+        release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -65,18 +66,13 @@ def text_function(
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
         parts = [task(texts, *rows.columns[1:]) for texts, rows in text_portions([batch], weight)]
+        release_memory()
         return pa.concat_arrays([_record_batch(part, fields).to_struct_array() for part in parts])
 
     # Spark would otherwise call the function once more for a filter on its result.
     return F.arrow_udf(run, struct).asNondeterministic()
 
 
-def release_memory() -> None:
-    """Give freed memory back to the system. Under glibc a process otherwise stays at its peak."""
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 def as_rows(batches: Batches) -> Iterator[tuple]:
     """A stream of batches as tuples of Python values."""
     return (row for batch in batches for row in zip(*batch.to_pydict().values()))
