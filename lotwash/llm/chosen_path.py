@@ -185,21 +185,20 @@ def _classes(texts: DataFrame, threshold: float, shingle_words: int, recall: flo
 def _inherited(docs: DataFrame, originals: DataFrame, classes: Measured) -> DataFrame:
     """The address of each document whose original is in one of ``classes``, with that ``label``."""
 
-    def with_lines(frame: DataFrame) -> DataFrame:
-        filled = r"filter(split(text, '\n'), line -> line RLIKE '\\S')"
-        hashed = f"transform({filled}, line -> xxhash64(line)) AS lines"
-        return addressed_texts(frame).selectExpr(*ADDRESS, hashed)
+    def lines_of(texts: DataFrame, *carried: str) -> DataFrame:
+        lines = texts.select(*carried, F.explode_outer(F.split("text", "\n")).alias("line"))
+        return lines.where(F.col("line").rlike(r"\S")).withColumn("line", F.xxhash64("line"))
 
+    linked = sparse_lookup(addressed_texts(originals), classes, ["text_hash"], "inner")
     sources = measure(
-        sparse_lookup(with_lines(originals), classes, ["text_hash"], "inner")
-        .selectExpr("doc_id", "first", "explode(lines) AS line")
+        lines_of(linked, "doc_id", "first")
         .groupBy("doc_id", "line")
         .agg(F.expr("min(xxhash64(first)) AS label"))
     )
     ids = sources.frame.select("doc_id").distinct()
-    suspects = sparse_lookup(with_lines(docs), ids, ["doc_id"], "semi")
+    suspects = sparse_lookup(addressed_texts(docs), ids, ["doc_id"], "semi")
     return (
-        lookup(suspects.selectExpr(*ADDRESS, "explode(lines) AS line"), sources, ["doc_id", "line"])
+        lookup(lines_of(suspects, *ADDRESS), sources, ["doc_id", "line"])
         .groupBy(*ADDRESS)
         .agg(F.expr("if(count(label) = count(*), min(label), NULL) AS label"), F.max("label"))
         .where("label = `max(label)`")

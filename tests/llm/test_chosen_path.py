@@ -101,6 +101,15 @@ def test_remnants_are_linked_through_their_originals_and_other_texts_are_not(spa
     assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:6]])
 
 
+def test_a_text_is_not_compared_with_the_original_of_another_document(spark):
+    first, second, third = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    schema = "doc_id long, text string"
+    originals = [(1, f"{first}\n{second}"), (2, f"{first}\n{second}\n{third}")]
+    docs = spark.createDataFrame([(1, first), (2, f"{first}\n{second}")], schema)
+    kept = drop_near_duplicates(docs, originals=spark.createDataFrame(originals, schema))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     rows = []
     for pair in range(600):
