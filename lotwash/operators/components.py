@@ -28,6 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
+    return measured_components(links).frame
+
+
+def measured_components(links: DataFrame) -> Measured:
+    """The ``connected_components`` with their size, for a join to rest on."""
     ship_package(links.sparkSession)
     orders = random.Random(0)
     remaining = _distinct_links(links.toDF("a", "b"))
@@ -53,7 +58,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     final = passes.pop()
     for earlier in reversed(passes):
         final = measure(_follow(earlier.frame, "leader", final))
-    return final.frame.toDF("node", "component")
+    return final.renamed("node", "component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -50,10 +50,9 @@ def lookup(
         table = measure(table)
 
     def join(part: DataFrame, entries: Measured, keys: Sequence[str] = on) -> DataFrame:
-        right = entries.frame.hint("broadcast" if entries.fits_broadcast else "merge")
         if not null_matches:
-            return part.join(right, list(keys), how)
-        return join_with_nulls(part, right, keys, how)
+            return part.join(entries.joinable, list(keys), how)
+        return join_with_nulls(part, entries.joinable, keys, how)
 
     def salted_join(n_salts: str) -> DataFrame:
         return join(*_salted(rows, table, n_salts), [*on, "_salt"]).drop("_salt")

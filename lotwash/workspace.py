@@ -98,6 +98,11 @@ class Measured:
         """Whether a copy on every executor is affordable."""
         return self.n_bytes <= BROADCAST_BYTES
 
+    @property
+    def joinable(self) -> DataFrame:
+        """The frame as a side of a join without busy keys: broadcast if it fits, else shuffled."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+
     def spread(self) -> DataFrame:
         """The frame on enough tasks for costly work per row.
 

@@ -98,3 +98,11 @@ def test_running_totals_continue_across_ranges(sides, as_if_large):
         ids = [i for key, i in ROWS if key == group]
         expected += [(group, i, i, upto, sum(ids)) for i, upto in zip(ids, accumulate(ids))]
     assert_same_rows(totals, expected)
+
+
+def test_a_measured_side_is_broadcast_only_if_it_fits(spark, as_if_large):
+    rows = spark.range(100)
+    for n_entries, strategy in [(5, "BroadcastHashJoin"), (50, "SortMergeJoin")]:
+        joined = rows.join(measure(spark.range(n_entries)).joinable, "id")
+        assert strategy in plan_of(joined)
+        assert joined.count() == n_entries
