@@ -126,7 +126,10 @@ def _removals(docs: DataFrame, threshold: float, counter_bits: int) -> Measured:
 def _matched_sets(
     lines: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
-    """Each ``member`` of ``lines``, which are distinct as sets, that matches an earlier one."""
+    """Each ``member`` of ``lines``, which are distinct as sets, that matches an earlier one.
+
+    A member with several partners may be listed more than once.
+    """
 
     def words_of(members: DataFrame) -> DataFrame:
         wanted = lookup(lines.select("member", *LINE_ADDRESS), members, ["member"], "semi")
@@ -141,9 +144,10 @@ def _matched_sets(
     while True:
         offers = scratch.stage(offers.distinct().selectExpr("*", f"pmod(member, {_SALTS}) AS salt"))
         release_finished_steps(lines.sparkSession)
-        found.append(_verified(offers.dropna(), lines, texts, threshold, scratch))
+        matched = _verified(offers.dropna(), lines, texts, threshold)
+        found.append(matched.frame)
         spare = offers.where("partner IS NULL").select("member", F.lit(True).alias("is_open"))
-        still_open = measure(spare.join(found[-1], "member", "anti"))
+        still_open = measure(spare.join(matched.joinable, "member", "anti"))
         release_finished_steps(lines.sparkSession)
         if not still_open.n_rows:
             return union_all(found)
@@ -163,8 +167,8 @@ def _matched_sets(
 
 
 def _verified(
-    pairs: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch
-) -> DataFrame:
+    pairs: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Fraction
+) -> Measured:
     """Each ``member`` whose ``partner`` really is earlier and similar enough."""
     involved = pairs.selectExpr("explode(array(member, partner)) AS member", "salt").distinct()
     wanted = lookup(lines.select("member", *LINE_ADDRESS), involved, ["member"], "inner")
@@ -177,8 +181,7 @@ def _verified(
         .where("their_place < place")
         .select("member", F.concat_ws("\n", "own", "theirs").alias("text"))
     )
-    matches = map_texts(both, partial(_similar_lines, threshold), "member long")
-    return scratch.stage(matches.distinct())
+    return measure(map_texts(both, partial(_similar_lines, threshold), "member long"))
 
 
 def _enough(shared, both, threshold: Fraction):
@@ -219,7 +222,7 @@ def _similar_lines(threshold: Fraction, texts: list[str], rows: pa.RecordBatch)
     words = Words(texts)
     both = words.lines.words.as_sets().sizes.reshape(-1, 2).sum(axis=1)
     shared = both - words.by_text.as_sets().sizes
-    return {"member": rows["member"].filter(_enough(shared, both, threshold))}
+    return {"member": rows["member"].filter(_enough(shared, both, threshold)).unique()}
 
 
 def _offer_partners(threshold: Fraction, n_offers: int, tiles: pa.RecordBatch) -> Iterator[Columns]:
