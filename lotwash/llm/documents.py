@@ -54,8 +54,9 @@ def mark_repeats(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``has_copies`` if other rows have the ``key``, and ``is_repeat`` if one comes earlier."""
     place = F.struct(*order)
     counts = rows.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
-    marked = lookup(rows, counts.where("n_rows > 1").drop("n_rows"), [key])
-    has_copies = F.isnotnull("first")
+    # With a flag of its own, readers that do not ask for ``is_repeat`` never join the places.
+    copied = counts.where("n_rows > 1").select(key, "first", F.lit(True).alias("has_copies"))
+    marked, has_copies = lookup(rows, copied, [key]), F.isnotnull("has_copies")
     marks = {"has_copies": has_copies, "is_repeat": has_copies & (F.col("first") < place)}
     return marked.withColumns(marks).drop("first")
 
