@@ -4,6 +4,7 @@ import ctypes
 import gc
 import logging
 import sys
+from functools import cache
 
 import pyarrow as pa
 from py4j.java_gateway import JavaGateway
@@ -22,6 +23,19 @@ def release_memory() -> None:
         trim(0)
 
 
+def finish_task() -> None:
+    """Leave a worker small and quick to reuse. It lives on, and may idle beside later ones."""
+    _freeze_imports()
+    release_memory()
+
+
+@cache
+def _freeze_imports() -> None:
+    """Spark collects a worker's garbage after every task, and need not search its libraries."""
+    gc.collect()
+    gc.freeze()
+
+
 def release_finished_steps(spark: SparkSession) -> None:
     """Let Spark drop the broadcasts and shuffle files that no frame needs any more.
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotwash.llm.arrays import Ragged, portions
-from lotwash.llm.memory import release_memory
+from lotwash.llm.memory import finish_task
 from lotwash.shipping import ship_package
 
 PORTION_BYTES = 768 * 1024
@@ -39,8 +39,7 @@ def map_batches(
 
     def run(batches: Batches) -> Batches:
         yield from (_record_batch(columns, fields) for columns in task(batches))
-        # The worker lives on, and may stay idle beside those of later steps.
-        release_memory()
+        finish_task()
 
     return frame.mapInArrow(run, schema)
 
@@ -66,7 +65,7 @@ def text_function(
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
         parts = [task(texts, *rows.columns[1:]) for texts, rows in text_portions([batch], weight)]
-        release_memory()
+        finish_task()
         return pa.concat_arrays([_record_batch(part, fields).to_struct_array() for part in parts])
 
     # Spark would otherwise call the function once more for a filter on its result.

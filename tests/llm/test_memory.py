@@ -1,8 +1,10 @@
 """Releasing finished steps frees what is unused, and nothing that a frame still needs."""
 
+import gc
 import time
+import weakref
 
-from lotwash.llm.memory import release_finished_steps
+from lotwash.llm.memory import finish_task, release_finished_steps
 from lotwash.operators.lookup import lookup
 
 
@@ -28,3 +30,21 @@ def test_the_shuffle_of_a_finished_step_is_dropped(spark):
         release_finished_steps(spark)
         time.sleep(0.2)
     assert not tracker.containsShuffle(shuffle_id)
+
+
+def test_only_what_the_first_task_leaves_is_exempt_from_collection():
+    class Cycle:
+        def __init__(self):
+            self.itself = self
+
+    try:
+        finish_task()
+        assert gc.get_freeze_count() > 0
+        later = Cycle()
+        watcher = weakref.ref(later)
+        finish_task()
+        del later
+        gc.collect()
+        assert watcher() is None
+    finally:
+        gc.unfreeze()
