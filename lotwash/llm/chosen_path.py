@@ -31,9 +31,9 @@ from lotwash.llm.memory import release_finished_steps
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words, shingle_sets
 from lotwash.operators.columns import union_all
-from lotwash.operators.components import connected_components
+from lotwash.operators.components import measured_components
 from lotwash.operators.lookup import lookup, sparse_lookup
-from lotwash.workspace import Measured, Scratch, checkpoint, measure
+from lotwash.workspace import Measured, Scratch, measure
 
 PATH_TOKENS = 128
 
@@ -155,16 +155,16 @@ def _classes(texts: DataFrame, threshold: float, shingle_words: int, recall: flo
         near = neighbourhoods(candidates, minhash.sketch_screen(exact))
         release_finished_steps(texts.sparkSession)
         counts = distinct.select("member", "doc_id", "copies")
-        wanted = counts.join(near, "member").withColumn("text_hash", F.col("member"))
+        wanted = counts.join(near.joinable, "member").withColumn("text_hash", F.col("member"))
         sets = map_texts(
             sparse_lookup(texts, wanted, ADDRESS, "inner").dropDuplicates(["member"]),
             partial(_shingles, shingle_words),
             "member long, bucket long, copies long, elements array<long>",
         )
-        clusters = exact_clusters(scratch.stage(sets), candidates, exact)
+        clusters = measure(exact_clusters(scratch.stage(sets), candidates, exact))
         release_finished_steps(texts.sparkSession)
         linked = scratch.stage(
-            distinct.join(clusters, "member", "left")
+            distinct.join(clusters.joinable, "member", "left")
             .selectExpr(
                 "member AS text_hash",
                 "pool",
@@ -208,15 +208,14 @@ def _inherited(docs: DataFrame, originals: DataFrame, classes: Measured) -> Data
 
 def _merged(classes: DataFrame, inherited: DataFrame) -> Measured:
     """The ``first`` address by ``text_hash``, with the classes of both kinds closed into groups."""
-    members = checkpoint(
+    members = measure(
         classes.selectExpr("text_hash", "xxhash64(first) AS label", "first").union(
             inherited.selectExpr("text_hash", "label", "(doc_id, text_hash)")
         )
-    )
-    groups = connected_components(members.drop("first")).toDF("text_hash", "group")
-    grouped = members.groupBy("text_hash").agg(F.min("first").alias("own")).join(
-        groups, "text_hash"
-    )
+    ).frame
+    groups = measured_components(members.drop("first")).renamed("text_hash", "group")
+    texts = members.groupBy("text_hash").agg(F.min("first").alias("own"))
+    grouped = measure(texts.join(groups.joinable, "text_hash")).frame
     firsts = grouped.groupBy("group").agg(F.min("own").alias("first"))
     return measure(lookup(grouped, firsts, ["group"], "inner").select("text_hash", "first"))
 

@@ -23,7 +23,7 @@ from lotwash.llm.crowds import Crowds, are_similar
 from lotwash.llm.minhash import Screen
 from lotwash.llm.overlaps import InvertedIndex, neighbour_overlaps
 from lotwash.llm.tasks import Columns
-from lotwash.operators.components import connected_components, smallest_reachable
+from lotwash.operators.components import measured_components, smallest_reachable
 from lotwash.operators.lookup import lookup
 from lotwash.workspace import Measured, checkpoint, measure
 
@@ -42,7 +42,7 @@ SCREENED_BLOCKS = 2
 SPRAWLING_BLOCKS = 16
 
 
-def neighbourhoods(candidates: DataFrame, screen: Screen) -> DataFrame:
+def neighbourhoods(candidates: DataFrame, screen: Screen) -> Measured:
     """``member`` and its neighbourhood as ``bucket``, from ``bucket``, ``member`` and ``sketch``.
 
     Members that are close to no other are left out, unless their bucket is too large to screen.
@@ -68,7 +68,7 @@ def neighbourhoods(candidates: DataFrame, screen: Screen) -> DataFrame:
     tiles = deal_tiles(rows, crowded)
     links = map_tiles(tiles, partial(_close_sketches, screen), "member long, leader long")
     links = links if attached is None else links.union(attached.select("member", "hub.member"))
-    return connected_components(links).toDF("member", "bucket")
+    return measured_components(links).renamed("member", "bucket")
 
 
 def exact_clusters(sets: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
@@ -87,12 +87,12 @@ def exact_clusters(sets: DataFrame, candidates: DataFrame, threshold: Fraction)
         rows = lookup(rows, crowded, ["bucket"], "anti").unionByName(stand_ins)
         crowded = crowded_buckets(stand_ins, _weight())
         links = _compared(rows, crowded, candidates, threshold)
-        links = checkpoint(links.unionByName(_links_among_settled(stand_ins)))
-        links = links.union(checkpoint(crowds.further_links(_link_counts(links))))
+        links = measure(links.unionByName(_links_among_settled(stand_ins))).frame
+        links = links.union(measure(crowds.further_links(_link_counts(links))).frame)
     else:
-        links = checkpoint(_compared(rows, crowded, candidates, threshold))
-    clusters = connected_components(links.select("member", "leader")).toDF("member", "cluster")
-    return clusters.join(_link_counts(links), "member", "left")
+        links = measure(_compared(rows, crowded, candidates, threshold)).frame
+    clusters = measured_components(links.select("member", "leader")).renamed("member", "cluster")
+    return clusters.frame.join(_link_counts(links), "member", "left")
 
 
 def _weight(least_elements: int = _LEAST_ELEMENTS) -> str:

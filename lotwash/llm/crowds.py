@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotwash.llm.expressions import let
 from lotwash.operators.lookup import lookup
-from lotwash.workspace import checkpoint
+from lotwash.workspace import Measured, checkpoint, measure
 
 # The holders of an element are paired up if they are at most this many. It never changes a result.
 FEW_HOLDERS = 16
@@ -40,7 +40,7 @@ def are_similar(both, apart, threshold: Fraction):
 class Crowds:
     """The ``members`` of crowds, their ``patterns``, and the elements that ``few`` hold."""
 
-    members: DataFrame
+    members: Measured
     patterns: DataFrame
     few: DataFrame
     threshold: Fraction
@@ -56,7 +56,7 @@ class Crowds:
             F.expr(f"sort_array(collect_list(if(count > {FEW_HOLDERS}, element, NULL))) AS common"),
             F.expr("count(*) AS n_shared"),
         )
-        members = checkpoint(
+        members = measure(
             differences.selectExpr("* EXCEPT (elements)", "size(elements) AS n_different")
             .join(held, "member", "left")
             .where(_can_link("n_different - coalesce(n_shared, 0)", threshold))
@@ -64,11 +64,11 @@ class Crowds:
             .withColumn("n_own", F.expr("n_different - size(elements)"))
             .select("member", "copies", *_PATTERN, F.xxhash64(*_PATTERN).alias("pattern"))
         )
-        patterns = members.groupBy("pattern", *_PATTERN).agg(
+        patterns = members.frame.groupBy("pattern", *_PATTERN).agg(
             F.min("member").alias("member"), F.sum("copies").alias("copies")
         )
         few = shared.where(f"count <= {FEW_HOLDERS}")
-        return cls(members, checkpoint(patterns), few, threshold)
+        return cls(members, measure(patterns).frame, few, threshold)
 
     def stand_ins(self) -> DataFrame:
         """One set for each pattern that can have a link. ``n_own`` more elements are its alone."""
@@ -83,15 +83,17 @@ class Crowds:
             F.when(is_clique, F.col("copies")).alias("n_within"),
             F.col("n_links").alias("n_beyond"),
         )
-        inherited = lookup(self.members.select("member", "copies", "pattern"), totals, ["pattern"])
+        members = self.members.frame.select("member", "copies", "pattern")
+        inherited = lookup(members, totals, ["pattern"])
         n_links = "nvl(n_within - copies, 0) + if(member = leader, 0, nvl(n_beyond, 0)) AS n_links"
         links = inherited.selectExpr("member", "leader", n_links).where("n_links > 0")
         return links.union(self._links_through_few())
 
     def _links_through_few(self) -> DataFrame:
         """Both directions of the links that would not hold without the elements that few have."""
+        members = self.members.joinable
         pairs = (
-            self.few.join(self.members.select("member"), "member", "semi")
+            self.few.join(members.select("member"), "member", "semi")
             .groupBy(*_ELEMENT)
             .agg(F.expr("sort_array(collect_list(member)) AS holders"))
             .groupBy("holders")
@@ -101,7 +103,7 @@ class Crowds:
             .groupBy("a", "b")
             .agg(F.expr("sum(count) AS n_shared"))
         )
-        described = self.members.select("member", F.struct("copies", "size", "n_own", "elements"))
+        described = members.select("member", F.struct("copies", "size", "n_own", "elements"))
         both = F.expr("bigint(one.size) + other.size")
         apart = F.expr(
             """bigint(one.n_own) + other.n_own + size(one.elements) + size(other.elements)

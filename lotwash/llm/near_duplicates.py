@@ -94,7 +94,7 @@ def _components(
         banded = scratch.stage(colliding(distinct.selectExpr("explode(bands) AS bucket", "member")))
         candidates = scratch.stage(banded.join(distinct.select("member", "sketch"), "member"))
         near = neighbourhoods(candidates, screen)
-        wanted = distinct.select("member", *ADDRESS).join(near, "member")
+        wanted = distinct.select("member", *ADDRESS).join(near.joinable, "member")
         texts = sparse_lookup(addressed_texts(docs), wanted, ADDRESS, "inner")
         sets = map_batches(
             texts.dropDuplicates(["member"]),
