@@ -246,14 +246,14 @@ def _small_buckets(
         large, n_levels = sets.selectExpr(roots, "member", "tokens", "sketch"), 0
         while large is not None:
             n_levels += 1
-            small, large = _split(large, threshold, n_levels, scratch)
+            small, large = _split(large, sets, threshold, n_levels, scratch)
             leaves.append(small)
         n_done, depth = n_runs, max(depth, n_levels)
     return union_all(leaves)
 
 
 def _split(
-    rows: DataFrame, threshold: Fraction, depth: int, scratch: Scratch
+    rows: DataFrame, sets: DataFrame, threshold: Fraction, depth: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split each bucket once. Returns the finished children, and any that need another split.
 
@@ -278,15 +278,34 @@ def _split(
     shared = measure(
         sizes.where("size > 1").select("bucket", splits.alias("splits")), n_large="count_if(splits)"
     )
-    placed = scratch.stage(
-        lookup(children, shared, ["bucket"], "inner").withColumn(
-            "tokens", F.expr("if(splits, tokens, NULL)")
-        )
-    )
+    placed = _placed(children, shared, sets, scratch)
     small = placed.where("NOT splits").select("bucket", "member", "sketch")
     return small, placed.where("splits").drop("splits") if shared.metrics["n_large"] else None
 
 
+def _placed(children: DataFrame, shared: Measured, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The children in ``shared`` buckets, stored, with their tokens if the bucket ``splits``.
+
+    A set is on many paths at once. If these have to be shuffled, only its key follows each of them,
+    and its tokens and sketch join them afterwards, once for all.
+    """
+    needed_tokens = F.expr("if(splits, tokens, NULL)")
+    if shared.fits_broadcast:
+        found = lookup(children, shared, ["bucket"], "inner")
+        return scratch.stage(found.withColumn("tokens", needed_tokens))
+    release_finished_steps(sets.sparkSession)
+    paths = measure(
+        lookup(children.select("bucket", "member"), shared, ["bucket"], "inner")
+        .groupBy("member")
+        .agg(F.expr("collect_list((bucket, splits)) AS ends"), F.expr("any(splits) AS splits"))
+    )
+    release_finished_steps(sets.sparkSession)
+    found = sets.select("member", "tokens", "sketch").join(paths.joinable, "member")
+    stored = scratch.stage(found.withColumn("tokens", needed_tokens))
+    release_finished_steps(sets.sparkSession)
+    return stored.selectExpr("inline(ends)", "member", "tokens", "sketch")
+
+
 def _tokens(shingle_words: int, texts: list[str], rows: pa.RecordBatch) -> Columns:
     sets = shingle_sets(Words(texts).by_text, shingle_words)
     filled = np.flatnonzero(sets.sizes)

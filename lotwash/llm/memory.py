@@ -42,6 +42,8 @@ def release_finished_steps(spark: SparkSession) -> None:
     It does so only after a garbage collection has found them unused, which can take half an hour.
     The memory that planning those steps took goes back to the system too.
     """
+    # Spark holds on to its latest query, and so to that query's shuffles, until another has run.
+    spark.range(0).collect()
     gc.collect()
     release_memory()
     gateway = spark.sparkContext._gateway

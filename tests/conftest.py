@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Not UTC, and with daylight saving, since no result may depend on the time zone.
             "spark.sql.session.timeZone": "Europe/London",
+            # The shuffle meter reads every stage of its jobs, so none may be forgotten.
+            "spark.ui.retainedStages": "1000000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

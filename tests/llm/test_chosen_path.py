@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from lotwash import workspace
 from lotwash.llm import buckets, chosen_path, clusters, crowds
 from lotwash.llm.chosen_path import drop_near_duplicates, runs_for_recall, similarity_classes
 from tests.compare import assert_same_rows, shuffle_meter
@@ -90,6 +91,22 @@ def test_doubling_a_dense_group_doubles_its_shuffle(spark, places):
     assert n_bytes[1] < 2.2 * n_bytes[0]
 
 
+def test_tokens_are_not_shuffled_once_per_run_when_buckets_outgrow_a_broadcast(
+    spark, monkeypatch, settings
+):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 5000)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = random.Random(1)
+    texts = [prose(chance, 60) for _ in range(3000)]
+    texts += [[*words, "more"] for words in texts[:20]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    with shuffle_meter(spark) as shuffled:
+        copies = similarity_classes(docs).where("is_duplicate").collect()
+    assert_same_rows(copies, [(3000 + i, i, 2, 1, True) for i in range(20)])
+    token_bytes = 4 * chosen_path.PATH_TOKENS * len(texts)
+    assert shuffled.n_bytes < 5 * token_bytes
+
+
 def test_remnants_are_linked_through_their_originals_and_other_texts_are_not(spark):
     chance = random.Random(8)
     a, b, c, d, e, f, g = (" ".join(prose(chance, n)) for n in (300, 9, 9, 9, 9, 300, 50))

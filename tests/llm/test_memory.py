@@ -32,6 +32,20 @@ def test_the_shuffle_of_a_finished_step_is_dropped(spark):
     assert not tracker.containsShuffle(shuffle_id)
 
 
+def test_one_release_drops_the_shuffle_of_the_latest_write(spark, tmp_path):
+    context = spark.sparkContext._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    shuffle_id = context.newShuffleId() + 1
+    spark.range(100).repartition(3).write.parquet(f"{tmp_path}/step")
+    assert tracker.containsShuffle(shuffle_id)
+    context.listenerBus().waitUntilEmpty()
+    release_finished_steps(spark)
+    deadline = time.monotonic() + 10
+    while tracker.containsShuffle(shuffle_id) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not tracker.containsShuffle(shuffle_id)
+
+
 def test_only_what_the_first_task_leaves_is_exempt_from_collection():
     class Cycle:
         def __init__(self):
