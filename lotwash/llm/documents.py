@@ -5,7 +5,7 @@ and share their findings; rows that only share an id are different documents. Do
 by that address, and those without an id come last.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +50,18 @@ def rows_with_text(addressed: DataFrame, text: Column) -> DataFrame:
     return addressed.select("row", text.alias("new_text")).select(row.alias("row")).select("row.*")
 
 
-def mark_repeats(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``has_copies`` if other rows have the ``key``, and ``is_repeat`` if one comes earlier."""
+def mark_repeats(
+    rows: DataFrame, key: str, order: Sequence[str], join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
+    """Add ``has_copies`` if other rows have the ``key``, and ``is_repeat`` if one comes earlier.
+
+    Every read of the result repeats the ``join`` of the rows to the keys that have copies.
+    """
     place = F.struct(*order)
     counts = rows.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
     # With a flag of its own, readers that do not ask for ``is_repeat`` never join the places.
     copied = counts.where("n_rows > 1").select(key, "first", F.lit(True).alias("has_copies"))
-    marked, has_copies = lookup(rows, copied, [key]), F.isnotnull("has_copies")
+    marked, has_copies = join(rows, copied, [key]), F.isnotnull("has_copies")
     marks = {"has_copies": has_copies, "is_repeat": has_copies & (F.col("first") < place)}
     return marked.withColumns(marks).drop("first")
 

@@ -35,13 +35,13 @@ from lotwash.llm.documents import (
 )
 from lotwash.llm.expressions import exact_threshold, let
 from lotwash.llm.memory import release_finished_steps
-from lotwash.llm.prefix_packs import map_prefix_tiles, packed_bytes
-from lotwash.llm.prefix_trees import split_crowds
+from lotwash.llm.prefix_packs import map_prefix_tiles, packed_bytes, prefix_entries
+from lotwash.llm.prefix_trees import ENTRY, can_lead, split_crowds
 from lotwash.llm.rarity import Rarity, word_rarity
 from lotwash.llm.tasks import Columns, map_texts
 from lotwash.llm.words import Words
 from lotwash.operators.columns import union_all
-from lotwash.operators.lookup import lookup, sparse_lookup
+from lotwash.operators.lookup import sparse_lookup
 from lotwash.workspace import Measured, Scratch, measure
 
 # One match condemns a line, so a tile first offers only its few likeliest partners. A line that
@@ -52,11 +52,15 @@ OFFER_GROWTH = 100
 # A line that is the partner of very many others is verified against them in up to this many tasks.
 _SALTS = 256
 
+# Entries too late in their lines to lead a pair never meet each other, so this many of them weigh
+# as one when a word is judged crowded. A tile's comparisons per entry have about the same bound.
+_FOLLOWERS_PER_ROW = 16
+
 _LINE_SCHEMA = (
-    f"{ADDRESS_SCHEMA}, line_no int, member long, size int, bitmap array<long>, n_unique int,"
-    " prefix array<long>, n_bytes long"
+    f"{ADDRESS_SCHEMA}, line_no int, n_lines int, member long, size int, bitmap array<long>,"
+    " n_unique int, prefix array<long>, n_bytes long"
 )
-_OFFER_SCHEMA = "member long, partner long"
+_OFFER_SCHEMA = "member long, partner long, position int"
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22) -> DataFrame:
@@ -110,17 +114,31 @@ def _removals(docs: DataFrame, threshold: float, counter_bits: int) -> Measured:
     rarity = spark.sparkContext.broadcast(word_rarity(texts, counter_bits))
     with Scratch(spark) as scratch:
         described = map_texts(texts, partial(_describe_lines, rarity, exact), _LINE_SCHEMA)
-        lines = mark_repeats(scratch.stage(described), "member", LINE_ADDRESS)
+        lines = _marked_lines(described, scratch)
         distinct = one_per_key(lines, "member", scratch)
+        release_finished_steps(spark)
         matched = _matched_sets(distinct, texts, rarity, exact, scratch)
-        judged = lookup(lines, matched.withColumn("matched", F.lit(True)), ["member"]).selectExpr(
-            *LINE_ADDRESS, "is_repeat OR matched IS TRUE AS removed"
-        )
-        removals = judged.groupBy(*ADDRESS).agg(
-            F.expr("sort_array(collect_set(if(removed, line_no, NULL))) AS removed_lines"),
-            F.expr("every(removed) AS emptied"),
+        places = lines.select("member", *LINE_ADDRESS, "n_lines", "is_repeat")
+        similar = sparse_lookup(places.where("NOT is_repeat"), matched, ["member"], "semi")
+        removals = measure(
+            similar.unionByName(places.where("is_repeat"))
+            .groupBy(*ADDRESS, "n_lines")
+            .agg(F.expr("sort_array(collect_set(line_no)) AS removed_lines"))
+            .selectExpr(*ADDRESS, "removed_lines", "size(removed_lines) = n_lines AS emptied")
         )
-        return measure(removals.where("size(removed_lines) > 0"))
+    release_finished_steps(spark)
+    return removals
+
+
+def _marked_lines(described: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines with their repeats marked, stored so that no reader has to shuffle them again.
+
+    A repeat is never compared, so its prefix and bitmap are left out.
+    """
+    with Scratch(described.sparkSession) as unmarked:
+        lines = mark_repeats(unmarked.stage(described), "member", LINE_ADDRESS, sparse_lookup)
+        needed = {name: F.expr(f"if(is_repeat, NULL, {name})") for name in ("prefix", "bitmap")}
+        return scratch.stage(lines.withColumns(needed))
 
 
 def _matched_sets(
@@ -132,38 +150,52 @@ def _matched_sets(
     """
 
     def words_of(members: DataFrame) -> DataFrame:
-        wanted = lookup(lines.select("member", *LINE_ADDRESS), members, ["member"], "semi")
+        wanted = sparse_lookup(lines.select("member", *LINE_ADDRESS), members, ["member"], "semi")
         fetched = fetch_lines(texts, wanted, ["member"]).select("member", "text")
         return map_texts(fetched, partial(_ranked_words, rarity), "member long, words array<long>")
 
-    entries = lines.selectExpr("*", "posexplode(prefix) AS (place, bucket)").selectExpr(
-        "bucket", "member", "doc_id", "size", "n_unique + place AS position", "bitmap"
-    )
+    def staged(offers: DataFrame) -> DataFrame:
+        return scratch.stage(offers.distinct().selectExpr("*", f"pmod(member, {_SALTS}) AS salt"))
+
+    spark, weight = lines.sparkSession, f"if({can_lead(threshold)}, 1, 1 / {_FOLLOWERS_PER_ROW})"
     found, n_offers, n_open, across_blocks = [], FIRST_OFFERS, float("inf"), False
-    offers = map_prefix_tiles(lines, partial(_offer_partners, threshold, n_offers), _OFFER_SCHEMA)
+    offer = partial(_offer_partners, threshold, n_offers)
+    offers = staged(map_prefix_tiles(lines, offer, _OFFER_SCHEMA, weight))
+    # Under its other words, a line has been offered every partner that passes the filters.
+    open_at = F.collect_list("position").alias("open_at")
+    spare = offers.where("partner IS NULL").groupBy("member").agg(open_at)
     while True:
-        offers = scratch.stage(offers.distinct().selectExpr("*", f"pmod(member, {_SALTS}) AS salt"))
-        release_finished_steps(lines.sparkSession)
-        matched = _verified(offers.dropna(), lines, texts, threshold)
+        release_finished_steps(spark)
+        matched = _verified(offers.drop("position").dropna(), lines, texts, threshold)
         found.append(matched.frame)
-        spare = offers.where("partner IS NULL").select("member", F.lit(True).alias("is_open"))
         still_open = measure(spare.join(matched.joinable, "member", "anti"))
-        release_finished_steps(lines.sparkSession)
+        release_finished_steps(spark)
         if not still_open.n_rows:
             return union_all(found)
         # Blocks on their own thin out a crowd of near copies. They meet once that stops paying.
         if across_blocks or not buckets.BLOCK_ROWS < still_open.n_rows < n_open / 2:
             n_offers, across_blocks = n_offers * OFFER_GROWTH, True
-        n_open = still_open.n_rows
-        wanted = lookup(entries, still_open, ["member"], "semi").select("bucket").distinct()
-        rows = lookup(lookup(entries, wanted, ["bucket"], "semi"), still_open, ["member"])
-        rows = scratch.stage(rows.fillna({"is_open": False}))
-        if across_blocks:
-            rows = split_crowds(rows, words_of, threshold, scratch)
-        else:
-            rows = rows.withColumn("settled", ~F.col("is_open"))
-        tiles = deal_tiles(rows, crowded_buckets(rows, estimate=True), across_blocks)
-        offers = map_tiles(tiles, partial(_offer_partners, threshold, n_offers), _OFFER_SCHEMA)
+        n_open, offer = still_open.n_rows, partial(_offer_partners, threshold, n_offers)
+        with Scratch(spark) as this_pass:
+            rows = this_pass.stage(_open_buckets(lines, still_open))
+            if across_blocks:
+                rows = split_crowds(rows, words_of, threshold, this_pass)
+            else:
+                rows = rows.withColumn("settled", ~F.col("is_open"))
+            release_finished_steps(spark)
+            tiles = deal_tiles(rows, crowded_buckets(rows, estimate=True), across_blocks)
+            offers = staged(map_tiles(tiles, offer, _OFFER_SCHEMA))
+        spare = still_open.frame.join(offers.where("partner IS NULL"), "member", "semi")
+
+
+def _open_buckets(lines: DataFrame, still_open: Measured) -> DataFrame:
+    """All entries of the prefix words at whose positions some line is ``open_at``."""
+    marked = sparse_lookup(lines, still_open, ["member"])
+    entries = prefix_entries(marked, "member", "doc_id", "bitmap", "open_at")
+    entries = entries.withColumn("is_open", F.expr("array_contains(open_at, position)"))
+    wanted = entries.where("is_open").select("bucket").distinct()
+    rows = sparse_lookup(entries.select(ENTRY), wanted, ["bucket"], "semi")
+    return rows.fillna({"is_open": False})
 
 
 def _verified(
@@ -171,7 +203,7 @@ def _verified(
 ) -> Measured:
     """Each ``member`` whose ``partner`` really is earlier and similar enough."""
     involved = pairs.selectExpr("explode(array(member, partner)) AS member", "salt").distinct()
-    wanted = lookup(lines.select("member", *LINE_ADDRESS), involved, ["member"], "inner")
+    wanted = sparse_lookup(lines.select("member", *LINE_ADDRESS), involved, ["member"], "inner")
     fetched = fetch_lines(texts, wanted, ["member", "salt"]).select(
         "member", "salt", F.struct(*LINE_ADDRESS), "text"
     )
@@ -202,6 +234,7 @@ def _describe_lines(
     return {
         **addresses(rows, lines.row),
         "line_no": lines.number,
+        "n_lines": np.bincount(lines.row)[lines.row],
         "member": sets.fingerprints(),
         "size": sets.sizes,
         "bitmap": bitmaps,
@@ -226,7 +259,7 @@ def _similar_lines(threshold: Fraction, texts: list[str], rows: pa.RecordBatch)
 
 
 def _offer_partners(threshold: Fraction, n_offers: int, tiles: pa.RecordBatch) -> Iterator[Columns]:
-    """The likeliest earlier partners of each open line, and a null partner if it may have more."""
+    """The likeliest earlier partners of each open entry, and its position if it may have more."""
     tiles = tiles.take(np.argsort(_tile_and_size(tiles)))
     members, doc_ids = tiles["member"].to_numpy(), tiles["doc_id"].to_numpy()
     is_open = tiles["is_open"].to_numpy(zero_copy_only=False)
@@ -239,8 +272,16 @@ def _offer_partners(threshold: Fraction, n_offers: int, tiles: pa.RecordBatch) -
         choices = Ragged(packed, run_offsets(packed >> 40))
         has_more[packed[choices.offsets[:-1][choices.sizes > n_offers]] >> 40] = True
         chosen = choices.heads(np.minimum(choices.sizes, n_offers)).values
-        yield {"member": members[chosen >> 40], "partner": members[chosen & 0xFFFFFFFF]}
-    yield {"member": members[has_more], "partner": pa.nulls(has_more.sum())}
+        yield {
+            "member": members[chosen >> 40],
+            "partner": members[chosen & 0xFFFFFFFF],
+            "position": pa.nulls(len(chosen)),
+        }
+    yield {
+        "member": members[has_more],
+        "partner": pa.nulls(has_more.sum()),
+        "position": tiles["position"].filter(has_more),
+    }
 
 
 def _tile_and_size(tiles: pa.RecordBatch) -> np.ndarray:

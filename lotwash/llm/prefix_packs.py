@@ -49,15 +49,25 @@ def packed_bytes(prefixes: Ragged, bitmaps: Ragged) -> np.ndarray:
     return prefixes.sizes * (_ENTRY.itemsize + bitmaps.values.itemsize * bitmaps.sizes)
 
 
+def prefix_entries(lines: DataFrame, *carried: str) -> DataFrame:
+    """Each prefix word as a ``bucket``, with its ``position`` and the ``size`` of its line."""
+    words = lines.selectExpr("*", "posexplode(prefix) AS (place, bucket)")
+    return words.selectExpr("bucket", "size", "n_unique + place AS position", *carried)
+
+
 def map_prefix_tiles(
-    lines: DataFrame, task: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+    lines: DataFrame,
+    task: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    weight: str = "1",
 ) -> DataFrame:
     """The rows that ``task`` makes of batches of whole tiles, whose rows are in no order.
 
     A tile has the entries of one prefix word, or of one block of a crowded word, on its own.
+    ``weight`` is SQL for an entry's share of a row in a block, from its ``size`` and ``position``.
     """
     spark = lines.sparkSession
-    splits = spark.sparkContext.broadcast(_split_table(lines))
+    splits = spark.sparkContext.broadcast(_split_table(lines, weight))
     n_full = math.ceil((lines.agg(F.sum("n_bytes")).first()[0] or 0) / SHARD_BYTES)
     n_shards = max(n_full, _MIN_SHARDS_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS)))
     n_tasks = max(n_full // _FULL_SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -69,9 +79,9 @@ def map_prefix_tiles(
     return map_tiles(packs, lambda shards: task(_unpack(shards)), schema, n_tasks)
 
 
-def _split_table(lines: DataFrame) -> np.ndarray:
+def _split_table(lines: DataFrame, weight: str) -> np.ndarray:
     """For each cell, how often the buckets that fall into it are halved."""
-    crowds = crowded_buckets(lines.selectExpr("explode(prefix) AS bucket"), estimate=True)
+    crowds = crowded_buckets(prefix_entries(lines), weight, estimate=True)
     splits = np.zeros(SPLIT_CELLS, np.uint8)
     if crowds.n_rows:
         filled = (

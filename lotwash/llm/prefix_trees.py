@@ -55,6 +55,12 @@ def split_crowds(
         crowded = _crowded(costs)
 
 
+def can_lead(threshold: Fraction) -> str:
+    """SQL for whether an entry has enough words left to be the shorter of a similar pair."""
+    above, below = threshold.numerator, threshold.denominator
+    return f"bigint(size - position) * {above + below} >= 2L * size * {above}"
+
+
 def _with_bounds(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Add how many more words a line may skip, and whether it can be the shorter of a pair."""
     above, below = threshold.numerator, threshold.denominator
@@ -62,7 +68,7 @@ def _with_bounds(rows: DataFrame, threshold: Fraction) -> DataFrame:
         "*",
         f"int((bigint(size) * {above} + {below - 1}) DIV {below}) AS least_shared",
         "size - least_shared - position AS slack",
-        f"bigint(size - position) * {above + below} >= 2L * size * {above} AS can_lead",
+        f"{can_lead(threshold)} AS can_lead",
     )
 
 

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from lotwash import workspace
 from lotwash.llm import buckets, line_dedup
 from lotwash.llm.line_dedup import deduplicate_lines, drop_repeated_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffle_meter
 from tests.llm.corpora import documents, mutated, prose, similar, with_clashing_columns
 
 
@@ -71,6 +72,44 @@ def test_a_small_vocabulary_is_split_on_further_words(spark, monkeypatch):
     assert sizes[1] < sizes[0] / 3
 
 
+def test_lines_are_not_shuffled_again_when_their_copies_outgrow_a_broadcast(
+    spark, monkeypatch, settings
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance, n_bytes = random.Random(2), []
+    lines = [prose(chance, 40) for _ in range(6000)]
+    lines += lines[:200] + [mutated(chance, line, 1) for line in lines[200:220]]
+    docs = documents(spark, enumerate(map(" ".join, lines)))
+    for limit in (workspace.BROADCAST_BYTES, 5000):
+        monkeypatch.setattr(workspace, "BROADCAST_BYTES", limit)
+        with shuffle_meter(spark) as shuffled:
+            kept = drop_repeated_lines(docs).collect()
+        assert sorted(row.doc_id for row in kept) == list(range(6000))
+        n_bytes.append(shuffled.n_bytes)
+    assert n_bytes[1] < 1.25 * n_bytes[0]
+
+
+@pytest.mark.parametrize("n_lines, n_dealt_again", [(100, 0), (200, 200)])
+def test_only_the_entries_of_crowded_words_are_dealt_again(
+    spark, monkeypatch, n_lines, n_dealt_again
+):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 8)
+    sizes, deal_tiles = [0], line_dedup.deal_tiles
+
+    def count_and_deal(rows, *arguments):
+        sizes.append(rows.count())
+        return deal_tiles(rows, *arguments)
+
+    monkeypatch.setattr(line_dedup, "deal_tiles", count_and_deal)
+    # Each prefix ends in the same word, the only one that leads these lines to the short one.
+    short = [*"abcdefghijkl"]
+    lines = [[f"x{i // 2}", f"y{(i + 1) // 2}", f"z{i % 50}", *short] for i in range(n_lines - 1)]
+    lines.insert(-10, short)
+    rows = list(enumerate(map(" ".join, lines)))
+    assert_same_rows(deduplicate_lines(documents(spark, rows)), brute_force(rows, 0.8))
+    assert max(sizes) == n_dealt_again
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"w{i}" for i in range(100_000))
     rows = [
